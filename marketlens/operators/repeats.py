@@ -1,0 +1,25 @@
+"""Marking the rows whose key occurs more than once."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+HEAVY_KEYS = 10_000
+
+
+def with_repeat_flag(rows: DataFrame, key: str, flag: str, heavy_keys: int = HEAVY_KEYS) -> DataFrame:
+    """Add a boolean column saying whether another row has the same non-null text key.
+
+    The most frequent keys, a list of fixed length, are looked up by broadcast and their rows are
+    scattered. All other keys go through a shuffle join, where none of them can hold more than one
+    `heavy_keys`-th of the rows.
+    """
+    repeated = rows.groupBy(F.col(key).alias("_key")).count().where(F.col("count") > 1)
+    heaviest = repeated.orderBy(F.desc("count"), "_key").limit(heavy_keys)
+    heavy = F.broadcast(heaviest.select(F.col("_key").alias(key), F.lit(True).alias("_heavy")))
+    scattered = F.when(F.col("_heavy"), F.spark_partition_id().cast("string")).otherwise(F.col(key))
+    return (
+        rows.join(heavy, key, "left")
+        .withColumn("_key", scattered)
+        .join(repeated.select("_key", F.lit(True).alias("_repeated")), "_key", "left")
+        .select(*rows.columns, F.coalesce("_heavy", "_repeated", F.lit(False)).alias(flag))
+    )

@@ -1,0 +1,95 @@
+"""Inserts, updates and deletes on a partitioned Parquet table, each applied exactly once."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketlens.operators.frames import literal_rows
+from marketlens.storage.progress import Progress
+from marketlens.storage.scratch import OwnFolder, materialize
+from marketlens.storage.stores import Table, clustered, partition_writer
+
+DELETED = "deleted"
+MERGE_ID = "merge_id"
+
+
+@dataclass(frozen=True)
+class MergedTable:
+    """A table with one writer, changed by named merges that rewrite only the partitions they touch.
+
+    A deleted row stays in its partition with `deleted` set: no partition ever has to be removed,
+    and a job can tell a withdrawn key from one it has never seen.
+    """
+
+    spark: SparkSession
+    root: str
+    table: Table
+
+    @property
+    def path(self) -> str:
+        return f"{self.root}/{self.table.name}"
+
+    def read(self) -> DataFrame:
+        return self.stored().where(~F.col(DELETED)).select(*self.table.columns)
+
+    def stored(self) -> DataFrame:
+        """All rows, deleted ones included, each with the id of the merge that last changed it."""
+        if self.is_new():
+            return literal_rows(self.spark, [], self._ddl)
+        return self.spark.read.schema(self._ddl).parquet(self.path)
+
+    def is_new(self) -> bool:
+        return self._applied.nb_finished() == 0
+
+    def merge(self, merge_id: str, changes: Callable[[], DataFrame]) -> None:
+        """Upsert the rows of `changes`, one per key; a true `deleted` column deletes the key.
+
+        An id that was already applied is skipped. An interrupted merge must be repeated under its
+        id before any other: the new partitions are staged in full before the first is replaced,
+        so the repeat finishes from that copy whatever state the table was left in.
+        """
+        if self._applied.is_finished(merge_id):
+            return
+        own_folders = []
+
+        def stage() -> str:
+            folder = OwnFolder(self.spark, self._staged.folder, merge_id)
+            own_folders.append(folder)
+            self._new_partitions(materialize(self._stamped(changes(), merge_id))).write.parquet(f"{folder.path}/rows")
+            return folder.name
+
+        if self.is_new():
+            partitions = self._stamped(changes(), merge_id)
+        else:
+            staged = self._staged.once(merge_id, stage)
+            partitions = self.spark.read.schema(self._ddl).parquet(f"{self._staged.folder}/{staged}/rows")
+        partition_writer(clustered(partitions, self.table.partition_by), self.table.partition_by).parquet(self.path)
+        self._applied.finish(merge_id)
+        for folder in own_folders:
+            folder.remove()
+
+    @property
+    def _ddl(self) -> str:
+        return f"{self.table.ddl}, {DELETED} boolean, {MERGE_ID} string"
+
+    @property
+    def _applied(self) -> Progress:
+        return Progress(self.spark, f"{self.path}/_applied")
+
+    @property
+    def _staged(self) -> Progress:
+        return Progress(self.spark, f"{self.path}/_staged")
+
+    def _stamped(self, changes: DataFrame, merge_id: str) -> DataFrame:
+        flagged = changes if DELETED in changes.columns else changes.withColumn(DELETED, F.lit(False))
+        return self.table.conform(flagged, DELETED).withColumn(MERGE_ID, F.lit(merge_id))
+
+    def _new_partitions(self, changes: DataFrame) -> DataFrame:
+        # One label per touched folder. As a filter on partition columns it prunes the scan.
+        label = F.to_json(F.struct(*self.table.partition_by))
+        touched = [row[0] for row in changes.select(*self.table.partition_by).distinct().select(label).collect()]
+        key = F.struct(*self.table.key).alias("_key")
+        present = self.stored().where(label.isin(touched)).select("*", key)
+        return present.join(changes.select(key), "_key", "left_anti").drop("_key").unionByName(changes)
