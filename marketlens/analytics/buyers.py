@@ -7,41 +7,38 @@ share one computation, counts come from running totals, and scores are reduced w
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.analytics import score_matrix
-from marketlens.analytics.scoring import SUB_SCORES, Weights, with_sub_scores
-from marketlens.functions.ladders import EQUIPMENT, RAIL, Ladder
-from marketlens.functions.parsing import finite
+from marketlens.analytics.scoring import DEFAULT_WEIGHTS, SUB_SCORES, with_sub_scores
+from marketlens.functions.ladders import EQUIPMENT, RAIL
+from marketlens.functions.parsing import finite, is_finite
 from marketlens.functions.rounding import clamp, hundredths, nearest_whole
+from marketlens.functions.sql import call, exprs, literal, named, only_if, struct
 from marketlens.gold.mobility import MAX_STATION_KM
 from marketlens.operators.dominance import dominance_totals
+from marketlens.operators.joins import salted_join
 from marketlens.operators.ranking import top_per_key
 from marketlens.operators.tiles import reduce_tiles
 from marketlens.session import side_by_side
-from marketlens.silver.sales import HOUSE
+from marketlens.silver.sales import IS_HOUSE
 from marketlens.storage.scratch import materialize
 
 UNLIMITED = float("inf")
 # Below every label: what a city without a label offers, and what a buyer without a minimum needs.
-NO_LEVEL = -1
+NO_LEVEL = "-1"
 
 
-def _level(ladder: Ladder, label: str) -> Column:
-    return F.coalesce(ladder.rank(F.col(label)), F.lit(NO_LEVEL))
+def _or_else(number: str, default: float) -> str:
+    return f"coalesce({finite(number)}, {literal(default)})"
 
 
-def _or_else(name: str, default: float) -> Column:
-    return F.coalesce(finite(F.col(name)), F.lit(default))
-
-
-def _distance_step(name: str) -> Column:
+def _distance_step(distance: str) -> str:
     """A distance as the number of whole ten-metre steps within it. No distance lies beyond all others."""
-    limited = clamp(_or_else(name, UNLIMITED), -1.0, MAX_STATION_KM + 1)
-    nearest = hundredths(limited)
-    within = nearest - (nearest / 100 > limited).cast("int")
-    return (within + finite(F.col(name)).isNull().cast("int")).alias("step")
+    limited = clamp(_or_else(distance, UNLIMITED), -1, MAX_STATION_KM + 1)
+    within = f"{hundredths(limited)} - int({hundredths(limited)} / 100 > {limited})"
+    return f"{within} + if({is_finite(distance)}, 0, 1)"
 
 
 def match_counts(buyers: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -54,115 +51,112 @@ def match_counts(buyers: DataFrame, profiles: DataFrame) -> DataFrame:
     criteria = ["rail", "equipment", "step"]
     wishes = buyers.select(
         "buyer_id",
-        _level(RAIL, "desserte_min").alias("rail"),
-        _level(EQUIPMENT, "equipement_min").alias("equipment"),
-        _distance_step("distance_gare_max"),
+        *named(
+            rail=RAIL.rank("desserte_min", NO_LEVEL),
+            equipment=EQUIPMENT.rank("equipement_min", NO_LEVEL),
+            step=_distance_step("distance_gare_max"),
+        ),
     )
-    offers = (
-        profiles.withColumn("rail", F.explode(F.sequence(F.lit(NO_LEVEL), _level(RAIL, "desserte_class"))))
-        .withColumn("equipment", F.explode(F.sequence(F.lit(NO_LEVEL), _level(EQUIPMENT, "niveau_equipement"))))
-        .select("rail", "equipment", _distance_step("distance_gare_km"), "code_commune", "prix_m2_median")
+    offers = profiles.select(
+        "code_commune",
+        "prix_m2_median",
+        *named(
+            rail=f"explode(sequence({NO_LEVEL}, {RAIL.rank('desserte_class', NO_LEVEL)}))",
+            equipment=f"explode(sequence({NO_LEVEL}, {EQUIPMENT.rank('niveau_equipement', NO_LEVEL)}))",
+            step=_distance_step("distance_gare_km"),
+        ),
     )
-    steps = (
+    nearer = "OVER (PARTITION BY rail, equipment ORDER BY step ROWS UNBOUNDED PRECEDING)"
+    answers = (
         offers.unionByName(wishes, allowMissingColumns=True)
         .groupBy(*criteria)
-        .agg(
-            F.count("code_commune").alias("nb_cities"),
-            F.min("prix_m2_median").alias("price"),
-            F.count("buyer_id").alias("nb_buyers"),
-        )
+        .agg(*named(nb_cities="count(code_commune)", price="min(prix_m2_median)", nb_buyers="count(buyer_id)"))
+        .withColumns(exprs(nb_matching=f"sum(nb_cities) {nearer}", min_prix_m2=f"min(price) {nearer}"))
+        .where("nb_buyers > 0")
     )
-    nearer = Window.partitionBy("rail", "equipment").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
-    answers = steps.withColumns(
-        {"nb_matching": F.sum("nb_cities").over(nearer), "min_prix_m2": F.min("price").over(nearer)}
-    ).where(F.col("nb_buyers") > 0)
     # At most 25 * 15,202 rows.
     return wishes.join(F.broadcast(answers), criteria, "left").select("buyer_id", "nb_matching", "min_prix_m2")
 
 
-def _criteria(rail: str, equipment: str, distance: str) -> Column:
+def _criteria(rail: str, equipment: str, distance: str) -> str:
     """A buyer's needs or a city's offers. The city passes if no offer is below the matching need."""
-    return F.array(_level(RAIL, rail), _level(EQUIPMENT, equipment), -_or_else(distance, UNLIMITED))
+    nearness = f"-{_or_else(distance, UNLIMITED)}"
+    return call("array", [RAIL.rank(rail, NO_LEVEL), EQUIPMENT.rank(equipment, NO_LEVEL), nearness])
 
 
-def _search() -> Column:
-    """A buyer's settings, reduced to what decides scores and criteria."""
+def _with_search(buyers: DataFrame) -> DataFrame:
+    """Each buyer's budget and `search`: their settings, reduced to what decides scores and criteria."""
     budget, *others = (
-        F.greatest(F.coalesce(f"weight_{name}", F.lit(default)), F.lit(0)).cast("double")
-        for name, default in Weights()._asdict().items()
+        f"double(greatest(coalesce(weight_{name}, {default}), 0))"
+        for name, default in DEFAULT_WEIGHTS._asdict().items()
     )
-    surface = finite(F.col("surface"))
-    target_price = finite(F.col("budget_total")) / F.when(surface > 0, surface)
-    return F.struct(
-        F.coalesce(target_price, F.lit(0.0)).alias("target_price"),
+    target = only_if("surface > 0", f"{finite('budget_total')} / {finite('surface')}")
+    search = struct(
+        target_price=f"coalesce({target}, 0)",
         # The budget weight goes to the price when there is a target for it, else to the affordability class.
-        F.when(target_price.isNotNull(), budget).otherwise(0.0).alias("price_weight"),
-        F.array(F.when(target_price.isNull(), budget).otherwise(0.0), *others).alias("weights"),
-        _criteria("desserte_min", "equipement_min", "distance_gare_max").alias("needs"),
+        price_weight=f"nvl2({target}, {budget}, 0)",
+        weights=call("array", [f"nvl2({target}, 0, {budget})", *others]),
+        needs=_criteria("desserte_min", "equipement_min", "distance_gare_max"),
     )
+    return buyers.select("buyer_id", *named(budget_total=finite("budget_total"), search=search))
 
 
 def _city_traits(profiles: DataFrame) -> DataFrame:
-    return with_sub_scores(profiles).select(
-        "code_commune",
-        "code_departement",
-        F.col("prix_m2_median").alias("price"),
-        F.array(*SUB_SCORES).alias("sub_scores"),
-        _criteria("desserte_class", "niveau_equipement", "distance_gare_km").alias("offers"),
-    )
+    offers = _criteria("desserte_class", "niveau_equipement", "distance_gare_km")
+    traits = named(price="prix_m2_median", sub_scores=call("array", SUB_SCORES), offers=offers)
+    return with_sub_scores(profiles).select("code_commune", "code_departement", *traits)
 
 
-def _reduce_scores(
-    buyers: DataFrame, profiles: DataFrame, reducer: Callable, schema: str
-) -> tuple[DataFrame, DataFrame]:
-    """The buyers with the `search_id` of their settings, and the reducer's summaries for those searches."""
-    settings = buyers.select("buyer_id", finite(F.col("budget_total")).alias("budget_total"), _search().alias("search"))
-    distinct = settings.groupBy("search").agg(F.min("buyer_id").alias("search_id"))
+def _answer_searches(
+    buyers: DataFrame, profiles: DataFrame, reducer: Callable, schema: str, combine: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Reduce the scores of each distinct search tile by tile, `combine` its tiles and hand that to its buyers."""
+    members = _with_search(buyers)
+    distinct = members.groupBy("search").agg(*named(search_id="min(buyer_id)"))
     searches, cities = side_by_side(
         buyers.sparkSession, [partial(materialize, distinct), partial(materialize, _city_traits(profiles))]
     )
     summaries = reduce_tiles(searches.select("search_id", "search.*"), cities, reducer, f"search_id bigint, {schema}")
-    return settings.join(searches, "search").drop("search"), summaries
+    identified = salted_join(members, searches, ["search"]).drop("search")
+    return salted_join(identified, combine(summaries), ["search_id"])
 
 
 def recommendations(buyers: DataFrame, profiles: DataFrame, size: int = 12) -> DataFrame:
     """Per buyer, the best cities that clear their criteria and the surface their budget buys there."""
+
+    def best(contenders: DataFrame) -> DataFrame:
+        return top_per_key(contenders, ["search_id"], ["score DESC", "code_commune"], size, "match_rank")
+
     reducer = partial(score_matrix.best_cities, size=size)
-    members, contenders = _reduce_scores(buyers, profiles, reducer, "code_commune string, price double, score bigint")
-    best = top_per_key(contenders, ["search_id"], [F.desc("score"), F.asc("code_commune")], size, "match_rank")
-    return members.join(best, "search_id").select(
+    matches = _answer_searches(buyers, profiles, reducer, "code_commune string, price double, score bigint", best)
+    return matches.select(
         "buyer_id",
         "match_rank",
         "code_commune",
-        F.col("score").cast("int"),
-        nearest_whole(F.col("budget_total") / F.col("price")).alias("surface_atteignable"),
+        *named(score="int(score)", surface_atteignable=nearest_whole("budget_total / price")),
     )
 
 
 def department_scores(buyers: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per buyer and department, the mean score of all its cities and how many clear the criteria."""
+
+    def means(totals: DataFrame) -> DataFrame:
+        score = f"int({nearest_whole('sum(total_score) / sum(nb_cities)')})"
+        return totals.groupBy("search_id", "code_departement").agg(*named(score=score, nb_matching="sum(nb_matching)"))
+
     schema = "code_departement string, nb_cities bigint, total_score bigint, nb_matching bigint"
-    placed = profiles.where(F.col("code_departement").isNotNull())
-    members, totals = _reduce_scores(buyers, placed, score_matrix.department_totals, schema)
-    means = totals.groupBy("search_id", "code_departement").agg(
-        nearest_whole(F.sum("total_score") / F.sum("nb_cities")).cast("int").alias("score"),
-        F.sum("nb_matching").alias("nb_matching"),
-    )
-    return members.join(means, "search_id").select("buyer_id", "code_departement", "score", "nb_matching")
+    placed = profiles.where("code_departement IS NOT NULL")
+    scores = _answer_searches(buyers, placed, score_matrix.department_totals, schema, means)
+    return scores.select("buyer_id", "code_departement", "score", "nb_matching")
 
 
 def affordable_sales(buyers: DataFrame, sales: DataFrame) -> DataFrame:
     """Per buyer, the sales of the latest year within their budget and of at least their wanted surface."""
     market = sales.where(F.col("year") == sales.agg(F.max("year")).scalar()).select(
-        F.col("valeur_fonciere").alias("x"),
-        F.col("surface_reelle_bati").alias("y"),
-        F.lit(1).alias("nb_sales"),
-        (F.col("type_local") == HOUSE).cast("int").alias("nb_houses"),
-    )
-    limits = buyers.select(
-        "buyer_id", _or_else("budget_total", UNLIMITED).alias("x"), _or_else("surface", -UNLIMITED).alias("y")
+        *named(x="valeur_fonciere", y="surface_reelle_bati", nb_sales="1", nb_houses=f"int({IS_HOUSE})")
     )
-    counts = ["nb_sales", "nb_houses"]
-    return limits.join(dominance_totals(market, limits, counts), ["x", "y"], "left").select(
-        "buyer_id", *(F.zeroifnull(name).alias(name) for name in counts), F.col("max_y").alias("max_surface")
+    limits = buyers.select("buyer_id", *named(x=_or_else("budget_total", UNLIMITED), y=_or_else("surface", -UNLIMITED)))
+    totals = dominance_totals(market, limits, ["nb_sales", "nb_houses"])
+    return salted_join(limits, totals, ["x", "y"], "left").select(
+        "buyer_id", *named(nb_sales="coalesce(nb_sales, 0)", nb_houses="coalesce(nb_houses, 0)", max_surface="max_y")
     )

@@ -1,51 +1,47 @@
 """Prices set against each other: by dwelling type, by district and by distance to a station."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from marketlens.functions.geo import has_position
+from marketlens.functions.geo import HAS_POSITION
 from marketlens.functions.rounding import gap_pct, rounded_ratio
+from marketlens.functions.sql import case, exprs, literal, named, only_if
 from marketlens.gold.mobility import MAX_STATION_KM
 from marketlens.operators.medians import lower_medians
 from marketlens.operators.nearest import with_nearest_site
 
 # Distance bands by their inclusive upper bound in kilometres.
 DISTANCE_BANDS = {"0-2": 2, "2-5": 5, "5-10": 10, "10-150": MAX_STATION_KM}
-NO_STATION, ALL_BANDS = "none", "all"
 
 
 def dwelling_type_shares(prices: DataFrame) -> DataFrame:
     """Each type's share of its city's sales, and its price as a percentage of the dearer type's."""
-    city = Window.partitionBy("code_commune")
-    sales, price = F.col("nb_transactions"), F.col("prix_m2_median")
-    return prices.withColumns({"city_sales": F.sum(sales).over(city), "top_price": F.max(price).over(city)}).select(
+    city = "OVER (PARTITION BY code_commune)"
+    totals = exprs(city_sales=f"sum(nb_transactions) {city}", top_price=f"max(prix_m2_median) {city}")
+    return prices.withColumns(totals).selectExpr(
         "code_commune",
         "type_local",
-        sales,
-        price,
-        rounded_ratio(sales * 100, F.col("city_sales")).cast("int").alias("share_pct"),
-        (100 * price / F.col("top_price")).alias("price_pct_of_max"),
+        "nb_transactions",
+        "prix_m2_median",
+        f"int({rounded_ratio('nb_transactions * 100', 'city_sales')}) AS share_pct",
+        "100 * prix_m2_median / top_price AS price_pct_of_max",
     )
 
 
 def district_gaps(districts: DataFrame, cities: DataFrame) -> DataFrame:
     """Each district's yearly price and sales against its city's, and its rank by price within that city."""
-    city_year = ["code_commune_parent", "year"]
     parents = cities.select(
-        F.col("code_commune").alias("code_commune_parent"),
         "year",
-        F.col("prix_m2_median").alias("city_prix_m2_median"),
-        F.col("nb_transactions").alias("city_sales"),
+        *named(code_commune_parent="code_commune", city_prix_m2_median="prix_m2_median", city_sales="nb_transactions"),
     )
-    return districts.join(parents, city_year).select(
+    return districts.join(parents, ["code_commune_parent", "year"]).selectExpr(
         "code_arrondissement",
         "year",
         "code_commune_parent",
         "prix_m2_median",
         "city_prix_m2_median",
-        gap_pct(F.col("prix_m2_median"), F.col("city_prix_m2_median")).alias("gap_pct"),
-        (100 * F.col("nb_transactions") / F.col("city_sales")).alias("sales_share_pct"),
-        F.rank().over(Window.partitionBy(*city_year).orderBy(F.desc("prix_m2_median"))).alias("price_rank"),
+        f"{gap_pct('prix_m2_median', 'city_prix_m2_median')} AS gap_pct",
+        "100 * nb_transactions / city_sales AS sales_share_pct",
+        "rank() OVER (PARTITION BY code_commune_parent, year ORDER BY prix_m2_median DESC) AS price_rank",
     )
 
 
@@ -57,13 +53,12 @@ def with_nearest_station(sales: DataFrame, stations: DataFrame) -> DataFrame:
 
 def price_by_station_distance(sales: DataFrame, stations: DataFrame) -> DataFrame:
     """Median price per department, dwelling type and distance band, relative to all bands together."""
-    distance, band = F.col("distance_km"), F.col("distance_band")
-    own_band = F.coalesce(*(F.when(distance <= km, name) for name, km in DISTANCE_BANDS.items()), F.lit(NO_STATION))
-    banded = with_nearest_station(sales.where(has_position()), stations).withColumn(
-        "distance_band", F.explode(F.array(own_band, F.lit(ALL_BANDS)))
-    )
-    market, price = ["code_departement", "type_local"], F.col("prix_m2_median")
-    medians = lower_medians(banded, [*market, "distance_band"], {"prix_m2_median": F.col("prix_m2")}, "nb_transactions")
-    overall = F.max(F.when(band == ALL_BANDS, price)).over(Window.partitionBy(*market))
-    compared = medians.select(*market, band, "nb_transactions", price, (price / overall).alias("price_ratio"))
-    return compared.where(band != ALL_BANDS)
+    own_band = case({f"distance_km <= {km}": literal(name) for name, km in DISTANCE_BANDS.items()}, otherwise="'none'")
+    located = with_nearest_station(sales.where(HAS_POSITION), stations)
+    banded = located.withColumns(exprs(distance_band=f"explode(array({own_band}, 'all'))"))
+    keys = ["code_departement", "type_local", "distance_band"]
+    medians = lower_medians(banded, keys, {"prix_m2_median": "prix_m2"}, "nb_transactions")
+    overall = only_if("distance_band = 'all'", "prix_m2_median")
+    ratio = f"prix_m2_median / max({overall}) OVER (PARTITION BY code_departement, type_local)"
+    compared = medians.select(*keys, "nb_transactions", "prix_m2_median", *named(price_ratio=ratio))
+    return compared.where("distance_band != 'all'")

@@ -3,9 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marketlens.functions.rounding import hundredths
+from marketlens.functions.sql import call, literal, named
 from marketlens.gold.market import CITY_YEAR, city_sales, dated
 from marketlens.operators.trimming import trim_until_stable
 
@@ -17,15 +17,12 @@ PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
 
 def estimated_city_medians(sales: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
     """Median price and surface per city and year from mergeable sketches, in one shuffle and bounded memory."""
-    return (
-        city_sales(dated(sales))
-        .groupBy(*CITY_YEAR)
-        .agg(
-            F.count("*").alias("nb_transactions"),
-            F.percentile_approx("prix_m2", 0.5, accuracy).alias("prix_m2_median"),
-            F.percentile_approx("surface_reelle_bati", 0.5, accuracy).alias("surface_median"),
-        )
+    figures = named(
+        nb_transactions="count(*)",
+        prix_m2_median=f"percentile_approx(prix_m2, 0.5, {accuracy:d})",
+        surface_median=f"percentile_approx(surface_reelle_bati, 0.5, {accuracy:d})",
     )
+    return city_sales(dated(sales)).groupBy(*CITY_YEAR).agg(*figures)
 
 
 def estimated_price_quantiles(
@@ -33,15 +30,18 @@ def estimated_price_quantiles(
 ) -> DataFrame:
     """Price percentiles per dwelling type, in each department and in the whole country."""
     keys = ["type_local", "code_departement"]
+    fractions = call("array", (literal(percentile / 100) for percentile in percentiles))
     sketched = sales.groupingSets([keys, ["type_local"]], *keys).agg(
-        F.when(F.grouping("code_departement") == 1, "country").otherwise("department").alias("scope"),
-        F.count("*").alias("nb_transactions"),
-        F.percentile_approx("prix_m2", [percentile / 100 for percentile in percentiles], accuracy).alias("prices"),
+        *named(
+            scope="if(grouping(code_departement) = 1, 'country', 'department')",
+            nb_transactions="count(*)",
+            percentiles=call("array", map(literal, percentiles)),
+            prices=f"percentile_approx(prix_m2, {fractions}, {accuracy:d})",
+        )
     )
-    points = F.arrays_zip(F.lit(list(percentiles)), "prices")
     return (
-        sketched.where((F.col("scope") == "country") | F.col("code_departement").isNotNull())
-        .select("*", F.inline(points).alias("percentile", "prix_m2"))
+        sketched.where("scope = 'country' OR code_departement IS NOT NULL")
+        .selectExpr("*", "inline(arrays_zip(percentiles, prices)) AS (percentile, prix_m2)")
         .select("scope", "code_departement", "type_local", "percentile", "nb_transactions", "prix_m2")
     )
 
@@ -51,13 +51,12 @@ def trim_outliers(sales: DataFrame, min_sales: int = 10) -> DataFrame:
 
     The cleaning bounds leave fewer than two million distinct prices, however many sales a city has.
     """
-    trimmed = trim_until_stable(city_sales(dated(sales)), CITY_YEAR, hundredths(F.col("prix_m2")), min_sales)
-    return trimmed.select(
+    return trim_until_stable(city_sales(dated(sales)), CITY_YEAR, hundredths("prix_m2"), min_sales).selectExpr(
         *CITY_YEAR,
-        F.col("nb_values").alias("nb_transactions"),
+        "nb_values AS nb_transactions",
         "nb_kept",
-        F.col("nb_passes").alias("nb_rounds"),
-        (F.col("least") / 100).alias("min_prix_m2"),
-        (F.col("greatest") / 100).alias("max_prix_m2"),
-        (F.col("total") / F.col("nb_kept") / 100).alias("mean_prix_m2"),
+        "nb_passes AS nb_rounds",
+        "lowest / 100 AS min_prix_m2",
+        "highest / 100 AS max_prix_m2",
+        "total / nb_kept / 100 AS mean_prix_m2",
     )

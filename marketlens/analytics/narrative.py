@@ -6,114 +6,107 @@ Tones take the buyer's side: cheap and falling prices are good news.
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from marketlens.functions.french import counted, number, phrase, price_per_m2
-from marketlens.functions.ladders import AFFORDABILITY, EQUIPMENT, RAIL, Ladder, lookup
+from marketlens.functions.french import counted, either, number, phrase, price_per_m2
+from marketlens.functions.ladders import AFFORDABILITY, EQUIPMENT, RAIL, Ladder
+from marketlens.functions.parsing import blank_to_null
 from marketlens.functions.rounding import as_decimal, gap_pct
+from marketlens.functions.sql import call, case, exprs, literal, lookup, only_if, struct
 from marketlens.serving.national import headline
 
 POSITIVE, NEUTRAL, WARNING = "positive", "neutral", "warning"
 # Differences that are worth remarking on: percent of price, percent of trend, years of income.
 NOTABLE_GAP_PCT, NOTABLE_TREND_PCT, NOTABLE_YEARS = 5, 3, 0.5
 # Shares of inhabitants, in percent, from which a city suits young workers, is young, or is old.
-SUITED_UNDER_25, SUITED_25_TO_64, YOUNG_UNDER_25, OLD_OVER_65 = 25, 45, 30, 25
+SUITS_YOUNG_WORKERS = "pct_moins25 >= 25 AND pct_25_64 >= 45"
+IS_YOUNG, IS_OLD = "pct_moins25 >= 30", "pct_65plus >= 25"
+
+ABOVE_OR_BELOW = either("price_gap_pct > 0", "au-dessus", "en dessous")
 
 
 def against_country(profiles: DataFrame) -> DataFrame:
     """Add the national price and each city's gaps to the country. The profiles are read twice."""
-    country = headline(profiles).select(F.struct("prix_m2_median", "affordability_years")).scalar()
-    years_gap = as_decimal(F.col("affordability_years")) - as_decimal(F.col("country.affordability_years"))
+    country = headline(profiles).selectExpr(struct("prix_m2_median", "affordability_years")).scalar()
     return profiles.withColumn("country", country).withColumns(
-        {
-            "price_gap_pct": gap_pct(F.col("prix_m2_median"), F.col("country.prix_m2_median")),
-            "years_gap": years_gap.cast("double"),
-        }
+        exprs(
+            price_gap_pct=gap_pct("prix_m2_median", "country.prix_m2_median"),
+            years_gap=f"double({as_decimal('affordability_years')} - {as_decimal('country.affordability_years')})",
+        )
     )
 
 
-def _tone_of_change(change: Column, notable: int) -> Column:
-    return F.when(change > notable, WARNING).when(change < -notable, POSITIVE).otherwise(NEUTRAL)
-
-
-def _tone_of_class(label: str, ladder: Ladder, *tones: str) -> Column:
-    return lookup(F.col(label), dict(zip(ladder.labels, tones, strict=True)))
-
+def _tone_of_change(change: str, notable: int) -> str:
+    tones = {f"{change} > {notable}": WARNING, f"{change} < -{notable}": POSITIVE, f"{change} IS NOT NULL": NEUTRAL}
+    return case({condition: literal(tone) for condition, tone in tones.items()})
 
-def _suits_young_workers() -> Column:
-    return (F.col("pct_moins25") >= SUITED_UNDER_25) & (F.col("pct_25_64") >= SUITED_25_TO_64)
 
+def _tone_of_class(label: str, ladder: Ladder, *tones: str) -> str:
+    return lookup(label, dict(zip(ladder.labels, tones, strict=True)))
 
-def _side(gap: Column) -> Column:
-    return F.when(gap > 0, "au-dessus").otherwise("en dessous")
 
-
-def _listed(template: str, *items: Column) -> Column:
+def _listed(template: str, *items: str) -> str:
     """The template around the items that aren't null, or null if all are."""
-    return phrase(template, F.nullif(F.concat_ws(", ", *items), F.lit("")))
+    return phrase(template, blank_to_null(call("concat_ws", ["', '", *items])))
 
 
-def _affordability_text() -> list[Column]:
-    gap = F.col("years_gap")
-    difference = counted(F.abs(gap), "an", "ans", 1), F.when(gap > 0, "plus").otherwise("moins")
+def _affordability_text() -> list[str]:
+    difference = counted("abs(years_gap)", "an", "ans", 1), either("years_gap > 0", "plus", "moins")
     return [
-        phrase("Le marché est classé « {} ».", F.col("affordability_class")),
-        phrase("Un logement type y coûte {} de revenu médian.", counted(F.col("affordability_years"), "an", "ans", 1)),
-        F.when(F.abs(gap) >= NOTABLE_YEARS, phrase("C'est {} de {} que la moyenne nationale.", *difference)),
+        phrase("Le marché est classé « {} ».", "affordability_class"),
+        phrase("Un logement type y coûte {} de revenu médian.", counted("affordability_years", "an", "ans", 1)),
+        only_if(f"abs(years_gap) >= {NOTABLE_YEARS}", phrase("C'est {} de {} que la moyenne nationale.", *difference)),
     ]
 
 
-def _market_text() -> list[Column]:
-    gap = F.col("price_gap_pct")
-    position = F.when(gap == 0, "au niveau").otherwise(phrase("{} % {}", F.abs(gap), _side(gap)))
-    sales = counted(F.col("nb_transactions"), "vente", "ventes")
+def _market_text() -> list[str]:
+    position = f"if(price_gap_pct = 0, 'au niveau', {phrase('{} % {}', 'abs(price_gap_pct)', ABOVE_OR_BELOW)})"
+    sales = counted("nb_transactions", "vente", "ventes")
     return [
-        phrase("En {}, le prix médian est de {}, sur {}.", F.col("year"), price_per_m2(F.col("prix_m2_median")), sales),
-        phrase("Il se situe {} de la moyenne nationale ({}).", position, price_per_m2(F.col("country.prix_m2_median"))),
+        phrase("En {}, le prix médian est de {}, sur {}.", "year", price_per_m2("prix_m2_median"), sales),
+        phrase("Il se situe {} de la moyenne nationale ({}).", position, price_per_m2("country.prix_m2_median")),
     ]
 
 
-def _transport_text() -> list[Column]:
-    stations, distance = F.col("nb_gares"), F.col("distance_gare_km")
-    name = F.coalesce(phrase(", {},", F.col("gare_proche_nom")), F.lit(""))
+def _transport_text() -> list[str]:
+    name, distance = f"coalesce({phrase(', {},', 'gare_proche_nom')}, '')", number("distance_gare_km", 1)
+    stations = {
+        "nb_gares > 0": phrase("Elle compte {}.", counted("nb_gares", "gare", "gares")),
+        "distance_gare_km IS NOT NULL": phrase("La gare la plus proche{} est à {} km.", name, distance),
+    }
     return [
-        phrase("La commune est classée « {} ».", F.col("desserte_class")),
-        F.when(stations > 0, phrase("Elle compte {}.", counted(stations, "gare", "gares")))
-        .when(distance.isNotNull(), phrase("La gare la plus proche{} est à {} km.", name, number(distance, 1)))
-        .otherwise("Aucune gare ne se trouve à proximité."),
+        phrase("La commune est classée « {} ».", "desserte_class"),
+        case(stations, otherwise=phrase("Aucune gare ne se trouve à proximité.")),
     ]
 
 
-def _amenities_text() -> list[Column]:
-    total = counted(F.col("nb_total_equipements"), "équipement", "équipements")
+def _amenities_text() -> list[str]:
+    total = counted("nb_total_equipements", "équipement", "équipements")
     return [
-        phrase("Avec {}, la commune est classée « {} ».", total, F.col("niveau_equipement")),
+        phrase("Avec {}, la commune est classée « {} ».", total, "niveau_equipement"),
         _listed(
             "On y recense {}.",
-            counted(F.col("nb_commerces"), "commerce", "commerces"),
-            counted(F.col("nb_sante"), "équipement de santé", "équipements de santé"),
-            counted(F.col("nb_enseignement"), "établissement d'enseignement", "établissements d'enseignement"),
+            counted("nb_commerces", "commerce", "commerces"),
+            counted("nb_sante", "équipement de santé", "équipements de santé"),
+            counted("nb_enseignement", "établissement d'enseignement", "établissements d'enseignement"),
         ),
     ]
 
 
-def _demographics_text() -> list[Column]:
-    young, working = F.col("pct_moins25"), F.col("pct_25_64")
-    age = F.when(young >= YOUNG_UNDER_25, "jeune").when(F.col("pct_65plus") >= OLD_OVER_65, "plutôt âgé")
-    fit = F.when(_suits_young_workers(), "bien").otherwise("peu")
+def _demographics_text() -> list[str]:
+    shares = number("pct_moins25", 1), number("pct_25_64", 1)
+    age = case({IS_YOUNG: "'jeune'", IS_OLD: "'plutôt âgé'"}, otherwise="'équilibré'")
     return [
-        phrase("La commune compte {}.", counted(F.col("population"), "habitant", "habitants")),
-        phrase("Les moins de 25 ans y représentent {} % et les 25-64 ans {} %.", number(young, 1), number(working, 1)),
-        phrase("Ce profil {} est {} adapté aux jeunes actifs.", age.otherwise("équilibré"), fit),
+        phrase("La commune compte {}.", counted("population", "habitant", "habitants")),
+        phrase("Les moins de 25 ans y représentent {} % et les 25-64 ans {} %.", *shares),
+        phrase("Ce profil {} est {} adapté aux jeunes actifs.", age, either(SUITS_YOUNG_WORKERS, "bien", "peu")),
     ]
 
 
-def _trend_text() -> list[Column]:
-    change = F.col("change_12_pct")
-    movement = phrase("a {} de {} %", F.when(change > 0, "augmenté").otherwise("baissé"), F.abs(change))
-    outcome = F.when(change == 0, "est resté stable").otherwise(movement)
-    return [phrase("Sur les {} derniers mois avec des ventes, le prix médian {}.", F.col("nb_points"), outcome)]
+def _trend_text() -> list[str]:
+    movement = phrase("a {} de {} %", either("change_12_pct > 0", "augmenté", "baissé"), "abs(change_12_pct)")
+    outcome = f"if(change_12_pct = 0, 'est resté stable', {movement})"
+    return [phrase("Sur les {} derniers mois avec des ventes, le prix médian {}.", "nb_points", outcome)]
 
 
 class Topic(NamedTuple):
@@ -121,67 +114,62 @@ class Topic(NamedTuple):
 
     category: str
     title: str
-    tone: Column
+    tone: str
     figure: str
-    sentences: Callable[[], list[Column]]
+    sentences: list[str]
 
 
 def _topics() -> list[Topic]:
-    change = F.col("change_12_pct")
     affordability = _tone_of_class("affordability_class", AFFORDABILITY, POSITIVE, POSITIVE, WARNING, WARNING)
-    market = _tone_of_change(F.col("price_gap_pct"), NOTABLE_GAP_PCT)
+    market = _tone_of_change("price_gap_pct", NOTABLE_GAP_PCT)
     transport = _tone_of_class("desserte_class", RAIL, WARNING, NEUTRAL, POSITIVE, POSITIVE)
     amenities = _tone_of_class("niveau_equipement", EQUIPMENT, WARNING, NEUTRAL, POSITIVE, POSITIVE)
-    demographics = F.when(_suits_young_workers(), POSITIVE).when(F.col("pct_moins25").isNotNull(), NEUTRAL)
-    trend = F.when(change.isNotNull(), _tone_of_change(change, NOTABLE_TREND_PCT))
+    demographics = only_if("pct_moins25 IS NOT NULL", either(SUITS_YOUNG_WORKERS, POSITIVE, NEUTRAL))
+    trend = _tone_of_change("change_12_pct", NOTABLE_TREND_PCT)
     return [
-        Topic("affordability", "Abordabilité", affordability, "years_gap", _affordability_text),
-        Topic("market", "Marché & prix", market, "price_gap_pct", _market_text),
-        Topic("transport", "Transport", transport, "distance_gare_km", _transport_text),
-        Topic("amenities", "Équipements", amenities, "nb_total_equipements", _amenities_text),
-        Topic("demographics", "Démographie", demographics, "pct_moins25", _demographics_text),
-        Topic("trend", "Tendance", trend, "change_12_pct", _trend_text),
+        Topic("affordability", "Abordabilité", affordability, "years_gap", _affordability_text()),
+        Topic("market", "Marché & prix", market, "price_gap_pct", _market_text()),
+        Topic("transport", "Transport", transport, "distance_gare_km", _transport_text()),
+        Topic("amenities", "Équipements", amenities, "nb_total_equipements", _amenities_text()),
+        Topic("demographics", "Démographie", demographics, "pct_moins25", _demographics_text()),
+        Topic("trend", "Tendance", trend, "change_12_pct", _trend_text()),
     ]
 
 
-def _per_topic(profiles: DataFrame, momentum: DataFrame, fields: Callable[[Topic], list[Column]]) -> DataFrame:
+def _per_topic(profiles: DataFrame, momentum: DataFrame, fields: Callable[[Topic], dict[str, str]]) -> DataFrame:
     changes = momentum.select("code_commune", "change_12_pct", "nb_points")
     cities = against_country(profiles).join(changes, "code_commune", "left")
-    entries = (F.struct(F.lit(topic.category).alias("category"), *fields(topic)) for topic in _topics())
-    return cities.select("code_commune", F.inline(F.array(*entries))).where(F.col("tone").isNotNull())
+    findings = {topic.category: struct(category=literal(topic.category), **fields(topic)) for topic in _topics()}
+    listed = cities.withColumns(exprs(**findings)).selectExpr("code_commune", f"inline({call('array', findings)})")
+    return listed.where("tone IS NOT NULL")
 
 
 def insights(profiles: DataFrame, momentum: DataFrame) -> DataFrame:
     """Up to six findings per city, each with a tone and its key figure."""
-
-    def fields(topic: Topic) -> list[Column]:
-        return [topic.tone.alias("tone"), F.col(topic.figure).cast("double").alias("figure")]
-
-    return _per_topic(profiles, momentum, fields)
+    return _per_topic(profiles, momentum, lambda topic: {"tone": topic.tone, "figure": f"double({topic.figure})"})
 
 
 def paragraphs(profiles: DataFrame, momentum: DataFrame) -> DataFrame:
     """The same findings as titled paragraphs. A sentence whose figure is missing is left out."""
 
-    def fields(topic: Topic) -> list[Column]:
-        body = F.concat_ws(" ", *topic.sentences())
-        return [F.lit(topic.title).alias("title"), topic.tone.alias("tone"), body.alias("body")]
+    def fields(topic: Topic) -> dict[str, str]:
+        return {"title": literal(topic.title), "tone": topic.tone, "body": call("concat_ws", ["' '", *topic.sentences])}
 
     return _per_topic(profiles, momentum, fields)
 
 
 def summaries(profiles: DataFrame) -> DataFrame:
     """Each city's lead: its affordability, its price against the country's and its living conditions."""
-    gap, price = F.col("price_gap_pct"), price_per_m2(F.col("prix_m2_median"))
+    gap, price = "abs(price_gap_pct)", price_per_m2("prix_m2_median")
     # The published wording of the lead.
-    verdict = F.coalesce(phrase("présente un marché {}", F.lower("affordability_class")), F.lit("en un coup d'œil"))
-    compared = phrase("avec un prix médian {} % {} de la moyenne nationale ({})", F.abs(gap), _side(gap), price)
-    position = F.when(F.abs(gap) >= NOTABLE_GAP_PCT, compared).otherwise(phrase("à {}", price))
+    verdicts = phrase("présente un marché {}", "lower(affordability_class)"), phrase("en un coup d'œil")
+    compared = phrase("avec un prix médian {} % {} de la moyenne nationale ({})", gap, ABOVE_OR_BELOW, price)
+    position = case({f"{gap} >= {NOTABLE_GAP_PCT}": compared}, otherwise=phrase("à {}", price))
     living = _listed(
         " Côté cadre de vie : {}.",
-        phrase("desserte « {} »", F.lower("desserte_class")),
-        phrase("zone « {} »", F.lower("niveau_equipement")),
-        F.when(_suits_young_workers(), "profil démographique adapté aux jeunes actifs"),
+        phrase("desserte « {} »", "lower(desserte_class)"),
+        phrase("zone « {} »", "lower(niveau_equipement)"),
+        only_if(SUITS_YOUNG_WORKERS, phrase("profil démographique adapté aux jeunes actifs")),
     )
-    summary = phrase("{} {}, {}.{}", F.col("nom_commune"), verdict, position, F.coalesce(living, F.lit("")))
-    return against_country(profiles).select("code_commune", summary.alias("summary"))
+    summary = phrase("{} {}, {}.{}", "nom_commune", call("coalesce", verdicts), position, f"coalesce({living}, '')")
+    return against_country(profiles).selectExpr("code_commune", f"{summary} AS summary")

@@ -3,13 +3,14 @@
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.analytics.score_matrix import BUDGET_FLOOR, BUDGET_SPAN
 from marketlens.functions.aggregates import dominant_label
-from marketlens.functions.ladders import AFFORDABILITY, EQUIPMENT, RAIL, lookup
+from marketlens.functions.ladders import AFFORDABILITY, EQUIPMENT, RAIL
 from marketlens.functions.rounding import clamp, nearest_whole, rounded_ratio
+from marketlens.functions.sql import exprs, literal, lookup, named, one_of, only_if, struct
 from marketlens.operators.ordered import numbered
 
 SUB_SCORES = ("sub_budget", "sub_transport", "sub_services", "sub_jeune")
@@ -33,68 +34,100 @@ class Weights(NamedTuple):
     jeune: int = 30
 
 
+DEFAULT_WEIGHTS = Weights()
+
+
 @dataclass(frozen=True)
 class Buyer:
-    """A buyer's means and priorities. Without both budget and surface, the city's own affordability counts."""
+    """A buyer's means, priorities and hard criteria, each of them optional.
+
+    Without both budget and surface, the city's own affordability class counts instead.
+    """
 
     budget_total: float | None = None
     surface: float | None = None
-    weights: Weights = Weights()
+    weights: Weights = DEFAULT_WEIGHTS
+    desserte_min: str | None = None
+    equipement_min: str | None = None
+    distance_gare_max: float | None = None
 
 
 ANY_BUYER = Buyer()
 
 
-def _budget_fit(buyer: Buyer) -> Column:
+def _budget_fit(buyer: Buyer) -> str:
     if buyer.budget_total is None or buyer.surface is None or buyer.surface <= 0:
-        return lookup(F.col("affordability_class"), AFFORDABILITY_WORTH)
-    means = buyer.budget_total / buyer.surface / F.col("prix_m2_median")
-    return clamp((means - BUDGET_FLOOR) / BUDGET_SPAN, 0.0, 1.0)
+        return lookup("affordability_class", AFFORDABILITY_WORTH)
+    means = f"{literal(buyer.budget_total / buyer.surface)} / prix_m2_median"
+    return clamp(f"({means} - {BUDGET_FLOOR}) / {BUDGET_SPAN}", 0, 1)
+
+
+def _clears_criteria(buyer: Buyer) -> str:
+    """A minimum that is not a label of its ladder is no criterion. Missing data fails a criterion."""
+    criteria = ["true"]
+    for column, ladder, minimum in (
+        ("desserte_class", RAIL, buyer.desserte_min),
+        ("niveau_equipement", EQUIPMENT, buyer.equipement_min),
+    ):
+        if minimum in ladder.labels:
+            criteria.append(one_of(column, ladder.labels[ladder.labels.index(minimum) :]))
+    if buyer.distance_gare_max is not None:
+        criteria.append(f"distance_gare_km <= {literal(float(buyer.distance_gare_max))}")
+    return f"({' AND '.join(criteria)}) IS TRUE"
 
 
 def with_sub_scores(profiles: DataFrame, buyer: Buyer = ANY_BUYER) -> DataFrame:
     """Add the four sub-scores from 0 to 1, each null when its data is missing."""
-    penalty = clamp((F.col("distance_gare_km") - WALKABLE_KM) * PENALTY_PER_KM, 0.0, MAX_PENALTY)
-    rail = clamp(lookup(F.col("desserte_class"), RAIL_WORTH) - penalty, 0.0, 1.0)
-    under_65 = F.col("pct_moins25") + F.col("pct_25_64")
+    penalty = clamp(f"(distance_gare_km - {WALKABLE_KM}) * {PENALTY_PER_KM}", 0, MAX_PENALTY)
+    rail = clamp(f"{lookup('desserte_class', RAIL_WORTH)} - {penalty}", 0, 1)
+    youth = clamp(f"(pct_moins25 + pct_25_64 - {UNDER_65_FLOOR}) / {UNDER_65_SPAN}", 0, 1)
     return profiles.withColumns(
-        {
-            "sub_budget": _budget_fit(buyer),
-            "sub_transport": F.when(F.col("desserte_class").isNotNull(), rail),
-            "sub_services": lookup(F.col("niveau_equipement"), EQUIPMENT_WORTH),
-            "sub_jeune": F.when(under_65.isNotNull(), clamp((under_65 - UNDER_65_FLOOR) / UNDER_65_SPAN, 0.0, 1.0)),
-        }
+        exprs(
+            sub_budget=_budget_fit(buyer),
+            sub_transport=only_if("desserte_class IS NOT NULL", rail),
+            sub_services=lookup("niveau_equipement", EQUIPMENT_WORTH),
+            sub_jeune=only_if("pct_moins25 IS NOT NULL", youth),
+        )
     )
 
 
 def with_scores(profiles: DataFrame, buyer: Buyer = ANY_BUYER) -> DataFrame:
     """Add the sub-scores and `score`, their weighted mean. Missing data is left out, not penalised."""
-    weighted = [(F.col(name), float(max(weight, 0))) for name, weight in zip(SUB_SCORES, buyer.weights)]
-    earned = sum(F.coalesce(value * weight, F.lit(0.0)) for value, weight in weighted)
-    possible = sum(F.when(value.isNotNull(), weight).otherwise(0.0) for value, weight in weighted)
-    score = F.coalesce(nearest_whole(F.try_divide(earned, possible) * 100), F.lit(0))
-    return with_sub_scores(profiles, buyer).withColumn("score", score.cast("int"))
+    weights = {name: literal(float(max(weight, 0))) for name, weight in zip(SUB_SCORES, buyer.weights, strict=True)}
+    earned = " + ".join(f"coalesce({name} * {weight}, 0)" for name, weight in weights.items())
+    possible = " + ".join(f"nvl2({name}, {weight}, 0)" for name, weight in weights.items())
+    score = nearest_whole(f"coalesce(try_divide({earned}, {possible}), 0) * 100")
+    return with_sub_scores(profiles, buyer).withColumns(exprs(score=f"int({score})"))
 
 
 def rank_cities(profiles: DataFrame, buyer: Buyer = ANY_BUYER) -> DataFrame:
-    """Every city's sub-scores, score and place in the national ranking."""
-    scores = with_scores(profiles, buyer).select("code_commune", *SUB_SCORES, "score")
+    """Every city's scores and national rank, whether it `passes` the criteria, and the surface the budget buys."""
+    budget = "NULL" if buyer.budget_total is None else literal(float(buyer.budget_total))
+    scores = with_scores(profiles, buyer).select(
+        "code_commune",
+        *SUB_SCORES,
+        "score",
+        *named(passes=_clears_criteria(buyer), surface_atteignable=nearest_whole(f"{budget} / prix_m2_median")),
+    )
     ranked = numbered(scores, [F.desc("score"), "code_commune"], "match_rank")
-    return ranked.withColumn("match_rank", F.col("match_rank").cast("int"))
+    return ranked.withColumns(exprs(match_rank="int(match_rank)"))
 
 
 def department_rollup(scored: DataFrame) -> DataFrame:
     """One row per department: mean figures and score, the commonest classes and the best city."""
-    standing = F.struct((-F.col("score")).alias("deficit"), "code_commune")
+    standing = struct(deficit="-score", code_commune="code_commune")
     classes = {"affordability_class": AFFORDABILITY, "desserte_class": RAIL, "niveau_equipement": EQUIPMENT}
     return (
-        scored.where(F.col("code_departement").isNotNull())
+        scored.where("code_departement IS NOT NULL")
+        .withColumns(exprs(standing=standing))
         .groupBy("code_departement")
         .agg(
-            F.count("*").alias("nb_cities"),
-            *(F.avg(name).alias(name) for name in ("prix_m2_median", "pct_moins25", "pct_25_64")),
-            *(dominant_label(name, ladder, F.lit(1), standing).alias(name) for name, ladder in classes.items()),
-            rounded_ratio(F.sum("score"), F.count("*")).cast("int").alias("score"),
-            F.min(standing)["code_commune"].alias("best_code_commune"),
+            *named(
+                nb_cities="count(*)",
+                **{name: f"avg({name})" for name in ("prix_m2_median", "pct_moins25", "pct_25_64")},
+                **{name: dominant_label(name, ladder, "1", "standing") for name, ladder in classes.items()},
+                score=f"int({rounded_ratio('sum(score)', 'count(*)')})",
+                best_code_commune="min(standing).code_commune",
+            )
         )
     )

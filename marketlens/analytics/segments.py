@@ -4,9 +4,11 @@ from dataclasses import asdict, dataclass
 from typing import Self
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.sql import call, exprs, literal
 from marketlens.storage import files
 from marketlens.storage.scratch import materialize
 
@@ -18,15 +20,20 @@ TOLERANCE = 0.01
 
 def city_features(profiles: DataFrame) -> DataFrame:
     """The features of the inhabited cities that have them all."""
-    inhabited = profiles.where(F.col("population") > 0).withColumns(
-        {"log_price": F.ln("prix_m2_median"), "log_population": F.ln("population")}
-    )
-    return inhabited.select("code_commune", *FEATURES).dropna()
+    logarithms = exprs(log_price="ln(prix_m2_median)", log_population="ln(population)")
+    return profiles.where("population > 0").withColumns(logarithms).select("code_commune", *FEATURES).dropna()
 
 
-def _standardised(means: list[float], deviations: list[float]) -> list[Column]:
-    scales = zip(FEATURES, means, deviations)
-    return [(F.col(name) - mean) / deviation if deviation else F.lit(0.0) for name, mean, deviation in scales]
+def _standardised(features: DataFrame, means: list[float], deviations: list[float]) -> DataFrame:
+    scaled = {
+        name: f"({name} - {literal(mean)}) / {literal(deviation)}" if deviation else "0D"
+        for name, mean, deviation in zip(FEATURES, means, deviations, strict=True)
+    }
+    return features.withColumns(exprs(**scaled))
+
+
+def _squared_distance(centre: list[float]) -> str:
+    return " + ".join(f"pow({name} - {literal(x)}, 2)" for name, x in zip(FEATURES, centre, strict=True))
 
 
 @dataclass(frozen=True)
@@ -40,33 +47,37 @@ class Segments:
     @classmethod
     def fit(cls, features: DataFrame, nb_segments: int = 6, seed: int = 1) -> Self:
         """Learn the segments with k-means. `features` is read several times and should be checkpointed."""
-        spreads = F.array(*(F.when(F.max(name) > F.min(name), F.stddev_pop(name)).otherwise(0.0) for name in FEATURES))
-        nb_cities, means, deviations = features.agg(F.count("*"), F.array(*map(F.avg, FEATURES)), spreads).first()
+        nb_cities, means, deviations = features.selectExpr(
+            "count(*)",
+            call("array", (f"avg({name})" for name in FEATURES)),
+            call("array", (f"if(max({name}) > min({name}), stddev_pop({name}), 0)" for name in FEATURES)),
+        ).first()
         if nb_cities == 0:
             origin = [0.0] * len(FEATURES)
             return cls(origin, origin, [origin])
-        points = features.select(F.array(*_standardised(means, deviations)).alias("features"))
+        points = _standardised(features, means, deviations).withColumn("features", array_to_vector(F.array(*FEATURES)))
         model = KMeans(k=nb_segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(points)
         # Numbered from the cheapest to the dearest, so that labels stay comparable between fits.
         return cls(means, deviations, sorted(centre.tolist() for centre in model.clusterCenters()))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        files.write_json(spark, path, asdict(self))
+    def save(self, spark: SparkSession, folder: str) -> None:
+        files.write_json(spark, f"{folder}/segments.json", asdict(self))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
-        return cls(**files.read_json(spark, path))
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        return cls(**files.read_json(spark, f"{folder}/segments.json"))
 
     def assign(self, features: DataFrame) -> DataFrame:
         """The segment of each city: the one with the nearest centre."""
-        scaled = features.withColumns(dict(zip(FEATURES, _standardised(self.means, self.deviations))))
-        distances = [sum((F.col(name) - x) ** 2 for name, x in zip(FEATURES, centre)) for centre in self.centres]
-        nearest = (F.array_position("distances", F.array_min("distances")) - 1).cast("int")
-        return scaled.withColumn("distances", F.array(*distances)).select("code_commune", nearest.alias("segment"))
+        return (
+            _standardised(features, self.means, self.deviations)
+            .withColumns(exprs(distances=call("array", map(_squared_distance, self.centres))))
+            .selectExpr("code_commune", "int(array_position(distances, array_min(distances)) - 1) AS segment")
+        )
 
 
-def segment_cities(profiles: DataFrame, model_path: str) -> DataFrame:
-    """Learn the segments, save them for assigning other cities later, and assign these."""
+def segment_cities(profiles: DataFrame, folder: str) -> DataFrame:
+    """Learn the segments, save them in a new folder for assigning other cities later, and assign these."""
     spark, features = profiles.sparkSession, materialize(city_features(profiles))
-    Segments.fit(features).save(spark, model_path)
-    return Segments.load(spark, model_path).assign(features)
+    Segments.fit(features).save(spark, folder)
+    return Segments.load(spark, folder).assign(features)

@@ -4,91 +4,72 @@ These read the serving tables, where a city has at most one row per month, so th
 bounded by the calendar however many sales the city has.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from marketlens.functions.rounding import gap_pct, hundredths, rounded_ratio
+from marketlens.functions.sql import case, exprs, named, only_if
+from marketlens.operators.ranking import top_per_key
 
 MOMENTUM_POINTS = 12
 MIN_FITTED_YEARS = 3
 
-
-def _city() -> WindowSpec:
-    return Window.partitionBy("code_commune")
+OVER_CITY = "OVER (PARTITION BY code_commune)"
+OVER_YEARS = "OVER (PARTITION BY code_commune ORDER BY year)"
 
 
 def momentum(trend: DataFrame) -> DataFrame:
     """Each city's last price, its change on the month before and over the last twelve months with sales."""
-    age, price = F.col("age"), F.col("prix_m2_median")
-    recent = trend.withColumn("age", F.row_number().over(_city().orderBy(F.desc("year"), F.desc("month"))))
-    ends = (
-        recent.where(age <= MOMENTUM_POINTS)
-        .groupBy("code_commune")
-        .agg(
-            F.min_by("year", age).alias("last_year"),
-            F.min_by("month", age).alias("last_month"),
-            F.min_by(price, age).alias("last_price"),
-            F.max(F.when(age == 2, price)).alias("previous_price"),
-            F.max_by(price, F.when(age > 1, age)).alias("first_price"),
-            F.max(age).alias("nb_points"),
+    recent = top_per_key(trend, ["code_commune"], ["year DESC", "month DESC"], MOMENTUM_POINTS, "age")
+    last = "min_by(prix_m2_median, age)"
+    previous = f"max({only_if('age = 2', 'prix_m2_median')})"
+    first = f"max_by(prix_m2_median, {only_if('age > 1', 'age')})"
+    return recent.groupBy("code_commune").agg(
+        *named(
+            last_year="min_by(year, age)",
+            last_month="min_by(month, age)",
+            last_price=last,
+            change_last_pct=f"100 * ({last} - {previous}) / {previous}",
+            nb_points="max(age)",
+            change_12_pct=gap_pct(last, first),
         )
     )
-    last, previous = F.col("last_price"), F.col("previous_price")
-    return ends.select(
-        "code_commune",
-        "last_year",
-        "last_month",
-        last,
-        (100 * (last - previous) / previous).alias("change_last_pct"),
-        "nb_points",
-        gap_pct(last, F.col("first_price")).alias("change_12_pct"),
-    )
 
 
 def monthly_bars(trend: DataFrame) -> DataFrame:
     """Twelve rows per city, comparing its latest year with its previous year with sales, month by month."""
-    prices = F.map_from_entries(F.collect_list(F.struct("month", "prix_m2_median")))
-    years = trend.groupBy("code_commune", "year").agg(prices.alias("prices"))
-    newest_first = _city().orderBy(F.desc("year"))
-    compared = years.withColumns(
-        {"age": F.row_number().over(newest_first), "previous": F.lead(F.struct("year", "prices")).over(newest_first)}
-    )
-    month = F.col("month")
     return (
-        compared.where(F.col("age") == 1)
-        .withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
-        .select(
+        trend.groupBy("code_commune", "year")
+        .agg(*named(prices="map_from_entries(collect_list(struct(month, prix_m2_median)))"))
+        .withColumns(exprs(previous=f"lag(struct(year, prices)) {OVER_YEARS}", next_year=f"lead(year) {OVER_YEARS}"))
+        .where("next_year IS NULL")
+        .withColumns(exprs(month="explode(sequence(1, 12))"))
+        .selectExpr(
             "code_commune",
-            month,
-            F.col("year").alias("current_year"),
-            F.col("previous.year").alias("previous_year"),
-            F.try_element_at("prices", month).alias("current_price"),
-            F.try_element_at("previous.prices", month).alias("previous_price"),
+            "month",
+            "year AS current_year",
+            "previous.year AS previous_year",
+            "try_element_at(prices, month) AS current_price",
+            "try_element_at(previous.prices, month) AS previous_price",
         )
     )
 
 
-def _with_fit(metrics: DataFrame, fitted: Column) -> DataFrame:
+def _with_fit(metrics: DataFrame, fitted: str) -> DataFrame:
     """Add `x`, the years from the city's last, and the least-squares sums over its `fitted` rows.
 
     The sums are whole numbers (prices are in cents), so a projection can be rounded exactly.
     """
-    points = metrics.select("code_commune", "year", "prix_m2_median", "nb_transactions").withColumn(
-        "x", (F.col("year") - F.max("year").over(_city())).cast("bigint")
-    )
-    x, y = F.col("x"), hundredths(F.col("prix_m2_median"))
-    terms = {"n": F.lit(1), "sum_x": x, "sum_y": y, "sum_xx": x * x, "sum_xy": x * y}
-    return points.withColumns({name: F.sum(F.when(fitted, term)).over(_city()) for name, term in terms.items()})
+    points = metrics.withColumns(exprs(x=f"bigint(year - max(year) {OVER_CITY})", y=hundredths("prix_m2_median")))
+    terms = {"n": "1", "sum_x": "x", "sum_y": "y", "sum_xx": "x * x", "sum_xy": "x * y"}
+    sums = {name: f"cast(sum({only_if(fitted, term)}) {OVER_CITY} AS decimal(18))" for name, term in terms.items()}
+    return points.withColumns(exprs(**sums))
 
 
-def _projection(x: Column) -> Column:
+def _projection(x: str) -> str:
     """The fitted line at `x`, in whole euros and never below zero."""
-    n, sum_x, sum_y, sum_xx, sum_xy = (
-        F.col(name).cast("decimal(18,0)") for name in ("n", "sum_x", "sum_y", "sum_xx", "sum_xy")
-    )
-    spread = n * sum_xx - sum_x * sum_x
-    rise = n * sum_xy - sum_x * sum_y
-    return F.greatest(rounded_ratio(sum_y * spread + rise * (n * x - sum_x), n * spread * 100), F.lit(0.0))
+    spread, rise = "(n * sum_xx - sum_x * sum_x)", "(n * sum_xy - sum_x * sum_y)"
+    euros = rounded_ratio(f"sum_y * {spread} + {rise} * (n * {x} - sum_x)", f"n * {spread} * 100")
+    return f"greatest({euros}, 0)"
 
 
 def forecast(metrics: DataFrame, horizon: int = 3) -> DataFrame:
@@ -96,58 +77,50 @@ def forecast(metrics: DataFrame, horizon: int = 3) -> DataFrame:
 
     The last real year repeats its price as a forecast, so that the two curves meet on a chart.
     """
-    starts_projection = (F.col("x") == 0) & (F.col("n") >= MIN_FITTED_YEARS)
-    steps = F.sequence(F.lit(0), F.when(starts_projection, horizon).otherwise(0))
-    ahead = F.col("ahead")
+    starts_projection = f"x = 0 AND n >= {MIN_FITTED_YEARS}"
     return (
-        _with_fit(metrics, F.lit(True))
-        .withColumn("ahead", F.explode(steps))
+        _with_fit(metrics, "true")
+        .withColumns(exprs(ahead=f"explode(sequence(0, if({starts_projection}, {horizon:d}, 0)))"))
         .select(
             "code_commune",
-            (F.col("year") + ahead).alias("year"),
-            F.when(ahead == 0, "history").otherwise("forecast").alias("kind"),
-            *(F.when(ahead == 0, F.col(name)).alias(name) for name in ("prix_m2_median", "nb_transactions")),
-            F.when(ahead > 0, _projection(ahead)).when(starts_projection, F.col("prix_m2_median")).alias("forecast"),
+            *named(
+                year="year + ahead",
+                kind="if(ahead = 0, 'history', 'forecast')",
+                **{name: only_if("ahead = 0", name) for name in ("prix_m2_median", "nb_transactions")},
+                forecast=case({"ahead > 0": _projection("ahead"), starts_projection: "prix_m2_median"}),
+            ),
         )
     )
 
 
 def backtest(metrics: DataFrame) -> DataFrame:
     """Project each city's latest year from the earlier ones, and compare with repeating the previous price."""
-    previous_price = F.lag("prix_m2_median").over(_city().orderBy("year"))
-    held_out = (
-        _with_fit(metrics, F.col("x") < 0)
-        .withColumn("naive_price", previous_price)
-        .where((F.col("x") == 0) & (F.col("n") >= MIN_FITTED_YEARS))
-        .select(
-            "code_commune",
-            "year",
-            F.col("n").cast("int").alias("nb_years"),
-            F.col("prix_m2_median").alias("actual_price"),
-            _projection(F.lit(0)).alias("forecast"),
-            "naive_price",
-        )
-    )
 
-    def miss(guess: str) -> Column:
-        return F.abs(hundredths(F.col(guess)) - hundredths(F.col("actual_price")))
+    def miss(guess: str) -> str:
+        return f"abs({hundredths(guess)} - {hundredths('actual_price')})"
 
-    return held_out.withColumn("trend_wins", miss("forecast") < miss("naive_price"))
+    figures = named(nb_years="int(n)", actual_price="prix_m2_median", forecast=_projection("0"))
+    return (
+        _with_fit(metrics, "x < 0")
+        .withColumns(exprs(naive_price=f"lag(prix_m2_median) {OVER_YEARS}"))
+        .where(f"x = 0 AND n >= {MIN_FITTED_YEARS}")
+        .select("code_commune", "year", *figures, "naive_price")
+        .withColumns(exprs(trend_wins=f"{miss('forecast')} < {miss('naive_price')}"))
+    )
 
 
 def affordability_transitions(metrics: DataFrame) -> DataFrame:
     """How many cities and inhabitants went from each affordability class to each class, per year."""
-    before = F.lag(F.struct("year", "affordability_class", "prix_m2_median")).over(_city().orderBy("year"))
-    moves = metrics.withColumn("before", before).withColumns(
-        {"class_before": F.col("before.affordability_class"), "class_after": F.col("affordability_class")}
-    )
     return (
-        moves.where(F.col("before.year") == F.col("year") - 1)
-        .dropna(subset=["class_before", "class_after"])
+        metrics.withColumns(exprs(earlier=f"lag(struct(year, affordability_class, prix_m2_median)) {OVER_YEARS}"))
+        .withColumns(exprs(class_before="earlier.affordability_class", class_after="affordability_class"))
+        .where("earlier.year = year - 1 AND class_before IS NOT NULL AND class_after IS NOT NULL")
         .groupBy("year", "class_before", "class_after")
         .agg(
-            F.count("*").alias("nb_cities"),
-            F.sum(F.zeroifnull("population")).alias("population"),
-            F.avg(F.col("prix_m2_median") / F.col("before.prix_m2_median")).alias("mean_price_ratio"),
+            *named(
+                nb_cities="count(*)",
+                population="sum(coalesce(population, 0))",
+                mean_price_ratio="avg(prix_m2_median / earlier.prix_m2_median)",
+            )
         )
     )

@@ -10,18 +10,20 @@ follows from sums per commune, which take one pass over the sales.
 
 import logging
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 from typing import Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.rounding import clamp
+from marketlens.functions.sql import call, exprs, literal, named, only_if
 from marketlens.operators.medians import lower_medians
 from marketlens.session import side_by_side
-from marketlens.silver.sales import HOUSE, MAX_PRICE_M2, MIN_PRICE_M2
+from marketlens.silver.sales import IS_HOUSE, MAX_PRICE_M2, MIN_PRICE_M2
 from marketlens.storage import files
 from marketlens.storage.scratch import materialize
 from marketlens.storage.stores import FolderStore, Table
@@ -39,24 +41,28 @@ SALE_COLUMNS = (
     "nombre_pieces_principales",
     "prix_m2",
 )
+_LOG_SIZE = f"ln({clamp('coalesce(surface_reelle_bati, 70)', 10, 1000)} / 70)"
+# Every trait is bounded, so that one absurd dwelling can't tilt the fit.
+TRAITS = {
+    "house": f"if({IS_HOUSE}, 1D, 0D)",
+    "log_size": _LOG_SIZE,
+    "house_log_size": f"if({IS_HOUSE}, {_LOG_SIZE}, 0D)",
+    "rooms": clamp("coalesce(nombre_pieces_principales, 3) - 3", -2, 7),
+    "years": clamp("coalesce(datediff(date_mutation, DATE '2020-01-01'), 0) / 365.25D", -30, 30),
+}
 COMMUNE_LEVELS = Table("communes", "code_commune string, commune_level double", ("code_commune",))
 DEPARTMENT_LEVELS = Table("departments", "code_departement string, department_level double", ("code_departement",))
 # The wider area counts as much as this many sales of a commune, or communes of a department.
-PRIOR_WEIGHT = 1.0
+PRIOR_WEIGHT = 1
 RIDGE = 1.0
 
 
-def _traits() -> list[Column]:
-    """Bounded, so that one absurd dwelling can't tilt the fit."""
-    is_house = F.when(F.col("type_local") == HOUSE, 1.0).otherwise(0.0)
-    size = F.ln(clamp(F.coalesce("surface_reelle_bati", F.lit(70.0)), 10.0, 1000.0) / 70)
-    rooms = clamp(F.coalesce("nombre_pieces_principales", F.lit(3)), 1.0, 10.0) - 3
-    years = F.zeroifnull(F.datediff("date_mutation", F.lit("2020-01-01"))) / 365.25
-    return [is_house, size, is_house * size, rooms, clamp(years, -30.0, 30.0)]
+def _effect(slopes: list[float], traits: Iterable[str]) -> str:
+    return f"({' + '.join(f'{literal(slope)} * {trait}' for slope, trait in zip(slopes, traits, strict=True))})"
 
 
-def _effect(slopes: list[float], traits: list[Column]) -> Column:
-    return sum(trait * slope for slope, trait in zip(slopes, traits))
+def _level(level: float | None) -> str:
+    return "double(NULL)" if level is None else literal(level)
 
 
 @dataclass(frozen=True)
@@ -72,79 +78,84 @@ class PriceModel:
         return cls(FolderStore(spark, folder), **files.read_json(spark, f"{folder}/model.json"))
 
     def predict(self, sales: DataFrame) -> DataFrame:
-        """Add `predicted_prix_m2`. An unseen commune gets its department's level, or else the country's."""
+        """Add `predicted_prix_m2`. An unseen commune gets its department's level, or else the country's.
+
+        Spark broadcasts a stored table of levels if its files are small, and otherwise splits a crowded key.
+        """
         placed = sales.join(self.store.read(COMMUNE_LEVELS), "code_commune", "left").join(
             self.store.read(DEPARTMENT_LEVELS), "code_departement", "left"
         )
-        level = F.coalesce("commune_level", "department_level", F.lit(self.national_level).cast("double"))
-        log_price = clamp(level + _effect(self.slopes, _traits()), math.log(MIN_PRICE_M2), math.log(MAX_PRICE_M2))
-        return placed.select(*sales.columns, F.when(level.isNotNull(), F.exp(log_price)).alias("predicted_prix_m2"))
+        level = f"coalesce(commune_level, department_level, {_level(self.national_level)})"
+        log_price = f"{level} + {_effect(self.slopes, TRAITS.values())}"
+        price = f"exp({clamp(log_price, math.log(MIN_PRICE_M2), math.log(MAX_PRICE_M2))})"
+        return placed.select(*sales.columns, *named(predicted_prix_m2=only_if(f"{level} IS NOT NULL", price)))
 
 
 def fit(sales: DataFrame, folder: str) -> None:
     """Fit the model and save it in a new folder."""
-    variables = [*_traits(), F.ln("prix_m2")]
-    names = [f"v{i}" for i in range(len(variables))]
-    pairs = list(combinations_with_replacement(names, 2))
-    rows = sales.select("code_commune", "code_departement", *(v.alias(name) for v, name in zip(variables, names)))
-    places = materialize(
-        rows.groupBy("code_commune", "code_departement").agg(
-            F.count("*").alias("n"),
-            *(F.sum(name).alias(name) for name in names),
-            *(F.sum(F.col(a) * F.col(b)).alias(a + b) for a, b in pairs),
+    variables = {**TRAITS, "log_price": "ln(prix_m2)"}
+    pairs = list(combinations_with_replacement(variables, 2))
+    sums = {name: f"sum({name})" for name in variables} | {f"{a}_by_{b}": f"sum({a} * {b})" for a, b in pairs}
+    rows = sales.withColumns(exprs(**variables))
+    places = materialize(rows.groupBy("code_commune", "code_departement").agg(*named(n="count(*)", **sums)))
+
+    within_places, (*typical_traits, typical_log_price) = places.select(
+        *named(
+            within_places=call("array", (f"coalesce(sum({a}_by_{b} - {a} * {b} / n), 0)" for a, b in pairs)),
+            typical_place=call("array", (f"avg({name} / n)" for name in variables)),
         )
-    )
-
-    n = F.col("n")
-    within_places, typical_place = places.agg(
-        F.array(*(F.zeroifnull(F.sum(F.col(a + b) - F.col(a) * F.col(b) / n)) for a, b in pairs)),
-        F.array(*(F.avg(F.col(name) / n) for name in names)),
     ).first()
-    upper = np.zeros((len(names), len(names)))
-    upper[np.triu_indices(len(names))] = within_places
+    upper = np.zeros((len(variables), len(variables)))
+    upper[np.triu_indices(len(variables))] = within_places
     scatter = upper + np.triu(upper, 1).T
-    slopes = np.linalg.solve(scatter[:-1, :-1] + RIDGE * np.eye(len(names) - 1), scatter[:-1, -1]).tolist()
-    national = None if typical_place[-1] is None else typical_place[-1] - float(np.dot(slopes, typical_place[:-1]))
+    slopes = np.linalg.solve(scatter[:-1, :-1] + RIDGE * np.eye(len(TRAITS)), scatter[:-1, -1]).tolist()
+    national = None if typical_log_price is None else typical_log_price - float(np.dot(slopes, typical_traits))
 
-    unexplained = places.withColumn("unexplained", F.col(names[-1]) - _effect(slopes, list(map(F.col, names))))
-    _save_levels(unexplained, national, FolderStore(sales.sparkSession, folder))
+    unexplained = places.withColumns(exprs(unexplained=f"log_price - {_effect(slopes, TRAITS)}"))
+    _save_levels(unexplained, _level(national), FolderStore(sales.sparkSession, folder))
     files.write_json(sales.sparkSession, f"{folder}/model.json", {"slopes": slopes, "national_level": national})
 
 
-def _save_levels(places: DataFrame, national: float | None, store: FolderStore) -> None:
-    def shrunk(total: Column, count: Column, prior: Column) -> Column:
-        return (total + prior * PRIOR_WEIGHT) / (count + PRIOR_WEIGHT)
+def _save_levels(places: DataFrame, national_level: str, store: FolderStore) -> None:
+    def shrunk(total: str, count: str, prior: str) -> str:
+        return f"({total} + {prior} * {PRIOR_WEIGHT}) / ({count} + {PRIOR_WEIGHT})"
 
-    country = F.lit(national).cast("double")
     departments = (
-        places.dropna(subset="code_departement")
+        places.where("code_departement IS NOT NULL")
         .groupBy("code_departement")
-        .agg(shrunk(F.sum(F.col("unexplained") / F.col("n")), F.count("*"), country).alias("department_level"))
+        .agg(*named(department_level=shrunk("sum(unexplained / n)", "count(*)", national_level)))
     )
-    main_department = F.coalesce(F.max_by("department_level", F.struct("n", "code_departement")), country)
+    main_department = f"coalesce(max_by(department_level, struct(n, code_departement)), {national_level})"
     communes = (
-        places.dropna(subset="code_commune")
+        places.where("code_commune IS NOT NULL")
         .join(departments, "code_departement", "left")
         .groupBy("code_commune")
-        .agg(shrunk(F.sum("unexplained"), F.sum("n"), main_department).alias("commune_level"))
+        .agg(*named(commune_level=shrunk("sum(unexplained)", "sum(n)", main_department)))
     )
     writes = [lambda: store.write(DEPARTMENT_LEVELS, departments), lambda: store.write(COMMUNE_LEVELS, communes)]
     side_by_side(store.spark, writes)
 
 
-def held_out_errors(predicted: DataFrame, training: DataFrame) -> dict[str, float | None]:
-    """The mean absolute log error of the model, next to that of guessing the department's median."""
-    department, country = F.col("code_departement"), F.lit(None).cast("string")
-    areas = training.withColumn("code_departement", F.explode(F.array_distinct(F.array(department, country))))
-    medians = materialize(lower_medians(areas, ["code_departement"], {"guess": F.col("prix_m2")}, "n"))
-    baseline = F.coalesce("guess", medians.where(department.isNull()).select("guess").scalar())
-    compared = predicted.join(medians, "code_departement", "left").withColumn("baseline", baseline)
+def baseline_prices(training: DataFrame) -> DataFrame:
+    """The median price of each department as its `guess`, and that of all sales under a null department."""
+    areas = training.withColumns(exprs(code_departement="explode(array_distinct(array(code_departement, NULL)))"))
+    return lower_medians(areas, ["code_departement"], {"guess": "prix_m2"}, "n")
 
-    def error(guess: str) -> Column:
-        return F.avg(F.abs(F.ln(F.col(guess) / F.col("prix_m2"))))
 
-    errors = error("predicted_prix_m2").alias("model_error"), error("baseline").alias("baseline_error")
-    return compared.agg(F.count("*").alias("nb_sales"), *errors).first().asDict()
+def held_out_errors(predicted: DataFrame, baseline: DataFrame) -> dict[str, float | None]:
+    """The mean absolute log error of the model, next to that of guessing the department's median."""
+    # Equal prices are counted first, so that a department brings a bounded number of rows to the join.
+    prices = predicted.groupBy("code_departement", "prix_m2").agg(
+        *named(times="count(*)", missed="sum(abs(ln(predicted_prix_m2 / prix_m2)))")
+    )
+    national = baseline.where("code_departement IS NULL").select("guess").scalar()
+    compared = prices.join(baseline, "code_departement", "left").withColumn("guess", F.coalesce("guess", national))
+    errors = named(
+        nb_sales="coalesce(sum(times), 0)",
+        model_error="sum(missed) / sum(times)",
+        baseline_error="sum(times * abs(ln(guess / prix_m2))) / sum(times)",
+    )
+    return compared.agg(*errors).first().asDict()
 
 
 def value_latest_year(sales: DataFrame, folder: str) -> DataFrame:
@@ -156,9 +167,9 @@ def value_latest_year(sales: DataFrame, folder: str) -> DataFrame:
     sales = materialize(sales.select(*SALE_COLUMNS))
     latest = F.lit(sales.agg(F.max(year)).first()[0]).cast("int")
     training, held_out = sales.where(year < latest), sales.where(year == latest)
-    fit(training, folder)
+    _, baseline = side_by_side(spark, [lambda: fit(training, folder), lambda: materialize(baseline_prices(training))])
     predicted = PriceModel.load(spark, folder).predict(held_out)
-    errors = held_out_errors(predicted, training)
+    errors = held_out_errors(predicted, baseline)
     files.write_json(spark, f"{folder}/evaluation.json", errors)
     log.info("price model on the latest year: %s", errors)
-    return predicted.select("id_mutation", F.col("prix_m2").alias("actual_prix_m2"), "predicted_prix_m2")
+    return predicted.selectExpr("id_mutation", "prix_m2 AS actual_prix_m2", "predicted_prix_m2")

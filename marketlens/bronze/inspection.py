@@ -2,14 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from marketlens.bronze.landing import folder_name
+from marketlens.bronze.manifests import folder_name
 from marketlens.functions.codes import geo_level
-from marketlens.functions.parsing import blank_to_null, finite
+from marketlens.functions.parsing import blank_to_null, finite, is_finite
+from marketlens.functions.sql import call, identifier, literal, named
 from marketlens.operators.frames import labelled_union, literal_rows
-from marketlens.sources.schemas import SALES_DATASET, Cube
+from marketlens.sources.schemas import OBSERVED_VALUES, SALES_DATASET, Cube
 
 # 2**14 buckets give a standard error of 0.8 percent.
 SKETCH_LOG_BUCKETS = 14
@@ -21,24 +21,29 @@ def profile_text(rows: DataFrame) -> DataFrame:
     The table is read once, and counting equal values map-side leaves no hot value to shuffle.
     """
     names = [name for name, data_type in rows.dtypes if data_type == "string"]
-    cells = F.array(*(F.col(f"`{name.replace('`', '``')}`") for name in names)).cast("array<string>")
-    counted = rows.select(F.posexplode(cells).alias("position", "value")).groupBy("position", "value").count()
+    cells = call("array", map(identifier, names))
+    values = rows.selectExpr(f"posexplode(cast({cells} AS array<string>)) AS (position, value)")
     # These placeholders count for nothing, but give the columns of an empty table their rows.
-    placeholders = [{"position": position, "count": 0} for position in range(len(names))]
-    counted = counted.unionByName(literal_rows(rows.sparkSession, placeholders, "position int, value string, count bigint"))
-
-    value, times = F.col("value"), F.col("count")
-    columns = counted.groupBy("position").agg(
-        F.sum(times).alias("nb_rows"),
-        F.sum(F.when(value.isNull(), times).otherwise(0)).alias("nb_null"),
-        F.sum(F.when(value == "", times).otherwise(0)).alias("nb_empty"),
-        F.count(value).alias("nb_distinct"),
-        F.min(value).alias("min_value"),
-        F.max(value).alias("max_value"),
-        F.max(F.length(value)).alias("max_length"),
+    placeholders = [{"position": position, "times": 0} for position in range(len(names))]
+    return (
+        values.groupBy("position", "value")
+        .agg(*named(times="count(*)"))
+        .unionByName(literal_rows(rows.sparkSession, placeholders, "position int, value string, times bigint"))
+        .groupBy("position")
+        .agg(
+            *named(
+                column_name=f"string(get({call('array', map(literal, names))}, position))",
+                nb_rows="sum(times)",
+                nb_null="sum(if(value IS NULL, times, 0))",
+                nb_empty="sum(if(value = '', times, 0))",
+                nb_distinct="count(value)",
+                min_value="min(value)",
+                max_value="max(value)",
+                max_length="max(length(value))",
+            )
+        )
+        .drop("position")
     )
-    column_name = F.get(F.lit(names).cast("array<string>"), "position")
-    return columns.select(column_name.alias("column_name"), *columns.columns[1:])
 
 
 def estimate_distinct_keys(transactions: DataFrame) -> DataFrame:
@@ -47,68 +52,61 @@ def estimate_distinct_keys(transactions: DataFrame) -> DataFrame:
     Each row enters one sketch per key; the wider scopes are unions of the files' sketches.
     """
     keys = {"nb_mutations": "id_mutation", "nb_parcels": "id_parcelle"}
-    per_file = transactions.groupBy("file_year", "file_departement").agg(
-        F.count("*").alias("nb_rows"),
-        *(F.hll_sketch_agg(blank_to_null(F.col(key)), SKETCH_LOG_BUCKETS).alias(key) for key in keys.values()),
-    )
+    sketches = {name: f"hll_sketch_agg({blank_to_null(key)}, {SKETCH_LOG_BUCKETS})" for name, key in keys.items()}
+    per_file = transactions.groupBy("file_year", "file_departement").agg(*named(nb_rows="count(*)", **sketches))
     scopes = per_file.rollup("file_year", "file_departement").agg(
-        F.when(F.grouping_id() == 0, "file").when(F.grouping_id() == 1, "year").otherwise("all").alias("scope"),
-        F.sum("nb_rows").alias("nb_rows"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(key)).alias(name) for name, key in keys.items()),
+        *named(
+            scope="CASE grouping_id() WHEN 0 THEN 'file' WHEN 1 THEN 'year' ELSE 'all' END",
+            nb_rows="sum(nb_rows)",
+            **{name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in keys},
+        )
     )
     return scopes.select("scope", "file_year", "file_departement", "nb_rows", *keys)
 
 
-def _value(observation: Column) -> Column:
-    return observation["measures"]["obs_value_niveau"]["value"]
-
-
 def inspect_cubes(documents: Mapping[str, DataFrame]) -> DataFrame:
     """Observations, documents, areas and usable values per table, vintage and geographic level."""
-    observations = F.col("observations")
-    cells = F.arrays_zip(observations["dimensions"]["geo"].alias("geo"), _value(observations).alias("value"))
-    flat = labelled_union(
-        "table_name", {name: rows.select("year", "doc_id", F.inline(cells)) for name, rows in documents.items()}
-    )
-    value = finite(F.col("value"))
-    areas = flat.groupBy("table_name", "year", "doc_id", "geo").agg(
-        F.count("*").alias("nb_observations"),
-        F.count_if(value.isNull()).alias("nb_without_value"),
-        F.min(value).alias("min_value"),
-        F.max(value).alias("max_value"),
+    cells = f"inline(arrays_zip(observations.dimensions.geo, {OBSERVED_VALUES})) AS (geo, value)"
+    flat = {name: rows.selectExpr("try_cast(year AS int) AS year", "doc_id", cells) for name, rows in documents.items()}
+    value = finite("value")
+    areas = (
+        labelled_union("table_name", flat)
+        .groupBy("table_name", "year", "doc_id", "geo")
+        .agg(*named(nb_cells="count(*)", nb_values=f"count({value})", low=f"min({value})", high=f"max({value})"))
     )
-    return areas.groupBy(
-        "table_name", F.col("year").try_cast("int").alias("year"), geo_level(F.col("geo")).alias("geo_level")
-    ).agg(
-        F.sum("nb_observations").alias("nb_observations"),
-        F.count_distinct("doc_id").alias("nb_documents"),
-        F.count_distinct("geo").alias("nb_geo"),
-        F.sum("nb_without_value").alias("nb_without_value"),
-        F.min("min_value").alias("min_value"),
-        F.max("max_value").alias("max_value"),
+    return areas.groupBy("table_name", "year", *named(geo_level=geo_level("geo"))).agg(
+        *named(
+            nb_observations="sum(nb_cells)",
+            nb_documents="count(DISTINCT doc_id)",
+            nb_geo="count(DISTINCT geo)",
+            nb_without_value="sum(nb_cells - nb_values)",
+            min_value="min(low)",
+            max_value="max(high)",
+        )
     )
 
 
 def transaction_folders(transactions: DataFrame) -> DataFrame:
     """Control totals per landing folder: rows, distinct transactions and characters of street names."""
     totals = transactions.groupBy("file_year", "file_departement").agg(
-        F.count("*").alias("nb_rows"),
-        F.count_distinct("id_mutation").alias("nb_mutations"),
-        F.coalesce(F.sum(F.length("adresse_nom_voie")), F.lit(0)).alias("street_chars"),
+        *named(
+            nb_rows="count(*)",
+            nb_mutations="count(DISTINCT id_mutation)",
+            street_chars="coalesce(sum(length(adresse_nom_voie)), 0)",
+        )
     )
-    folder = F.concat(F.lit(f"{SALES_DATASET}/"), folder_name(F.col("file_year"), F.col("file_departement")))
-    return totals.select(folder.alias("folder"), "*")
+    return totals.select(*named(folder=f"'{SALES_DATASET}/' || {folder_name('file_year', 'file_departement')}"), "*")
 
 
 def document_folders(documents: DataFrame, cube: Cube) -> DataFrame:
     """Control totals per landing folder: documents, observations and finite values."""
-    observations = F.col("observations")
-    usable = F.filter(_value(observations), lambda value: finite(value).isNotNull())
-    totals = documents.groupBy(F.col("year").try_cast("int").alias("year"), "departement").agg(
-        F.count("*").alias("nb_documents"),
-        F.count(observations).alias("nb_with_observations"),
-        F.coalesce(F.sum(F.array_size(observations)), F.lit(0)).alias("nb_observations"),
-        F.coalesce(F.sum(F.array_size(usable)), F.lit(0)).alias("nb_values"),
+    totals = documents.groupBy(*named(year="try_cast(year AS int)"), "departement").agg(
+        *named(
+            nb_documents="count(*)",
+            nb_with_observations=f"count({OBSERVED_VALUES})",
+            nb_observations=f"coalesce(sum(array_size({OBSERVED_VALUES})), 0)",
+            nb_values=f"coalesce(sum(array_size(filter({OBSERVED_VALUES}, value -> {is_finite('value')}))), 0)",
+        )
     )
-    folder = F.concat(F.lit(f"{cube.dataset}/"), folder_name(F.col("year"), F.col("departement")))
-    return totals.select(folder.alias("folder"), F.lit(cube.dataset).alias("source"), "*")
+    source = literal(cube.dataset)
+    return totals.select(*named(folder=f"{source} || '/' || {folder_name('year', 'departement')}", source=source), "*")

@@ -1,30 +1,24 @@
 """Landing deliveries unchanged, one folder per year and department, each with a provenance manifest.
 
-The manifest is written last and marks its folder as landed. Spark replaces a folder as a whole,
-manifest included, so an interrupted landing leaves folders that the next run simply redoes.
+A folder counts as landed only while it agrees with its manifest, which is written last. An
+interrupted landing thus leaves folders that the next run replaces whole. The only thing collected
+is a count per folder, and folders are bounded by years times departments.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import UTC, datetime
-from functools import partial
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from marketlens.session import side_by_side
-from marketlens.sources.landed import CSV_FORMAT, FOLDERS, JSON_FORMAT, folder_department
+from marketlens.bronze.manifests import FOLDER, FOLDER_COLUMNS, landed_folders, write_manifests
+from marketlens.functions.sql import one_of
+from marketlens.sources.landed import CSV_FORMAT, JSON_FORMAT
 from marketlens.sources.schemas import SALES_DATASET, TRANSACTION_COLUMNS, Cube
-from marketlens.storage import files
 from marketlens.storage.stores import clustered, partition_writer
 
-MANIFEST = "_manifest.json"
-FOLDER_COLUMNS = ("year", "departement")
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# A file is hashed, and if compressed also read, by a single task, so its size is capped.
+# A file is hashed, and if compressed also read, by a single task, so a large folder gets several.
 TRANSACTION_FILES = {**CSV_FORMAT, "compression": "gzip", "emptyValue": "", "maxRecordsPerFile": "1000000"}
-DOCUMENT_FILES = {**JSON_FORMAT, "maxRecordsPerFile": "500"}
+DOCUMENT_FILES = {**JSON_FORMAT, "maxRecordsPerFile": "250"}
 
 
 @dataclass(frozen=True)
@@ -37,14 +31,9 @@ class LandingReport:
     skipped: int
 
 
-def folder_name(year: Column, department: Column) -> Column:
-    return F.concat(F.lit("year="), year.cast("string"), F.lit("/departement="), department)
-
-
 def land_transactions(transactions: DataFrame, bronze: str, overwrite: bool = False) -> LandingReport:
     """Land raw transaction rows as gzip CSV, by the year and department of their source file."""
-    source_file = F.col("file_year").alias("year"), F.col("file_departement").alias("departement")
-    rows = transactions.select(*TRANSACTION_COLUMNS, *source_file)
+    rows = transactions.selectExpr(*TRANSACTION_COLUMNS, "file_year AS year", "file_departement AS departement")
     return _land(rows, bronze, SALES_DATASET, "csv", TRANSACTION_FILES, overwrite)
 
 
@@ -56,57 +45,13 @@ def land_documents(documents: DataFrame, cube: Cube, bronze: str, overwrite: boo
 def _land(
     rows: DataFrame, bronze: str, dataset: str, file_format: str, options: Mapping[str, str], overwrite: bool
 ) -> LandingReport:
-    spark, root = rows.sparkSession, f"{bronze}/{dataset}"
-    requested = dict(rows.groupBy(*FOLDER_COLUMNS).count().select(_folder(), "count").collect())
-    present = set() if overwrite else _landed_folders(spark, root)
+    spark = rows.sparkSession
+    requested = dict(rows.groupBy(*FOLDER_COLUMNS).count().selectExpr(FOLDER, "count").collect())
+    present = set() if overwrite else landed_folders(spark, bronze, dataset)
     pending = {folder: records for folder, records in requested.items() if folder not in present}
     if pending:
-        wanted = rows if len(pending) == len(requested) else rows.where(_folder().isin(list(pending)))
-        partition_writer(clustered(wanted, FOLDER_COLUMNS), FOLDER_COLUMNS).save(root, file_format, **options)
-        _write_manifests(spark, root, dataset, pending)
+        wanted = rows if len(pending) == len(requested) else rows.where(one_of(FOLDER, pending))
+        writer = partition_writer(clustered(wanted, FOLDER_COLUMNS), FOLDER_COLUMNS)
+        writer.save(f"{bronze}/{dataset}", file_format, **options)
+        write_manifests(spark, bronze, dataset, pending)
     return LandingReport(dataset, len(requested), len(pending), len(requested) - len(pending))
-
-
-def _folder() -> Column:
-    return folder_name(F.col("year"), folder_department())
-
-
-def _landed_folders(spark: SparkSession, root: str) -> set[str]:
-    manifests = files.matches(spark, f"{root}/{FOLDERS}/{MANIFEST}")
-    return {unquote("/".join(path.split("/")[-3:-1])).removesuffix(NULL_PARTITION) for path in manifests}
-
-
-def _write_manifests(spark: SparkSession, root: str, dataset: str, records: Mapping[str, int]) -> None:
-    """Executors hash the files; only the names, sizes and digests come back to be written down."""
-    reader = spark.read.format("binaryFile").option("basePath", root)
-    stored = reader.schema("path string, length bigint, content binary, year bigint, departement string")
-    hashed = (
-        stored.load(f"{root}/{FOLDERS}")
-        .where(_folder().isin(list(records)))
-        .select(
-            _folder().alias("folder"),
-            "year",
-            folder_department().alias("departement"),
-            F.regexp_replace("path", "/[^/]*$", "").alias("location"),
-            F.struct(
-                F.substring_index("path", "/", -1).alias("name"),
-                F.col("length").alias("bytes"),
-                F.sha2("content", 256).alias("sha256"),
-            ).alias("file"),
-        )
-    )
-    folders = hashed.groupBy("folder", *FOLDER_COLUMNS, "location").agg(F.collect_list("file").alias("files"))
-    landed_at = datetime.now(UTC).isoformat()
-
-    def write(folder: Row) -> None:
-        manifest = {
-            "dataset": dataset,
-            "year": folder.year,
-            "departement": folder.departement,
-            "records": records[folder.folder],
-            "landed_at": landed_at,
-            "files": [file.asDict() for file in sorted(folder.files)],
-        }
-        files.write_json(spark, f"{folder.location}/{MANIFEST}", manifest)
-
-    side_by_side(spark, [partial(write, folder) for folder in folders.collect()])

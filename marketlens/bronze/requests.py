@@ -4,72 +4,68 @@ For one object, the first successful request lands. After that only a successful
 forces a reload lands again, and every unforced request is skipped.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from marketlens.functions.ladders import lookup
 from marketlens.functions.parsing import blank_to_null
+from marketlens.functions.sql import call, case, exprs, literal, lookup, named, only_if, struct
 from marketlens.operators.ordered import OrderedScan, running_max, running_min
 from marketlens.sources.schemas import CUBES, SALES_DATASET
 from marketlens.storage.stores import Table
 
 HTTP_OK = 200
+TURN_ORDER = ("requested_at", "request_id")
 MISSING_OBJECTS = Table(
     "objects_to_land", "source string, vintage int, object_key string, nb_failed bigint", key=("object_key",)
 )
 
 
-def source_name(dataset: Column) -> Column:
-    return F.btrim(dataset, F.lit("/"))
+def source_name(dataset: str) -> str:
+    return f"btrim({dataset}, '/')"
 
 
-def object_key(dataset: Column, file_name: Column, **partitions: Column) -> Column:
+def object_key(dataset: str, file_name: str, **partitions: str) -> str:
     """`<dataset>/<name>=<value>/.../<file>`, leaving out the partitions whose value is null."""
-    segments = (F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in partitions.items())
-    return F.concat_ws("/", source_name(dataset), *segments, file_name)
+    segments = (f"'{name}=' || string({value})" for name, value in partitions.items())
+    return call("concat_ws", ["'/'", source_name(dataset), *segments, file_name])
 
 
 def resolve(requests: DataFrame) -> DataFrame:
     """Each request with the object it asks for, and whether it was `answered` and `forced`."""
-    source, department = F.col("source"), blank_to_null(F.col("departement"))
-    file_name = F.coalesce(
-        F.when(source == SALES_DATASET, F.concat(F.coalesce(department, F.lit("full")), F.lit(".csv.gz"))),
-        lookup(source, {cube.dataset: cube.file_name for cube in CUBES}),
-        F.concat(source, F.lit(".json")),
+    department = blank_to_null("departement")
+    vintage = f"least(year, {lookup('source', {cube.dataset: cube.latest_vintage for cube in CUBES})})"
+    file_name = case(
+        {f"source = {literal(SALES_DATASET)}": f"coalesce({department}, 'full') || '.csv.gz'"},
+        otherwise=lookup("source", {cube.dataset: cube.file_name for cube in CUBES}, otherwise="source || '.json'"),
     )
-    vintage = F.least("year", lookup(source, {cube.dataset: cube.latest_vintage for cube in CUBES}))
-    return requests.withColumn("source", source_name(F.col("dataset"))).select(
-        "request_id",
-        "requested_at",
+    return requests.withColumns(exprs(source=source_name("dataset"))).select(
+        *TURN_ORDER,
         "size_bytes",
         "sha256",
         "source",
-        vintage.alias("vintage"),
-        object_key(source, file_name, year=vintage, departement=department).alias("object_key"),
-        F.col("http_status").eqNullSafe(HTTP_OK).alias("answered"),
-        F.col("force_reload").eqNullSafe(True).alias("forced"),
+        *named(
+            vintage=vintage,
+            object_key=object_key("source", file_name, year=vintage, departement=department),
+            answered=f"http_status <=> {HTTP_OK}",
+            forced="force_reload IS TRUE",
+        ),
     )
 
 
 def outcomes(requests: DataFrame) -> DataFrame:
     """Per request, whether it landed, was skipped or failed, and which request is stored after it."""
-    turn = F.struct("requested_at", "request_id")
-    answered, forced = F.col("answered"), F.col("forced")
-    resolved = resolve(requests).drop("sha256")
-    history = OrderedScan.of(resolved, ["object_key"], ["requested_at", "request_id"]).add(
-        first_landing=running_min(F.when(answered, turn)), last_reload=running_max(F.when(answered & forced, turn))
-    )
-    stored = F.coalesce("last_reload.request_id", "first_landing.request_id")
-    outcome = (
-        F.when(stored == F.col("request_id"), "landed").when(stored.isNotNull() & ~forced, "skipped").otherwise("failed")
+    turn = struct(*TURN_ORDER)
+    history = OrderedScan.of(resolve(requests).drop("sha256"), ["object_key"], TURN_ORDER).add(
+        first_landing=running_min(only_if("answered", turn)),
+        last_reload=running_max(only_if("answered AND forced", turn)),
     )
+    stored = "coalesce(last_reload, first_landing).request_id"
+    effects = {f"{stored} = request_id": "'landed'", f"{stored} IS NOT NULL AND NOT forced": "'skipped'"}
     return history.rows().select(
         "request_id",
         "source",
         "vintage",
         "object_key",
-        outcome.alias("outcome"),
-        stored.alias("stored_request_id"),
+        *named(outcome=case(effects, otherwise="'failed'"), stored_request_id=stored),
         "requested_at",
         "size_bytes",
     )
@@ -77,26 +73,29 @@ def outcomes(requests: DataFrame) -> DataFrame:
 
 def object_totals(request_outcomes: DataFrame) -> DataFrame:
     """Per object, its requests by outcome and the size of the version stored in the end."""
-    outcome = F.col("outcome")
-    landing = F.when(outcome == "landed", F.struct("requested_at", "request_id", "size_bytes"))
+    landing = only_if("outcome = 'landed'", struct(*TURN_ORDER, "size_bytes"))
     return request_outcomes.groupBy("source", "vintage", "object_key").agg(
-        F.count("*").alias("nb_requested"),
-        *(F.count_if(outcome == name).alias(f"nb_{name}") for name in ("landed", "skipped", "failed")),
-        F.coalesce(F.max(landing)["size_bytes"], F.lit(0)).alias("stored_bytes"),
+        *named(
+            nb_requested="count(*)",
+            **{f"nb_{outcome}": f"count_if(outcome = '{outcome}')" for outcome in ("landed", "skipped", "failed")},
+            stored_bytes=f"coalesce(max({landing}).size_bytes, 0)",
+        )
     )
 
 
 def missing_objects(objects: DataFrame) -> DataFrame:
-    return objects.where(F.col("nb_landed") == 0).select(*MISSING_OBJECTS.columns)
+    return objects.where("nb_landed = 0").select(*MISSING_OBJECTS.columns)
 
 
 def summary(objects: DataFrame) -> DataFrame:
     """Requests, objects and stored bytes per source and vintage."""
     return objects.groupBy("source", "vintage").agg(
-        *(F.sum(name).alias(name) for name in ("nb_requested", "nb_landed", "nb_skipped", "nb_failed")),
-        F.count("*").alias("nb_objects"),
-        F.count_if(F.col("nb_landed") == 0).alias("nb_missing"),
-        F.sum("stored_bytes").alias("stored_bytes"),
+        *named(
+            **{name: f"sum({name})" for name in ("nb_requested", "nb_landed", "nb_skipped", "nb_failed")},
+            nb_objects="count(*)",
+            nb_missing="count_if(nb_landed = 0)",
+            stored_bytes="sum(stored_bytes)",
+        )
     )
 
 
@@ -105,23 +104,19 @@ def stored_objects(requests: DataFrame) -> DataFrame:
 
     Three order-free aggregates decide this, so it also holds for a stream of shuffled requests.
     """
-    version, forced = F.struct("requested_at", "request_id", "size_bytes", "sha256", "forced"), F.col("forced")
-    objects = (
+    version = struct(*TURN_ORDER, "size_bytes", "sha256", "forced")
+    first_landing, last_reload = f"min({version})", f"max({only_if('forced', version)})"
+    stored = f"coalesce({last_reload}, {first_landing})"
+    return (
         resolve(requests)
         .where("answered")
         .groupBy("object_key")
         .agg(
-            F.min("vintage").alias("vintage"),
-            F.min(version).alias("first_landing"),
-            F.max(F.when(forced, version)).alias("last_reload"),
-            F.count_if(forced).alias("nb_forced"),
+            *named(
+                **{name: f"{stored}.{name}" for name in ("request_id", "size_bytes", "sha256")},
+                landed_at=f"{stored}.requested_at",
+                nb_landed=f"count_if(forced) + if({first_landing}.forced, 0, 1)",
+                vintage="min(vintage)",
+            )
         )
     )
-    stored = F.coalesce("last_reload", "first_landing")
-    return objects.select(
-        "object_key",
-        *(stored[name].alias(name) for name in ("request_id", "size_bytes", "sha256")),
-        stored["requested_at"].alias("landed_at"),
-        (F.col("nb_forced") + (~F.col("first_landing.forced")).cast("bigint")).alias("nb_landed"),
-        "vintage",
-    )

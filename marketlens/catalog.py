@@ -18,12 +18,14 @@ POPULATION = Table(
     "code_insee string, year int, nom_commune string, code_departement string, code_region string, population bigint",
     key=("code_insee", "year"),
     partition_by=BY_YEAR_AND_DEPARTMENT,
+    small_folders=True,
 )
 INCOME = Table(
     "income_silver",
     "code_insee string, year int, code_departement string, revenu_median double",
     key=("code_insee", "year"),
     partition_by=BY_YEAR_AND_DEPARTMENT,
+    small_folders=True,
 )
 AGE_SEX = Table(
     "age_sex_silver",

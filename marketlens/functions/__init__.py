@@ -1 +1,6 @@
-"""Column expressions shared by every layer. Nothing here shuffles or runs a job."""
+"""Formulas shared by every layer. Nothing here shuffles or runs a job.
+
+They take and return Spark SQL text, in which an argument is a column name or another formula. Text
+reads like the formula and reaches the JVM in one call, where a `Column` takes several per operator:
+for the widest plans that is a difference of seconds. `marketlens.functions.sql` turns it into columns.
+"""

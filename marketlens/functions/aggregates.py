@@ -1,39 +1,35 @@
 """Aggregate expressions. All of them combine map-side."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from marketlens.functions.ladders import Ladder
 from marketlens.functions.rounding import as_decimal, rounded_ratio
+from marketlens.functions.sql import call, literal, only_if, struct
 
 
-def sum_where(value: str, condition: Column) -> Column:
+def sum_where(value: str, condition: str) -> str:
     """The sum over the rows meeting a condition, 0 when there is nothing to add."""
-    return F.coalesce(F.sum(F.when(condition, F.col(value))), F.lit(0))
+    return f"coalesce(sum({only_if(condition, value)}), 0)"
 
 
-def weighted_mean(value: str, weight: str, digits: int) -> Column:
+def weighted_mean(value: str, weight: str, digits: int) -> str:
     """An exactly rounded mean in which a row without a value still adds to the total weight."""
-    return rounded_ratio(F.sum(as_decimal(F.col(value)) * F.col(weight)), F.sum(weight), digits)
+    return rounded_ratio(f"sum({as_decimal(value)} * {weight})", f"sum({weight})", digits)
 
 
-def weighted_mean_of_known(value: str, weight: str) -> Column:
+def weighted_mean_of_known(value: str, weight: str) -> str:
     """An unrounded mean over the rows having a value and a positive weight, 0 without any."""
-    counted = F.when(F.col(value).isNotNull() & (F.col(weight) > 0), F.col(weight))
-    return F.coalesce(F.sum(as_decimal(F.col(value)) * counted).cast("double") / F.sum(counted), F.lit(0.0))
+    counted = only_if(f"{value} IS NOT NULL AND {weight} > 0", weight)
+    return f"coalesce(double(sum({as_decimal(value)} * {counted})) / sum({counted}), 0)"
 
 
-def dominant_label(label: str, ladder: Ladder, weight: Column, precedence: Column | None = None) -> Column:
+def dominant_label(label: str, ladder: Ladder, weight: str, precedence: str = "0") -> str:
     """The label of the ladder with the greatest summed weight, null when no row has one.
 
-    A tie goes to the label of the row with the least `precedence`, or else to the least label.
+    A tie goes to the label of the row with the least `precedence`, and then to the least label.
     The labels are known in advance, so this needs no grouping of its own.
     """
     contenders = []
-    for name in ladder.labels:
-        held = F.col(label) == name
-        total = F.sum(F.when(held, weight))
-        tie_break = [] if precedence is None else [F.min(F.when(held, precedence)).alias("precedence")]
-        entry = F.struct((-total).alias("lead"), *tie_break, F.lit(name).alias("label"))
-        contenders.append(F.when(total.isNotNull(), entry))
-    return F.least(*contenders)["label"]
+    for name in map(literal, ladder.labels):
+        total = f"sum({only_if(f'{label} = {name}', weight)})"
+        earliest = f"min({only_if(f'{label} = {name}', precedence)})"
+        contenders.append(only_if(f"{total} IS NOT NULL", struct(deficit=f"-{total}", earliest=earliest, label=name)))
+    return f"{call('least', contenders)}.label"

@@ -2,8 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from marketlens.functions.sql import case, literal, only_if
 
 CODE_LENGTH = 5
 
@@ -13,6 +12,9 @@ class DividedCity(NamedTuple):
     code: str
     name: str
 
+    def has_district(self, code: str) -> str:
+        return f"startswith({code}, {literal(self.district_prefix)})"
+
 
 # The cities divided into municipal districts, with the prefix their districts' codes share.
 DIVIDED_CITIES = (
@@ -22,40 +24,36 @@ DIVIDED_CITIES = (
 )
 
 
-def commune_code(text: Column) -> Column:
+def commune_code(text: str) -> str:
     """Five characters: lost leading zeros are restored and anything beyond is cut."""
-    return F.lpad(text, CODE_LENGTH, "0")
-
-
-def parent_code(code: Column) -> Column:
-    """The code of a district's city; null for anything that is not a district."""
-    return F.coalesce(*(F.when(code.startswith(city.district_prefix), city.code) for city in DIVIDED_CITIES))
+    return f"lpad({text}, {CODE_LENGTH}, '0')"
 
 
-def parent_name(code: Column) -> Column:
-    return F.coalesce(*(F.when(code.startswith(city.district_prefix), city.name) for city in DIVIDED_CITIES))
+def is_district(code: str) -> str:
+    return f"({' OR '.join(city.has_district(code) for city in DIVIDED_CITIES)})"
 
 
-def is_district(code: Column) -> Column:
-    return parent_code(code).isNotNull()
+def city_code(code: str) -> str:
+    """A district's city, or the commune itself."""
+    return case({city.has_district(code): literal(city.code) for city in DIVIDED_CITIES}, otherwise=code)
 
 
-def city_code(code: Column) -> Column:
-    """A district's city, or the commune itself."""
-    return F.coalesce(parent_code(code), code)
+def parent_name(code: str) -> str:
+    """The name of a district's city; null for anything that is not a district."""
+    return case({city.has_district(code): literal(city.name) for city in DIVIDED_CITIES})
 
 
-def is_communal_geo(geo: Column) -> Column:
+def is_communal_geo(geo: str) -> str:
     """Whether a statistical area such as '2025-COM-01053' is a commune or a district."""
-    return geo.contains("COM-") | geo.contains("ARM-")
+    return f"(contains({geo}, 'COM-') OR contains({geo}, 'ARM-'))"
 
 
-def geo_commune_code(geo: Column) -> Column:
+def geo_commune_code(geo: str) -> str:
     """The commune code after the last 'COM-' or 'ARM-' of a statistical area."""
-    return commune_code(F.substring_index(F.substring_index(geo, "COM-", -1), "ARM-", -1))
+    return commune_code(f"substring_index(substring_index({geo}, 'COM-', -1), 'ARM-', -1)")
 
 
-def geo_level(geo: Column) -> Column:
+def geo_level(geo: str) -> str:
     """The text between the first two hyphens of a statistical area, such as 'COM' or 'DEP'."""
-    parts = F.split(geo, "-", 3)
-    return F.when(F.size(parts) == 3, F.get(parts, 1))
+    parts = f"split({geo}, '-', 3)"
+    return only_if(f"size({parts}) = 3", f"get({parts}, 1)")

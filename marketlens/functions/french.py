@@ -1,32 +1,33 @@
 """Numbers as French prose writes them."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from marketlens.functions.sql import call, literal
 
 THOUSANDS_SEPARATOR = "\N{NARROW NO-BREAK SPACE}"
 
 
-def number(value: Column, digits: int = 0) -> Column:
+def number(value: str, digits: int = 0) -> str:
     """Rounded half up, with a decimal comma, grouped thousands and no trailing zeros."""
     pattern = "#,##0." + "#" * digits if digits else "#,##0"
-    english = F.call_function("format_number", F.round(value, digits), F.lit(pattern))
-    return F.translate(english, ",.", THOUSANDS_SEPARATOR + ",")
+    return f"translate(format_number(round({value}, {digits}), '{pattern}'), ',.', '{THOUSANDS_SEPARATOR},')"
 
 
-def price_per_m2(price: Column) -> Column:
-    return F.concat(number(price), F.lit(" €/m²"))
+def price_per_m2(price: str) -> str:
+    return phrase("{} €/m²", number(price))
 
 
-def counted(value: Column, singular: str, plural: str, digits: int = 0) -> Column:
+def either(condition: str, words: str, other_words: str) -> str:
+    return f"if({condition}, {literal(words)}, {literal(other_words)})"
+
+
+def counted(value: str, singular: str, plural: str, digits: int = 0) -> str:
     """A number and its noun, which French puts in the plural from two upwards."""
-    noun = F.when(F.abs(F.round(value, digits)) >= 2, plural).otherwise(singular)
-    return F.concat(number(value, digits), F.lit(" "), noun)
+    return phrase("{} {}", number(value, digits), either(f"abs(round({value}, {digits})) >= 2", plural, singular))
 
 
-def phrase(template: str, *values: Column) -> Column:
+def phrase(template: str, *values: str) -> str:
     """The template with each '{}' filled in; null if any value is, so that the phrase drops out."""
     first, *rest = template.split("{}")
-    pieces = [F.lit(first)]
+    pieces = [literal(first)]
     for value, text in zip(values, rest, strict=True):
-        pieces += [value.cast("string"), F.lit(text)]
-    return F.concat(*pieces)
+        pieces += [f"string({value})", literal(text)]
+    return call("concat", pieces)

@@ -1,32 +1,25 @@
 """Geometry on longitude and latitude in degrees."""
 
-import math
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from marketlens.functions.rounding import clamp
 
-EARTH_RADIUS_KM = 6371.0
+EARTH_RADIUS_KM = 6371
 # Web Mercator: the side of a map tile in pixels, and the latitude at which the map is square.
 TILE_PIXELS = 256
 MERCATOR_MAX_LATITUDE = 85.0511287798
 
-
-def has_position() -> Column:
-    return F.col("longitude").isNotNull() & F.col("latitude").isNotNull()
+HAS_POSITION = "(longitude IS NOT NULL AND latitude IS NOT NULL)"
 
 
-def haversine_km(lon_a: Column, lat_a: Column, lon_b: Column, lat_b: Column) -> Column:
+def haversine_km(lon_a: str, lat_a: str, lon_b: str, lat_b: str) -> str:
     """Great-circle distance between two points."""
-    north = F.pow(F.sin(F.radians(lat_b - lat_a) / 2), 2)
-    east = F.pow(F.sin(F.radians(lon_b - lon_a) / 2), 2)
-    half_chord_squared = north + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east
-    return F.asin(F.sqrt(clamp(half_chord_squared, 0.0, 1.0))) * (2 * EARTH_RADIUS_KM)
+    north = f"pow(sin(radians({lat_b} - ({lat_a})) / 2), 2)"
+    east = f"pow(sin(radians({lon_b} - ({lon_a})) / 2), 2)"
+    half_chord_squared = f"{north} + cos(radians({lat_a})) * cos(radians({lat_b})) * {east}"
+    return f"({2 * EARTH_RADIUS_KM} * asin(sqrt({clamp(half_chord_squared, 0, 1)})))"
 
 
-def mercator_pixel(longitude: Column, latitude: Column, zoom: Column) -> tuple[Column, Column]:
+def mercator_pixel(longitude: str, latitude: str, zoom: str) -> tuple[str, str]:
     """The x and y of a point on the world map of a zoom level, from its top left corner."""
-    world = F.pow(F.lit(2.0), zoom) * TILE_PIXELS
-    phi = F.radians(clamp(latitude, -MERCATOR_MAX_LATITUDE, MERCATOR_MAX_LATITUDE))
-    return world * (longitude + 180) / 360, world * (0.5 - F.ln(F.tan(phi / 2 + math.pi / 4)) / (2 * math.pi))
+    world = f"{TILE_PIXELS} * pow(2, {zoom})"
+    phi = f"radians({clamp(latitude, -MERCATOR_MAX_LATITUDE, MERCATOR_MAX_LATITUDE)})"
+    return f"({world} * ({longitude} + 180) / 360)", f"({world} * (0.5 - ln(tan(pi() / 4 + {phi} / 2)) / (2 * pi())))"

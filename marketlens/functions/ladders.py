@@ -1,20 +1,15 @@
 """The ordered class labels that the serving tables publish."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from marketlens.functions.sql import case, literal, lookup
 
 
-def lookup(label: Column, values: Mapping[str, object]) -> Column:
-    """The value listed for a label; null for a null or unlisted label."""
-    return F.coalesce(*(F.when(label == key, value) for key, value in values.items()))
-
-
-def band_floor(value: Column, bounds: Sequence[int]) -> Column:
+def band_floor(value: str, bounds: Sequence[int]) -> str:
     """The greatest bound that the value reaches, 0 if it reaches none, null for null."""
-    return F.greatest(F.when(value.isNotNull(), 0), *(F.when(value >= bound, bound) for bound in bounds))
+    reached = {f"{value} >= {bound}": str(bound) for bound in sorted(bounds, reverse=True)}
+    return case({**reached, f"{value} IS NOT NULL": "0"})
 
 
 @dataclass(frozen=True)
@@ -24,13 +19,13 @@ class Ladder:
     labels: tuple[str, ...]
     steps: tuple[int, ...] = ()
 
-    def classify(self, value: Column) -> Column:
-        below = (F.when(value < step, label) for step, label in zip(self.steps, self.labels))
-        return F.coalesce(*below, F.when(value.isNotNull(), self.labels[-1]))
+    def classify(self, value: str) -> str:
+        below = {f"{value} < {step}": literal(label) for step, label in zip(self.steps, self.labels[:-1], strict=True)}
+        return case({**below, f"{value} IS NOT NULL": literal(self.labels[-1])})
 
-    def rank(self, label: Column) -> Column:
-        """The label's position from 0; null for a null or unknown label."""
-        return lookup(label, {name: position for position, name in enumerate(self.labels)})
+    def rank(self, label: str, otherwise: str = "NULL") -> str:
+        """The label's position from 0, or `otherwise` for a null or unknown label."""
+        return lookup(label, {name: position for position, name in enumerate(self.labels)}, otherwise)
 
 
 # Size by inhabitants.

@@ -1,7 +1,6 @@
 """Strict parsers for text cells. A cell that doesn't parse becomes null and never raises."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from marketlens.functions.sql import literal, only_if
 
 PLAIN_DECIMAL = r"\A *-?[0-9]+(\.[0-9]+)? *\z"
 SMALL_COUNT = r"\A *[0-9]{1,9} *\z"
@@ -9,34 +8,42 @@ ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 SECONDS_PER_DAY = 86_400
 
 
-def blank_to_null(text: Column) -> Column:
-    return F.when(text != "", text)
+def _parsed(text: str, pattern: str, data_type: str) -> str:
+    return only_if(f"{text} RLIKE {literal(pattern)}", f"try_cast({text} AS {data_type})")
 
 
-def plain_decimal(text: Column) -> Column:
+def blank_to_null(text: str) -> str:
+    return only_if(f"{text} != ''", text)
+
+
+def plain_decimal(text: str) -> str:
     """Digits with an optional minus and fraction; no exponent, comma, 'NaN' or inner space."""
-    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
+    return _parsed(text, PLAIN_DECIMAL, "double")
 
 
-def small_count(text: Column) -> Column:
-    return F.when(text.rlike(SMALL_COUNT), text.try_cast("int"))
+def small_count(text: str) -> str:
+    return _parsed(text, SMALL_COUNT, "int")
 
 
-def iso_date(text: Column) -> Column:
+def iso_date(text: str) -> str:
     """A real calendar date written exactly as yyyy-MM-dd."""
-    return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
+    return _parsed(text, ISO_DATE, "date")
 
 
-def first_listed(text: Column) -> Column:
+def first_listed(text: str) -> str:
     """The first entry of a ';'-separated list, without its outer spaces."""
-    return F.trim(F.substring_index(text, ";", 1))
+    return f"trim(substring_index({text}, ';', 1))"
+
+
+def is_finite(number: str) -> str:
+    """False for an infinity and for NaN, which Spark orders above infinity."""
+    return f"(abs({number}) < double('inf'))"
 
 
-def finite(number: Column) -> Column:
-    """Null instead of an infinity or NaN, which Spark orders above infinity."""
-    return F.when(F.abs(number) < float("inf"), number)
+def finite(number: str) -> str:
+    return only_if(is_finite(number), number)
 
 
-def utc_date(instant: Column) -> Column:
+def utc_date(instant: str) -> str:
     """The calendar date of an instant in UTC, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
+    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / {SECONDS_PER_DAY})))"

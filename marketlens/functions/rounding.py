@@ -1,52 +1,49 @@
 """Rounding that is exact on halves, so published figures don't depend on row order or platform."""
 
-from decimal import Decimal
+from marketlens.functions.sql import literal, only_if
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+# What to add before flooring a floating-point result that may fall a hair short of a half.
+HALF_UP = 0.5 + 1e-9
 
-HALF_TOLERANCE = 1e-9
 
-
-def as_decimal(number: Column) -> Column:
+def as_decimal(number: str) -> str:
     """A published figure, which has at most two decimals, as the decimal it stands for."""
-    return number.try_cast("decimal(20,2)")
+    return f"try_cast({number} AS decimal(20, 2))"
 
 
-def hundredths(number: Column) -> Column:
+def hundredths(number: str) -> str:
     """A figure with at most two decimals as a whole number of hundredths."""
-    return F.rint(number * 100).cast("bigint")
+    return f"bigint(rint(({number}) * 100))"
 
 
-def whole_number(number: Column) -> Column:
+def whole_number(number: str) -> str:
     """Rounded half away from zero; null when the number is not finite or doesn't fit."""
-    truncated = number.try_cast("bigint")
-    return truncated + ((number - truncated) * 2).cast("bigint")
+    truncated = f"try_cast({number} AS bigint)"
+    return f"({truncated} + bigint(({number} - {truncated}) * 2))"
 
 
-def nearest_whole(number: Column) -> Column:
-    """Half-up rounding of a floating-point result that may fall a hair short of a half."""
-    return F.floor(number + (0.5 + HALF_TOLERANCE))
+def nearest_whole(number: str) -> str:
+    """Half-up rounding of a floating-point result."""
+    return f"floor({number} + {literal(HALF_UP)})"
 
 
-def rounded_ratio(numerator: Column, denominator: Column, digits: int = 0) -> Column:
+def rounded_ratio(numerator: str, denominator: str, digits: int = 0) -> str:
     """The quotient of two integers or decimals, rounded half away from zero, as a double.
 
     Integer division does the rounding, so there is no intermediate quotient to be rounded twice.
     A zero denominator gives null.
     """
-    scale = 10**digits
-    half_step = F.when(numerator < 0, -F.abs(denominator)).otherwise(F.abs(denominator))
-    dividend = numerator * F.lit(Decimal(2 * scale)) + half_step
-    return F.call_function("div", dividend, F.when(denominator != 0, denominator * 2)) / scale
+    top, bottom, scale = f"({numerator})", f"({denominator})", 10**digits
+    half_step = f"if({top} < 0, -1, 1) * abs({bottom})"
+    return f"((({top} * {2 * scale}BD + {half_step}) div {only_if(f'{bottom} != 0', f'2 * {bottom}')}) / {scale})"
 
 
-def gap_pct(price: Column, baseline: Column) -> Column:
+def gap_pct(price: str, baseline: str) -> str:
     """How far a price is above a positive baseline, in whole percent; halves go upwards."""
-    base = hundredths(F.when(baseline > 0, baseline))
-    return F.floor((hundredths(price) * 200 + base) / (base * 2)).cast("int") - 100
+    base = hundredths(only_if(f"{baseline} > 0", baseline))
+    return f"int(floor(({hundredths(price)} * 200 + {base}) / ({base} * 2)) - 100)"
 
 
-def clamp(number: Column, low: float, high: float) -> Column:
-    """The number limited to a range. Null counts as `low`."""
-    return F.least(F.greatest(number, F.lit(low)), F.lit(high))
+def clamp(number: str, low: float, high: float) -> str:
+    """The number as a double limited to a range. Null counts as `low`."""
+    return f"least(greatest({number}, {literal(float(low))}), {literal(float(high))})"

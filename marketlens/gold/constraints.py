@@ -7,11 +7,12 @@ and the others are loaded.
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, ShortType, StructField, StructType, VarcharType
 
 from marketlens import catalog
+from marketlens.functions.sql import call, case, exprs, literal, struct
 from marketlens.session import side_by_side
 from marketlens.storage.scratch import materialize
 from marketlens.storage.stores import FolderStore, Store, Table
@@ -103,31 +104,30 @@ class LoadReport:
     rejected: int
 
 
-def _reason(column: StructField, allowed_range: tuple[int, int] | None) -> Column | None:
-    """Why a value doesn't fit its column; None for a column that accepts everything."""
-    value, data_type = F.col(column.name), column.dataType
-    reasons = []
+def _reasons(column: StructField, allowed_range: tuple[int, int] | None) -> dict[str, str]:
+    """The conditions under which a value doesn't fit its column, each with the reason to give."""
+    name, data_type, reasons = column.name, column.dataType, {}
     if not column.nullable:
-        reasons.append(F.when(value.isNull(), "null"))
+        reasons[f"{name} IS NULL"] = "'null'"
     if isinstance(data_type, VarcharType):
-        reasons.append(F.when(F.length(value) > data_type.length, "too_long"))
+        reasons[f"length({name}) > {data_type.length}"] = "'too_long'"
     if isinstance(data_type, DecimalType):
-        reasons.append(F.when(F.abs(value) >= 10 ** (data_type.precision - data_type.scale), "overflow"))
+        reasons[f"abs({name}) >= {10 ** (data_type.precision - data_type.scale)}"] = "'overflow'"
     if data_type in INTEGER_BOUNDS:
-        reasons.append(F.when(F.abs(value.cast("double")) >= INTEGER_BOUNDS[data_type], "overflow"))
+        reasons[f"abs(double({name})) >= {INTEGER_BOUNDS[data_type]}"] = "'overflow'"
     if allowed_range:
-        reasons.append(F.when(~value.between(*allowed_range), "out_of_range"))
-    return F.coalesce(*reasons) if reasons else None
+        reasons[f"{name} NOT BETWEEN {allowed_range[0]} AND {allowed_range[1]}"] = "'out_of_range'"
+    return reasons
 
 
 def with_violations(rows: DataFrame, constraints: Constraints) -> DataFrame:
     """Add `violations`, the list of columns that break a constraint, each with the reason."""
-    checks = [
-        F.struct(F.lit(column.name).alias("column_name"), reason.alias("reason"))
+    checks = (
+        struct(column_name=literal(column.name), reason=case(reasons))
         for column in constraints.fields
-        if (reason := _reason(column, constraints.ranges.get(column.name))) is not None
-    ]
-    return rows.withColumn("violations", F.filter(F.array(*checks), lambda check: check["reason"].isNotNull()))
+        if (reasons := _reasons(column, constraints.ranges.get(column.name)))
+    )
+    return rows.withColumns(exprs(violations=f"filter({call('array', checks)}, found -> found.reason IS NOT NULL)"))
 
 
 def load(rows: DataFrame, constraints: Constraints, target: Store, quarantine: FolderStore) -> LoadReport:

@@ -1,11 +1,11 @@
 """The age structure of each commune."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marketlens.functions.aggregates import sum_where
 from marketlens.functions.codes import is_district
 from marketlens.functions.rounding import rounded_ratio
+from marketlens.functions.sql import exprs, named, one_of
 from marketlens.silver.cubes import TOTAL, WOMEN
 
 # The census age bands that make up each published share.
@@ -21,17 +21,14 @@ def age_profile(age_sex: DataFrame) -> DataFrame:
 
     Districts are left out: the census also publishes their cities as a whole.
     """
-    everyone = F.col("sex") == TOTAL
-    groups = {name: everyone & F.col("age_band").isin(*bands) for name, bands in AGE_SHARES.items()}
-    groups["part_femmes"] = F.col("sex") == WOMEN
-    counts = (
-        age_sex.where(~is_district(F.col("code_insee")))
-        .groupBy(F.col("code_insee").alias("code_commune"), "year")
-        .agg(
-            sum_where("population", everyone).alias("population_total"),
-            *(sum_where("population", members).alias(name) for name, members in groups.items()),
-        )
+    everyone = one_of("sex", [TOTAL])
+    groups = {name: f"{everyone} AND {one_of('age_band', bands)}" for name, bands in AGE_SHARES.items()}
+    groups["part_femmes"] = one_of("sex", [WOMEN])
+    inhabitants = {name: sum_where("population", members) for name, members in groups.items()}
+    return (
+        age_sex.where(f"{one_of('sex', [TOTAL, WOMEN])} AND NOT {is_district('code_insee')}")
+        .groupBy(*named(code_commune="code_insee"), "year")
+        .agg(*named(population_total=sum_where("population", everyone), **inhabitants))
+        .where("population_total > 0")
+        .withColumns(exprs(**{name: rounded_ratio(f"{name} * 100", "population_total", 2) for name in groups}))
     )
-    total = F.col("population_total")
-    shares = (rounded_ratio(F.col(name) * 100, total, 2).alias(name) for name in groups)
-    return counts.where(total > 0).select("code_commune", "year", total, *shares)

@@ -1,14 +1,16 @@
 """Prices, volumes and affordability per city and district."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 
 from marketlens.catalog import CITY_METRICS, DISTRICT_METRICS, PRICE_BY_TYPE, PRICE_TREND
-from marketlens.functions.codes import city_code, is_district, parent_code, parent_name
+from marketlens.functions.codes import city_code, is_district, parent_name
 from marketlens.functions.ladders import AFFORDABILITY, SIZE
 from marketlens.functions.rounding import as_decimal, hundredths, rounded_ratio
+from marketlens.functions.sql import exprs, named, only_if, struct
+from marketlens.operators.joins import join_in_place
 from marketlens.operators.medians import lower_medians
-from marketlens.operators.ranking import latest_year
 
 # Affordability is the price of a home of this many square metres, in years of median income.
 TYPICAL_HOME_M2 = 70
@@ -17,77 +19,72 @@ CITY_YEAR = ["code_commune", "year"]
 
 def latest_figures(population: DataFrame, income: DataFrame, region_labels: DataFrame) -> DataFrame:
     """Each commune's latest population and latest income, whose vintages differ, with region and size."""
-    census = latest_year(population, "code_insee").join(region_labels, "code_region", "left")
-    inhabitants = census.select(
-        "code_insee",
-        "nom_commune",
-        F.col("region_name").alias("region"),
-        "population",
-        F.col("year").alias("insee_ref_year"),
-        SIZE.classify(F.col("population")).alias("type_commune"),
+    census = population.join(region_labels, "code_region", "left").selectExpr(
+        "code_insee", f"{struct('year', 'nom_commune', 'region_name', 'population')} AS census"
     )
-    incomes = latest_year(income, "code_insee").select(
-        "code_insee", "revenu_median", F.col("year").alias("revenu_ref_year")
+    incomes = income.selectExpr("code_insee", f"{struct('year', 'revenu_median')} AS income")
+    return (
+        census.unionByName(incomes, allowMissingColumns=True)
+        .groupBy("code_insee")
+        .agg(
+            *named(
+                nom_commune="max(census).nom_commune",
+                region="max(census).region_name",
+                population="max(census).population",
+                insee_ref_year="max(census).year",
+                type_commune=SIZE.classify("max(census).population"),
+                revenu_median="max(income).revenu_median",
+                revenu_ref_year="max(income).year",
+            )
+        )
     )
-    return inhabitants.join(incomes, "code_insee", "full")
 
 
 def city_sales(sales: DataFrame) -> DataFrame:
     """The sales that have a place, with districts counted as their city."""
-    return sales.where(F.col("code_commune").isNotNull()).withColumn("code_commune", city_code(F.col("code_commune")))
+    return sales.where("code_commune IS NOT NULL").withColumns(exprs(code_commune=city_code("code_commune")))
 
 
 def dated(sales: DataFrame) -> DataFrame:
-    return sales.where(F.col("year").isNotNull())
+    return sales.where("year IS NOT NULL")
 
 
 def with_affordability(rows: DataFrame) -> DataFrame:
     """Add what `prix_m2_median` means for a household earning `revenu_median`."""
-    price, income = as_decimal(F.col("prix_m2_median")), as_decimal(F.col("revenu_median"))
-    ratios = {
-        "affordability_years": F.when(F.col("revenu_median") > 0, rounded_ratio(price * TYPICAL_HOME_M2, income, 1)),
-        "m2_par_an": rounded_ratio(income, price, 1),
-    }
-    return rows.withColumns(ratios).withColumn(
-        "affordability_class", AFFORDABILITY.classify(F.col("affordability_years"))
-    )
+    price, income = as_decimal("prix_m2_median"), as_decimal("revenu_median")
+    years = only_if("revenu_median > 0", rounded_ratio(f"{price} * {TYPICAL_HOME_M2}", income, 1))
+    ratios = rows.withColumns(exprs(affordability_years=years, m2_par_an=rounded_ratio(income, price, 1)))
+    return ratios.withColumns(exprs(affordability_class=AFFORDABILITY.classify("affordability_years")))
 
 
-def _mean_coordinate(name: str) -> Column:
-    return rounded_ratio(F.sum(f"{name}_sum"), F.sum(f"{name}_count"), 6).alias(name)
+def _mean_coordinate(name: str) -> str:
+    return rounded_ratio(f"sum(try_cast({name} AS decimal(28, 12)))", f"count({name})", 6)
 
 
 def _yearly_totals(sales: DataFrame) -> DataFrame:
-    # Text in an aggregate makes Spark sort its input, so the spellings first join the hashed key.
-    spellings = sales.groupBy(*CITY_YEAR, "nom_commune", "code_departement").agg(
-        F.count("*").alias("nb_sales"),
-        F.sum(hundredths(F.col("prix_m2"))).alias("cents"),
-        *(F.sum(F.col(name).try_cast("decimal(28,12)")).alias(f"{name}_sum") for name in ("longitude", "latitude")),
-        *(F.count(name).alias(f"{name}_count") for name in ("longitude", "latitude")),
-        F.min("date_mutation").alias("period_start"),
-        F.max("date_mutation").alias("period_end"),
-    )
-    return spellings.groupBy(*CITY_YEAR).agg(
-        F.min("nom_commune").alias("name_on_deeds"),
-        F.min("code_departement").alias("code_departement"),
-        (rounded_ratio(F.sum("cents"), F.sum("nb_sales")) / 100).alias("prix_m2_mean"),
-        _mean_coordinate("longitude"),
-        _mean_coordinate("latitude"),
-        F.min("period_start").alias("period_start"),
-        F.max("period_end").alias("period_end"),
+    return sales.groupBy(*CITY_YEAR).agg(
+        *named(
+            name_on_deeds="min(nom_commune)",
+            code_departement="min(code_departement)",
+            prix_m2_mean=rounded_ratio(f"sum({hundredths('prix_m2')})", "count(*) * 100", 2),
+            longitude=_mean_coordinate("longitude"),
+            latitude=_mean_coordinate("latitude"),
+            period_start="min(date_mutation)",
+            period_end="max(date_mutation)",
+        )
     )
 
 
-def _price_and_surface_medians(sales: DataFrame, keys: list[str]) -> DataFrame:
-    measures = {"prix_m2_median": F.col("prix_m2"), "surface_median": F.col("surface_reelle_bati")}
+def _price_and_surface_medians(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
+    measures = {"prix_m2_median": "prix_m2", "surface_median": "surface_reelle_bati"}
     medians = lower_medians(sales, keys, measures, "nb_transactions")
-    return medians.withColumn("surface_median", F.round("surface_median", 2))
+    return medians.withColumns(exprs(surface_median="round(surface_median, 2)"))
 
 
 def _yearly_market(sales: DataFrame, figures: DataFrame) -> DataFrame:
-    market = _price_and_surface_medians(sales, CITY_YEAR).join(_yearly_totals(sales), CITY_YEAR)
-    described = market.join(figures.withColumnRenamed("code_insee", "code_commune"), "code_commune", "left")
-    return with_affordability(described.withColumn("nom_commune", F.coalesce("nom_commune", "name_on_deeds")))
+    market = join_in_place(_price_and_surface_medians(sales, CITY_YEAR), _yearly_totals(sales), CITY_YEAR)
+    described = join_in_place(market, figures.withColumnRenamed("code_insee", "code_commune"), ["code_commune"])
+    return with_affordability(described.withColumns(exprs(nom_commune="coalesce(nom_commune, name_on_deeds)")))
 
 
 def city_metrics(sales: DataFrame, figures: DataFrame) -> DataFrame:
@@ -97,23 +94,21 @@ def city_metrics(sales: DataFrame, figures: DataFrame) -> DataFrame:
 
 def district_metrics(sales: DataFrame, figures: DataFrame) -> DataFrame:
     """The same figures for each municipal district on its own, with the city it belongs to."""
-    code = F.col("code_commune")
-    identity = {
-        "code_arrondissement": code,
-        "nom_arrondissement": F.col("nom_commune"),
-        "code_commune_parent": parent_code(code),
-        "nom_commune_parent": parent_name(code),
-    }
-    market = _yearly_market(dated(sales).where(is_district(code)), figures)
+    identity = exprs(
+        code_arrondissement="code_commune",
+        nom_arrondissement="nom_commune",
+        code_commune_parent=city_code("code_commune"),
+        nom_commune_parent=parent_name("code_commune"),
+    )
+    market = _yearly_market(dated(sales).where(is_district("code_commune")), figures)
     return market.withColumns(identity).selectExpr(*DISTRICT_METRICS.columns)
 
 
 def price_trend(sales: DataFrame) -> DataFrame:
     """Median price and number of sales per city and month."""
-    measures = {"prix_m2_median": F.col("prix_m2")}
-    return lower_medians(city_sales(dated(sales)), PRICE_TREND.key, measures, "nb_transactions")
+    return lower_medians(city_sales(dated(sales)), PRICE_TREND.key, {"prix_m2_median": "prix_m2"}, "nb_transactions")
 
 
 def price_by_type(sales: DataFrame) -> DataFrame:
     """Median price and surface per city and dwelling type, over all years."""
-    return _price_and_surface_medians(city_sales(sales), list(PRICE_BY_TYPE.key))
+    return _price_and_surface_medians(city_sales(sales), PRICE_BY_TYPE.key)

@@ -1,12 +1,10 @@
 """Rail access of each commune."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from marketlens.catalog import TRANSPORT
 from marketlens.functions.codes import city_code
-from marketlens.functions.geo import has_position
-from marketlens.functions.ladders import lookup
+from marketlens.functions.geo import HAS_POSITION
+from marketlens.functions.sql import exprs, literal, lookup, named, only_if
 from marketlens.gold.market import city_sales
 from marketlens.operators.nearest import with_nearest_site
 
@@ -19,37 +17,37 @@ SERVED, UNSERVED = "Desservie", "Non desservie"
 
 def city_stations(stations: DataFrame) -> DataFrame:
     """All stations, those of a municipal district assigned to its city."""
-    return stations.withColumn("code_commune", city_code(F.col("code_commune")))
+    return stations.withColumns(exprs(code_commune=city_code("code_commune")))
 
 
 def commune_transport(stations: DataFrame, sales: DataFrame) -> DataFrame:
     """A commune's own stations and traffic or, without any, the station nearest to the centre of its sales."""
-    served = (
-        city_stations(stations)
-        .where(F.col("code_commune").isNotNull())
-        .groupBy("code_commune")
-        .agg(
-            F.count("*").alias("nb_gares"),
-            F.sum("frequentation").alias("frequentation_totale"),
-            F.max("frequentation_year").alias("frequentation_year"),
-            F.min("segment_drg").alias("best_segment_drg"),
-        )
-    )
     centres = (
-        city_sales(sales.where(has_position()))
+        city_sales(sales.where(HAS_POSITION))
         .groupBy("code_commune")
-        .agg(F.avg("longitude").alias("longitude"), F.avg("latitude").alias("latitude"))
+        .agg(*named(longitude="avg(longitude)", latitude="avg(latitude)"))
     )
     sites = stations.select("code_uic", "nom_gare", "longitude", "latitude")
     located = with_nearest_site(centres, sites, MAX_STATION_KM, splits=(3,))
-
-    is_served = F.col("nb_gares").isNotNull()
-    own_class = F.coalesce(lookup(F.col("best_segment_drg"), CLASS_BY_SEGMENT), F.lit(SERVED))
-    access = {
-        "nb_gares": F.coalesce("nb_gares", F.lit(0)),
-        "desserte_class": F.when(is_served, own_class).otherwise(UNSERVED),
-        "distance_gare_km": F.when(is_served, 0.0).otherwise(F.round("nearest.distance_km", 2)),
-        "gare_proche_uic": F.when(~is_served, F.col("nearest.site.code_uic")),
-        "gare_proche_nom": F.when(~is_served, F.col("nearest.site.nom_gare")),
-    }
-    return served.join(located, "code_commune", "full").withColumns(access).selectExpr(*TRANSPORT.columns)
+    communes = (
+        city_stations(stations.where("code_commune IS NOT NULL"))
+        .unionByName(located, allowMissingColumns=True)
+        .groupBy("code_commune")
+        .agg(
+            *named(
+                nb_gares="count(code_uic)",
+                frequentation_totale="sum(frequentation)",
+                frequentation_year="max(frequentation_year)",
+                best_segment_drg="min(segment_drg)",
+                nearest="min(nearest)",
+            )
+        )
+    )
+    own_class = lookup("best_segment_drg", CLASS_BY_SEGMENT, otherwise=literal(SERVED))
+    access = exprs(
+        desserte_class=f"if(nb_gares = 0, {literal(UNSERVED)}, {own_class})",
+        distance_gare_km="if(nb_gares = 0, round(nearest.distance_km, 2), 0)",
+        gare_proche_uic=only_if("nb_gares = 0", "nearest.site.code_uic"),
+        gare_proche_nom=only_if("nb_gares = 0", "nearest.site.nom_gare"),
+    )
+    return communes.withColumns(access).drop("nearest")

@@ -1,12 +1,11 @@
 """Amenities of each commune."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from marketlens.catalog import SERVICES
 from marketlens.functions.aggregates import sum_where
 from marketlens.functions.codes import city_code
 from marketlens.functions.ladders import EQUIPMENT
+from marketlens.functions.sql import exprs, named, one_of
 from marketlens.operators.ranking import latest_year
 
 # The column counting each facility domain.
@@ -31,14 +30,13 @@ KEY_AMENITIES = {
 
 def commune_services(facilities: DataFrame) -> DataFrame:
     """Counts by domain and key amenity in each city's latest vintage, and its equipment level."""
-    vintages = facilities.groupBy(city_code(F.col("code_insee")).alias("code_commune"), "year").agg(
-        *(sum_where("nb", F.col("facility_dom") == domain).alias(name) for domain, name in DOMAIN_COLUMNS.items()),
-        sum_where("nb", F.col("facility_dom").isin(*DOMAIN_COLUMNS)).alias("nb_total"),
-        *(sum_where("nb", F.col("facility_type").isin(*types)).alias(name) for name, types in KEY_AMENITIES.items()),
-    )
-    return (
-        latest_year(vintages, "code_commune")
-        .withColumn("nb_present", sum((F.col(name) > 0).cast("int") for name in KEY_AMENITIES))
-        .withColumn("niveau_equipement", EQUIPMENT.classify(F.col("nb_present")))
-        .selectExpr(*SERVICES.columns)
+    counted = {
+        **{name: one_of("facility_dom", [domain]) for domain, name in DOMAIN_COLUMNS.items()},
+        "nb_total": one_of("facility_dom", DOMAIN_COLUMNS),
+        **{name: one_of("facility_type", types) for name, types in KEY_AMENITIES.items()},
+    }
+    vintages = facilities.groupBy(*named(code_commune=city_code("code_insee")), "year").agg(
+        *named(**{name: sum_where("nb", members) for name, members in counted.items()})
     )
+    nb_present = " + ".join(f"int({name} > 0)" for name in KEY_AMENITIES)
+    return latest_year(vintages, "code_commune").withColumns(exprs(niveau_equipement=EQUIPMENT.classify(nb_present)))

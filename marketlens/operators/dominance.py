@@ -8,9 +8,9 @@ is (points + probes) times the depth of the tree.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from marketlens.functions.sql import call, exprs, named, only_if
 from marketlens.operators.ordered import OrderedScan, running_max, running_sum
 from marketlens.storage.scratch import materialize
 
@@ -23,51 +23,39 @@ def dominance_totals(points: DataFrame, probes: DataFrame, weights: Sequence[str
 
     Both inputs have non-null double columns `x` and `y`. A probe covering nothing has nulls or no row.
     """
-    sums = [F.sum(name).alias(name) for name in weights]
-    probes = probes.select("x", "y").distinct()
-    thresholds = probes.select("y").distinct()
+    sums = {name: f"sum({name})" for name in weights}
+    asked = f"array(struct({PROBE} AS kind, x, y), struct({THRESHOLD} AS kind, 0D AS x, y))"
     events = materialize(
-        _tagged(points.groupBy("x", "y").agg(*sums), POINT)
-        .unionByName(_tagged(probes, PROBE), allowMissingColumns=True)
-        .unionByName(_tagged(thresholds, THRESHOLD), allowMissingColumns=True)
+        points.selectExpr(f"{POINT} AS kind", "x", "y", *weights)
+        .unionByName(probes.selectExpr(f"inline({asked})"), allowMissingColumns=True)
+        .groupBy("kind", "x", "y")
+        .agg(*named(**sums))
     )
-    kind = F.col("kind")
-    nb_leaves = events.where(kind == THRESHOLD).count()
+    nb_leaves = events.where(f"kind = {THRESHOLD}").count()
     shifts = range(0, max(nb_leaves.bit_length(), 1), BITS_PER_LEVEL)
 
     # A leaf is the number of thresholds at or below y. A point below all of them has none.
-    leaf = running_sum(F.when(kind == THRESHOLD, 1))
-    placed = OrderedScan.of(events, [], ["y", "kind", "x"]).add(leaf=leaf).rows().dropna(subset="leaf")
+    leaf = running_sum(only_if(f"kind = {THRESHOLD}", "1"))
+    placed = OrderedScan.of(events, [], ["y", "kind", "x"]).add(leaf=leaf).rows()
+    nodes = f"if(kind = {POINT}, array(shiftright(leaf, shift)), {_covered_nodes(nb_leaves)})"
     in_nodes = (
-        placed.where(kind != THRESHOLD)
-        .withColumn("shift", F.explode(F.lit(list(shifts))))
-        .withColumn("node", F.explode(F.when(kind == POINT, _own_node()).otherwise(_covered_nodes(nb_leaves))))
-        .groupBy("shift", "node", "x", "kind", F.when(kind == PROBE, F.col("y")).alias("probe_y"))
-        .agg(*sums, F.max(F.when(kind == POINT, F.col("y"))).alias("max_y"))
+        placed.where(f"leaf IS NOT NULL AND kind != {THRESHOLD}")
+        .withColumns(exprs(shift=f"explode({call('array', map(str, shifts))})"))
+        .withColumns(exprs(node=f"explode({nodes})", probe_y=only_if(f"kind = {PROBE}", "y")))
+        .groupBy("shift", "node", "x", "kind", "probe_y")
+        .agg(*named(**sums, max_y=f"max({only_if(f'kind = {POINT}', 'y')})"))
     )
 
-    totals = {f"total_{name}": running_sum(F.col(name)) for name in weights}
+    totals = {f"total_{name}": running_sum(name) for name in weights}
     scan = OrderedScan.of(in_nodes, ["shift", "node"], ["x", "kind", "probe_y"])
-    answers = scan.add(**totals, highest=running_max(F.col("max_y"))).rows().where(kind == PROBE)
-    return answers.groupBy("x", F.col("probe_y").alias("y")).agg(
-        *(F.sum(f"total_{name}").alias(name) for name in weights), F.max("highest").alias("max_y")
+    answers = scan.add(**totals, highest=running_max("max_y")).rows().where(f"kind = {PROBE}")
+    return answers.groupBy("x", *named(y="probe_y")).agg(
+        *named(**{name: f"sum(total_{name})" for name in weights}, max_y="max(highest)")
     )
 
 
-def _tagged(rows: DataFrame, kind: int) -> DataFrame:
-    return rows.withColumn("kind", F.lit(kind))
-
-
-def _ancestor(leaf: Column) -> Column:
-    return F.call_function("shiftright", leaf, F.col("shift"))
-
-
-def _own_node() -> Column:
-    return F.array(_ancestor(F.col("leaf")))
-
-
-def _covered_nodes(nb_leaves: int) -> Column:
+def _covered_nodes(nb_leaves: int) -> str:
     """The later siblings, on this level, of the node holding the last leaf a probe doesn't cover."""
-    excluded = _ancestor(F.col("leaf") - 1)
-    last = F.least(excluded.bitwiseOR(2**BITS_PER_LEVEL - 1), _ancestor(F.lit(nb_leaves).cast("bigint")))
-    return F.when(excluded < last, F.sequence(excluded + 1, last))
+    excluded = "shiftright(leaf - 1, shift)"
+    last = f"least({excluded} | {2**BITS_PER_LEVEL - 1}, shiftright({nb_leaves}L, shift))"
+    return only_if(f"{excluded} < {last}", f"sequence({excluded} + 1, {last})")

@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from marketlens.functions.sql import call, named, only_if
 
-def lower_medians(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Column], count: str) -> DataFrame:
+
+def lower_medians(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, str], count: str) -> DataFrame:
     """Per key, the row count and each measure's value at ascending position ceil(n / 2).
 
     Rows are first reduced to one count per distinct value, in a shuffle on key *and* value that
@@ -14,19 +15,16 @@ def lower_medians(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, C
     their number depends on the value range, not on the rows: a price in cents between the cleaning
     bounds has fewer than two million values. Measures must share a type and hold no null.
     """
-    values = rows.select(*keys, F.posexplode(F.array(*measures.values())).alias("measure", "value"))
-    histogram = values.groupBy(*keys, "measure", "value").agg(F.count("*").alias("times"))
+    values = rows.selectExpr(*keys, f"posexplode({call('array', measures.values())}) AS (measure, value)")
+    histogram = values.groupBy(*keys, "measure", "value").agg(*named(times="count(*)"))
 
     # The measures of a key lie end to end, so measure i takes up positions i * n + 1 to (i + 1) * n.
-    ordered = Window.partitionBy(*keys).orderBy("measure", "value")
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    positioned = histogram.withColumns(
-        {
-            "reached": F.sum("times").over(so_far),
-            count: F.sum(F.when(F.col("measure") == 0, F.col("times"))).over(whole),
-        }
+    frame = f"PARTITION BY {', '.join(keys)} ORDER BY measure, value ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    positioned = histogram.selectExpr(
+        "*",
+        f"sum(times) OVER ({frame} CURRENT ROW) AS reached",
+        f"sum(if(measure = 0, times, 0)) OVER ({frame} UNBOUNDED FOLLOWING) AS n",
     )
-    upper_half = positioned.where((F.col("reached") - F.col("measure") * F.col(count)) * 2 >= F.col(count))
-    medians = (F.min(F.when(F.col("measure") == i, F.col("value"))).alias(name) for i, name in enumerate(measures))
-    return upper_half.groupBy(*keys).agg(*medians, F.max(count).alias(count))
+    middles = positioned.where("reached - (measure * n + (n + 1) div 2) BETWEEN 0 AND times - 1")
+    medians = {name: f"min({only_if(f'measure = {i}', 'value')})" for i, name in enumerate(measures)}
+    return middles.groupBy(*keys).agg(*named(**medians, **{count: "max(n)"}))

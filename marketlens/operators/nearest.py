@@ -2,134 +2,117 @@
 
 The sites are indexed on a latitude and longitude grid: every cell lists the few sites that can be
 the nearest for some point in it. A point then only measures the sites of its own cell. The index
-depends on the sites alone, so the points are read once and never multiplied, however they cluster.
+depends on the sites alone, so the points are read once and never multiplied. Spark broadcasts the
+index if it is under the size threshold, and otherwise splits crowded cells as in any skewed join.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from marketlens.functions.geo import EARTH_RADIUS_KM, has_position, haversine_km
+from marketlens.functions.geo import EARTH_RADIUS_KM, HAS_POSITION, haversine_km
+from marketlens.functions.sql import exprs, literal, named, only_if, struct
 
 POSITION = ("longitude", "latitude")
 # In radians, about six metres: keeps floating-point noise from pruning a true candidate.
 SAFETY_ANGLE = 1e-6
+# Any pair of coordinates as a spot with a latitude within ±90°. Past a pole lies the opposite meridian.
+GLOBE_LONGITUDE = "pmod(longitude + if(pmod(latitude + 90, 360) > 180, 180, 0), 360)"
+GLOBE_LATITUDE = "(90 - abs(pmod(latitude + 90, 360) - 180))"
 
 
-def with_nearest_site(points: DataFrame, sites: DataFrame, max_km: float, splits: tuple[int, ...] = (3, 3)) -> DataFrame:
+def with_nearest_site(
+    points: DataFrame, sites: DataFrame, max_km: float, splits: tuple[int, ...] = (3, 3)
+) -> DataFrame:
     """Add a struct `nearest` holding `distance_km` and `site`, the other columns of the site.
 
     It is null for a point without a position or without a site within `max_km`. Among sites at the
     same distance the least one wins. Cells start one degree wide and each entry of `splits` divides
     their side: a finer grid takes longer to index and leaves fewer sites to measure per point.
     """
-    reach = max_km / EARTH_RADIUS_KM + SAFETY_ANGLE
-    cells_per_degree = 1
-    index = _prune(_degree_cells(sites, reach), cells_per_degree, reach)
+    reach, per_degree = max_km / EARTH_RADIUS_KM + SAFETY_ANGLE, 1
+    index = _prune(_degree_cells(sites, reach), per_degree, reach)
     for parts in splits:
-        cells_per_degree *= parts
-        index = _prune(_split(index, parts), cells_per_degree, reach)
-    index = index.select(
-        _cell_id(F.col("row"), F.col("column"), cells_per_degree).alias("_cell"),
-        F.transform("sites", lambda site: site["place"]).alias("_places"),
-    )
-
-    def measured(place: Column) -> Column:
-        distance = haversine_km(F.col("longitude"), F.col("latitude"), place["longitude"], place["latitude"])
-        return F.struct(distance.alias("distance_km"), place["site"].alias("site"))
+        per_degree *= parts
+        index = _prune(_split(index, parts), per_degree, reach)
+    index = index.selectExpr(f"{_cell_id('north', 'east', per_degree)} AS _cell", "sites.place AS _places")
 
-    longitude, latitude = _on_the_globe()
-    cell = _cell_id(_row(latitude, cells_per_degree), _column(longitude, cells_per_degree), cells_per_degree)
+    cell = _cell_id(_north(GLOBE_LATITUDE, per_degree), _east(GLOBE_LONGITUDE, per_degree), per_degree)
+    measured = struct(distance_km=haversine_km(*POSITION, "place.longitude", "place.latitude"), site="place.site")
     return (
-        points.withColumn("_cell", F.when(has_position(), cell))
+        points.withColumns(exprs(_cell=only_if(HAS_POSITION, cell)))
         .join(index, "_cell", "left")
-        .withColumn("nearest", F.array_min(F.transform("_places", measured)))
-        .withColumn("nearest", F.when(F.col("nearest.distance_km") <= max_km, F.col("nearest")))
-        .drop("_cell", "_places")
+        .withColumns(exprs(nearest=f"array_min(transform(_places, place -> {measured}))"))
+        .select(*points.columns, *named(nearest=only_if(f"nearest.distance_km <= {literal(max_km)}", "nearest")))
     )
 
 
-def _on_the_globe() -> tuple[Column, Column]:
-    """The same spot with a latitude within ±90°: past a pole lies the opposite meridian."""
-    from_south_pole = F.pmod(F.col("latitude") + 90, F.lit(360.0))
-    longitude = F.col("longitude") + F.when(from_south_pole > 180, 180).otherwise(0)
-    return F.pmod(longitude, F.lit(360.0)), 90 - F.abs(from_south_pole - 180)
-
-
-def _row(latitude: Column, cells_per_degree: int) -> Column:
-    return F.greatest(F.least(F.floor((latitude + 90) * cells_per_degree), F.lit(180 * cells_per_degree - 1)), F.lit(0))
+def _north(latitude: str, per_degree: int) -> str:
+    return f"greatest(0, least(floor(({latitude} + 90) * {per_degree}), {180 * per_degree - 1}))"
 
 
-def _column(longitude: Column, cells_per_degree: int) -> Column:
-    return F.pmod(F.floor(longitude * cells_per_degree), F.lit(360 * cells_per_degree))
+def _east(longitude: str, per_degree: int) -> str:
+    return f"pmod(floor({longitude} * {per_degree}), {360 * per_degree})"
 
 
-def _cell_id(row: Column, column: Column, cells_per_degree: int) -> Column:
-    return row * (360 * cells_per_degree) + column
+def _cell_id(north: str, east: str, per_degree: int) -> str:
+    return f"{north} * {360 * per_degree} + {east}"
 
 
-def _unit_vector(longitude: Column, latitude: Column) -> list[Column]:
-    lam, phi = F.radians(longitude), F.radians(latitude)
-    return [(F.cos(phi) * F.cos(lam)).alias("x"), (F.cos(phi) * F.sin(lam)).alias("y"), F.sin(phi).alias("z")]
+def _unit_vector(longitude: str, latitude: str) -> dict[str, str]:
+    lam, phi = f"radians({longitude})", f"radians({latitude})"
+    return {"x": f"cos({phi}) * cos({lam})", "y": f"cos({phi}) * sin({lam})", "z": f"sin({phi})"}
 
 
-def _closeness(a: Column, b: Column) -> Column:
+def _closeness(a: str, b: str) -> str:
     """The cosine of the angle between two unit vectors."""
-    return a["x"] * b["x"] + a["y"] * b["y"] + a["z"] * b["z"]
+    return f"({a}.x * {b}.x + {a}.y * {b}.y + {a}.z * {b}.z)"
 
 
 def _degree_cells(sites: DataFrame, reach: float) -> DataFrame:
     """Every one-degree cell that a site reaches, with those sites. Of sites on one spot, one stays."""
-    described = F.struct(*(name for name in sites.columns if name not in POSITION))
-    spots = sites.where(has_position()).groupBy(*POSITION).agg(F.min(described).alias("site"))
-    spots = spots.withColumns(dict(zip(("lon", "lat"), _on_the_globe())))
-
-    lon, lat, degrees = F.col("lon"), F.col("lat"), math.degrees(reach)
-    sideways = F.degrees(F.asin(math.sin(reach) / F.cos(F.radians(lat))))
-    sideways = F.when(F.abs(lat) + degrees < 90, sideways).otherwise(180.0)
-    columns = F.transform(F.sequence(F.floor(lon - sideways), F.floor(lon + sideways)), lambda east: _column(east, 1))
-    entry = F.struct(*_unit_vector(lon, lat), F.struct(*POSITION, "site").alias("place"))
+    described = struct(*(name for name in sites.columns if name not in POSITION))
+    spots = (
+        sites.where(HAS_POSITION)
+        .groupBy(*POSITION)
+        .agg(*named(site=f"min({described})", lon=GLOBE_LONGITUDE, lat=GLOBE_LATITUDE))
+    )
+    span = literal(math.degrees(reach))
+    sideways = f"if(abs(lat) + {span} < 90, degrees(asin({literal(math.sin(reach))} / cos(radians(lat)))), 180)"
+    meridians = f"transform(sequence(floor(lon - {sideways}), floor(lon + {sideways})), m -> pmod(m, 360))"
     return (
-        spots.withColumn("entry", entry)
-        .withColumn("column", F.explode(F.array_distinct(columns)))
-        .withColumn("row", F.explode(F.sequence(_row(lat - degrees, 1), _row(lat + degrees, 1))))
-        .groupBy("row", "column")
-        .agg(F.collect_list("entry").alias("sites"))
+        spots.withColumns(exprs(entry=struct(**_unit_vector("lon", "lat"), place=struct(*POSITION, "site"))))
+        .withColumns(exprs(east=f"explode(array_distinct({meridians}))"))
+        .withColumns(exprs(north=f"explode(sequence({_north(f'lat - {span}', 1)}, {_north(f'lat + {span}', 1)}))"))
+        .groupBy("north", "east")
+        .agg(*named(sites="collect_list(entry)"))
     )
 
 
 def _split(cells: DataFrame, parts: int) -> DataFrame:
-    for axis in ("row", "column"):
-        cells = cells.withColumn(axis, F.explode(F.sequence(F.col(axis) * parts, F.col(axis) * parts + (parts - 1))))
-    return cells
+    pieces = cells.selectExpr("*", f"explode(sequence(0, {parts * parts - 1})) AS piece")
+    return pieces.selectExpr(
+        f"north * {parts} + piece div {parts} AS north", f"east * {parts} + piece % {parts} AS east", "sites"
+    )
 
 
-def _prune(cells: DataFrame, cells_per_degree: int, reach: float) -> DataFrame:
+def _prune(cells: DataFrame, per_degree: int, reach: float) -> DataFrame:
     """Drop the sites that are out of reach of a cell, or beaten everywhere in it by its favourite.
 
     The favourite f is the site nearest to the centre c. At a point within `radius` of c, its lead
     in closeness over a site s differs from the lead at c by at most radius * |f - s|.
     """
-    half_side = 0.5 / cells_per_degree
-    latitude = F.col("row") / cells_per_degree + (half_side - 90)
-    longitude = F.col("column") / cells_per_degree + half_side
-    widest = F.cos(F.radians(F.abs(latitude) - half_side))
-    centre, radius, favourite = F.col("centre"), F.col("radius"), F.col("favourite")
-
-    def ranked(site: Column) -> Column:
-        return F.struct(_closeness(centre, site).alias("closeness"), *(site[axis].alias(axis) for axis in "xyz"))
-
-    def can_win(site: Column) -> Column:
-        closeness = _closeness(centre, site)
-        separation = F.sqrt(F.abs(2 - _closeness(favourite, site) * 2)) + SAFETY_ANGLE
-        return (favourite["closeness"] - closeness <= radius * separation) & (closeness >= F.cos(radius + reach))
-
-    return cells.withColumns(
-        {
-            "centre": F.struct(*_unit_vector(longitude, latitude)),
-            "radius": F.hypot(F.lit(1.0), widest) * math.radians(half_side) + SAFETY_ANGLE,
-        }
-    ).withColumn("favourite", F.array_max(F.transform("sites", ranked))).select(
-        "row", "column", F.filter("sites", can_win).alias("sites")
+    half_side, safety = literal(0.5 / per_degree), literal(SAFETY_ANGLE)
+    longitude, latitude = f"east / {per_degree} + {half_side}", f"north / {per_degree} + {half_side} - 90"
+    radius = f"hypot(1, cos(radians(abs({latitude}) - {half_side}))) * radians({half_side}) + {safety}"
+    closeness = _closeness("centre", "s")
+    favourite = f"array_max(transform(sites, s -> {struct(closeness=closeness, x='s.x', y='s.y', z='s.z')}))"
+    separation = f"sqrt(abs(2 - 2 * {_closeness('favourite', 's')})) + {safety}"
+    can_win = f"{closeness} >= greatest(within_reach, favourite.closeness - radius * ({separation}))"
+    return (
+        cells.withColumns(exprs(centre=struct(**_unit_vector(longitude, latitude)), radius=radius))
+        .withColumns(exprs(favourite=favourite, within_reach=f"cos(radius + {literal(reach)})"))
+        # As the output of a generator these are computed once per cell, not once per site.
+        .selectExpr("north", "east", "sites", "inline(array(struct(centre, radius, favourite, within_reach)))")
+        .selectExpr("north", "east", f"filter(sites, s -> {can_win}) AS sites")
     )

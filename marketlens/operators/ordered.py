@@ -4,13 +4,14 @@ A window puts a whole group into one task. Here the ordered rows are cut into bl
 each block is scanned on its own, and one summary row per block carries the state across the cuts.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.sql import exprs, named, only_if, struct
 from marketlens.storage.scratch import materialize
 
 BLOCK = "_block"
@@ -18,28 +19,35 @@ BLOCK = "_block"
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate of the rows up to the current one. Nulls are skipped."""
+    """An aggregate of the rows up to the current one. Nulls are skipped.
 
-    value: Column
-    fold: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
+    `combine` is the formula that joins what is `{carried}` from earlier blocks with the `{local}` result.
+    """
+
+    value: str
+    fold: str
+    combine: str
     last_row: int = Window.currentRow
 
+    @property
+    def aggregate(self) -> str:
+        return f"{self.fold}({self.value})"
+
     def before_row(self) -> Self:
         """The same aggregate without the current row."""
         return replace(self, last_row=-1)
 
 
-def running_sum(value: Column) -> Running:
-    return Running(value, F.sum, lambda carried, local: F.coalesce(carried + local, carried, local))
+def running_sum(value: str) -> Running:
+    return Running(value, "sum", "coalesce({carried} + {local}, {carried}, {local})")
 
 
-def running_min(value: Column) -> Running:
-    return Running(value, F.min, F.least)
+def running_min(value: str) -> Running:
+    return Running(value, "min", "least({carried}, {local})")
 
 
-def running_max(value: Column) -> Running:
-    return Running(value, F.max, F.greatest)
+def running_max(value: str) -> Running:
+    return Running(value, "max", "greatest({carried}, {local})")
 
 
 @dataclass(frozen=True)
@@ -58,34 +66,36 @@ class OrderedScan:
 
     def add(self, **columns: Running) -> Self:
         """Add columns. A later call may build on them."""
-        within_block = Window.partitionBy(*self.keys, BLOCK).orderBy(*self.order)
+        in_block = Window.partitionBy(*self.keys, BLOCK).orderBy(*self.order)
         local = {
-            name: column.fold(column.value).over(within_block.rowsBetween(Window.unboundedPreceding, column.last_row))
+            name: F.expr(column.aggregate).over(in_block.rowsBetween(Window.unboundedPreceding, column.last_row))
             for name, column in columns.items()
         }
         # Only the first key of a block continues an earlier block: at most one row per partition.
         carried = F.broadcast(self._carried(columns))
-        joined = self.blocks.withColumns({**local, "_run": self._run()}).join(carried, "_run", "left")
-        totals = {name: column.combine(F.col("_carried")[name], F.col(name)) for name, column in columns.items()}
-        return replace(self, blocks=joined.withColumns(totals).drop("_run", "_carried"))
+        joined = self.blocks.withColumns({**local, **exprs(_run=self._run)}).join(carried, "_run", "left")
+        totals = {name: column.combine.format(carried=f"_carried.{name}", local=name) for name, column in columns.items()}
+        return replace(self, blocks=joined.withColumns(exprs(**totals)).drop("_run", "_carried"))
 
     def rows(self) -> DataFrame:
         return self.blocks.drop(BLOCK)
 
-    def _run(self) -> Column:
+    @property
+    def _run(self) -> str:
         """The part of one key that lies in one block. As a struct it also matches on null keys."""
-        return F.struct(*self.keys, BLOCK)
+        return struct(*self.keys, BLOCK)
 
     def _carried(self, columns: dict[str, Running]) -> DataFrame:
         summaries = self.blocks.groupBy(*self.keys, BLOCK).agg(
-            *(column.fold(column.value).alias(name) for name, column in columns.items())
+            *named(**{name: column.aggregate for name, column in columns.items()})
         )
-        earlier = Window.partitionBy(*self.keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-        state = F.struct(*(column.fold(F.col(name)).over(earlier).alias(name) for name, column in columns.items()))
-        continued = F.when(F.count("*").over(earlier) > 0, state)
-        return summaries.select(self._run().alias("_run"), continued.alias("_carried")).dropna(subset="_carried")
+        per_key = f"PARTITION BY {', '.join(self.keys)}" if self.keys else ""
+        earlier = f"OVER ({per_key} ORDER BY {BLOCK} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        state = struct(**{name: f"{column.fold}({name}) {earlier}" for name, column in columns.items()})
+        continued = only_if(f"count(*) {earlier} > 0", state)
+        return summaries.select(*named(_run=self._run, _carried=continued)).where("_carried IS NOT NULL")
 
 
 def numbered(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
     """Number all rows from 1 in a total order, without sorting them in one task."""
-    return OrderedScan.of(rows, [], order).add(**{name: running_sum(F.lit(1))}).rows()
+    return OrderedScan.of(rows, [], order).add(**{name: running_sum("1")}).rows()

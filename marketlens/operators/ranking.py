@@ -6,25 +6,29 @@ holding most of the table sends only its leading rows from each task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from marketlens.functions.sql import named
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], size: int, rank: str) -> DataFrame:
-    """The first `size` rows of each key, numbered from 1 in a column named `rank`."""
-    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(F.col(rank) <= size)
 
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int, rank: str) -> DataFrame:
+    """The first `size` rows of each key, numbered from 1 in a column named `rank`. `order` is as in SQL."""
+    position = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+    return rows.selectExpr("*", f"{position} AS {rank}").where(f"{rank} <= {size:d}")
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 
 def least_per_key(rows: DataFrame, key: str) -> DataFrame:
     """One row per key, the same on every run: the least by the other columns in turn, nulls last."""
-    return first_per_key(rows, [key], [F.asc_nulls_last(name) for name in rows.columns if name != key])
+    return first_per_key(rows, [key], [f"{name} NULLS LAST" for name in rows.columns if name != key])
 
 
 def latest_year(rows: DataFrame, key: str) -> DataFrame:
-    """Each key's row of its own greatest year."""
-    return first_per_key(rows, [key], [F.desc("year")])
+    """Each key's row of its own greatest year, given one row per key and year.
+
+    As an aggregate it tells Spark that keys are unique, so a left join to it is dropped when unused.
+    """
+    return rows.groupBy(key).agg(*named(**{name: f"max_by({name}, year)" for name in rows.columns if name != key}))

@@ -12,19 +12,20 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from marketlens.functions.sql import named
 
 # Shipped by value, so that executors need only numpy and Arrow.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SUMMARY = "nb_values bigint, nb_kept bigint, nb_passes int, least bigint, greatest bigint, total bigint"
+SUMMARY = "nb_values bigint, nb_kept bigint, nb_passes int, lowest bigint, highest bigint, total bigint"
 
 
-def trim_until_stable(rows: DataFrame, keys: Sequence[str], value: Column, min_values: int) -> DataFrame:
+def trim_until_stable(rows: DataFrame, keys: Sequence[str], value: str, min_values: int) -> DataFrame:
     """Per key, a summary of what is left of a positive whole `value`. Fewer than `min_values` are left alone."""
-    counts = rows.groupBy(*keys, value.alias("value")).count()
-    histograms = counts.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("value", "count"))).alias("bins"))
+    counts = rows.groupBy(*keys, *named(value=value)).count()
+    histograms = counts.groupBy(*keys).agg(*named(bins="sort_array(collect_list(struct(value, count)))"))
     schema = f"{histograms.drop('bins').schema.toDDL()}, {SUMMARY}"
     return histograms.mapInArrow(partial(_trim_batches, min_values=min_values), schema)
 
@@ -62,8 +63,8 @@ def _trim(groups: pa.RecordBatch, min_values: int) -> pa.RecordBatch:
             "nb_values": nb_values,
             "nb_kept": n,
             "nb_passes": nb_passes,
-            "least": values[low],
-            "greatest": values[high - 1],
+            "lowest": values[low],
+            "highest": values[high - 1],
             "total": total_before[high] - total_before[low],
         }
     )

@@ -2,13 +2,16 @@
 
 import logging
 from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.catalog import SALES
+from marketlens.functions.sql import named
 from marketlens.operators.frames import literal_rows
+from marketlens.session import side_by_side
 from marketlens.silver.sales import clean_sales
 from marketlens.storage.lake import Lake
 from marketlens.storage.stores import Table
@@ -25,11 +28,11 @@ SALES_HISTORY = Table(
 )
 
 
-@dataclass
+@dataclass(frozen=True)
 class BackfillReport:
-    done: list[int] = field(default_factory=list)
-    skipped: list[int] = field(default_factory=list)
-    failed: list[int] = field(default_factory=list)
+    done: list[int]
+    skipped: list[int]
+    failed: list[int]
 
 
 def source_years(transactions: DataFrame) -> list[int]:
@@ -41,20 +44,31 @@ def history(lake: Lake) -> DataFrame:
     return lake.read(SALES_HISTORY) if lake.holds(SALES_HISTORY) else literal_rows(lake.spark, [], SALES_HISTORY.ddl)
 
 
+def history_totals(lake: Lake) -> DataFrame:
+    """Per sale year and department, the sales stored, their value and the source years they came from."""
+    totals = named(nb_sales="count(*)", nb_source_years="count(DISTINCT file_year)", total_value="sum(valeur_fonciere)")
+    return history(lake).groupBy(*SALES.partition_by).agg(*totals)
+
+
 def backfill(transactions: DataFrame, lake: Lake, years: Iterable[int]) -> BackfillReport:
     """Clean each source year on its own. Finished years are skipped and a failure stops no other year."""
-    progress, report = lake.progress("backfill"), BackfillReport()
-    for year in years:
-        if progress.is_finished(str(year)):
-            report.skipped.append(year)
-            continue
+    progress, years = lake.progress("backfill"), sorted(set(years))
+
+    def succeeds(year: int) -> bool:
         try:
             rows = clean_sales(transactions.where(F.col("file_year") == year), SALES_HISTORY.columns)
             progress.finish(str(year), {"rows": lake.write(SALES_HISTORY, rows)})
         except Exception:
             log.exception("the backfill of %d failed", year)
-            report.failed.append(year)
-        else:
-            report.done.append(year)
+            return False
+        return True
+
+    pending = [year for year in years if not progress.is_finished(str(year))]
+    outcomes = dict(zip(pending, side_by_side(lake.spark, [partial(succeeds, year) for year in pending]), strict=True))
+    report = BackfillReport(
+        done=[year for year in pending if outcomes[year]],
+        skipped=[year for year in years if year not in outcomes],
+        failed=[year for year in pending if not outcomes[year]],
+    )
     log.info("backfill: %s", report)
     return report

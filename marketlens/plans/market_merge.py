@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.catalog import BY_YEAR, CITY_METRICS
+from marketlens.functions.sql import case, exprs, named, struct
 from marketlens.gold.market import CITY_YEAR, city_metrics, city_sales, dated
-from marketlens.silver.sales import clean_sales, dwelling_rows
+from marketlens.silver.sales import clean_sales, delivered_transactions
 from marketlens.storage.lake import Lake
 from marketlens.storage.merged import DELETED, MergedTable
 from marketlens.storage.scratch import materialize
@@ -15,6 +16,10 @@ from marketlens.storage.stores import Table
 
 MARKET = Table("city_metrics", CITY_METRICS.ddl, CITY_METRICS.key, partition_by=BY_YEAR)
 HEADLINE_FIGURES = ("nb_transactions", "prix_m2_median", "prix_m2_mean")
+CHANGES = (
+    f"{MARKET.ddl}, {DELETED} boolean, "
+    "previous struct<nb_transactions bigint, prix_m2_median double, prix_m2_mean double>"
+)
 
 
 def market_table(lake: Lake) -> MergedTable:
@@ -33,50 +38,38 @@ def merge_deliveries(transactions: DataFrame, figures: DataFrame, lake: Lake, si
     The merge is named after those deliveries and its changes are saved before they are applied.
     Repeating it, or rerunning it after an interruption, gives the same table and the same list.
     """
-    is_new = F.col("ingested_at") >= since
-    nb_rows, latest = transactions.where(is_new).agg(F.count("*"), F.unix_micros(F.max("ingested_at"))).first()
+    delivered = transactions.where(F.col("ingested_at") >= since)
+    nb_rows, latest = delivered.selectExpr("count(*)", "unix_micros(max(ingested_at))").first()
     merge_id = f"{int(since.timestamp())}-{latest or 0}-{nb_rows}"
-    changes = Table(
-        f"market_changes/{merge_id}",
-        f"{MARKET.ddl}, {DELETED} boolean, "
-        "previous struct<nb_transactions bigint, prix_m2_median double, prix_m2_mean double>",
-        MARKET.key,
-    )
-    table = market_table(lake)
+    table, changes = market_table(lake), Table(f"market_changes/{merge_id}", CHANGES, MARKET.key)
 
     def save_changes() -> int:
-        affected = materialize(_affected_city_years(transactions, transactions.where(is_new)))
-        sales = city_sales(clean_sales(transactions)).join(affected, CITY_YEAR, "left_semi")
+        judged = materialize(city_sales(dated(delivered_transactions(transactions))))
+        affected = materialize(judged.where(F.col("last_delivery") >= since).select(*CITY_YEAR).distinct())
+        sales = judged.where("is_clean").join(affected, CITY_YEAR, "left_semi")
         stored = table.read().join(affected, CITY_YEAR, "left_semi")
         return lake.audit.write(changes, _differences(stored, city_metrics(sales, figures)))
 
     lake.progress("market_merge").once(merge_id, save_changes)
-    table.merge(merge_id, lambda: lake.audit.read(changes))
-    return _headline_changes(lake.audit.read(changes))
-
-
-def _affected_city_years(transactions: DataFrame, delivered: DataFrame) -> DataFrame:
-    """A new row adds a sale where it lies, or withdraws one wherever the rest of its transaction does."""
-    touched = dwelling_rows(delivered).select("id_mutation").distinct()
-    places = city_sales(dated(dwelling_rows(transactions))).select("id_mutation", *CITY_YEAR).distinct()
-    return places.join(touched, places.id_mutation.eqNullSafe(touched.id_mutation), "left_semi").select(*CITY_YEAR).distinct()
+    saved = lake.audit.read(changes)
+    table.merge(merge_id, lambda: saved)
+    return _headline_changes(saved)
 
 
 def _differences(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    figures = F.struct(*(name for name in MARKET.columns if name not in MARKET.key))
-    paired = fresh.join(stored.select(*CITY_YEAR, figures.alias("stored")), CITY_YEAR, "full")
-    previous = F.struct(*(F.col("stored")[name].alias(name) for name in HEADLINE_FIGURES))
-    return paired.where(~figures.eqNullSafe(F.col("stored"))).withColumns(
-        {DELETED: F.col("nb_transactions").isNull(), "previous": previous}
+    figures = struct(*(name for name in MARKET.columns if name not in MARKET.key))
+    previous = struct(*(f"stored.{name}" for name in HEADLINE_FIGURES))
+    return (
+        fresh.join(stored.select(*CITY_YEAR, *named(stored=figures)), CITY_YEAR, "full")
+        .where(f"{figures} IS DISTINCT FROM stored")
+        .withColumns(exprs(previous=previous, **{DELETED: "nb_transactions IS NULL"}))
     )
 
 
 def _headline_changes(changes: DataFrame) -> DataFrame:
-    kind = F.when(F.col(DELETED), "delete").when(F.col("previous.nb_transactions").isNull(), "insert").otherwise("update")
-    sides = [
-        column
-        for name in HEADLINE_FIGURES
-        for column in (F.col("previous")[name].alias(f"{name}_before"), F.col(name).alias(f"{name}_after"))
-    ]
-    differs = ~F.struct(*HEADLINE_FIGURES).eqNullSafe(F.col("previous"))
-    return changes.where(differs).select(*CITY_YEAR, kind.alias("change"), *sides)
+    kind = case({DELETED: "'delete'", "previous.nb_transactions IS NULL": "'insert'"}, otherwise="'update'")
+    sides = (
+        side for name in HEADLINE_FIGURES for side in (f"previous.{name} AS {name}_before", f"{name} AS {name}_after")
+    )
+    changed = changes.where(f"{struct(*HEADLINE_FIGURES)} IS DISTINCT FROM previous")
+    return changed.selectExpr(*CITY_YEAR, f"{kind} AS change", *sides)

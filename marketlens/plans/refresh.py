@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from functools import partial
+from operator import getitem
 
 from marketlens import catalog
 from marketlens.plans.cleaning import clean
@@ -70,7 +71,7 @@ def refresh(job: Refresh, raw: RawSource, lake: Lake, scope: Scope = EVERYTHING)
     """
     runs = lake.progress(f"{job.name}/{scope.label}")
     run_no = str(runs.nb_finished() + 1)
-    stages = Progress(lake.spark, f"{runs.folder}/{run_no}")
+    stages, stored = Progress(lake.spark, f"{runs.folder}/{run_no}"), Tables(raw, lake)
 
     def layer[T](verb: str, tables: tuple[Table, ...], work: Callable[[Table], T]) -> list[T]:
         steps = [partial(stages.once, f"{verb}-{table.name}", partial(work, table)) for table in tables]
@@ -83,12 +84,15 @@ def refresh(job: Refresh, raw: RawSource, lake: Lake, scope: Scope = EVERYTHING)
 
     def check(table: Table) -> dict:
         if table.name not in packs:
-            return asdict(TableStatus(table.name, lake.read(table).count()))
+            return asdict(TableStatus(table.name, stored[table].count()))
         report = run_gate(packs[table.name], lake)
-        return asdict(TableStatus(table.name, report.total_rows, report.critical_failures, report.warnings, report.passed))
+        verdict = report.critical_failures, report.warnings, report.passed
+        return asdict(TableStatus(table.name, report.total_rows, *verdict))
 
     layer("clean", tuple(table for table in job.borrowed if not lake.holds(table)) + job.cleaned, write_cleaned)
-    layer("publish", job.served, lambda table: publish(table, Tables(raw, lake), lake))
+    # Listing the folders of a cleaned table takes a while, so it is done once for all its readers.
+    side_by_side(lake.spark, [partial(getitem, stored, table) for table in job.borrowed + job.cleaned])
+    layer("publish", job.served, lambda table: publish(table, stored, lake))
     statuses = layer("check", job.borrowed + job.cleaned + job.served, check)
     runs.finish(run_no, statuses)
     return [TableStatus(**status) for status in statuses]

@@ -4,10 +4,12 @@ from collections.abc import Callable, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens import catalog
+from marketlens.functions.codes import DIVIDED_CITIES
 from marketlens.gold import demographics, market, mobility, services
-from marketlens.serving import profiles
+from marketlens.serving import national, profiles
 from marketlens.silver import cubes, sales, stations
 from marketlens.sources.raw import RawSource
 from marketlens.sources.schemas import CENSUS_CUBE, FACILITY_CUBE, INCOME_CUBE
@@ -16,12 +18,15 @@ from marketlens.storage.stores import Table
 
 
 class Tables:
-    """The cleaned and serving tables: read from the lake where stored, else derived from their inputs."""
+    """The cleaned and serving tables: read from the lake where stored, else derived from their inputs.
+
+    Each table is opened once, so take a new instance after a job has rewritten one.
+    """
 
     def __init__(self, raw: RawSource, lake: Lake) -> None:
         self.raw = raw
         self.lake = lake
-        self._derived: dict[Table, DataFrame] = {}
+        self._opened: dict[Table, DataFrame] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> Self:
@@ -29,11 +34,9 @@ class Tables:
         return cls(RawSource(spark, folder), Lake(spark, folder))
 
     def __getitem__(self, table: Table) -> DataFrame:
-        if self.lake.holds(table):
-            return self.lake.read(table)
-        if table not in self._derived:
-            self._derived[table] = self.build(table)
-        return self._derived[table]
+        if table not in self._opened:
+            self._opened[table] = self.lake.read(table) if self.lake.holds(table) else self.build(table)
+        return self._opened[table]
 
     def build(self, table: Table) -> DataFrame:
         """Derive a table afresh from its inputs, even if the lake holds it."""
@@ -41,7 +44,7 @@ class Tables:
 
     def sales(self, columns: Sequence[str]) -> DataFrame:
         """Some columns of the sales. Unless all are at hand already, only these are parsed and shuffled."""
-        if catalog.SALES in self._derived or self.lake.holds(catalog.SALES):
+        if catalog.SALES in self._opened or self.lake.holds(catalog.SALES):
             return self[catalog.SALES].select(*columns)
         return sales.clean_sales(self.raw.transactions(), columns)
 
@@ -49,11 +52,23 @@ class Tables:
         return market.latest_figures(self[catalog.POPULATION], self[catalog.INCOME], self.raw.region_labels())
 
     def city_profiles(self) -> DataFrame:
-        return profiles.city_profiles(self[catalog.CITY_METRICS], *self.surroundings())
+        surroundings = self[catalog.TRANSPORT], self[catalog.SERVICES], self[catalog.AGE_PROFILE]
+        return profiles.city_profiles(self[catalog.CITY_METRICS], *surroundings)
+
+    def districts(self) -> DataFrame:
+        """The latest year of each district."""
+        return profiles.headlines(self[catalog.DISTRICT_METRICS], "code_arrondissement")
+
+    def city_details(self) -> DataFrame:
+        return profiles.city_details(self.city_profiles(), self[catalog.CITY_METRICS], self[catalog.PRICE_TREND])
 
-    def surroundings(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Rail access, amenities and age structure, which complete a city's market figures."""
-        return self[catalog.TRANSPORT], self[catalog.SERVICES], self[catalog.AGE_PROFILE]
+    def detail(self, code: str) -> DataFrame:
+        """The detail document of the country, a district or a city; no row for an unknown code."""
+        if code == national.COUNTRY_CODE:
+            return national.detail(self.city_profiles(), self[catalog.CITY_METRICS], self[catalog.PRICE_TREND])
+        if any(code.startswith(city.district_prefix) for city in DIVIDED_CITIES):
+            return profiles.district_details(self[catalog.DISTRICT_METRICS].where(F.col("code_arrondissement") == code))
+        return self.city_details().where(F.col("code_commune") == code)
 
 
 _RECIPES: dict[Table, Callable[[Tables], DataFrame]] = {

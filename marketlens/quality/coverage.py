@@ -1,9 +1,9 @@
 """Where the other sources leave gaps in the cities that have sales."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marketlens.functions.aggregates import sum_where
+from marketlens.functions.sql import named, struct
 
 # The column of a city profile that is null when a source has nothing on the city.
 GAPS = {
@@ -18,16 +18,13 @@ VINTAGES = {"old_population": "insee_ref_year", "old_income": "revenu_ref_year"}
 
 def source_coverage(profiles: DataFrame) -> DataFrame:
     """Per department, the cities lacking each source or stuck on an old vintage, and the sales affected."""
-    newest = profiles.agg(F.struct(*(F.max(year).alias(year) for year in VINTAGES.values()))).scalar()
-    is_incomplete = F.greatest(*(F.col(column).isNull() for column in GAPS.values()))
-    return (
-        profiles.withColumn("newest", newest)
-        .groupBy("code_departement")
-        .agg(
-            F.count("*").alias("nb_cities"),
-            *(F.count_if(F.col(column).isNull()).alias(name) for name, column in GAPS.items()),
-            *(F.count_if(F.col(year) < F.col("newest")[year]).alias(name) for name, year in VINTAGES.items()),
-            F.count_if(is_incomplete).alias("nb_incomplete"),
-            sum_where("nb_transactions", is_incomplete).alias("incomplete_transactions"),
-        )
+    newest = profiles.selectExpr(struct(**{year: f"max({year})" for year in VINTAGES.values()})).scalar()
+    is_incomplete = " OR ".join(f"{column} IS NULL" for column in GAPS.values())
+    counts = named(
+        nb_cities="count(*)",
+        **{name: f"count_if({column} IS NULL)" for name, column in GAPS.items()},
+        **{name: f"count_if({year} < newest.{year})" for name, year in VINTAGES.items()},
+        nb_incomplete=f"count_if({is_incomplete})",
+        incomplete_transactions=sum_where("nb_transactions", is_incomplete),
     )
+    return profiles.withColumn("newest", newest).groupBy("code_departement").agg(*counts)

@@ -69,23 +69,26 @@ class Report:
         return results.select(*RESULT_COLUMNS, F.lit(self.passed).alias("gate_passed"))
 
 
-def checked_table(pack: RulePack, lake: Lake) -> DataFrame:
-    """The table that a pack names, as stored."""
-    if pack.location and pack.location.startswith("jdbc:"):
-        return lake.spark.read.jdbc(pack.location, pack.table)
+def checked_table(pack: RulePack, lake: Lake, raw: RawSource | None = None) -> DataFrame:
+    """The table that a pack names, as stored. Raw transactions come from `raw`, or else from the lake."""
+    declared = catalog.BY_NAME.get(pack.table)
     if pack.location:
-        return lake.spark.read.parquet(f"{pack.location}/{pack.table}")
-    if pack.table == "mutations":
-        return RawSource(lake.spark, lake.root).transactions()
-    return lake.read(catalog.BY_NAME[pack.table])
+        store = lake.store_at(pack.location)
+    elif pack.in_database or (declared and declared.served):
+        store = lake.gold
+    elif pack.table == "mutations":
+        return (raw or RawSource(lake.spark, lake.root)).transactions()
+    else:
+        store = lake.silver
+    return store.read(declared) if declared else store.read_undeclared(pack.table)
 
 
-def run_gate(pack: RulePack, lake: Lake) -> Report:
+def run_gate(pack: RulePack, lake: Lake, raw: RawSource | None = None) -> Report:
     """Evaluate a pack and add its report to the lake's history, whatever the verdict."""
-    results = evaluate(checked_table(pack, lake), pack.rules).collect()
+    results = evaluate(checked_table(pack, lake, raw), pack.rules).collect()
     checks = tuple(Check(*(result[name] for name in (*RESULT_COLUMNS, "detail"))) for result in results)
-    report = Report(pack.table, datetime.now(UTC), results[0].total_rows, checks)
-    path = f"{lake.reports}/{pack.table}/{report.checked_at:%Y%m%dT%H%M%S%f}.json"
+    report = Report(pack.dataset, datetime.now(UTC), results[0].total_rows, checks)
+    path = f"{lake.reports}/{pack.dataset}/{report.checked_at:%Y%m%dT%H%M%S%f}.json"
     files.write_json(lake.spark, path, report.as_document())
     for check in checks:
         log.info("%s %s (%s): %s", "passed" if check.passed else "FAILED", check.name, check.severity, check.detail)

@@ -1,8 +1,8 @@
 """What the stored reports of past quality runs say."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from marketlens.functions.sql import exprs, literal, named, only_if
 from marketlens.operators.ordered import OrderedScan, running_max, running_sum
 from marketlens.operators.ranking import first_per_key
 from marketlens.quality.rules import CRITICAL, WARNING
@@ -18,20 +18,18 @@ STATUSES = Table(
 
 
 def latest_statuses(reports: DataFrame) -> DataFrame:
-    """One row per check of each dataset's latest report."""
-    runs = reports.select("dataset", *RUN_ORDER)
-    latest = first_per_key(runs, ["dataset"], [F.desc(name) for name in RUN_ORDER])
-    checks = reports.join(latest, ["dataset", *RUN_ORDER], "left_semi").select(
-        "dataset", *RUN_ORDER, F.posexplode("checks").alias("position", "result")
-    )
-    return checks.select(
+    """One row per check of each dataset's latest report. The lists of checks stay out of the sort."""
+    run = ["dataset", *RUN_ORDER]
+    latest = first_per_key(reports.select(*run), ["dataset"], [f"{name} DESC" for name in RUN_ORDER])
+    checks = reports.join(latest, run, "left_semi").selectExpr(*run, "posexplode(checks) AS (position, result)")
+    return checks.selectExpr(
         "dataset",
-        (F.col("position") + 1).alias("check_no"),
+        "position + 1 AS check_no",
         "report_id",
         "checked_at",
-        F.col("result.name").alias("check_name"),
+        "result.name AS check_name",
         "result.severity",
-        F.when(F.col("result.passed"), "Success").otherwise("Failed").alias("status"),
+        "if(result.passed, 'Success', 'Failed') AS status",
         "result.observed",
         "result.threshold",
         "result.detail",
@@ -47,31 +45,26 @@ def sync_statuses(reports: DataFrame, store: FolderStore) -> int:
     return store.write(STATUSES, statuses)
 
 
-def _nb_failed(severity: str) -> Column:
-    failed = F.zip_with(
-        "checks.severity", "checks.passed", lambda level, passed: F.when((level == severity) & ~passed.eqNullSafe(True), 1)
-    )
-    return F.coalesce(F.array_size(F.array_compact(failed)), F.lit(0))
+def _nb_failed(severity: str) -> str:
+    has_failed = f"(level, i) -> level = {literal(severity)} AND get(verdicts, i) IS NOT TRUE"
+    return f"coalesce(array_size(filter(severities, {has_failed})), 0)"
 
 
 def verdict_history(reports: DataFrame) -> DataFrame:
     """Every run's verdict, whether it broke a passing dataset, and for how many runs that has been failing."""
-    verdicts = reports.select(
-        "report_id",
-        "dataset",
-        "checked_at",
-        _nb_failed(CRITICAL).alias("critical_failures"),
-        _nb_failed(WARNING).alias("warnings"),
-    ).withColumn("passed", F.col("critical_failures") == 0)
+    run = ("report_id", "dataset", "checked_at")
+    verdicts = (
+        reports.select(*run, *named(severities="checks.severity", verdicts="checks.passed"))
+        .select(*run, *named(critical_failures=_nb_failed(CRITICAL), warnings=_nb_failed(WARNING)))
+        .withColumns(exprs(passed="critical_failures = 0"))
+    )
     runs = (
         OrderedScan.of(verdicts, ["dataset"], RUN_ORDER)
-        .add(run_no=running_sum(F.lit(1)))
-        .add(last_passed_no=running_max(F.when(F.col("passed"), F.col("run_no"))))
+        .add(run_no=running_sum("1"))
+        .add(last_passed_no=running_max(only_if("passed", "run_no")))
         .rows()
     )
-    since_last_pass = F.col("run_no") - F.col("last_passed_no")
     return runs.select(
         *verdicts.columns,
-        since_last_pass.eqNullSafe(1).alias("regressed"),
-        F.coalesce(since_last_pass, "run_no").cast("int").alias("failing_streak"),
+        *named(regressed="run_no - last_passed_no <=> 1", failing_streak="int(run_no - coalesce(last_passed_no, 0))"),
     )

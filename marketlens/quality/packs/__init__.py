@@ -1,29 +1,48 @@
-"""Rule packs: files that name a table and the rules it must meet. The standard ones lie in this folder."""
+"""Rule packs: files that name a table and the rules it must meet. The standard ones lie in this folder.
+
+A pack has a `dataset`, under which its reports are filed, and `rules`. The dataset is also the table
+checked, unless a `source` says otherwise with any of:
+
+- `table` or `dataset`: the name of the table
+- `type`: 'jdbc' for a table of the serving database, else it is one of the lake
+- `location`: another folder or JDBC URL that holds it
+"""
 
 import json
 import tomllib
 from dataclasses import dataclass
-from importlib import resources
+from importlib import import_module, resources
 from pathlib import Path
 
 from marketlens.quality.rules import Rule
 
+# PyYAML is only needed by those who write their packs in YAML.
+PARSERS = {".toml": tomllib.loads, ".json": json.loads} | dict.fromkeys(
+    (".yaml", ".yml"), lambda text: import_module("yaml").safe_load(text)
+)
+
 
 @dataclass(frozen=True)
 class RulePack:
-    """`table` is a table of the lake, unless `location` names the folder or JDBC URL that holds it."""
-
-    table: str
+    dataset: str
     rules: tuple[Rule, ...]
+    table: str
+    in_database: bool = False
     location: str | None = None
 
 
 def load_pack(name_or_path: str) -> RulePack:
-    """A standard pack by its name, or a TOML or JSON file by its path."""
-    if name_or_path.endswith((".toml", ".json")):
-        file = Path(name_or_path)
+    """A standard pack by its name, or a TOML, JSON or YAML file by its path."""
+    path = Path(name_or_path)
+    if path.suffix in PARSERS:
+        content = PARSERS[path.suffix](path.read_text(encoding="utf-8"))
     else:
-        file = resources.files(__name__) / f"{name_or_path}.toml"
-    text = file.read_text(encoding="utf-8")
-    content = json.loads(text) if name_or_path.endswith(".json") else tomllib.loads(text)
-    return RulePack(content["table"], tuple(map(Rule.declared, content["rules"])), content.get("location"))
+        content = tomllib.loads((resources.files(__name__) / f"{name_or_path}.toml").read_text(encoding="utf-8"))
+    source = content.get("source", {})
+    return RulePack(
+        dataset=content["dataset"],
+        rules=tuple(map(Rule.declared, content["rules"])),
+        table=source.get("table") or source.get("dataset") or content["dataset"],
+        in_database=source.get("type") == "jdbc",
+        location=source.get("location"),
+    )

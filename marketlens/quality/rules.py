@@ -4,10 +4,10 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from marketlens.functions.rounding import rounded_ratio
+from marketlens.functions.sql import Constant, call, exprs, identifier, literal, named, one_of, struct
 
 CRITICAL, WARNING = "critical", "warning"
 VOLUME = "volume"
@@ -34,10 +34,10 @@ class Rule:
     severity: str = CRITICAL
     threshold: float = 0
     columns: Sequence[str] = ()
-    column: str | None = None
-    min: float | None = None
-    max: float | None = None
-    allowed: Sequence[object] = ()
+    column: str = ""
+    min: Constant | None = None
+    max: Constant | None = None
+    allowed: Sequence[Constant] = ()
     pattern: str = ""
     ignore_nulls: bool = False
 
@@ -53,48 +53,42 @@ class Rule:
         return cls(**{**arguments, "severity": severity, "threshold": threshold})
 
 
-type Finding = tuple[Column, Column]
+type Finding = tuple[str, str]
 
 
 def _completeness(rule: Rule) -> Finding:
-    worst = F.array_min(
-        F.array(
-            *(
-                F.struct((F.count(name) - F.count("*")).alias("deficit"), F.lit(position).alias("position"))
-                for position, name in enumerate(rule.columns)
-            )
-        )
+    columns = (
+        struct(filled=f"count({identifier(name)})", place=str(place), name=literal(name))
+        for place, name in enumerate(rule.columns)
     )
-    return -worst["deficit"], F.concat(F.lit("without "), F.get(F.lit(list(rule.columns)), worst["position"]))
+    worst = f"array_min({call('array', columns)})"
+    return f"count(*) - {worst}.filled", f"'without ' || {worst}.name"
 
 
 def _uniqueness(rule: Rule) -> Finding:
-    repeats = F.count("*") - F.count_distinct(F.struct(*rule.columns))
-    return repeats, F.lit(f"repeating {', '.join(rule.columns)}")
+    repeats = f"count(*) - count(DISTINCT {struct(*map(identifier, rule.columns))})"
+    return repeats, literal(f"repeating {', '.join(rule.columns)}")
 
 
-def _values_where_not(rule: Rule, acceptable: Column, requirement: str) -> Finding:
-    is_violation = F.when(F.col(rule.column).isNull(), not rule.ignore_nulls).otherwise(~acceptable)
-    return F.count_if(is_violation), F.lit(f"with {rule.column} not {requirement}")
+def _values_where_not(rule: Rule, acceptable: str, requirement: str) -> Finding:
+    is_violation = f"nvl2({identifier(rule.column)}, NOT ({acceptable}), {not rule.ignore_nulls})"
+    return f"count_if({is_violation})", literal(f"with {rule.column} not {requirement}")
 
 
 def _range(rule: Rule) -> Finding:
-    value, acceptable, limits = F.col(rule.column), F.lit(True), []
-    if rule.min is not None:
-        acceptable &= value >= rule.min
-        limits.append(f"at least {rule.min}")
-    if rule.max is not None:
-        acceptable &= value <= rule.max
-        limits.append(f"at most {rule.max}")
-    return _values_where_not(rule, acceptable, " and ".join(limits) or "filled")
+    bounds = {sign: bound for sign, bound in ((">=", rule.min), ("<=", rule.max)) if bound is not None}
+    acceptable = " AND ".join(f"{identifier(rule.column)} {sign} {literal(bound)}" for sign, bound in bounds.items())
+    requirement = " and ".join(f"{sign} {bound}" for sign, bound in bounds.items())
+    return _values_where_not(rule, acceptable or "true", requirement or "filled")
 
 
 def _set(rule: Rule) -> Finding:
-    return _values_where_not(rule, F.col(rule.column).isin(list(rule.allowed)), f"among {list(rule.allowed)}")
+    return _values_where_not(rule, one_of(identifier(rule.column), rule.allowed), f"among {list(rule.allowed)}")
 
 
 def _regex(rule: Rule) -> Finding:
-    return _values_where_not(rule, F.col(rule.column).rlike(rf"\A(?:{rule.pattern})\z"), f"matching {rule.pattern}")
+    whole_value = literal(rf"\A(?:{rule.pattern})\z")
+    return _values_where_not(rule, f"{identifier(rule.column)} RLIKE {whole_value}", f"matching {rule.pattern}")
 
 
 # Per rule type, the aggregates giving the number of violating rows and a description of them.
@@ -107,22 +101,22 @@ _FINDINGS: dict[str, Callable[[Rule], Finding]] = {
 }
 
 
-def _measurement(rule: Rule) -> Column:
-    violations, threshold = F.lit(None).cast("bigint"), rule.threshold
+def _measurement(rule: Rule) -> str:
+    violations, threshold = "bigint(NULL)", rule.threshold
     if rule.type == VOLUME:
-        detail = F.format_string("%d rows", F.count("*"))
+        detail = "string(count(*)) || ' rows'"
     elif rule.type in _FINDINGS:
         violations, description = _FINDINGS[rule.type](rule)
-        detail = F.format_string("%d rows %s", violations, description)
+        detail = f"string({violations}) || ' rows ' || {description}"
     else:
-        threshold, detail = 0, F.lit(f"no rule type is called {rule.type!r}")
-    return F.struct(
-        F.lit(rule.name).alias("rule_name"),
-        F.lit(rule.type).alias("rule_type"),
-        F.lit(rule.severity).alias("severity"),
-        violations.alias("violations"),
-        F.lit(float(threshold)).alias("threshold"),
-        detail.alias("detail"),
+        threshold, detail = 0, literal(f"no rule type is called {rule.type!r}")
+    return struct(
+        rule_name=literal(rule.name),
+        rule_type=literal(rule.type),
+        severity=literal(rule.severity),
+        violations=violations,
+        threshold=literal(float(threshold)),
+        detail=detail,
     )
 
 
@@ -130,15 +124,13 @@ def evaluate(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One result per rule, with a readable `detail` and the table's `total_rows`."""
     if not rules:
         raise ValueError("there is no rule to evaluate")
-    measured = rows.agg(F.count("*").alias("total_rows"), F.array(*map(_measurement, rules)).alias("rules"))
-    total, violations, is_volume = F.col("total_rows"), F.col("violations"), F.col("rule_type") == VOLUME
-    share = F.coalesce(rounded_ratio(violations * 100, total, 4), F.lit(0.0))
-    observed, threshold = F.col("observed"), F.col("threshold")
+    is_volume = f"rule_type = {literal(VOLUME)}"
+    share = f"coalesce({rounded_ratio('violations * 100', 'total_rows', 4)}, 0)"
+    verdict = f"if({is_volume}, observed >= threshold, violations IS NOT NULL AND observed <= threshold)"
     return (
-        measured.select("total_rows", F.inline("rules"))
-        .withColumn("observed", F.when(is_volume, total.cast("double")).otherwise(share))
-        .withColumn(
-            "passed", F.when(is_volume, observed >= threshold).otherwise(violations.isNotNull() & (observed <= threshold))
-        )
+        rows.agg(*named(total_rows="count(*)", rules=call("array", map(_measurement, rules))))
+        .selectExpr("total_rows", "inline(rules)")
+        .withColumns(exprs(observed=f"if({is_volume}, total_rows, {share})"))
+        .withColumns(exprs(passed=verdict))
         .select(*RESULT_COLUMNS, "detail", "total_rows")
     )

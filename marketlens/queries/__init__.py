@@ -4,3 +4,22 @@ The folder holds the raw inputs, as Parquet tables or landed files. If it is als
 lake, tables stored there are read instead of being derived again. A query never writes to the
 folder: those that run a storing job do so in a scratch lake and return what was stored.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from marketlens.queries import analysis, cleaned, published, quality, raw, serving, streams
+
+type Query = Callable[[SparkSession, str], DataFrame]
+
+
+def by_name() -> dict[str, Query]:
+    """Every public function of the query modules."""
+    return {
+        name: function
+        for module in (raw, cleaned, published, quality, serving, analysis, streams)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -10,7 +10,7 @@ from marketlens.storage.scratch import materialize, scratch_folder
 
 def city_match_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every city's sub-scores, score out of 100 and rank under the default weights."""
-    return scoring.rank_cities(Tables.at(spark, folder).city_profiles())
+    return scoring.rank_cities(Tables.at(spark, folder).city_profiles()).drop("passes", "surface_atteignable")
 
 
 def department_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,8 +132,7 @@ def price_outlier_trimming(spark: SparkSession, folder: str) -> DataFrame:
 
 def commune_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Learn and save six market segments; the segment of each city."""
-    model_path = f"{scratch_folder(spark, 'model')}/segments.json"
-    return segments.segment_cities(Tables.at(spark, folder).city_profiles(), model_path)
+    return segments.segment_cities(Tables.at(spark, folder).city_profiles(), scratch_folder(spark, "model"))
 
 
 def sale_price_model(spark: SparkSession, folder: str) -> DataFrame:

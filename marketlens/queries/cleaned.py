@@ -61,15 +61,7 @@ def sales_backfill(spark: SparkSession, folder: str) -> DataFrame:
     backfill.backfill(transactions, lake, years[:1])
     if failed := backfill.backfill(transactions, lake, years).failed:
         raise RuntimeError(f"the backfill failed for {failed}")
-    return (
-        backfill.history(lake)
-        .groupBy(*catalog.SALES.partition_by)
-        .agg(
-            F.count("*").alias("nb_sales"),
-            F.count_distinct("file_year").alias("nb_source_years"),
-            F.sum("valeur_fonciere").alias("total_value"),
-        )
-    )
+    return backfill.history_totals(lake)
 
 
 def sales_partition_rerun(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,10 +19,6 @@ def _cities(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return profiles.headlines(Tables.at(spark, folder)[catalog.CITY_METRICS]).select("code_commune", *columns)
 
 
-def _districts(spark: SparkSession, folder: str) -> DataFrame:
-    return profiles.headlines(Tables.at(spark, folder)[catalog.DISTRICT_METRICS], "code_arrondissement")
-
-
 def _requests(*pages: DataFrame) -> DataFrame:
     return labelled_union("request", dict(enumerate(pages, start=1)))
 
@@ -34,9 +30,7 @@ def city_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def city_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Write one JSON document per city: its profile with its yearly history and monthly trend."""
-    tables = Tables.at(spark, folder)
-    details = profiles.city_details(tables.city_profiles(), tables[catalog.CITY_METRICS], tables[catalog.PRICE_TREND])
-    return exports.write_json_feed(details, scratch_folder(spark, "feed"))
+    return exports.write_json_feed(Tables.at(spark, folder).city_details(), scratch_folder(spark, "feed"))
 
 
 def district_detail(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +55,7 @@ def district_list_page(spark: SparkSession, folder: str) -> DataFrame:
     """Three pages of the district list: all of them, those of one city and those of one department."""
     identity = ("code_arrondissement", "year", "nom_arrondissement", "code_commune_parent", "code_departement")
     figures = ("prix_m2_median", "nb_transactions", "population", "revenu_median", "affordability_years")
-    districts = materialize(_districts(spark, folder).select(*identity, *figures))
+    districts = materialize(Tables.at(spark, folder).districts().select(*identity, *figures))
     return _requests(
         listings.list_districts(districts),
         listings.list_districts(districts, city=PARIS, sort="prix_m2_median", direction="desc", page=Page(2, 8)),
@@ -104,7 +98,7 @@ def top_cities_per_department(spark: SparkSession, folder: str) -> DataFrame:
 
 def district_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the districts as a spreadsheet file, from the most to the least affordable."""
-    comparison = exports.district_comparison(_districts(spark, folder))
+    comparison = exports.district_comparison(Tables.at(spark, folder).districts())
     return exports.write_spreadsheet(comparison, "row_no", scratch_folder(spark, "spreadsheet"))
 
 
@@ -130,8 +124,7 @@ def national_price_by_type(spark: SparkSession, folder: str) -> DataFrame:
 
 def national_detail(spark: SparkSession, folder: str) -> DataFrame:
     """The country's headline with its yearly history and monthly trend, shaped like a city's document."""
-    tables = Tables.at(spark, folder)
-    return national.detail(tables.city_profiles(), tables[catalog.CITY_METRICS], tables[catalog.PRICE_TREND])
+    return Tables.at(spark, folder).detail(national.COUNTRY_CODE)
 
 
 def region_weighted_means(spark: SparkSession, folder: str) -> DataFrame:

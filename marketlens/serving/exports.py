@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from marketlens.functions.ladders import AFFORDABILITY
+from marketlens.functions.sql import named
 from marketlens.operators.frames import literal_rows
 from marketlens.operators.ordered import numbered
 from marketlens.storage.stores import replace_whole
@@ -33,7 +34,7 @@ def district_comparison(districts: DataFrame) -> DataFrame:
         "nb_transactions",
         "affordability_years",
         "m2_par_an",
-        AFFORDABILITY.rank(F.col("affordability_class")).alias("affordability_rank"),
+        *named(affordability_rank=AFFORDABILITY.rank("affordability_class")),
     )
     ordered = numbered(rows, [F.asc_nulls_last("affordability_rank"), "code_arrondissement"], "row_no")
     return ordered.select("code_arrondissement", F.col("row_no").cast("int"), *rows.columns[1:])

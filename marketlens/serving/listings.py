@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.geo import has_position
+from marketlens.functions.geo import HAS_POSITION
 from marketlens.operators.paging import FIRST_PAGE, Page, paginate, sort_key
 from marketlens.operators.ranking import top_per_key
 
@@ -78,7 +78,7 @@ def list_stations(
     `department` is compared with the first two characters of the commune code, which suffices
     because the overseas departments have no railway.
     """
-    located = stations.where(has_position()).withColumn("department", F.substring("code_commune", 1, 2))
+    located = stations.where(HAS_POSITION).withColumn("department", F.substring("code_commune", 1, 2))
     wanted = _matching(located, department=department, code_commune=city).drop("department")
     return paginate(wanted, [sort_key("frequentation", "desc"), F.asc("code_uic")], page)
 
@@ -96,16 +96,16 @@ def suggest_cities(cities: DataFrame, texts: Sequence[str], size: int = 8) -> Da
     terms = F.array_distinct(F.array(*(F.lower(F.trim(F.lit(text))) for text in texts))).cast("array<string>")
     found = F.filter(terms, lambda term: F.col("lower_name").contains(term))
     matches = cities.withColumn("lower_name", F.lower("nom_commune")).withColumn("term", F.explode(found))
-    best = top_per_key(matches, ["term"], [F.desc("prix_m2_median"), F.asc("code_commune")], size, "match_no")
+    best = top_per_key(matches, ["term"], ["prix_m2_median DESC", "code_commune"], size, "match_no")
     totals = matches.groupBy("term").agg(F.count("*").alias("total"))
     return best.select("term", "match_no", "code_commune", "nom_commune", "prix_m2_median").join(totals, "term")
 
 
 def busiest_cities(cities: DataFrame, per_department: int = 200, popular: int = 4) -> DataFrame:
     """The cities with the most sales in each department, marking the `popular` busiest of the country."""
-    order = [F.desc("nb_transactions"), F.asc("code_commune")]
-    leaders = cities.orderBy(*order).limit(popular).agg(F.collect_list("code_commune")).scalar()
-    placed = cities.where(F.col("code_departement").isNotNull())
+    busiest = cities.orderBy(F.desc("nb_transactions"), "code_commune").limit(popular)
+    leaders = busiest.agg(F.collect_list("code_commune")).scalar()
+    placed, order = cities.where("code_departement IS NOT NULL"), ["nb_transactions DESC", "code_commune"]
     return top_per_key(placed, ["code_departement"], order, per_department, "department_rank").select(
         "code_departement",
         "department_rank",

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.analytics.scoring import SUB_SCORES
-from marketlens.functions.geo import has_position, mercator_pixel
+from marketlens.functions.geo import HAS_POSITION, mercator_pixel
 from marketlens.functions.ladders import band_floor
 from marketlens.functions.rounding import as_decimal, nearest_whole
+from marketlens.functions.sql import call, literal, named, only_if, struct
 from marketlens.gold.demographics import AGE_SHARES
 from marketlens.operators.frames import labelled_union
 from marketlens.serving.profiles import AMENITY_COUNTS
@@ -17,7 +18,7 @@ from marketlens.serving.profiles import AMENITY_COUNTS
 CELL_PIXELS = 64
 BUBBLE_RADIUS, RADIUS_PER_DOUBLING, MAX_EXTRA_RADIUS = 14, 3, 20
 # The box around mainland France and Corsica.
-MAINLAND_LATITUDE, MAINLAND_LONGITUDE = (41.0, 51.5), (-5.5, 9.8)
+ON_MAINLAND = "(latitude >= 41 AND latitude <= 51.5 AND longitude >= -5.5 AND longitude <= 9.8)"
 # The lower bounds of the legend classes.
 SCORE_BANDS = (25, 40, 55, 75)
 PRICE_BANDS = (3000, 4500, 6500, 9000)
@@ -27,70 +28,65 @@ ACTIVE_BANDS = (75, 80, 85)
 
 def grid_clusters(cities: DataFrame, zooms: Sequence[int], selected: str | None = None) -> DataFrame:
     """Per zoom level, one bubble for the cities sharing a cell of the screen. The `selected` city stays apart."""
-    x, y = mercator_pixel(F.col("longitude"), F.col("latitude"), F.col("zoom"))
-    size = F.count("*")
-    radius = BUBBLE_RADIUS + F.least(F.log2(size) * RADIUS_PER_DOUBLING, F.lit(MAX_EXTRA_RADIUS))
+    x, y = mercator_pixel("longitude", "latitude", "zoom")
+    radius = f"{BUBBLE_RADIUS} + least({MAX_EXTRA_RADIUS}, {RADIUS_PER_DOUBLING} * log2(count(*)))"
     return (
-        cities.where(has_position())
-        .withColumn("zoom", F.explode(F.lit(list(zooms))))
-        .groupBy(
-            "zoom",
-            F.floor(x / CELL_PIXELS).alias("cell_x"),
-            F.floor(y / CELL_PIXELS).alias("cell_y"),
-            F.col("code_commune").eqNullSafe(selected).alias("selected"),
-        )
+        cities.where(HAS_POSITION)
+        .withColumns({"zoom": F.explode(F.lit(list(zooms))), "selected": F.col("code_commune").eqNullSafe(selected)})
+        .groupBy("zoom", *named(cell_x=f"floor({x} / {CELL_PIXELS})", cell_y=f"floor({y} / {CELL_PIXELS})"), "selected")
         .agg(
-            size.alias("nb_cities"),
-            F.avg("longitude").alias("longitude"),
-            F.avg("latitude").alias("latitude"),
-            F.when(size == 1, F.min("code_commune")).alias("code_commune"),
-            F.when(size > 1, radius).alias("radius"),
+            *named(
+                nb_cities="count(*)",
+                longitude="avg(longitude)",
+                latitude="avg(latitude)",
+                code_commune=only_if("count(*) = 1", "min(code_commune)"),
+                radius=only_if("count(*) > 1", radius),
+            )
         )
     )
 
 
-def extents(cities: DataFrame) -> DataFrame:
-    """The box framing the cities of each department and of the country; mainland ones only, if there are any."""
-    on_mainland = F.col("latitude").between(*MAINLAND_LATITUDE) & F.col("longitude").between(*MAINLAND_LONGITUDE)
+def _box(framed: str, mainland: str) -> str:
+    edges = {
+        f"{extreme}_{axis}": f"{extreme}({only_if(framed, axis)})"
+        for axis in ("latitude", "longitude")
+        for extreme in ("min", "max")
+    }
+    return struct(mainland=mainland, nb_points=f"count_if({framed})", **edges)
 
-    def box(framed: Column, mainland: bool) -> Column:
-        edges = (
-            extreme(F.when(framed, F.col(axis))).alias(f"{side}_{axis}")
-            for axis in ("latitude", "longitude")
-            for side, extreme in (("min", F.min), ("max", F.max))
-        )
-        return F.struct(F.lit(mainland).alias("mainland"), F.count_if(framed).alias("nb_points"), *edges)
 
-    frame = F.when(F.bool_or(on_mainland), box(on_mainland, True)).otherwise(box(has_position(), False)).alias("frame")
-    departments = cities.where(F.col("code_departement").isNotNull()).groupBy("code_departement").agg(frame)
-    country = cities.agg(F.lit(None).cast("string").alias("code_departement"), frame)
+def extents(cities: DataFrame) -> DataFrame:
+    """The box framing the cities of each department and of the country; mainland ones only, if there are any."""
+    frame = f"if(bool_or({ON_MAINLAND}), {_box(ON_MAINLAND, 'true')}, {_box(HAS_POSITION, 'false')})"
+    departments = cities.where("code_departement IS NOT NULL").groupBy("code_departement").agg(*named(frame=frame))
+    country = cities.agg(*named(code_departement="string(NULL)", frame=frame))
     scopes = labelled_union("scope", {"department": departments, "country": country})
     return scopes.select("scope", "code_departement", "frame.*")
 
 
 def legend_bands(scored: DataFrame) -> DataFrame:
     """The legend class of each scored city on every layer, given as the lower bound of the class."""
-    under_65 = as_decimal(F.col("pct_moins25")) + as_decimal(F.col("pct_25_64"))
     return scored.select(
         "code_commune",
-        band_floor(F.col("score"), SCORE_BANDS).alias("score_band"),
-        band_floor(F.col("prix_m2_median"), PRICE_BANDS).alias("price_band"),
-        band_floor(F.col("prix_m2_median"), MARKER_BANDS).alias("marker_band"),
-        band_floor(under_65, ACTIVE_BANDS).alias("active_band"),
+        *named(
+            score_band=band_floor("score", SCORE_BANDS),
+            price_band=band_floor("prix_m2_median", PRICE_BANDS),
+            marker_band=band_floor("prix_m2_median", MARKER_BANDS),
+            active_band=band_floor(f"{as_decimal('pct_moins25')} + {as_decimal('pct_25_64')}", ACTIVE_BANDS),
+        ),
     )
 
 
 def chart_indicators(scored: DataFrame) -> DataFrame:
     """One row per scored city and charted value: age shares, amenity counts and sub-scores out of 100."""
     charts = {
-        "ages": {name: F.when(F.col(name) > 0, F.col(name)) for name in AGE_SHARES},
-        "amenities": {name: F.zeroifnull(name) for name in AMENITY_COUNTS},
-        "radar": {name: F.zeroifnull(nearest_whole(F.col(name) * 100)) for name in SUB_SCORES},
+        "ages": {name: only_if(f"{name} > 0", name) for name in AGE_SHARES},
+        "amenities": {name: f"coalesce({name}, 0)" for name in AMENITY_COUNTS},
+        "radar": {name: nearest_whole(f"coalesce({name}, 0) * 100") for name in SUB_SCORES},
     }
     points = (
-        F.struct(F.lit(name), F.lit(chart), value.cast("double"))
+        struct(indicator=literal(name), chart=literal(chart), indicator_value=f"double({value})")
         for chart, values in charts.items()
         for name, value in values.items()
     )
-    long = scored.select("code_commune", F.inline(F.array(*points)).alias("indicator", "chart", "indicator_value"))
-    return long.where(F.col("indicator_value").isNotNull())
+    return scored.selectExpr("code_commune", f"inline({call('array', points)})").where("indicator_value IS NOT NULL")

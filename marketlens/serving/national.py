@@ -3,43 +3,44 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marketlens.functions.aggregates import dominant_label, weighted_mean, weighted_mean_of_known
 from marketlens.functions.ladders import AFFORDABILITY, EQUIPMENT, RAIL
+from marketlens.functions.sql import literal, named
 from marketlens.gold.demographics import AGE_SHARES
 from marketlens.operators.frames import labelled_union
 from marketlens.serving.profiles import AMENITY_COUNTS, MONTHLY_POINT, YEARLY_POINT, series
 
 COUNTRY_CODE = "FR"
-SALES_WEIGHT, PEOPLE_WEIGHT = "nb_transactions", "population"
+SALES, PEOPLE = "nb_transactions", "population"
 MARKET_FIGURES = ("prix_m2_median", "prix_m2_mean", "surface_median")
 
 
 def headline(profiles: DataFrame) -> DataFrame:
     """The whole country in one row, shaped like a city: totals, weighted means and dominant classes."""
-    sales = F.col(SALES_WEIGHT)
     return profiles.agg(
-        F.lit(COUNTRY_CODE).alias("code_commune"),
-        F.max("year").alias("year"),
-        F.sum("population").alias("population"),
-        F.max("insee_ref_year").alias("insee_ref_year"),
-        weighted_mean("revenu_median", PEOPLE_WEIGHT, 0).alias("revenu_median"),
-        F.max("revenu_ref_year").alias("revenu_ref_year"),
-        *(weighted_mean(name, PEOPLE_WEIGHT, 1).alias(name) for name in ("affordability_years", "m2_par_an")),
-        dominant_label("affordability_class", AFFORDABILITY, sales).alias("affordability_class"),
-        *(weighted_mean(name, SALES_WEIGHT, 1).alias(name) for name in MARKET_FIGURES),
-        *(F.sum(name).alias(name) for name in ("nb_transactions", "nb_gares")),
-        dominant_label("desserte_class", RAIL, sales).alias("desserte_class"),
-        dominant_label("niveau_equipement", EQUIPMENT, sales).alias("niveau_equipement"),
-        *(F.sum(name).alias(name) for name in ("nb_total_equipements", *AMENITY_COUNTS)),
-        *(weighted_mean(name, PEOPLE_WEIGHT, 1).alias(name) for name in AGE_SHARES),
+        *named(
+            code_commune=literal(COUNTRY_CODE),
+            year="max(year)",
+            population="sum(population)",
+            insee_ref_year="max(insee_ref_year)",
+            revenu_median=weighted_mean("revenu_median", PEOPLE, 0),
+            revenu_ref_year="max(revenu_ref_year)",
+            **{name: weighted_mean(name, PEOPLE, 1) for name in ("affordability_years", "m2_par_an")},
+            affordability_class=dominant_label("affordability_class", AFFORDABILITY, SALES),
+            **{name: weighted_mean(name, SALES, 1) for name in MARKET_FIGURES},
+            **{name: f"sum({name})" for name in ("nb_transactions", "nb_gares")},
+            desserte_class=dominant_label("desserte_class", RAIL, SALES),
+            niveau_equipement=dominant_label("niveau_equipement", EQUIPMENT, SALES),
+            **{name: f"sum({name})" for name in ("nb_total_equipements", *AMENITY_COUNTS)},
+            **{name: weighted_mean(name, PEOPLE, 1) for name in AGE_SHARES},
+        )
     )
 
 
 def _weighted_by_sales(rows: DataFrame, keys: Sequence[str], figures: Sequence[str]) -> DataFrame:
-    means = (weighted_mean(name, SALES_WEIGHT, 1).alias(name) for name in figures)
-    return rows.groupBy(*keys).agg(*means, F.sum(SALES_WEIGHT).alias(SALES_WEIGHT))
+    means = {name: weighted_mean(name, SALES, 1) for name in figures}
+    return rows.groupBy(*keys).agg(*named(**means, nb_transactions=f"sum({SALES})"))
 
 
 def by_year(metrics: DataFrame) -> DataFrame:
@@ -52,15 +53,15 @@ def by_month(trend: DataFrame) -> DataFrame:
 
 def by_type(prices: DataFrame) -> DataFrame:
     types = _weighted_by_sales(prices, ["type_local"], ["prix_m2_median", "surface_median"])
-    return types.select(F.lit(COUNTRY_CODE).alias("code_commune"), "*")
+    return types.select(*named(code_commune=literal(COUNTRY_CODE)), "*")
 
 
 def detail(profiles: DataFrame, metrics: DataFrame, trend: DataFrame) -> DataFrame:
     """The country's detail document: its headline with the yearly and monthly series nested in order."""
     return headline(profiles).withColumns(
         {
-            "metrics_by_year": by_year(metrics).agg(series(YEARLY_POINT)).scalar(),
-            "trend": by_month(trend).agg(series(MONTHLY_POINT)).scalar(),
+            "metrics_by_year": by_year(metrics).selectExpr(series(YEARLY_POINT)).scalar(),
+            "trend": by_month(trend).selectExpr(series(MONTHLY_POINT)).scalar(),
         }
     )
 
@@ -68,12 +69,12 @@ def detail(profiles: DataFrame, metrics: DataFrame, trend: DataFrame) -> DataFra
 def regional_means(profiles: DataFrame) -> DataFrame:
     """Weighted means per region and for the country, in which a missing value carries no weight."""
     by_people = ("revenu_median", "affordability_years", "pct_moins25")
-    figures = [
-        F.count("*").alias("nb_cities"),
-        F.coalesce(F.sum(SALES_WEIGHT), F.lit(0)).alias(SALES_WEIGHT),
-        weighted_mean_of_known("prix_m2_median", SALES_WEIGHT).alias("prix_m2_median"),
-        *(weighted_mean_of_known(name, PEOPLE_WEIGHT).alias(name) for name in by_people),
-    ]
+    figures = named(
+        nb_cities="count(*)",
+        nb_transactions=f"coalesce(sum({SALES}), 0)",
+        prix_m2_median=weighted_mean_of_known("prix_m2_median", SALES),
+        **{name: weighted_mean_of_known(name, PEOPLE) for name in by_people},
+    )
     regions = profiles.groupBy("region").agg(*figures)
-    country = profiles.agg(F.lit(None).cast("string").alias("region"), *figures)
+    country = profiles.agg(*named(region="string(NULL)"), *figures)
     return labelled_union("scope", {"region": regions, "country": country})

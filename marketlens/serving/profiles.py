@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from marketlens.functions.sql import named, struct
 from marketlens.gold.demographics import AGE_SHARES
-from marketlens.operators.ranking import latest_year
+from marketlens.operators.joins import join_in_place
+from marketlens.operators.ranking import first_per_key, latest_year
 
+CITY = ["code_commune"]
+PERIOD = ("period_start", "period_end")
 RAIL_COLUMNS = ("nb_gares", "distance_gare_km", "gare_proche_nom", "desserte_class")
 AMENITY_COUNTS = ("nb_sante", "nb_commerces", "nb_enseignement", "nb_supermarche")
 YEARLY_POINT = ("year", "prix_m2_median", "prix_m2_mean", "surface_median", "nb_transactions")
@@ -16,41 +19,38 @@ MONTHLY_POINT = ("year", "month", "prix_m2_median", "nb_transactions")
 
 def headlines(metrics: DataFrame, key: str = "code_commune") -> DataFrame:
     """The latest year of each city or district, which differs from one to another."""
-    return latest_year(metrics, key).drop("period_start", "period_end")
+    return first_per_key(metrics.drop(*PERIOD), [key], ["year DESC"])
 
 
 def city_profiles(metrics: DataFrame, transport: DataFrame, services: DataFrame, ages: DataFrame) -> DataFrame:
     """Each city's latest market year with its rail access, amenities and age structure, null where unknown."""
-    rail = transport.select("code_commune", *RAIL_COLUMNS)
-    amenities = services.select(
-        "code_commune", "niveau_equipement", F.col("nb_total").alias("nb_total_equipements"), *AMENITY_COUNTS
-    )
-    age_structure = latest_year(ages, "code_commune").select("code_commune", *AGE_SHARES)
-    return (
-        headlines(metrics)
-        .join(rail, "code_commune", "left")
-        .join(amenities, "code_commune", "left")
-        .join(age_structure, "code_commune", "left")
-    )
+    profiles = headlines(metrics)
+    for surroundings in (
+        transport.selectExpr(*CITY, *RAIL_COLUMNS),
+        services.selectExpr(*CITY, "niveau_equipement", "nb_total AS nb_total_equipements", *AMENITY_COUNTS),
+        latest_year(ages, "code_commune").selectExpr(*CITY, *AGE_SHARES),
+    ):
+        profiles = join_in_place(profiles, surroundings, CITY)
+    return profiles
 
 
-def series(point: Sequence[str]) -> Column:
+def series(point: Sequence[str]) -> str:
     """Aggregate rows into a list in the order of its leading fields. Its length is bounded by the calendar."""
-    return F.sort_array(F.collect_list(F.struct(*point)))
+    return f"sort_array(collect_list({struct(*point)}))"
 
 
 def city_details(profiles: DataFrame, metrics: DataFrame, trend: DataFrame) -> DataFrame:
     """Each profile with the city's yearly history and monthly trend nested in order."""
-    years = metrics.groupBy("code_commune").agg(series(YEARLY_POINT).alias("metrics_by_year"))
-    months = trend.groupBy("code_commune").agg(series(MONTHLY_POINT).alias("trend"))
-    return profiles.join(years, "code_commune").join(months, "code_commune")
+    years = metrics.groupBy(*CITY).agg(*named(metrics_by_year=series(YEARLY_POINT)))
+    months = trend.groupBy(*CITY).agg(*named(trend=series(MONTHLY_POINT)))
+    return join_in_place(join_in_place(profiles, years, CITY), months, CITY)
 
 
 def district_details(metrics: DataFrame) -> DataFrame:
     """Each district's latest figures with its yearly price and affordability history nested in order."""
-    figures = metrics.drop("code_arrondissement", "period_start", "period_end").columns
+    figures = struct(*metrics.drop("code_arrondissement", *PERIOD).columns)
+    history = series((*YEARLY_POINT, "affordability_years", "affordability_class"))
     districts = metrics.groupBy("code_arrondissement").agg(
-        F.max_by(F.struct(*figures), "year").alias("latest"),
-        series((*YEARLY_POINT, "affordability_years", "affordability_class")).alias("metrics_by_year"),
+        *named(latest=f"max_by({figures}, year)", metrics_by_year=history)
     )
     return districts.select("code_arrondissement", "latest.*", "metrics_by_year")

@@ -11,6 +11,11 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Department '01' stays text also in a table that has no declared schema.
+    "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
+    # A refresh generates several hundred classes; by default Spark keeps a hundred, per class loader.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -18,8 +23,17 @@ SETTINGS = {
 }
 
 
+def local_settings(cores: int) -> dict[str, str]:
+    """For one machine: a shuffle partition per core, and no Spark jobs just to list folders of its own disk."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    }
+
+
 def build_session(name: str = "marketlens", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. No result depends on these settings; they only tune the runs."""
+    """Start or reuse a session. The library gives the same results in any other session, only more slowly."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 

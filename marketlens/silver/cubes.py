@@ -6,84 +6,75 @@ latest `ingested_at`, then the greatest `doc_id`, then the last position in the
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from marketlens.catalog import AGE_SEX, FACILITIES, INCOME, POPULATION
 from marketlens.functions.codes import commune_code, geo_commune_code, is_communal_geo, is_district
-from marketlens.functions.parsing import finite
+from marketlens.functions.parsing import is_finite
 from marketlens.functions.rounding import whole_number
+from marketlens.functions.sql import exprs, named, one_of, only_if, struct
 from marketlens.operators.ordered import OrderedScan, running_max
 from marketlens.operators.ranking import first_per_key, least_per_key
+from marketlens.sources.schemas import OBSERVED_VALUES
 
 DELIVERY_ORDER = ("ingested_at", "doc_id", "position")
+VINTAGE = "try_cast(year AS int) AS year"
 
 # Codes of the statistical office: all modalities together, the sexes, the disjoint age bands,
-# the median income in euros per year, and the facility domains.
+# the median income in euros per year, the facility domains and the start of a single facility type.
 TOTAL = "_T"
 WOMEN, MEN = "F", "M"
 AGE_BANDS = ("Y_LT15", "Y15T24", "Y25T39", "Y40T54", "Y55T64", "Y65T79", "Y_GE80")
 MEDIAN_INCOME, EUROS_PER_YEAR = "MED_SL", "EUR_YR"
 FACILITY_DOMAINS = ("A", "B", "C", "D", "E", "F", "G")
+LEAF_FACILITY_TYPE = "^[A-G][0-9]"
 
 
-def communal_cells(documents: DataFrame, dimensions: Sequence[str], wanted: Column) -> DataFrame:
-    """One row per `wanted` observation about a commune or district, with its delivery order.
+def communal_cells(documents: DataFrame, dimensions: Sequence[str], *conditions: str) -> DataFrame:
+    """One row per observation about a commune or district that meets the conditions, with its delivery order.
 
     Each field is taken as a list of its own, so that Parquet reads only the dimensions named.
     """
-    lists = {name: F.col(f"observations.dimensions.{name}") for name in ("geo", *dimensions)}
-    lists["value"] = F.col("observations.measures.obs_value_niveau.value")
-    exploded = documents.withColumns({f"all_{name}": values for name, values in lists.items()}).select(
-        "*", F.posexplode("all_geo").alias("position", "geo")
-    )
-    cells = exploded.withColumns({name: F.get(f"all_{name}", "position") for name in (*dimensions, "value")})
-    return cells.where(wanted & is_communal_geo(F.col("geo"))).select(
-        geo_commune_code(F.col("geo")).alias("code_insee"),
-        F.col("year").try_cast("int").alias("year"),
-        *dimensions,
-        "value",
-        *DELIVERY_ORDER,
+    lists = {name: f"observations.dimensions.{name}" for name in ("geo", *dimensions)} | {"value": OBSERVED_VALUES}
+    fields = (*dimensions, "value")
+    return (
+        documents.selectExpr(VINTAGE, "ingested_at", "doc_id", *(f"{lists[name]} AS all_{name}" for name in lists))
+        .selectExpr("*", "posexplode(all_geo) AS (position, geo)")
+        .withColumns(exprs(**{name: f"get(all_{name}, position)" for name in fields}))
+        .where(" AND ".join([*conditions, is_communal_geo("geo")]))
+        .selectExpr(f"{geo_commune_code('geo')} AS code_insee", "year", *fields, *DELIVERY_ORDER)
     )
 
 
 def last_delivered(cells: DataFrame, key: Sequence[str]) -> DataFrame:
-    return first_per_key(cells, key, [F.desc(name) for name in DELIVERY_ORDER])
-
-
-def _has_value() -> Column:
-    return finite(F.col("value")).isNotNull()
+    return first_per_key(cells, key, [f"{name} DESC" for name in DELIVERY_ORDER])
 
 
 def _population_totals(documents: DataFrame) -> DataFrame:
-    cells = communal_cells(documents, ["sex", "age"], (F.col("age") == TOTAL) & (F.col("sex") == TOTAL))
-    return cells.select(*POPULATION.key, whole_number(F.col("value")).alias("population"), *DELIVERY_ORDER)
+    cells = communal_cells(documents, ["sex", "age"], one_of("age", [TOTAL]), one_of("sex", [TOTAL]))
+    return cells.selectExpr(*POPULATION.key, f"{whole_number('value')} AS population", *DELIVERY_ORDER)
 
 
 def commune_directory(communes: DataFrame) -> DataFrame:
     """One name, department and region per normalised code of a list of communes."""
-    entries = communes.dropna(subset="code").select(
-        commune_code(F.col("code")).alias("code_insee"),
-        F.col("nom").alias("nom_commune"),
-        "code_departement",
-        "code_region",
+    entries = communes.where("code IS NOT NULL").selectExpr(
+        f"{commune_code('code')} AS code_insee", "nom AS nom_commune", "code_departement", "code_region"
     )
     return least_per_key(entries, "code_insee")
 
 
 def listed_communes(documents: DataFrame) -> DataFrame:
     """The communes that documents say they cover, with the document's vintage."""
-    return documents.select(F.col("year").try_cast("int").alias("year"), F.inline("communes"))
+    return documents.selectExpr(VINTAGE, "inline(communes)")
 
 
 def embedded_directory(documents: DataFrame, communes: DataFrame) -> DataFrame:
     """The directory rebuilt from the documents' own lists, and how it compares with the official one."""
-    official = communes.select(commune_code(F.col("code")).alias("code_insee"), F.lit(True).alias("official"))
+    official = communes.select(*named(code_insee=commune_code("code"), official="true")).distinct()
     rebuilt = commune_directory(listed_communes(documents))
-    return rebuilt.join(official.distinct(), "code_insee", "left").select(
+    return rebuilt.join(official, "code_insee", "left").select(
         *rebuilt.columns,
-        F.when(is_district(F.col("code_insee")), "ARM").otherwise("COM").alias("geo_kind"),
-        F.col("official").isNotNull().alias("in_official_list"),
+        *named(geo_kind=f"if({is_district('code_insee')}, 'ARM', 'COM')", in_official_list="official IS NOT NULL"),
     )
 
 
@@ -94,56 +85,53 @@ def population(documents: DataFrame, communes: DataFrame) -> DataFrame:
     """
     directory = commune_directory(listed_communes(documents) if communes.isEmpty() else communes)
     totals = last_delivered(_population_totals(documents), POPULATION.key)
-    return totals.join(directory, "code_insee").select(*POPULATION.columns)
+    return totals.join(directory, "code_insee").selectExpr(*POPULATION.columns)
 
 
 def age_sex(documents: DataFrame) -> DataFrame:
     """Inhabitants per commune, vintage, sex and age band. Overlapping age groups are left out."""
-    wanted = F.col("age").isin(*AGE_BANDS) & F.col("sex").isin(WOMEN, MEN, TOTAL)
-    cells = communal_cells(documents, ["sex", "age"], wanted).withColumnRenamed("age", "age_band")
-    return last_delivered(cells, AGE_SEX.key).select(*AGE_SEX.key, whole_number(F.col("value")).alias("population"))
+    cells = communal_cells(documents, ["sex", "age"], one_of("age", AGE_BANDS), one_of("sex", [WOMEN, MEN, TOTAL]))
+    latest = last_delivered(cells.withColumnRenamed("age", "age_band"), AGE_SEX.key)
+    return latest.selectExpr(*AGE_SEX.key, f"{whole_number('value')} AS population")
 
 
 def income(documents: DataFrame) -> DataFrame:
     """Median yearly income per commune and vintage, with the department the documents list it in."""
-    wanted = (F.col("filosofi_measure") == MEDIAN_INCOME) & (F.col("unit_measure") == EUROS_PER_YEAR) & _has_value()
-    medians = last_delivered(communal_cells(documents, ["filosofi_measure", "unit_measure"], wanted), INCOME.key)
+    wanted = one_of("filosofi_measure", [MEDIAN_INCOME]), one_of("unit_measure", [EUROS_PER_YEAR]), is_finite("value")
+    medians = last_delivered(communal_cells(documents, ["filosofi_measure", "unit_measure"], *wanted), INCOME.key)
     departments = (
         listed_communes(documents)
-        .groupBy(commune_code(F.col("code")).alias("code_insee"), "year")
-        .agg(F.min("code_departement").alias("code_departement"))
-    )
-    return medians.join(departments, list(INCOME.key), "left").select(
-        *INCOME.key, "code_departement", F.round("value", 2).alias("revenu_median")
+        .groupBy(*named(code_insee=commune_code("code")), "year")
+        .agg(*named(code_departement="min(code_departement)"))
     )
+    placed = medians.join(departments, list(INCOME.key), "left")
+    return placed.selectExpr(*INCOME.key, "code_departement", "round(value, 2) AS revenu_median")
 
 
 def delivered_facilities(documents: DataFrame) -> DataFrame:
     """Facility counts per commune, vintage and leaf type, each with the delivery it comes from."""
-    is_leaf_type = F.col("facility_type").rlike(r"\A[A-G][0-9]")
-    wanted = F.col("facility_dom").isin(*FACILITY_DOMAINS) & _has_value() & is_leaf_type
-    cells = communal_cells(documents, ["facility_dom", "facility_type"], wanted)
-    return last_delivered(cells, FACILITIES.key).select(
-        *FACILITIES.key, whole_number(F.col("value")).alias("nb"), "doc_id", "ingested_at"
-    )
+    wanted = one_of("facility_dom", FACILITY_DOMAINS), is_finite("value"), f"facility_type RLIKE '{LEAF_FACILITY_TYPE}'"
+    latest = last_delivered(communal_cells(documents, ["facility_dom", "facility_type"], *wanted), FACILITIES.key)
+    return latest.selectExpr(*FACILITIES.key, f"{whole_number('value')} AS nb", "doc_id", "ingested_at")
 
 
 def facilities(documents: DataFrame) -> DataFrame:
-    return delivered_facilities(documents).select(*FACILITIES.columns)
+    return delivered_facilities(documents).drop("doc_id", "ingested_at")
 
 
 def population_revisions(documents: DataFrame) -> DataFrame:
     """The census totals that changed from one delivery to the next, with how often and when last."""
-    deliveries = _population_totals(documents).dropna(subset="population")
-    delivery = F.struct(*DELIVERY_ORDER, "population")
+    deliveries = _population_totals(documents).where("population IS NOT NULL")
+    delivery, is_change = struct(*DELIVERY_ORDER, "population"), "population != previous.population"
     scan = OrderedScan.of(deliveries, POPULATION.key, DELIVERY_ORDER)
     history = scan.add(previous=running_max(delivery).before_row()).rows()
-    is_change = F.col("population") != F.col("previous.population")
     totals = history.groupBy(*POPULATION.key).agg(
-        F.count("*").alias("nb_deliveries"),
-        F.min(delivery)["population"].alias("first_population"),
-        F.max(delivery)["population"].alias("last_population"),
-        F.count_if(is_change).alias("nb_changes"),
-        F.max(F.when(is_change, F.col("ingested_at"))).alias("last_changed_at"),
+        *named(
+            nb_deliveries="count(*)",
+            first_population=f"min({delivery}).population",
+            last_population=f"max({delivery}).population",
+            nb_changes=f"count_if({is_change})",
+            last_changed_at=f"max({only_if(is_change, 'ingested_at')})",
+        )
     )
-    return totals.where(F.col("nb_changes") > 0)
+    return totals.where("nb_changes > 0")

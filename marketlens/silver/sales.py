@@ -6,13 +6,14 @@ price per square metre is only meaningful when it covers exactly one dwelling.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from marketlens.catalog import SALES
 from marketlens.functions.codes import commune_code
 from marketlens.functions.parsing import blank_to_null, iso_date, plain_decimal, small_count
-from marketlens.operators.repeats import with_repeat_flag
+from marketlens.functions.sql import case, exprs, named, one_of, only_if, struct
+from marketlens.operators.frames import union_all
+from marketlens.operators.joins import salted_join
 
 # What counts as the sale of a dwelling, and the bounds within which its figures are plausible.
 SALE_NATURE = "Vente"
@@ -20,85 +21,84 @@ HOUSE, FLAT = "Maison", "Appartement"
 MIN_SURFACE_EXCLUDED = 9
 MIN_PRICE_M2, MAX_PRICE_M2 = 500, 20_000
 
-KEPT = "kept"
-EXACT_AMOUNT = "decimal(33,16)"
+IS_SALE = one_of("nature_mutation", [SALE_NATURE])
+IS_HOUSE = one_of("type_local", [HOUSE])
+IS_DWELLING_SALE = f"({IS_SALE} AND {one_of('type_local', [HOUSE, FLAT])})"
 
+# How the text columns of a raw row are read.
+PARSED_COLUMNS = {
+    **{name: blank_to_null(name) for name in ("id_mutation", "id_parcelle", "code_departement", "nom_commune")},
+    **{name: plain_decimal(name) for name in ("surface_reelle_bati", "valeur_fonciere", "longitude", "latitude")},
+    "date_mutation": iso_date("date_mutation"),
+    "code_commune": commune_code(blank_to_null("code_commune")),
+    "nombre_pieces_principales": small_count("nombre_pieces_principales"),
+}
 
-def _is_sale() -> Column:
-    return F.col("nature_mutation") == SALE_NATURE
 
-
-def is_dwelling_sale() -> Column:
-    return _is_sale() & F.col("type_local").isin(HOUSE, FLAT)
-
-
-def price_per_m2(value: Column, surface: Column) -> Column:
+def price_per_m2(value: str, surface: str) -> str:
     """The exact quotient of two amounts, rounded half up to cents.
 
     Floating point decides every row except the few that land next to half a cent; only those pay
     for decimal arithmetic.
     """
-    cents = F.try_divide(value * 100, surface)
-    exact_value, exact_surface = value.try_cast(EXACT_AMOUNT), surface.try_cast(EXACT_AMOUNT)
-    exact_cents = F.call_function("div", exact_value * 200 + exact_surface, exact_surface * 2)
-    is_close_call = (F.abs(cents - F.rint(cents)).between(0.499999, 0.5)) & (surface >= 1)
-    return F.coalesce(F.when(is_close_call, exact_cents.cast("double")), F.rint(cents)) / 100
-
-
-def _parsed_columns() -> dict[str, Column]:
-    """How the text columns of a raw row are read."""
-    return {
-        **{name: blank_to_null(F.col(name)) for name in ("id_mutation", "code_departement", "nom_commune")},
-        **{
-            name: plain_decimal(F.col(name))
-            for name in ("surface_reelle_bati", "valeur_fonciere", "longitude", "latitude")
-        },
-        "date_mutation": iso_date(F.col("date_mutation")),
-        "code_commune": commune_code(blank_to_null(F.col("code_commune"))),
-        "nombre_pieces_principales": small_count(F.col("nombre_pieces_principales")),
-    }
+    cents = f"try_divide({value} * 100, {surface})"
+    exact_value, exact_surface = (f"try_cast({amount} AS decimal(33, 16))" for amount in (value, surface))
+    exact_cents = f"double(({exact_value} * 200 + {exact_surface}) div ({exact_surface} * 2))"
+    is_close_call = f"abs({cents} % 1 - 0.5) < 1e-6 AND {surface} >= 1"
+    return f"(coalesce({only_if(is_close_call, exact_cents)}, rint({cents})) / 100)"
 
 
 def dwelling_rows(transactions: DataFrame) -> DataFrame:
     """The rows that sell a house or a flat, parsed and priced but not yet judged."""
-    parsed = transactions.where(is_dwelling_sale()).withColumns(_parsed_columns())
-    return parsed.withColumns(
+    price = price_per_m2("valeur_fonciere", "surface_reelle_bati")
+    parsed = transactions.where(IS_DWELLING_SALE).withColumns(exprs(**PARSED_COLUMNS))
+    return parsed.withColumns(exprs(year="year(date_mutation)", month="month(date_mutation)", prix_m2=price))
+
+
+def _broken_bound(value: str, surface: str, price: str) -> str:
+    """The first plausibility bound that a dwelling breaks, null if none."""
+    return case(
         {
-            "year": F.year("date_mutation"),
-            "month": F.month("date_mutation"),
-            "prix_m2": price_per_m2(F.col("valeur_fonciere"), F.col("surface_reelle_bati")),
+            f"{surface} IS NULL OR {surface} <= {MIN_SURFACE_EXCLUDED}": "'bad_surface'",
+            f"{value} IS NULL OR {value} <= 0": "'bad_value'",
+            f"{price} < {MIN_PRICE_M2}": "'price_too_low'",
+            f"{price} > {MAX_PRICE_M2}": "'price_too_high'",
         }
     )
 
 
-def _broken_bound(value: Column, surface: Column, price: Column) -> Column:
-    """The first plausibility bound that a dwelling breaks, null if none."""
+def _per_transaction(transactions: DataFrame, columns: Sequence[str], pick: str, **totals: str) -> DataFrame:
+    """One dwelling row of each transaction, chosen by the aggregate `pick`, and whether the sale `is_clean`.
+
+    This is an aggregation rather than a window count, so a transaction with millions of rows
+    shrinks to one row per task before the shuffle. The columns travel as one struct, so every use
+    of the result within a plan shares that shuffle.
+    """
+    is_plausible = f"{_broken_bound('valeur_fonciere', 'surface_reelle_bati', 'prix_m2')} IS NULL"
+    dwelling = struct(*(name for name in columns if name != "id_mutation"), is_plausible=is_plausible)
+    unpacked = (name if name == "id_mutation" else f"dwelling.{name}" for name in columns)
     return (
-        F.when(surface.isNull() | (surface <= MIN_SURFACE_EXCLUDED), "bad_surface")
-        .when(value.isNull() | (value <= 0), "bad_value")
-        .when(price < MIN_PRICE_M2, "price_too_low")
-        .when(price > MAX_PRICE_M2, "price_too_high")
+        dwelling_rows(transactions)
+        .withColumns(exprs(dwelling=dwelling))
+        .groupBy("id_mutation")
+        .agg(*named(nb_dwellings="count(*)", dwelling=pick, **totals))
+        .selectExpr(*unpacked, *totals, "nb_dwellings = 1 AND dwelling.is_plausible AS is_clean")
     )
 
 
 def judged_transactions(transactions: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per transaction with a dwelling: `columns` of one dwelling row, and whether it `is_clean`.
+    """Per transaction with a dwelling, whether it `is_clean`, with the `columns` of any of its dwellings."""
+    return _per_transaction(transactions, columns, "first(dwelling)")
 
-    This is an aggregation rather than a window count, so a transaction with millions of rows
-    shrinks to one row per task before the shuffle. Which row is picked only matters when it is
-    the only one. The columns travel as one struct, so every use of the result shares the shuffle.
+
+def delivered_transactions(transactions: DataFrame) -> DataFrame:
+    """Per transaction with a dwelling, whether it `is_clean` and the time of its `last_delivery`.
+
+    The other columns are those of the dwelling delivered first, the only one that can have been published.
     """
-    bound = _broken_bound(F.col("valeur_fonciere"), F.col("surface_reelle_bati"), F.col("prix_m2"))
-    carried = [name for name in columns if name != "id_mutation"]
-    dwelling = F.struct(*carried, bound.isNull().alias("is_plausible"))
-    grouped = (
-        dwelling_rows(transactions)
-        .select("id_mutation", dwelling.alias("dwelling"))
-        .groupBy("id_mutation")
-        .agg(F.count("*").alias("nb_dwellings"), F.first("dwelling").alias("dwelling"))
+    return _per_transaction(
+        transactions, SALES.columns, "min_by(dwelling, ingested_at)", last_delivery="max(ingested_at)"
     )
-    is_clean = (F.col("nb_dwellings") == 1) & F.col("dwelling.is_plausible")
-    return grouped.select("id_mutation", "dwelling.*", is_clean.alias("is_clean")).selectExpr(*columns, "is_clean")
 
 
 def clean_sales(transactions: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -108,47 +108,49 @@ def clean_sales(transactions: DataFrame, columns: Sequence[str] | None = None) -
 
 def removed_rows(transactions: DataFrame) -> DataFrame:
     """Every raw row that cleaning removes, unchanged, with the first rule it breaks as `outcome`."""
-    other_rows = transactions.where(~is_dwelling_sale().eqNullSafe(True)).withColumn(
-        "outcome", F.when(_is_sale(), "not_a_dwelling").otherwise("not_a_sale")
+    other_rows = transactions.where(f"{IS_DWELLING_SALE} IS NOT TRUE").withColumns(
+        exprs(outcome=f"if({IS_SALE}, 'not_a_dwelling', 'not_a_sale')")
+    )
+    dwellings = transactions.where(IS_DWELLING_SALE)
+    repeated = dwellings.groupBy("id_mutation").count().where("count > 1")
+    bound = _broken_bound("value", "surface", price_per_m2("value", "surface"))
+    rejected = (
+        salted_join(dwellings, repeated, ["id_mutation"], "left")
+        .withColumns(exprs(value=plain_decimal("valeur_fonciere"), surface=plain_decimal("surface_reelle_bati")))
+        # Spark would expand a filter on a plain column into one parse per mention; a generator evaluates it once.
+        .selectExpr(*transactions.columns, f"explode(array(if(count > 1, 'several_dwellings', {bound}))) AS outcome")
     )
-    value, surface = F.col("_value"), F.col("_surface")
-    bound = _broken_bound(value, surface, price_per_m2(value, surface))
-    outcome = F.when(F.col("_repeated"), "several_dwellings").otherwise(bound)
-    amounts = {"_value": plain_decimal(F.col("valeur_fonciere")), "_surface": plain_decimal(F.col("surface_reelle_bati"))}
-    dwellings = with_repeat_flag(transactions.where(is_dwelling_sale()), "id_mutation", "_repeated").withColumns(amounts)
-    # Unlike a filter, which Spark would expand into one parse per mention, this evaluates `outcome` once.
-    rejected = dwellings.select(*transactions.columns, F.explode(F.array(outcome)).alias("outcome"))
-    return other_rows.unionByName(rejected.dropna(subset="outcome"))
+    return other_rows.unionByName(rejected.where("outcome IS NOT NULL"))
 
 
 def cleaning_funnel(transactions: DataFrame, removed: DataFrame) -> DataFrame:
     """Rows per source file and outcome. What was not removed was kept."""
     source_file = ("file_year", "file_departement")
-    lost = removed.groupBy(*source_file, "outcome").agg(F.count("*").alias("nb_rows"))
-    read = transactions.groupBy(*source_file).agg(F.lit(KEPT).alias("outcome"), F.count("*").alias("nb_rows"))
-    deducted = lost.withColumns({"outcome": F.lit(KEPT), "nb_rows": -F.col("nb_rows")})
-    entries = lost.unionByName(read).unionByName(deducted)
-    return entries.groupBy(*source_file, "outcome").agg(F.sum("nb_rows").alias("nb_rows")).where("nb_rows > 0")
+    read = transactions.selectExpr(*source_file, "'kept' AS outcome", "1 AS nb_rows")
+    moved = removed.selectExpr(*source_file, "stack(2, outcome, 1, 'kept', -1) AS (outcome, nb_rows)")
+    totals = union_all([read, moved]).groupBy(*source_file, "outcome").agg(*named(nb_rows="sum(nb_rows)"))
+    return totals.where("nb_rows > 0")
 
 
 def multi_unit_prices(transactions: DataFrame) -> DataFrame:
     """Price per square metre of the transactions with several distinct dwellings, over their summed surface."""
-    surface = F.col("surface_reelle_bati")
     dwellings = (
         dwelling_rows(transactions)
-        .groupBy("id_mutation", blank_to_null(F.col("id_parcelle")), "type_local", surface, "nombre_pieces_principales")
-        .agg(F.max("valeur_fonciere").alias("valeur_fonciere"), F.min("code_commune").alias("code_commune"))
+        .groupBy("id_mutation", "id_parcelle", "type_local", "surface_reelle_bati", "nombre_pieces_principales")
+        .agg(*named(valeur_fonciere="max(valeur_fonciere)", code_commune="min(code_commune)"))
     )
     lots = dwellings.groupBy("id_mutation").agg(
-        F.min("code_commune").alias("code_commune"),
-        F.count("*").alias("nb_dwellings"),
-        F.count_if(surface > MIN_SURFACE_EXCLUDED).alias("nb_measured"),
-        F.sum(surface.try_cast("decimal(28,12)")).cast("double").alias("total_surface"),
-        F.max("valeur_fonciere").alias("valeur_fonciere"),
+        *named(
+            code_commune="min(code_commune)",
+            nb_dwellings="count(*)",
+            nb_measured=f"count_if(surface_reelle_bati > {MIN_SURFACE_EXCLUDED})",
+            total_surface="double(sum(try_cast(surface_reelle_bati AS decimal(28, 12))))",
+            valeur_fonciere="max(valeur_fonciere)",
+        )
     )
     return (
-        lots.where((F.col("nb_dwellings") > 1) & (F.col("nb_measured") == F.col("nb_dwellings")))
-        .withColumn("prix_m2", price_per_m2(F.col("valeur_fonciere"), F.col("total_surface")))
-        .where(F.col("prix_m2").between(MIN_PRICE_M2, MAX_PRICE_M2))
+        lots.where("nb_dwellings > 1 AND nb_measured = nb_dwellings")
+        .withColumns(exprs(prix_m2=price_per_m2("valeur_fonciere", "total_surface")))
+        .where(f"prix_m2 BETWEEN {MIN_PRICE_M2} AND {MAX_PRICE_M2}")
         .drop("nb_measured")
     )

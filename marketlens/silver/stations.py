@@ -1,10 +1,11 @@
 """From the station and traffic exports to one row per station."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marketlens.functions.codes import commune_code
 from marketlens.functions.parsing import finite, first_listed
+from marketlens.functions.sql import case, named, struct
+from marketlens.operators.joins import join_in_place
 from marketlens.operators.ranking import least_per_key
 
 TRAFFIC_PREFIX = "total_voyageurs_"
@@ -12,27 +13,26 @@ TRAFFIC_PREFIX = "total_voyageurs_"
 
 def latest_traffic(traffic: DataFrame) -> DataFrame:
     """Per station code, the passenger count of the latest year that has one; the greatest on a tie."""
-    offers = []
-    for name in traffic.columns:
-        if name.startswith(TRAFFIC_PREFIX):
-            year = F.lit(int(name.removeprefix(TRAFFIC_PREFIX)))
-            offer = F.struct(year.alias("frequentation_year"), F.col(name).alias("frequentation"))
-            offers.append(F.when(F.col(name).isNotNull(), offer))
-    best = traffic.groupBy(F.col("code_uic_complet").alias("code_uic")).agg(
-        F.max(F.array_max(F.array(*offers))).alias("offer")
-    )
+    newest_first = sorted((name for name in traffic.columns if name.startswith(TRAFFIC_PREFIX)), reverse=True)
+    offers = {
+        f"{name} IS NOT NULL": struct(frequentation_year=name.removeprefix(TRAFFIC_PREFIX), frequentation=name)
+        for name in newest_first
+    }
+    best = traffic.groupBy(*named(code_uic="code_uic_complet")).agg(*named(offer=f"max({case(offers)})"))
     return best.select("code_uic", "offer.frequentation", "offer.frequentation_year")
 
 
 def clean_stations(stations: DataFrame, traffic: DataFrame) -> DataFrame:
     """One row per station code, with its commune, class, position and latest known traffic."""
     records = stations.select(
-        first_listed(F.col("codes_uic")).alias("code_uic"),
-        F.col("nom").alias("nom_gare"),
-        commune_code(F.col("codeinsee")).alias("code_commune"),
-        first_listed(F.col("segment_drg")).alias("segment_drg"),
-        finite(F.col("position_geographique.lon")).alias("longitude"),
-        finite(F.col("position_geographique.lat")).alias("latitude"),
+        *named(
+            code_uic=first_listed("codes_uic"),
+            nom_gare="nom",
+            code_commune=commune_code("codeinsee"),
+            segment_drg=first_listed("segment_drg"),
+            longitude=finite("position_geographique.lon"),
+            latitude=finite("position_geographique.lat"),
+        )
     )
-    identified = records.where(F.col("code_uic") != "")
-    return least_per_key(identified, "code_uic").join(latest_traffic(traffic), "code_uic", "left")
+    identified = least_per_key(records.where("code_uic != ''"), "code_uic")
+    return join_in_place(identified, latest_traffic(traffic), ["code_uic"])

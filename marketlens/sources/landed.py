@@ -1,6 +1,6 @@
 """Readers for the raw store: `<dataset>/year=<year>/departement=<department>/<files>`."""
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,11 +20,8 @@ CSV_FORMAT = {
 }
 JSON_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 JSON_LINES_FILES = "part-*.json"
-
-
-def folder_department() -> Column:
-    """The department a folder is named for. Spark reads the folder of an empty one as null."""
-    return F.coalesce(F.col("departement"), F.lit(""))
+# The department a folder is named for. Spark reads the folder of an empty one as null.
+FOLDER_DEPARTMENT = "coalesce(departement, '')"
 
 
 def read_transactions(spark: SparkSession, bronze: str) -> DataFrame:
@@ -40,11 +37,11 @@ def read_transactions(spark: SparkSession, bronze: str) -> DataFrame:
     header = spark.read.options(**CSV_FORMAT).csv(first_file).columns
     schema = "".join(f"`{name}` string, " for name in header) + "year int, departement string"
     reader = spark.read.schema(schema).options(**CSV_FORMAT, multiLine=True, enforceSchema=False, basePath=root)
-    return reader.csv(f"{root}/{FOLDERS}").select(
+    return reader.csv(f"{root}/{FOLDERS}").selectExpr(
         *TRANSACTION_COLUMNS,
-        F.col("year").alias("file_year"),
-        folder_department().alias("file_departement"),
-        F.col("_metadata.file_modification_time").alias("ingested_at"),
+        "year AS file_year",
+        f"{FOLDER_DEPARTMENT} AS file_departement",
+        "_metadata.file_modification_time AS ingested_at",
     )
 
 
@@ -65,7 +62,8 @@ def read_documents(spark: SparkSession, bronze: str, cube: Cube) -> DataFrame:
         whole_files = reader("value string, year bigint, departement string", cube.file_name)
         parts.append(_parse_published(whole_files.text(f"{root}/{FOLDERS}", wholetext=True), cube))
     documents = union_all(parts) if parts else literal_rows(spark, [], cube.ddl)
-    return documents.withColumn("departement", folder_department()).select(*StructType.fromDDL(cube.ddl).fieldNames())
+    columns = StructType.fromDDL(cube.ddl).fieldNames()
+    return documents.withColumn("departement", F.expr(FOLDER_DEPARTMENT)).select(*columns)
 
 
 def _parse_published(texts: DataFrame, cube: Cube) -> DataFrame:

@@ -25,8 +25,11 @@ TRANSACTION_COLUMNS = (
     "longitude",
     "latitude",
 )
+DELIVERY = "doc_id bigint, dataset string, year bigint, departement string, ingested_at timestamp"
 COMMUNE = "code string, nom string, code_departement string, code_region string"
 PUBLISHED_COMMUNE = "code string, nom string, codeDepartement string, codeRegion string"
+# The values of a document's observations, as one list.
+OBSERVED_VALUES = "observations.measures.obs_value_niveau.value"
 CHECK = "name string, type string, severity string, passed boolean, observed double, threshold double, detail string"
 
 
@@ -47,7 +50,7 @@ class Cube:
 
     @property
     def ddl(self) -> str:
-        return f"doc_id bigint, dataset string, year bigint, departement string, ingested_at timestamp, {self.content()}"
+        return f"{DELIVERY}, {self.content()}"
 
     def content(self, published: bool = False) -> str:
         """The nested columns. The publisher spells their fields in capitals and camel case."""

@@ -39,6 +39,8 @@ def first_match(spark: SparkSession, pattern: str) -> str | None:
 def write_json(spark: SparkSession, path: str, content: object) -> None:
     """Create a file that doesn't exist yet. It appears complete or not at all."""
     system, location = hadoop_path(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
     _, draft = hadoop_path(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
@@ -46,7 +48,7 @@ def write_json(spark: SparkSession, path: str, content: object) -> None:
     finally:
         stream.close()
     if not system.rename(draft, location):
-        raise OSError(f"could not create {path}")
+        raise FileExistsError(path) if system.exists(location) else OSError(f"could not create {path}")
 
 
 def read_json(spark: SparkSession, path: str):

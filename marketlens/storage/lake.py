@@ -1,6 +1,7 @@
 """The folder layout that all jobs share."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ class Lake:
     spark: SparkSession
     root: str
     serving: str | None = None
+    jdbc_options: Mapping[str, str] | None = field(default=None, repr=False)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
@@ -33,7 +35,7 @@ class Lake:
 
     @property
     def gold(self) -> Store:
-        return open_store(self.spark, self.serving or f"{self.root}/gold")
+        return self.store_at(self.serving or f"{self.root}/gold")
 
     @property
     def audit(self) -> FolderStore:
@@ -52,6 +54,9 @@ class Lake:
     def progress(self, job: str) -> Progress:
         return Progress(self.spark, f"{self.root}/runs/{job}")
 
+    def store_at(self, location: str) -> Store:
+        return open_store(self.spark, location, self.jdbc_options)
+
     def store(self, table: Table) -> Store:
         return self.gold if table.served else self.silver
 

@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.sql import named, one_of, struct
 from marketlens.operators.frames import literal_rows
 from marketlens.storage.progress import Progress
 from marketlens.storage.scratch import OwnFolder, materialize
-from marketlens.storage.stores import Table, clustered, partition_writer
+from marketlens.storage.stores import Table, partition_writer
 
 DELETED = "deleted"
 MERGE_ID = "merge_id"
@@ -65,7 +66,7 @@ class MergedTable:
         else:
             staged = self._staged.once(merge_id, stage)
             partitions = self.spark.read.schema(self._ddl).parquet(f"{self._staged.folder}/{staged}/rows")
-        partition_writer(clustered(partitions, self.table.partition_by), self.table.partition_by).parquet(self.path)
+        partition_writer(self.table.arranged(partitions), self.table.partition_by).parquet(self.path)
         self._applied.finish(merge_id)
         for folder in own_folders:
             folder.remove()
@@ -88,8 +89,8 @@ class MergedTable:
 
     def _new_partitions(self, changes: DataFrame) -> DataFrame:
         # One label per touched folder. As a filter on partition columns it prunes the scan.
-        label = F.to_json(F.struct(*self.table.partition_by))
-        touched = [row[0] for row in changes.select(*self.table.partition_by).distinct().select(label).collect()]
-        key = F.struct(*self.table.key).alias("_key")
-        present = self.stored().where(label.isin(touched)).select("*", key)
-        return present.join(changes.select(key), "_key", "left_anti").drop("_key").unionByName(changes)
+        label = f"to_json({struct(*self.table.partition_by)})"
+        touched = [row[0] for row in changes.select(*self.table.partition_by).distinct().selectExpr(label).collect()]
+        key = named(_key=struct(*self.table.key))
+        present = self.stored().where(one_of(label, touched)).select("*", *key)
+        return present.join(changes.select(*key), "_key", "left_anti").drop("_key").unionByName(changes)

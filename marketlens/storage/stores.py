@@ -1,6 +1,7 @@
 """Declared tables, stored as Parquet folders or in a database."""
 
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
 from functools import cached_property
 from typing import NamedTuple
@@ -15,17 +16,24 @@ from marketlens.storage.scratch import materialize
 LOAD_TIME = "updated_at"
 # Spark files empty text under the null partition; this folder name keeps the two apart.
 EMPTY_TEXT_PARTITION = "__EMPTY_TEXT__"
+# Give up on an unreachable server after 10 seconds, and on a locked table after a minute.
+POSTGRESQL_OPTIONS = {"driver": "org.postgresql.Driver", "connectTimeout": "10", "options": "-c lock_timeout=60000"}
 
 
 @dataclass(frozen=True)
 class Table:
-    """The name, columns and key of a table. The rows of a `served` table carry their load time."""
+    """The name, columns and key of a table.
+
+    The rows of a `served` table carry their load time. `small_folders` says that a partition has a
+    bounded number of rows, such as one per commune of a department.
+    """
 
     name: str
     ddl: str
     key: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
     served: bool = False
+    small_folders: bool = False
 
     @cached_property
     def schema(self) -> StructType:
@@ -44,6 +52,12 @@ class Table:
         typed = self.conform(rows)
         return typed.withColumn(LOAD_TIME, F.current_timestamp()) if self.served else typed
 
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """Distribute the rows for writing. With one level of folders there are few, and any task may write to all."""
+        if len(self.partition_by) < 2:
+            return rows
+        return spread_folders(rows, self.partition_by) if self.small_folders else clustered(rows, self.partition_by)
+
 
 class RowCounter:
     """Counts the rows passing a point of a plan while it runs, without a pass of its own."""
@@ -61,7 +75,12 @@ class RowCounter:
 
 def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Bring each folder's rows together to avoid small files; Spark splits an oversized folder."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
+    return rows.hint("rebalance", *partition_by)
+
+
+def spread_folders(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Share many small folders among all cores: creating their files costs more than filling them."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
 
 
 def partition_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
@@ -111,6 +130,9 @@ class FolderStore:
         stored = self.spark.read.schema(table.ddl).parquet(self.path(table))
         return _relabel_partitions(table, stored, EMPTY_TEXT_PARTITION, "").selectExpr(*table.columns)
 
+    def read_undeclared(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{name}")
+
     def write(self, table: Table, rows: DataFrame) -> int:
         """Replace the partitions that the rows fall in, or the whole table if it has none.
 
@@ -119,12 +141,11 @@ class FolderStore:
         typed = _relabel_partitions(table, table.for_storage(rows), "", EMPTY_TEXT_PARTITION)
         if table.partition_by:
             counter = RowCounter()
-            writer = partition_writer(counter.watch(clustered(typed, table.partition_by)), table.partition_by)
-            writer.parquet(self.path(table))
+            partition_writer(counter.watch(table.arranged(typed)), table.partition_by).parquet(self.path(table))
             nb_rows = counter.total
         else:
             nb_rows = replace_whole(typed, self.path(table), "parquet").nb_rows
-        if not self.holds(table):
+        with suppress(FileExistsError):
             files.write_json(self.spark, self._description(table), {"columns": table.ddl, "key": table.key})
         return nb_rows
 
@@ -138,11 +159,14 @@ class DatabaseStore:
 
     spark: SparkSession
     url: str
-    options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
 
     def read(self, table: Table) -> DataFrame:
-        return table.conform(self.spark.read.jdbc(self.url, table.name, properties=dict(self.options)))
+        return table.conform(self.read_undeclared(table.name))
+
+    def read_undeclared(self, name: str) -> DataFrame:
+        return self.spark.read.jdbc(self.url, name, properties=self._properties(fetchsize="10000"))
 
     def write(self, table: Table, rows: DataFrame) -> int:
         """Truncate and reload, which keeps the table's own types, indexes and grants.
@@ -150,14 +174,20 @@ class DatabaseStore:
         The rows are computed first, so a failing computation leaves the table untouched.
         """
         ready = materialize(table.for_storage(rows))
-        properties = {"truncate": "true", "numPartitions": str(self.max_connections), **self.options}
+        properties = self._properties(truncate="true", numPartitions=str(self.max_connections))
         ready.write.jdbc(self.url, table.name, mode="overwrite", properties=properties)
         return ready.count()
 
+    def _properties(self, **settings: str) -> dict[str, str]:
+        dialect = POSTGRESQL_OPTIONS if self.url.startswith("jdbc:postgresql:") else {}
+        return {**dialect, **settings, **self.options}
+
 
 type Store = FolderStore | DatabaseStore
 
 
-def open_store(spark: SparkSession, location: str) -> Store:
+def open_store(spark: SparkSession, location: str, jdbc_options: Mapping[str, str] | None = None) -> Store:
     """A database for a JDBC URL, otherwise a folder."""
-    return DatabaseStore(spark, location) if location.startswith("jdbc:") else FolderStore(spark, location)
+    if location.startswith("jdbc:"):
+        return DatabaseStore(spark, location, jdbc_options or {})
+    return FolderStore(spark, location)

@@ -5,10 +5,12 @@ per department and month, or per stored object, and doesn't grow with the number
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marketlens.bronze.requests import stored_objects
-from marketlens.functions.parsing import iso_date, plain_decimal, utc_date
+from marketlens.functions.geo import HAS_POSITION
+from marketlens.functions.parsing import utc_date
+from marketlens.functions.sql import call, exprs, named
+from marketlens.silver.sales import PARSED_COLUMNS
 from marketlens.storage.lake import Lake
 from marketlens.storage.merged import MergedTable
 from marketlens.storage.stores import Table
@@ -35,24 +37,19 @@ MANIFEST = Table(
 
 def delivery_faults(transactions: DataFrame) -> DataFrame:
     """Per department and month of landing, the unusable and late values, with an alert on too many unusable."""
-    rows = transactions.select(
-        "file_departement",
-        utc_date(F.col("ingested_at")).alias("landed_on"),
-        iso_date(F.col("date_mutation")).alias("sold_on"),
-        *(plain_decimal(F.col(name)).alias(name) for name in ("valeur_fonciere", "longitude", "latitude")),
-    )
+    parsed = {name: PARSED_COLUMNS[name] for name in ("date_mutation", "valeur_fonciere", "longitude", "latitude")}
     faults = {
-        "nb_bad_date": F.col("sold_on").isNull(),
-        "nb_bad_value": F.col("valeur_fonciere").isNull(),
-        "nb_no_position": F.col("longitude").isNull() | F.col("latitude").isNull(),
+        "nb_bad_date": "count_if(date_mutation IS NULL)",
+        "nb_bad_value": "count_if(valeur_fonciere IS NULL)",
+        "nb_no_position": f"count_if(NOT {HAS_POSITION})",
     }
-    deliveries = rows.groupBy("file_departement", F.trunc("landed_on", "month").alias("landing_month")).agg(
-        F.count("*").alias("nb_rows"),
-        *(F.count_if(fault).alias(name) for name, fault in faults.items()),
-        F.count_if(F.datediff("landed_on", "sold_on") > LATE_AFTER_DAYS).alias("nb_late"),
-    )
-    return deliveries.withColumns(
-        {"alert": F.greatest(*faults) * 100 > F.col("nb_rows") * ALERT_PERCENT, "landing_year": F.year("landing_month")}
+    late = f"count_if(datediff(landed_on, date_mutation) > {LATE_AFTER_DAYS})"
+    alert = f"{call('greatest', faults)} * 100 > nb_rows * {ALERT_PERCENT}"
+    return (
+        transactions.select("file_departement", *named(landed_on=utc_date("ingested_at"), **parsed))
+        .groupBy("file_departement", *named(landing_month="trunc(landed_on, 'month')"))
+        .agg(*named(nb_rows="count(*)", **faults, nb_late=late))
+        .withColumns(exprs(alert=alert, landing_year="year(landing_month)"))
     )
 
 
