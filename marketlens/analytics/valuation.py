@@ -3,9 +3,9 @@
     ln(price) = level of the place + slopes * traits of the dwelling and its date
 
 The slopes are a ridge regression on the differences between sales of the same commune, so that
-dear places with small flats don't distort them. Each commune's level is then pulled towards its
-department's, and that towards the country's, the more so the fewer sales it has. Everything
-follows from sums per commune, which take one pass over the sales.
+dear places with small flats don't distort them. A place's level is the median of what the slopes
+leave unexplained, which odd prices don't move. A commune with few sales is pulled towards its
+department, by as much as the data says that communes resemble theirs. Fitting takes two passes.
 """
 
 import logging
@@ -50,11 +50,14 @@ TRAITS = {
     "rooms": clamp("coalesce(nombre_pieces_principales, 3) - 3", -2, 7),
     "years": clamp("coalesce(datediff(date_mutation, DATE '2020-01-01'), 0) / 365.25D", -30, 30),
 }
-COMMUNE_LEVELS = Table("communes", "code_commune string, commune_level double", ("code_commune",))
+# A commune is told apart by department too, because a garbled code can turn up anywhere.
+PLACE = ("code_departement", "code_commune")
+COMMUNE_LEVELS = Table("communes", "code_departement string, code_commune string, commune_level double", PLACE)
 DEPARTMENT_LEVELS = Table("departments", "code_departement string, department_level double", ("code_departement",))
-# The wider area counts as much as this many sales of a commune, or communes of a department.
-PRIOR_WEIGHT = 1
 RIDGE = 1.0
+MEDIAN_ACCURACY = 1_000
+# The grouping ids of the wider areas in a rollup of places.
+DEPARTMENT, COUNTRY = 0b01, 0b11
 
 
 def _effect(slopes: list[float], traits: Iterable[str]) -> str:
@@ -82,7 +85,7 @@ class PriceModel:
 
         Spark broadcasts a stored table of levels if its files are small, and otherwise splits a crowded key.
         """
-        placed = sales.join(self.store.read(COMMUNE_LEVELS), "code_commune", "left").join(
+        placed = sales.join(self.store.read(COMMUNE_LEVELS), list(PLACE), "left").join(
             self.store.read(DEPARTMENT_LEVELS), "code_departement", "left"
         )
         level = f"coalesce(commune_level, department_level, {_level(self.national_level)})"
@@ -91,49 +94,53 @@ class PriceModel:
         return placed.select(*sales.columns, *named(predicted_prix_m2=only_if(f"{level} IS NOT NULL", price)))
 
 
-def fit(sales: DataFrame, folder: str) -> None:
-    """Fit the model and save it in a new folder."""
+def _fit_slopes(sales: DataFrame) -> tuple[list[float], float]:
+    """The slopes, and the variance of the log price that remains within a commune."""
     variables = {**TRAITS, "log_price": "ln(prix_m2)"}
     pairs = list(combinations_with_replacement(variables, 2))
-    sums = {name: f"sum({name})" for name in variables} | {f"{a}_by_{b}": f"sum({a} * {b})" for a, b in pairs}
-    rows = sales.withColumns(exprs(**variables))
-    places = materialize(rows.groupBy("code_commune", "code_departement").agg(*named(n="count(*)", **sums)))
-
-    within_places, (*typical_traits, typical_log_price) = places.select(
-        *named(
-            within_places=call("array", (f"coalesce(sum({a}_by_{b} - {a} * {b} / n), 0)" for a, b in pairs)),
-            typical_place=call("array", (f"avg({name} / n)" for name in variables)),
-        )
-    ).first()
+    scatters = {f"{a}_by_{b}": f"sum({a} * {b}) - sum({a}) * sum({b}) / count(*)" for a, b in pairs}
+    communes = sales.withColumns(exprs(**variables)).groupBy(*PLACE).agg(*named(n="count(*)", **scatters))
+    freedom, *totals = communes.selectExpr(*(f"coalesce(sum({term}), 0)" for term in ("n - 1", *scatters))).first()
+
     upper = np.zeros((len(variables), len(variables)))
-    upper[np.triu_indices(len(variables))] = within_places
+    upper[np.triu_indices(len(variables))] = totals
     scatter = upper + np.triu(upper, 1).T
-    slopes = np.linalg.solve(scatter[:-1, :-1] + RIDGE * np.eye(len(TRAITS)), scatter[:-1, -1]).tolist()
-    national = None if typical_log_price is None else typical_log_price - float(np.dot(slopes, typical_traits))
-
-    unexplained = places.withColumns(exprs(unexplained=f"log_price - {_effect(slopes, TRAITS)}"))
-    _save_levels(unexplained, _level(national), FolderStore(sales.sparkSession, folder))
-    files.write_json(sales.sparkSession, f"{folder}/model.json", {"slopes": slopes, "national_level": national})
+    slopes = np.linalg.solve(scatter[:-1, :-1] + RIDGE * np.eye(len(TRAITS)), scatter[:-1, -1])
+    explained = float(slopes @ scatter[:-1, -1])
+    noise = max(float(scatter[-1, -1]) - explained, 0.0) / max(freedom, 1)
+    # Each trait explains one variance by chance alone; the slopes are trusted for the share beyond that.
+    trust = max(1 - len(TRAITS) * noise / explained, 0.0) if explained > 0 else 0.0
+    return (slopes * trust).tolist(), noise
 
 
-def _save_levels(places: DataFrame, national_level: str, store: FolderStore) -> None:
-    def shrunk(total: str, count: str, prior: str) -> str:
-        return f"({total} + {prior} * {PRIOR_WEIGHT}) / ({count} + {PRIOR_WEIGHT})"
-
-    departments = (
-        places.where("code_departement IS NOT NULL")
-        .groupBy("code_departement")
-        .agg(*named(department_level=shrunk("sum(unexplained / n)", "count(*)", national_level)))
+def fit(sales: DataFrame, folder: str) -> None:
+    """Fit the model and save it in a new folder. `sales` is read twice and should be stored or checkpointed."""
+    spark, store = sales.sparkSession, FolderStore(sales.sparkSession, folder)
+    slopes, noise = _fit_slopes(sales)
+    level = f"percentile_approx(ln(prix_m2) - {_effect(slopes, TRAITS.values())}, 0.5, {MEDIAN_ACCURACY})"
+    levels = materialize(sales.rollup(*PLACE).agg(*named(area="grouping_id()", n="count(*)", level=level)))
+    departments = levels.where(f"area = {DEPARTMENT} AND code_departement IS NOT NULL").selectExpr(
+        "code_departement", "level AS department_level"
     )
-    main_department = f"coalesce(max_by(department_level, struct(n, code_departement)), {national_level})"
     communes = (
-        places.where("code_commune IS NOT NULL")
-        .join(departments, "code_departement", "left")
-        .groupBy("code_commune")
-        .agg(*named(commune_level=shrunk("sum(unexplained)", "sum(n)", main_department)))
+        levels.where("code_commune IS NOT NULL")
+        .join(departments, "code_departement")
+        .withColumns(exprs(gap="level - department_level", noise=f"{literal(noise)} / n"))
+    )
+    # How much communes truly differ from their department: the variance of their gaps, less its noise.
+    signal = communes.selectExpr("greatest(avg(gap * gap - noise), 0)").scalar()
+    shrunk = communes.withColumn("signal", signal).withColumns(
+        exprs(commune_level="level - gap * coalesce(try_divide(noise, noise + signal), 0)")
+    )
+    country, *_ = side_by_side(
+        spark,
+        [
+            levels.where(f"area = {COUNTRY}").head,
+            lambda: store.write(DEPARTMENT_LEVELS, departments),
+            lambda: store.write(COMMUNE_LEVELS, shrunk),
+        ],
     )
-    writes = [lambda: store.write(DEPARTMENT_LEVELS, departments), lambda: store.write(COMMUNE_LEVELS, communes)]
-    side_by_side(store.spark, writes)
+    files.write_json(spark, f"{folder}/model.json", {"slopes": slopes, "national_level": country and country.level})
 
 
 def baseline_prices(training: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from marketlens.sources.raw import RawSource
 from marketlens.sources.schemas import CENSUS_CUBE, FACILITY_CUBE, INCOME_CUBE, RAW_TABLES, Cube
 from marketlens.storage.lake import Lake
 from marketlens.storage.scratch import materialize
-from marketlens.storage.stores import RowCounter, Table
+from marketlens.storage.stores import Counted, Table
 
 log = logging.getLogger(__name__)
 
@@ -32,10 +32,11 @@ class RowCounts:
     written: int
 
 
-def _store(table: Table, rows: DataFrame, lake: Lake, read: RowCounter) -> RowCounts:
+def _store(table: Table, rows: DataFrame, lake: Lake, read: Counted) -> RowCounts:
     written = lake.write(table, rows)
-    log.info("%s: read %d rows, wrote %d", table.name, read.total, written)
-    return RowCounts(table.name, read.total, written)
+    counts = RowCounts(table.name, read.total(), written)
+    log.info("%s: read %d rows, wrote %d", counts.table, counts.read, counts.written)
+    return counts
 
 
 def clean_sales(raw: RawSource, lake: Lake, scope: Scope = EVERYTHING) -> RowCounts:
@@ -43,10 +44,9 @@ def clean_sales(raw: RawSource, lake: Lake, scope: Scope = EVERYTHING) -> RowCou
 
     All source files are read: the rows of one transaction can lie in several, under any year.
     """
-    read = RowCounter()
-    cleaned = sales.clean_sales(read.watch(raw.transactions()))
+    read = Counted(raw.transactions())
     in_scope = scope.covers_year("year") & scope.covers_department("code_departement")
-    return _store(catalog.SALES, cleaned.where(in_scope), lake, read)
+    return _store(catalog.SALES, sales.clean_sales(read.rows).where(in_scope), lake, read)
 
 
 def rerun_sales_year(raw: RawSource, lake: Lake, year: int) -> DataFrame:
@@ -56,9 +56,8 @@ def rerun_sales_year(raw: RawSource, lake: Lake, year: int) -> DataFrame:
     Returns the totals of every stored partition, its count before and whether it was replaced.
     """
     before = materialize(_sales_partitions(lake).select("partition", F.struct("nb_sales", "file").alias("before")))
-    read = RowCounter()
-    cleaned = sales.clean_sales(read.watch(raw.transactions().where(F.col("file_year") == year)))
-    _store(catalog.SALES, cleaned.where(F.col("year") == year), lake, read)
+    read = Counted(raw.transactions().where(F.col("file_year") == year))
+    _store(catalog.SALES, sales.clean_sales(read.rows).where(F.col("year") == year), lake, read)
     compared = _sales_partitions(lake).join(before, "partition", "left")
     return compared.select(
         "partition.*",
@@ -89,9 +88,9 @@ def quarantine_removed_rows(raw: RawSource, lake: Lake) -> DataFrame:
 def _clean_cube(
     table: Table, cube: Cube, flatten: Callable[[DataFrame], DataFrame], raw: RawSource, lake: Lake, scope: Scope
 ) -> RowCounts:
-    read = RowCounter()
     in_vintage = scope.for_cube(cube).covers_year("year")
-    rows = flatten(read.watch(raw.documents(cube).where(in_vintage)))
+    read = Counted(raw.documents(cube).where(in_vintage))
+    rows = flatten(read.rows)
     if "code_departement" in table.partition_by:
         rows = rows.where(scope.covers_department("code_departement"))
     elif scope.departments:
@@ -123,9 +122,8 @@ def clean_facilities(raw: RawSource, lake: Lake, scope: Scope = EVERYTHING) -> R
 
 def clean_stations(raw: RawSource, lake: Lake) -> RowCounts:
     """Replace the whole station table: its source is one national snapshot."""
-    read = RowCounter()
-    rows = stations.clean_stations(read.watch(raw.stations()), raw.station_traffic())
-    return _store(catalog.STATIONS, rows, lake, read)
+    read = Counted(raw.stations())
+    return _store(catalog.STATIONS, stations.clean_stations(read.rows, raw.station_traffic()), lake, read)
 
 
 _SCOPED_JOBS = {

@@ -99,7 +99,8 @@ def top_cities_per_department(spark: SparkSession, folder: str) -> DataFrame:
 def district_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the districts as a spreadsheet file, from the most to the least affordable."""
     comparison = exports.district_comparison(Tables.at(spark, folder).districts())
-    return exports.write_spreadsheet(comparison, "row_no", scratch_folder(spark, "spreadsheet"))
+    exports.write_spreadsheet(comparison, "row_no", scratch_folder(spark, "spreadsheet"))
+    return comparison
 
 
 def national_headline(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from marketlens.functions.ladders import AFFORDABILITY
 from marketlens.functions.sql import named
 from marketlens.operators.frames import literal_rows
 from marketlens.operators.ordered import numbered
+from marketlens.storage import files
 from marketlens.storage.stores import replace_whole
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -49,8 +50,8 @@ def _cell(column: StructField) -> Column:
     return F.when(text.rlike(r'[",;\r\n]'), quoted).otherwise(F.coalesce(text, F.lit("")))
 
 
-def write_spreadsheet(rows: DataFrame, position: str, folder: str) -> DataFrame:
-    """Write one semicolon-separated UTF-8 file in the order of `position`, and return it as stored.
+def write_spreadsheet(rows: DataFrame, position: str, folder: str) -> str:
+    """Write one semicolon-separated UTF-8 file in the order of `position`, and return its path.
 
     `position` numbers the rows from 1. The lines are assembled here because Spark's CSV writer can
     neither start with a byte order mark nor quote commas under another separator.
@@ -61,9 +62,12 @@ def write_spreadsheet(rows: DataFrame, position: str, folder: str) -> DataFrame:
     header = [{"position": 0, "line": BYTE_ORDER_MARK + SEPARATOR.join(rows.columns)}]
     lines = literal_rows(spark, header, "position bigint, line string").union(body)
     ordered = lines.repartition(1).sortWithinPartitions("position").select("line")
-    verbatim = {"quote": "", "sep": "\x1f", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    return read_spreadsheet(spark, replace_whole(ordered, folder, "csv", **verbatim).path, rows.schema)
+    written = files.first_match(spark, f"{replace_whole(ordered, folder, 'text').path}/part-*.txt")
+    spreadsheet = written.removesuffix(".txt") + ".csv"
+    files.rename(spark, written, spreadsheet)
+    return spreadsheet
 
 
 def read_spreadsheet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of such a file. Empty text reads back as null."""
     return spark.read.schema(schema).csv(path, sep=SEPARATOR, escape='"', header=True, multiLine=True, mode="FAILFAST")

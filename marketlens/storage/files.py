@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as Hadoop's own type."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -36,19 +36,26 @@ def first_match(spark: SparkSession, pattern: str) -> str | None:
     return next(matches(spark, pattern), None)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is not taken yet."""
+    system, location = hadoop_path(spark, path)
+    _, new_location = hadoop_path(spark, new_path)
+    if system.exists(new_location) or not system.rename(location, new_location):
+        raise FileExistsError(new_path) if system.exists(new_location) else OSError(f"could not create {new_path}")
+
+
 def write_json(spark: SparkSession, path: str, content: object) -> None:
     """Create a file that doesn't exist yet. It appears complete or not at all."""
-    system, location = hadoop_path(spark, path)
-    if system.exists(location):
+    if exists(spark, path):
         raise FileExistsError(path)
-    _, draft = hadoop_path(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
-    stream = system.create(draft, False)
+    draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+    system, location = hadoop_path(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(json.dumps(content, ensure_ascii=False).encode())
     finally:
         stream.close()
-    if not system.rename(draft, location):
-        raise FileExistsError(path) if system.exists(location) else OSError(f"could not create {path}")
+    rename(spark, draft, path)
 
 
 def read_json(spark: SparkSession, path: str):

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from functools import cached_property
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -59,18 +60,20 @@ class Table:
         return spread_folders(rows, self.partition_by) if self.small_folders else clustered(rows, self.partition_by)
 
 
-class RowCounter:
-    """Counts the rows passing a point of a plan while it runs, without a pass of its own."""
+class Counted:
+    """Rows that are counted while a job reads them, without a pass of their own."""
 
-    def __init__(self) -> None:
-        self._observation = Observation()
+    def __init__(self, rows: DataFrame) -> None:
+        self._unobserved, self._observation = rows, Observation()
+        self.rows = rows.observe(self._observation, F.expr("count(*) AS nb_rows"))
 
-    def watch(self, rows: DataFrame) -> DataFrame:
-        return rows.observe(self._observation, F.count("*").alias("rows"))
-
-    @property
     def total(self) -> int:
-        return self._observation.get.get("rows", 0)
+        """To be asked once that job has finished."""
+        try:
+            return self._observation.get["nb_rows"]
+        except (Py4JJavaError, KeyError):
+            # Spark forgets an observation when it drops a branch of the plan that turned out empty.
+            return self._unobserved.count()
 
 
 def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -99,12 +102,13 @@ def replace_whole(rows: DataFrame, folder: str, file_format: str, **options: str
     The rows go to a single partition, because Spark swaps a partition in only once it is completely
     written, whereas overwriting the folder would empty it first.
     """
-    counter, path = RowCounter(), f"{folder}/snapshot=current"
-    labelled = counter.watch(rows).withColumn("snapshot", F.lit("current"))
+    counted, path = Counted(rows), f"{folder}/snapshot=current"
+    labelled = counted.rows.withColumn("snapshot", F.lit("current"))
     partition_writer(labelled, ["snapshot"]).save(folder, file_format, **options)
-    if counter.total == 0:
+    nb_rows = counted.total()
+    if nb_rows == 0:
         rows.limit(0).write.save(path, file_format, mode="overwrite", **options)
-    return Snapshot(path, counter.total)
+    return Snapshot(path, nb_rows)
 
 
 def _relabel_partitions(table: Table, rows: DataFrame, old: str, new: str) -> DataFrame:
@@ -140,9 +144,9 @@ class FolderStore:
         """
         typed = _relabel_partitions(table, table.for_storage(rows), "", EMPTY_TEXT_PARTITION)
         if table.partition_by:
-            counter = RowCounter()
-            partition_writer(counter.watch(table.arranged(typed)), table.partition_by).parquet(self.path(table))
-            nb_rows = counter.total
+            counted = Counted(table.arranged(typed))
+            partition_writer(counted.rows, table.partition_by).parquet(self.path(table))
+            nb_rows = counted.total()
         else:
             nb_rows = replace_whole(typed, self.path(table), "parquet").nb_rows
         with suppress(FileExistsError):
