@@ -13,7 +13,9 @@ from marketlens.functions.ladders import AFFORDABILITY, EQUIPMENT, RAIL, Ladder
 from marketlens.functions.parsing import blank_to_null
 from marketlens.functions.rounding import as_decimal, gap_pct
 from marketlens.functions.sql import call, case, exprs, literal, lookup, only_if, struct
+from marketlens.operators.joins import join_in_place
 from marketlens.serving.national import headline
+from marketlens.storage.scratch import materialize
 
 POSITIVE, NEUTRAL, WARNING = "positive", "neutral", "warning"
 # Differences that are worth remarking on: percent of price, percent of trend, years of income.
@@ -26,9 +28,10 @@ ABOVE_OR_BELOW = either("price_gap_pct > 0", "au-dessus", "en dessous")
 
 
 def against_country(profiles: DataFrame) -> DataFrame:
-    """Add the national price and each city's gaps to the country. The profiles are read twice."""
-    country = headline(profiles).selectExpr(struct("prix_m2_median", "affordability_years")).scalar()
-    return profiles.withColumn("country", country).withColumns(
+    """Add the national price and each city's gaps to the country."""
+    cities = materialize(profiles.drop("longitude", "latitude"))
+    country = headline(cities).selectExpr(struct("prix_m2_median", "affordability_years")).scalar()
+    return cities.withColumn("country", country).withColumns(
         exprs(
             price_gap_pct=gap_pct("prix_m2_median", "country.prix_m2_median"),
             years_gap=f"double({as_decimal('affordability_years')} - {as_decimal('country.affordability_years')})",
@@ -138,7 +141,7 @@ def _topics() -> list[Topic]:
 
 def _per_topic(profiles: DataFrame, momentum: DataFrame, fields: Callable[[Topic], dict[str, str]]) -> DataFrame:
     changes = momentum.select("code_commune", "change_12_pct", "nb_points")
-    cities = against_country(profiles).join(changes, "code_commune", "left")
+    cities = against_country(join_in_place(profiles, changes, ["code_commune"]))
     findings = {topic.category: struct(category=literal(topic.category), **fields(topic)) for topic in _topics()}
     listed = cities.withColumns(exprs(**findings)).selectExpr("code_commune", f"inline({call('array', findings)})")
     return listed.where("tone IS NOT NULL")

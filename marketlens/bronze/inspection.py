@@ -9,7 +9,7 @@ from marketlens.functions.codes import geo_level
 from marketlens.functions.parsing import blank_to_null, finite, is_finite
 from marketlens.functions.sql import call, identifier, literal, named
 from marketlens.operators.frames import labelled_union, literal_rows
-from marketlens.sources.schemas import OBSERVED_VALUES, SALES_DATASET, Cube
+from marketlens.sources.schemas import MEASURE, SALES_DATASET, Cube
 
 # 2**14 buckets give a standard error of 0.8 percent.
 SKETCH_LOG_BUCKETS = 14
@@ -66,8 +66,11 @@ def estimate_distinct_keys(transactions: DataFrame) -> DataFrame:
 
 def inspect_cubes(documents: Mapping[str, DataFrame]) -> DataFrame:
     """Observations, documents, areas and usable values per table, vintage and geographic level."""
-    cells = f"inline(arrays_zip(observations.dimensions.geo, {OBSERVED_VALUES})) AS (geo, value)"
-    flat = {name: rows.selectExpr("try_cast(year AS int) AS year", "doc_id", cells) for name, rows in documents.items()}
+    cells = "try_cast(year AS int) AS year", "doc_id", "explode(observations) AS cell"
+    flat = {
+        name: rows.selectExpr(*cells).select("year", "doc_id", "cell.dimensions.geo", f"cell.{MEASURE}")
+        for name, rows in documents.items()
+    }
     value = finite("value")
     areas = (
         labelled_union("table_name", flat)
@@ -100,12 +103,13 @@ def transaction_folders(transactions: DataFrame) -> DataFrame:
 
 def document_folders(documents: DataFrame, cube: Cube) -> DataFrame:
     """Control totals per landing folder: documents, observations and finite values."""
+    usable = f"filter(observations, cell -> {is_finite(f'cell.{MEASURE}')})"
     totals = documents.groupBy(*named(year="try_cast(year AS int)"), "departement").agg(
         *named(
             nb_documents="count(*)",
-            nb_with_observations=f"count({OBSERVED_VALUES})",
-            nb_observations=f"coalesce(sum(array_size({OBSERVED_VALUES})), 0)",
-            nb_values=f"coalesce(sum(array_size(filter({OBSERVED_VALUES}, value -> {is_finite('value')}))), 0)",
+            nb_with_observations="count(observations)",
+            nb_observations="coalesce(sum(array_size(observations)), 0)",
+            nb_values=f"coalesce(sum(array_size({usable})), 0)",
         )
     )
     source = literal(cube.dataset)

@@ -16,8 +16,9 @@ from marketlens.sources.landed import CSV_FORMAT, JSON_FORMAT
 from marketlens.sources.schemas import SALES_DATASET, TRANSACTION_COLUMNS, Cube
 from marketlens.storage.stores import clustered, partition_writer
 
+FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "TWO"}
 # A file is hashed, and if compressed also read, by a single task, so a large folder gets several.
-TRANSACTION_FILES = {**CSV_FORMAT, "compression": "gzip", "emptyValue": "", "maxRecordsPerFile": "1000000"}
+TRANSACTION_FILES = {**CSV_FORMAT, **FAST_GZIP, "emptyValue": "", "maxRecordsPerFile": "250000"}
 DOCUMENT_FILES = {**JSON_FORMAT, "maxRecordsPerFile": "250"}
 
 

@@ -23,16 +23,16 @@ def salted_join(
 
     A heavy key is cut into as many slices as its size calls for, each with a copy of its answers.
     Only a list of fixed length is broadcast. A key beyond it is joined in one piece, and can't hold
-    more than a ten-thousandth of the rows.
+    more than a ten-thousandth of the rows. Rows without a key match nothing and stay scattered.
     """
-    keys = list(keys)
-    sizes = rows.groupBy(*keys).count().where(f"count > {rows_per_slice}")
+    keys, has_key = list(keys), " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    sizes = rows.where(has_key).groupBy(*keys).count().where(f"count > {rows_per_slice}")
     heaviest = sizes.orderBy(F.desc("count"), *keys).limit(MAX_HEAVY_KEYS)
     heavy = F.broadcast(heaviest.selectExpr(*keys, f"int(ceil(count / {rows_per_slice})) AS _slices"))
 
     def sliced(side: DataFrame, slices: str) -> DataFrame:
         return side.join(heavy, keys, "left").withColumns(exprs(_slice=slices)).drop("_slices")
 
-    left = sliced(rows, "spark_partition_id() % coalesce(_slices, 1)")
+    left = sliced(rows, f"if({has_key}, spark_partition_id() % coalesce(_slices, 1), spark_partition_id())")
     right = sliced(answers, "explode(sequence(0, coalesce(_slices, 1) - 1))")
     return left.join(right, [*keys, "_slice"], how).drop("_slice")

@@ -89,7 +89,7 @@ def _clean_cube(
     table: Table, cube: Cube, flatten: Callable[[DataFrame], DataFrame], raw: RawSource, lake: Lake, scope: Scope
 ) -> RowCounts:
     in_vintage = scope.for_cube(cube).covers_year("year")
-    read = Counted(raw.documents(cube).where(in_vintage))
+    read = Counted(raw.documents(cube.slim).where(in_vintage))
     rows = flatten(read.rows)
     if "code_departement" in table.partition_by:
         rows = rows.where(scope.covers_department("code_departement"))

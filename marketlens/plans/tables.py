@@ -51,21 +51,28 @@ class Tables:
     def latest_figures(self) -> DataFrame:
         return market.latest_figures(self[catalog.POPULATION], self[catalog.INCOME], self.raw.region_labels())
 
+    def surroundings(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Rail access, amenities and age structure, which complete a city's market figures."""
+        return self[catalog.TRANSPORT], self[catalog.SERVICES], self[catalog.AGE_PROFILE]
+
     def city_profiles(self) -> DataFrame:
-        surroundings = self[catalog.TRANSPORT], self[catalog.SERVICES], self[catalog.AGE_PROFILE]
-        return profiles.city_profiles(self[catalog.CITY_METRICS], *surroundings)
+        return profiles.city_profiles(self[catalog.CITY_METRICS], *self.surroundings())
+
+    def cities(self) -> DataFrame:
+        """The latest market year of each city."""
+        return profiles.headlines(self[catalog.CITY_METRICS])
 
     def districts(self) -> DataFrame:
         """The latest year of each district."""
         return profiles.headlines(self[catalog.DISTRICT_METRICS], "code_arrondissement")
 
     def city_details(self) -> DataFrame:
-        return profiles.city_details(self.city_profiles(), self[catalog.CITY_METRICS], self[catalog.PRICE_TREND])
+        return profiles.city_details(self[catalog.CITY_METRICS], self[catalog.PRICE_TREND], *self.surroundings())
 
     def detail(self, code: str) -> DataFrame:
         """The detail document of the country, a district or a city; no row for an unknown code."""
         if code == national.COUNTRY_CODE:
-            return national.detail(self.city_profiles(), self[catalog.CITY_METRICS], self[catalog.PRICE_TREND])
+            return national.detail(self.city_details())
         if any(code.startswith(city.district_prefix) for city in DIVIDED_CITIES):
             return profiles.district_details(self[catalog.DISTRICT_METRICS].where(F.col("code_arrondissement") == code))
         return self.city_details().where(F.col("code_commune") == code)
@@ -73,10 +80,10 @@ class Tables:
 
 _RECIPES: dict[Table, Callable[[Tables], DataFrame]] = {
     catalog.SALES: lambda t: sales.clean_sales(t.raw.transactions()),
-    catalog.POPULATION: lambda t: cubes.population(t.raw.documents(CENSUS_CUBE), t.raw.communes()),
-    catalog.AGE_SEX: lambda t: cubes.age_sex(t.raw.documents(CENSUS_CUBE)),
-    catalog.INCOME: lambda t: cubes.income(t.raw.documents(INCOME_CUBE)),
-    catalog.FACILITIES: lambda t: cubes.facilities(t.raw.documents(FACILITY_CUBE)),
+    catalog.POPULATION: lambda t: cubes.population(t.raw.documents(CENSUS_CUBE.slim), t.raw.communes()),
+    catalog.AGE_SEX: lambda t: cubes.age_sex(t.raw.documents(CENSUS_CUBE.slim)),
+    catalog.INCOME: lambda t: cubes.income(t.raw.documents(INCOME_CUBE.slim)),
+    catalog.FACILITIES: lambda t: cubes.facilities(t.raw.documents(FACILITY_CUBE.slim)),
     catalog.STATIONS: lambda t: stations.clean_stations(t.raw.stations(), t.raw.station_traffic()),
     catalog.CITY_METRICS: lambda t: market.city_metrics(t[catalog.SALES], t.latest_figures()),
     catalog.DISTRICT_METRICS: lambda t: market.district_metrics(t[catalog.SALES], t.latest_figures()),

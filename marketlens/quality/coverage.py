@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from marketlens.functions.aggregates import sum_where
 from marketlens.functions.sql import named, struct
+from marketlens.storage.scratch import materialize
 
 # The column of a city profile that is null when a source has nothing on the city.
 GAPS = {
@@ -18,7 +19,8 @@ VINTAGES = {"old_population": "insee_ref_year", "old_income": "revenu_ref_year"}
 
 def source_coverage(profiles: DataFrame) -> DataFrame:
     """Per department, the cities lacking each source or stuck on an old vintage, and the sales affected."""
-    newest = profiles.selectExpr(struct(**{year: f"max({year})" for year in VINTAGES.values()})).scalar()
+    cities = materialize(profiles.select("code_departement", "nb_transactions", *GAPS.values(), *VINTAGES.values()))
+    newest = cities.selectExpr(struct(**{year: f"max({year})" for year in VINTAGES.values()})).scalar()
     is_incomplete = " OR ".join(f"{column} IS NULL" for column in GAPS.values())
     counts = named(
         nb_cities="count(*)",
@@ -27,4 +29,4 @@ def source_coverage(profiles: DataFrame) -> DataFrame:
         nb_incomplete=f"count_if({is_incomplete})",
         incomplete_transactions=sum_where("nb_transactions", is_incomplete),
     )
-    return profiles.withColumn("newest", newest).groupBy("code_departement").agg(*counts)
+    return cities.withColumn("newest", newest).groupBy("code_departement").agg(*counts)

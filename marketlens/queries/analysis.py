@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens import catalog
 from marketlens.analytics import buyers, comparisons, distributions, narrative, scoring, segments, trends, valuation
 from marketlens.plans.tables import Tables
-from marketlens.storage.scratch import materialize, scratch_folder
+from marketlens.storage.scratch import scratch_folder
 
 
 def city_match_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +95,7 @@ def price_by_station_distance(spark: SparkSession, folder: str) -> DataFrame:
 
 def _profiles_and_momentum(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     tables = Tables.at(spark, folder)
-    return materialize(tables.city_profiles()), trends.momentum(tables[catalog.PRICE_TREND])
+    return tables.city_profiles(), trends.momentum(tables[catalog.PRICE_TREND])
 
 
 def city_insights(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +110,7 @@ def city_analysis_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def city_summary_sentence(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's lead summary in French."""
-    return narrative.summaries(materialize(Tables.at(spark, folder).city_profiles()))
+    return narrative.summaries(Tables.at(spark, folder).city_profiles())
 
 
 def approx_city_medians(spark: SparkSession, folder: str) -> DataFrame:

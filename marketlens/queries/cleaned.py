@@ -89,9 +89,9 @@ def commune_latest_figures(spark: SparkSession, folder: str) -> DataFrame:
 def referential_from_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The list of communes and districts as the census documents give it."""
     raw = RawSource(spark, folder)
-    return cubes.embedded_directory(raw.documents(CENSUS_CUBE), raw.communes())
+    return cubes.embedded_directory(raw.documents(CENSUS_CUBE.slim), raw.communes())
 
 
 def population_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """The census totals that later deliveries revised."""
-    return cubes.population_revisions(RawSource(spark, folder).documents(CENSUS_CUBE))
+    return cubes.population_revisions(RawSource(spark, folder).documents(CENSUS_CUBE.slim))

@@ -9,7 +9,6 @@ from marketlens.quality.gate import run_gate
 from marketlens.quality.packs import load_pack
 from marketlens.sources.raw import RawSource
 from marketlens.storage.lake import Lake
-from marketlens.storage.scratch import materialize
 
 
 def quality_rules_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,4 +63,4 @@ def quality_report_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per department, the cities with sales that lack population, income, age, amenity or rail data."""
-    return coverage.source_coverage(materialize(Tables.at(spark, folder).city_profiles()))
+    return coverage.source_coverage(Tables.at(spark, folder).city_profiles())

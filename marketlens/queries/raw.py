@@ -33,7 +33,7 @@ def cube_bronze_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Land the documents of the three cubes as JSON with manifests; control totals of each folder, read back."""
     raw, lake = RawSource(spark, folder), Lake.scratch(spark)
     side_by_side(spark, [partial(land, cube.dataset, raw, lake) for cube in CUBES])
-    return union_all(inspection.document_folders(read_documents(spark, lake.bronze, cube), cube) for cube in CUBES)
+    return union_all(inspection.document_folders(read_documents(spark, lake.bronze, cube.slim), cube) for cube in CUBES)
 
 
 def landing_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +65,7 @@ def cube_inspection(spark: SparkSession, folder: str) -> DataFrame:
     found = side_by_side(spark, [partial(raw.found_schema, cube) for cube in CUBES])
     for cube, schema in zip(CUBES, found):
         log.info("%s holds %s", cube.table, schema.simpleString())
-    return inspection.inspect_cubes({cube.table: raw.documents(cube) for cube in CUBES})
+    return inspection.inspect_cubes({cube.table: raw.documents(cube.slim) for cube in CUBES})
 
 
 def retention_sweep(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,10 +15,6 @@ SEARCH_TEXTS = ("saint", " É ", "-SUR-", "l'", "ville", "zzz")
 MAP_ZOOMS = (5, 8, 11)
 
 
-def _cities(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    return profiles.headlines(Tables.at(spark, folder)[catalog.CITY_METRICS]).select("code_commune", *columns)
-
-
 def _requests(*pages: DataFrame) -> DataFrame:
     return labelled_union("request", dict(enumerate(pages, start=1)))
 
@@ -86,14 +82,12 @@ def price_by_type_page(spark: SparkSession, folder: str) -> DataFrame:
 
 def city_name_search(spark: SparkSession, folder: str) -> DataFrame:
     """The eight best suggestions for each of a few search texts."""
-    cities = materialize(_cities(spark, folder, "nom_commune", "prix_m2_median"))
-    return listings.suggest_cities(cities, SEARCH_TEXTS)
+    return listings.suggest_cities(Tables.at(spark, folder).cities(), SEARCH_TEXTS)
 
 
 def top_cities_per_department(spark: SparkSession, folder: str) -> DataFrame:
     """The 200 busiest cities of each department, with the country's four busiest marked."""
-    columns = ("code_departement", "nom_commune", "year", "nb_transactions", "prix_m2_median")
-    return listings.busiest_cities(materialize(_cities(spark, folder, *columns)))
+    return listings.busiest_cities(Tables.at(spark, folder).cities())
 
 
 def district_csv_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,19 +124,17 @@ def national_detail(spark: SparkSession, folder: str) -> DataFrame:
 
 def region_weighted_means(spark: SparkSession, folder: str) -> DataFrame:
     """Weighted mean price, income, affordability and youth per region and for the country."""
-    figures = ("prix_m2_median", "revenu_median", "affordability_years", "pct_moins25")
-    cities = Tables.at(spark, folder).city_profiles().select("region", "nb_transactions", "population", *figures)
-    return national.regional_means(materialize(cities))
+    return national.regional_means(Tables.at(spark, folder).city_profiles())
 
 
 def map_grid_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """City markers grouped into bubbles at three zoom levels, with Paris selected."""
-    return maps.grid_clusters(_cities(spark, folder, "longitude", "latitude"), MAP_ZOOMS, selected=PARIS)
+    return maps.grid_clusters(Tables.at(spark, folder).cities(), MAP_ZOOMS, selected=PARIS)
 
 
 def map_extents(spark: SparkSession, folder: str) -> DataFrame:
     """The box that frames the cities of each department, and of the country."""
-    return maps.extents(materialize(_cities(spark, folder, "code_departement", "longitude", "latitude")))
+    return maps.extents(Tables.at(spark, folder).cities())
 
 
 def map_bands(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.geo import HAS_POSITION
+from marketlens.functions.sql import call, literal, named
+from marketlens.operators.joins import join_in_place
 from marketlens.operators.paging import FIRST_PAGE, Page, paginate, sort_key
 from marketlens.operators.ranking import top_per_key
+from marketlens.storage.scratch import materialize
 
 # The columns that a list can be sorted by. The first stands in for any other that is asked for.
 CITY_SORTS = (
@@ -93,26 +96,20 @@ def list_prices(
 
 def suggest_cities(cities: DataFrame, texts: Sequence[str], size: int = 8) -> DataFrame:
     """For each search text, the dearest cities whose name contains it, ignoring case but not accents."""
-    terms = F.array_distinct(F.array(*(F.lower(F.trim(F.lit(text))) for text in texts))).cast("array<string>")
-    found = F.filter(terms, lambda term: F.col("lower_name").contains(term))
-    matches = cities.withColumn("lower_name", F.lower("nom_commune")).withColumn("term", F.explode(found))
+    terms = call("array", (f"lower(trim({literal(text)}))" for text in texts))
+    found = f"explode(filter(array_distinct(cast({terms} AS array<string>)), t -> contains(lower(nom_commune), t)))"
+    matches = materialize(cities.select(*named(term=found), "code_commune", "nom_commune", "prix_m2_median"))
     best = top_per_key(matches, ["term"], ["prix_m2_median DESC", "code_commune"], size, "match_no")
-    totals = matches.groupBy("term").agg(F.count("*").alias("total"))
-    return best.select("term", "match_no", "code_commune", "nom_commune", "prix_m2_median").join(totals, "term")
+    totals = matches.groupBy("term").agg(*named(total="count(*)"))
+    return join_in_place(best, totals, ["term"]).select("term", "match_no", *matches.columns[1:], "total")
 
 
 def busiest_cities(cities: DataFrame, per_department: int = 200, popular: int = 4) -> DataFrame:
     """The cities with the most sales in each department, marking the `popular` busiest of the country."""
+    shown = ("code_commune", "nom_commune", "year", "nb_transactions", "prix_m2_median")
+    cities = materialize(cities.select("code_departement", *shown))
     busiest = cities.orderBy(F.desc("nb_transactions"), "code_commune").limit(popular)
-    leaders = busiest.agg(F.collect_list("code_commune")).scalar()
+    is_popular = F.array_contains(busiest.agg(F.collect_list("code_commune")).scalar(), F.col("code_commune"))
     placed, order = cities.where("code_departement IS NOT NULL"), ["nb_transactions DESC", "code_commune"]
-    return top_per_key(placed, ["code_departement"], order, per_department, "department_rank").select(
-        "code_departement",
-        "department_rank",
-        "code_commune",
-        "nom_commune",
-        "year",
-        "nb_transactions",
-        "prix_m2_median",
-        F.array_contains(leaders, F.col("code_commune")).alias("popular"),
-    )
+    ranked = top_per_key(placed, ["code_departement"], order, per_department, "department_rank")
+    return ranked.select("code_departement", "department_rank", *shown, is_popular.alias("popular"))

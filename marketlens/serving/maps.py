@@ -13,6 +13,7 @@ from marketlens.functions.sql import call, literal, named, only_if, struct
 from marketlens.gold.demographics import AGE_SHARES
 from marketlens.operators.frames import labelled_union
 from marketlens.serving.profiles import AMENITY_COUNTS
+from marketlens.storage.scratch import materialize
 
 # The side of a cluster's cell, and how a bubble's radius grows with its cities, in pixels.
 CELL_PIXELS = 64
@@ -58,8 +59,9 @@ def _box(framed: str, mainland: str) -> str:
 def extents(cities: DataFrame) -> DataFrame:
     """The box framing the cities of each department and of the country; mainland ones only, if there are any."""
     frame = f"if(bool_or({ON_MAINLAND}), {_box(ON_MAINLAND, 'true')}, {_box(HAS_POSITION, 'false')})"
-    departments = cities.where("code_departement IS NOT NULL").groupBy("code_departement").agg(*named(frame=frame))
-    country = cities.agg(*named(code_departement="string(NULL)", frame=frame))
+    points = materialize(cities.select("code_departement", "longitude", "latitude"))
+    departments = points.where("code_departement IS NOT NULL").groupBy("code_departement").agg(*named(frame=frame))
+    country = points.agg(*named(code_departement="string(NULL)", frame=frame))
     scopes = labelled_union("scope", {"department": departments, "country": country})
     return scopes.select("scope", "code_departement", "frame.*")
 

@@ -10,6 +10,7 @@ from marketlens.functions.sql import literal, named
 from marketlens.gold.demographics import AGE_SHARES
 from marketlens.operators.frames import labelled_union
 from marketlens.serving.profiles import AMENITY_COUNTS, MONTHLY_POINT, YEARLY_POINT, series
+from marketlens.storage.scratch import materialize
 
 COUNTRY_CODE = "FR"
 SALES, PEOPLE = "nb_transactions", "population"
@@ -56,12 +57,14 @@ def by_type(prices: DataFrame) -> DataFrame:
     return types.select(*named(code_commune=literal(COUNTRY_CODE)), "*")
 
 
-def detail(profiles: DataFrame, metrics: DataFrame, trend: DataFrame) -> DataFrame:
-    """The country's detail document: its headline with the yearly and monthly series nested in order."""
-    return headline(profiles).withColumns(
+def detail(city_details: DataFrame) -> DataFrame:
+    """The country's detail document from those of its cities: the headline with the yearly and monthly series."""
+    cities = materialize(city_details)
+    years, months = by_year(cities.selectExpr("inline(metrics_by_year)")), by_month(cities.selectExpr("inline(trend)"))
+    return headline(cities).withColumns(
         {
-            "metrics_by_year": by_year(metrics).selectExpr(series(YEARLY_POINT)).scalar(),
-            "trend": by_month(trend).selectExpr(series(MONTHLY_POINT)).scalar(),
+            "metrics_by_year": years.selectExpr(series(YEARLY_POINT)).scalar(),
+            "trend": months.selectExpr(series(MONTHLY_POINT)).scalar(),
         }
     )
 
@@ -75,6 +78,7 @@ def regional_means(profiles: DataFrame) -> DataFrame:
         prix_m2_median=weighted_mean_of_known("prix_m2_median", SALES),
         **{name: weighted_mean_of_known(name, PEOPLE) for name in by_people},
     )
-    regions = profiles.groupBy("region").agg(*figures)
-    country = profiles.agg(*named(region="string(NULL)"), *figures)
+    cities = materialize(profiles.select("region", SALES, PEOPLE, "prix_m2_median", *by_people))
+    regions = cities.groupBy("region").agg(*figures)
+    country = cities.agg(*named(region="string(NULL)"), *figures)
     return labelled_union("scope", {"region": regions, "country": country})

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from marketlens.functions.sql import named, struct
+from marketlens.functions.sql import exprs, named, struct
 from marketlens.gold.demographics import AGE_SHARES
 from marketlens.operators.joins import join_in_place
 from marketlens.operators.ranking import first_per_key, latest_year
@@ -34,16 +34,18 @@ def city_profiles(metrics: DataFrame, transport: DataFrame, services: DataFrame,
     return profiles
 
 
-def series(point: Sequence[str]) -> str:
+def series(point: Sequence[str], window: str = "") -> str:
     """Aggregate rows into a list in the order of its leading fields. Its length is bounded by the calendar."""
-    return f"sort_array(collect_list({struct(*point)}))"
+    return f"sort_array(collect_list({struct(*point)}) {window})"
 
 
-def city_details(profiles: DataFrame, metrics: DataFrame, trend: DataFrame) -> DataFrame:
-    """Each profile with the city's yearly history and monthly trend nested in order."""
-    years = metrics.groupBy(*CITY).agg(*named(metrics_by_year=series(YEARLY_POINT)))
+def city_details(metrics: DataFrame, trend: DataFrame, *surroundings: DataFrame) -> DataFrame:
+    """Each city's profile, from the same `surroundings`, with its yearly history and monthly trend nested in order."""
+    history = exprs(metrics_by_year=series(YEARLY_POINT, "OVER (PARTITION BY code_commune)"))
+    profiles = city_profiles(metrics.withColumns(history), *surroundings)
     months = trend.groupBy(*CITY).agg(*named(trend=series(MONTHLY_POINT)))
-    return join_in_place(join_in_place(profiles, years, CITY), months, CITY)
+    flat = (name for name in profiles.columns if name not in history)
+    return join_in_place(profiles.selectExpr(*flat, *history), months, CITY)
 
 
 def district_details(metrics: DataFrame) -> DataFrame:

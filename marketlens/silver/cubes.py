@@ -15,7 +15,7 @@ from marketlens.functions.rounding import whole_number
 from marketlens.functions.sql import exprs, named, one_of, only_if, struct
 from marketlens.operators.ordered import OrderedScan, running_max
 from marketlens.operators.ranking import first_per_key, least_per_key
-from marketlens.sources.schemas import OBSERVED_VALUES
+from marketlens.sources.schemas import MEASURE
 
 DELIVERY_ORDER = ("ingested_at", "doc_id", "position")
 VINTAGE = "try_cast(year AS int) AS year"
@@ -31,18 +31,12 @@ LEAF_FACILITY_TYPE = "^[A-G][0-9]"
 
 
 def communal_cells(documents: DataFrame, dimensions: Sequence[str], *conditions: str) -> DataFrame:
-    """One row per observation about a commune or district that meets the conditions, with its delivery order.
-
-    Each field is taken as a list of its own, so that Parquet reads only the dimensions named.
-    """
-    lists = {name: f"observations.dimensions.{name}" for name in ("geo", *dimensions)} | {"value": OBSERVED_VALUES}
-    fields = (*dimensions, "value")
+    """One row per observation about a commune or district that meets the conditions, with its delivery order."""
     return (
-        documents.selectExpr(VINTAGE, "ingested_at", "doc_id", *(f"{lists[name]} AS all_{name}" for name in lists))
-        .selectExpr("*", "posexplode(all_geo) AS (position, geo)")
-        .withColumns(exprs(**{name: f"get(all_{name}, position)" for name in fields}))
+        documents.selectExpr(VINTAGE, "ingested_at", "doc_id", "posexplode(observations) AS (position, cell)")
+        .select("year", *DELIVERY_ORDER, "cell.dimensions.*", f"cell.{MEASURE}")
         .where(" AND ".join([*conditions, is_communal_geo("geo")]))
-        .selectExpr(f"{geo_commune_code('geo')} AS code_insee", "year", *fields, *DELIVERY_ORDER)
+        .selectExpr(f"{geo_commune_code('geo')} AS code_insee", "year", *dimensions, "value", *DELIVERY_ORDER)
     )
 
 

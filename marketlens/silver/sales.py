@@ -126,8 +126,9 @@ def removed_rows(transactions: DataFrame) -> DataFrame:
 def cleaning_funnel(transactions: DataFrame, removed: DataFrame) -> DataFrame:
     """Rows per source file and outcome. What was not removed was kept."""
     source_file = ("file_year", "file_departement")
-    read = transactions.selectExpr(*source_file, "'kept' AS outcome", "1 AS nb_rows")
-    moved = removed.selectExpr(*source_file, "stack(2, outcome, 1, 'kept', -1) AS (outcome, nb_rows)")
+    read = transactions.groupBy(*source_file).agg(*named(outcome="'kept'", nb_rows="count(*)"))
+    lost = removed.groupBy(*source_file, "outcome").count()
+    moved = lost.selectExpr(*source_file, "stack(2, outcome, count, 'kept', -count) AS (outcome, nb_rows)")
     totals = union_all([read, moved]).groupBy(*source_file, "outcome").agg(*named(nb_rows="sum(nb_rows)"))
     return totals.where("nb_rows > 0")
 

@@ -1,6 +1,7 @@
 """Declared shapes of the raw inputs. Jobs read with these and infer nothing from the data."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 SALES_DATASET = "dvf"
 STATIONS_DATASET = "sncf"
@@ -28,8 +29,9 @@ TRANSACTION_COLUMNS = (
 DELIVERY = "doc_id bigint, dataset string, year bigint, departement string, ingested_at timestamp"
 COMMUNE = "code string, nom string, code_departement string, code_region string"
 PUBLISHED_COMMUNE = "code string, nom string, codeDepartement string, codeRegion string"
-# The values of a document's observations, as one list.
-OBSERVED_VALUES = "observations.measures.obs_value_niveau.value"
+# Where an observation holds its value, and the dimensions that only repeat what others say.
+MEASURE = "measures.obs_value_niveau.value"
+REDUNDANT_DIMENSIONS = ("rp_measure", "facility_sdom", "time_period")
 CHECK = "name string, type string, severity string, passed boolean, observed double, threshold double, detail string"
 
 
@@ -48,6 +50,11 @@ class Cube:
         """The vintage that serves a year: statistics are published with a lag."""
         return min(year, self.latest_vintage)
 
+    @property
+    def slim(self) -> Self:
+        """The cube without its redundant dimensions. Spark doesn't prune the fields of an exploded list itself."""
+        return replace(self, dimensions=tuple(name for name in self.dimensions if name not in REDUNDANT_DIMENSIONS))
+
     @property
     def ddl(self) -> str:
         return f"{DELIVERY}, {self.content()}"
