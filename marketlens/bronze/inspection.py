@@ -54,14 +54,16 @@ def estimate_distinct_keys(transactions: DataFrame) -> DataFrame:
     keys = {"nb_mutations": "id_mutation", "nb_parcels": "id_parcelle"}
     sketches = {name: f"hll_sketch_agg({blank_to_null(key)}, {SKETCH_LOG_BUCKETS})" for name, key in keys.items()}
     per_file = transactions.groupBy("file_year", "file_departement").agg(*named(nb_rows="count(*)", **sketches))
-    scopes = per_file.rollup("file_year", "file_departement").agg(
-        *named(
-            scope="CASE grouping_id() WHEN 0 THEN 'file' WHEN 1 THEN 'year' ELSE 'all' END",
-            nb_rows="sum(nb_rows)",
-            **{name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in keys},
-        )
+    estimates = named(
+        nb_rows="coalesce(sum(nb_rows), 0)", **{name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in keys}
     )
-    return scopes.select("scope", "file_year", "file_departement", "nb_rows", *keys)
+    any_year, any_department = named(file_year="int(NULL)", file_departement="string(NULL)")
+    scopes = {
+        "file": per_file.groupBy("file_year", "file_departement").agg(*estimates),
+        "year": per_file.groupBy("file_year").agg(any_department, *estimates),
+        "all": per_file.agg(any_year, any_department, *estimates),
+    }
+    return labelled_union("scope", scopes)
 
 
 def inspect_cubes(documents: Mapping[str, DataFrame]) -> DataFrame:

@@ -13,6 +13,14 @@ SALES = Table(
     key=("id_mutation",),
     partition_by=BY_YEAR_AND_DEPARTMENT,
 )
+# The sales as a backfill stores them. A source file also holds sales dated in other years. With the source
+# year as the last partition level, each run owns its folders and can be repeated without touching another's.
+SALES_HISTORY = Table(
+    "sales_history",
+    f"{SALES.ddl}, file_year int",
+    key=(*SALES.key, "file_year"),
+    partition_by=(*SALES.partition_by, "file_year"),
+)
 POPULATION = Table(
     "population_silver",
     "code_insee string, year int, nom_commune string, code_departement string, code_region string, population bigint",

@@ -66,6 +66,12 @@ def verify(args: Namespace, raw: RawSource, lake: Lake) -> int:
     return int(print_rows(audited.where(f"status != {literal(manifests.INTACT)}")) > 0)
 
 
+@COMMANDS.add("requests")
+def requests(args: Namespace, raw: RawSource, lake: Lake) -> None:
+    """Sum up the log of fetch requests, and store the list of objects still to land."""
+    print_rows(landing.account_for_requests(raw, lake))
+
+
 @COMMANDS.add(
     "clean", argument("tables", nargs="+", choices=[table.name for table in catalog.CLEANED]), YEAR, DEPARTMENTS
 )
@@ -90,10 +96,10 @@ def fill_history(args: Namespace, raw: RawSource, lake: Lake) -> int:
     return int(bool(report.failed))
 
 
-@COMMANDS.add("rerun", argument("year", type=int))
+@COMMANDS.add("rerun", argument("year", type=int), DEPARTMENTS)
 def rerun(args: Namespace, raw: RawSource, lake: Lake) -> None:
     """Reprocess the sales of one year from its own source files, and list the partitions replaced."""
-    print_rows(cleaning.rerun_sales_year(raw, lake, args.year).where("replaced"))
+    print_rows(cleaning.rerun_sales_year(raw, lake, args.year, args.departments).where("replaced"))
 
 
 @COMMANDS.add("publish", SERVED_TABLES)
@@ -154,7 +160,7 @@ def stream(args: Namespace, raw: RawSource, lake: Lake) -> None:
     """Take in the files that arrived since the last run, and stop once caught up."""
     table, maintain = STREAMS[args.job]
     rows = arriving(lake.spark, table, args.arrivals or raw.table_path(table), args.files_per_batch)
-    _report({"maintained": maintain(rows, lake).path})
+    _report({"stream": args.job, "stored": maintain(rows, lake).count()})
 
 
 @COMMANDS.add(

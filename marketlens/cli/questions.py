@@ -2,8 +2,6 @@
 
 from argparse import Namespace
 
-from pyspark.sql import functions as F
-
 from marketlens import catalog, queries
 from marketlens.analytics import scoring, segments, valuation
 from marketlens.cli.commands import Commands, argument
@@ -11,7 +9,7 @@ from marketlens.cli.output import print_rows
 from marketlens.functions.ladders import EQUIPMENT, RAIL
 from marketlens.operators.paging import Page
 from marketlens.plans.tables import Tables
-from marketlens.serving import exports, listings, national, profiles
+from marketlens.serving import exports, listings, national
 from marketlens.sources.raw import RawSource
 from marketlens.storage.lake import Lake
 

@@ -74,7 +74,7 @@ class OrderedScan:
         # Only the first key of a block continues an earlier block: at most one row per partition.
         carried = F.broadcast(self._carried(columns))
         joined = self.blocks.withColumns({**local, **exprs(_run=self._run)}).join(carried, "_run", "left")
-        totals = {name: column.combine.format(carried=f"_carried.{name}", local=name) for name, column in columns.items()}
+        totals = {name: each.combine.format(carried=f"_carried.{name}", local=name) for name, each in columns.items()}
         return replace(self, blocks=joined.withColumns(exprs(**totals)).drop("_run", "_carried"))
 
     def rows(self) -> DataFrame:

@@ -8,25 +8,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.catalog import SALES
+from marketlens.catalog import SALES, SALES_HISTORY
 from marketlens.functions.sql import named
 from marketlens.operators.frames import literal_rows
 from marketlens.session import side_by_side
 from marketlens.silver.sales import clean_sales
 from marketlens.storage.lake import Lake
-from marketlens.storage.stores import Table
 
 log = logging.getLogger(__name__)
 
-# A source file also holds sales dated in other years. With the source year as the last partition
-# level, each run owns its folders and can be repeated without touching the rows of another.
-SALES_HISTORY = Table(
-    "sales_history",
-    f"{SALES.ddl}, file_year int",
-    key=(*SALES.key, "file_year"),
-    partition_by=(*SALES.partition_by, "file_year"),
-)
-
 
 @dataclass(frozen=True)
 class BackfillReport:

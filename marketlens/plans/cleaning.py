@@ -5,13 +5,13 @@ other partitions alone.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marketlens import catalog
+from marketlens.functions.sql import exprs, named, one_of, struct
 from marketlens.plans.scope import EVERYTHING, Scope
 from marketlens.silver import cubes, sales, stations
 from marketlens.sources.raw import RawSource
@@ -43,39 +43,41 @@ def clean_sales(raw: RawSource, lake: Lake, scope: Scope = EVERYTHING) -> RowCou
     """Write the sales dated and located in scope.
 
     All source files are read: the rows of one transaction can lie in several, under any year.
+    `rerun_sales_year` trades that certainty for a much smaller scan.
     """
     read = Counted(raw.transactions())
     in_scope = scope.covers_year("year") & scope.covers_department("code_departement")
     return _store(catalog.SALES, sales.clean_sales(read.rows).where(in_scope), lake, read)
 
 
-def rerun_sales_year(raw: RawSource, lake: Lake, year: int) -> DataFrame:
-    """Reprocess one year from its own source files only, the cheap way to take in late deliveries.
+def rerun_sales_year(raw: RawSource, lake: Lake, year: int, departments: Sequence[str] = ()) -> DataFrame:
+    """Reprocess one stored year, or some of its departments, reading only their own source files.
 
-    Sales of other years in those files are left out: they would replace a whole partition.
-    Returns the totals of every stored partition, its count before and whether it was replaced.
+    This is the cheap way to take in late deliveries. Sales that those files hold for other years or
+    departments are left out: they would replace a whole partition. Returns the totals of every
+    stored partition, its count before and whether it was replaced.
     """
-    before = materialize(_sales_partitions(lake).select("partition", F.struct("nb_sales", "file").alias("before")))
-    read = Counted(raw.transactions().where(F.col("file_year") == year))
-    _store(catalog.SALES, sales.clean_sales(read.rows).where(F.col("year") == year), lake, read)
-    compared = _sales_partitions(lake).join(before, "partition", "left")
-    return compared.select(
-        "partition.*",
-        "nb_sales",
-        "total_value",
-        F.zeroifnull("before.nb_sales").alias("nb_sales_before"),
-        (~F.col("file").eqNullSafe(F.col("before.file"))).alias("replaced"),
-    )
+
+    def in_scope(year_column: str, department_column: str) -> str:
+        return f"{year_column} = {year:d} AND {one_of(department_column, departments) if departments else 'true'}"
+
+    before = materialize(_sales_partitions(lake).selectExpr("folder", "struct(nb_sales, file) AS earlier"))
+    read = Counted(raw.transactions().where(in_scope("file_year", "file_departement")))
+    _store(catalog.SALES, sales.clean_sales(read.rows).where(in_scope("year", "code_departement")), lake, read)
+    comparison = named(nb_sales_before="coalesce(earlier.nb_sales, 0)", replaced="file IS DISTINCT FROM earlier.file")
+    after = _sales_partitions(lake).join(before, "folder", "left")
+    return after.select("folder.*", "nb_sales", "total_value", *comparison)
 
 
 def _sales_partitions(lake: Lake) -> DataFrame:
     """The totals of each stored partition, and one of its file names, which every write makes anew."""
-    stored = lake.read(catalog.SALES).withColumn("file", F.input_file_name())
-    per_file = stored.groupBy(*catalog.SALES.partition_by, "file").agg(
-        F.count("*").alias("nb_sales"), F.sum("valeur_fonciere").alias("total_value")
-    )
-    return per_file.groupBy(F.struct(*catalog.SALES.partition_by).alias("partition")).agg(
-        *(F.sum(name).alias(name) for name in ("nb_sales", "total_value")), F.min("file").alias("file")
+    return (
+        lake.read(catalog.SALES)
+        .withColumns(exprs(file="input_file_name()"))
+        .groupBy(*catalog.SALES.partition_by, "file")
+        .agg(*named(nb_sales="count(*)", total_value="sum(valeur_fonciere)"))
+        .groupBy(*named(folder=struct(*catalog.SALES.partition_by)))
+        .agg(*named(nb_sales="sum(nb_sales)", total_value="sum(total_value)", file="min(file)"))
     )
 
 

@@ -1,10 +1,14 @@
-"""The job that lands a source's deliveries in the raw store of a lake."""
+"""The jobs that land a source's deliveries in the raw store of a lake, and track what is missing."""
 
+from pyspark.sql import DataFrame
+
+from marketlens.bronze import requests
 from marketlens.bronze.landing import LandingReport, land_documents, land_transactions
 from marketlens.plans.scope import EVERYTHING, Scope
 from marketlens.sources.raw import RawSource
 from marketlens.sources.schemas import CUBES, SALES_DATASET
 from marketlens.storage.lake import Lake
+from marketlens.storage.scratch import materialize
 
 CUBE_BY_DATASET = {cube.dataset: cube for cube in CUBES}
 DATASETS = (SALES_DATASET, *CUBE_BY_DATASET)
@@ -18,3 +22,10 @@ def land(dataset: str, raw: RawSource, lake: Lake, scope: Scope = EVERYTHING, ov
     cube = CUBE_BY_DATASET[dataset]
     in_scope = scope.for_cube(cube).covers_year("year") & scope.covers_department("departement")
     return land_documents(raw.documents(cube).where(in_scope), cube, lake.bronze, overwrite)
+
+
+def account_for_requests(raw: RawSource, lake: Lake) -> DataFrame:
+    """Store the list of objects that no request has landed yet. Returns the totals per source and vintage."""
+    objects = materialize(requests.object_totals(requests.outcomes(raw.table("landing_requests"))))
+    lake.audit.write(requests.MISSING_OBJECTS, requests.missing_objects(objects))
+    return requests.summary(objects)

@@ -46,6 +46,12 @@ class Tables:
         """Some columns of the sales. Unless all are at hand already, only these are parsed and shuffled."""
         if catalog.SALES in self._opened or self.lake.holds(catalog.SALES):
             return self[catalog.SALES].select(*columns)
+        return self.derived_sales(columns)
+
+    def derived_sales(self, columns: Sequence[str]) -> DataFrame:
+        """From the history if a backfill has stored one, and otherwise from the raw rows."""
+        if self.lake.holds(catalog.SALES_HISTORY):
+            return self[catalog.SALES_HISTORY].select(*columns)
         return sales.clean_sales(self.raw.transactions(), columns)
 
     def latest_figures(self) -> DataFrame:
@@ -79,7 +85,7 @@ class Tables:
 
 
 _RECIPES: dict[Table, Callable[[Tables], DataFrame]] = {
-    catalog.SALES: lambda t: sales.clean_sales(t.raw.transactions()),
+    catalog.SALES: lambda t: t.derived_sales(catalog.SALES.columns),
     catalog.POPULATION: lambda t: cubes.population(t.raw.documents(CENSUS_CUBE.slim), t.raw.communes()),
     catalog.AGE_SEX: lambda t: cubes.age_sex(t.raw.documents(CENSUS_CUBE.slim)),
     catalog.INCOME: lambda t: cubes.income(t.raw.documents(INCOME_CUBE.slim)),

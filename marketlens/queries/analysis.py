@@ -3,16 +3,40 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens import catalog
-from marketlens.analytics import buyers, comparisons, distributions, narrative, scoring, segments, trends, valuation
+from marketlens.analytics import (
+    buyers,
+    comparisons,
+    distributions,
+    narrative,
+    resales,
+    scoring,
+    segments,
+    trends,
+    valuation,
+)
 from marketlens.plans.tables import Tables
+from marketlens.silver.sales import clean_sales
 from marketlens.storage.scratch import scratch_folder
 
+COMMUTER = scoring.Buyer(
+    budget_total=250_000,
+    surface=70,
+    weights=scoring.Weights(budget=80, transport=70, services=30, jeune=0),
+    equipement_min="Équipée",
+    distance_gare_max=10,
+)
+
 
 def city_match_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every city's sub-scores, score out of 100 and rank under the default weights."""
     return scoring.rank_cities(Tables.at(spark, folder).city_profiles()).drop("passes", "surface_atteignable")
 
 
+def city_ranking_for_buyer(spark: SparkSession, folder: str, buyer: scoring.Buyer = COMMUTER) -> DataFrame:
+    """The whole map for one buyer: every city's score and rank, whether it passes, and the surface in reach."""
+    return scoring.rank_cities(Tables.at(spark, folder).city_profiles(), buyer)
+
+
 def department_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Mean figures, commonest classes, mean score and best city of each department."""
     return scoring.department_rollup(scoring.with_scores(Tables.at(spark, folder).city_profiles()))
@@ -63,6 +87,11 @@ def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return trends.backtest(Tables.at(spark, folder)[catalog.CITY_METRICS])
 
 
+def resale_price_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly price growth per department, measured on the dwellings that were sold again."""
+    return resales.resale_growth(clean_sales(Tables.at(spark, folder).raw.transactions(), resales.SALE_COLUMNS))
+
+
 def affordability_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Cities and inhabitants moving between affordability classes from one year to the next."""
     return trends.affordability_transitions(Tables.at(spark, folder)[catalog.CITY_METRICS])

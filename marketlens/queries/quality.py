@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens import catalog
 from marketlens.plans.tables import Tables
-from marketlens.quality import coverage, history, rules
+from marketlens.quality import consistency, coverage, history, rules
 from marketlens.quality.gate import run_gate
 from marketlens.quality.packs import load_pack
 from marketlens.sources.raw import RawSource
+from marketlens.sources.schemas import CENSUS_CUBE
 from marketlens.storage.lake import Lake
 
 
@@ -64,3 +65,14 @@ def quality_report_history(spark: SparkSession, folder: str) -> DataFrame:
 def source_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per department, the cities with sales that lack population, income, age, amenity or rail data."""
     return coverage.source_coverage(Tables.at(spark, folder).city_profiles())
+
+
+def census_total_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """The census totals that don't add up from their age bands or their sexes."""
+    return consistency.census_mismatches(RawSource(spark, folder).documents(CENSUS_CUBE.slim))
+
+
+def misplaced_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales whose coordinates lie far outside their commune, and whether they are merely swapped."""
+    sales = Tables.at(spark, folder).sales(["id_mutation", "code_commune", "longitude", "latitude"])
+    return consistency.misplaced_sales(sales)

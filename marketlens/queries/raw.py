@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.bronze import inspection, requests
 from marketlens.operators.frames import union_all
-from marketlens.plans.landing import land
+from marketlens.plans.landing import account_for_requests, land
 from marketlens.quality import retention
 from marketlens.session import side_by_side
 from marketlens.sources.landed import read_documents, read_transactions
 from marketlens.sources.raw import RawSource
 from marketlens.sources.schemas import CUBES, SALES_DATASET
 from marketlens.storage.lake import Lake
-from marketlens.storage.scratch import materialize, scratch_folder
+from marketlens.storage.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -43,10 +43,7 @@ def landing_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Requests by outcome, objects and stored bytes per source and vintage; also lists what is still to land."""
-    outcomes = requests.outcomes(RawSource(spark, folder).table("landing_requests"))
-    objects = materialize(requests.object_totals(outcomes))
-    Lake.scratch(spark).audit.write(requests.MISSING_OBJECTS, requests.missing_objects(objects))
-    return requests.summary(objects)
+    return account_for_requests(RawSource(spark, folder), Lake.scratch(spark))
 
 
 def raw_sales_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,26 +14,24 @@ def _stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def stream_sales_silver(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned sales, from which a sale is withdrawn when a second dwelling of it arrives."""
-    return sales.maintain_sales(_stream(spark, folder, "mutations"), Lake.scratch(spark)).read()
+    return sales.maintain_sales(_stream(spark, folder, "mutations"), Lake.scratch(spark))
 
 
 def stream_price_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Median price and number of sales per city and month, corrected for late rows."""
-    return sales.maintain_price_trend(_stream(spark, folder, "mutations"), Lake.scratch(spark)).read()
+    return sales.maintain_price_trend(_stream(spark, folder, "mutations"), Lake.scratch(spark))
 
 
 def stream_facilities_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The latest delivered count of every facility cell, with the document it came from."""
-    return facilities.maintain_facilities(_stream(spark, folder, "facility_docs"), Lake.scratch(spark)).read()
+    return facilities.maintain_facilities(_stream(spark, folder, "facility_docs"), Lake.scratch(spark))
 
 
 def stream_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Unusable and late values per monthly delivery of a department, with an alert."""
-    faults = monitors.monitor_deliveries(_stream(spark, folder, "mutations"), Lake.scratch(spark))
-    return faults.read().drop("landing_year")
+    return monitors.monitor_deliveries(_stream(spark, folder, "mutations"), Lake.scratch(spark))
 
 
 def stream_landing_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The stored version of every object of the raw store."""
-    manifest = monitors.maintain_manifest(_stream(spark, folder, "landing_requests"), Lake.scratch(spark))
-    return manifest.read().drop("vintage")
+    return monitors.maintain_manifest(_stream(spark, folder, "landing_requests"), Lake.scratch(spark))

@@ -12,7 +12,7 @@ from marketlens.catalog import AGE_SEX, FACILITIES, INCOME, POPULATION
 from marketlens.functions.codes import commune_code, geo_commune_code, is_communal_geo, is_district
 from marketlens.functions.parsing import is_finite
 from marketlens.functions.rounding import whole_number
-from marketlens.functions.sql import exprs, named, one_of, only_if, struct
+from marketlens.functions.sql import named, one_of, only_if, struct
 from marketlens.operators.ordered import OrderedScan, running_max
 from marketlens.operators.ranking import first_per_key, least_per_key
 from marketlens.sources.schemas import MEASURE
@@ -82,9 +82,9 @@ def population(documents: DataFrame, communes: DataFrame) -> DataFrame:
     return totals.join(directory, "code_insee").selectExpr(*POPULATION.columns)
 
 
-def age_sex(documents: DataFrame) -> DataFrame:
-    """Inhabitants per commune, vintage, sex and age band. Overlapping age groups are left out."""
-    cells = communal_cells(documents, ["sex", "age"], one_of("age", AGE_BANDS), one_of("sex", [WOMEN, MEN, TOTAL]))
+def age_sex(documents: DataFrame, ages: Sequence[str] = AGE_BANDS) -> DataFrame:
+    """Inhabitants per commune, vintage, sex and age band. By default, overlapping age groups are left out."""
+    cells = communal_cells(documents, ["sex", "age"], one_of("age", ages), one_of("sex", [WOMEN, MEN, TOTAL]))
     latest = last_delivered(cells.withColumnRenamed("age", "age_band"), AGE_SEX.key)
     return latest.selectExpr(*AGE_SEX.key, f"{whole_number('value')} AS population")
 

@@ -62,7 +62,7 @@ class RawSource:
     def documents(self, cube: Cube) -> DataFrame:
         if self._is_landed(cube.table, cube.dataset):
             return landed.read_documents(self.spark, self._bronze, cube)
-        return self.table(cube.table)
+        return self.spark.read.schema(cube.ddl).parquet(self.table_path(cube.table))
 
     def found_schema(self, cube: Cube) -> StructType:
         """The schema that a cube's files actually have, to compare with the declared one."""

@@ -1,6 +1,6 @@
 """Inserts, updates and deletes on a partitioned Parquet table, each applied exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,12 @@ DELETED = "deleted"
 MERGE_ID = "merge_id"
 
 
+def in_partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> str:
+    """A filter that prunes a scan to the partitions in which some rows lie. Collects one label per partition."""
+    label = f"to_json({struct(*partition_by)})"
+    return one_of(label, (row[0] for row in rows.select(*partition_by).distinct().selectExpr(label).collect()))
+
+
 @dataclass(frozen=True)
 class MergedTable:
     """A table with one writer, changed by named merges that rewrite only the partitions they touch.
@@ -47,9 +53,9 @@ class MergedTable:
     def merge(self, merge_id: str, changes: Callable[[], DataFrame]) -> None:
         """Upsert the rows of `changes`, one per key; a true `deleted` column deletes the key.
 
-        An id that was already applied is skipped. An interrupted merge must be repeated under its
-        id before any other: the new partitions are staged in full before the first is replaced,
-        so the repeat finishes from that copy whatever state the table was left in.
+        A key must stay in its partition. An id that was already applied is skipped. An interrupted
+        merge must be repeated under its id before any other: the new partitions are staged in full
+        before the first is replaced, so the repeat finishes from that copy whatever was left behind.
         """
         if self._applied.is_finished(merge_id):
             return
@@ -88,9 +94,6 @@ class MergedTable:
         return self.table.conform(flagged, DELETED).withColumn(MERGE_ID, F.lit(merge_id))
 
     def _new_partitions(self, changes: DataFrame) -> DataFrame:
-        # One label per touched folder. As a filter on partition columns it prunes the scan.
-        label = f"to_json({struct(*self.table.partition_by)})"
-        touched = [row[0] for row in changes.select(*self.table.partition_by).distinct().selectExpr(label).collect()]
         key = named(_key=struct(*self.table.key))
-        present = self.stored().where(one_of(label, touched)).select("*", *key)
+        present = self.stored().where(in_partitions_of(changes, self.table.partition_by)).select("*", *key)
         return present.join(changes.select(*key), "_key", "left_anti").drop("_key").unionByName(changes)

@@ -8,25 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.storage import files
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="marketlens-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, for a plan that reads them several times."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 class OwnFolder:
     """A new, uniquely named folder. It is the only kind of path this library ever deletes."""
 
@@ -39,12 +20,31 @@ class OwnFolder:
     def remove(self) -> None:
         self._system.delete(self._location, True)
 
-    def remove_at_exit(self) -> None:
+    def until_exit(self) -> str:
+        """The path, which is removed when the application ends."""
         self._system.deleteOnExit(self._location)
+        return self.path
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = OwnFolder(spark, tempfile.gettempdir(), "marketlens").until_exit()
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An empty folder in the shared folder, which lasts as long as the application."""
-    folder = OwnFolder(spark, shared_folder(spark), purpose)
-    folder.remove_at_exit()
-    return folder.path
+    return OwnFolder(spark, shared_folder(spark), purpose).until_exit()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, for a plan that reads them several times."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()

@@ -26,8 +26,8 @@ def _newer_cells(batch: DataFrame, facilities: MergedTable) -> DataFrame:
     return compared.where(F.col("stored_delivery").isNull() | (delivery > F.col("stored_delivery")))
 
 
-def maintain_facilities(documents: DataFrame, lake: Lake) -> MergedTable:
-    """Bring the facility table up to date. The order of delivery decides, not the order of arrival."""
+def maintain_facilities(documents: DataFrame, lake: Lake) -> DataFrame:
+    """Bring the facility table up to date, and return it. The order of delivery decides, not the order of arrival."""
     table = MergedTable(lake.spark, lake.maintained, LIVE_FACILITIES)
     drain(documents, table, lambda batch, merge_id: table.merge(merge_id, lambda: _newer_cells(batch, table)))
-    return table
+    return table.read()

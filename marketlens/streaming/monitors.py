@@ -53,15 +53,15 @@ def delivery_faults(transactions: DataFrame) -> DataFrame:
     )
 
 
-def monitor_deliveries(transactions: DataFrame, lake: Lake) -> MergedTable:
-    """Bring the stored fault counts and alerts up to date with a stream of raw transaction rows."""
+def monitor_deliveries(transactions: DataFrame, lake: Lake) -> DataFrame:
+    """Bring the stored fault counts and alerts up to date with a stream of raw rows, and return them."""
     table = MergedTable(lake.spark, lake.maintained, DELIVERY_FAULTS)
     drain_aggregate(delivery_faults(transactions), table)
-    return table
+    return table.read().drop("landing_year")
 
 
-def maintain_manifest(requests: DataFrame, lake: Lake) -> MergedTable:
-    """Bring the record of which version of each object is stored up to date with a stream of requests."""
+def maintain_manifest(requests: DataFrame, lake: Lake) -> DataFrame:
+    """Bring the record of each object's stored version up to date with a stream of requests, and return it."""
     table = MergedTable(lake.spark, lake.maintained, MANIFEST)
     drain_aggregate(stored_objects(requests), table)
-    return table
+    return table.read().drop("vintage")

@@ -3,70 +3,79 @@
 A second dwelling row can come years after the first, so no watermark could ever close a
 transaction. Instead of holding them all in Spark's state store, the stored table is the memory:
 it has a row for every transaction seen, marked deleted unless that is a clean sale.
+
+Its last partition level is the batch that first saw the transaction. New sales thus go to new
+folders, and a batch rewrites only the folders from which it withdraws a sale.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marketlens.catalog import BY_YEAR, PRICE_TREND, SALES
+from marketlens.functions.sql import exprs, literal
 from marketlens.gold.market import city_sales, dated, price_trend
 from marketlens.silver.sales import judged_transactions
 from marketlens.storage.lake import Lake
-from marketlens.storage.merged import DELETED, MERGE_ID, MergedTable
+from marketlens.storage.merged import DELETED, MERGE_ID, MergedTable, in_partitions_of
 from marketlens.storage.scratch import materialize
 from marketlens.storage.stores import Table
 from marketlens.streaming.runner import drain
 
-LIVE_SALES = Table("sales", SALES.ddl, SALES.key, SALES.partition_by)
+FIRST_BATCH = "first_batch"
+MONTH = ("year", "month")
+LIVE_SALES = Table("sales", f"{SALES.ddl}, {FIRST_BATCH} string", SALES.key, (*SALES.partition_by, FIRST_BATCH))
 LIVE_TREND = Table("price_trend", PRICE_TREND.ddl, PRICE_TREND.key, BY_YEAR)
 TREND_SALES = Table(
     "price_trend_sales",
-    "id_mutation string, code_commune string, year int, month int, prix_m2 double",
+    f"id_mutation string, code_commune string, year int, month int, prix_m2 double, {FIRST_BATCH} string",
     key=SALES.key,
-    partition_by=BY_YEAR,
+    partition_by=(*MONTH, FIRST_BATCH),
 )
 
 
-def _sale_changes(batch: DataFrame, sales: MergedTable) -> DataFrame:
+def _sale_changes(batch: DataFrame, sales: MergedTable, merge_id: str) -> DataFrame:
     """The transactions that are new in a batch, and the published sales to which it adds a dwelling."""
-    judged = judged_transactions(batch, sales.table.columns)
-    arrived = judged.withColumn(DELETED, ~F.col("is_clean")).drop("is_clean")
+    judged = judged_transactions(batch, [name for name in sales.table.columns if name != FIRST_BATCH])
+    arrived = judged.withColumns(exprs(**{DELETED: "NOT is_clean", FIRST_BATCH: literal(merge_id)})).drop("is_clean")
     if sales.is_new():
         return arrived
-    arrived, stored = materialize(arrived), sales.stored().drop(MERGE_ID)
-    known = materialize(stored.join(arrived, stored.id_mutation.eqNullSafe(arrived.id_mutation), "left_semi"))
+    arrived = materialize(arrived)
+    whereabouts = dict.fromkeys(["id_mutation", "code_commune", *MONTH, *sales.table.partition_by])
+    seen = sales.stored().select(*whereabouts, DELETED)
+    known = materialize(seen.join(arrived, seen.id_mutation.eqNullSafe(arrived.id_mutation), "left_semi"))
     new = arrived.join(known, arrived.id_mutation.eqNullSafe(known.id_mutation), "left_anti")
-    withdrawn = known.where(~F.col(DELETED)).withColumn(DELETED, F.lit(True))
-    return new.unionByName(withdrawn)
+    withdrawn = known.where(f"NOT {DELETED}").withColumns(exprs(**{DELETED: "true"}))
+    return new.unionByName(withdrawn, allowMissingColumns=True)
+
+
+def _merge_sales(batch: DataFrame, sales: MergedTable, merge_id: str) -> None:
+    sales.merge(merge_id, lambda: _sale_changes(batch, sales, merge_id))
 
 
-def maintain_sales(transactions: DataFrame, lake: Lake) -> MergedTable:
-    """Bring the sales table up to date with a stream of raw rows."""
+def maintain_sales(transactions: DataFrame, lake: Lake) -> DataFrame:
+    """Bring the sales table up to date with a stream of raw rows, and return it."""
     sales = MergedTable(lake.spark, lake.maintained, LIVE_SALES)
-    drain(transactions, sales, lambda batch, merge_id: sales.merge(merge_id, lambda: _sale_changes(batch, sales)))
-    return sales
+    drain(transactions, sales, lambda batch, merge_id: _merge_sales(batch, sales, merge_id))
+    return sales.read().drop(FIRST_BATCH)
 
 
 def _month_changes(sales: MergedTable, trend: MergedTable, merge_id: str) -> DataFrame:
     """The city months in which a merge added or withdrew a sale, recomputed; an emptied one is deleted."""
     if trend.is_new():
         return price_trend(sales.read())
-    key = list(PRICE_TREND.key)
-    changed = sales.stored().where(F.col(MERGE_ID) == merge_id)
-    months = materialize(city_sales(dated(changed)).select(*key).distinct())
-    years = [row.year for row in months.select("year").distinct().collect()]
-    affected = city_sales(sales.read().where(F.col("year").isin(years))).join(months, key, "left_semi")
-    return months.join(price_trend(affected), key, "left").withColumn(DELETED, F.col("nb_transactions").isNull())
+    key, stored = list(PRICE_TREND.key), city_sales(dated(sales.stored()))
+    months = materialize(stored.where(f"{MERGE_ID} = {literal(merge_id)}").select(*key).distinct())
+    affected = stored.where(f"NOT {DELETED} AND {in_partitions_of(months, MONTH)}").join(months, key, "left_semi")
+    return months.join(price_trend(affected), key, "left").withColumns(exprs(**{DELETED: "nb_transactions IS NULL"}))
 
 
-def maintain_price_trend(transactions: DataFrame, lake: Lake) -> MergedTable:
-    """Bring the exact monthly medians up to date with a stream of raw rows, correcting past months."""
+def maintain_price_trend(transactions: DataFrame, lake: Lake) -> DataFrame:
+    """Bring the exact monthly medians up to date with a stream of raw rows, and return them."""
     sales = MergedTable(lake.spark, lake.maintained, TREND_SALES)
     trend = MergedTable(lake.spark, lake.maintained, LIVE_TREND)
 
     def apply(batch: DataFrame, merge_id: str) -> None:
-        sales.merge(merge_id, lambda: _sale_changes(batch, sales))
+        _merge_sales(batch, sales, merge_id)
         trend.merge(merge_id, lambda: _month_changes(sales, trend, merge_id))
 
     drain(transactions, trend, apply)
-    return trend
+    return trend.read()

@@ -99,7 +99,7 @@ def _documents(dice: Dice, vintages: list[int], cells) -> list[dict]:
                 geo = dice.mostly(usual, [None, "2025-DEP-01", "FR", f"COM-ARM-{code}", "2025-COM-1001", "COM-"], 0.03)
                 cell = observation(geo, dice.mostly(value, ODD_NUMBERS, 0.05), **dimensions)
                 observations.append(dice.mostly(cell, [None, {}, {**cell, "measures": None}], 0.02))
-        listed = [commune(dice.mostly(code, ODD_CODES), dice.mostly(_name(code), ODD_TEXTS), code[:2]) for code in codes]
+        listed = [commune(dice.mostly(c, ODD_CODES), dice.mostly(_name(c), ODD_TEXTS), c[:2]) for c in codes]
         listed.append(dice.choice([None, commune(codes[1], None, None, None), commune(codes[2], department="")]))
         changes = {
             "year": dice.choice(vintages),
@@ -203,12 +203,12 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     dice = Dice(seed)
     mutations = [row for number in range(1500) for row in _transaction(dice, number)] + [sale("copied")] * 1000
     dice.shuffle(mutations)
-    traffic = [None, 0, 1500, 90_000, 2**31]
+    traffic, regions = [None, 0, 1500, 90_000, 2**31], ["11", "84", None]
     return {
         "mutations": mutations,
         **_cubes(dice),
         "communes": [
-            commune(code.lstrip("0"), dice.mostly(_name(code), ODD_TEXTS, 0.2), code[:2], dice.choice(["11", "84", None]))
+            commune(code.lstrip("0"), dice.mostly(_name(code), ODD_TEXTS, 0.2), code[:2], dice.choice(regions))
             for code in [*CODES[:-2], *dice.sample(CODES[:-2], 10)]
         ],
         "region_labels": [{"code_region": "84", "region_name": "Auvergne-Rhône-Alpes"}],

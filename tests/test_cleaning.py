@@ -121,3 +121,11 @@ def test_repeating_a_rerun_changes_no_row(source, lake):
     for _ in range(2):
         report = cleaning.rerun_sales_year(late, lake, 2024)
         assert sorted_rows(report.select("year", "nb_sales", "replaced")) == [(2023, 1, False), (2024, 2, True)]
+
+
+def test_a_rerun_of_one_department_leaves_out_what_its_files_hold_for_others(source, lake):
+    paris = {"code_departement": "75", "file_departement": "75"}
+    cleaning.clean_sales(source(mutations=[sale("a"), sale("b", **paris)]), lake)
+    late = source(mutations=[sale("c"), sale("stray", code_departement="75"), sale("d", **paris)])
+    cleaning.rerun_sales_year(late, lake, 2024, ["01"])
+    assert sorted_rows(lake.read(catalog.SALES).select("id_mutation")) == [("b",), ("c",)]

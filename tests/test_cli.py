@@ -94,4 +94,4 @@ def test_command_with_a_target(built, tmp_path, command, written):
 
 def test_a_stream_catches_up(spark, raw, tmp_path):
     status, [report] = run(tmp_path, "stream manifest --raw", raw)
-    assert status == 0 and spark.read.parquet(report["maintained"]).count() > 0
+    assert status == 0 and spark.read.parquet(f"{tmp_path}/maintained/landing_manifest").count() == report["stored"] > 0

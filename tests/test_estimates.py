@@ -77,13 +77,15 @@ def test_distinct_keys_are_within_their_bound(spark, folder):
         estimates = {tuple(row[key] for key in keys): row for row in found if row.scope == scope}
         for column, estimate in (("id_mutation", "nb_mutations"), ("id_parcelle", "nb_parcels")):
             groups = values_by(rows, column, *keys)
-            assert {key: row.nb_rows for key, row in estimates.items()} == {key: len(ids) for key, ids in groups.items()}
+            assert estimates.keys() == groups.keys()
             for key, ids in groups.items():
+                assert estimates[key].nb_rows == len(ids)
                 assert estimates[key][estimate] == pytest.approx(len(set(filter(None, ids))), rel=0.05, abs=3)
 
 
 def test_many_keys_count_once_across_files(spark):
-    columns = "int(id % 3) AS file_year", "'01' AS file_departement", "string(id div 3) AS id_mutation", "'' AS id_parcelle"
+    files = "int(id % 3) AS file_year", "'01' AS file_departement"
+    columns = *files, "string(id div 3) AS id_mutation", "'' AS id_parcelle"
     overall = estimate_distinct_keys(spark.range(600_000).selectExpr(*columns)).where("scope = 'all'").first()
     assert (overall.nb_mutations, overall.nb_parcels) == (pytest.approx(200_000, rel=0.05), 0)
 
@@ -127,7 +129,8 @@ def test_the_price_model_beats_the_department_median(spark, folder, tmp_path):
     dated = [row for row in sales.to_pylist() if row["year"]]
     latest = max(row["year"] for row in dated)
     training, held_out = [row for row in dated if row["year"] < latest], [row for row in dated if row["year"] == latest]
-    local = {key: median_low(prices) for (key,), prices in values_by(training, "prix_m2", "code_departement").items() if key}
+    departments = values_by(training, "prix_m2", "code_departement")
+    local = {code: median_low(prices) for (code,), prices in departments.items() if code}
     national = median_low(row["prix_m2"] for row in training)
     baseline = fmean(abs(math.log(local.get(row["code_departement"], national) / row["prix_m2"])) for row in held_out)
     error = fmean(abs(math.log(row.predicted_prix_m2 / row.actual_prix_m2)) for row in estimates)

@@ -35,6 +35,7 @@ def test_a_failed_year_stops_no_other_and_is_redone(spark, lake, monkeypatch):
         done=[2024], skipped=[2023, 2025], failed=[]
     )
     assert sorted_rows(backfill.history_totals(lake)) == [(None, "01", 1, 1, 200_000), (2024, "01", 2, 2, 400_000)]
+    assert sorted_rows(Tables.at(spark, lake.root)[catalog.PRICE_TREND]) == [("01053", 2024, 3, 2000, 2)]
 
 
 @pytest.mark.parametrize("stage", ["publish", "run_gate"])
@@ -54,7 +55,8 @@ def test_a_stopped_refresh_resumes_without_redoing_finished_stages(source, lake,
 
 def test_the_next_refresh_takes_in_new_deliveries_and_adds_a_report(source, lake):
     for doctors in (1, 5):
-        refresh.refresh(refresh.AMENITIES, source(facility_docs=[document(1, facility("01053", "D265", doctors))]), lake)
+        raw = source(facility_docs=[document(1, facility("01053", "D265", doctors))])
+        refresh.refresh(refresh.AMENITIES, raw, lake)
     assert lake.read(catalog.SERVICES).first().nb_medecin == 5
     assert len(list(Path(lake.reports, catalog.SERVICES.name).glob("*.json"))) == 2
 

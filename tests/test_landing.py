@@ -112,7 +112,8 @@ def test_files_are_accepted_as_their_publishers_deliver_them(spark, lake):
     put(bronze / "sncf/frequentation.json", json.dumps(traffic).encode())
 
     tables = Tables.at(spark, lake.root)
-    assert sorted_rows(tables[catalog.SALES].select("id_mutation", "code_departement", "prix_m2")) == [("a", "01", 2000)]
+    sales = tables[catalog.SALES].select("id_mutation", "code_departement", "prix_m2")
+    assert sorted_rows(sales) == [("a", "01", 2000)]
     assert sorted_rows(tables[catalog.POPULATION].select("year", "nom_commune", "code_region", "population")) == [
         (2016, "Bourg-en-Bresse", "84", 41_000),
         (2022, "Bourg-en-Bresse", "84", 42_065),

@@ -152,7 +152,7 @@ def trimmed(values: list[int]) -> tuple:
 
 def test_trimming_repeats_until_nothing_is_removed(spark):
     dice = Random(5)
-    groups = {f"g{size}": [1 + int(dice.lognormvariate(4, 1.2)) for _ in range(size)] for size in (*range(1, 60), 3_000)}
+    groups = {f"g{n}": [1 + int(dice.lognormvariate(4, 1.2)) for _ in range(n)] for n in (*range(1, 60), 3_000)}
     groups |= {"flat": [7] * 20 + [8], "doubling": [2**power for power in range(30)], "fence": [*range(1, 12), 18]}
     rows = frame(spark, "k string, x bigint", [(key, x) for key, values in groups.items() for x in values])
     expected = sorted((key, *trimmed(values)) for key, values in groups.items())
@@ -172,7 +172,9 @@ def test_shallow_and_deep_pages_agree(spark, monkeypatch, top_k_depth):
     assert page(3) == []
 
 
-@pytest.mark.parametrize("ask", [lambda: Page(0), lambda: Page(1, 0), lambda: Page(1, 40_001), lambda: sort_key("x", "up")])
+@pytest.mark.parametrize(
+    "ask", [lambda: Page(0), lambda: Page(1, 0), lambda: Page(1, 40_001), lambda: sort_key("x", "up")]
+)
 def test_bad_paging_is_refused(ask):
     with pytest.raises(ValueError):
         ask()

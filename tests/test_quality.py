@@ -56,7 +56,10 @@ def test_a_yaml_pack_names_its_source(tmp_path):
 
 
 def test_gate_reports_accumulate_into_a_history(spark, lake, tmp_path):
-    rules = [{"name": "enough", "type": "volume", "min_rows": 4}, {"name": "key", "type": "uniqueness", "columns": ["day"]}]
+    rules = [
+        {"name": "enough", "type": "volume", "min_rows": 4},
+        {"name": "key", "type": "uniqueness", "columns": ["day"]},
+    ]
     pack = tmp_path / "pack.json"
     pack.write_text(json.dumps({"dataset": "prices", "source": {"location": str(tmp_path)}, "rules": rules}))
     for rows in (ROWS, ROWS[:1]):

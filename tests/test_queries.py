@@ -11,7 +11,7 @@ from marketlens.queries import sql
 from marketlens.sources.raw import RawSource
 from marketlens.sources.schemas import RAW_TABLES
 from marketlens.storage.lake import Lake
-from tests.support.comparison import assert_matches_sql
+from tests.support.comparison import assert_matches_sql, sorted_rows
 from tests.support.rows import write_tables
 
 QUERIES = queries.by_name()
@@ -63,4 +63,8 @@ def test_query_matches_its_statement(name, folder, results):
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
 def test_query_without_a_statement_has_rows_unless_its_input_is_empty(name, folder, results):
-    assert (len(results[name].result()) == 0) == folder.name.startswith("empty")
+    rows = sorted_rows(results[name].result())
+    if folder.name.startswith("empty"):
+        assert rows == ([("all", None, None, 0, 0, 0)] if name == "approx_distinct_keys" else [])
+    else:
+        assert rows

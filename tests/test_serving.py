@@ -15,7 +15,13 @@ PROFILE = (
     "niveau_equipement string, nb_total_equipements bigint, nb_sante bigint, nb_commerces bigint, "
     "nb_enseignement bigint, nb_supermarche bigint, pct_moins25 double, pct_25_64 double, pct_65plus double"
 )
-UNKNOWN = {"code_commune": "02000", "nom_commune": "Inconnue", "year": 2024, "prix_m2_median": 2000.0, "nb_transactions": 1}
+UNKNOWN = {
+    "code_commune": "02000",
+    "nom_commune": "Inconnue",
+    "year": 2024,
+    "prix_m2_median": 2_000.0,
+    "nb_transactions": 1,
+}
 VILLAGE = {
     **UNKNOWN,
     "code_commune": "01001",
@@ -75,7 +81,10 @@ def test_paragraphs_cover_the_topics_that_have_data(spark):
             "En 2024, le prix médian est de 3 000 €/m², sur 1 vente. "
             "Il se situe 20 % au-dessus de la moyenne nationale (2 500 €/m²).",
         ),
-        "transport": ("warning", "La commune est classée « Non desservie ». La gare la plus proche, Vonnas, est à 3 km."),
+        "transport": (
+            "warning",
+            "La commune est classée « Non desservie ». La gare la plus proche, Vonnas, est à 3 km.",
+        ),
         "amenities": (
             "positive",
             "Avec 12 équipements, la commune est classée « Bien équipée ». "

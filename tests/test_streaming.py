@@ -34,14 +34,14 @@ def test_shuffled_batches_with_a_replay_give_the_batch_result(spark, awkward_fol
     # As if the job had died after merging its second batch, before Spark recorded it.
     for commit in tmp_path.glob("lake/**/commits/*1*"):
         commit.unlink()
-    assert_matches_sql(catch_up(2).read().drop("landing_year", "vintage"), stream, awkward_folder)
+    assert_matches_sql(catch_up(2), stream, awkward_folder)
 
 
 def test_a_withdrawn_sale_empties_its_month_and_never_returns(spark, lake, tmp_path):
     def months_after(number: int, *rows: dict) -> list[tuple]:
         write_rows(tmp_path / "arrivals" / f"{number}.parquet", "mutations", rows)
         trend = sales.maintain_price_trend(arriving(spark, "mutations", str(tmp_path / "arrivals")), lake)
-        return sorted_rows(trend.read().select("month", "nb_transactions"))
+        return sorted_rows(trend.select("month", "nb_transactions"))
 
     assert months_after(0, sale("a"), sale("b", date_mutation="2024-04-01")) == [(3, 1), (4, 1)]
     assert months_after(1, sale("a", surface_reelle_bati="1", date_mutation="2021-01-01")) == [(4, 1)]
