@@ -14,6 +14,8 @@ from marketlens.storage.scratch import materialize
 
 FEATURES = ("log_price", "revenu_median", "pct_moins25", "pct_65plus", "log_population")
 MAX_ITERATIONS = 100
+# An unlucky start can leave a segment empty; it is then tried again.
+MAX_STARTS = 3
 # Fitting stops once no centre moves by more than this many standard deviations.
 TOLERANCE = 0.01
 
@@ -56,7 +58,10 @@ class Segments:
             origin = [0.0] * len(FEATURES)
             return cls(origin, origin, [origin])
         points = _standardised(features, means, deviations).withColumn("features", array_to_vector(F.array(*FEATURES)))
-        model = KMeans(k=nb_segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(points)
+        for attempt in range(MAX_STARTS):
+            model = KMeans(k=nb_segments, seed=seed + attempt, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(points)
+            if 0 not in model.summary.clusterSizes:
+                break
         # Numbered from the cheapest to the dearest, so that labels stay comparable between fits.
         return cls(means, deviations, sorted(centre.tolist() for centre in model.clusterCenters()))
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.rounding import clamp
 from marketlens.functions.sql import exprs, literal, named, only_if
+from marketlens.operators.joins import lookup_join
 from marketlens.operators.medians import lower_medians
 from marketlens.session import side_by_side
 from marketlens.silver.sales import IS_HOUSE, MAX_PRICE_M2, MIN_PRICE_M2
@@ -81,13 +82,10 @@ class PriceModel:
         return cls(FolderStore(spark, folder), **files.read_json(spark, f"{folder}/model.json"))
 
     def predict(self, sales: DataFrame) -> DataFrame:
-        """Add `predicted_prix_m2`. An unseen commune gets its department's level, or else the country's.
-
-        Spark broadcasts a stored table of levels if its files are small, and otherwise splits a crowded key.
-        """
-        placed = sales.join(self.store.read(COMMUNE_LEVELS), list(PLACE), "left").join(
-            self.store.read(DEPARTMENT_LEVELS), "code_departement", "left"
-        )
+        """Add `predicted_prix_m2`. An unseen commune gets its department's level, or else the country's."""
+        placed = sales
+        for levels in (COMMUNE_LEVELS, DEPARTMENT_LEVELS):
+            placed = lookup_join(placed, self.store.read(levels), levels.key, "left")
         level = f"coalesce(commune_level, department_level, {_level(self.national_level)})"
         log_price = f"{level} + {_effect(self.slopes, TRAITS.values())}"
         price = f"exp({clamp(log_price, math.log(MIN_PRICE_M2), math.log(MAX_PRICE_M2))})"
@@ -151,16 +149,12 @@ def baseline_prices(training: DataFrame) -> DataFrame:
 
 def held_out_errors(predicted: DataFrame, baseline: DataFrame) -> dict[str, float | None]:
     """The mean absolute log error of the model, next to that of guessing the department's median."""
-    # Equal prices are counted first, so that a department brings a bounded number of rows to the join.
-    prices = predicted.groupBy("code_departement", "prix_m2").agg(
-        *named(times="count(*)", missed="sum(abs(ln(predicted_prix_m2 / prix_m2)))")
-    )
     national = baseline.where("code_departement IS NULL").select("guess").scalar()
-    compared = prices.join(baseline, "code_departement", "left").withColumn("guess", F.coalesce("guess", national))
+    compared = lookup_join(predicted, baseline, ["code_departement"], "left").withColumn("national", national)
     errors = named(
-        nb_sales="coalesce(sum(times), 0)",
-        model_error="sum(missed) / sum(times)",
-        baseline_error="sum(times * abs(ln(guess / prix_m2))) / sum(times)",
+        nb_sales="count(*)",
+        model_error="avg(abs(ln(predicted_prix_m2 / prix_m2)))",
+        baseline_error="avg(abs(ln(coalesce(guess, national) / prix_m2)))",
     )
     return compared.agg(*errors).first().asDict()
 

@@ -4,7 +4,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from marketlens.bronze.manifests import folder_name
 from marketlens.functions.codes import geo_level
 from marketlens.functions.parsing import blank_to_null, finite, is_finite
 from marketlens.functions.sql import call, identifier, literal, named
@@ -91,6 +90,10 @@ def inspect_cubes(documents: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _folder(dataset: str, year: str, department: str) -> str:
+    return f"concat({literal(dataset)}, '/year=', string({year}), '/departement=', {department})"
+
+
 def transaction_folders(transactions: DataFrame) -> DataFrame:
     """Control totals per landing folder: rows, distinct transactions and characters of street names."""
     totals = transactions.groupBy("file_year", "file_departement").agg(
@@ -100,7 +103,7 @@ def transaction_folders(transactions: DataFrame) -> DataFrame:
             street_chars="coalesce(sum(length(adresse_nom_voie)), 0)",
         )
     )
-    return totals.select(*named(folder=f"'{SALES_DATASET}/' || {folder_name('file_year', 'file_departement')}"), "*")
+    return totals.select(*named(folder=_folder(SALES_DATASET, "file_year", "file_departement")), "*")
 
 
 def document_folders(documents: DataFrame, cube: Cube) -> DataFrame:
@@ -114,5 +117,4 @@ def document_folders(documents: DataFrame, cube: Cube) -> DataFrame:
             nb_values=f"coalesce(sum(array_size({usable})), 0)",
         )
     )
-    source = literal(cube.dataset)
-    return totals.select(*named(folder=f"{source} || '/' || {folder_name('year', 'departement')}", source=source), "*")
+    return totals.select(*named(folder=_folder(cube.dataset, "year", "departement"), source=literal(cube.dataset)), "*")

@@ -10,10 +10,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from marketlens.bronze.manifests import FOLDER, FOLDER_COLUMNS, landed_folders, write_manifests
+from marketlens.bronze.manifests import LandedDataset
 from marketlens.functions.sql import one_of
 from marketlens.sources.landed import CSV_FORMAT, JSON_FORMAT
-from marketlens.sources.schemas import SALES_DATASET, TRANSACTION_COLUMNS, Cube
+from marketlens.sources.schemas import TRANSACTION_COLUMNS
 from marketlens.storage.stores import clustered, partition_writer
 
 FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "TWO"}
@@ -32,27 +32,30 @@ class LandingReport:
     skipped: int
 
 
-def land_transactions(transactions: DataFrame, bronze: str, overwrite: bool = False) -> LandingReport:
+def land_transactions(transactions: DataFrame, target: LandedDataset, overwrite: bool = False) -> LandingReport:
     """Land raw transaction rows as gzip CSV, by the year and department of their source file."""
     rows = transactions.selectExpr(*TRANSACTION_COLUMNS, "file_year AS year", "file_departement AS departement")
-    return _land(rows, bronze, SALES_DATASET, "csv", TRANSACTION_FILES, overwrite)
+    return _land(rows, target, "csv", TRANSACTION_FILES, overwrite)
 
 
-def land_documents(documents: DataFrame, cube: Cube, bronze: str, overwrite: bool = False) -> LandingReport:
+def land_documents(documents: DataFrame, target: LandedDataset, overwrite: bool = False) -> LandingReport:
     """Land the documents of a cube as JSON lines, by vintage and department."""
-    return _land(documents, bronze, cube.dataset, "json", DOCUMENT_FILES, overwrite)
+    return _land(documents, target, "json", DOCUMENT_FILES, overwrite)
+
+
+def land_list(records: DataFrame, target: LandedDataset, overwrite: bool = False) -> LandingReport:
+    """Land a national list, such as the stations, as JSON lines."""
+    return _land(records.selectExpr("*", "'current' AS snapshot"), target, "json", JSON_FORMAT, overwrite)
 
 
 def _land(
-    rows: DataFrame, bronze: str, dataset: str, file_format: str, options: Mapping[str, str], overwrite: bool
+    rows: DataFrame, target: LandedDataset, file_format: str, options: Mapping[str, str], overwrite: bool
 ) -> LandingReport:
-    spark = rows.sparkSession
-    requested = dict(rows.groupBy(*FOLDER_COLUMNS).count().selectExpr(FOLDER, "count").collect())
-    present = set() if overwrite else landed_folders(spark, bronze, dataset)
+    requested = dict(rows.groupBy(*target.levels).count().selectExpr(target.folder, "count").collect())
+    present = set() if overwrite else target.whole_folders()
     pending = {folder: records for folder, records in requested.items() if folder not in present}
     if pending:
-        wanted = rows if len(pending) == len(requested) else rows.where(one_of(FOLDER, pending))
-        writer = partition_writer(clustered(wanted, FOLDER_COLUMNS), FOLDER_COLUMNS)
-        writer.save(f"{bronze}/{dataset}", file_format, **options)
-        write_manifests(spark, bronze, dataset, pending)
-    return LandingReport(dataset, len(requested), len(pending), len(requested) - len(pending))
+        wanted = rows if len(pending) == len(requested) else rows.where(one_of(target.folder, pending))
+        partition_writer(clustered(wanted, target.levels), target.levels).save(target.root, file_format, **options)
+        target.write_manifests(pending)
+    return LandingReport(target.name, len(requested), len(pending), len(requested) - len(pending))

@@ -1,82 +1,91 @@
 """Provenance manifests: for each landed folder, one JSON line per file with its size and SHA-256.
 
-They lie in `manifests/<dataset>/`, under the same year and department as the folder they describe,
-and together form a table.
+They lie in `manifests/<dataset>/`, in a folder named like the one they describe, and together form a table.
 """
 
 import json
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.functions.sql import case, exprs, literal, named, one_of
+from marketlens.functions.sql import call, case, exprs, literal, named, one_of
 from marketlens.operators.frames import literal_rows
-from marketlens.sources.landed import FOLDER_DEPARTMENT, FOLDERS, JSON_FORMAT
+from marketlens.sources.landed import JSON_FORMAT
+from marketlens.sources.schemas import NATIONAL_LISTS
 from marketlens.storage import files
 from marketlens.storage.stores import partition_writer, spread_folders
 
-FOLDER_COLUMNS = ("year", "departement")
-MANIFEST = (
-    "dataset string, file string, bytes bigint, sha256 string, folder_records bigint, landed_at timestamp, "
-    "year bigint, departement string"
-)
-STORED_FILE = "path string, modificationTime timestamp, length bigint, content binary, year bigint, departement string"
+MANIFEST = "dataset string, file string, bytes bigint, sha256 string, folder_records bigint, landed_at timestamp"
+BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 INTACT = "intact"
 
 
-def folder_name(year: str, department: str) -> str:
-    return f"concat('year=', string({year}), '/departement=', {department})"
-
-
-FOLDER = folder_name("year", FOLDER_DEPARTMENT)
-
-
-def _location(bronze: str, dataset: str) -> str:
-    return f"{bronze}/manifests/{dataset}"
-
-
-def _stored_files(spark: SparkSession, bronze: str, dataset: str) -> DataFrame:
-    """The files of a dataset. Executors read their content only if `sha256` is used."""
-    root = f"{bronze}/{dataset}"
-    if files.first_match(spark, f"{root}/{FOLDERS}"):
-        stored = spark.read.load(f"{root}/{FOLDERS}", "binaryFile", STORED_FILE, basePath=root)
-    else:
-        stored = literal_rows(spark, [], STORED_FILE)
-    described = named(file="substring_index(path, '/', -1)", bytes="length", sha256="sha2(content, 256)")
-    return stored.select(*described, *FOLDER_COLUMNS)
-
-
-def write_manifests(spark: SparkSession, bronze: str, dataset: str, records: Mapping[str, int]) -> None:
-    """Replace the manifests of some folders, given the number of records in each."""
-    counts = f"from_json({literal(json.dumps(records))}, 'map<string, bigint>')"
-    provenance = exprs(dataset=literal(dataset), folder_records=f"{counts}[{FOLDER}]", landed_at="current_timestamp()")
-    entries = _stored_files(spark, bronze, dataset).where(one_of(FOLDER, records)).withColumns(provenance)
-    writer = partition_writer(spread_folders(entries, FOLDER_COLUMNS), FOLDER_COLUMNS)
-    writer.options(**JSON_FORMAT).json(_location(bronze, dataset))
-
-
-def read_manifests(spark: SparkSession, bronze: str, dataset: str) -> DataFrame:
-    if not files.exists(spark, _location(bronze, dataset)):
-        return literal_rows(spark, [], MANIFEST)
-    return spark.read.schema(MANIFEST).options(**JSON_FORMAT).json(_location(bronze, dataset))
-
-
-def audit(spark: SparkSession, bronze: str, dataset: str, compared: str = "sha256") -> DataFrame:
-    """Every file with its `status`: intact, altered, missing, or unlisted by the manifest.
-
-    `compared` is 'sha256', which reads the files, or 'bytes', which only lists them.
-    """
-    listed = read_manifests(spark, bronze, dataset).select(*named(folder=FOLDER, listed=compared), "file")
-    found = _stored_files(spark, bronze, dataset).select(*named(folder=FOLDER, found=compared), "file")
-    faults = {"listed IS NULL": "'unlisted'", "found IS NULL": "'missing'", "listed != found": "'altered'"}
-    status = case(faults, otherwise=literal(INTACT))
-    return listed.join(found, ["folder", "file"], "full").select("folder", "file", *named(status=status))
-
-
-def landed_folders(spark: SparkSession, bronze: str, dataset: str) -> set[str]:
-    """The folders that hold exactly the files their manifest lists."""
-    if not files.exists(spark, _location(bronze, dataset)):
-        return set()
-    statuses = audit(spark, bronze, dataset, compared="bytes")
-    folders = statuses.groupBy("folder").agg(*named(is_whole=f"bool_and(status = {literal(INTACT)})"))
-    return {row.folder for row in folders.where("is_whole").collect()}
+@dataclass(frozen=True)
+class LandedDataset:
+    """The folders of one dataset in the raw store, and their manifests."""
+
+    spark: SparkSession
+    bronze: str
+    name: str
+
+    @property
+    def root(self) -> str:
+        return f"{self.bronze}/{self.name}"
+
+    @property
+    def levels(self) -> tuple[str, ...]:
+        """The columns that folders are named for. A national list has a single folder."""
+        return ("snapshot",) if self.name in NATIONAL_LISTS else ("year", "departement")
+
+    @property
+    def folder(self) -> str:
+        """The formula of a row's folder, such as 'year=2024/departement=01'."""
+        return call("concat_ws", ["'/'", *(f"'{level}=' || coalesce(string({level}), '')" for level in self.levels)])
+
+    def write_manifests(self, records: Mapping[str, int]) -> None:
+        """Replace the manifests of some folders, given the number of records in each."""
+        counts = f"from_json({literal(json.dumps(records))}, 'map<string, bigint>')"
+        provenance = exprs(dataset=literal(self.name), folder_records=f"{counts}[{self.folder}]", landed_at="now()")
+        entries = self._files().where(one_of(self.folder, records)).withColumns(provenance)
+        partition_writer(spread_folders(entries, self.levels), self.levels).options(**JSON_FORMAT).json(self._manifests)
+
+    def manifests(self) -> DataFrame:
+        if not files.exists(self.spark, self._manifests):
+            return literal_rows(self.spark, [], self._with_levels(MANIFEST))
+        return self.spark.read.schema(self._with_levels(MANIFEST)).options(**JSON_FORMAT).json(self._manifests)
+
+    def audit(self, compared: str = "sha256") -> DataFrame:
+        """Every file with its `status`: intact, altered, missing, or unlisted by the manifest.
+
+        `compared` is 'sha256', which reads the files, or 'bytes', which only lists them.
+        """
+        listed = self.manifests().select(*named(folder=self.folder, listed=compared), "file")
+        found = self._files().select(*named(folder=self.folder, found=compared), "file")
+        faults = {"listed IS NULL": "'unlisted'", "found IS NULL": "'missing'", "listed != found": "'altered'"}
+        status = case(faults, otherwise=literal(INTACT))
+        return listed.join(found, ["folder", "file"], "full").select("folder", "file", *named(status=status))
+
+    def whole_folders(self) -> set[str]:
+        """The folders that hold exactly the files their manifest lists."""
+        if not files.exists(self.spark, self._manifests):
+            return set()
+        folders = self.audit("bytes").groupBy("folder").agg(*named(is_whole=f"bool_and(status = {literal(INTACT)})"))
+        return {row.folder for row in folders.where("is_whole").collect()}
+
+    @property
+    def _manifests(self) -> str:
+        return f"{self.bronze}/manifests/{self.name}"
+
+    def _with_levels(self, ddl: str) -> str:
+        return ", ".join([ddl, *(f"{level} string" for level in self.levels)])
+
+    def _files(self) -> DataFrame:
+        """The landed files. Executors read their content only if `sha256` is used."""
+        folders = "/".join([self.root, *(f"{level}=*" for level in self.levels)])
+        if files.first_match(self.spark, folders):
+            stored = self.spark.read.load(folders, "binaryFile", self._with_levels(BINARY_FILE), basePath=self.root)
+        else:
+            stored = literal_rows(self.spark, [], self._with_levels(BINARY_FILE))
+        described = named(file="substring_index(path, '/', -1)", bytes="length", sha256="sha2(content, 256)")
+        return stored.select(*described, *self.levels)

@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from marketlens.cli import jobs, questions
-from marketlens.session import build_session
+from marketlens.session import build_session, local_settings
 from marketlens.sources.raw import RawSource
 from marketlens.storage.lake import Lake
 
@@ -24,6 +24,7 @@ def parser() -> argparse.ArgumentParser:
     places.add_argument("--raw", help="folder of the raw inputs (default: the lake, with its landed files)")
     places.add_argument("--serving", help="folder or JDBC URL of the serving tables (default: in the lake)")
     places.add_argument("--jdbc-options", type=_options_file, metavar="FILE", help="TOML file with user, password, ...")
+    places.add_argument("--local", type=int, metavar="CORES", help="run on this machine, tuned for that")
 
     top = argparse.ArgumentParser(prog="marketlens", description="Property-market analytics on Spark.")
     commands = top.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -41,6 +42,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("marketlens").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(f"marketlens {args.command}")
+    settings = local_settings(args.local) if args.local else {}
+    spark = SparkSession.getActiveSession() or build_session(f"marketlens {args.command}", settings)
     lake = Lake(spark, args.lake, args.serving, args.jdbc_options)
     return args.run(args, RawSource(spark, args.raw or args.lake), lake) or 0

@@ -6,7 +6,7 @@ from dataclasses import asdict, replace
 from datetime import UTC, datetime
 
 from marketlens import catalog
-from marketlens.bronze import manifests
+from marketlens.bronze.manifests import INTACT, LandedDataset
 from marketlens.cli.commands import Commands, argument, assignment, instant
 from marketlens.cli.output import print_rows
 from marketlens.functions.sql import literal
@@ -48,22 +48,22 @@ def _report(outcome: dict) -> None:
 
 @COMMANDS.add(
     "land",
-    argument("datasets", nargs="+", choices=landing.DATASETS),
+    argument("datasets", nargs="*", choices=landing.DATASETS, help="default: all"),
     YEAR,
     DEPARTMENTS,
     argument("--overwrite", action="store_true", help="also replace the folders that are already landed"),
 )
 def land(args: Namespace, raw: RawSource, lake: Lake) -> None:
     """Land raw deliveries in the lake as CSV or JSON, with manifests."""
-    for dataset in args.datasets:
+    for dataset in args.datasets or landing.DATASETS:
         _report(asdict(landing.land(dataset, raw, lake, _scope(args), args.overwrite)))
 
 
 @COMMANDS.add("verify", argument("dataset", choices=landing.DATASETS))
 def verify(args: Namespace, raw: RawSource, lake: Lake) -> int:
     """List the landed files that disagree with their manifest. Exits with 1 if there are any."""
-    audited = manifests.audit(lake.spark, lake.bronze, args.dataset)
-    return int(print_rows(audited.where(f"status != {literal(manifests.INTACT)}")) > 0)
+    audited = LandedDataset(lake.spark, lake.bronze, args.dataset).audit()
+    return int(print_rows(audited.where(f"status != {literal(INTACT)}")) > 0)
 
 
 @COMMANDS.add("requests")

@@ -30,5 +30,5 @@ def age_profile(age_sex: DataFrame) -> DataFrame:
         .groupBy(*named(code_commune="code_insee"), "year")
         .agg(*named(population_total=sum_where("population", everyone), **inhabitants))
         .where("population_total > 0")
-        .withColumns(exprs(**{name: rounded_ratio(f"{name} * 100", "population_total", 2) for name in groups}))
+        .withColumns(exprs(**{name: rounded_ratio(f"{name} * 100BD", "population_total", 2) for name in groups}))
     )

@@ -28,7 +28,7 @@ def commune_transport(stations: DataFrame, sales: DataFrame) -> DataFrame:
         .agg(*named(longitude="avg(longitude)", latitude="avg(latitude)"))
     )
     sites = stations.select("code_uic", "nom_gare", "longitude", "latitude")
-    located = with_nearest_site(centres, sites, MAX_STATION_KM, splits=(3,))
+    located = with_nearest_site(centres, sites, MAX_STATION_KM, crowded=False)
     communes = (
         city_stations(stations.where("code_commune IS NOT NULL"))
         .unionByName(located, allowMissingColumns=True)

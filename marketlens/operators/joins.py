@@ -1,4 +1,4 @@
-"""Joins for two situations that Spark's own choice doesn't serve well."""
+"""Joins for the situations that Spark's own choice doesn't serve well."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,7 @@ from marketlens.functions.sql import exprs
 
 MAX_HEAVY_KEYS = 10_000
 ROWS_PER_SLICE = 100_000
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 def join_in_place(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -19,7 +20,7 @@ def join_in_place(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
 def salted_join(
     rows: DataFrame, answers: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:
-    """An inner or left join for `rows` of which one key may hold any share, and few `answers` per key.
+    """An inner, left or semi join for `rows` of which one key may hold any share, and few `answers` per key.
 
     A heavy key is cut into as many slices as its size calls for, each with a copy of its answers.
     Only a list of fixed length is broadcast. A key beyond it is joined in one piece, and can't hold
@@ -36,3 +37,16 @@ def salted_join(
     left = sliced(rows, f"if({has_key}, spark_partition_id() % coalesce(_slices, 1), spark_partition_id())")
     right = sliced(answers, "explode(sequence(0, coalesce(_slices, 1) - 1))")
     return left.join(right, [*keys, "_slice"], how).drop("_slice")
+
+
+def lookup_join(
+    rows: DataFrame, answers: DataFrame, keys: Sequence[str], how: str = "inner", max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Broadcast `answers` if they are measured to be small, so that `rows` stay where they are; else salt the join.
+
+    `answers` are read twice and should be stored or checkpointed.
+    """
+    size = answers.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    if size <= max_bytes:
+        return rows.join(F.broadcast(answers), list(keys), how)
+    return salted_join(rows, answers, keys, how)

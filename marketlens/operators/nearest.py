@@ -2,8 +2,7 @@
 
 The sites are indexed on a latitude and longitude grid: every cell lists the few sites that can be
 the nearest for some point in it. A point then only measures the sites of its own cell. The index
-depends on the sites alone, so the points are read once and never multiplied. Spark broadcasts the
-index if it is under the size threshold, and otherwise splits crowded cells as in any skewed join.
+depends on the sites alone, so the points are read once and never multiplied.
 """
 
 import math
@@ -12,8 +11,12 @@ from pyspark.sql import DataFrame
 
 from marketlens.functions.geo import EARTH_RADIUS_KM, HAS_POSITION, haversine_km
 from marketlens.functions.sql import exprs, literal, named, only_if, struct
+from marketlens.operators.joins import lookup_join
+from marketlens.storage.scratch import materialize
 
 POSITION = ("longitude", "latitude")
+# Cells start one degree wide, and each refinement divides their side by this.
+SPLIT = 3
 # In radians, about six metres: keeps floating-point noise from pruning a true candidate.
 SAFETY_ANGLE = 1e-6
 # Any pair of coordinates as a spot with a latitude within ±90°. Past a pole lies the opposite meridian.
@@ -21,30 +24,30 @@ GLOBE_LONGITUDE = "pmod(longitude + if(pmod(latitude + 90, 360) > 180, 180, 0),
 GLOBE_LATITUDE = "(90 - abs(pmod(latitude + 90, 360) - 180))"
 
 
-def with_nearest_site(
-    points: DataFrame, sites: DataFrame, max_km: float, splits: tuple[int, ...] = (3, 3)
-) -> DataFrame:
+def with_nearest_site(points: DataFrame, sites: DataFrame, max_km: float, crowded: bool = True) -> DataFrame:
     """Add a struct `nearest` holding `distance_km` and `site`, the other columns of the site.
 
     It is null for a point without a position or without a site within `max_km`. Among sites at the
-    same distance the least one wins. Cells start one degree wide and each entry of `splits` divides
-    their side: a finer grid takes longer to index and leaves fewer sites to measure per point.
+    same distance the least one wins. `crowded` points, of which any number may share a cell, repay
+    a finer grid and a join that guards against heavy cells.
     """
     reach, per_degree = max_km / EARTH_RADIUS_KM + SAFETY_ANGLE, 1
     index = _prune(_degree_cells(sites, reach), per_degree, reach)
-    for parts in splits:
-        per_degree *= parts
-        index = _prune(_split(index, parts), per_degree, reach)
+    for _ in range(2 if crowded else 1):
+        per_degree *= SPLIT
+        index = _prune(_split(index, SPLIT), per_degree, reach)
     index = index.selectExpr(f"{_cell_id('north', 'east', per_degree)} AS _cell", "sites.place AS _places")
 
     cell = _cell_id(_north(GLOBE_LATITUDE, per_degree), _east(GLOBE_LONGITUDE, per_degree), per_degree)
     measured = struct(distance_km=haversine_km(*POSITION, "place.longitude", "place.latitude"), site="place.site")
-    return (
-        points.withColumns(exprs(_cell=only_if(HAS_POSITION, cell)))
-        .join(index, "_cell", "left")
-        .withColumns(exprs(nearest=f"array_min(transform(_places, place -> {measured}))"))
-        .select(*points.columns, *named(nearest=only_if(f"nearest.distance_km <= {literal(max_km)}", "nearest")))
-    )
+    placed = points.withColumns(exprs(_cell=only_if(HAS_POSITION, cell)))
+    if crowded:
+        offered = lookup_join(placed, materialize(index), ["_cell"], "left")
+    else:
+        offered = placed.join(index, "_cell", "left")
+    chosen = offered.withColumns(exprs(nearest=f"array_min(transform(_places, place -> {measured}))"))
+    in_reach = only_if(f"nearest.distance_km <= {literal(max_km)}", "nearest")
+    return chosen.select(*points.columns, *named(nearest=in_reach))
 
 
 def _north(latitude: str, per_degree: int) -> str:

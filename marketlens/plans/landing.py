@@ -3,25 +3,29 @@
 from pyspark.sql import DataFrame
 
 from marketlens.bronze import requests
-from marketlens.bronze.landing import LandingReport, land_documents, land_transactions
+from marketlens.bronze.landing import LandingReport, land_documents, land_list, land_transactions
+from marketlens.bronze.manifests import LandedDataset
 from marketlens.plans.scope import EVERYTHING, Scope
 from marketlens.sources.raw import RawSource
-from marketlens.sources.schemas import CUBES, SALES_DATASET
+from marketlens.sources.schemas import CUBES, NATIONAL_LISTS, SALES_DATASET
 from marketlens.storage.lake import Lake
 from marketlens.storage.scratch import materialize
 
 CUBE_BY_DATASET = {cube.dataset: cube for cube in CUBES}
-DATASETS = (SALES_DATASET, *CUBE_BY_DATASET)
+DATASETS = (SALES_DATASET, *CUBE_BY_DATASET, *NATIONAL_LISTS)
 
 
 def land(dataset: str, raw: RawSource, lake: Lake, scope: Scope = EVERYTHING, overwrite: bool = False) -> LandingReport:
     """Land the deliveries in scope. Folders that are already landed are skipped unless `overwrite` is set."""
+    target = LandedDataset(lake.spark, lake.bronze, dataset)
+    if dataset in NATIONAL_LISTS:
+        return land_list(raw.table(dataset), target, overwrite)
     if dataset == SALES_DATASET:
         rows = raw.transactions().where(scope.covers_year("file_year") & scope.covers_department("file_departement"))
-        return land_transactions(rows, lake.bronze, overwrite)
+        return land_transactions(rows, target, overwrite)
     cube = CUBE_BY_DATASET[dataset]
     in_scope = scope.for_cube(cube).covers_year("year") & scope.covers_department("departement")
-    return land_documents(raw.documents(cube).where(in_scope), cube, lake.bronze, overwrite)
+    return land_documents(raw.documents(cube).where(in_scope), target, overwrite)
 
 
 def account_for_requests(raw: RawSource, lake: Lake) -> DataFrame:

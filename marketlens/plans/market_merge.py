@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.catalog import BY_YEAR, CITY_METRICS
 from marketlens.functions.sql import case, exprs, named, struct
 from marketlens.gold.market import CITY_YEAR, city_metrics, city_sales, dated
+from marketlens.operators.joins import lookup_join
 from marketlens.silver.sales import clean_sales, delivered_transactions
 from marketlens.storage.lake import Lake
 from marketlens.storage.merged import DELETED, MergedTable
@@ -46,7 +47,7 @@ def merge_deliveries(transactions: DataFrame, figures: DataFrame, lake: Lake, si
     def save_changes() -> int:
         judged = materialize(city_sales(dated(delivered_transactions(transactions))))
         affected = materialize(judged.where(F.col("last_delivery") >= since).select(*CITY_YEAR).distinct())
-        sales = judged.where("is_clean").join(affected, CITY_YEAR, "left_semi")
+        sales = lookup_join(judged.where("is_clean"), affected, CITY_YEAR, "left_semi")
         stored = table.read().join(affected, CITY_YEAR, "left_semi")
         return lake.audit.write(changes, _differences(stored, city_metrics(sales, figures)))
 

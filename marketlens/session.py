@@ -24,11 +24,14 @@ SETTINGS = {
 
 
 def local_settings(cores: int) -> dict[str, str]:
-    """For one machine: a shuffle partition per core, and no Spark jobs just to list folders of its own disk."""
+    """For a run on one machine."""
     return {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
+        # Listing folders on its own disk is quicker than starting a job to do it.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+        # Batch jobs want throughput rather than short pauses.
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
     }
 
 

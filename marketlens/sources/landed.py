@@ -89,6 +89,11 @@ def sample_schema(spark: SparkSession, bronze: str, cube: Cube) -> StructType:
     return StructType() if file is None else spark.read.json(file, multiLine=file.endswith(cube.file_name)).schema
 
 
+def read_list(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A national list that was landed as JSON lines."""
+    return spark.read.schema(schema).option("mode", "FAILFAST").json(path).drop("snapshot")
+
+
 def read_records(spark: SparkSession, path: str, record_schema: str) -> DataFrame:
     """The rows of a JSON export shaped `{"records": [...]}`."""
     reader = spark.read.schema(f"records array<struct<{record_schema}>>").options(multiLine=True, mode="FAILFAST")

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from marketlens.operators.frames import literal_rows
 from marketlens.sources import landed
-from marketlens.sources.schemas import CUBES, RAW_TABLES, SALES_DATASET, STATIONS_DATASET, Cube
+from marketlens.sources.schemas import CUBES, RAW_TABLES, SALES_DATASET, STATION_EXPORTS, Cube
 from marketlens.storage import files
 from marketlens.storage.lake import Lake
 
@@ -71,22 +71,18 @@ class RawSource:
         return self.spark.read.parquet(self.table_path(cube.table)).schema
 
     def stations(self) -> DataFrame:
-        return self._station_export("stations", "gares.json")
+        return self._national_list("stations")
 
     def station_traffic(self) -> DataFrame:
-        return self._station_export("station_traffic", "frequentation.json")
+        return self._national_list("station_traffic")
 
     def communes(self) -> DataFrame:
         """The official list of communes and districts; empty when the folder has none."""
-        if self.has_table("communes"):
-            return self.table("communes")
-        return literal_rows(self.spark, [], RAW_TABLES["communes"])
+        return self._national_list("communes", default=[])
 
     def region_labels(self) -> DataFrame:
-        if self.has_table("region_labels"):
-            return self.table("region_labels")
         labels = [{"code_region": code, "region_name": name} for code, name in REGIONS.items()]
-        return literal_rows(self.spark, labels, RAW_TABLES["region_labels"])
+        return self._national_list("region_labels", default=labels)
 
     def quality_reports(self) -> DataFrame:
         """The reports of past quality runs; in a lake, those that its gates have saved."""
@@ -107,7 +103,11 @@ class RawSource:
     def _is_landed(self, table: str, dataset: str) -> bool:
         return not self.has_table(table) and files.exists(self.spark, f"{self._bronze}/{dataset}")
 
-    def _station_export(self, table: str, file_name: str) -> DataFrame:
-        if self._is_landed(table, STATIONS_DATASET):
-            return landed.read_records(self.spark, f"{self._bronze}/{STATIONS_DATASET}/{file_name}", RAW_TABLES[table])
+    def _national_list(self, table: str, default: list[dict] | None = None) -> DataFrame:
+        if self._is_landed(table, table):
+            return landed.read_list(self.spark, f"{self._bronze}/{table}", RAW_TABLES[table])
+        if table in STATION_EXPORTS and self._is_landed(table, STATION_EXPORTS[table]):
+            return landed.read_records(self.spark, f"{self._bronze}/{STATION_EXPORTS[table]}", RAW_TABLES[table])
+        if default is not None and not self.has_table(table):
+            return literal_rows(self.spark, default, RAW_TABLES[table])
         return self.table(table)

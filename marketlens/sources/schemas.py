@@ -4,7 +4,9 @@ from dataclasses import dataclass, replace
 from typing import Self
 
 SALES_DATASET = "dvf"
-STATIONS_DATASET = "sncf"
+# The inputs that come as one list for the whole country, and the publisher's own files for two of them.
+NATIONAL_LISTS = ("communes", "region_labels", "stations", "station_traffic")
+STATION_EXPORTS = {"stations": "sncf/gares.json", "station_traffic": "sncf/frequentation.json"}
 
 # The columns of a transaction file, all of them text.
 TRANSACTION_COLUMNS = (

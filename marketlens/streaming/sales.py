@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from marketlens.catalog import BY_YEAR, PRICE_TREND, SALES
 from marketlens.functions.sql import exprs, literal
 from marketlens.gold.market import city_sales, dated, price_trend
+from marketlens.operators.joins import lookup_join
 from marketlens.silver.sales import judged_transactions
 from marketlens.storage.lake import Lake
 from marketlens.storage.merged import DELETED, MERGE_ID, MergedTable, in_partitions_of
@@ -64,7 +65,7 @@ def _month_changes(sales: MergedTable, trend: MergedTable, merge_id: str) -> Dat
         return price_trend(sales.read())
     key, stored = list(PRICE_TREND.key), city_sales(dated(sales.stored()))
     months = materialize(stored.where(f"{MERGE_ID} = {literal(merge_id)}").select(*key).distinct())
-    affected = stored.where(f"NOT {DELETED} AND {in_partitions_of(months, MONTH)}").join(months, key, "left_semi")
+    affected = lookup_join(stored.where(f"NOT {DELETED} AND {in_partitions_of(months, MONTH)}"), months, key, "semi")
     return months.join(price_trend(affected), key, "left").withColumns(exprs(**{DELETED: "nb_transactions IS NULL"}))
 
 

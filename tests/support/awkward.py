@@ -27,6 +27,9 @@ ODD_TEXTS = (
     "back\\slash\\",
     '\\"',
     "#hash",
+    '""',
+    "nul\0inside",
+    "tab\t\N{LINE SEPARATOR}\N{ZERO WIDTH NO-BREAK SPACE}",
     "SAINT-É😀",
     "e\N{COMBINING ACUTE ACCENT}",
     "L'Île-sur-Mer",

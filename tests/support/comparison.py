@@ -27,10 +27,18 @@ def _plain(value):
     return value.replace(tzinfo=None) if isinstance(value, datetime) else value
 
 
+def _sort_key(value):
+    if isinstance(value, tuple):
+        return 1, tuple(map(_sort_key, value))
+    if isinstance(value, float) and math.isnan(value):
+        return 2, None
+    return int(value is not None), value
+
+
 def sorted_rows(rows: DataFrame | pa.Table) -> list[tuple]:
-    """All rows as plain tuples in ascending order, nulls first."""
+    """All rows as plain tuples in ascending order, nulls first and NaN last."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    return sorted(map(_plain, table.to_pylist()), key=lambda row: [(value is not None, value) for value in row])
+    return sorted(map(_plain, table.to_pylist()), key=_sort_key)
 
 
 def _same(left, right) -> bool:

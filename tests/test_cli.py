@@ -23,11 +23,11 @@ def raw(sample_folder) -> Path:
 
 @pytest.fixture(scope="module")
 def built(spark, raw, tmp_path_factory) -> Path:
-    """A lake whose housing and amenity tables come from its own landed files."""
+    """A lake whose tables come from its own landed files."""
     lake = tmp_path_factory.mktemp("lake")
-    run(lake, "land dvf insee filosofi bpe --raw", raw)
-    for command in ("refresh housing", "refresh amenities", f"refresh mobility --raw {raw}"):
-        status, tables = run(lake, command)
+    run(lake, "land --raw", raw)
+    for job in ("housing", "amenities", "mobility"):
+        status, tables = run(lake, "refresh", job)
         assert status == any(table["critical_failures"] for table in tables)
         assert all(table["nb_rows"] > 0 for table in tables)
     return lake

@@ -8,13 +8,13 @@ from pathlib import Path
 import pytest
 
 from marketlens import catalog
-from marketlens.bronze import landing, manifests
+from marketlens.bronze.manifests import LandedDataset
 from marketlens.bronze.requests import object_key
 from marketlens.plans.landing import land
 from marketlens.plans.scope import Scope
 from marketlens.plans.tables import Tables
 from marketlens.sources.raw import RawSource
-from marketlens.sources.schemas import CUBES, TRANSACTION_COLUMNS
+from marketlens.sources.schemas import CUBES, NATIONAL_LISTS, TRANSACTION_COLUMNS
 from tests.support.comparison import assert_same_rows, sorted_rows
 from tests.support.rows import evaluated, files_under, inhabitants, sale, station
 
@@ -50,9 +50,16 @@ def test_documents_survive_landing(spark, awkward_folder, lake, cube):
     assert_same_rows(RawSource(spark, lake.root).documents(cube), raw.documents(cube))
 
 
+@pytest.mark.parametrize("name", NATIONAL_LISTS)
+def test_national_lists_survive_landing(spark, awkward_folder, lake, name):
+    raw = RawSource(spark, str(awkward_folder))
+    assert [land(name, raw, lake).landed for _ in range(2)] == [1, 0]
+    assert_same_rows(getattr(RawSource(spark, lake.root), name)(), raw.table(name))
+
+
 def test_the_manifest_describes_each_file(source, lake):
     land("dvf", source(mutations=TWO_FOLDERS), lake)
-    entries = manifests.read_manifests(lake.spark, lake.bronze, "dvf").collect()
+    entries = LandedDataset(lake.spark, lake.bronze, "dvf").manifests().collect()
     assert {entry.departement: entry.folder_records for entry in entries} == {"01": 2, "2A": 1}
     for entry in entries:
         content = Path(lake.bronze, "dvf", "year=2024", f"departement={entry.departement}", entry.file).read_bytes()
@@ -77,7 +84,7 @@ def test_a_restart_completes_an_interrupted_landing(source, lake, monkeypatch, l
     if landed_before:
         land("dvf", raw, lake)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(landing, "write_manifests", lambda *_: 1 / 0)
+        patch.setattr(LandedDataset, "write_manifests", lambda *_: 1 / 0)
         land("dvf", raw, lake, overwrite=True)
     assert land("dvf", raw, lake).landed == 2
     assert landed_ids(lake) == ["a", "a", "b"]
@@ -90,7 +97,7 @@ def test_the_audit_finds_altered_missing_and_unlisted_files(source, lake):
     altered.with_name(f".{altered.name}.crc").unlink()
     missing.unlink()
     intact.with_name("stray.csv.gz").write_bytes(intact.read_bytes())
-    audited = manifests.audit(lake.spark, lake.bronze, "dvf").selectExpr("right(folder, 2)", "status")
+    audited = LandedDataset(lake.spark, lake.bronze, "dvf").audit().selectExpr("right(folder, 2)", "status")
     assert sorted_rows(audited) == [("01", "intact"), ("01", "unlisted"), ("02", "altered"), ("03", "missing")]
 
 

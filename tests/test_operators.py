@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import paging
 from marketlens.operators.dominance import dominance_totals
-from marketlens.operators.joins import salted_join
+from marketlens.operators.joins import lookup_join, salted_join
 from marketlens.operators.medians import lower_medians
 from marketlens.operators.nearest import with_nearest_site
 from marketlens.operators.ordered import BLOCK, OrderedScan, numbered, running_max, running_sum
@@ -65,7 +65,7 @@ def test_numbering_follows_the_order(spark):
     assert sorted_rows(numbered(rows, [F.desc("x")], "n")) == [(x, 500 - x) for x in range(500)]
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_salted_join_equals_a_plain_join_and_splits_the_heavy_key(spark, how):
     rows = spark.range(0, 2_000, numPartitions=16).selectExpr("if(id % 2 = 0, 0, nullif(id % 7, 6)) AS k")
     answers = frame(spark, "k bigint, answer string", [(0, "a"), (0, "b"), (1, "c"), (9, "d"), (None, "e")])
@@ -75,6 +75,15 @@ def test_salted_join_equals_a_plain_join_and_splits_the_heavy_key(spark, how):
     assert len(tasks) >= 3
 
 
+@pytest.mark.parametrize(("max_bytes", "is_shuffled"), [(10_000, False), (100, True)])
+def test_a_lookup_is_broadcast_only_if_it_is_small(spark, capsys, max_bytes, is_shuffled):
+    answers = spark.range(2).selectExpr("id", "repeat('x', 60) AS text")
+    joined = lookup_join(spark.range(3), answers, ["id"], "left", max_bytes)
+    joined.explain()
+    assert ("SortMergeJoin" in capsys.readouterr().out) == is_shuffled
+    assert sorted_rows(joined) == [(0, "x" * 60), (1, "x" * 60), (2, None)]
+
+
 def test_one_row_per_key(spark):
     rows = frame(spark, "k string, name string, year int", [("a", None, 2022), ("a", "é", 2011), ("a", "Z", 2016)])
     assert sorted_rows(least_per_key(rows, "k")) == [("a", "Z", 2016)]
@@ -87,8 +96,8 @@ def great_circle_km(lon_a, lat_a, lon_b, lat_b) -> float:
     return 2 * 6371 * math.asin(math.sqrt(min(1, max(0, share))))
 
 
-@pytest.mark.parametrize("splits", [(), (3, 3)])
-def test_nearest_site_is_exact_at_the_poles_and_the_date_line(spark, splits):
+@pytest.mark.parametrize("crowded", [False, True])
+def test_nearest_site_is_exact_at_the_poles_and_the_date_line(spark, crowded):
     dice = Random(4)
 
     def scattered(count: int, spread: float) -> list[tuple[float, float]]:
@@ -107,7 +116,7 @@ def test_nearest_site_is_exact_at_the_poles_and_the_date_line(spark, splits):
         frame(spark, "n int, longitude double, latitude double", [*points, (-1, None, 48.8)]),
         frame(spark, "name string, longitude double, latitude double", [*sites, ("nowhere", 2.3, None)]),
         150.0,
-        splits,
+        crowded,
     )
     found = sorted_rows(located.select("n", "nearest.site.name", "nearest.distance_km"))
     assert len(found) == len(expected)
