@@ -111,14 +111,13 @@ def _answer_searches(
     buyers: DataFrame, profiles: DataFrame, reducer: Callable, schema: str, combine: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Reduce the scores of each distinct search tile by tile, `combine` its tiles and hand that to its buyers."""
-    members = _with_search(buyers)
-    distinct = members.groupBy("search").agg(*named(search_id="min(buyer_id)"))
+    members = _with_search(buyers).withColumns(exprs(search_id="unhex(sha2(to_json(search), 256))"))
+    distinct = members.select("search_id", "search.*").dropDuplicates(["search_id"])
     searches, cities = side_by_side(
         buyers.sparkSession, [partial(materialize, distinct), partial(materialize, _city_traits(profiles))]
     )
-    summaries = reduce_tiles(searches.select("search_id", "search.*"), cities, reducer, f"search_id bigint, {schema}")
-    identified = salted_join(members, searches, ["search"]).drop("search")
-    return salted_join(identified, combine(summaries), ["search_id"])
+    summaries = reduce_tiles(searches, cities, reducer, f"search_id binary, {schema}")
+    return salted_join(members.drop("search"), combine(summaries), ["search_id"])
 
 
 def recommendations(buyers: DataFrame, profiles: DataFrame, size: int = 12) -> DataFrame:

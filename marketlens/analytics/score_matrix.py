@@ -1,10 +1,11 @@
-"""Reductions of one tile of the matrix of scores, with searches as rows and cities as columns.
+"""Reductions of one tile of the matrix of scores that searches give to cities.
 
 This runs inside Spark tasks. It imports nothing from the library and is shipped by value, so the
 executors need only numpy and Arrow.
 """
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,108 +16,115 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The share of the local price that a budget must cover to be worth anything, and how much more is worth 1.
 BUDGET_FLOOR, BUDGET_SPAN = 0.6, 0.9
 HALF_UP = 0.5 + 1e-9
+# The scores of this many cities, for all searches of a tile, take about two megabytes.
 BLOCK_CITIES = 64
+ALL = slice(None)
 
-Side = dict[str, np.ndarray]
 
+def _matrix(table: pa.Table, name: str) -> np.ndarray:
+    """A column of equally long lists, with one row per table row. Null becomes NaN."""
+    return table[name].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(table), -1)
 
-def _side(table: pa.Table) -> Side:
-    """The double columns as vectors, and the lists of doubles as matrices. Null becomes NaN."""
-    side = {}
-    for name, column in zip(table.column_names, table.columns):
-        if pa.types.is_floating(column.type):
-            side[name] = column.to_numpy()
-        elif pa.types.is_list(column.type):
-            side[name] = column.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(table), -1)
-    return side
 
+class Scorer:
+    """The score formulas of all searches, for the cities that have exactly the `known` sub-scores."""
 
-def _pick(side: Side, positions: np.ndarray | slice) -> Side:
-    return {name: values[positions] for name, values in side.items()}
+    def __init__(self, searches: pa.Table, known: np.ndarray) -> None:
+        weights, price_weight = _matrix(searches, "weights").T[known], searches["price_weight"].to_numpy()
+        points_per_weight = 100 / np.maximum(weights.sum(axis=0) + price_weight, 1)
+        self._known = known
+        self._points = weights * points_per_weight
+        self._target_price = searches["target_price"].to_numpy()
+        self._price_points = price_weight * points_per_weight / BUDGET_SPAN
 
+    def scores(self, prices: np.ndarray, sub_scores: np.ndarray, searches: np.ndarray | slice = ALL) -> np.ndarray:
+        """The rounded scores, with a row per city and a column per search."""
+        scores = np.multiply.outer(1 / prices, self._target_price[searches])
+        np.clip(scores, BUDGET_FLOOR, BUDGET_FLOOR + BUDGET_SPAN, out=scores)
+        scores *= self._price_points[searches]
+        scores += sub_scores[:, self._known] @ self._points[:, searches]
+        scores += HALF_UP - BUDGET_FLOOR * self._price_points[searches]
+        return np.floor(scores, out=scores)
 
-def _scores(searches: Side, cities: Side) -> np.ndarray:
-    means = np.multiply.outer(searches["target_price"], 1 / cities["price"])
-    fit = np.clip((means - BUDGET_FLOOR) / BUDGET_SPAN, 0, 1)
-    price_weight = searches["price_weight"][:, None]
-    earned = searches["weights"] @ np.nan_to_num(cities["sub_scores"]).T + price_weight * fit
-    possible = searches["weights"] @ np.isfinite(cities["sub_scores"]).T.astype(float) + price_weight
-    return (100 * earned / np.maximum(possible, 1) + HALF_UP).astype(np.int64)
 
+def _groups(traits: np.ndarray, members: np.ndarray) -> list[np.ndarray]:
+    """Split positions into those with equal rows of `traits`, keeping their order."""
+    kinds = np.unique(traits[members], axis=0, return_inverse=True)[1].ravel()
+    return np.split(members[np.argsort(kinds, kind="stable")], np.bincount(kinds).cumsum()[:-1])
 
-def _passes(searches: Side, cities: Side) -> np.ndarray:
-    return np.logical_and.reduce([np.less_equal.outer(*pair) for pair in zip(searches["needs"].T, cities["offers"].T)])
 
+def _blocks(searches: pa.Table, cities: pa.Table, traits: np.ndarray) -> Iterator[tuple[Scorer, np.ndarray]]:
+    """The positions of a few cities at a time, equal in `traits` and close in price, with their scorer."""
+    known = ~np.isnan(_matrix(cities, "sub_scores"))
+    for alike in _groups(known, np.argsort(cities["price"].to_numpy())):
+        scorer = Scorer(searches, known[alike[0]])
+        for group in _groups(traits, alike):
+            for start in range(0, len(group), BLOCK_CITIES):
+                yield scorer, group[start : start + BLOCK_CITIES]
 
-def _blocks(kinds: np.ndarray) -> list[slice]:
-    """Cut cities that are sorted by kind into small blocks of a single kind."""
-    edges = [0, *(np.flatnonzero(kinds[1:] != kinds[:-1]) + 1), len(kinds)]
-    runs = zip(edges, edges[1:])
-    return [slice(at, min(at + BLOCK_CITIES, end)) for start, end in runs for at in range(start, end, BLOCK_CITIES)]
 
+def _passes(offers: np.ndarray, needs: np.ndarray) -> np.ndarray:
+    return np.logical_and.reduce([np.greater_equal.outer(*pair) for pair in zip(offers.T, needs.T, strict=True)])
 
-def best_cities(search_table: pa.Table, city_table: pa.Table, size: int) -> pa.Table:
+
+def best_cities(searches: pa.Table, cities: pa.Table, size: int) -> pa.Table:
     """The `size` best passing cities of every search, by score and then code.
 
-    Similar cities form blocks, and a block is only scored for the searches to which its imaginary
-    best city, made of the best of each trait, would be an improvement. That skips most of the tile
-    and can never skip a winner.
+    A block of cities is only scored for the searches to which its imaginary best city, made of the
+    best of each trait, would be an improvement. That skips most of the tile and can never skip a winner.
     """
-    by_code = city_table.sort_by("code_commune")
-    searches, cities, nb_cities = _side(search_table), _side(by_code), len(by_code)
-    cities["lead"] = np.arange(nb_cities)[::-1]
-    traits = np.column_stack([np.isnan(cities["sub_scores"]), cities["offers"][:, :2]])
-    kinds = np.unique(traits, axis=0, return_inverse=True)[1].ravel()
-    order = np.lexsort((cities["price"], kinds))
-    cities, blocks = _pick(cities, order), _blocks(kinds[order])
-
-    def merits(some_searches: Side, some_cities: Side) -> np.ndarray:
+    cities = cities.sort_by([("code_commune", "descending")])
+    prices, sub_scores, offers = cities["price"].to_numpy(), _matrix(cities, "sub_scores"), _matrix(cities, "offers")
+    needs = _matrix(searches, "needs")
+
+    def merits(scores: np.ndarray, passes: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Score and code order in one number; -1 for a city that fails the criteria."""
-        merit = _scores(some_searches, some_cities) * nb_cities + some_cities["lead"]
-        return np.where(_passes(some_searches, some_cities), merit, -1)
-
-    starts = [block.start for block in blocks]
-    ideals = {name: np.maximum.reduceat(values, starts) for name, values in cities.items()}
-    ideals["price"] = np.minimum.reduceat(cities["price"], starts)
-    ceilings = merits(searches, ideals).T.copy()
-
-    best = np.full((len(search_table), size), -1)
-    for number in np.argsort(-ceilings.mean(axis=1)):
-        hopeful = np.flatnonzero(ceilings[number] > best[:, 0])
-        if len(hopeful):
-            contenders = merits(_pick(searches, hopeful), _pick(cities, blocks[number]))
-            best[hopeful] = np.partition(np.hstack([best[hopeful], contenders]), -size)[:, -size:]
-
-    score, lead = np.divmod(best[best >= 0], nb_cities)
-    winners = by_code.take(nb_cities - 1 - lead)
+        return np.where(passes, scores * len(cities) + positions[:, None], -1)
+
+    def ceiling(scorer: Scorer, block: np.ndarray) -> np.ndarray:
+        scores = scorer.scores(prices[block].min(keepdims=True), sub_scores[block].max(axis=0, keepdims=True))
+        return merits(scores, _passes(offers[block].max(axis=0, keepdims=True), needs), block.max(keepdims=True))[0]
+
+    levels = offers[:, :2]
+    bounded = [(ceiling(scorer, block), scorer, block) for scorer, block in _blocks(searches, cities, levels)]
+    best = np.full((len(searches), size), -1.0)
+    for bound, scorer, block in sorted(bounded, key=lambda entry: -entry[0].mean()):
+        hopeful = np.flatnonzero(bound > best[:, 0])
+        scores = scorer.scores(prices[block], sub_scores[block], hopeful)
+        contenders = merits(scores, _passes(offers[block], needs[hopeful]), block)
+        best[hopeful] = np.partition(np.hstack([best[hopeful], contenders.T]), -size)[:, -size:]
+
+    score, position = np.divmod(best[best >= 0].astype(np.int64), len(cities))
     return pa.table(
         {
-            "search_id": search_table["search_id"].take(np.nonzero(best >= 0)[0]),
-            "code_commune": winners["code_commune"],
-            "price": winners["price"],
+            "search_id": searches["search_id"].take(np.nonzero(best >= 0)[0]),
+            "code_commune": cities["code_commune"].take(position),
+            "price": prices[position],
             "score": score,
         }
     )
 
 
-def department_totals(search_table: pa.Table, city_table: pa.Table) -> pa.Table:
+def department_totals(searches: pa.Table, cities: pa.Table) -> pa.Table:
     """Per search and department: its cities, the sum of their scores and how many pass the criteria."""
-    by_department = city_table.sort_by("code_departement")
-    departments = by_department["code_departement"].combine_chunks().dictionary_encode()
-    searches, cities, positions = _side(search_table), _side(by_department), departments.indices.to_numpy()
-    total_score, nb_matching = np.zeros((2, len(departments.dictionary), len(search_table)), np.int64)
-    for block in _blocks(positions):
-        some_cities, department = _pick(cities, block), positions[block.start]
-        total_score[department] += _scores(searches, some_cities).sum(axis=1)
-        nb_matching[department] += _passes(searches, some_cities).sum(axis=1)
+    prices, sub_scores, offers = cities["price"].to_numpy(), _matrix(cities, "sub_scores"), _matrix(cities, "offers")
+    codes = cities["code_departement"].combine_chunks().dictionary_encode()
+    departments = codes.indices.to_numpy()
+    distinct_needs, needs_of_search = np.unique(_matrix(searches, "needs"), axis=0, return_inverse=True)
+
+    total_score = np.zeros((len(codes.dictionary), len(searches)))
+    nb_matching = np.zeros((len(codes.dictionary), len(distinct_needs)), np.int64)
+    for scorer, block in _blocks(searches, cities, departments):
+        total_score[departments[block[0]]] += scorer.scores(prices[block], sub_scores[block]).sum(axis=0)
+        nb_matching[departments[block[0]]] += _passes(offers[block], distinct_needs).sum(axis=0)
 
     department, search = np.indices(total_score.shape).reshape(2, -1)
     return pa.table(
         {
-            "search_id": search_table["search_id"].take(search),
-            "code_departement": departments.dictionary.take(department),
-            "nb_cities": np.bincount(positions)[department],
-            "total_score": total_score.ravel(),
-            "nb_matching": nb_matching.ravel(),
+            "search_id": searches["search_id"].take(search),
+            "code_departement": codes.dictionary.take(department),
+            "nb_cities": np.bincount(departments)[department],
+            "total_score": total_score.astype(np.int64).ravel(),
+            "nb_matching": nb_matching[:, needs_of_search.ravel()].ravel(),
         }
     )

@@ -1,6 +1,7 @@
 """Geometry on longitude and latitude in degrees."""
 
 from marketlens.functions.rounding import clamp
+from marketlens.functions.sql import only_if
 
 EARTH_RADIUS_KM = 6371
 # Web Mercator: the side of a map tile in pixels, and the latitude at which the map is square.
@@ -11,11 +12,12 @@ HAS_POSITION = "(longitude IS NOT NULL AND latitude IS NOT NULL)"
 
 
 def haversine_km(lon_a: str, lat_a: str, lon_b: str, lat_b: str) -> str:
-    """Great-circle distance between two points."""
+    """Great-circle distance between two points; null if a coordinate is."""
     north = f"pow(sin(radians({lat_b} - ({lat_a})) / 2), 2)"
     east = f"pow(sin(radians({lon_b} - ({lon_a})) / 2), 2)"
     half_chord_squared = f"{north} + cos(radians({lat_a})) * cos(radians({lat_b})) * {east}"
-    return f"({2 * EARTH_RADIUS_KM} * asin(sqrt({clamp(half_chord_squared, 0, 1)})))"
+    distance = f"{2 * EARTH_RADIUS_KM} * asin(sqrt({clamp(half_chord_squared, 0, 1)}))"
+    return only_if(" AND ".join(f"{degrees} IS NOT NULL" for degrees in (lon_a, lat_a, lon_b, lat_b)), distance)
 
 
 def mercator_pixel(longitude: str, latitude: str, zoom: str) -> tuple[str, str]:

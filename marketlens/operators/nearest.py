@@ -19,6 +19,8 @@ POSITION = ("longitude", "latitude")
 SPLIT = 3
 # In radians, about six metres: keeps floating-point noise from pruning a true candidate.
 SAFETY_ANGLE = 1e-6
+# A lead in closeness that is far beyond floating-point noise.
+CLEAR_LEAD = 1e-12
 # Any pair of coordinates as a spot with a latitude within ±90°. Past a pole lies the opposite meridian.
 GLOBE_LONGITUDE = "pmod(longitude + if(pmod(latitude + 90, 360) > 180, 180, 0), 360)"
 GLOBE_LATITUDE = "(90 - abs(pmod(latitude + 90, 360) - 180))"
@@ -36,18 +38,33 @@ def with_nearest_site(points: DataFrame, sites: DataFrame, max_km: float, crowde
     for _ in range(2 if crowded else 1):
         per_degree *= SPLIT
         index = _prune(_split(index, SPLIT), per_degree, reach)
-    index = index.selectExpr(f"{_cell_id('north', 'east', per_degree)} AS _cell", "sites.place AS _places")
+    index = index.select(*named(_cell=_cell_id("north", "east", per_degree), _sites="sites"))
 
     cell = _cell_id(_north(GLOBE_LATITUDE, per_degree), _east(GLOBE_LONGITUDE, per_degree), per_degree)
-    measured = struct(distance_km=haversine_km(*POSITION, "place.longitude", "place.latitude"), site="place.site")
-    placed = points.withColumns(exprs(_cell=only_if(HAS_POSITION, cell)))
+    placed = points.withColumns(exprs(_cell=only_if(HAS_POSITION, cell), _point=struct(**_unit_vector(*POSITION))))
     if crowded:
         offered = lookup_join(placed, materialize(index), ["_cell"], "left")
     else:
         offered = placed.join(index, "_cell", "left")
-    chosen = offered.withColumns(exprs(nearest=f"array_min(transform(_places, place -> {measured}))"))
     in_reach = only_if(f"nearest.distance_km <= {literal(max_km)}", "nearest")
-    return chosen.select(*points.columns, *named(nearest=in_reach))
+    return _with_winner(offered).select(*points.columns, *named(nearest=in_reach))
+
+
+def _with_winner(offered: DataFrame) -> DataFrame:
+    """Rank a point's sites by closeness, which needs no trigonometry. Only in a close call are all measured."""
+
+    def measured(place: str) -> str:
+        distance = haversine_km(*POSITION, f"{place}.longitude", f"{place}.latitude")
+        return struct(distance_km=distance, site=f"{place}.site")
+
+    leader = "get(_sites, int(array_position(_closeness, array_max(_closeness))) - 1).place"
+    lead = "array_max(_closeness) - get(sort_array(_closeness, false), 1)"
+    least_of_all = f"array_min(transform(_sites, s -> {measured('s.place')}))"
+    return (
+        offered.withColumns(exprs(_closeness=f"transform(_sites, s -> {_closeness('_point', 's')})"))
+        .withColumns(exprs(_leader=leader, _lead=lead))
+        .withColumns(exprs(nearest=f"if(_lead < {literal(CLEAR_LEAD)}, {least_of_all}, {measured('_leader')})"))
+    )
 
 
 def _north(latitude: str, per_degree: int) -> str:

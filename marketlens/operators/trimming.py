@@ -24,25 +24,37 @@ SUMMARY = "nb_values bigint, nb_kept bigint, nb_passes int, lowest bigint, highe
 
 def trim_until_stable(rows: DataFrame, keys: Sequence[str], value: str, min_values: int) -> DataFrame:
     """Per key, a summary of what is left of a positive whole `value`. Fewer than `min_values` are left alone."""
-    counts = rows.groupBy(*keys, *named(value=value)).count()
-    histograms = counts.groupBy(*keys).agg(*named(bins="sort_array(collect_list(struct(value, count)))"))
-    schema = f"{histograms.drop('bins').schema.toDDL()}, {SUMMARY}"
-    return histograms.mapInArrow(partial(_trim_batches, min_values=min_values), schema)
+    bins = rows.groupBy(*keys, *named(value=value)).count()
+    schema = f"{bins.select(*keys).schema.toDDL()}, {SUMMARY}"
+    ordered = bins.repartition(*keys).sortWithinPartitions(*keys, "value")
+    return ordered.mapInArrow(partial(_trim_batches, keys=list(keys), min_values=min_values), schema)
 
 
-def _trim_batches(batches: Iterator[pa.RecordBatch], min_values: int) -> Iterator[pa.RecordBatch]:
-    return (_trim(groups, min_values) for groups in batches)
+def _group_starts(bins: pa.RecordBatch, keys: list[str]) -> np.ndarray:
+    codes = (bins[key].dictionary_encode(null_encoding="encode").indices.to_numpy() for key in keys)
+    return np.flatnonzero(np.logical_or.reduce([np.diff(column, prepend=-1) != 0 for column in codes]))
 
 
-def _trim(groups: pa.RecordBatch, min_values: int) -> pa.RecordBatch:
-    """All groups of a batch lie end to end on one axis, and each keeps its bins from `low` to before `high`."""
-    bins, sizes = groups["bins"].flatten(), groups["bins"].value_lengths().to_numpy()
-    values, times = bins.field("value").to_numpy(), bins.field("count").to_numpy()
-    axis = values + np.repeat(np.arange(len(groups)) * values.max(initial=0), sizes)
+def _trim_batches(batches: Iterator[pa.RecordBatch], keys: list[str], min_values: int) -> Iterator[pa.RecordBatch]:
+    """The last group of a batch is held back, because it may continue in the next."""
+    held_back = []
+    for batch in batches:
+        if last_start := _group_starts(batch, keys)[-1]:
+            yield _trim(pa.concat_batches([*held_back, batch[:last_start]]), keys, min_values)
+            held_back = []
+        held_back.append(batch[last_start:])
+    if held_back:
+        yield _trim(pa.concat_batches(held_back), keys, min_values)
+
+
+def _trim(bins: pa.RecordBatch, keys: list[str], min_values: int) -> pa.RecordBatch:
+    """Whole groups lie end to end on one axis, and each keeps its bins from `low` to before `high`."""
+    values, times = bins["value"].to_numpy(), bins["count"].to_numpy()
+    low = _group_starts(bins, keys)
+    high = np.append(low[1:], len(bins))
+    axis = values + np.repeat(np.arange(len(low)) * values.max(), high - low)
     rows_before = np.concatenate([[0], times.cumsum()])
-    high = sizes.cumsum()
-    low = high - sizes
-    nb_values, nb_passes = rows_before[high] - rows_before[low], np.zeros(len(groups), np.int32)
+    nb_values, nb_passes = rows_before[high] - rows_before[low], np.zeros(len(low), np.int32)
 
     while True:
         n = rows_before[high] - rows_before[low]
@@ -59,7 +71,7 @@ def _trim(groups: pa.RecordBatch, min_values: int) -> pa.RecordBatch:
     total_before = np.concatenate([[0], (values * times).cumsum()])
     return pa.record_batch(
         {
-            **{name: groups[name] for name in groups.column_names if name != "bins"},
+            **{key: bins[key].take(low) for key in keys},
             "nb_values": nb_values,
             "nb_kept": n,
             "nb_passes": nb_passes,

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 
 from marketlens.functions.sql import exprs, literal, named, only_if
+from marketlens.operators.joins import lookup_join
 from marketlens.operators.ordered import OrderedScan, running_max, running_sum
 from marketlens.operators.ranking import first_per_key
 from marketlens.quality.rules import CRITICAL, WARNING
+from marketlens.storage.scratch import materialize
 from marketlens.storage.stores import FolderStore, Table
 
 RUN_ORDER = ("checked_at", "report_id")
@@ -18,10 +20,11 @@ STATUSES = Table(
 
 
 def latest_statuses(reports: DataFrame) -> DataFrame:
-    """One row per check of each dataset's latest report. The lists of checks stay out of the sort."""
+    """One row per check of each dataset's latest report. The lists of checks are never shuffled."""
     run = ["dataset", *RUN_ORDER]
     latest = first_per_key(reports.select(*run), ["dataset"], [f"{name} DESC" for name in RUN_ORDER])
-    checks = reports.join(latest, run, "left_semi").selectExpr(*run, "posexplode(checks) AS (position, result)")
+    chosen = lookup_join(reports, materialize(latest), run, "left_semi")
+    checks = chosen.selectExpr(*run, "posexplode(checks) AS (position, result)")
     return checks.selectExpr(
         "dataset",
         "position + 1 AS check_no",

@@ -106,8 +106,8 @@ def test_classes_start_at_their_step(spark):
 def test_haversine(spark):
     distance = geo.haversine_km("a", "b", "c", "d")
     inputs = [(2.3522, 48.8566, 4.8357, 45.764), (0.0, 0.0, 180.0, 0.0), (179.5, 0.0, -179.5, 0.0)]
-    found = evaluated(spark, distance, "a double, b double, c double, d double", inputs)
-    assert found == pytest.approx([391.5, 20015.1, 111.2], abs=0.05)
+    found = evaluated(spark, distance, "a double, b double, c double, d double", [*inputs, (1.0, 1.0, None, 1.0)])
+    assert found == pytest.approx([391.5, 20015.1, 111.2, None], abs=0.05)
 
 
 def test_french_numbers(spark):

@@ -104,9 +104,11 @@ def test_nearest_site_is_exact_at_the_poles_and_the_date_line(spark, crowded):
         centres = dice.choices([(2.3, 48.8), (0, 0), (180, -20), (30, 89.5), (-100, -90), (362.3, 131.2)], k=count)
         return [(lon + dice.gauss(0, spread), lat + dice.gauss(0, spread)) for lon, lat in centres]
 
-    spots = scattered(150, 0.7) + scattered(40, 0.01)
+    equidistant = [(60.25, 10.0), (59.75, 10.0), (69.75, 10.0), (70.25, 10.0)]
+    spots = scattered(150, 0.7) + scattered(40, 0.01) + equidistant
     sites = [(f"s{number:03}", *spot) for number, spot in enumerate(spots + spots[:20])]
-    points = [(number, *spot) for number, spot in enumerate(scattered(1_200, 1.5) + scattered(200, 0.02) + spots[:20])]
+    positions = [*scattered(1_200, 1.5), *scattered(200, 0.02), *spots[:20], (60.0, 10.0), (70.0, 10.0)]
+    points = [(number, *position) for number, position in enumerate(positions)]
     expected = {-1: (None, None)}
     for number, *position in points:
         km, site = min((great_circle_km(*position, lon, lat), name) for name, lon, lat in sites)
@@ -159,7 +161,9 @@ def trimmed(values: list[int]) -> tuple:
     return len(values), len(kept), passes, kept[0], kept[-1], sum(kept)
 
 
-def test_trimming_repeats_until_nothing_is_removed(spark):
+@pytest.mark.parametrize("batch_size", ["7", "10000"])
+def test_trimming_repeats_until_nothing_is_removed(spark, configure, batch_size):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size})
     dice = Random(5)
     groups = {f"g{n}": [1 + int(dice.lognormvariate(4, 1.2)) for _ in range(n)] for n in (*range(1, 60), 3_000)}
     groups |= {"flat": [7] * 20 + [8], "doubling": [2**power for power in range(30)], "fence": [*range(1, 12), 18]}
