@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.functions.sql import call, case, exprs, literal, named, one_of
 from marketlens.operators.frames import literal_rows
-from marketlens.sources.landed import JSON_FORMAT
+from marketlens.sources.landed import JSON_FORMAT, readable_part
 from marketlens.sources.schemas import NATIONAL_LISTS
 from marketlens.storage import files
 from marketlens.storage.stores import partition_writer, spread_folders
@@ -82,8 +82,8 @@ class LandedDataset:
 
     def _files(self) -> DataFrame:
         """The landed files. Executors read their content only if `sha256` is used."""
-        folders = "/".join([self.root, *(f"{level}=*" for level in self.levels)])
-        if files.first_match(self.spark, folders):
+        if files.exists(self.spark, self.root):
+            folders = readable_part(self.spark, self.root)
             stored = self.spark.read.load(folders, "binaryFile", self._with_levels(BINARY_FILE), basePath=self.root)
         else:
             stored = literal_rows(self.spark, [], self._with_levels(BINARY_FILE))

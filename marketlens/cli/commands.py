@@ -5,6 +5,7 @@ from collections.abc import Callable
 from datetime import UTC, datetime
 from typing import Any, NamedTuple
 
+from marketlens.operators.paging import Page
 from marketlens.sources.raw import RawSource
 from marketlens.storage.lake import Lake
 
@@ -39,6 +40,14 @@ def instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def page_number(text: str) -> int:
+    return Page(number=int(text)).number
+
+
+def page_size(text: str) -> int:
+    return Page(size=int(text)).size
+
+
 def assignment(text: str) -> tuple[str, str]:
     name, value = text.split("=", 1)
     return name, value

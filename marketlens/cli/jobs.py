@@ -14,7 +14,7 @@ from marketlens.plans import backfill, cleaning, landing, market_merge, publishi
 from marketlens.plans.scope import Scope
 from marketlens.plans.tables import Tables
 from marketlens.quality import history, retention
-from marketlens.quality.gate import run_gate
+from marketlens.quality.gate import checked_table, run_gate
 from marketlens.quality.packs import load_pack
 from marketlens.sources.raw import RawSource
 from marketlens.storage.lake import Lake
@@ -89,10 +89,11 @@ def quarantine(args: Namespace, raw: RawSource, lake: Lake) -> None:
 
 @COMMANDS.add("backfill", argument("years", nargs="*", type=int, help="source years (default: all)"))
 def fill_history(args: Namespace, raw: RawSource, lake: Lake) -> int:
-    """Clean source years one by one, skipping finished ones. Exits with 1 if a year fails."""
+    """Fill the sales table from source years, each cleaned on its own and only once. Exits with 1 if a year fails."""
     transactions = raw.transactions()
     report = backfill.backfill(transactions, lake, args.years or backfill.source_years(transactions))
-    _report(asdict(report))
+    finished = report.done + report.skipped
+    _report({**asdict(report), "adopted": backfill.adopt(lake, finished) if finished else 0})
     return int(bool(report.failed))
 
 
@@ -121,7 +122,8 @@ def load(args: Namespace, raw: RawSource, lake: Lake) -> None:
 @COMMANDS.add("gate", argument("pack", help="the name of a standard rule pack, or a TOML, JSON or YAML file"))
 def gate(args: Namespace, raw: RawSource, lake: Lake) -> int:
     """Check a stored table and save the report. Exits with 1 on a critical failure."""
-    report = run_gate(load_pack(args.pack), lake, raw)
+    pack = load_pack(args.pack)
+    report = run_gate(pack, checked_table(pack, raw, lake), lake)
     _report(report.as_document())
     return int(not report.passed)
 

@@ -4,7 +4,7 @@ from argparse import Namespace
 
 from marketlens import catalog, queries
 from marketlens.analytics import scoring, segments, valuation
-from marketlens.cli.commands import Commands, argument
+from marketlens.cli.commands import Commands, argument, page_number, page_size
 from marketlens.cli.output import print_rows
 from marketlens.functions.ladders import EQUIPMENT, RAIL
 from marketlens.operators.paging import Page
@@ -15,7 +15,7 @@ from marketlens.storage.lake import Lake
 
 COMMANDS = Commands()
 
-PAGING = argument("--page", type=int, default=1), argument("--size", type=int, default=50)
+PAGING = argument("--page", type=page_number, default=1), argument("--size", type=page_size, default=50)
 DEPARTMENT, CITY = argument("--department", metavar="CODE"), argument("--city", metavar="CODE")
 TARGET = argument("--target", required=True, help="folder to write to")
 

@@ -1,4 +1,4 @@
-"""Filling the sales history one source year at a time."""
+"""Filling the sales history from each source year on its own."""
 
 import logging
 from collections.abc import Iterable
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.catalog import SALES, SALES_HISTORY
-from marketlens.functions.sql import named
+from marketlens.functions.sql import named, one_of
 from marketlens.operators.frames import literal_rows
 from marketlens.session import side_by_side
 from marketlens.silver.sales import clean_sales
@@ -62,3 +62,11 @@ def backfill(transactions: DataFrame, lake: Lake, years: Iterable[int]) -> Backf
     )
     log.info("backfill: %s", report)
     return report
+
+
+def adopt(lake: Lake, years: Iterable[int]) -> int:
+    """Copy the history's sales dated in these years, and the undated ones, to the sales table. Returns how many.
+
+    The serving tables are built from there, and later runs keep single years of it current.
+    """
+    return lake.write(SALES, history(lake).where(f"year IS NULL OR {one_of('year', years)}"))

@@ -85,7 +85,7 @@ def refresh(job: Refresh, raw: RawSource, lake: Lake, scope: Scope = EVERYTHING)
     def check(table: Table) -> dict:
         if table.name not in packs:
             return asdict(TableStatus(table.name, stored[table].count()))
-        report = run_gate(packs[table.name], lake)
+        report = run_gate(packs[table.name], stored[table], lake)
         verdict = report.critical_failures, report.warnings, report.passed
         return asdict(TableStatus(table.name, report.total_rows, *verdict))
 

@@ -69,23 +69,23 @@ class Report:
         return results.select(*RESULT_COLUMNS, F.lit(self.passed).alias("gate_passed"))
 
 
-def checked_table(pack: RulePack, lake: Lake, raw: RawSource | None = None) -> DataFrame:
-    """The table that a pack names, as stored. Raw transactions come from `raw`, or else from the lake."""
+def checked_table(pack: RulePack, raw: RawSource, lake: Lake) -> DataFrame:
+    """The table that a pack names, as stored."""
     declared = catalog.BY_NAME.get(pack.table)
     if pack.location:
         store = lake.store_at(pack.location)
     elif pack.in_database or (declared and declared.served):
         store = lake.gold
     elif pack.table == "mutations":
-        return (raw or RawSource(lake.spark, lake.root)).transactions()
+        return raw.transactions()
     else:
         store = lake.silver
     return store.read(declared) if declared else store.read_undeclared(pack.table)
 
 
-def run_gate(pack: RulePack, lake: Lake, raw: RawSource | None = None) -> Report:
-    """Evaluate a pack and add its report to the lake's history, whatever the verdict."""
-    results = evaluate(checked_table(pack, lake, raw), pack.rules).collect()
+def run_gate(pack: RulePack, rows: DataFrame, lake: Lake) -> Report:
+    """Evaluate a pack on the rows of its table and add its report to the lake's history, whatever the verdict."""
+    results = evaluate(rows, pack.rules).collect()
     checks = tuple(Check(*(result[name] for name in (*RESULT_COLUMNS, "detail"))) for result in results)
     report = Report(pack.dataset, datetime.now(UTC), results[0].total_rows, checks)
     path = f"{lake.reports}/{pack.dataset}/{report.checked_at:%Y%m%dT%H%M%S%f}.json"

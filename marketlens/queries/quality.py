@@ -22,7 +22,7 @@ def _gated(pack_name: str, spark: SparkSession, folder: str) -> DataFrame:
     pack, lake = load_pack(pack_name), Lake.scratch(spark)
     table = catalog.BY_NAME[pack.table]
     lake.write(table, Tables.at(spark, folder)[table])
-    return run_gate(pack, lake).as_rows(spark)
+    return run_gate(pack, lake.read(table), lake).as_rows(spark)
 
 
 def sales_quality_gate(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,2 +1,2 @@
--- uses: stream_facilities_upsert
-SELECT code_insee, year, facility_dom, facility_type, nb FROM stream_facilities_upsert
+-- uses: delivered_facilities
+SELECT code_insee, year, facility_dom, facility_type, nb FROM delivered_facilities

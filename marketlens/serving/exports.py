@@ -8,6 +8,7 @@ from marketlens.functions.ladders import AFFORDABILITY
 from marketlens.functions.sql import named
 from marketlens.operators.frames import literal_rows
 from marketlens.operators.ordered import numbered
+from marketlens.operators.paging import sort_key
 from marketlens.storage import files
 from marketlens.storage.stores import replace_whole
 
@@ -23,8 +24,8 @@ def write_json_feed(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).json(feed.path)
 
 
-def district_comparison(districts: DataFrame) -> DataFrame:
-    """The districts under their short names, numbered from the most to the least affordable."""
+def district_comparison(districts: DataFrame, sort: str = "affordability_rank", direction: str = "asc") -> DataFrame:
+    """The districts under their short names, numbered by a column: by default from the most affordable."""
     rows = districts.select(
         "code_arrondissement",
         F.regexp_replace("nom_arrondissement", r"(?U:\s*)(?i:arrondissement)\z", "").alias("short_name"),
@@ -37,7 +38,7 @@ def district_comparison(districts: DataFrame) -> DataFrame:
         "m2_par_an",
         *named(affordability_rank=AFFORDABILITY.rank("affordability_class")),
     )
-    ordered = numbered(rows, [F.asc_nulls_last("affordability_rank"), "code_arrondissement"], "row_no")
+    ordered = numbered(rows, [sort_key(sort, direction), "code_arrondissement"], "row_no")
     return ordered.select("code_arrondissement", F.col("row_no").cast("int"), *rows.columns[1:])
 
 

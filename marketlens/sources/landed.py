@@ -24,6 +24,11 @@ JSON_LINES_FILES = "part-*.json"
 FOLDER_DEPARTMENT = "coalesce(departement, '')"
 
 
+def readable_part(spark: SparkSession, root: str) -> str:
+    """The path to read a dataset by. A whole-country file beside the department folders would repeat their rows."""
+    return f"{root}/{FOLDERS}" if files.first_match(spark, f"{root}/year=*/*.{{csv,gz,json}}") else root
+
+
 def read_transactions(spark: SparkSession, bronze: str) -> DataFrame:
     """All landed transaction rows as text, with their source file's year, department and time.
 
@@ -37,7 +42,7 @@ def read_transactions(spark: SparkSession, bronze: str) -> DataFrame:
     header = spark.read.options(**CSV_FORMAT).csv(first_file).columns
     schema = "".join(f"`{name}` string, " for name in header) + "year int, departement string"
     reader = spark.read.schema(schema).options(**CSV_FORMAT, multiLine=True, enforceSchema=False, basePath=root)
-    return reader.csv(f"{root}/{FOLDERS}").selectExpr(
+    return reader.csv(readable_part(spark, root)).selectExpr(
         *TRANSACTION_COLUMNS,
         "year AS file_year",
         f"{FOLDER_DEPARTMENT} AS file_departement",
@@ -57,10 +62,10 @@ def read_documents(spark: SparkSession, bronze: str, cube: Cube) -> DataFrame:
 
     parts = []
     if files.count_matches(spark, f"{root}/{FOLDERS}/{JSON_LINES_FILES}"):
-        parts.append(reader(cube.ddl, JSON_LINES_FILES).json(f"{root}/{FOLDERS}"))
+        parts.append(reader(cube.ddl, JSON_LINES_FILES).json(readable_part(spark, root)))
     if files.count_matches(spark, f"{root}/{FOLDERS}/{cube.file_name}"):
         whole_files = reader("value string, year bigint, departement string", cube.file_name)
-        parts.append(_parse_published(whole_files.text(f"{root}/{FOLDERS}", wholetext=True), cube))
+        parts.append(_parse_published(whole_files.text(readable_part(spark, root), wholetext=True), cube))
     documents = union_all(parts) if parts else literal_rows(spark, [], cube.ddl)
     columns = StructType.fromDDL(cube.ddl).fieldNames()
     return documents.withColumn("departement", F.expr(FOLDER_DEPARTMENT)).select(*columns)

@@ -7,7 +7,10 @@ from pathlib import Path
 
 import pytest
 
+from marketlens import catalog
 from marketlens.cli import main
+from marketlens.storage.lake import Lake
+from tests.support.comparison import assert_matches_sql
 
 
 def run(lake: Path, command: str, *more: str | Path) -> tuple[int, list[dict]]:
@@ -33,6 +36,16 @@ def built(spark, raw, tmp_path_factory) -> Path:
     return lake
 
 
+@pytest.mark.parametrize("table", catalog.BY_NAME)
+def test_a_table_built_from_landed_files_matches_its_statement(spark, built, raw, table):
+    assert_matches_sql(Lake(spark, str(built)).read(catalog.BY_NAME[table]), table, raw)
+
+
+def test_a_bad_page_is_refused(tmp_path):
+    with pytest.raises(SystemExit):
+        run(tmp_path, "cities --size 40001")
+
+
 def test_landed_files_agree_with_their_manifests(built):
     assert run(built, "verify dvf") == (0, [])
 
@@ -92,6 +105,19 @@ def test_command_with_a_target(built, tmp_path, command, written):
     assert list(tmp_path.glob(written))
 
 
+@pytest.mark.parametrize(
+    ("command", "written"),
+    [
+        ("requests", "audit/objects_to_land"),
+        ("quarantine", "audit/removed_transaction_rows"),
+        ("merge --since 2025-07-01", "maintained/city_metrics"),
+    ],
+)
+def test_command_on_raw_tables(spark, raw, tmp_path, command, written):
+    status, rows = run(tmp_path, command, "--raw", raw)
+    assert status == 0 and rows and spark.read.parquet(f"{tmp_path}/{written}").count() > 0
+
+
 def test_a_stream_catches_up(spark, raw, tmp_path):
     status, [report] = run(tmp_path, "stream manifest --raw", raw)
     assert status == 0 and spark.read.parquet(f"{tmp_path}/maintained/landing_manifest").count() == report["stored"] > 0

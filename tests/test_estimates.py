@@ -14,9 +14,9 @@ from marketlens.analytics import distributions, segments, valuation
 from marketlens.bronze.inspection import estimate_distinct_keys
 from marketlens.catalog import SALES
 from marketlens.queries import analysis, raw
+from tests.support.brute_force import trimmed
 from tests.support.comparison import expected_table, sorted_rows
 from tests.support.rows import frame
-from tests.test_operators import trimmed
 
 
 @pytest.fixture(params=["sample_folder", "awkward_folder"])

@@ -8,6 +8,7 @@ from marketlens import catalog
 from marketlens.gold.market import city_metrics
 from marketlens.plans import backfill, market_merge, refresh
 from marketlens.plans.cleaning import clean_sales
+from marketlens.plans.scope import Scope
 from marketlens.plans.tables import Tables
 from marketlens.storage.lake import Lake
 from marketlens.storage.merged import MergedTable
@@ -35,7 +36,15 @@ def test_a_failed_year_stops_no_other_and_is_redone(spark, lake, monkeypatch):
         done=[2024], skipped=[2023, 2025], failed=[]
     )
     assert sorted_rows(backfill.history_totals(lake)) == [(None, "01", 1, 1, 200_000), (2024, "01", 2, 2, 400_000)]
-    assert sorted_rows(Tables.at(spark, lake.root)[catalog.PRICE_TREND]) == [("01053", 2024, 3, 2000, 2)]
+
+
+def test_a_monthly_run_after_a_backfill_keeps_the_earlier_years(source, lake):
+    old = sale("old", date_mutation="2023-05-01", file_year=2023)
+    history = source(mutations=[old, sale("filed late", date_mutation="2023-12-30"), sale("a")])
+    backfill.adopt(lake, backfill.backfill(history.transactions(), lake, [2023, 2024]).done)
+    clean_sales(source(mutations=[sale("a"), sale("b")]), lake, Scope(2024))
+    stored = lake.read(catalog.SALES).select("year", "id_mutation")
+    assert sorted_rows(stored) == [(2023, "filed late"), (2023, "old"), (2024, "a"), (2024, "b")]
 
 
 @pytest.mark.parametrize("stage", ["publish", "run_gate"])

@@ -93,6 +93,7 @@ def test_a_restart_completes_an_interrupted_landing(source, lake, monkeypatch, l
 def test_the_audit_finds_altered_missing_and_unlisted_files(source, lake):
     land("dvf", source(mutations=[sale(code, file_departement=code) for code in ("01", "02", "03")]), lake)
     intact, altered, missing = sorted(Path(lake.bronze, "dvf").rglob("*.csv.gz"))
+    # This damage is made up for the test.
     altered.write_bytes(altered.read_bytes()[::-1])
     altered.with_name(f".{altered.name}.crc").unlink()
     missing.unlink()
@@ -105,7 +106,8 @@ def test_files_are_accepted_as_their_publishers_deliver_them(spark, lake):
     bronze = Path(lake.bronze)
     columns = ["numero_disposition", *reversed(TRANSACTION_COLUMNS)]
     lines = [",".join(columns), ",".join(sale("a").get(name, "") for name in columns)]
-    put(bronze / "dvf/year=2024/departement=01/01.csv.gz", gzip.compress("\n".join(lines).encode()))
+    for name in ("departement=01/01.csv.gz", "full.csv.gz"):
+        put(bronze / "dvf/year=2024" / name, gzip.compress("\n".join(lines).encode()))
     total = {"GEO": "2025-COM-01053", "SEX": "_T", "AGE": "_T"}
     census = {
         "communes": [{"code": "01053", "nom": "Bourg-en-Bresse", "codeDepartement": "01", "codeRegion": "84"}],

@@ -1,6 +1,5 @@
 """Each distributed operator against a brute-force version, on data cut into many partitions."""
 
-import math
 from collections import defaultdict
 from itertools import accumulate
 from random import Random
@@ -20,6 +19,7 @@ from marketlens.operators.paging import Page, paginate, sort_key
 from marketlens.operators.ranking import latest_year, least_per_key
 from marketlens.operators.tiles import reduce_tiles
 from marketlens.operators.trimming import trim_until_stable
+from tests.support.brute_force import great_circle_km, trimmed
 from tests.support.comparison import sorted_rows
 from tests.support.rows import frame
 
@@ -90,12 +90,6 @@ def test_one_row_per_key(spark):
     assert sorted_rows(latest_year(rows, "k")) == [("a", None, 2022)]
 
 
-def great_circle_km(lon_a, lat_a, lon_b, lat_b) -> float:
-    north, east = (math.sin(math.radians(gap) / 2) ** 2 for gap in (lat_b - lat_a, lon_b - lon_a))
-    share = north + math.cos(math.radians(lat_a)) * math.cos(math.radians(lat_b)) * east
-    return 2 * 6371 * math.asin(math.sqrt(min(1, max(0, share))))
-
-
 @pytest.mark.parametrize("crowded", [False, True])
 def test_nearest_site_is_exact_at_the_poles_and_the_date_line(spark, crowded):
     dice = Random(4)
@@ -150,17 +144,6 @@ def test_tiles_cover_every_cell_once(spark):
     assert (len(cells), sum(cells), sum(totals)) == (12, 7_000, sum(range(100)) * sum(range(70)))
 
 
-def trimmed(values: list[int]) -> tuple:
-    kept, passes = sorted(values), 0
-    while len(kept) >= 10:
-        q1, q3 = kept[math.ceil(len(kept) / 4) - 1], kept[math.ceil(3 * len(kept) / 4) - 1]
-        within = [value for value in kept if q1 - 1.5 * (q3 - q1) <= value <= q3 + 1.5 * (q3 - q1)]
-        if within == kept:
-            break
-        kept, passes = within, passes + 1
-    return len(values), len(kept), passes, kept[0], kept[-1], sum(kept)
-
-
 @pytest.mark.parametrize("batch_size", ["7", "10000"])
 def test_trimming_repeats_until_nothing_is_removed(spark, configure, batch_size):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size})

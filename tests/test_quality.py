@@ -7,7 +7,7 @@ import pytest
 from marketlens import catalog
 from marketlens.gold import constraints
 from marketlens.quality import history
-from marketlens.quality.gate import run_gate
+from marketlens.quality.gate import checked_table, run_gate
 from marketlens.quality.packs import load_pack
 from marketlens.quality.retention import Retention, sweep
 from marketlens.quality.rules import Rule, evaluate
@@ -60,15 +60,16 @@ def test_gate_reports_accumulate_into_a_history(spark, lake, tmp_path):
         {"name": "enough", "type": "volume", "min_rows": 4},
         {"name": "key", "type": "uniqueness", "columns": ["day"]},
     ]
-    pack = tmp_path / "pack.json"
-    pack.write_text(json.dumps({"dataset": "prices", "source": {"location": str(tmp_path)}, "rules": rules}))
+    path = tmp_path / "pack.json"
+    path.write_text(json.dumps({"dataset": "prices", "source": {"location": str(tmp_path)}, "rules": rules}))
+    pack, raw = load_pack(str(path)), RawSource(spark, lake.root)
     for rows in (ROWS, ROWS[:1]):
         frame(spark, DDL, rows).write.mode("overwrite").parquet(str(tmp_path / "prices"))
-        run_gate(load_pack(str(pack)), lake)
+        run_gate(pack, checked_table(pack, raw, lake), lake)
 
     first = json.loads(min(Path(lake.reports, "prices").glob("*.json")).read_text())
     assert (first["total_rows"], first["passed"], first["warnings"], len(first["checks"])) == (4, True, 1, 2)
-    verdicts = history.verdict_history(RawSource(spark, lake.root).quality_reports())
+    verdicts = history.verdict_history(raw.quality_reports())
     assert [row[-3:] for row in sorted_rows(verdicts)] == [(True, False, 0), (False, True, 1)]
 
 
