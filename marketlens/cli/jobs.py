@@ -19,8 +19,7 @@ from marketlens.quality.packs import load_pack
 from marketlens.sources.raw import RawSource
 from marketlens.storage.lake import Lake
 from marketlens.storage.scratch import materialize
-from marketlens.streaming import facilities, monitors, sales
-from marketlens.streaming.runner import arriving
+from marketlens.streaming.jobs import STREAMS
 
 COMMANDS = Commands()
 
@@ -28,15 +27,6 @@ YEAR = argument("--year", type=int, help="only this year; a cube's latest vintag
 DEPARTMENTS = argument("--departments", nargs="+", default=(), metavar="CODE", help="only these departments")
 SERVED_TABLES = argument("tables", nargs="+", choices=[table.name for table in catalog.SERVED])
 
-# Each stream's raw table and the job that consumes it.
-STREAMS = {
-    "sales": ("mutations", sales.maintain_sales),
-    "price_trend": ("mutations", sales.maintain_price_trend),
-    "facilities": ("facility_docs", facilities.maintain_facilities),
-    "deliveries": ("mutations", monitors.monitor_deliveries),
-    "manifest": ("landing_requests", monitors.maintain_manifest),
-}
-
 
 def _scope(args: Namespace) -> Scope:
     return Scope(args.year, tuple(args.departments))
@@ -160,9 +150,9 @@ def merge(args: Namespace, raw: RawSource, lake: Lake) -> None:
 )
 def stream(args: Namespace, raw: RawSource, lake: Lake) -> None:
     """Take in the files that arrived since the last run, and stop once caught up."""
-    table, maintain = STREAMS[args.job]
-    rows = arriving(lake.spark, table, args.arrivals or raw.table_path(table), args.files_per_batch)
-    _report({"stream": args.job, "stored": maintain(rows, lake).count()})
+    job = STREAMS[args.job]
+    maintained = job.catch_up(args.arrivals or raw.table_path(job.table), lake, args.files_per_batch)
+    _report({"stream": args.job, "stored": maintained.count()})
 
 
 @COMMANDS.add(

@@ -15,6 +15,8 @@ from marketlens.functions.sql import exprs, named, only_if, struct
 from marketlens.storage.scratch import materialize
 
 BLOCK = "_block"
+# Without keys, all rows share this one.
+ONE_GROUP = "_group"
 
 
 @dataclass(frozen=True)
@@ -62,6 +64,8 @@ class OrderedScan:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> Self:
         """Cut the rows into blocks. The cuts come from a sample, so they are fixed by a checkpoint."""
         blocks = rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id())
+        if not keys:
+            blocks, keys = blocks.withColumn(ONE_GROUP, F.lit(0)), [ONE_GROUP]
         return cls(materialize(blocks), keys, order)
 
     def add(self, **columns: Running) -> Self:
@@ -78,7 +82,7 @@ class OrderedScan:
         return replace(self, blocks=joined.withColumns(exprs(**totals)).drop("_run", "_carried"))
 
     def rows(self) -> DataFrame:
-        return self.blocks.drop(BLOCK)
+        return self.blocks.drop(BLOCK, ONE_GROUP)
 
     @property
     def _run(self) -> str:
@@ -89,7 +93,7 @@ class OrderedScan:
         summaries = self.blocks.groupBy(*self.keys, BLOCK).agg(
             *named(**{name: column.aggregate for name, column in columns.items()})
         )
-        per_key = f"PARTITION BY {', '.join(self.keys)}" if self.keys else ""
+        per_key = f"PARTITION BY {', '.join(self.keys)}"
         earlier = f"OVER ({per_key} ORDER BY {BLOCK} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         state = struct(**{name: f"{column.fold}({name}) {earlier}" for name, column in columns.items()})
         continued = only_if(f"count(*) {earlier} > 0", state)

@@ -4,34 +4,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.sources.raw import RawSource
 from marketlens.storage.lake import Lake
-from marketlens.streaming import facilities, monitors, sales
-from marketlens.streaming.runner import arriving
+from marketlens.streaming.jobs import STREAMS, Stream
 
 
-def _stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return arriving(spark, table, RawSource(spark, folder).table_path(table))
+def _caught_up(stream: Stream, spark: SparkSession, folder: str) -> DataFrame:
+    return stream.catch_up(RawSource(spark, folder).table_path(stream.table), Lake.scratch(spark))
 
 
 def stream_sales_silver(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned sales, from which a sale is withdrawn when a second dwelling of it arrives."""
-    return sales.maintain_sales(_stream(spark, folder, "mutations"), Lake.scratch(spark))
+    return _caught_up(STREAMS["sales"], spark, folder)
 
 
 def stream_price_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Median price and number of sales per city and month, corrected for late rows."""
-    return sales.maintain_price_trend(_stream(spark, folder, "mutations"), Lake.scratch(spark))
+    return _caught_up(STREAMS["price_trend"], spark, folder)
 
 
 def stream_facilities_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The latest delivered count of every facility cell, with the document it came from."""
-    return facilities.maintain_facilities(_stream(spark, folder, "facility_docs"), Lake.scratch(spark))
+    return _caught_up(STREAMS["facilities"], spark, folder)
 
 
 def stream_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Unusable and late values per monthly delivery of a department, with an alert."""
-    return monitors.monitor_deliveries(_stream(spark, folder, "mutations"), Lake.scratch(spark))
+    return _caught_up(STREAMS["deliveries"], spark, folder)
 
 
 def stream_landing_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The stored version of every object of the raw store."""
-    return monitors.maintain_manifest(_stream(spark, folder, "landing_requests"), Lake.scratch(spark))
+    return _caught_up(STREAMS["manifest"], spark, folder)

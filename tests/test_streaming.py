@@ -5,44 +5,54 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
-from marketlens.streaming import facilities, monitors, sales
-from marketlens.streaming.runner import arriving
+from marketlens.streaming.jobs import STREAMS
 from tests.support.comparison import assert_matches_sql, sorted_rows
-from tests.support.rows import sale, write_rows
-
-STREAMS = {
-    "stream_sales_silver": ("mutations", sales.maintain_sales),
-    "stream_price_trend": ("mutations", sales.maintain_price_trend),
-    "stream_facilities_upsert": ("facility_docs", facilities.maintain_facilities),
-    "stream_quality_monitor": ("mutations", monitors.monitor_deliveries),
-    "stream_landing_manifest": ("landing_requests", monitors.maintain_manifest),
+from tests.support.rows import files_under, sale, write_rows
+
+STATEMENTS = {
+    "sales": "stream_sales_silver",
+    "price_trend": "stream_price_trend",
+    "facilities": "stream_facilities_upsert",
+    "deliveries": "stream_quality_monitor",
+    "manifest": "stream_landing_manifest",
 }
 
 
 @pytest.mark.parametrize("stream", STREAMS)
-def test_shuffled_batches_with_a_replay_give_the_batch_result(spark, awkward_folder, lake, tmp_path, stream):
-    table, maintain = STREAMS[stream]
+def test_shuffled_batches_with_a_replay_give_the_batch_result(awkward_folder, lake, tmp_path, stream):
+    table = STREAMS[stream].table
     rows, arrivals = pq.read_table(awkward_folder / f"{table}.parquet").to_pylist(), tmp_path / "arrivals"
     Random(1).shuffle(rows)
 
     def catch_up(*parts: int):
         for part in parts:
             write_rows(arrivals / f"{part}.parquet", table, rows[part::3])
-        return maintain(arriving(spark, table, str(arrivals), files_per_batch=1), lake)
+        return STREAMS[stream].catch_up(str(arrivals), lake, files_per_batch=1)
 
     catch_up(0, 1)
     # As if the job had died after merging its second batch, before Spark recorded it.
-    for commit in tmp_path.glob("lake/**/commits/*1*"):
-        commit.unlink()
-    assert_matches_sql(catch_up(2), stream, awkward_folder)
+    [commit] = tmp_path.glob("lake/**/commits/1")
+    commit.unlink()
+    commit.with_name(".1.crc").unlink()
+    assert_matches_sql(catch_up(2), STATEMENTS[stream], awkward_folder)
 
 
-def test_a_withdrawn_sale_empties_its_month_and_never_returns(spark, lake, tmp_path):
+def test_a_withdrawn_sale_empties_its_month_and_never_returns(lake, tmp_path):
     def months_after(number: int, *rows: dict) -> list[tuple]:
         write_rows(tmp_path / "arrivals" / f"{number}.parquet", "mutations", rows)
-        trend = sales.maintain_price_trend(arriving(spark, "mutations", str(tmp_path / "arrivals")), lake)
+        trend = STREAMS["price_trend"].catch_up(str(tmp_path / "arrivals"), lake)
         return sorted_rows(trend.select("month", "nb_transactions"))
 
     assert months_after(0, sale("a"), sale("b", date_mutation="2024-04-01")) == [(3, 1), (4, 1)]
     assert months_after(1, sale("a", surface_reelle_bati="1", date_mutation="2021-01-01")) == [(4, 1)]
     assert months_after(2, sale("a")) == [(4, 1)]
+
+
+def test_new_sales_are_added_without_rewriting_the_stored_ones(lake, tmp_path):
+    def data_files_after(id_mutation: str) -> dict:
+        write_rows(tmp_path / "arrivals" / f"{id_mutation}.parquet", "mutations", [sale(id_mutation)])
+        STREAMS["sales"].catch_up(str(tmp_path / "arrivals"), lake)
+        return files_under(f"{lake.maintained}/sales/year=2024")
+
+    first = data_files_after("a")
+    assert first and first.items() < data_files_after("b").items()
