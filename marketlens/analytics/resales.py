@@ -5,14 +5,15 @@ A median moves when different homes are sold; the resale of the same home shows
 
 from pyspark.sql import DataFrame
 
-from marketlens.functions.sql import exprs, struct
+from marketlens.functions.sql import exprs, named, struct
 from marketlens.operators.medians import lower_medians
 from marketlens.operators.ordered import OrderedScan, running_max
+from marketlens.silver.sales import IS_HOUSE
 
-# Sales are of the same dwelling when they agree on these.
-DWELLING = ("id_parcelle", "type_local", "surface_reelle_bati")
+# A house is known by its parcel; a flat, which shares that with others, by its surface too.
+DWELLING = ("id_parcelle", "flat_surface")
 SALE_ORDER = ("date_mutation", "id_mutation")
-SALE_COLUMNS = (*DWELLING, *SALE_ORDER, "code_departement", "year", "prix_m2")
+SALE_COLUMNS = ("id_parcelle", "type_local", "surface_reelle_bati", *SALE_ORDER, "code_departement", "year", "prix_m2")
 # A quicker resale says more about the deal than about the market.
 MIN_DAYS_HELD = 180
 
@@ -22,7 +23,9 @@ def resale_growth(sales: DataFrame, min_days_held: int = MIN_DAYS_HELD) -> DataF
 
     Each sale is compared with the one just before it only, so a dwelling sold n times gives n - 1 pairs.
     """
-    identified = sales.select(*SALE_COLUMNS).where("id_parcelle IS NOT NULL AND date_mutation IS NOT NULL")
+    identified = sales.where("id_parcelle IS NOT NULL AND date_mutation IS NOT NULL").select(
+        *SALE_COLUMNS, *named(flat_surface=f"if({IS_HOUSE}, 0, surface_reelle_bati)")
+    )
     previous = running_max(struct(*SALE_ORDER, "prix_m2")).before_row()
     resales = (
         OrderedScan.of(identified, DWELLING, SALE_ORDER)

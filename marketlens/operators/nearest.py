@@ -90,7 +90,10 @@ def _closeness(a: str, b: str) -> str:
 
 
 def _degree_cells(sites: DataFrame, reach: float) -> DataFrame:
-    """Every one-degree cell that a site reaches, with those sites. Of sites on one spot, one stays."""
+    """Every one-degree cell that a site reaches, with those sites. Of sites on one spot, one stays.
+
+    A list is as long as the sites around its cell are many, whatever the number of points.
+    """
     described = struct(*(name for name in sites.columns if name not in POSITION))
     spots = (
         sites.where(HAS_POSITION)

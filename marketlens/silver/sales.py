@@ -13,7 +13,8 @@ from marketlens.functions.codes import commune_code
 from marketlens.functions.parsing import blank_to_null, iso_date, plain_decimal, small_count
 from marketlens.functions.sql import case, exprs, named, one_of, only_if, struct
 from marketlens.operators.frames import union_all
-from marketlens.operators.joins import salted_join
+from marketlens.operators.joins import lookup_join
+from marketlens.storage.scratch import materialize
 
 # What counts as the sale of a dwelling, and the bounds within which its figures are plausible.
 SALE_NATURE = "Vente"
@@ -112,10 +113,10 @@ def removed_rows(transactions: DataFrame) -> DataFrame:
         exprs(outcome=f"if({IS_SALE}, 'not_a_dwelling', 'not_a_sale')")
     )
     dwellings = transactions.where(IS_DWELLING_SALE)
-    repeated = dwellings.groupBy("id_mutation").count().where("count > 1")
+    repeated = materialize(dwellings.groupBy("id_mutation").count().where("count > 1"))
     bound = _broken_bound("value", "surface", price_per_m2("value", "surface"))
     rejected = (
-        salted_join(dwellings, repeated, ["id_mutation"], "left")
+        lookup_join(dwellings, repeated, ["id_mutation"], "left")
         .withColumns(exprs(value=plain_decimal("valeur_fonciere"), surface=plain_decimal("surface_reelle_bati")))
         # Spark would expand a filter on a plain column into one parse per mention; a generator evaluates it once.
         .selectExpr(*transactions.columns, f"explode(array(if(count > 1, 'several_dwellings', {bound}))) AS outcome")
@@ -140,12 +141,13 @@ def multi_unit_prices(transactions: DataFrame) -> DataFrame:
         .groupBy("id_mutation", "id_parcelle", "type_local", "surface_reelle_bati", "nombre_pieces_principales")
         .agg(*named(valeur_fonciere="max(valeur_fonciere)", code_commune="min(code_commune)"))
     )
+    surface = "try_cast(surface_reelle_bati AS decimal(28, 14))"
     lots = dwellings.groupBy("id_mutation").agg(
         *named(
             code_commune="min(code_commune)",
             nb_dwellings="count(*)",
-            nb_measured=f"count_if(surface_reelle_bati > {MIN_SURFACE_EXCLUDED})",
-            total_surface="double(sum(try_cast(surface_reelle_bati AS decimal(28, 12))))",
+            nb_measured=f"count_if({surface} > {MIN_SURFACE_EXCLUDED})",
+            total_surface=f"double(sum({surface}))",
             valeur_fonciere="max(valeur_fonciere)",
         )
     )

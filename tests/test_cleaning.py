@@ -42,6 +42,13 @@ def test_a_sale_stays_without_its_date_or_place(spark):
     ]
 
 
+def test_several_dwellings_are_priced_together_if_all_are_distinct_and_measured(spark):
+    lots = {"pair": ["60", "40", "40.0"], "repeat": ["50", "50"], "tiny": ["60", "9"], "absurd": ["60", "40", "9" * 30]}
+    rows = [sale(name, surface_reelle_bati=surface) for name, surfaces in lots.items() for surface in surfaces]
+    priced = sales.multi_unit_prices(raw_frame(spark, "mutations", rows))
+    assert sorted_rows(priced) == [("pair", "01053", 2, 100, 200_000, 2_000)]
+
+
 def test_removed_rows_are_quarantined_unchanged(source, lake):
     rows = [sale("kept"), sale("cheap", valeur_fonciere=" 10 "), sale("land", type_local=None), *[sale("twice")] * 2]
     funnel = cleaning.quarantine_removed_rows(source(mutations=rows), lake)
