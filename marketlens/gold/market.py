@@ -15,6 +15,19 @@ from marketlens.operators.medians import lower_medians
 # Affordability is the price of a home of this many square metres, in years of median income.
 TYPICAL_HOME_M2 = 70
 CITY_YEAR = ["code_commune", "year"]
+# What the yearly and monthly tables need to know of a sale.
+SALE_COLUMNS = (
+    "date_mutation",
+    "year",
+    "month",
+    "code_commune",
+    "code_departement",
+    "nom_commune",
+    "surface_reelle_bati",
+    "prix_m2",
+    "longitude",
+    "latitude",
+)
 
 
 def latest_figures(population: DataFrame, income: DataFrame, region_labels: DataFrame) -> DataFrame:
@@ -104,9 +117,13 @@ def district_metrics(sales: DataFrame, figures: DataFrame) -> DataFrame:
     return market.withColumns(identity).selectExpr(*DISTRICT_METRICS.columns)
 
 
+def median_prices(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Median price and number of sales per city and period."""
+    return lower_medians(city_sales(dated(sales)), keys, {"prix_m2_median": "prix_m2"}, "nb_transactions")
+
+
 def price_trend(sales: DataFrame) -> DataFrame:
-    """Median price and number of sales per city and month."""
-    return lower_medians(city_sales(dated(sales)), PRICE_TREND.key, {"prix_m2_median": "prix_m2"}, "nb_transactions")
+    return median_prices(sales, PRICE_TREND.key)
 
 
 def price_by_type(sales: DataFrame) -> DataFrame:

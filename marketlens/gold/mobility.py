@@ -14,6 +14,8 @@ MAX_STATION_KM = 150.0
 CLASS_BY_SEGMENT = {"A": "Hub majeur", "B": "Bien desservie"}
 SERVED, UNSERVED = "Desservie", "Non desservie"
 
+SALE_COLUMNS = ("code_commune", "longitude", "latitude")
+
 
 def city_stations(stations: DataFrame) -> DataFrame:
     """All stations, those of a municipal district assigned to its city."""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.sql import exprs
+from marketlens.functions.sql import call, case, exprs, identifier
 
 MAX_HEAVY_KEYS = 10_000
 ROWS_PER_SLICE = 100_000
@@ -34,7 +34,9 @@ def salted_join(
     def sliced(side: DataFrame, slices: str) -> DataFrame:
         return side.join(heavy, keys, "left").withColumns(exprs(_slice=slices)).drop("_slices")
 
-    left = sliced(rows, f"if({has_key}, spark_partition_id() % coalesce(_slices, 1), spark_partition_id())")
+    # The partition number separates exact copies. Unlike a random salt, this is the same when a task is retried.
+    salt = call("hash", ["spark_partition_id()", *map(identifier, rows.columns)])
+    left = sliced(rows, case({"_slices IS NOT NULL": f"pmod({salt}, _slices)", has_key: "0"}, otherwise=salt))
     right = sliced(answers, "explode(sequence(0, coalesce(_slices, 1) - 1))")
     return left.join(right, [*keys, "_slice"], how).drop("_slice")
 

@@ -27,6 +27,7 @@ class Tables:
         self.raw = raw
         self.lake = lake
         self._opened: dict[Table, DataFrame] = {}
+        self._cleanings: list[DataFrame] = []
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> Self:
@@ -43,10 +44,24 @@ class Tables:
         return _RECIPES[table](self)
 
     def sales(self, columns: Sequence[str]) -> DataFrame:
-        """Some columns of the sales. Unless all are at hand already, only these are parsed and shuffled."""
-        if catalog.SALES in self._opened or self.lake.holds(catalog.SALES):
-            return self[catalog.SALES].select(*columns)
-        return sales.clean_sales(self.raw.transactions(), columns)
+        """Some columns of the sales, from the stored table or from an earlier cleaning that has them.
+
+        Otherwise only these are parsed and shuffled, so ask for the widest set first.
+        """
+        if self.lake.holds(catalog.SALES):
+            return self[catalog.SALES].selectExpr(*columns)
+        for cleaned in self._cleanings:
+            if set(columns) <= set(cleaned.columns):
+                return cleaned.selectExpr(*columns)
+        cleaned = sales.clean_sales(self.raw.transactions(), columns)
+        self._cleanings.append(cleaned)
+        return cleaned
+
+    def yearly_prices(self) -> DataFrame:
+        """Median price and sales per city and year: a part of the market table that is much cheaper to derive."""
+        if self.lake.holds(catalog.CITY_METRICS):
+            return self[catalog.CITY_METRICS].select(*market.CITY_YEAR, "prix_m2_median", "nb_transactions")
+        return market.median_prices(self.sales([*market.CITY_YEAR, "prix_m2"]), market.CITY_YEAR)
 
     def latest_figures(self) -> DataFrame:
         return market.latest_figures(self[catalog.POPULATION], self[catalog.INCOME], self.raw.region_labels())
@@ -85,14 +100,14 @@ _RECIPES: dict[Table, Callable[[Tables], DataFrame]] = {
     catalog.INCOME: lambda t: cubes.income(t.raw.documents(INCOME_CUBE.slim)),
     catalog.FACILITIES: lambda t: cubes.facilities(t.raw.documents(FACILITY_CUBE.slim)),
     catalog.STATIONS: lambda t: stations.clean_stations(t.raw.stations(), t.raw.station_traffic()),
-    catalog.CITY_METRICS: lambda t: market.city_metrics(t[catalog.SALES], t.latest_figures()),
-    catalog.DISTRICT_METRICS: lambda t: market.district_metrics(t[catalog.SALES], t.latest_figures()),
+    catalog.CITY_METRICS: lambda t: market.city_metrics(t.sales(market.SALE_COLUMNS), t.latest_figures()),
+    catalog.DISTRICT_METRICS: lambda t: market.district_metrics(t.sales(market.SALE_COLUMNS), t.latest_figures()),
     catalog.PRICE_TREND: lambda t: market.price_trend(t.sales(["code_commune", "year", "month", "prix_m2"])),
     catalog.PRICE_BY_TYPE: lambda t: market.price_by_type(
         t.sales(["code_commune", "type_local", "prix_m2", "surface_reelle_bati"])
     ),
     catalog.AGE_PROFILE: lambda t: demographics.age_profile(t[catalog.AGE_SEX]),
     catalog.CITY_STATIONS: lambda t: mobility.city_stations(t[catalog.STATIONS]),
-    catalog.TRANSPORT: lambda t: mobility.commune_transport(t[catalog.STATIONS], t[catalog.SALES]),
+    catalog.TRANSPORT: lambda t: mobility.commune_transport(t[catalog.STATIONS], t.sales(mobility.SALE_COLUMNS)),
     catalog.SERVICES: lambda t: services.commune_services(t[catalog.FACILITIES]),
 }

@@ -79,12 +79,12 @@ def monthly_price_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's yearly prices, continued for three years along their linear trend."""
-    return trends.forecast(Tables.at(spark, folder)[catalog.CITY_METRICS])
+    return trends.forecast(Tables.at(spark, folder).yearly_prices())
 
 
 def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """The linear projection tested on each city's latest year, against repeating the previous price."""
-    return trends.backtest(Tables.at(spark, folder)[catalog.CITY_METRICS])
+    return trends.backtest(Tables.at(spark, folder).yearly_prices())
 
 
 def resale_price_growth(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,17 +73,17 @@ def _per_transaction(transactions: DataFrame, columns: Sequence[str], pick: str,
 
     This is an aggregation rather than a window count, so a transaction with millions of rows
     shrinks to one row per task before the shuffle. The columns travel as one struct, so every use
-    of the result within a plan shares that shuffle.
+    of the result within a plan shares that shuffle. They are null for an implausible dwelling.
     """
     is_plausible = f"{_broken_bound('valeur_fonciere', 'surface_reelle_bati', 'prix_m2')} IS NULL"
-    dwelling = struct(*(name for name in columns if name != "id_mutation"), is_plausible=is_plausible)
+    dwelling = only_if(is_plausible, struct(*(name for name in columns if name != "id_mutation")))
     unpacked = (name if name == "id_mutation" else f"dwelling.{name}" for name in columns)
     return (
         dwelling_rows(transactions)
         .withColumns(exprs(dwelling=dwelling))
         .groupBy("id_mutation")
         .agg(*named(nb_dwellings="count(*)", dwelling=pick, **totals))
-        .selectExpr(*unpacked, *totals, "nb_dwellings = 1 AND dwelling.is_plausible AS is_clean")
+        .selectExpr(*unpacked, *totals, "nb_dwellings = 1 AND dwelling IS NOT NULL AS is_clean")
     )
 
 
