@@ -30,6 +30,8 @@ def local_settings(cores: int) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(cores),
         # Listing folders on its own disk is quicker than starting a job to do it.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+        # Opening a local file is cheap, so files are shared among tasks by their size rather than their number.
+        "spark.sql.files.openCostInBytes": "128k",
         # Batch jobs want throughput rather than short pauses.
         "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
     }
