@@ -38,14 +38,14 @@ def _report(outcome: dict) -> None:
 
 @COMMANDS.add(
     "land",
-    argument("datasets", nargs="*", choices=landing.DATASETS, help="default: all"),
+    argument("datasets", nargs="*", choices=landing.DATASETS, help="default: all that the source has"),
     YEAR,
     DEPARTMENTS,
     argument("--overwrite", action="store_true", help="also replace the folders that are already landed"),
 )
 def land(args: Namespace, raw: RawSource, lake: Lake) -> None:
     """Land raw deliveries in the lake as CSV or JSON, with manifests."""
-    for dataset in args.datasets or landing.DATASETS:
+    for dataset in args.datasets or landing.offered_datasets(raw):
         _report(asdict(landing.land(dataset, raw, lake, _scope(args), args.overwrite)))
 
 
@@ -124,10 +124,16 @@ def sync_status(args: Namespace, raw: RawSource, lake: Lake) -> None:
     _report({"statuses": history.sync_statuses(raw.quality_reports(), lake.audit)})
 
 
-@COMMANDS.add("refresh", argument("job", choices=list(refresh.REFRESHES)), YEAR, DEPARTMENTS)
+@COMMANDS.add(
+    "refresh",
+    argument("job", choices=list(refresh.REFRESHES)),
+    YEAR,
+    DEPARTMENTS,
+    argument("--start-over", action="store_true", help="don't resume, for instance because the inputs have changed"),
+)
 def run_refresh(args: Namespace, raw: RawSource, lake: Lake) -> int:
     """Clean, publish and gate one domain, resuming an unfinished run. Exits with 1 on a critical failure."""
-    statuses = refresh.refresh(refresh.REFRESHES[args.job], raw, lake, _scope(args))
+    statuses = refresh.refresh(refresh.REFRESHES[args.job], raw, lake, _scope(args), args.start_over)
     for status in statuses:
         _report(asdict(status))
     return int(any(status.critical_failures for status in statuses))

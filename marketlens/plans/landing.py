@@ -12,7 +12,19 @@ from marketlens.storage.lake import Lake
 from marketlens.storage.scratch import materialize
 
 CUBE_BY_DATASET = {cube.dataset: cube for cube in CUBES}
-DATASETS = (SALES_DATASET, *CUBE_BY_DATASET, *NATIONAL_LISTS)
+# The raw table that each dataset is landed from.
+DATASETS = {
+    SALES_DATASET: "mutations",
+    **{cube.dataset: cube.table for cube in CUBES},
+    **{name: name for name in NATIONAL_LISTS},
+}
+
+
+def offered_datasets(raw: RawSource) -> list[str]:
+    offered = [dataset for dataset, table in DATASETS.items() if raw.has_table(table)]
+    if not offered:
+        raise FileNotFoundError(f"{raw.folder} holds no raw table")
+    return offered
 
 
 def land(dataset: str, raw: RawSource, lake: Lake, scope: Scope = EVERYTHING, overwrite: bool = False) -> LandingReport:

@@ -64,12 +64,16 @@ class TableStatus:
     gate_passed: bool | None = None
 
 
-def refresh(job: Refresh, raw: RawSource, lake: Lake, scope: Scope = EVERYTHING) -> list[TableStatus]:
-    """Run a refresh, or resume the last one of this scope if it didn't reach its end.
+def refresh(
+    job: Refresh, raw: RawSource, lake: Lake, scope: Scope = EVERYTHING, start_over: bool = False
+) -> list[TableStatus]:
+    """Run a refresh, or resume the last one of this scope if it didn't reach its end, unless told to `start_over`.
 
     The tables of one layer are written side by side. A failed gate is reported, not raised.
     """
     runs = lake.progress(f"{job.name}/{scope.label}")
+    if start_over:
+        runs.finish(str(runs.nb_finished() + 1), "abandoned")
     run_no = str(runs.nb_finished() + 1)
     stages, stored = Progress(lake.spark, f"{runs.folder}/{run_no}"), Tables(raw, lake)
 

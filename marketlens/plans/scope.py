@@ -1,5 +1,6 @@
 """The part of the data that a run is limited to."""
 
+import hashlib
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -37,7 +38,9 @@ class Scope:
 
     @property
     def label(self) -> str:
-        return f"{self.year or 'all'}-{'+'.join(sorted(self.departments)) or 'all'}"
+        """A folder name for the scope. A list of departments could be too long for one, so it is hashed."""
+        digest = hashlib.sha256(" ".join(sorted(self.departments)).encode()).hexdigest()[:16]
+        return f"{self.year or 'all'}-{digest if self.departments else 'all'}"
 
 
 EVERYTHING = Scope()

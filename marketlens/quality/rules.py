@@ -40,6 +40,14 @@ class Rule:
     allowed: Sequence[Constant] = ()
     pattern: str = ""
     ignore_nulls: bool = False
+    description: str = ""
+
+    def __post_init__(self) -> None:
+        if self.severity not in (CRITICAL, WARNING):
+            raise ValueError(f"rule {self.name}: the severity is '{CRITICAL}' or '{WARNING}', got {self.severity!r}")
+        needed = "columns" if self.type in ("completeness", "uniqueness") else "column"
+        if self.type in _FINDINGS and not getattr(self, needed):
+            raise ValueError(f"rule {self.name}: a {self.type} rule needs its {needed}")
 
     @classmethod
     def declared(cls, entry: Mapping[str, Any]) -> Self:

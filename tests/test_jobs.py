@@ -62,6 +62,16 @@ def test_a_stopped_refresh_resumes_without_redoing_finished_stages(source, lake,
     assert finished.items() <= files_under(lake.root).items()
 
 
+def test_starting_over_drops_what_a_stopped_refresh_had_done(source, lake, monkeypatch):
+    stale, fresh = (source(facility_docs=[document(1, facility("01053", "D265", doctors))]) for doctors in (1, 5))
+    mainland = Scope(departments=tuple(f"{number:02}" for number in range(1, 96)))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(refresh, "publish", fail)
+        refresh.refresh(refresh.AMENITIES, stale, lake, mainland)
+    refresh.refresh(refresh.AMENITIES, fresh, lake, mainland, start_over=True)
+    assert lake.read(catalog.SERVICES).first().nb_medecin == 5
+
+
 def test_the_next_refresh_takes_in_new_deliveries_and_adds_a_report(source, lake):
     for doctors in (1, 5):
         raw = source(facility_docs=[document(1, facility("01053", "D265", doctors))])

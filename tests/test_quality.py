@@ -41,6 +41,15 @@ def test_rule(spark, declaration, violations, passed):
     assert (result.violations, result.passed, result.total_rows) == (violations, passed, 4)
 
 
+@pytest.mark.parametrize(
+    "mistake",
+    [{"type": "volume", "severity": "Critical"}, {"type": "completeness", "column": "code"}, {"type": "range"}],
+)
+def test_a_misdeclared_rule_is_refused(mistake):
+    with pytest.raises(ValueError, match="rule typo"):
+        Rule.declared({"name": "typo", **mistake})
+
+
 def test_completeness_blames_the_first_of_the_worst_columns(spark):
     rule = Rule("filled", "completeness", columns=["net price", "day", "code"])
     assert evaluate(frame(spark, DDL, ROWS), [rule]).first().detail == "2 rows without day"
