@@ -43,6 +43,7 @@ def merge_deliveries(transactions: DataFrame, figures: DataFrame, lake: Lake, si
     nb_rows, latest = delivered.selectExpr("count(*)", "unix_micros(max(ingested_at))").first()
     merge_id = f"{int(since.timestamp())}-{latest or 0}-{nb_rows}"
     table, changes = market_table(lake), Table(f"market_changes/{merge_id}", CHANGES, MARKET.key)
+    table.recover()
 
     def save_changes() -> int:
         judged = materialize(city_sales(dated(delivered_transactions(transactions))))

@@ -53,29 +53,34 @@ class MergedTable:
     def merge(self, merge_id: str, changes: Callable[[], DataFrame]) -> None:
         """Upsert the rows of `changes`, one per key; a true `deleted` column deletes the key.
 
-        A key must stay in its partition. An id that was already applied is skipped. An interrupted
-        merge must be repeated under its id before any other: the new partitions are staged in full
-        before the first is replaced, so the repeat finishes from that copy whatever was left behind.
+        A key must stay in its partition. An id that was already applied is skipped. After an
+        interruption, repeat the merge under its id or `recover` before reading or merging again.
         """
         if self._applied.is_finished(merge_id):
             return
-        own_folders = []
-
-        def stage() -> str:
-            folder = OwnFolder(self.spark, self._staged.folder, merge_id)
-            own_folders.append(folder)
-            self._new_partitions(materialize(self._stamped(changes(), merge_id))).write.parquet(f"{folder.path}/rows")
-            return folder.name
-
         if self.is_new():
-            partitions = self._stamped(changes(), merge_id)
+            self._replace(merge_id, self._stamped(changes(), merge_id))
+        elif self._staged.is_finished(merge_id):
+            self._apply_staged(merge_id)
         else:
-            staged = self._staged.once(merge_id, stage)
-            partitions = self.spark.read.schema(self._ddl).parquet(f"{self._staged.folder}/{staged}/rows")
+            copy = OwnFolder(self.spark, self._staged.folder, merge_id)
+            self._new_partitions(materialize(self._stamped(changes(), merge_id))).write.parquet(f"{copy.path}/rows")
+            self._staged.finish(merge_id, copy.name)
+            self._apply_staged(merge_id)
+            copy.remove()
+
+    def recover(self) -> None:
+        """Finish an interrupted merge. Its partitions were staged in full before the first was replaced."""
+        for merge_id in self._staged.finished_steps() - self._applied.finished_steps():
+            self._apply_staged(merge_id)
+
+    def _apply_staged(self, merge_id: str) -> None:
+        copy = f"{self._staged.folder}/{self._staged.outcome(merge_id)}/rows"
+        self._replace(merge_id, self.spark.read.schema(self._ddl).parquet(copy))
+
+    def _replace(self, merge_id: str, partitions: DataFrame) -> None:
         partition_writer(self.table.arranged(partitions), self.table.partition_by).parquet(self.path)
         self._applied.finish(merge_id)
-        for folder in own_folders:
-            folder.remove()
 
     @property
     def _ddl(self) -> str:

@@ -21,13 +21,19 @@ class Progress:
     def nb_finished(self) -> int:
         return files.count_matches(self.spark, self._marker("*"))
 
+    def finished_steps(self) -> set[str]:
+        return {path.rpartition("/")[2].removesuffix(".json") for path in files.matches(self.spark, self._marker("*"))}
+
+    def outcome(self, step: str):
+        return files.read_json(self.spark, self._marker(step))
+
     def finish(self, step: str, outcome: object = None) -> None:
         files.write_json(self.spark, self._marker(step), outcome)
 
     def once[T](self, step: str, work: Callable[[], T]) -> T:
         """Do a step unless it is finished. A step that was interrupted is done again from its start."""
         if self.is_finished(step):
-            return files.read_json(self.spark, self._marker(step))
+            return self.outcome(step)
         outcome = work()
         self.finish(step, outcome)
         return outcome

@@ -116,3 +116,8 @@ def test_an_interrupted_market_merge_ends_like_a_full_rebuild(source, lake, monk
             ("01053", 2024, "update", 1500),
         ]
     assert_same_rows(market_merge.market_table(lake).read(), city_metrics(tables[catalog.SALES], figures))
+
+    later = Tables(source(mutations=[*rows, sale("first of its year", ingested_at=at("2025-03-01"))]), lake)
+    changes = market_merge.merge_deliveries(later.raw.transactions(), figures, lake, since)
+    assert sorted_rows(changes.select("year", "change")) == [(2022, "delete")]
+    assert_same_rows(market_merge.market_table(lake).read(), city_metrics(later[catalog.SALES], figures))

@@ -85,7 +85,8 @@ def test_a_merge_applies_once_and_rewrites_only_its_partitions(spark, merged):
     assert files_under(f"{merged.path}/part=y") == untouched
 
 
-def test_a_merge_that_lost_a_partition_halfway_is_finished_from_its_staged_copy(spark, merged, monkeypatch):
+@pytest.mark.parametrize("resume", [lambda table: table.merge("second", pytest.fail), MergedTable.recover])
+def test_a_merge_that_lost_a_partition_halfway_is_finished_from_its_staged_copy(spark, merged, monkeypatch, resume):
     def crash(*_):
         for path in Path(merged.path, "part=x").iterdir():
             path.unlink()
@@ -94,7 +95,7 @@ def test_a_merge_that_lost_a_partition_halfway_is_finished_from_its_staged_copy(
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr("marketlens.storage.merged.partition_writer", crash)
         merged.merge("second", lambda: second_changes(spark))
-    merged.merge("second", lambda: second_changes(spark))
+    resume(merged)
     assert sorted_rows(merged.read()) == AFTER_SECOND
 
 
