@@ -84,6 +84,7 @@ def object_totals(request_outcomes: DataFrame) -> DataFrame:
 
 
 def missing_objects(objects: DataFrame) -> DataFrame:
+    """The objects that were asked for but never landed."""
     return objects.where("nb_landed = 0").select(*MISSING_OBJECTS.columns)
 
 

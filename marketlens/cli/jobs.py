@@ -101,7 +101,7 @@ def publish(args: Namespace, raw: RawSource, lake: Lake) -> None:
         _report({"table": name, "written": publishing.publish(catalog.BY_NAME[name], tables, lake)})
 
 
-@COMMANDS.add("load", SERVED_TABLES, argument("--target", required=True, help="folder or JDBC URL"))
+@COMMANDS.add("load", SERVED_TABLES, argument("--target", required=True, help="another folder, or a JDBC URL"))
 def load(args: Namespace, raw: RawSource, lake: Lake) -> None:
     """Copy serving tables under a database's narrow types, quarantining the rows that don't fit."""
     tables, target = Tables(raw, lake), lake.store_at(args.target)

@@ -16,6 +16,7 @@ def price_per_m2(price: str) -> str:
 
 
 def either(condition: str, words: str, other_words: str) -> str:
+    """One of two fixed wordings."""
     return f"if({condition}, {literal(words)}, {literal(other_words)})"
 
 

@@ -22,6 +22,7 @@ def plain_decimal(text: str) -> str:
 
 
 def small_count(text: str) -> str:
+    """One to nine digits, so that it always fits an int."""
     return _parsed(text, SMALL_COUNT, "int")
 
 
@@ -41,6 +42,7 @@ def is_finite(number: str) -> str:
 
 
 def finite(number: str) -> str:
+    """Null instead of an infinity or NaN."""
     return only_if(is_finite(number), number)
 
 

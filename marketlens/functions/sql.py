@@ -46,6 +46,7 @@ def struct(*columns: str, **fields: str) -> str:
 
 
 def one_of(expression: str, values: Iterable[Constant]) -> str:
+    """Whether the expression is among some constants; false if there are none."""
     listed = ", ".join(map(literal, values))
     return f"{expression} IN ({listed})" if listed else "false"
 

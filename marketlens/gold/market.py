@@ -123,6 +123,7 @@ def median_prices(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def price_trend(sales: DataFrame) -> DataFrame:
+    """The monthly series of each city. A month without sales has no row."""
     return median_prices(sales, PRICE_TREND.key)
 
 

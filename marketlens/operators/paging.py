@@ -15,6 +15,8 @@ TOP_K_DEPTH = 100_000
 
 @dataclass(frozen=True)
 class Page:
+    """A page of a list, numbered from 1."""
+
     number: int = 1
     size: int = 50
 

@@ -20,6 +20,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class BackfillReport:
+    """The source years of a run by what became of them."""
+
     done: list[int]
     skipped: list[int]
     failed: list[int]

@@ -27,6 +27,8 @@ REMOVED_ROWS = Table("removed_transaction_rows", f"{RAW_TABLES['mutations']}, ou
 
 @dataclass(frozen=True)
 class RowCounts:
+    """How many raw rows or documents a job read, and how many rows it wrote."""
+
     table: str
     read: int
     written: int
@@ -104,6 +106,8 @@ def _clean_cube(
 
 
 def clean_population(raw: RawSource, lake: Lake, scope: Scope = EVERYTHING) -> RowCounts:
+    """Write the census totals of the vintage and departments in scope."""
+
     def flatten(documents: DataFrame) -> DataFrame:
         return cubes.population(documents, raw.communes())
 
@@ -111,14 +115,17 @@ def clean_population(raw: RawSource, lake: Lake, scope: Scope = EVERYTHING) -> R
 
 
 def clean_age_sex(raw: RawSource, lake: Lake, scope: Scope = EVERYTHING) -> RowCounts:
+    """Write the inhabitants by sex and age of the vintage and departments in scope."""
     return _clean_cube(catalog.AGE_SEX, CENSUS_CUBE, cubes.age_sex, raw, lake, scope)
 
 
 def clean_income(raw: RawSource, lake: Lake, scope: Scope = EVERYTHING) -> RowCounts:
+    """Write the median incomes of the vintage and departments in scope."""
     return _clean_cube(catalog.INCOME, INCOME_CUBE, cubes.income, raw, lake, scope)
 
 
 def clean_facilities(raw: RawSource, lake: Lake, scope: Scope = EVERYTHING) -> RowCounts:
+    """Write the facility counts of the vintage and departments in scope."""
     return _clean_cube(catalog.FACILITIES, FACILITY_CUBE, cubes.facilities, raw, lake, scope)
 
 

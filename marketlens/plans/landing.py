@@ -21,6 +21,7 @@ DATASETS = {
 
 
 def offered_datasets(raw: RawSource) -> list[str]:
+    """The datasets whose raw table the source has."""
     offered = [dataset for dataset, table in DATASETS.items() if raw.has_table(table)]
     if not offered:
         raise FileNotFoundError(f"{raw.folder} holds no raw table")

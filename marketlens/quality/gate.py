@@ -21,6 +21,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Check:
+    """The result of one rule."""
+
     name: str
     type: str
     severity: str

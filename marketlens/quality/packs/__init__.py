@@ -24,6 +24,8 @@ PARSERS = {".toml": tomllib.loads, ".json": json.loads} | dict.fromkeys(
 
 @dataclass(frozen=True)
 class RulePack:
+    """Rules, the name their reports are filed under, and where the table to check lies."""
+
     dataset: str
     rules: tuple[Rule, ...]
     table: str

@@ -45,14 +45,17 @@ def _weighted_by_sales(rows: DataFrame, keys: Sequence[str], figures: Sequence[s
 
 
 def by_year(metrics: DataFrame) -> DataFrame:
+    """Prices and sales per year, over all cities that had sales in it."""
     return _weighted_by_sales(metrics, ["year"], MARKET_FIGURES)
 
 
 def by_month(trend: DataFrame) -> DataFrame:
+    """Price and sales per month, over all cities that had sales in it."""
     return _weighted_by_sales(trend, ["year", "month"], ["prix_m2_median"])
 
 
 def by_type(prices: DataFrame) -> DataFrame:
+    """Price, surface and sales of houses and of flats, shaped like a city's."""
     types = _weighted_by_sales(prices, ["type_local"], ["prix_m2_median", "surface_median"])
     return types.select(*named(code_commune=literal(COUNTRY_CODE)), "*")
 

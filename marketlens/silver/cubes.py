@@ -110,6 +110,7 @@ def delivered_facilities(documents: DataFrame) -> DataFrame:
 
 
 def facilities(documents: DataFrame) -> DataFrame:
+    """Facility counts per commune, vintage and leaf type. Totals are left out."""
     return delivered_facilities(documents).drop("doc_id", "ingested_at")
 
 

@@ -14,6 +14,8 @@ from marketlens.streaming.sales import maintain_price_trend, maintain_sales
 
 @dataclass(frozen=True)
 class Stream:
+    """A raw table read from arriving files, and the job that consumes it."""
+
     table: str
     maintain: Callable[[DataFrame, Lake], DataFrame]
 
