@@ -31,11 +31,13 @@ def rounded_ratio(numerator: str, denominator: str, digits: int = 0) -> str:
     """The quotient of two integers or decimals, rounded half away from zero, as a double.
 
     Integer division does the rounding, so there is no intermediate quotient to be rounded twice.
-    A zero denominator gives null.
+    A quotient too large for that has no such digits as a double anyway. A zero denominator gives null.
     """
     top, bottom, scale = f"({numerator})", f"({denominator})", 10**digits
     half_step = f"if({top} < 0, -1, 1) * abs({bottom})"
-    return f"((({top} * {2 * scale}BD + {half_step}) div {only_if(f'{bottom} != 0', f'2 * {bottom}')}) / {scale})"
+    exact = f"(({top} * {2 * scale}BD + {half_step}) div (2 * {bottom})) / {scale}"
+    plain = f"try_divide(double{top}, double{bottom})"
+    return f"if(abs({plain}) < {literal(9e18 / scale)}, {exact}, {plain})"
 
 
 def gap_pct(price: str, baseline: str) -> str:

@@ -70,28 +70,35 @@ def with_affordability(rows: DataFrame) -> DataFrame:
     return ratios.withColumns(exprs(affordability_class=AFFORDABILITY.classify("affordability_years")))
 
 
-def _mean_coordinate(name: str) -> str:
-    return rounded_ratio(f"sum(try_cast({name} AS decimal(28, 12)))", f"count({name})", 6)
-
-
 def _yearly_totals(sales: DataFrame) -> DataFrame:
-    return sales.groupBy(*CITY_YEAR).agg(
+    """Grouped by the two texts first: to find the least of a text, Spark would have to sort all sales."""
+    axes = ("longitude", "latitude")
+    spellings = sales.groupBy(*CITY_YEAR, "nom_commune", "code_departement").agg(
         *named(
-            name_on_deeds="min(nom_commune)",
-            code_departement="min(code_departement)",
-            prix_m2_mean=rounded_ratio(f"sum({hundredths('prix_m2')})", "count(*) * 100", 2),
-            longitude=_mean_coordinate("longitude"),
-            latitude=_mean_coordinate("latitude"),
+            nb_sales="count(*)",
+            cents=f"sum({hundredths('prix_m2')})",
+            **{axis: f"sum(try_cast({axis} AS decimal(28, 12)))" for axis in axes},
+            **{f"nb_{axis}": f"count({axis})" for axis in axes},
             period_start="min(date_mutation)",
             period_end="max(date_mutation)",
         )
     )
+    return spellings.groupBy(*CITY_YEAR).agg(
+        *named(
+            name_on_deeds="min(nom_commune)",
+            code_departement="min(code_departement)",
+            prix_m2_mean=rounded_ratio("sum(cents)", "sum(nb_sales) * 100", 2),
+            **{axis: rounded_ratio(f"sum({axis})", f"sum(nb_{axis})", 6) for axis in axes},
+            period_start="min(period_start)",
+            period_end="max(period_end)",
+        )
+    )
 
 
 def _price_and_surface_medians(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
-    measures = {"prix_m2_median": "prix_m2", "surface_median": "surface_reelle_bati"}
-    medians = lower_medians(sales, keys, measures, "nb_transactions")
-    return medians.withColumns(exprs(surface_median="round(surface_median, 2)"))
+    """Rounding keeps the order, so surfaces can be rounded first, which bounds their number of distinct values."""
+    surface = "if(surface_reelle_bati % 1 = 0, surface_reelle_bati, round(surface_reelle_bati, 2))"
+    return lower_medians(sales, keys, {"prix_m2_median": "prix_m2", "surface_median": surface}, "nb_transactions")
 
 
 def _yearly_market(sales: DataFrame, figures: DataFrame) -> DataFrame:

@@ -21,3 +21,8 @@ def literal_rows(spark: SparkSession, records: Sequence[Mapping[str, object]], s
     """A handful of records as a DataFrame that needs no Python worker to be read."""
     parsed = F.from_json(F.lit(json.dumps(list(records))), f"array<struct<{schema}>>")
     return spark.range(0, 1, numPartitions=1).select(F.inline(parsed))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's optimizer expects of the rows, from the files they derive from. Runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -4,27 +4,56 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from marketlens.functions.sql import call, named, only_if
+from marketlens.functions.sql import call, exprs, named, only_if, struct
+from marketlens.operators.frames import estimated_bytes
+from marketlens.operators.joins import join_in_place
 
+# Up to this size of the whole input, a key's counts may be sorted in one task, which saves three shuffles.
+MAX_BYTES_SORTED_WHOLE = 256 * 2**20
+# Rises with the value, by one for every 0.8 percent.
+BUCKET = "floor(signum(value) * log1p(abs(value)) * 128)"
 
-def lower_medians(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, str], count: str) -> DataFrame:
+
+def lower_medians(
+    rows: DataFrame, keys: Sequence[str], measures: Mapping[str, str], count: str, mean: str | None = None
+) -> DataFrame:
     """Per key, the row count and each measure's value at ascending position ceil(n / 2).
 
-    Rows are first reduced to one count per distinct value, in a shuffle on key *and* value that
-    spreads a huge group over the cluster. Only those counts meet in one sort, which can spill, and
-    their number depends on the value range, not on the rows: a price in cents between the cleaning
-    bounds has fewer than two million values. Measures must share a type and hold no null.
+    Rows are first reduced to one count per distinct value, in a shuffle on key *and* value that spreads
+    a huge group over the cluster. Totals per narrow bucket of values then show which bucket holds the
+    median, and only that one is sorted. Measures must be doubles and hold no null. `mean` names a
+    column for the mean of the first.
     """
     values = rows.selectExpr(*keys, f"posexplode({call('array', measures.values())}) AS (measure, value)")
-    histogram = values.groupBy(*keys, "measure", "value").agg(*named(times="count(*)"))
+    histogram = values.groupBy(*keys, "measure", "value").agg(*named(times="count(*)", amount="count(*) * value"))
+    if estimated_bytes(rows) <= MAX_BYTES_SORTED_WHOLE:
+        middles = _middles(histogram, keys, "value")
+    else:
+        middles = _middles_by_bucket(histogram, keys)
+    figures = {name: f"min({only_if(f'measure = {i}', 'value')})" for i, name in enumerate(measures)}
+    figures |= {count: "max(n)", **({mean: "max(total / n)"} if mean else {})}
+    return middles.groupBy(*keys).agg(*named(**figures))
+
 
+def _middles(counts: DataFrame, keys: Sequence[str], step: str) -> DataFrame:
+    """The `step` that holds each median, with the key's `n` and `total`, and how many of its rows lie `above` it."""
     # The measures of a key lie end to end, so measure i takes up positions i * n + 1 to (i + 1) * n.
-    frame = f"PARTITION BY {', '.join(keys)} ORDER BY measure, value ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    positioned = histogram.selectExpr(
+    frame = f"PARTITION BY {', '.join(keys)} ORDER BY measure, {step} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    positioned = counts.selectExpr(
         "*",
         f"sum(times) OVER ({frame} CURRENT ROW) AS reached",
         f"sum(if(measure = 0, times, 0)) OVER ({frame} UNBOUNDED FOLLOWING) AS n",
+        f"sum(if(measure = 0, amount, 0)) OVER ({frame} UNBOUNDED FOLLOWING) AS total",
     )
-    middles = positioned.where("reached - (measure * n + (n + 1) div 2) BETWEEN 0 AND times - 1")
-    medians = {name: f"min({only_if(f'measure = {i}', 'value')})" for i, name in enumerate(measures)}
-    return middles.groupBy(*keys).agg(*named(**medians, **{count: "max(n)"}))
+    above = exprs(above="reached - (measure * n + (n + 1) div 2)")
+    return positioned.withColumns(above).where("above BETWEEN 0 AND times - 1")
+
+
+def _middles_by_bucket(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # As a struct, a bucket also matches on null keys.
+    bucketed = histogram.withColumns(exprs(place=struct(*keys, "measure", bucket=BUCKET)))
+    totals = bucketed.groupBy("place").agg(*named(times="sum(times)", amount="sum(amount)")).select("*", "place.*")
+    chosen = _middles(totals, keys, "bucket").select("place", "n", "total", "above")
+    greater = "sum(times) OVER (PARTITION BY place ORDER BY value DESC ROWS UNBOUNDED PRECEDING) - times"
+    inside = join_in_place(bucketed, chosen, ["place"], "inner").withColumns(exprs(greater=greater))
+    return inside.where("above - greater BETWEEN 0 AND times - 1")

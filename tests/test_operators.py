@@ -3,7 +3,7 @@
 from collections import defaultdict
 from itertools import accumulate
 from random import Random
-from statistics import median_low
+from statistics import fmean, median_low
 
 import pyarrow as pa
 import pytest
@@ -33,16 +33,18 @@ def grouped(rows) -> dict:
     return groups
 
 
-def test_lower_medians(spark):
+@pytest.mark.parametrize("max_bytes_sorted_whole", [0, 2**62])
+def test_lower_medians(spark, monkeypatch, max_bytes_sorted_whole):
+    monkeypatch.setattr("marketlens.operators.medians.MAX_BYTES_SORTED_WHOLE", max_bytes_sorted_whole)
     dice = Random(1)
     keys = ["hot"] * 400 + [None] * 6 + [f"k{size}" for size in range(1, 9) for _ in range(size)]
-    rows = [(key, float(dice.randrange(30)), dice.random()) for key in keys]
-    medians = lower_medians(frame(spark, "k string, a double, b double", rows), ["k"], {"a": "a", "b": "b"}, "n")
+    rows = [(key, float(dice.randrange(1000, 1030)), dice.uniform(-0.1, 0.1)) for key in keys]
+    values = frame(spark, "k string, a double, b double", rows)
     expected = {
-        (key, median_low(a for a, _ in values), median_low(b for _, b in values), len(values))
-        for key, values in grouped(rows).items()
+        (key, median_low(a for a, _ in pairs), median_low(b for _, b in pairs), len(pairs), fmean(a for a, _ in pairs))
+        for key, pairs in grouped(rows).items()
     }
-    assert set(sorted_rows(medians)) == expected
+    assert set(sorted_rows(lower_medians(values, ["k"], {"a": "a", "b": "b"}, "n", mean="mean"))) == expected
 
 
 def test_running_aggregates_cross_the_blocks_of_a_huge_group(spark):
