@@ -13,11 +13,11 @@ from marketlens.storage import files
 from marketlens.storage.scratch import materialize
 
 FEATURES = ("log_price", "revenu_median", "pct_moins25", "pct_65plus", "log_population")
-MAX_ITERATIONS = 100
 # An unlucky start can leave a segment empty; it is then tried again.
-MAX_STARTS = 3
-# Fitting stops once no centre moves by more than this many standard deviations.
+MAX_STARTS = 10
+# Fitting stops only once no centre moves by more than this many standard deviations, which k-means always reaches.
 TOLERANCE = 0.01
+UNLIMITED_ITERATIONS = 2**31 - 1
 
 
 def city_features(profiles: DataFrame) -> DataFrame:
@@ -58,12 +58,13 @@ class Segments:
             origin = [0.0] * len(FEATURES)
             return cls(origin, origin, [origin])
         points = _standardised(features, means, deviations).withColumn("features", array_to_vector(F.array(*FEATURES)))
+        nb_fillable = min(nb_segments, features.select(*FEATURES).distinct().count())
         for attempt in range(MAX_STARTS):
-            model = KMeans(k=nb_segments, seed=seed + attempt, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(points)
-            if 0 not in model.summary.clusterSizes:
-                break
-        # Numbered from the cheapest to the dearest, so that labels stay comparable between fits.
-        return cls(means, deviations, sorted(centre.tolist() for centre in model.clusterCenters()))
+            model = KMeans(k=nb_segments, seed=seed + attempt, maxIter=UNLIMITED_ITERATIONS, tol=TOLERANCE).fit(points)
+            if sum(size > 0 for size in model.summary.clusterSizes) >= nb_fillable:
+                # Numbered from the cheapest to the dearest, so that labels stay comparable between fits.
+                return cls(means, deviations, sorted(centre.tolist() for centre in model.clusterCenters()))
+        raise RuntimeError(f"each of {MAX_STARTS} starts left one of {nb_fillable} segments empty; try another seed")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         files.write_json(spark, f"{folder}/segments.json", asdict(self))

@@ -14,8 +14,6 @@ from marketlens.storage.stores import replace_whole
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 SEPARATOR = ";"
-# One ordered file is written by one task, and no spreadsheet opens more rows than this.
-MAX_SPREADSHEET_ROWS = 1_048_575
 
 
 def write_json_feed(rows: DataFrame, folder: str) -> DataFrame:
@@ -58,8 +56,7 @@ def write_spreadsheet(rows: DataFrame, position: str, folder: str) -> str:
     neither start with a byte order mark nor quote commas under another separator.
     """
     spark, cells = rows.sparkSession, F.concat_ws(SEPARATOR, *map(_cell, rows.schema))
-    too_many = F.raise_error("too many rows for a spreadsheet")
-    body = rows.select(position, F.when(F.col(position) <= MAX_SPREADSHEET_ROWS, cells).otherwise(too_many))
+    body = rows.select(position, cells)
     header = [{"position": 0, "line": BYTE_ORDER_MARK + SEPARATOR.join(rows.columns)}]
     lines = literal_rows(spark, header, "position bigint, line string").union(body)
     ordered = lines.repartition(1).sortWithinPartitions("position").select("line")

@@ -149,3 +149,12 @@ def test_held_out_prices_have_no_influence_and_unknown_places_get_an_estimate(sp
     cheap, dear = ({"id_mutation": "b", "year": 2024, "prix_m2": price} for price in (600.0, 19_000.0))
     assert estimate("cheap", earlier, cheap) == estimate("dear", earlier, dear) == pytest.approx(2_000)
     assert estimate("untrained", dear) is None
+
+
+def test_a_segment_that_stays_empty_is_an_error_unless_there_are_too_few_distinct_cities(spark, monkeypatch):
+    features = spark.range(9).selectExpr("string(id) AS code_commune", *(f"id % 2D AS {x}" for x in segments.FEATURES))
+    assert len(set(dict(sorted_rows(segments.Segments.fit(features).assign(features))).values())) == 2
+    monkeypatch.setattr(segments, "MAX_STARTS", 1)
+    monkeypatch.setattr("pyspark.ml.clustering.KMeansSummary.clusterSizes", [9, 0])
+    with pytest.raises(RuntimeError, match="empty"):
+        segments.Segments.fit(features)
