@@ -1,5 +1,6 @@
 """Descriptions of raw data, taken as it is before any cleaning."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from marketlens.functions.codes import geo_level
 from marketlens.functions.parsing import blank_to_null, finite, is_finite
 from marketlens.functions.sql import call, identifier, literal, named
 from marketlens.operators.frames import labelled_union, literal_rows
-from marketlens.sources.schemas import MEASURE, SALES_DATASET, Cube
+from marketlens.sources.schemas import MEASURE, RAW_TABLES, SALES_DATASET, STATION_EXPORT, TRAFFIC_EXPORT, Cube, Export
 
 # 2**14 buckets give a standard error of 0.8 percent.
 SKETCH_LOG_BUCKETS = 14
@@ -118,3 +119,28 @@ def document_folders(documents: DataFrame, cube: Cube) -> DataFrame:
         )
     )
     return totals.select(*named(folder=_folder(cube.dataset, "year", "departement"), source=literal(cube.dataset)), "*")
+
+
+def export_totals(documents: Mapping[Export, DataFrame]) -> DataFrame:
+    """Control totals per landed export: records, distinct codes, characters of names and known numbers."""
+    yearly_traffic = re.findall(r"total_voyageurs_\d+", RAW_TABLES[TRAFFIC_EXPORT.table])
+    fields = {
+        STATION_EXPORT: ("codes_uic", "nom", ["position_geographique.lon", "position_geographique.lat"]),
+        TRAFFIC_EXPORT: ("code_uic_complet", "nom_gare", yearly_traffic),
+    }
+
+    def totals(export: Export) -> DataFrame:
+        code, name, numbers = fields[export]
+        records = documents[export].selectExpr("dataset", "posexplode_outer(records) AS (position, record)")
+        return records.agg(
+            *named(
+                object_key=literal(export.object_key),
+                dataset="min(dataset)",
+                nb_records="count(position)",
+                nb_codes=f"count(DISTINCT record.{code})",
+                name_chars=f"coalesce(sum(length(record.{name})), 0)",
+                nb_numbers=" + ".join(f"count(record.{number})" for number in numbers),
+            )
+        )
+
+    return labelled_union("export_name", {export.name: totals(export) for export in documents})

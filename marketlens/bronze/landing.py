@@ -5,17 +5,25 @@ interrupted landing thus leaves folders that the next run replaces whole. The on
 is a count per folder, and folders are bounded by years times departments.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType, DoubleType, StructType
 
 from marketlens.bronze.manifests import LandedDataset
-from marketlens.functions.sql import one_of
+from marketlens.functions.parsing import finite
+from marketlens.functions.sql import named, one_of, only_if, struct
+from marketlens.operators.frames import literal_rows
 from marketlens.sources.landed import CSV_FORMAT, JSON_FORMAT
-from marketlens.sources.schemas import TRANSACTION_COLUMNS
+from marketlens.sources.schemas import TRANSACTION_COLUMNS, Export
+from marketlens.storage import files
+from marketlens.storage.scratch import scratch_folder
 from marketlens.storage.stores import clustered, partition_writer
 
+# Tells whether a folder, such as 'year=2024/departement=01', is to be written.
+type Wanted = Callable[[str], bool]
+
 FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "TWO"}
 # A file is hashed, and if compressed also read, by a single task, so a large folder gets several.
 TRANSACTION_FILES = {**CSV_FORMAT, **FAST_GZIP, "emptyValue": "", "maxRecordsPerFile": "250000"}
@@ -32,30 +40,63 @@ class LandingReport:
     skipped: int
 
 
-def land_transactions(transactions: DataFrame, target: LandedDataset, overwrite: bool = False) -> LandingReport:
+def land_transactions(transactions: DataFrame, target: LandedDataset, wanted: Wanted) -> LandingReport:
     """Land raw transaction rows as gzip CSV, by the year and department of their source file."""
     rows = transactions.selectExpr(*TRANSACTION_COLUMNS, "file_year AS year", "file_departement AS departement")
-    return _land(rows, target, "csv", TRANSACTION_FILES, overwrite)
+    return _land(rows, target, "csv", TRANSACTION_FILES, wanted)
 
 
-def land_documents(documents: DataFrame, target: LandedDataset, overwrite: bool = False) -> LandingReport:
+def land_documents(documents: DataFrame, target: LandedDataset, wanted: Wanted) -> LandingReport:
     """Land the documents of a cube as JSON lines, by vintage and department."""
-    return _land(documents, target, "json", DOCUMENT_FILES, overwrite)
+    return _land(documents, target, "json", DOCUMENT_FILES, wanted)
+
+
+def land_list(records: DataFrame, target: LandedDataset, wanted: Wanted) -> LandingReport:
+    """Land a national list, such as the communes, as JSON lines."""
+    return _land(records.selectExpr("*", "'current' AS snapshot"), target, "json", JSON_FORMAT, wanted)
 
 
-def land_list(records: DataFrame, target: LandedDataset, overwrite: bool = False) -> LandingReport:
-    """Land a national list, such as the stations, as JSON lines."""
-    return _land(records.selectExpr("*", "'current' AS snapshot"), target, "json", JSON_FORMAT, overwrite)
+def land_exports(records: Mapping[Export, DataFrame], target: LandedDataset, wanted: Wanted) -> LandingReport:
+    """Land each of the railway's lists as the single JSON document that it is published as."""
+    landed = {}
+    for export, rows in records.items():
+        if wanted(folder := f"export={export.name}"):
+            _write_document(rows, export.dataset, f"{target.bronze}/{export.object_key}")
+            landed[folder] = rows.count()
+    if landed:
+        target.write_manifests(landed)
+    return LandingReport(target.name, len(records), len(landed), len(records) - len(landed))
 
 
 def _land(
-    rows: DataFrame, target: LandedDataset, file_format: str, options: Mapping[str, str], overwrite: bool
+    rows: DataFrame, target: LandedDataset, file_format: str, options: Mapping[str, str], wanted: Wanted
 ) -> LandingReport:
     requested = dict(rows.groupBy(*target.levels).count().selectExpr(target.folder, "count").collect())
-    present = set() if overwrite else target.whole_folders()
-    pending = {folder: records for folder, records in requested.items() if folder not in present}
+    pending = {folder: records for folder, records in requested.items() if wanted(folder)}
     if pending:
-        wanted = rows if len(pending) == len(requested) else rows.where(one_of(target.folder, pending))
-        partition_writer(clustered(wanted, target.levels), target.levels).save(target.root, file_format, **options)
+        chosen = rows if len(pending) == len(requested) else rows.where(one_of(target.folder, pending))
+        partition_writer(clustered(chosen, target.levels), target.levels).save(target.root, file_format, **options)
         target.write_manifests(pending)
     return LandingReport(target.name, len(requested), len(pending), len(requested) - len(pending))
+
+
+def _as_json_allows(value: str, data_type: DataType) -> str:
+    """The value with null for every number that isn't finite."""
+    if isinstance(data_type, StructType):
+        fields = {each.name: _as_json_allows(f"{value}.{each.name}", each.dataType) for each in data_type}
+        return only_if(f"{value} IS NOT NULL", struct(**fields))
+    return finite(value) if isinstance(data_type, DoubleType) else value
+
+
+def _write_document(rows: DataFrame, dataset: str, path: str) -> None:
+    """Write `{"dataset": ..., "records": [...]}` a record per line. One file takes one task, which streams it."""
+    spark, record = rows.sparkSession, _as_json_allows("record", rows.schema)
+    records = rows.selectExpr("struct(*) AS record").select(
+        *named(part="1", line=f"to_json({record}, map('ignoreNullFields', 'false'))")
+    )
+    envelope = [{"part": 0, "line": f'{{"dataset": "{dataset}", "records": ['}, {"part": 2, "line": "]}"}]
+    lines = literal_rows(spark, envelope, "part int, line string").union(records).repartition(1)
+    numbered = lines.sortWithinPartitions("part", "line").selectExpr("*", "monotonically_increasing_id() AS number")
+    draft = f"{scratch_folder(spark, 'export')}/lines"
+    numbered.selectExpr("if(part = 1 AND number > 1, ',', '') || line").write.option("maxRecordsPerFile", 0).text(draft)
+    files.copy(spark, files.first_match(spark, f"{draft}/part-*"), path)

@@ -9,14 +9,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.functions.sql import call, case, exprs, literal, named, one_of
+from marketlens.functions.sql import call, case, exprs, literal, lookup, named, one_of
 from marketlens.operators.frames import literal_rows
-from marketlens.sources.landed import JSON_FORMAT, readable_part
-from marketlens.sources.schemas import NATIONAL_LISTS
+from marketlens.sources.landed import JSON_FORMAT, department_folders
+from marketlens.sources.schemas import EXPORTS, NATIONAL_LISTS, RAIL_DATASET
 from marketlens.storage import files
 from marketlens.storage.stores import partition_writer, spread_folders
 
-MANIFEST = "dataset string, file string, bytes bigint, sha256 string, folder_records bigint, landed_at timestamp"
+MANIFEST = "source string, file string, bytes bigint, sha256 string, folder_records bigint, landed_at timestamp"
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 INTACT = "intact"
 
@@ -46,32 +46,46 @@ class LandedDataset:
     def write_manifests(self, records: Mapping[str, int]) -> None:
         """Replace the manifests of some folders, given the number of records in each."""
         counts = f"from_json({literal(json.dumps(records))}, 'map<string, bigint>')"
-        provenance = exprs(dataset=literal(self.name), folder_records=f"{counts}[{self.folder}]", landed_at="now()")
-        entries = self._files().where(one_of(self.folder, records)).withColumns(provenance)
+        provenance = exprs(source=self._source, folder_records=f"{counts}[{self.folder}]", landed_at="now()")
+        entries = self.data_files().drop("path").where(one_of(self.folder, records)).withColumns(provenance)
         partition_writer(spread_folders(entries, self.levels), self.levels).options(**JSON_FORMAT).json(self._manifests)
 
     def manifests(self) -> DataFrame:
         if not files.exists(self.spark, self._manifests):
             return literal_rows(self.spark, [], self._with_levels(MANIFEST))
-        return self.spark.read.schema(self._with_levels(MANIFEST)).options(**JSON_FORMAT).json(self._manifests)
+        reader = self.spark.read.schema(self._with_levels(MANIFEST)).options(**JSON_FORMAT, ignoreCorruptFiles=True)
+        return reader.json(self._manifests).where("file IS NOT NULL")
 
-    def audit(self, compared: str = "sha256") -> DataFrame:
+    def audit(self, hashed: bool = True) -> DataFrame:
         """Every file with its `status`: intact, altered, missing, or unlisted by the manifest.
 
-        `compared` is 'sha256', which reads the files, or 'bytes', which only lists them.
+        Unless `hashed`, only sizes are compared and no file is read. A file that can't be read counts
+        as altered, and a manifest that can't be read lists nothing.
         """
-        listed = self.manifests().select(*named(folder=self.folder, listed=compared), "file")
-        found = self._files().select(*named(folder=self.folder, found=compared), "file")
-        faults = {"listed IS NULL": "'unlisted'", "found IS NULL": "'missing'", "listed != found": "'altered'"}
-        status = case(faults, otherwise=literal(INTACT))
-        return listed.join(found, ["folder", "file"], "full").select("folder", "file", *named(status=status))
+        place = ["folder", "file"]
+        listed = self.manifests().select(*named(folder=self.folder, listed="struct(bytes, sha256)"), "file")
+        found = self.data_files().select(*named(folder=self.folder), "file", "bytes")
+        is_altered = "bytes IS DISTINCT FROM listed.bytes"
+        if hashed:
+            hashes = self.data_files(ignoreCorruptFiles="true").select(*named(folder=self.folder), "file", "sha256")
+            found, is_altered = found.join(hashes, place, "left"), "struct(bytes, sha256) != listed"
+        faults = {"listed IS NULL": "'unlisted'", "bytes IS NULL": "'missing'", is_altered: "'altered'"}
+        return listed.join(found, place, "full").select(*place, *named(status=case(faults, literal(INTACT))))
 
     def whole_folders(self) -> set[str]:
         """The folders that hold exactly the files their manifest lists."""
         if not files.exists(self.spark, self._manifests):
             return set()
-        folders = self.audit("bytes").groupBy("folder").agg(*named(is_whole=f"bool_and(status = {literal(INTACT)})"))
-        return {row.folder for row in folders.where("is_whole").collect()}
+        return {row.folder for row in findings(self.audit(hashed=False)).collect() if row.finding == INTACT}
+
+    def data_files(self, **options: str) -> DataFrame:
+        """The landed files with `path`, `file` and `bytes`. Executors read their content only if `sha256` is used."""
+        described = named(file="substring_index(path, '/', -1)", bytes="length", sha256="sha2(content, 256)")
+        return self._binary_files(options).select("path", *described, *self.levels)
+
+    @property
+    def _source(self) -> str:
+        return literal(self.name)
 
     @property
     def _manifests(self) -> str:
@@ -80,12 +94,45 @@ class LandedDataset:
     def _with_levels(self, ddl: str) -> str:
         return ", ".join([ddl, *(f"{level} string" for level in self.levels)])
 
-    def _files(self) -> DataFrame:
-        """The landed files. Executors read their content only if `sha256` is used."""
-        if files.exists(self.spark, self.root):
-            folders = readable_part(self.spark, self.root)
-            stored = self.spark.read.load(folders, "binaryFile", self._with_levels(BINARY_FILE), basePath=self.root)
-        else:
-            stored = literal_rows(self.spark, [], self._with_levels(BINARY_FILE))
-        described = named(file="substring_index(path, '/', -1)", bytes="length", sha256="sha2(content, 256)")
-        return stored.select(*described, *self.levels)
+    def _binary_files(self, options: Mapping[str, str]) -> DataFrame:
+        schema = self._with_levels(BINARY_FILE)
+        if not files.first_match(self.spark, "/".join([self.root, *(f"{level}=*" for level in self.levels)])):
+            return literal_rows(self.spark, [], schema)
+        folders = department_folders(self.spark, self.root)
+        return self.spark.read.load(folders, "binaryFile", schema, basePath=self.root, **options)
+
+
+@dataclass(frozen=True)
+class LandedExports(LandedDataset):
+    """The railway's exports. Each is a single file, with a manifest of its own as if it were a folder."""
+
+    name: str = RAIL_DATASET
+
+    @property
+    def levels(self) -> tuple[str, ...]:
+        return ("export",)
+
+    @property
+    def _source(self) -> str:
+        return lookup("export", {export.name: export.dataset for export in EXPORTS})
+
+    def _binary_files(self, options: Mapping[str, str]) -> DataFrame:
+        if not files.first_match(self.spark, exports := f"{self.root}/*.json"):
+            return literal_rows(self.spark, [], self._with_levels(BINARY_FILE))
+        stored = self.spark.read.load(exports, "binaryFile", **options)
+        return stored.withColumns(exprs(export="regexp_extract(path, '([^/]*)[.]json$')"))
+
+
+def landed_dataset(spark: SparkSession, bronze: str, name: str) -> LandedDataset:
+    return LandedExports(spark, bronze) if name == RAIL_DATASET else LandedDataset(spark, bronze, name)
+
+
+def findings(audited: DataFrame) -> DataFrame:
+    """Each `folder` of an audit with its gravest `finding`."""
+    faults = {
+        "every(status = 'unlisted')": "'no_manifest'",
+        "any(status = 'missing')": "'missing_file'",
+        "any(status = 'unlisted')": "'unlisted_file'",
+        "any(status = 'altered')": "'altered'",
+    }
+    return audited.groupBy("folder").agg(*named(finding=case(faults, literal(INTACT))))

@@ -1,23 +1,32 @@
-"""The jobs that land a source's deliveries in the raw store of a lake, and track what is missing."""
+"""The jobs that land a source's deliveries in the raw store of a lake, audit them, and track what is missing."""
+
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from marketlens.bronze import requests
-from marketlens.bronze.landing import LandingReport, land_documents, land_list, land_transactions
-from marketlens.bronze.manifests import LandedDataset
+from marketlens.bronze.landing import LandingReport, Wanted, land_documents, land_exports, land_list, land_transactions
+from marketlens.bronze.manifests import INTACT, findings, landed_dataset
+from marketlens.functions.sql import exprs, literal
+from marketlens.operators.frames import labelled_union
 from marketlens.plans.scope import EVERYTHING, Scope
+from marketlens.session import side_by_side
 from marketlens.sources.raw import RawSource
-from marketlens.sources.schemas import CUBES, NATIONAL_LISTS, SALES_DATASET
+from marketlens.sources.schemas import CUBES, EXPORTS, NATIONAL_LISTS, RAIL_DATASET, SALES_DATASET, STATION_EXPORT
 from marketlens.storage.lake import Lake
 from marketlens.storage.scratch import materialize
+from marketlens.storage.stores import Table
 
 CUBE_BY_DATASET = {cube.dataset: cube for cube in CUBES}
 # The raw table that each dataset is landed from.
 DATASETS = {
     SALES_DATASET: "mutations",
     **{cube.dataset: cube.table for cube in CUBES},
+    RAIL_DATASET: STATION_EXPORT.table,
     **{name: name for name in NATIONAL_LISTS},
 }
+FAULTY_FILES = Table("faulty_landed_files", "folder string, file string, status string", key=("folder", "file"))
 
 
 def offered_datasets(raw: RawSource) -> list[str]:
@@ -30,15 +39,46 @@ def offered_datasets(raw: RawSource) -> list[str]:
 
 def land(dataset: str, raw: RawSource, lake: Lake, scope: Scope = EVERYTHING, overwrite: bool = False) -> LandingReport:
     """Land the deliveries in scope. Folders that are already landed are skipped unless `overwrite` is set."""
-    target = LandedDataset(lake.spark, lake.bronze, dataset)
+    present = set() if overwrite else landed_dataset(lake.spark, lake.bronze, dataset).whole_folders()
+    return _land(dataset, raw, lake, scope, lambda folder: folder not in present)
+
+
+def _land(dataset: str, raw: RawSource, lake: Lake, scope: Scope, wanted: Wanted) -> LandingReport:
+    target = landed_dataset(lake.spark, lake.bronze, dataset)
     if dataset in NATIONAL_LISTS:
-        return land_list(raw.table(dataset), target, overwrite)
+        return land_list(raw.table(dataset), target, wanted)
+    if dataset == RAIL_DATASET:
+        return land_exports({export: raw.table(export.table) for export in EXPORTS}, target, wanted)
     if dataset == SALES_DATASET:
         rows = raw.transactions().where(scope.covers_year("file_year") & scope.covers_department("file_departement"))
-        return land_transactions(rows, target, overwrite)
+        return land_transactions(rows, target, wanted)
     cube = CUBE_BY_DATASET[dataset]
     in_scope = scope.for_cube(cube).covers_year("year") & scope.covers_department("departement")
-    return land_documents(raw.documents(cube).where(in_scope), target, overwrite)
+    return land_documents(raw.documents(cube).where(in_scope), target, wanted)
+
+
+def audit(lake: Lake, datasets: Sequence[str] = tuple(DATASETS)) -> DataFrame:
+    """Check every landed file's size and SHA-256 against its manifest, and return each folder's `finding`.
+
+    The raw store is only read. The faulty files are saved as a report in the lake's audit folder.
+    """
+    audits = side_by_side(lake.spark, [landed_dataset(lake.spark, lake.bronze, name).audit for name in datasets])
+    labelled = labelled_union("dataset", dict(zip(datasets, audits)))
+    audited = materialize(labelled.withColumns(exprs(folder="dataset || '/' || folder")))
+    lake.audit.write(FAULTY_FILES, audited.where(f"status != {literal(INTACT)}"))
+    return findings(audited)
+
+
+def repair(found: DataFrame, raw: RawSource, lake: Lake) -> list[LandingReport]:
+    """Land the folders again that an audit `found` damaged, from a source's raw tables, and touch no others."""
+    damaged: dict[str, set[str]] = {}
+    for row in found.where(f"finding != {literal(INTACT)}").collect():
+        dataset, _, folder = row.folder.partition("/")
+        damaged.setdefault(dataset, set()).add(folder)
+    if lacking := sorted(DATASETS[dataset] for dataset in damaged if not raw.has_table(DATASETS[dataset])):
+        raise FileNotFoundError(f"{raw.folder} lacks the tables to repair from: {', '.join(lacking)}")
+    jobs = (partial(_land, name, raw, lake, EVERYTHING, folders.__contains__) for name, folders in damaged.items())
+    return side_by_side(lake.spark, jobs)
 
 
 def account_for_requests(raw: RawSource, lake: Lake) -> DataFrame:

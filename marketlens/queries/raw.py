@@ -11,9 +11,9 @@ from marketlens.operators.frames import union_all
 from marketlens.plans.landing import account_for_requests, land
 from marketlens.quality import retention
 from marketlens.session import side_by_side
-from marketlens.sources.landed import read_documents, read_transactions
+from marketlens.sources.landed import read_documents, read_export, read_transactions
 from marketlens.sources.raw import RawSource
-from marketlens.sources.schemas import CUBES, SALES_DATASET
+from marketlens.sources.schemas import CUBES, EXPORTS, RAIL_DATASET, SALES_DATASET
 from marketlens.storage.lake import Lake
 from marketlens.storage.scratch import scratch_folder
 
@@ -36,6 +36,13 @@ def cube_bronze_landing(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(inspection.document_folders(read_documents(spark, lake.bronze, cube.slim), cube) for cube in CUBES)
 
 
+def stations_bronze_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the stations and their traffic as two JSON exports with manifests; control totals of each, read back."""
+    lake = Lake.scratch(spark)
+    land(RAIL_DATASET, RawSource(spark, folder), lake)
+    return inspection.export_totals({export: read_export(spark, lake.bronze, export) for export in EXPORTS})
+
+
 def landing_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Every fetch request with its object key, and whether it landed, was skipped or failed."""
     return requests.outcomes(RawSource(spark, folder).table("landing_requests")).drop("requested_at", "size_bytes")
@@ -59,9 +66,9 @@ def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
 def cube_inspection(spark: SparkSession, folder: str) -> DataFrame:
     """Observations and usable values per cube, vintage and geographic level; logs the schemas found."""
     raw = RawSource(spark, folder)
-    found = side_by_side(spark, [partial(raw.found_schema, cube) for cube in CUBES])
-    for cube, schema in zip(CUBES, found):
-        log.info("%s holds %s", cube.table, schema.simpleString())
+    found = side_by_side(spark, [partial(raw.found_schemas, cube) for cube in CUBES])
+    for cube, schemas in zip(CUBES, found):
+        log.info("%s holds %s", cube.table, " and ".join(schema.simpleString() for schema in schemas))
     return inspection.inspect_cubes({cube.table: raw.documents(cube.slim) for cube in CUBES})
 
 

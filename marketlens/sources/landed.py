@@ -1,11 +1,20 @@
-"""Readers for the raw store: `<dataset>/year=<year>/departement=<department>/<files>`."""
+"""Readers for the raw store: `<dataset>/year=<year>/departement=<department>/<files>`.
+
+A year can also have a file for the whole country, beside or instead of its departments' folders. It
+supplies the departments that have no files of their own, so that every row is read once.
+"""
+
+import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketlens.functions.codes import commune_code, geo_commune_code, geo_level, is_communal_geo
+from marketlens.functions.sql import case, exprs, one_of
 from marketlens.operators.frames import literal_rows, union_all
-from marketlens.sources.schemas import RAW_TABLES, SALES_DATASET, TRANSACTION_COLUMNS, Cube
+from marketlens.sources.schemas import RAW_TABLES, SALES_DATASET, TRANSACTION_COLUMNS, Cube, Export
 from marketlens.storage import files
 
 FOLDERS = "year=*/departement=*"
@@ -19,58 +28,84 @@ CSV_FORMAT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 JSON_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-JSON_LINES_FILES = "part-*.json"
+CSV_FILES, JSON_LINES_FILES = "*.csv*", "part-*.json"
 # The department a folder is named for. Spark reads the folder of an empty one as null.
 FOLDER_DEPARTMENT = "coalesce(departement, '')"
 
 
-def readable_part(spark: SparkSession, root: str) -> str:
-    """The path to read a dataset by. A whole-country file beside the department folders would repeat their rows."""
+def department_folders(spark: SparkSession, root: str) -> str:
+    """The path by which to read a dataset without its whole-country files."""
     return f"{root}/{FOLDERS}" if files.first_match(spark, f"{root}/year=*/*.{{csv,gz,json}}") else root
 
 
+def _has_own_files(spark: SparkSession, root: str, names: str) -> Callable[[str], str]:
+    """Makes the formula of whether a department has files of its own in a row's `year`."""
+    paths = files.matches(spark, f"{root}/{FOLDERS}/{names}")
+    folders = sorted({re.sub(r".*/year=(.*)/departement=(.*)/.*", r"\1/\2", path) for path in paths})
+    return lambda department: f"({one_of(f"concat(year, '/', {department})", folders)}) IS TRUE"
+
+
 def read_transactions(spark: SparkSession, bronze: str) -> DataFrame:
     """All landed transaction rows as text, with their source file's year, department and time.
 
-    Columns are picked by header name, so files may hold more of them or order them differently,
-    as long as all files agree.
+    Columns are picked by header name, so files may hold more of them or order them differently, as long
+    as all department files agree, and all country files. A country file's rows count under their own department.
     """
-    root = f"{bronze}/{SALES_DATASET}"
-    first_file = files.first_match(spark, f"{root}/{FOLDERS}/*.csv*")
-    if first_file is None:
+    root, parts = f"{bronze}/{SALES_DATASET}", []
+
+    def rows_of(path: str, first_file: str, levels: str) -> DataFrame:
+        header = spark.read.options(**CSV_FORMAT).csv(first_file).columns
+        reader = spark.read.schema("".join(f"`{name}` string, " for name in header) + levels)
+        rows = reader.options(**CSV_FORMAT, multiLine=True, enforceSchema=False, basePath=root).csv(path)
+        return rows.withColumns(exprs(file_year="year", ingested_at="_metadata.file_modification_time"))
+
+    if first_file := files.first_match(spark, f"{root}/{FOLDERS}/{CSV_FILES}"):
+        parts.append(rows_of(department_folders(spark, root), first_file, "year int, departement string"))
+    if first_file := files.first_match(spark, country_files := f"{root}/year=*/{CSV_FILES}"):
+        country = rows_of(country_files, first_file, "year int").withColumns(exprs(departement="code_departement"))
+        parts.append(country.where(f"NOT {_has_own_files(spark, root, CSV_FILES)(FOLDER_DEPARTMENT)}"))
+    if not parts:
         return literal_rows(spark, [], RAW_TABLES["mutations"])
-    header = spark.read.options(**CSV_FORMAT).csv(first_file).columns
-    schema = "".join(f"`{name}` string, " for name in header) + "year int, departement string"
-    reader = spark.read.schema(schema).options(**CSV_FORMAT, multiLine=True, enforceSchema=False, basePath=root)
-    return reader.csv(readable_part(spark, root)).selectExpr(
-        *TRANSACTION_COLUMNS,
-        "year AS file_year",
-        f"{FOLDER_DEPARTMENT} AS file_departement",
-        "_metadata.file_modification_time AS ingested_at",
-    )
+    columns = *TRANSACTION_COLUMNS, "file_year", f"{FOLDER_DEPARTMENT} AS file_departement", "ingested_at"
+    return union_all(part.selectExpr(*columns) for part in parts)
 
 
 def read_documents(spark: SparkSession, bronze: str, cube: Cube) -> DataFrame:
     """All landed documents of a cube, whether landed as JSON lines or as the publisher's own files.
 
-    A document without a commune list, as older ones are, reads with a null list.
+    A document without a commune list, as older ones are, reads with a null list, and one for the whole
+    country with an empty department.
     """
-    root = f"{bronze}/{cube.dataset}"
+    root, parts = f"{bronze}/{cube.dataset}", []
 
     def reader(schema: str, names: str) -> DataFrameReader:
         return spark.read.schema(schema).options(**JSON_FORMAT, basePath=root, pathGlobFilter=names, mode="FAILFAST")
 
-    parts = []
     if files.count_matches(spark, f"{root}/{FOLDERS}/{JSON_LINES_FILES}"):
-        parts.append(reader(cube.ddl, JSON_LINES_FILES).json(readable_part(spark, root)))
+        parts.append(reader(cube.ddl, JSON_LINES_FILES).json(department_folders(spark, root)))
     if files.count_matches(spark, f"{root}/{FOLDERS}/{cube.file_name}"):
         whole_files = reader("value string, year bigint, departement string", cube.file_name)
-        parts.append(_parse_published(whole_files.text(readable_part(spark, root), wholetext=True), cube))
-    documents = union_all(parts) if parts else literal_rows(spark, [], cube.ddl)
+        parts.append(_parse_published(whole_files.text(department_folders(spark, root), wholetext=True), cube))
+    if files.count_matches(spark, country_files := f"{root}/year=*/{cube.file_name}"):
+        texts = reader("value string, year bigint", cube.file_name).text(country_files, wholetext=True)
+        country = _parse_published(texts.withColumn("departement", F.lit("")), cube)
+        parts.append(_other_departments(country, _has_own_files(spark, root, "*.json")))
     columns = StructType.fromDDL(cube.ddl).fieldNames()
+    documents = union_all(parts or [literal_rows(spark, [], cube.ddl)])
     return documents.withColumn("departement", F.expr(FOLDER_DEPARTMENT)).select(*columns)
 
 
+def _other_departments(documents: DataFrame, has_own_files: Callable[[str], str]) -> DataFrame:
+    """Country documents without the places of departments that have their own. A code starts with its department."""
+    geo = "place.dimensions.geo"
+    areas = {is_communal_geo(geo): geo_commune_code(geo), f"{geo_level(geo)} = 'DEP'": f"split_part({geo}, '-', 3)"}
+    for name, code in {"communes": commune_code("place.code"), "observations": case(areas)}.items():
+        if name in documents.columns:
+            is_repeated = " OR ".join(has_own_files(f"left({code}, {length})") for length in (2, 3))
+            documents = documents.withColumn(name, F.expr(f"filter({name}, place -> NOT ({is_repeated}))"))
+    return documents
+
+
 def _parse_published(texts: DataFrame, cube: Cube) -> DataFrame:
     """One multi-line document per file, in either spelling. Its file identifies and dates it."""
     text, strict = F.col("value"), {"mode": "FAILFAST"}
@@ -88,10 +123,14 @@ def _parse_published(texts: DataFrame, cube: Cube) -> DataFrame:
     )
 
 
-def sample_schema(spark: SparkSession, bronze: str, cube: Cube) -> StructType:
-    """The schema that Spark infers from the first landed file of a cube."""
-    file = files.first_match(spark, f"{bronze}/{cube.dataset}/{FOLDERS}/{{{JSON_LINES_FILES},{cube.file_name}}}")
-    return StructType() if file is None else spark.read.json(file, multiLine=file.endswith(cube.file_name)).schema
+def inferred_schemas(spark: SparkSession, bronze: str, cube: Cube) -> list[StructType]:
+    """What Spark infers from all landed files of a cube: a schema for JSON lines, and one for the publisher's files."""
+    root = f"{bronze}/{cube.dataset}"
+    return [
+        spark.read.json(root, multiLine=names == cube.file_name, pathGlobFilter=names, recursiveFileLookup=True).schema
+        for names in (JSON_LINES_FILES, cube.file_name)
+        if any(files.first_match(spark, f"{root}/{folders}/{names}") for folders in (FOLDERS, "year=*"))
+    ]
 
 
 def read_list(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -99,7 +138,7 @@ def read_list(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).option("mode", "FAILFAST").json(path).drop("snapshot")
 
 
-def read_records(spark: SparkSession, path: str, record_schema: str) -> DataFrame:
-    """The rows of a JSON export shaped `{"records": [...]}`."""
-    reader = spark.read.schema(f"records array<struct<{record_schema}>>").options(multiLine=True, mode="FAILFAST")
-    return reader.json(path).select(F.inline("records"))
+def read_export(spark: SparkSession, bronze: str, export: Export) -> DataFrame:
+    """A landed export as one row, with its `dataset` and its list of `records`."""
+    reader = spark.read.schema(f"dataset string, records array<struct<{RAW_TABLES[export.table]}>>")
+    return reader.json(f"{bronze}/{export.object_key}", multiLine=True, mode="FAILFAST", encoding="UTF-8")

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from marketlens.operators.frames import literal_rows
 from marketlens.sources import landed
-from marketlens.sources.schemas import CUBES, RAW_TABLES, SALES_DATASET, STATION_EXPORTS, Cube
+from marketlens.sources.schemas import CUBES, RAW_TABLES, SALES_DATASET, STATION_EXPORT, TRAFFIC_EXPORT, Cube, Export
 from marketlens.storage import files
 from marketlens.storage.lake import Lake
 
@@ -64,17 +64,17 @@ class RawSource:
             return landed.read_documents(self.spark, self._bronze, cube)
         return self.spark.read.schema(cube.ddl).parquet(self.table_path(cube.table))
 
-    def found_schema(self, cube: Cube) -> StructType:
-        """The schema that a cube's files actually have, to compare with the declared one."""
+    def found_schemas(self, cube: Cube) -> list[StructType]:
+        """The fields that occur in any of a cube's files, per kind of file, to compare with the declared ones."""
         if self._is_landed(cube.table, cube.dataset):
-            return landed.sample_schema(self.spark, self._bronze, cube)
-        return self.spark.read.parquet(self.table_path(cube.table)).schema
+            return landed.inferred_schemas(self.spark, self._bronze, cube)
+        return [self.spark.read.parquet(self.table_path(cube.table), mergeSchema=True).schema]
 
     def stations(self) -> DataFrame:
-        return self._national_list("stations")
+        return self._exported(STATION_EXPORT)
 
     def station_traffic(self) -> DataFrame:
-        return self._national_list("station_traffic")
+        return self._exported(TRAFFIC_EXPORT)
 
     def communes(self) -> DataFrame:
         """The official list of communes and districts; empty when the folder has none."""
@@ -103,11 +103,14 @@ class RawSource:
     def _is_landed(self, table: str, dataset: str) -> bool:
         return not self.has_table(table) and files.exists(self.spark, f"{self._bronze}/{dataset}")
 
+    def _exported(self, export: Export) -> DataFrame:
+        if self._is_landed(export.table, export.object_key):
+            return landed.read_export(self.spark, self._bronze, export).selectExpr("inline(records)")
+        return self._national_list(export.table)
+
     def _national_list(self, table: str, default: list[dict] | None = None) -> DataFrame:
         if self._is_landed(table, table):
             return landed.read_list(self.spark, f"{self._bronze}/{table}", RAW_TABLES[table])
-        if table in STATION_EXPORTS and self._is_landed(table, STATION_EXPORTS[table]):
-            return landed.read_records(self.spark, f"{self._bronze}/{STATION_EXPORTS[table]}", RAW_TABLES[table])
         if default is not None and not self.has_table(table):
             return literal_rows(self.spark, default, RAW_TABLES[table])
         return self.table(table)

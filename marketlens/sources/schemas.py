@@ -3,10 +3,9 @@
 from dataclasses import dataclass, replace
 from typing import Self
 
-SALES_DATASET = "dvf"
-# The inputs that come as one list for the whole country, and the publisher's own files for two of them.
-NATIONAL_LISTS = ("communes", "region_labels", "stations", "station_traffic")
-STATION_EXPORTS = {"stations": "sncf/gares.json", "station_traffic": "sncf/frequentation.json"}
+SALES_DATASET, RAIL_DATASET = "dvf", "sncf"
+# The inputs that come as one list for the whole country.
+NATIONAL_LISTS = ("communes", "region_labels")
 
 # The columns of a transaction file, all of them text.
 TRANSACTION_COLUMNS = (
@@ -95,6 +94,24 @@ FACILITY_CUBE = Cube(
 )
 CUBES = (CENSUS_CUBE, INCOME_CUBE, FACILITY_CUBE)
 
+
+@dataclass(frozen=True)
+class Export:
+    """A list that the railway publishes as a single JSON document: its `dataset` name and its `records`."""
+
+    table: str
+    name: str
+    dataset: str
+
+    @property
+    def object_key(self) -> str:
+        return f"{RAIL_DATASET}/{self.name}.json"
+
+
+STATION_EXPORT = Export("stations", "gares", "gares-de-voyageurs")
+TRAFFIC_EXPORT = Export("station_traffic", "frequentation", "frequentation-gares")
+EXPORTS = (STATION_EXPORT, TRAFFIC_EXPORT)
+
 RAW_TABLES = {
     "mutations": ", ".join(f"{name} string" for name in TRANSACTION_COLUMNS)
     + ", file_year int, file_departement string, ingested_at timestamp",

@@ -46,10 +46,17 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file a name that is not taken yet."""
     system, location = hadoop_path(spark, path)
     _, new_location = hadoop_path(spark, new_path)
+    system.mkdirs(new_location.getParent())
     if system.exists(new_location) or not system.rename(location, new_location):
         raise FileExistsError(new_path) if system.exists(new_location) else OSError(f"could not create {new_path}")
 
 
+def copy(spark: SparkSession, path: str, new_path: str) -> None:
+    """Copy a file, also to another file system or onto an earlier copy."""
+    utility = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    utility.copy(*hadoop_path(spark, path), *hadoop_path(spark, new_path), False, spark._jsc.hadoopConfiguration())
+
+
 def write_json(spark: SparkSession, path: str, content: object) -> None:
     """Create a file that doesn't exist yet. It appears complete or not at all."""
     if exists(spark, path):

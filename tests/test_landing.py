@@ -2,21 +2,22 @@ import csv
 import gzip
 import hashlib
 import json
+import math
 from dataclasses import astuple
 from pathlib import Path
 
 import pytest
 
 from marketlens import catalog
-from marketlens.bronze.manifests import LandedDataset
+from marketlens.bronze.manifests import LandedDataset, landed_dataset
 from marketlens.bronze.requests import object_key
-from marketlens.plans.landing import land
+from marketlens.plans.landing import audit, land, repair
 from marketlens.plans.scope import Scope
 from marketlens.plans.tables import Tables
 from marketlens.sources.raw import RawSource
-from marketlens.sources.schemas import CUBES, NATIONAL_LISTS, TRANSACTION_COLUMNS
+from marketlens.sources.schemas import CENSUS_CUBE, CUBES, NATIONAL_LISTS, TRANSACTION_COLUMNS
 from tests.support.comparison import assert_same_rows, sorted_rows
-from tests.support.rows import evaluated, files_under, inhabitants, sale, station
+from tests.support.rows import commune, evaluated, files_under, inhabitants, sale, station
 
 TWO_FOLDERS = [sale("a"), sale("a"), sale("b", file_departement="2A")]
 
@@ -130,6 +131,69 @@ def test_files_are_accepted_as_their_publishers_deliver_them(spark, lake):
     assert sorted_rows(tables[catalog.STATIONS]) == [("87", "Gare 87", "01053", "C", 5.2, 46.2, 5, 2023)]
 
 
+def test_a_country_file_supplies_the_departments_without_files_of_their_own(spark, lake):
+    def put_both(folder: str, *codes: str) -> None:
+        rows = [sale(f"{folder} {code}", code_departement=code[:3] if code > "97" else code[:2]) for code in codes]
+        lines = [TRANSACTION_COLUMNS, *([row.get(name, "") for name in TRANSACTION_COLUMNS] for row in rows)]
+        put(Path(lake.bronze, "dvf", folder, "full.csv.gz"), gzip.compress("\n".join(map(",".join, lines)).encode()))
+        census = {"observations": [inhabitants(code, len(codes)) for code in codes]}
+        put(Path(lake.bronze, "insee", folder, "population.json"), json.dumps(census).encode())
+
+    def census_cells() -> list[tuple]:
+        cells = RawSource(spark, lake.root).documents(CENSUS_CUBE).selectExpr("year", "inline(observations)")
+        return sorted_rows(cells.selectExpr("year", "right(dimensions.geo, 5)", "measures.obs_value_niveau.value"))
+
+    put_both("year=2016", "01053", "97411", "97501")
+    assert len(landed_ids(lake)) == len(census_cells()) == 3
+    put_both("year=2016/departement=974", "97411")
+    put_both("year=2022/departement=01", "01053")
+    own_files = ["year=2016/departement=974 97411", "year=2022/departement=01 01053"]
+    assert landed_ids(lake) == ["year=2016 01053", "year=2016 97501", *own_files]
+    assert census_cells() == [(2016, "01053", 3), (2016, "97411", 1), (2016, "97501", 3), (2022, "01053", 1)]
+
+
+def test_the_schema_found_has_the_fields_of_all_files(spark, lake):
+    for year, content in {2011: {}, 2022: {"communes": [commune("01053")]}}.items():
+        census = json.dumps({"observations": [inhabitants("01053", 1)], **content}, indent=2)
+        put(Path(lake.bronze, f"insee/year={year}/departement=01/population.json"), census.encode())
+    [schema] = RawSource(spark, lake.root).found_schemas(CENSUS_CUBE)
+    assert schema.fieldNames() == ["communes", "observations"]
+
+
+def test_the_rail_lists_land_as_single_documents_once(source, lake):
+    odd = station(" 87;88 ", lon=math.inf, nom='"Gare"\né'), station(None, position_geographique=None)
+    raw, path = source(stations=[*odd, odd[0]]), Path(lake.bronze, "sncf/gares.json")
+    assert astuple(land("sncf", raw, lake)) == ("sncf", 2, 2, 0)
+    finite = {**odd[0], "position_geographique": {"lon": None, "lat": 46.2}}
+    assert json.loads(path.read_bytes()) == {"dataset": "gares-de-voyageurs", "records": [finite, finite, odd[1]]}
+    assert json.loads(path.with_name("frequentation.json").read_bytes())["records"] == []
+    entry = landed_dataset(lake.spark, lake.bronze, "sncf").manifests().where("export = 'gares'").first()
+    digest = hashlib.sha256(path.read_bytes()).hexdigest()
+    assert (entry.source, entry.folder_records, entry.sha256) == ("gares-de-voyageurs", 3, digest)
+    before = files_under(lake.root)
+    assert land("sncf", raw, lake).skipped == 2 and files_under(lake.root) == before
+    land("sncf", source(stations=[station("1")]), lake, overwrite=True)
+    assert [row.code_uic for row in Tables.at(lake.spark, lake.root)[catalog.STATIONS].collect()] == ["1"]
+
+
+def test_damaged_folders_are_found_and_only_they_are_landed_again(source, lake):
+    raw = source(mutations=[sale(code, file_departement=code) for code in "12345"])
+    land("dvf", raw, lake)
+    intact, altered, missing, copied, _ = sorted(Path(lake.bronze, "dvf").rglob("*.csv.gz"))
+    # This damage is made up for the test. The altered file no longer passes its file system's own checksum.
+    altered.write_bytes(altered.read_bytes()[::-1])
+    missing.unlink()
+    copied.with_name("stray.csv.gz").write_bytes(copied.read_bytes())
+    next(Path(lake.bronze, "manifests").rglob("departement=5/*.json")).unlink()
+    before = files_under(lake.bronze)
+    found = audit(lake, ["dvf"])
+    assert [row[1] for row in sorted_rows(found)] == "intact altered missing_file unlisted_file no_manifest".split()
+    assert files_under(lake.bronze) == before
+    repair(found, raw, lake)
+    assert {row.finding for row in audit(lake, ["dvf"]).collect()} == {"intact"}
+    assert landed_ids(lake) == list("12345") and files_under(lake.bronze)[intact] == before[intact]
+
+
 def test_object_keys(spark):
     key = object_key("dataset", "file", year="year", departement="department")
     inputs = [("dvf", "75.csv.gz", 2024, "75"), ("/dvf/", "full.csv.gz", 2024, None)]
