@@ -1,5 +1,7 @@
 """The cleaned and serving tables."""
 
+from dataclasses import replace
+
 from marketlens.storage.stores import Table
 
 BY_YEAR = ("year",)
@@ -13,14 +15,9 @@ SALES = Table(
     key=("id_mutation",),
     partition_by=BY_YEAR_AND_DEPARTMENT,
 )
-# The sales as a backfill stores them. A source file also holds sales dated in other years. With the source
-# year as the last partition level, each run owns its folders and can be repeated without touching another's.
-SALES_HISTORY = Table(
-    "sales_history",
-    f"{SALES.ddl}, file_year int",
-    key=(*SALES.key, "file_year"),
-    partition_by=(*SALES.partition_by, "file_year"),
-)
+# The same table as its jobs write it. A source file also holds sales dated in other years, so each row keeps
+# the year of its file, by which a backfill knows its own.
+SOURCED_SALES = replace(SALES, ddl=f"{SALES.ddl}, file_year int")
 POPULATION = Table(
     "population_silver",
     "code_insee string, year int, nom_commune string, code_departement string, code_region string, population bigint",
@@ -45,8 +42,12 @@ FACILITIES = Table(
     "facilities_silver",
     "code_insee string, year int, facility_dom string, facility_type string, nb bigint",
     key=("code_insee", "year", "facility_dom", "facility_type"),
-    partition_by=BY_YEAR,
+    partition_by=("year", "area"),
+    small_folders=True,
+    derived={"area": "left(code_insee, 2)"},
 )
+# The same table as its jobs write it, with the delivery that each cell comes from.
+SOURCED_FACILITIES = replace(FACILITIES, ddl=f"{FACILITIES.ddl}, doc_id bigint, ingested_at timestamp")
 STATIONS = Table(
     "stations_silver",
     "code_uic string, nom_gare string, code_commune string, segment_drg string, longitude double, latitude double, "
@@ -65,6 +66,7 @@ CITY_METRICS = Table(
     f"code_commune string, year int, nom_commune string, {_MARKET_COLUMNS}",
     key=("code_commune", "year"),
     served=True,
+    published_as="market.city_metrics",
 )
 DISTRICT_METRICS = Table(
     "district_metrics_gold",
@@ -72,18 +74,21 @@ DISTRICT_METRICS = Table(
     f"nom_commune_parent string, {_MARKET_COLUMNS}",
     key=("code_arrondissement", "year"),
     served=True,
+    published_as="market.arrondissement_metrics",
 )
 PRICE_TREND = Table(
     "price_trend_gold",
     "code_commune string, year int, month int, prix_m2_median double, nb_transactions bigint",
     key=("code_commune", "year", "month"),
     served=True,
+    published_as="market.city_price_trend",
 )
 PRICE_BY_TYPE = Table(
     "price_by_type_gold",
     "code_commune string, type_local string, prix_m2_median double, surface_median double, nb_transactions bigint",
     key=("code_commune", "type_local"),
     served=True,
+    published_as="market.housing_price_by_type",
 )
 AGE_PROFILE = Table(
     "age_profile_gold",
@@ -91,8 +96,9 @@ AGE_PROFILE = Table(
     "pct_65plus double, part_femmes double",
     key=("code_commune", "year"),
     served=True,
+    published_as="demographics.commune_profile",
 )
-CITY_STATIONS = Table("stations_gold", STATIONS.ddl, key=STATIONS.key, served=True)
+CITY_STATIONS = Table("stations_gold", STATIONS.ddl, key=STATIONS.key, served=True, published_as="mobility.gares")
 TRANSPORT = Table(
     "commune_transport_gold",
     "code_commune string, nb_gares bigint, frequentation_totale bigint, frequentation_year int, "
@@ -100,6 +106,7 @@ TRANSPORT = Table(
     "gare_proche_nom string",
     key=("code_commune",),
     served=True,
+    published_as="mobility.commune_transport",
 )
 SERVICES = Table(
     "commune_services_gold",
@@ -109,8 +116,11 @@ SERVICES = Table(
     "niveau_equipement string",
     key=("code_commune",),
     served=True,
+    published_as="services.commune_equipements",
 )
 
 CLEANED = (SALES, POPULATION, INCOME, AGE_SEX, FACILITIES, STATIONS)
 SERVED = (CITY_METRICS, DISTRICT_METRICS, PRICE_TREND, PRICE_BY_TYPE, AGE_PROFILE, CITY_STATIONS, TRANSPORT, SERVICES)
 BY_NAME = {table.name: table for table in CLEANED + SERVED}
+# The partitioned tables with every column that their files have.
+PARTITIONED = {table.name: table for table in (SOURCED_SALES, POPULATION, INCOME, AGE_SEX, SOURCED_FACILITIES)}

@@ -6,10 +6,9 @@ from dataclasses import asdict, replace
 from datetime import UTC, datetime
 
 from marketlens import catalog
-from marketlens.bronze.manifests import INTACT, LandedDataset
+from marketlens.bronze.manifests import INTACT
 from marketlens.cli.commands import Commands, argument, assignment, instant
 from marketlens.cli.output import print_rows
-from marketlens.functions.sql import literal
 from marketlens.plans import backfill, cleaning, landing, market_merge, publishing, refresh
 from marketlens.plans.scope import Scope
 from marketlens.plans.tables import Tables
@@ -17,8 +16,10 @@ from marketlens.quality import history, retention
 from marketlens.quality.gate import checked_table, run_gate
 from marketlens.quality.packs import load_pack
 from marketlens.sources.raw import RawSource
+from marketlens.storage.compaction import compact
 from marketlens.storage.lake import Lake
 from marketlens.storage.scratch import materialize
+from marketlens.storage.stores import ROWS_PER_FILE
 from marketlens.streaming.jobs import STREAMS
 
 COMMANDS = Commands()
@@ -49,11 +50,20 @@ def land(args: Namespace, raw: RawSource, lake: Lake) -> None:
         _report(asdict(landing.land(dataset, raw, lake, _scope(args), args.overwrite)))
 
 
-@COMMANDS.add("verify", argument("dataset", choices=landing.DATASETS))
+@COMMANDS.add(
+    "verify",
+    argument("datasets", nargs="*", choices=landing.DATASETS, help="default: all"),
+    argument("--repair", action="store_true", help="land the damaged folders again from the tables in --raw"),
+)
 def verify(args: Namespace, raw: RawSource, lake: Lake) -> int:
-    """List the landed files that disagree with their manifest. Exits with 1 if there are any."""
-    audited = LandedDataset(lake.spark, lake.bronze, args.dataset).audit()
-    return int(print_rows(audited.where(f"status != {literal(INTACT)}")) > 0)
+    """List the landed files that disagree with their manifest. Exits with 1 if any remain."""
+    datasets = args.datasets or list(landing.DATASETS)
+    found = landing.audit(lake, datasets)
+    nb_faults = print_rows(lake.audit.read(landing.FAULTY_FILES))
+    if nb_faults and args.repair:
+        nb_repaired = sum(report.landed for report in landing.repair(found, raw, lake))
+        return int(nb_repaired < found.where(found.finding != INTACT).count())
+    return int(nb_faults > 0)
 
 
 @COMMANDS.add("requests")
@@ -82,8 +92,7 @@ def fill_history(args: Namespace, raw: RawSource, lake: Lake) -> int:
     """Fill the sales table from source years, each cleaned on its own and only once. Exits with 1 if a year fails."""
     transactions = raw.transactions()
     report = backfill.backfill(transactions, lake, args.years or backfill.source_years(transactions))
-    finished = report.done + report.skipped
-    _report({**asdict(report), "adopted": backfill.adopt(lake, finished) if finished else 0})
+    _report(asdict(report))
     return int(bool(report.failed))
 
 
@@ -93,6 +102,16 @@ def rerun(args: Namespace, raw: RawSource, lake: Lake) -> None:
     print_rows(cleaning.rerun_sales_year(raw, lake, args.year, args.departments).where("replaced"))
 
 
+@COMMANDS.add(
+    "compact",
+    argument("table", choices=list(catalog.PARTITIONED)),
+    argument("--rows-per-file", type=int, default=ROWS_PER_FILE),
+)
+def compact_table(args: Namespace, raw: RawSource, lake: Lake) -> None:
+    """Merge the small files of a cleaned table, and list the partitions that had too many."""
+    print_rows(compact(lake.silver, catalog.PARTITIONED[args.table], args.rows_per_file).where("compacted"))
+
+
 @COMMANDS.add("publish", SERVED_TABLES)
 def publish(args: Namespace, raw: RawSource, lake: Lake) -> None:
     """Rebuild serving tables from the cleaned ones and replace all their rows."""
@@ -101,12 +120,17 @@ def publish(args: Namespace, raw: RawSource, lake: Lake) -> None:
         _report({"table": name, "written": publishing.publish(catalog.BY_NAME[name], tables, lake)})
 
 
-@COMMANDS.add("load", SERVED_TABLES, argument("--target", required=True, help="another folder, or a JDBC URL"))
+@COMMANDS.add(
+    "load",
+    argument("tables", nargs="*", choices=[table.name for table in catalog.SERVED], help="default: all"),
+    argument("--target", required=True, help="another folder, or a JDBC URL"),
+    argument("--names", nargs="+", type=assignment, default=(), metavar="TABLE=NAME", help="other names in the target"),
+)
 def load(args: Namespace, raw: RawSource, lake: Lake) -> None:
-    """Copy serving tables under a database's narrow types, quarantining the rows that don't fit."""
-    tables, target = Tables(raw, lake), lake.store_at(args.target)
-    for name in args.tables:
-        _report(asdict(publishing.export_constrained(catalog.BY_NAME[name], tables, target, lake)))
+    """Copy serving tables under an application's names and narrow types, quarantining the rows that don't fit."""
+    chosen = [catalog.BY_NAME[name] for name in args.tables] or catalog.SERVED
+    names = {catalog.BY_NAME[table].name: name for table, name in args.names}
+    print_rows(publishing.load_for_application(Tables(raw, lake), lake.store_at(args.target), lake, chosen, names))
 
 
 @COMMANDS.add("gate", argument("pack", help="the name of a standard rule pack, or a TOML, JSON or YAML file"))
@@ -141,7 +165,7 @@ def run_refresh(args: Namespace, raw: RawSource, lake: Lake) -> int:
 
 @COMMANDS.add("merge", argument("--since", type=instant, required=True, help="first delivery time to take in"))
 def merge(args: Namespace, raw: RawSource, lake: Lake) -> None:
-    """Merge new deliveries into the maintained market table, and count the city years that changed."""
+    """Merge new deliveries into the sales and the market table, and count the city years that changed."""
     transactions, figures = raw.transactions(), materialize(Tables(raw, lake).latest_figures())
     market_merge.start(transactions, figures, lake, until=args.since)
     changes = market_merge.merge_deliveries(transactions, figures, lake, args.since)

@@ -12,8 +12,10 @@ from marketlens.plans.tables import Tables
 from marketlens.serving import exports, listings, national
 from marketlens.sources.raw import RawSource
 from marketlens.storage.lake import Lake
+from marketlens.storage.scratch import materialize
 
 COMMANDS = Commands()
+MAX_PRINTED_ROWS = 100_000
 
 PAGING = argument("--page", type=page_number, default=1), argument("--size", type=page_size, default=50)
 DEPARTMENT, CITY = argument("--department", metavar="CODE"), argument("--city", metavar="CODE")
@@ -77,12 +79,13 @@ def rank(args: Namespace, raw: RawSource, lake: Lake) -> None:
     print_rows(ranked.where("passes").sort("match_rank").limit(args.top))
 
 
-@COMMANDS.add("export", argument("feed", choices=["profiles", "details", "districts"]), TARGET)
+@COMMANDS.add("export", argument("feed", choices=["profiles", "details", "districts"]), TARGET, *_sorting("asc"))
 def export(args: Namespace, raw: RawSource, lake: Lake) -> None:
-    """Write all city profiles or details as JSON, or the districts as a spreadsheet."""
+    """Write all city profiles or details as JSON, or the districts as a spreadsheet in a chosen order."""
     tables = Tables(raw, lake)
     if args.feed == "districts":
-        exports.write_spreadsheet(exports.district_comparison(tables.districts()), "row_no", args.target)
+        ordered = exports.district_comparison(tables.districts(), args.sort or "affordability_rank", args.direction)
+        exports.write_spreadsheet(ordered, "row_no", args.target)
     else:
         rows = tables.city_profiles() if args.feed == "profiles" else tables.city_details()
         exports.write_json_feed(rows, args.target)
@@ -102,12 +105,15 @@ def train(args: Namespace, raw: RawSource, lake: Lake) -> None:
 @COMMANDS.add(
     "query",
     argument("name", choices=sorted(queries.by_name()), metavar="NAME", help="one of: %(choices)s"),
-    argument("--target", help="new Parquet folder for the result (default: print it)"),
+    argument("--target", help="new Parquet folder for the result (default: print it, if it is small)"),
 )
 def query(args: Namespace, raw: RawSource, lake: Lake) -> None:
     """Run a ready-made query."""
     result = queries.by_name()[args.name](lake.spark, raw.folder)
     if args.target:
         result.write.parquet(args.target)
-    else:
-        print_rows(result)
+        return
+    result = materialize(result)
+    if (nb_rows := result.count()) > MAX_PRINTED_ROWS:
+        raise SystemExit(f"{args.name} has {nb_rows} rows, too many to print: name a --target")
+    print_rows(result)

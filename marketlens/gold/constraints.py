@@ -4,18 +4,21 @@ A database refuses a whole load for one bad value. Here such rows are set aside
 and the others are loaded.
 """
 
+import re
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, ShortType, StructField, StructType, VarcharType
 
 from marketlens import catalog
-from marketlens.functions.sql import call, case, exprs, literal, struct
+from marketlens.functions.sql import call, case, exprs, literal, named, struct
 from marketlens.session import side_by_side
+from marketlens.storage.database import Store
 from marketlens.storage.scratch import materialize
-from marketlens.storage.stores import FolderStore, Store, Table
+from marketlens.storage.stores import FolderStore, Table
 
 INTEGER_BOUNDS = {ShortType(): 2**15, IntegerType(): 2**31}
 
@@ -26,11 +29,17 @@ class DuplicateKeyError(ValueError):
 
 @dataclass(frozen=True)
 class Constraints:
-    """The columns of a table that are narrower in the database, and the ranges some must lie in."""
+    """The columns of a table that are narrower in the database, the ranges some must lie in, and whether
+    its rows are `stamped` there with their load time."""
 
     table: Table
     narrow_columns: str
     ranges: Mapping[str, tuple[int, int]] = field(default_factory=dict)
+    stamped: bool = True
+
+    def published_as(self, name: str | None) -> Self:
+        """The same for a target that has its own name for the table."""
+        return replace(self, table=replace(self.table, published_as=name or self.table.published_as))
 
     @property
     def fields(self) -> list[StructField]:
@@ -39,13 +48,13 @@ class Constraints:
 
     @property
     def loaded(self) -> Table:
-        """The table as stored, with the narrow numeric types."""
+        """The table as stored, under its published name and with the narrow numeric types."""
         types = {
             column.name: "string" if isinstance(column.dataType, VarcharType) else column.dataType.simpleString()
             for column in self.fields
         }
         ddl = ", ".join(f"{name} {data_type}" for name, data_type in types.items())
-        return Table(self.table.name, ddl, self.table.key, served=True)
+        return Table(self.table.published_as, ddl, self.table.key, served=self.stamped)
 
     @property
     def quarantine(self) -> Table:
@@ -56,9 +65,12 @@ class Constraints:
 _MARKET = (
     "year smallint not null, code_departement varchar(3) not null, population int, revenu_median decimal(12,2), "
     "affordability_years decimal(6,1), m2_par_an decimal(6,1), prix_m2_median decimal(10,2), "
-    "prix_m2_mean decimal(10,2), surface_median decimal(8,2), nb_transactions bigint not null"
+    "prix_m2_mean decimal(10,2), surface_median decimal(8,2), nb_transactions int not null, "
+    "insee_ref_year smallint, revenu_ref_year smallint"
 )
 _COMMUNE = "code_commune varchar(5) not null"
+_PRICED = "prix_m2_median decimal(10,2), nb_transactions int not null"
+_AMENITY_COUNTS = ", ".join(f"{name} int" for name in re.findall(r"nb_\w+", catalog.SERVICES.ddl))
 
 # The column types and constraints of the serving database.
 DECLARED = (
@@ -70,12 +82,14 @@ DECLARED = (
     ),
     Constraints(
         catalog.PRICE_TREND,
-        f"{_COMMUNE}, year smallint not null, month smallint not null, prix_m2_median decimal(10,2)",
+        f"{_COMMUNE}, year smallint not null, month smallint not null, {_PRICED}",
         ranges={"month": (1, 12)},
+        stamped=False,
     ),
     Constraints(
         catalog.PRICE_BY_TYPE,
-        f"{_COMMUNE}, type_local varchar(20) not null, prix_m2_median decimal(10,2), surface_median decimal(8,2)",
+        f"{_COMMUNE}, type_local varchar(20) not null, surface_median decimal(8,2), {_PRICED}",
+        stamped=False,
     ),
     Constraints(
         catalog.AGE_PROFILE,
@@ -92,9 +106,16 @@ DECLARED = (
         f"{_COMMUNE}, nb_gares int not null, frequentation_year smallint, best_segment_drg varchar(2), "
         "distance_gare_km decimal(7,2), gare_proche_uic varchar(10)",
     ),
-    Constraints(catalog.SERVICES, f"{_COMMUNE}, year smallint, nb_total int not null"),
+    Constraints(catalog.SERVICES, f"{_COMMUNE}, year smallint, {_AMENITY_COUNTS}"),
 )
 CONSTRAINTS = {constraints.table.name: constraints for constraints in DECLARED}
+# What is summed to control a load, where that isn't the number of sales.
+CONTROL_COLUMNS = {
+    catalog.AGE_PROFILE: "population_total",
+    catalog.CITY_STATIONS: "frequentation",
+    catalog.TRANSPORT: "nb_gares",
+    catalog.SERVICES: "nb_total",
+}
 
 
 @dataclass(frozen=True)
@@ -154,3 +175,16 @@ def rejects(constraints: Constraints, quarantine: FolderStore) -> DataFrame:
         F.concat_ws("/", *constraints.table.key).alias("row_key"),
         F.inline("violations"),
     )
+
+
+def control_totals(constraints: Constraints, target: Store, quarantine: FolderStore) -> DataFrame:
+    """One row on a loaded table as it is read back: its rows, its rejected rows and the sum of its control column."""
+    control = CONTROL_COLUMNS.get(constraints.table, "nb_transactions")
+    rejected = quarantine.read(constraints.quarantine).selectExpr("count(*)").scalar()
+    totals = target.read(constraints.loaded).agg(*named(nb_loaded="count(*)", total=f"coalesce(sum({control}), 0)"))
+    return totals.select(
+        *named(target_table=literal(constraints.loaded.name), source_table=literal(constraints.table.name)),
+        "nb_loaded",
+        rejected.alias("nb_rejected"),
+        *named(control_total="total"),
+    )

@@ -20,7 +20,7 @@ def join_in_place(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
 def salted_join(
     rows: DataFrame, answers: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:
-    """An inner, left or semi join for `rows` of which one key may hold any share, and few `answers` per key.
+    """An inner, left, semi or anti join for `rows` of which one key may hold any share, and few `answers` per key.
 
     A heavy key is cut into as many slices as its size calls for, each with a copy of its answers.
     Only a list of fixed length is broadcast. A key beyond it is joined in one piece, and can't hold

@@ -1,19 +1,18 @@
-"""Filling the sales history from each source year on its own."""
+"""Filling the sales table from each source year on its own."""
 
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.catalog import SALES, SALES_HISTORY
-from marketlens.functions.sql import named, one_of
+from marketlens.catalog import SOURCED_SALES
+from marketlens.functions.sql import named
 from marketlens.operators.frames import literal_rows
-from marketlens.session import side_by_side
 from marketlens.silver.sales import clean_sales
 from marketlens.storage.lake import Lake
+from marketlens.storage.merges import replace_rows
 
 log = logging.getLogger(__name__)
 
@@ -31,44 +30,43 @@ def source_years(transactions: DataFrame) -> list[int]:
     return sorted(row.file_year for row in transactions.select("file_year").distinct().collect())
 
 
-def history(lake: Lake) -> DataFrame:
-    """All backfilled sales; none before the first year is done."""
-    return lake.read(SALES_HISTORY) if lake.holds(SALES_HISTORY) else literal_rows(lake.spark, [], SALES_HISTORY.ddl)
+def _stored(lake: Lake) -> DataFrame:
+    return lake.read(SOURCED_SALES) if lake.holds(SOURCED_SALES) else literal_rows(lake.spark, [], SOURCED_SALES.ddl)
 
 
-def history_totals(lake: Lake) -> DataFrame:
+def stored_totals(lake: Lake) -> DataFrame:
     """Per sale year and department, the sales stored, their value and the source years they came from."""
     totals = named(nb_sales="count(*)", nb_source_years="count(DISTINCT file_year)", total_value="sum(valeur_fonciere)")
-    return history(lake).groupBy(*SALES.partition_by).agg(*totals)
+    return _stored(lake).groupBy(*SOURCED_SALES.partition_by).agg(*totals)
 
 
-def backfill(transactions: DataFrame, lake: Lake, years: Iterable[int]) -> BackfillReport:
-    """Clean each source year on its own. Finished years are skipped and a failure stops no other year."""
-    progress, years = lake.progress("backfill"), sorted(set(years))
+def _fill_year(transactions: DataFrame, lake: Lake, year: int) -> None:
+    """Replace the rows that come from one source year, whichever partitions they are dated in."""
+    is_own = F.col("file_year") == year
+    sales = clean_sales(transactions.where(is_own), SOURCED_SALES.columns)
+    if not lake.holds(SOURCED_SALES):
+        lake.write(SOURCED_SALES, sales.limit(0))
+    lake.silver.recover(SOURCED_SALES)
+    earlier = lake.read(SOURCED_SALES).where(is_own)
+    if earlier.count():
+        replace_rows(lake.silver, SOURCED_SALES, earlier, sales)
+    else:
+        lake.silver.append(SOURCED_SALES, sales)
+
 
-    def succeeds(year: int) -> bool:
+def backfill(transactions: DataFrame, lake: Lake, years: Iterable[int]) -> BackfillReport:
+    """Clean each source year on its own. A finished year writes nothing, and a failure stops no other year."""
+    progress, report = lake.progress("backfill"), BackfillReport([], [], [])
+    for year in sorted(set(years)):
+        if progress.is_finished(str(year)):
+            report.skipped.append(year)
+            continue
         try:
-            rows = clean_sales(transactions.where(F.col("file_year") == year), SALES_HISTORY.columns)
-            progress.finish(str(year), {"rows": lake.write(SALES_HISTORY, rows)})
+            _fill_year(transactions, lake, year)
+            progress.finish(str(year), "filled")
+            report.done.append(year)
         except Exception:
             log.exception("the backfill of %d failed", year)
-            return False
-        return True
-
-    pending = [year for year in years if not progress.is_finished(str(year))]
-    outcomes = dict(zip(pending, side_by_side(lake.spark, [partial(succeeds, year) for year in pending]), strict=True))
-    report = BackfillReport(
-        done=[year for year in pending if outcomes[year]],
-        skipped=[year for year in years if year not in outcomes],
-        failed=[year for year in pending if not outcomes[year]],
-    )
+            report.failed.append(year)
     log.info("backfill: %s", report)
     return report
-
-
-def adopt(lake: Lake, years: Iterable[int]) -> int:
-    """Copy the history's sales dated in these years, and the undated ones, to the sales table. Returns how many.
-
-    The serving tables are built from there, and later runs keep single years of it current.
-    """
-    return lake.write(SALES, history(lake).where(f"year IS NULL OR {one_of('year', years)}"))

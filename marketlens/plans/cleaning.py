@@ -1,7 +1,8 @@
 """The jobs that write the cleaned tables.
 
 A limited run writes exactly what a full run would put in the partitions in scope, and leaves all
-other partitions alone.
+other partitions alone. A partition that a run has no rows for stays as it is too, unless the run is
+told to `prune`: then the scope ends up as in a fresh build.
 """
 
 import logging
@@ -9,6 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketlens import catalog
 from marketlens.functions.sql import exprs, named, one_of, struct
@@ -18,7 +20,7 @@ from marketlens.sources.raw import RawSource
 from marketlens.sources.schemas import CENSUS_CUBE, FACILITY_CUBE, INCOME_CUBE, RAW_TABLES, Cube
 from marketlens.storage.lake import Lake
 from marketlens.storage.scratch import materialize
-from marketlens.storage.stores import Counted, Table
+from marketlens.storage.stores import Counted, Partitions, Table
 
 log = logging.getLogger(__name__)
 
@@ -34,22 +36,36 @@ class RowCounts:
     written: int
 
 
-def _store(table: Table, rows: DataFrame, lake: Lake, read: Counted) -> RowCounts:
-    written = lake.write(table, rows)
-    counts = RowCounts(table.name, read.total(), written)
+def _store(
+    table: Table, rows: DataFrame, lake: Lake, nb_read: Callable[[], int], replacing: Partitions | None = None
+) -> RowCounts:
+    written = lake.silver.write(table, rows, replacing)
+    counts = RowCounts(table.name, nb_read(), written)
     log.info("%s: read %d rows, wrote %d", counts.table, counts.read, counts.written)
     return counts
 
 
-def clean_sales(raw: RawSource, lake: Lake, scope: Scope = EVERYTHING) -> RowCounts:
+def _counting(raw: RawSource, table: str, rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """The rows, and a way to count them once they are used.
+
+    Parquet is counted without reading a column, and keeps its filters pushed down. Text files are counted in passing.
+    """
+    if raw.has_table(table):
+        return rows, rows.count
+    counted = Counted(rows)
+    return counted.rows, counted.total
+
+
+def clean_sales(raw: RawSource, lake: Lake, scope: Scope = EVERYTHING, prune: bool = False) -> RowCounts:
     """Write the sales dated and located in scope.
 
     All source files are read: the rows of one transaction can lie in several, under any year.
     `rerun_sales_year` trades that certainty for a much smaller scan.
     """
-    read = Counted(raw.transactions())
+    transactions, nb_read = _counting(raw, "mutations", raw.transactions())
     in_scope = scope.covers_year("year") & scope.covers_department("code_departement")
-    return _store(catalog.SALES, sales.clean_sales(read.rows).where(in_scope), lake, read)
+    rows = sales.clean_sales(transactions, catalog.SOURCED_SALES.columns, in_scope)
+    return _store(catalog.SOURCED_SALES, rows, lake, nb_read, in_scope if prune else None)
 
 
 def rerun_sales_year(raw: RawSource, lake: Lake, year: int, departments: Sequence[str] = ()) -> DataFrame:
@@ -64,8 +80,10 @@ def rerun_sales_year(raw: RawSource, lake: Lake, year: int, departments: Sequenc
         return f"{year_column} = {year:d} AND {one_of(department_column, departments) if departments else 'true'}"
 
     before = materialize(_sales_partitions(lake).selectExpr("folder", "struct(nb_sales, file) AS earlier"))
-    read = Counted(raw.transactions().where(in_scope("file_year", "file_departement")))
-    _store(catalog.SALES, sales.clean_sales(read.rows).where(in_scope("year", "code_departement")), lake, read)
+    own_files = raw.transactions().where(in_scope("file_year", "file_departement"))
+    transactions, nb_read = _counting(raw, "mutations", own_files)
+    rows = sales.clean_sales(transactions, catalog.SOURCED_SALES.columns).where(in_scope("year", "code_departement"))
+    _store(catalog.SOURCED_SALES, rows, lake, nb_read)
     comparison = named(nb_sales_before="coalesce(earlier.nb_sales, 0)", replaced="file IS DISTINCT FROM earlier.file")
     after = _sales_partitions(lake).join(before, "folder", "left")
     return after.select("folder.*", "nb_sales", "total_value", *comparison)
@@ -90,49 +108,63 @@ def quarantine_removed_rows(raw: RawSource, lake: Lake) -> DataFrame:
 
 
 def _clean_cube(
-    table: Table, cube: Cube, flatten: Callable[[DataFrame], DataFrame], raw: RawSource, lake: Lake, scope: Scope
+    table: Table,
+    cube: Cube,
+    flatten: Callable[[DataFrame], DataFrame],
+    raw: RawSource,
+    lake: Lake,
+    scope: Scope,
+    prune: bool,
 ) -> RowCounts:
-    in_vintage = scope.for_cube(cube).covers_year("year")
-    read = Counted(raw.documents(cube.slim).where(in_vintage))
-    rows = flatten(read.rows)
+    in_scope = scope.for_cube(cube).covers_year("year")
+    documents, nb_read = _counting(raw, cube.table, raw.documents(cube.slim).where(in_scope))
+    rows = flatten(documents)
     if "code_departement" in table.partition_by:
-        rows = rows.where(scope.covers_department("code_departement"))
+        in_scope &= scope.covers_department("code_departement")
+        rows = rows.where(in_scope)
     elif scope.departments:
         rows = rows.where(scope.covers_commune("code_insee"))
+        if "area" in table.derived:
+            in_scope &= F.col("area").isin(*(department[:2] for department in scope.departments))
         if lake.holds(table):
-            # A vintage is replaced whole, so the other departments are carried over as they are.
-            rows = rows.unionByName(lake.read(table).where(in_vintage & ~scope.covers_commune("code_insee")))
-    return _store(table, rows, lake, read)
+            # A partition is replaced whole, so its other departments are carried over as they are.
+            lake.silver.recover(table)
+            rows = rows.unionByName(lake.silver.read(table, in_scope).where(~scope.covers_commune("code_insee")))
+    if table.derived and lake.holds(table) and not prune:
+        # Below the vintage, folders only spread the rows: a vintage that is produced is replaced with all of them.
+        rows, prune = materialize(rows), True
+        in_scope &= F.expr(one_of("year", (row.year for row in rows.select("year").dropna().distinct().collect())))
+    return _store(table, rows, lake, nb_read, in_scope if prune else None)
 
 
-def clean_population(raw: RawSource, lake: Lake, scope: Scope = EVERYTHING) -> RowCounts:
+def clean_population(raw: RawSource, lake: Lake, scope: Scope = EVERYTHING, prune: bool = False) -> RowCounts:
     """Write the census totals of the vintage and departments in scope."""
 
     def flatten(documents: DataFrame) -> DataFrame:
         return cubes.population(documents, raw.communes())
 
-    return _clean_cube(catalog.POPULATION, CENSUS_CUBE, flatten, raw, lake, scope)
+    return _clean_cube(catalog.POPULATION, CENSUS_CUBE, flatten, raw, lake, scope, prune)
 
 
-def clean_age_sex(raw: RawSource, lake: Lake, scope: Scope = EVERYTHING) -> RowCounts:
+def clean_age_sex(raw: RawSource, lake: Lake, scope: Scope = EVERYTHING, prune: bool = False) -> RowCounts:
     """Write the inhabitants by sex and age of the vintage and departments in scope."""
-    return _clean_cube(catalog.AGE_SEX, CENSUS_CUBE, cubes.age_sex, raw, lake, scope)
+    return _clean_cube(catalog.AGE_SEX, CENSUS_CUBE, cubes.age_sex, raw, lake, scope, prune)
 
 
-def clean_income(raw: RawSource, lake: Lake, scope: Scope = EVERYTHING) -> RowCounts:
+def clean_income(raw: RawSource, lake: Lake, scope: Scope = EVERYTHING, prune: bool = False) -> RowCounts:
     """Write the median incomes of the vintage and departments in scope."""
-    return _clean_cube(catalog.INCOME, INCOME_CUBE, cubes.income, raw, lake, scope)
+    return _clean_cube(catalog.INCOME, INCOME_CUBE, cubes.income, raw, lake, scope, prune)
 
 
-def clean_facilities(raw: RawSource, lake: Lake, scope: Scope = EVERYTHING) -> RowCounts:
+def clean_facilities(raw: RawSource, lake: Lake, scope: Scope = EVERYTHING, prune: bool = False) -> RowCounts:
     """Write the facility counts of the vintage and departments in scope."""
-    return _clean_cube(catalog.FACILITIES, FACILITY_CUBE, cubes.facilities, raw, lake, scope)
+    return _clean_cube(catalog.SOURCED_FACILITIES, FACILITY_CUBE, cubes.delivered_facilities, raw, lake, scope, prune)
 
 
 def clean_stations(raw: RawSource, lake: Lake) -> RowCounts:
     """Replace the whole station table: its source is one national snapshot."""
     read = Counted(raw.stations())
-    return _store(catalog.STATIONS, stations.clean_stations(read.rows, raw.station_traffic()), lake, read)
+    return _store(catalog.STATIONS, stations.clean_stations(read.rows, raw.station_traffic()), lake, read.total)
 
 
 _SCOPED_JOBS = {
@@ -144,6 +176,6 @@ _SCOPED_JOBS = {
 }
 
 
-def clean(table: Table, raw: RawSource, lake: Lake, scope: Scope = EVERYTHING) -> RowCounts:
+def clean(table: Table, raw: RawSource, lake: Lake, scope: Scope = EVERYTHING, prune: bool = False) -> RowCounts:
     """Run the job that writes a cleaned table."""
-    return clean_stations(raw, lake) if table == catalog.STATIONS else _SCOPED_JOBS[table](raw, lake, scope)
+    return clean_stations(raw, lake) if table == catalog.STATIONS else _SCOPED_JOBS[table](raw, lake, scope, prune)

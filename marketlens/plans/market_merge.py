@@ -1,65 +1,66 @@
-"""Keeping the city market table current by merging only what new deliveries changed."""
+"""Keeping the sales and the city market table current by merging only what new deliveries changed."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.catalog import BY_YEAR, CITY_METRICS
+from marketlens.catalog import CITY_METRICS, SALES, SOURCED_SALES
 from marketlens.functions.sql import case, exprs, named, struct
 from marketlens.gold.market import CITY_YEAR, city_metrics, city_sales, dated
-from marketlens.operators.joins import lookup_join
-from marketlens.silver.sales import clean_sales, delivered_transactions
+from marketlens.plans.publishing import merge_served, replace_served
+from marketlens.plans.sales_updates import of_transactions, stored_sales_of, update_sales
+from marketlens.silver.sales import IS_DWELLING_SALE, clean_sales, delivered_transactions
 from marketlens.storage.lake import Lake
-from marketlens.storage.merged import DELETED, MergedTable
+from marketlens.storage.merges import DELETED
 from marketlens.storage.scratch import materialize
 from marketlens.storage.stores import Table
 
-MARKET = Table("city_metrics", CITY_METRICS.ddl, CITY_METRICS.key, partition_by=BY_YEAR)
 HEADLINE_FIGURES = ("nb_transactions", "prix_m2_median", "prix_m2_mean")
 CHANGES = (
-    f"{MARKET.ddl}, {DELETED} boolean, "
+    f"{CITY_METRICS.ddl}, {DELETED} boolean, "
     "previous struct<nb_transactions bigint, prix_m2_median double, prix_m2_mean double>"
 )
 
 
-def market_table(lake: Lake) -> MergedTable:
-    return MergedTable(lake.spark, lake.maintained, MARKET)
-
-
 def start(transactions: DataFrame, figures: DataFrame, lake: Lake, until: datetime) -> None:
-    """Write the table from the rows delivered before `until`, unless it exists already."""
-    early = transactions.where(F.col("ingested_at") < until)
-    market_table(lake).merge("start", lambda: city_metrics(clean_sales(early), figures))
+    """Write the sales and the market table from the rows delivered before `until`, where no job has yet."""
+    if not lake.holds(SALES):
+        lake.write(SOURCED_SALES, clean_sales(transactions.where(F.col("ingested_at") < until), SOURCED_SALES.columns))
+    if not lake.holds(CITY_METRICS):
+        replace_served(CITY_METRICS, city_metrics(lake.read(SALES), figures), lake)
 
 
 def merge_deliveries(transactions: DataFrame, figures: DataFrame, lake: Lake, since: datetime) -> DataFrame:
     """Take in the rows delivered from `since` on, and list the city years whose headline figures changed.
 
-    The merge is named after those deliveries and its changes are saved before they are applied.
-    Repeating it, or rerunning it after an interruption, gives the same table and the same list.
+    Only the transactions that got a new dwelling are judged again, and only their city years recomputed.
+    The merge is named after the deliveries and its changes are saved before they are served, so repeating
+    it, or rerunning it after an interruption, gives the same tables and the same list.
     """
-    delivered = transactions.where(F.col("ingested_at") >= since)
+    dwellings = transactions.where(IS_DWELLING_SALE)
+    delivered = dwellings.where(F.col("ingested_at") >= since)
     nb_rows, latest = delivered.selectExpr("count(*)", "unix_micros(max(ingested_at))").first()
     merge_id = f"{int(since.timestamp())}-{latest or 0}-{nb_rows}"
-    table, changes = market_table(lake), Table(f"market_changes/{merge_id}", CHANGES, MARKET.key)
-    table.recover()
+    progress, changes = lake.progress("market_merge"), Table(f"market_changes/{merge_id}", CHANGES, CITY_METRICS.key)
 
     def save_changes() -> int:
-        judged = materialize(city_sales(dated(delivered_transactions(transactions))))
-        affected = materialize(judged.where(F.col("last_delivery") >= since).select(*CITY_YEAR).distinct())
-        sales = lookup_join(judged.where("is_clean"), affected, CITY_YEAR, "left_semi")
-        stored = table.read().join(affected, CITY_YEAR, "left_semi")
-        return lake.audit.write(changes, _differences(stored, city_metrics(sales, figures)))
-
-    lake.progress("market_merge").once(merge_id, save_changes)
+        ids = materialize(delivered.select("id_mutation").distinct())
+        judged = materialize(delivered_transactions(of_transactions(dwellings, ids)).where("prix_m2 IS NOT NULL"))
+        update_sales(judged, lake)
+        affected = materialize(city_sales(dated(judged)).select(*CITY_YEAR).distinct())
+        stored = lake.read(CITY_METRICS).join(affected, CITY_YEAR, "left_semi")
+        return lake.audit.write(changes, _differences(stored, city_metrics(stored_sales_of(affected, lake), figures)))
+
+    lake.recover(CITY_METRICS)
+    progress.once(merge_id, save_changes)
     saved = lake.audit.read(changes)
-    table.merge(merge_id, lambda: saved)
+    progress.once(f"{merge_id}-served", lambda: merge_served(CITY_METRICS, saved, lake))
     return _headline_changes(saved)
 
 
 def _differences(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    figures = struct(*(name for name in MARKET.columns if name not in MARKET.key))
+    figures = struct(*(name for name in CITY_METRICS.columns if name not in CITY_YEAR))
     previous = struct(*(f"stored.{name}" for name in HEADLINE_FIGURES))
     return (
         fresh.join(stored.select(*CITY_YEAR, *named(stored=figures)), CITY_YEAR, "full")

@@ -1,24 +1,75 @@
 """The jobs that write the serving tables."""
 
 import logging
+from collections.abc import Mapping, Sequence
+from functools import partial
 
+from pyspark.sql import DataFrame
+
+from marketlens import catalog
 from marketlens.gold import constraints
+from marketlens.operators.frames import union_all
 from marketlens.plans.tables import Tables
+from marketlens.session import side_by_side
+from marketlens.storage.database import DatabaseStore, Store
 from marketlens.storage.lake import Lake
-from marketlens.storage.stores import Store, Table
+from marketlens.storage.merges import matching, surviving
+from marketlens.storage.stores import Table
 
 log = logging.getLogger(__name__)
 
 
+def replace_served(table: Table, rows: DataFrame, lake: Lake) -> int:
+    """Replace all rows of a serving table. In a database, those that it would refuse are quarantined."""
+    if isinstance(lake.gold, DatabaseStore):
+        return _load(rows, constraints.CONSTRAINTS[table.name], lake.gold, lake).loaded
+    return lake.write(table, rows)
+
+
+def merge_served(table: Table, changes: DataFrame, lake: Lake) -> None:
+    """Apply one stored change per key to a serving table; a true `deleted` column deletes the key.
+
+    Such a table has a row per city and period however many sales there are, so it is swapped whole.
+    """
+    if changes.isEmpty():
+        return
+    lake.recover(table)
+    merged = matching(lake.read(table), changes, table.key, "left_anti").unionByName(table.conform(surviving(changes)))
+    if isinstance(lake.gold, DatabaseStore):
+        replace_served(table, merged, lake)
+    else:
+        lake.gold.rewrite(table, table.partition_sizes(changes), merged)
+
+
 def publish(table: Table, tables: Tables, lake: Lake) -> int:
-    """Rebuild a serving table and replace all its rows in the lake. Returns how many it now has."""
-    written = lake.write(table, tables.build(table))
+    """Rebuild a serving table and replace all its rows. Returns how many it now has."""
+    written = replace_served(table, tables.build(table), lake)
     log.info("%s: wrote %d rows", table.name, written)
     return written
 
 
-def export_constrained(table: Table, tables: Tables, target: Store, lake: Lake) -> constraints.LoadReport:
-    """Load a serving table into `target` under the database's constraints; rejects stay in the lake."""
-    report = constraints.load(tables[table], constraints.CONSTRAINTS[table.name], target, lake.audit)
-    log.info("%s: loaded %d rows, rejected %d", table.name, report.loaded, report.rejected)
+def _load(rows: DataFrame, declared: constraints.Constraints, target: Store, lake: Lake) -> constraints.LoadReport:
+    report = constraints.load(rows, declared, target, lake.audit)
+    log.info("%s: loaded %d rows, rejected %d", declared.loaded.name, report.loaded, report.rejected)
     return report
+
+
+def load_for_application(
+    tables: Tables,
+    target: Store,
+    lake: Lake,
+    chosen: Sequence[Table] = catalog.SERVED,
+    names: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Load serving tables into `target` under the application's names and constraints; returns their control totals.
+
+    `names` gives a table another than its usual schema-qualified name. Rejected rows stay in the lake.
+    A table whose load fails keeps its earlier rows, and the others are loaded before the failure is raised.
+    """
+
+    def load(table: Table) -> DataFrame:
+        declared = constraints.CONSTRAINTS[table.name].published_as((names or {}).get(table.name))
+        _load(tables[table], declared, target, lake)
+        return constraints.control_totals(declared, target, lake.audit)
+
+    return union_all(side_by_side(lake.spark, [partial(load, table) for table in chosen]))

@@ -69,7 +69,8 @@ def refresh(
 ) -> list[TableStatus]:
     """Run a refresh, or resume the last one of this scope if it didn't reach its end, unless told to `start_over`.
 
-    The tables of one layer are written side by side. A failed gate is reported, not raised.
+    Within the scope the tables end up as in a fresh build. Those of one layer are written side by side.
+    A failed gate is reported, not raised.
     """
     runs = lake.progress(f"{job.name}/{scope.label}")
     if start_over:
@@ -82,7 +83,7 @@ def refresh(
         return side_by_side(lake.spark, steps)
 
     def write_cleaned(table: Table) -> dict:
-        return asdict(clean(table, raw, lake, EVERYTHING if table in job.borrowed else scope))
+        return asdict(clean(table, raw, lake, EVERYTHING if table in job.borrowed else scope, prune=True))
 
     packs = {pack.table: pack for pack in map(load_pack, job.gates)}
 

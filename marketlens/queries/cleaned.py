@@ -61,13 +61,14 @@ def sales_backfill(spark: SparkSession, folder: str) -> DataFrame:
     backfill.backfill(transactions, lake, years[:1])
     if failed := backfill.backfill(transactions, lake, years).failed:
         raise RuntimeError(f"the backfill failed for {failed}")
-    return backfill.history_totals(lake)
+    return backfill.stored_totals(lake)
 
 
 def sales_partition_rerun(spark: SparkSession, folder: str) -> DataFrame:
     """Load the sales known before 2025, then reprocess 2024; each partition's totals before and after."""
     raw, lake = RawSource(spark, folder), Lake.scratch(spark)
-    lake.write(catalog.SALES, sales.clean_sales(raw.transactions().where(F.col("ingested_at") < FIRST_LOAD_TIME)))
+    early = raw.transactions().where(F.col("ingested_at") < FIRST_LOAD_TIME)
+    lake.write(catalog.SOURCED_SALES, sales.clean_sales(early, catalog.SOURCED_SALES.columns))
     return cleaning.rerun_sales_year(raw, lake, RERUN_YEAR)
 
 

@@ -2,7 +2,6 @@
 
 from dataclasses import asdict
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +10,6 @@ from marketlens.gold import constraints
 from marketlens.operators.frames import literal_rows, union_all
 from marketlens.plans import market_merge, publishing, refresh
 from marketlens.plans.tables import Tables
-from marketlens.session import side_by_side
 from marketlens.sources.raw import RawSource
 from marketlens.storage.lake import Lake
 from marketlens.storage.scratch import materialize
@@ -70,10 +68,16 @@ def gold_load_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Load cities and stations under the database's constraints; the rows and columns that were refused."""
     tables, lake = Tables.at(spark, folder), Lake.scratch(spark)
     loaded = (catalog.CITY_METRICS, catalog.CITY_STATIONS)
-    side_by_side(spark, [partial(publishing.export_constrained, table, tables, lake.gold, lake) for table in loaded])
+    publishing.load_for_application(tables, lake.gold, lake, loaded)
     return union_all(constraints.rejects(constraints.CONSTRAINTS[table.name], lake.audit) for table in loaded)
 
 
+def serving_tables_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all serving tables under the application's names and constraints; control totals of each, read back."""
+    lake = Lake.scratch(spark)
+    return publishing.load_for_application(Tables.at(spark, folder), lake.gold, lake)
+
+
 def city_metrics_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Store the market table as of 1 July 2025 and merge the later deliveries; the city years that changed."""
     tables, lake = Tables.at(spark, folder), Lake.scratch(spark)

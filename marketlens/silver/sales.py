@@ -6,9 +6,10 @@ price per square metre is only meaningful when it covers exactly one dwelling.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from marketlens.catalog import SALES
+from marketlens.catalog import SALES, SOURCED_SALES
 from marketlens.functions.codes import commune_code
 from marketlens.functions.parsing import blank_to_null, iso_date, plain_decimal, small_count
 from marketlens.functions.sql import case, exprs, named, one_of, only_if, struct
@@ -68,22 +69,24 @@ def _broken_bound(value: str, surface: str, price: str) -> str:
     )
 
 
-def _per_transaction(transactions: DataFrame, columns: Sequence[str], pick: str, **totals: str) -> DataFrame:
+def _per_transaction(
+    transactions: DataFrame, columns: Sequence[str], pick: str, wanted: Column | bool = True
+) -> DataFrame:
     """One dwelling row of each transaction, chosen by the aggregate `pick`, and whether the sale `is_clean`.
 
     This is an aggregation rather than a window count, so a transaction with millions of rows
     shrinks to one row per task before the shuffle. The columns travel as one struct, so every use
-    of the result within a plan shares that shuffle. They are null for an implausible dwelling.
+    of the result within a plan shares that shuffle. They are null for an implausible or unwanted dwelling.
     """
     is_plausible = f"{_broken_bound('valeur_fonciere', 'surface_reelle_bati', 'prix_m2')} IS NULL"
     dwelling = only_if(is_plausible, struct(*(name for name in columns if name != "id_mutation")))
     unpacked = (name if name == "id_mutation" else f"dwelling.{name}" for name in columns)
     return (
         dwelling_rows(transactions)
-        .withColumns(exprs(dwelling=dwelling))
+        .withColumn("dwelling", F.when(F.lit(wanted), F.expr(dwelling)))
         .groupBy("id_mutation")
-        .agg(*named(nb_dwellings="count(*)", dwelling=pick, **totals))
-        .selectExpr(*unpacked, *totals, "nb_dwellings = 1 AND dwelling IS NOT NULL AS is_clean")
+        .agg(*named(nb_dwellings="count(*)", dwelling=pick))
+        .selectExpr(*unpacked, "nb_dwellings = 1 AND dwelling IS NOT NULL AS is_clean")
     )
 
 
@@ -93,18 +96,22 @@ def judged_transactions(transactions: DataFrame, columns: Sequence[str]) -> Data
 
 
 def delivered_transactions(transactions: DataFrame) -> DataFrame:
-    """Per transaction with a dwelling, whether it `is_clean` and the time of its `last_delivery`.
+    """Per transaction with a dwelling, whether it `is_clean`.
 
     The other columns are those of the dwelling delivered first, the only one that can have been published.
     """
-    return _per_transaction(
-        transactions, SALES.columns, "min_by(dwelling, ingested_at)", last_delivery="max(ingested_at)"
-    )
+    return _per_transaction(transactions, SOURCED_SALES.columns, "min_by(dwelling, ingested_at)")
+
 
+def clean_sales(
+    transactions: DataFrame, columns: Sequence[str] | None = None, wanted: Column | bool = True
+) -> DataFrame:
+    """One typed row per plausible single-dwelling sale that is `wanted`.
 
-def clean_sales(transactions: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One typed row per plausible single-dwelling sale. Only the `columns` asked for are shuffled."""
-    return judged_transactions(transactions, columns or SALES.columns).where("is_clean").drop("is_clean")
+    Only the `columns` asked for are shuffled, and of the other dwellings only the id.
+    """
+    judged = _per_transaction(transactions, columns or SALES.columns, "first(dwelling)", wanted)
+    return judged.where("is_clean").drop("is_clean")
 
 
 def removed_rows(transactions: DataFrame) -> DataFrame:

@@ -1 +1 @@
-"""Where results go: partitioned folders, serving tables, merged tables and scratch space."""
+"""Where results go: partitioned folders, databases, merges into them and scratch space."""

@@ -6,9 +6,10 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.storage.database import Store, open_store
 from marketlens.storage.progress import Progress
 from marketlens.storage.scratch import scratch_folder
-from marketlens.storage.stores import FolderStore, Store, Table, open_store
+from marketlens.storage.stores import FolderStore, Table
 
 
 @dataclass(frozen=True)
@@ -43,9 +44,9 @@ class Lake:
         return FolderStore(self.spark, f"{self.root}/audit")
 
     @property
-    def maintained(self) -> str:
-        """Tables kept current by merges rather than reloads."""
-        return f"{self.root}/maintained"
+    def maintained(self) -> FolderStore:
+        """The checkpoints of the streams, what they remember, and the tables that only they write."""
+        return FolderStore(self.spark, f"{self.root}/maintained")
 
     @property
     def reports(self) -> str:
@@ -65,6 +66,11 @@ class Lake:
         store = self.store(table)
         return not isinstance(store, FolderStore) or store.holds(table)
 
+    def recover(self, table: Table) -> None:
+        """Finish an interrupted rewrite of a table. A database needs none: it changes in one transaction."""
+        if isinstance(store := self.store(table), FolderStore):
+            store.recover(table)
+
     def read(self, table: Table) -> DataFrame:
         return self.store(table).read(table)
 

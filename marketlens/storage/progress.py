@@ -21,9 +21,6 @@ class Progress:
     def nb_finished(self) -> int:
         return files.count_matches(self.spark, self._marker("*"))
 
-    def finished_steps(self) -> set[str]:
-        return {path.rpartition("/")[2].removesuffix(".json") for path in files.matches(self.spark, self._marker("*"))}
-
     def outcome(self, step: str):
         return files.read_json(self.spark, self._marker(step))
 

@@ -1,32 +1,46 @@
-"""Declared tables, stored as Parquet folders or in a database."""
+"""Declared tables, stored as Parquet folders."""
 
-from collections.abc import Mapping, Sequence
+import json
+import math
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from contextlib import suppress
-from dataclasses import dataclass, field
-from functools import cached_property
+from dataclasses import dataclass, field, replace
+from functools import cached_property, partial
+from itertools import accumulate
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketlens.functions.sql import exprs, literal, named, one_of, struct
+from marketlens.session import side_by_side
 from marketlens.storage import files
-from marketlens.storage.scratch import materialize
+from marketlens.storage.scratch import OwnFolder
 
 LOAD_TIME = "updated_at"
 # Spark files empty text under the null partition; this folder name keeps the two apart.
 EMPTY_TEXT_PARTITION = "__EMPTY_TEXT__"
-# Give up on an unreachable server after 10 seconds, and on a locked table after a minute.
-POSTGRESQL_OPTIONS = {"driver": "org.postgresql.Driver", "connectTimeout": "10", "options": "-c lock_timeout=60000"}
+ROWS_PER_FILE = 1_000_000
+STAGING, PENDING_PLAN = "_staging", "pending.json"
+
+# A condition on partition columns.
+type Partitions = Column | str
+
+
+class RowCountError(RuntimeError):
+    """A copy of some rows doesn't have as many as it should."""
 
 
 @dataclass(frozen=True)
 class Table:
     """The name, columns and key of a table.
 
-    The rows of a `served` table carry their load time. `small_folders` says that a partition has a
-    bounded number of rows, such as one per commune of a department.
+    The rows of a `served` table carry their load time, and applications know it as `published_as`.
+    `small_folders` says that a partition has a bounded number of rows, such as one per commune of a
+    department. `derived` has the formulas of the text partition levels that aren't columns.
     """
 
     name: str
@@ -34,7 +48,9 @@ class Table:
     key: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
     served: bool = False
+    published_as: str | None = None
     small_folders: bool = False
+    derived: Mapping[str, str] = field(default_factory=dict, hash=False)
 
     @cached_property
     def schema(self) -> StructType:
@@ -50,9 +66,23 @@ class Table:
         return rows.selectExpr(*casts, *extra)
 
     def for_storage(self, rows: DataFrame) -> DataFrame:
-        typed = self.conform(rows)
+        typed = self.conform(rows).withColumns(exprs(**self.derived))
         return typed.withColumn(LOAD_TIME, F.current_timestamp()) if self.served else typed
 
+    @property
+    def partition(self) -> str:
+        """The formula of a text that names a row's partition."""
+        return f"to_json({struct(*self.partition_by)})"
+
+    def partition_sizes(self, rows: DataFrame) -> dict[str, int]:
+        """The number of rows in each partition that has any. This collects one entry per folder."""
+        sizes = rows.withColumns(exprs(**self.derived)).groupBy(*self.partition_by).count()
+        return dict(sizes.where("count > 0").selectExpr(self.partition, "count").collect())
+
+    def within(self, partitions: Iterable[str]) -> Partitions:
+        """The condition that prunes a scan to some named partitions."""
+        return one_of(self.partition, partitions)
+
     def arranged(self, rows: DataFrame) -> DataFrame:
         """Distribute the rows for writing. With one level of folders there are few, and any task may write to all."""
         if len(self.partition_by) < 2:
@@ -115,6 +145,17 @@ def _relabel_partitions(table: Table, rows: DataFrame, old: str, new: str) -> Da
     return rows.replace(old, new, list(table.partition_by)) if table.partition_by else rows
 
 
+def _dealt_into_files(table: Table, rows: DataFrame, nb_files: Mapping[str, int]) -> DataFrame:
+    """Spread each partition evenly over as many tasks as it is to have files, in the order of the key."""
+    firsts = accumulate(nb_files.values(), initial=0)
+    numbers = {partition: [first, count] for (partition, count), first in zip(nb_files.items(), firsts)}
+    own = F.expr(f"from_json({literal(json.dumps(numbers))}, 'map<string, array<int>>')[{table.partition}]")
+    usual_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max([1, min(sum(nb_files.values()), usual_tasks), *nb_files.values()])
+    dealt = rows.repartitionById(tasks, (own[0] + F.pmod(F.hash(*(table.key or table.columns)), own[1])) % tasks)
+    return dealt.sortWithinPartitions(*table.partition_by, *table.key)
+
+
 @dataclass(frozen=True)
 class FolderStore:
     """One Parquet folder per table."""
@@ -129,69 +170,107 @@ class FolderStore:
         """Whether a write of the table has ever completed."""
         return files.exists(self.spark, self._description(table))
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table, partitions: Partitions = "true") -> DataFrame:
         """Read with the declared types, so that department '01' stays text."""
-        stored = self.spark.read.schema(table.ddl).parquet(self.path(table))
-        return _relabel_partitions(table, stored, EMPTY_TEXT_PARTITION, "").selectExpr(*table.columns)
+        return self._scan(table, partitions).selectExpr(*table.columns)
 
     def read_undeclared(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{name}")
 
-    def write(self, table: Table, rows: DataFrame) -> int:
+    def data_files(self, table: Table, partitions: Partitions = "true") -> DataFrame:
+        """The partition columns and `nb_rows` of each `file` that has rows. No column is read for it."""
+        rows = self._scan(table, partitions, file="_metadata.file_path")
+        return rows.groupBy(*table.partition_by, "file").agg(*named(nb_rows="count(*)"))
+
+    def write(self, table: Table, rows: DataFrame, replacing: Partitions | None = None) -> int:
         """Replace the partitions that the rows fall in, or the whole table if it has none.
 
-        Returns the number of rows written. A failed write leaves the earlier rows readable.
+        Of the partitions in `replacing`, those that get no rows are emptied. Returns the number of rows
+        written. A failed write leaves the earlier rows readable.
+        """
+        self.recover(table)
+        return self._overwrite(table, table.arranged(table.for_storage(rows)), replacing)
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add files to a partitioned table. Each appears whole, but an interruption can leave some of them out.
+
+        Spark's own append could also publish what an earlier, interrupted one had left in its working folder.
+        """
+        self.recover(table)
+        draft = OwnFolder(self.spark, f"{self.path(table)}/{STAGING}", "append")
+        ordered = table.arranged(table.for_storage(rows)).sortWithinPartitions(*table.partition_by, *table.key)
+        labelled = _relabel_partitions(table, ordered, "", EMPTY_TEXT_PARTITION)
+        labelled.write.partitionBy(*table.partition_by).parquet(f"{draft.path}/rows")
+        for file in files.matches(self.spark, f"{draft.path}/rows/{'*/' * len(table.partition_by)}*.parquet"):
+            files.rename(self.spark, file, f"{self.path(table)}/{file.partition(f'{draft.name}/rows/')[2]}")
+        draft.remove()
+        self._describe(table)
+
+    def rewrite(
+        self,
+        table: Table,
+        partitions: Collection[str],
+        rows: DataFrame,
+        rows_per_file: int = ROWS_PER_FILE,
+        expected_sizes: Mapping[str, int] | None = None,
+    ) -> None:
+        """Replace named partitions by rows that derive from them, in no more files than their size calls for.
+
+        The rows are staged and counted before the first old file is given up, so `recover` can finish the job.
         """
-        typed = _relabel_partitions(table, table.for_storage(rows), "", EMPTY_TEXT_PARTITION)
+        copy = OwnFolder(self.spark, f"{self.path(table)}/{STAGING}", "rewrite")
+        try:
+            table.conform(rows).write.parquet(f"{copy.path}/rows")
+            sizes = table.partition_sizes(self.spark.read.schema(table.ddl).parquet(f"{copy.path}/rows"))
+            if expected_sizes not in (None, sizes):
+                raise RowCountError(f"{table.name} would have {sizes} rows instead of {expected_sizes}")
+        except Exception:
+            copy.remove()
+            raise
+        nb_files = {partition: math.ceil(sizes.get(partition, 0) / rows_per_file) for partition in partitions}
+        files.write_json(self.spark, f"{copy.path}/{PENDING_PLAN}", nb_files)
+        self._finish_rewrite(table, copy.path)
+        copy.remove()
+
+    def recover(self, table: Table) -> None:
+        """Finish a rewrite that was interrupted. Every job that changes a table starts with this."""
+        for plan in list(files.matches(self.spark, f"{self.path(table)}/{STAGING}/*/{PENDING_PLAN}")):
+            self._finish_rewrite(table, plan.rpartition("/")[0])
+
+    def _finish_rewrite(self, table: Table, copy: str) -> None:
+        nb_files = files.read_json(self.spark, f"{copy}/{PENDING_PLAN}")
+        staged = self.spark.read.parquet(f"{copy}/rows")
+        # The job that staged the rows may have known more of the table's columns than this one.
+        rows = replace(table, ddl=staged.schema.toDDL()).for_storage(staged)
+        emptied = [partition for partition, count in nb_files.items() if count == 0]
+        self._overwrite(table, _dealt_into_files(table, rows, nb_files), table.within(emptied) if emptied else None)
+        files.rename(self.spark, f"{copy}/{PENDING_PLAN}", f"{copy}/done.json")
+
+    def _overwrite(self, table: Table, rows: DataFrame, replacing: Partitions | None) -> int:
         if table.partition_by:
-            counted = Counted(table.arranged(typed))
+            earlier = [] if replacing is None or not self.holds(table) else self._one_file_each(table, replacing)
+            counted = Counted(_relabel_partitions(table, rows, "", EMPTY_TEXT_PARTITION))
             partition_writer(counted.rows, table.partition_by).parquet(self.path(table))
-            nb_rows = counted.total()
+            nb_rows, nothing = counted.total(), rows.drop(*table.partition_by).limit(0)
+            left_over = (file.rpartition("/")[0] for file in earlier if files.exists(self.spark, file))
+            side_by_side(self.spark, [partial(nothing.write.parquet, folder, "overwrite") for folder in left_over])
         else:
-            nb_rows = replace_whole(typed, self.path(table), "parquet").nb_rows
-        with suppress(FileExistsError):
-            files.write_json(self.spark, self._description(table), {"columns": table.ddl, "key": table.key})
+            nb_rows = replace_whole(rows, self.path(table), "parquet").nb_rows
+        self._describe(table)
         return nb_rows
 
-    def _description(self, table: Table) -> str:
-        return f"{self.path(table)}/_table.json"
-
-
-@dataclass(frozen=True)
-class DatabaseStore:
-    """One database table per table, over JDBC. `options` holds credentials and the like."""
-
-    spark: SparkSession
-    url: str
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    max_connections: int = 8
-
-    def read(self, table: Table) -> DataFrame:
-        return table.conform(self.read_undeclared(table.name))
-
-    def read_undeclared(self, name: str) -> DataFrame:
-        return self.spark.read.jdbc(self.url, name, properties=self._properties(fetchsize="10000"))
-
-    def write(self, table: Table, rows: DataFrame) -> int:
-        """Truncate and reload, which keeps the table's own types, indexes and grants.
-
-        The rows are computed first, so a failing computation leaves the table untouched.
-        """
-        ready = materialize(table.for_storage(rows))
-        properties = self._properties(truncate="true", numPartitions=str(self.max_connections))
-        ready.write.jdbc(self.url, table.name, mode="overwrite", properties=properties)
-        return ready.count()
-
-    def _properties(self, **settings: str) -> dict[str, str]:
-        dialect = POSTGRESQL_OPTIONS if self.url.startswith("jdbc:postgresql:") else {}
-        return {**dialect, **settings, **self.options}
-
+    def _one_file_each(self, table: Table, partitions: Partitions) -> list[str]:
+        chosen = self.data_files(table, partitions).groupBy(*table.partition_by).agg(*named(file="min(file)"))
+        return [unquote(row.file) for row in chosen.collect()]
 
-type Store = FolderStore | DatabaseStore
+    def _scan(self, table: Table, partitions: Partitions, **more: str) -> DataFrame:
+        schema = ", ".join([table.ddl, *(f"{level} string" for level in table.derived)])
+        stored = self.spark.read.schema(schema).parquet(self.path(table)).withColumns(exprs(**more))
+        return _relabel_partitions(table, stored, EMPTY_TEXT_PARTITION, "").where(partitions)
 
+    def _describe(self, table: Table) -> None:
+        with suppress(FileExistsError):
+            files.write_json(self.spark, self._description(table), {"columns": table.ddl, "key": table.key})
 
-def open_store(spark: SparkSession, location: str, jdbc_options: Mapping[str, str] | None = None) -> Store:
-    """A database for a JDBC URL, otherwise a folder."""
-    if location.startswith("jdbc:"):
-        return DatabaseStore(spark, location, jdbc_options or {})
-    return FolderStore(spark, location)
+    def _description(self, table: Table) -> str:
+        return f"{self.path(table)}/_table.json"

@@ -1,33 +1,28 @@
 """Facility counts, kept current as documents arrive in any order."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from marketlens.catalog import FACILITIES
+from marketlens.catalog import SOURCED_FACILITIES
+from marketlens.operators.ranking import first_per_key
 from marketlens.silver.cubes import delivered_facilities
 from marketlens.storage.lake import Lake
-from marketlens.storage.merged import MergedTable
-from marketlens.storage.stores import Table
-from marketlens.streaming.runner import drain
+from marketlens.storage.merges import replace_rows, stored_versions
+from marketlens.storage.scratch import materialize
+from marketlens.streaming.runner import current, drain
 
-LIVE_FACILITIES = Table(
-    "facilities", f"{FACILITIES.ddl}, doc_id bigint, ingested_at timestamp", FACILITIES.key, FACILITIES.partition_by
-)
 
-
-def _newer_cells(batch: DataFrame, facilities: MergedTable) -> DataFrame:
-    """The cells of a batch that are unknown, or were delivered after the stored ones."""
-    cells = delivered_facilities(batch)
-    if facilities.is_new():
-        return cells
-    delivery = F.struct("ingested_at", "doc_id")
-    stored = facilities.read().select(*FACILITIES.key, delivery.alias("stored_delivery"))
-    compared = cells.join(stored, list(FACILITIES.key), "left")
-    return compared.where(F.col("stored_delivery").isNull() | (delivery > F.col("stored_delivery")))
+def _merge_cells(batch: DataFrame, lake: Lake) -> None:
+    """Keep the later delivery of each of the batch's cells. Only its vintages and departments are read."""
+    if not lake.holds(SOURCED_FACILITIES):
+        lake.write(SOURCED_FACILITIES, delivered_facilities(batch))
+        return
+    cells = materialize(delivered_facilities(batch))
+    stored = materialize(stored_versions(lake.silver, SOURCED_FACILITIES, cells))
+    latest = first_per_key(stored.unionByName(cells), SOURCED_FACILITIES.key, ["ingested_at DESC", "doc_id DESC"])
+    replace_rows(lake.silver, SOURCED_FACILITIES, stored, latest)
 
 
 def maintain_facilities(documents: DataFrame, lake: Lake) -> DataFrame:
     """Bring the facility table up to date, and return it. The order of delivery decides, not the order of arrival."""
-    table = MergedTable(lake.spark, lake.maintained, LIVE_FACILITIES)
-    drain(documents, table, lambda batch, merge_id: table.merge(merge_id, lambda: _newer_cells(batch, table)))
-    return table.read()
+    drain(documents, lake, "facilities", lambda batch, _: _merge_cells(batch, lake))
+    return current(lake.silver, SOURCED_FACILITIES)

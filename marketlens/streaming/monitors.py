@@ -12,7 +12,6 @@ from marketlens.functions.parsing import utc_date
 from marketlens.functions.sql import call, exprs, named
 from marketlens.silver.sales import PARSED_COLUMNS
 from marketlens.storage.lake import Lake
-from marketlens.storage.merged import MergedTable
 from marketlens.storage.stores import Table
 from marketlens.streaming.runner import drain_aggregate
 
@@ -55,13 +54,9 @@ def delivery_faults(transactions: DataFrame) -> DataFrame:
 
 def monitor_deliveries(transactions: DataFrame, lake: Lake) -> DataFrame:
     """Bring the stored fault counts and alerts up to date with a stream of raw rows, and return them."""
-    table = MergedTable(lake.spark, lake.maintained, DELIVERY_FAULTS)
-    drain_aggregate(delivery_faults(transactions), table)
-    return table.read().drop("landing_year")
+    return drain_aggregate(delivery_faults(transactions), lake, DELIVERY_FAULTS).drop("landing_year")
 
 
 def maintain_manifest(requests: DataFrame, lake: Lake) -> DataFrame:
     """Bring the record of each object's stored version up to date with a stream of requests, and return it."""
-    table = MergedTable(lake.spark, lake.maintained, MANIFEST)
-    drain_aggregate(stored_objects(requests), table)
-    return table.read().drop("vintage")
+    return drain_aggregate(stored_objects(requests), lake, MANIFEST).drop("vintage")

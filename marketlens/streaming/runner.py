@@ -5,9 +5,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.operators.frames import literal_rows
 from marketlens.sources.schemas import RAW_TABLES
-from marketlens.storage.merged import MergedTable
+from marketlens.storage.database import Store
+from marketlens.storage.lake import Lake
+from marketlens.storage.merges import upsert
 from marketlens.storage.scratch import materialize
+from marketlens.storage.stores import FolderStore, Table
 
 
 def arriving(spark: SparkSession, table: str, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -21,28 +25,28 @@ def arriving(spark: SparkSession, table: str, path: str, files_per_batch: int |
     return reader.parquet(re.sub(r"(\w)/*$", r"[\1]", path))
 
 
-def drain(changes: DataFrame, target: MergedTable, apply: Callable[[DataFrame, str], None]) -> None:
-    """Hand each batch to `apply` with a stable id until all files that have arrived are processed.
+def drain(changes: DataFrame, lake: Lake, name: str, apply: Callable[[DataFrame, int], None]) -> None:
+    """Hand each batch to `apply` with its number until all files that have arrived are processed.
 
-    The checkpoint lies inside the table's folder, so the two can't get out of step. A later call
-    resumes from it, and repeats an unfinished batch under the same id.
+    A later call with the same name resumes from its checkpoint, and repeats an unfinished batch under its number.
     """
     query = (
         changes.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, number: apply(batch, f"batch-{number}"))
-        .option("checkpointLocation", f"{target.path}/_checkpoint")
+        .foreachBatch(apply)
+        .option("checkpointLocation", f"{lake.maintained.root}/checkpoints/{name}")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
 
 
-def drain_aggregate(totals: DataFrame, target: MergedTable) -> None:
-    """Upsert the groups of a streaming aggregation that each batch changes."""
+def current(store: Store, table: Table) -> DataFrame:
+    """A stream's table; empty before its first batch."""
+    is_new = isinstance(store, FolderStore) and not store.holds(table)
+    return literal_rows(store.spark, [], table.ddl) if is_new else store.read(table)
 
-    def apply(batch: DataFrame, merge_id: str) -> None:
-        # Computed even when the merge is already done, or the aggregation's state would miss a replayed batch.
-        changed = materialize(batch)
-        target.merge(merge_id, lambda: changed)
 
-    drain(totals, target, apply)
+def drain_aggregate(totals: DataFrame, lake: Lake, table: Table) -> DataFrame:
+    """Upsert the groups of a streaming aggregation that each batch changes, and return the table."""
+    drain(totals, lake, table.name, lambda batch, _: upsert(lake.maintained, table, materialize(batch)))
+    return current(lake.maintained, table)

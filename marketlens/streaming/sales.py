@@ -1,82 +1,87 @@
-"""Cleaned sales and monthly prices, kept current as raw transaction rows arrive.
+"""The sales table and the monthly prices, kept current as raw transaction rows arrive.
 
-A second dwelling row can come years after the first, so no watermark could ever close a
-transaction. Instead of holding them all in Spark's state store, the stored table is the memory:
-it has a row for every transaction seen, marked deleted unless that is a clean sale.
-
-Its last partition level is the batch that first saw the transaction. New sales thus go to new
-folders, and a batch rewrites only the folders from which it withdraws a sale.
+A second dwelling row can come years after the first, so no watermark could ever close a transaction.
+Instead of holding them all in Spark's state store, a stream keeps a narrow ledger, sorted by id: every
+transaction it has seen, the batch it first came in, and where its sale was published. A stream judges
+a transaction by the rows it is given, so it must receive all of them.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from marketlens.catalog import BY_YEAR, PRICE_TREND, SALES
-from marketlens.functions.sql import exprs, literal
+from marketlens.catalog import BY_YEAR, PRICE_TREND, SALES, SOURCED_SALES
+from marketlens.functions.sql import exprs
 from marketlens.gold.market import city_sales, dated, price_trend
-from marketlens.operators.joins import lookup_join
+from marketlens.plans.publishing import merge_served, replace_served
+from marketlens.plans.sales_updates import of_transactions, stored_sales_of, update_sales
+from marketlens.session import side_by_side
 from marketlens.silver.sales import judged_transactions
+from marketlens.storage.compaction import compact
 from marketlens.storage.lake import Lake
-from marketlens.storage.merged import DELETED, MERGE_ID, MergedTable, in_partitions_of
+from marketlens.storage.merges import DELETED, SPARE_FILES, matching
 from marketlens.storage.scratch import materialize
 from marketlens.storage.stores import Table
-from marketlens.streaming.runner import drain
-
-FIRST_BATCH = "first_batch"
-MONTH = ("year", "month")
-LIVE_SALES = Table("sales", f"{SALES.ddl}, {FIRST_BATCH} string", SALES.key, (*SALES.partition_by, FIRST_BATCH))
-LIVE_TREND = Table("price_trend", PRICE_TREND.ddl, PRICE_TREND.key, BY_YEAR)
-TREND_SALES = Table(
-    "price_trend_sales",
-    f"id_mutation string, code_commune string, year int, month int, prix_m2 double, {FIRST_BATCH} string",
+from marketlens.streaming.runner import current, drain
+
+LEDGER = Table(
+    "ledger",
+    "id_mutation string, first_batch bigint, is_clean boolean, "
+    "year int, month int, code_departement string, code_commune string",
     key=SALES.key,
-    partition_by=(*MONTH, FIRST_BATCH),
+    partition_by=BY_YEAR,
 )
 
 
-def _sale_changes(batch: DataFrame, sales: MergedTable, merge_id: str) -> DataFrame:
-    """The transactions that are new in a batch, and the published sales to which it adds a dwelling."""
-    judged = judged_transactions(batch, [name for name in sales.table.columns if name != FIRST_BATCH])
-    arrived = judged.withColumns(exprs(**{DELETED: "NOT is_clean", FIRST_BATCH: literal(merge_id)})).drop("is_clean")
-    if sales.is_new():
-        return arrived
-    arrived = materialize(arrived)
-    whereabouts = dict.fromkeys(["id_mutation", "code_commune", *MONTH, *sales.table.partition_by])
-    seen = sales.stored().select(*whereabouts, DELETED)
-    known = materialize(seen.join(arrived, seen.id_mutation.eqNullSafe(arrived.id_mutation), "left_semi"))
-    new = arrived.join(known, arrived.id_mutation.eqNullSafe(known.id_mutation), "left_anti")
-    withdrawn = known.where(f"NOT {DELETED}").withColumns(exprs(**{DELETED: "true"}))
-    return new.unionByName(withdrawn, allowMissingColumns=True)
+def _take_in(batch: DataFrame, number: int, lake: Lake, stream: str) -> DataFrame:
+    """Store the sales that are new in a batch, withdraw those to which it adds a dwelling, and return both.
+
+    A batch that is repeated ignores what it has itself put in the ledger, and so comes to the same changes.
+    """
+    ledger = replace(LEDGER, name=f"{stream}_ledger")
+    arrived = materialize(judged_transactions(batch, SOURCED_SALES.columns))
+    if number == 0:
+        new, changes = arrived, arrived.where("is_clean")
+    else:
+        lake.maintained.recover(ledger)
+        earlier = lake.maintained.read(ledger).where(F.col("first_batch") < number)
+        known = materialize(of_transactions(earlier, arrived).distinct())
+        new = materialize(matching(arrived, known, ledger.key, "left_anti"))
+        withdrawn = known.where("is_clean").withColumns(exprs(is_clean="false"))
+        changes = new.where("is_clean").unionByName(withdrawn, allowMissingColumns=True)
 
+    def remember() -> None:
+        lake.maintained.append(ledger, new.withColumn("first_batch", F.lit(number)).hint("rebalance", *BY_YEAR))
+        if (number + 1) % SPARE_FILES == 0:
+            compact(lake.maintained, ledger, spare_files=SPARE_FILES)
 
-def _merge_sales(batch: DataFrame, sales: MergedTable, merge_id: str) -> None:
-    sales.merge(merge_id, lambda: _sale_changes(batch, sales, merge_id))
+    side_by_side(lake.spark, [remember, lambda: update_sales(changes, lake)])
+    return changes
 
 
 def maintain_sales(transactions: DataFrame, lake: Lake) -> DataFrame:
     """Bring the sales table up to date with a stream of raw rows, and return it."""
-    sales = MergedTable(lake.spark, lake.maintained, LIVE_SALES)
-    drain(transactions, sales, lambda batch, merge_id: _merge_sales(batch, sales, merge_id))
-    return sales.read().drop(FIRST_BATCH)
+    drain(transactions, lake, "sales", lambda batch, number: _take_in(batch, number, lake, "sales"))
+    return current(lake.silver, SALES)
 
 
-def _month_changes(sales: MergedTable, trend: MergedTable, merge_id: str) -> DataFrame:
-    """The city months in which a merge added or withdrew a sale, recomputed; an emptied one is deleted."""
-    if trend.is_new():
-        return price_trend(sales.read())
-    key, stored = list(PRICE_TREND.key), city_sales(dated(sales.stored()))
-    months = materialize(stored.where(f"{MERGE_ID} = {literal(merge_id)}").select(*key).distinct())
-    affected = lookup_join(stored.where(f"NOT {DELETED} AND {in_partitions_of(months, MONTH)}"), months, key, "semi")
-    return months.join(price_trend(affected), key, "left").withColumns(exprs(**{DELETED: "nb_transactions IS NULL"}))
+def _correct_months(changes: DataFrame, lake: Lake) -> None:
+    """Recompute the city months in which sales were added or withdrawn; an emptied one is deleted."""
+    if not lake.holds(PRICE_TREND):
+        replace_served(PRICE_TREND, price_trend(lake.read(SALES)), lake)
+        return
+    key = list(PRICE_TREND.key)
+    months = materialize(city_sales(dated(changes)).select(*key).distinct())
+    figures = months.join(price_trend(stored_sales_of(months, lake)), key, "left")
+    merge_served(PRICE_TREND, materialize(figures.withColumns(exprs(**{DELETED: "nb_transactions IS NULL"}))), lake)
 
 
 def maintain_price_trend(transactions: DataFrame, lake: Lake) -> DataFrame:
-    """Bring the exact monthly medians up to date with a stream of raw rows, and return them."""
-    sales = MergedTable(lake.spark, lake.maintained, TREND_SALES)
-    trend = MergedTable(lake.spark, lake.maintained, LIVE_TREND)
+    """Bring the sales table and its exact monthly medians up to date with a stream of raw rows; returns the medians."""
 
-    def apply(batch: DataFrame, merge_id: str) -> None:
-        _merge_sales(batch, sales, merge_id)
-        trend.merge(merge_id, lambda: _month_changes(sales, trend, merge_id))
+    def apply(batch: DataFrame, number: int) -> None:
+        _correct_months(_take_in(batch, number, lake, "price_trend"), lake)
 
-    drain(transactions, trend, apply)
-    return trend.read()
+    drain(transactions, lake, "price_trend", apply)
+    return current(lake.gold, PRICE_TREND)

@@ -11,6 +11,7 @@ from marketlens import catalog
 from marketlens.cli import main
 from marketlens.storage.lake import Lake
 from tests.support.comparison import assert_matches_sql
+from tests.support.rows import files_under, sale
 
 
 def run(lake: Path, command: str, *more: str | Path) -> tuple[int, list[dict]]:
@@ -47,7 +48,25 @@ def test_a_bad_page_is_refused(tmp_path):
 
 
 def test_landed_files_agree_with_their_manifests(built):
-    assert run(built, "verify dvf") == (0, [])
+    assert run(built, "verify") == (0, [])
+
+
+def test_a_freshly_built_table_needs_no_compaction(built):
+    assert run(built, "compact sales_silver") == (0, [])
+
+
+@pytest.mark.parametrize("years", [(2023, 2024), (2024, 2023)])
+def test_a_backfill_keeps_late_filed_sales_in_any_order_and_a_repeat_changes_no_file(source, lake, years):
+    rows = [sale("old", date_mutation="2023-05-01", file_year=2023), sale("late", date_mutation="2023-12-30")]
+    rows.append(sale("a"))
+    for year in years:
+        assert run(lake.root, "backfill", year, "--raw", source(mutations=rows).folder)[0] == 0
+    assert sorted(row.id_mutation for row in lake.read(catalog.SALES).collect()) == ["a", "late", "old"]
+    later = source(mutations=[*rows, sale("new")]).folder
+    run(lake.root, "clean sales_silver --year 2024 --raw", later)
+    before = files_under(lake.root)
+    assert run(lake.root, "backfill --raw", later) == (0, [{"done": [], "skipped": [2023, 2024], "failed": []}])
+    assert files_under(lake.root) == before and lake.read(catalog.SALES).count() == 4
 
 
 def test_a_failed_gate_exits_with_an_error_after_saving_its_report(built):
@@ -95,7 +114,9 @@ def test_an_unknown_place_exits_with_an_error(built):
     [
         ("export details", "*/part-*.json"),
         ("export districts", "*/part-*.csv"),
-        ("load age_profile_gold", "age_profile_gold/*/part-*.parquet"),
+        ("export districts --sort population --direction desc", "*/part-*.csv"),
+        ("load age_profile_gold", "demographics.commune_profile/*/part-*.parquet"),
+        ("load stations_gold --names stations_gold=rail.stops", "rail.stops/*/part-*.parquet"),
         ("train segments", "segments.json"),
         ("sweep --keep mutations=current", "mutations.parquet/part-*.parquet"),
     ],
@@ -110,7 +131,7 @@ def test_command_with_a_target(built, tmp_path, command, written):
     [
         ("requests", "audit/objects_to_land"),
         ("quarantine", "audit/removed_transaction_rows"),
-        ("merge --since 2025-07-01", "maintained/city_metrics"),
+        ("merge --since 2025-07-01", "gold/city_metrics_gold"),
     ],
 )
 def test_command_on_raw_tables(spark, raw, tmp_path, command, written):

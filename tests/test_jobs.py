@@ -1,5 +1,6 @@
 """Jobs that must give the same tables when they are stopped, restarted or repeated."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -7,11 +8,10 @@ import pytest
 from marketlens import catalog
 from marketlens.gold.market import city_metrics
 from marketlens.plans import backfill, market_merge, refresh
-from marketlens.plans.cleaning import clean_sales
+from marketlens.plans.cleaning import clean_facilities, clean_sales
 from marketlens.plans.scope import Scope
 from marketlens.plans.tables import Tables
 from marketlens.storage.lake import Lake
-from marketlens.storage.merged import MergedTable
 from marketlens.storage.scratch import materialize
 from tests.support.comparison import assert_same_rows, sorted_rows
 from tests.support.rows import at, document, facility, files_under, raw_frame, sale, station
@@ -35,18 +35,48 @@ def test_a_failed_year_stops_no_other_and_is_redone(spark, lake, monkeypatch):
     assert backfill.backfill(transactions, lake, [2025, 2024, 2023]) == backfill.BackfillReport(
         done=[2024], skipped=[2023, 2025], failed=[]
     )
-    assert sorted_rows(backfill.history_totals(lake)) == [(None, "01", 1, 1, 200_000), (2024, "01", 2, 2, 400_000)]
+    assert sorted_rows(backfill.stored_totals(lake)) == [(None, "01", 1, 1, 200_000), (2024, "01", 2, 2, 400_000)]
 
 
 def test_a_monthly_run_after_a_backfill_keeps_the_earlier_years(source, lake):
     old = sale("old", date_mutation="2023-05-01", file_year=2023)
     history = source(mutations=[old, sale("filed late", date_mutation="2023-12-30"), sale("a")])
-    backfill.adopt(lake, backfill.backfill(history.transactions(), lake, [2023, 2024]).done)
+    backfill.backfill(history.transactions(), lake, [2023, 2024])
     clean_sales(source(mutations=[sale("a"), sale("b")]), lake, Scope(2024))
     stored = lake.read(catalog.SALES).select("year", "id_mutation")
     assert sorted_rows(stored) == [(2023, "filed late"), (2023, "old"), (2024, "a"), (2024, "b")]
 
 
+def test_a_backfill_replaces_only_the_rows_of_its_own_source_year(source, lake):
+    other_file = sale("other", file_year=2025)
+    clean_sales(source(mutations=[sale("stays"), sale("goes", date_mutation="2022-01-01"), other_file]), lake)
+    backfill.backfill(source(mutations=[sale("stays"), sale("comes")]).transactions(), lake, [2024])
+    assert sorted_rows(lake.read(catalog.SALES).select("id_mutation")) == [("comes",), ("other",), ("stays",)]
+
+
+def test_a_refresh_drops_a_sale_whose_withdrawal_empties_its_partition(source, lake):
+    lonely, old = sale("lonely", code_commune="02001", code_departement="02"), sale("old", date_mutation="2021-01-01")
+    clean_sales(source(mutations=[sale("a"), lonely, old]), lake)
+    raw = source(mutations=[sale("a"), lonely, lonely])
+    clean_sales(raw, lake)
+    assert lake.read(catalog.SALES).count() == 3
+    sales_only = replace(refresh.HOUSING, cleaned=(catalog.SALES,), served=(catalog.CITY_METRICS,), gates=())
+    refresh.refresh(sales_only, raw, lake, Scope(2024))
+    assert sorted_rows(lake.read(catalog.CITY_METRICS).select("code_commune", "year")) == [
+        ("01053", 2021),
+        ("01053", 2024),
+    ]
+
+
+def test_a_facility_vintage_is_replaced_with_all_its_departments(source, lake):
+    def vintage(year: int, *codes: str) -> dict:
+        return document(year, *(facility(code, "D265", 1) for code in codes), year=year)
+
+    clean_facilities(source(facility_docs=[vintage(2023, "02001"), vintage(2024, "01053", "02001")]), lake)
+    clean_facilities(source(facility_docs=[vintage(2024, "01053")]), lake)
+    assert sorted_rows(lake.read(catalog.FACILITIES).select("year", "code_insee")) == [(2023, "02001"), (2024, "01053")]
+
+
 @pytest.mark.parametrize("stage", ["publish", "run_gate"])
 def test_a_stopped_refresh_resumes_without_redoing_finished_stages(source, lake, monkeypatch, stage):
     raw = source(facility_docs=[document(1, facility("01053", "D265", 2), facility("01053", "B207", 1))])
@@ -105,7 +135,7 @@ def test_an_interrupted_market_merge_ends_like_a_full_rebuild(source, lake, monk
     transactions, figures = tables.raw.transactions(), materialize(tables.latest_figures())
     market_merge.start(transactions, figures, lake, until=since)
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(MergedTable, "merge", fail)
+        patch.setattr(market_merge, "merge_served", fail)
         market_merge.merge_deliveries(transactions, figures, lake, since)
 
     for _ in range(2):
@@ -115,9 +145,11 @@ def test_an_interrupted_market_merge_ends_like_a_full_rebuild(source, lake, monk
             ("01053", 2022, "insert", 2000),
             ("01053", 2024, "update", 1500),
         ]
-    assert_same_rows(market_merge.market_table(lake).read(), city_metrics(tables[catalog.SALES], figures))
+    assert_same_rows(lake.read(catalog.CITY_METRICS), city_metrics(tables.build(catalog.SALES), figures))
 
     later = Tables(source(mutations=[*rows, sale("first of its year", ingested_at=at("2025-03-01"))]), lake)
     changes = market_merge.merge_deliveries(later.raw.transactions(), figures, lake, since)
     assert sorted_rows(changes.select("year", "change")) == [(2022, "delete")]
-    assert_same_rows(market_merge.market_table(lake).read(), city_metrics(later[catalog.SALES], figures))
+    assert_same_rows(lake.read(catalog.SALES), later.build(catalog.SALES))
+    assert_same_rows(lake.read(catalog.CITY_METRICS), city_metrics(later.build(catalog.SALES), figures))
+    assert later.detail("01053").first().prix_m2_mean == 1500

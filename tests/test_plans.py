@@ -7,9 +7,12 @@ import pytest
 from marketlens import catalog
 from marketlens.analytics import trends
 from marketlens.plans.cleaning import clean_sales
+from marketlens.plans.sales_updates import of_transactions
+from marketlens.plans.scope import Scope
 from marketlens.plans.tables import Tables
 from marketlens.queries import analysis, quality
-from tests.support.rows import sale
+from marketlens.storage.stores import FolderStore
+from tests.support.rows import frame, sale
 
 
 @pytest.fixture
@@ -41,6 +44,20 @@ def test_cleaning_reads_only_what_it_needs_and_aggregates_before_its_one_shuffle
     assert "partial_count" in explained and len(re.findall(r"\(\d+\) Exchange", explained)) == 1
 
 
+def test_the_cleaning_job_keeps_its_filters_pushed_down_and_still_counts_all_rows(source, lake, plan, monkeypatch):
+    written = []
+    monkeypatch.setattr(FolderStore, "write", lambda store, table, rows, replacing: written.append(rows) or 0)
+    assert clean_sales(source(mutations=[sale("a"), sale("b", type_local=None)]), lake, Scope(2024)).read == 2
+    assert re.search(r"PushedFilters: .*EqualTo\(nature_mutation,Vente\)", plan(*written))
+
+
+def test_a_delivery_is_looked_up_by_pushed_ranges_without_shuffling_the_history(spark, tables, plan):
+    ids = frame(spark, "id_mutation string", [("2021-7",), ("2025-1",), ("2025-3",)])
+    explained = plan(of_transactions(tables.raw.transactions(), ids))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(id_mutation,202", explained)
+    assert "hashpartitioning" not in explained
+
+
 def test_documents_are_read_by_field_and_deduplicated_before_the_shuffle(tables, plan):
     explained = plan(tables[catalog.AGE_SEX])
     assert not re.search("ReadSchema: .*(time_period|rp_measure|communes)", explained)

@@ -3,13 +3,13 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from marketlens.session import side_by_side
-from marketlens.storage import files, scratch
-from marketlens.storage.merged import MergedTable
+from marketlens.storage import files, merges, scratch
+from marketlens.storage.compaction import compact
+from marketlens.storage.merges import upsert
 from marketlens.storage.progress import Progress
-from marketlens.storage.stores import DatabaseStore, Table, open_store
+from marketlens.storage.stores import FolderStore, RowCountError, Table
 from tests.support.comparison import sorted_rows
 from tests.support.rows import files_under, frame
 
@@ -42,61 +42,85 @@ def test_a_failed_write_leaves_the_earlier_rows(spark, lake, table):
     assert sorted_rows(lake.read(table)) == [("a", "x", 1)]
 
 
-def test_a_database_table_is_truncated_and_reloaded(spark, monkeypatch):
-    calls = []
-    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda _, *target, **options: calls.append((target, options)))
-    # The server and the user are made up for the test; nothing connects to them.
-    url = "jdbc:postgresql://db.invalid/serving"
-    store = open_store(spark, url, {"user": "loader", "connectTimeout": "3"})
-    assert store.write(WHOLE, frame(spark, DDL, [("a", "x", 1)])) == 1
+def test_a_write_empties_the_partitions_it_replaces_but_has_no_rows_for(spark, lake):
+    lake.write(PARTITIONED, frame(spark, DDL, [(part or "-", part, 1) for part in ("a/b %", "", None, "x", "y")]))
+    lake.silver.write(PARTITIONED, frame(spark, DDL, [("new", "x", 2)]), replacing="part IS DISTINCT FROM 'y'")
+    assert sorted_rows(lake.read(PARTITIONED)) == [("new", "x", 2), ("y", "y", 1)]
 
-    [(target, options)] = calls
-    assert (target, options["mode"]) == ((url, "whole"), "overwrite")
-    expected = {"truncate": "true", "user": "loader", "connectTimeout": "3", "options": "-c lock_timeout=60000"}
-    assert expected.items() <= options["properties"].items()
 
-
-def test_a_database_table_reads_back_with_the_declared_types(spark, monkeypatch):
-    narrow = frame(spark, "n smallint, k string, part string, extra int", [(1, "a", "x", 0)])
-    monkeypatch.setattr(DataFrameReader, "jdbc", lambda *_, **__: narrow)
-    assert DatabaseStore(spark, "jdbc:any:").read(WHOLE).dtypes == [("k", "string"), ("part", "string"), ("n", "int")]
+FIRST = [("a", "x", 1), ("b", "x", 2), ("c", "y", 3), ("d", None, 4)]
+AFTER_SECOND = [("a", "x", 9), ("b", "x", 2), ("c", "y", 3), ("e", "z", 5), ("f", "y", 6)]
 
 
 @pytest.fixture
-def merged(spark, lake) -> MergedTable:
-    table = MergedTable(spark, lake.maintained, PARTITIONED)
-    table.merge("first", lambda: frame(spark, DDL, [("a", "x", 1), ("b", "x", 2), ("c", "y", 3), ("d", None, 4)]))
-    return table
+def store(spark, lake) -> FolderStore:
+    upsert(lake.silver, PARTITIONED, frame(spark, DDL, FIRST).coalesce(1))
+    return lake.silver
 
 
 def second_changes(spark):
-    return frame(spark, f"{DDL}, deleted boolean", [("a", "x", 9, False), ("d", None, 4, True), ("e", "z", 5, False)])
-
-
-AFTER_SECOND = [("a", "x", 9), ("b", "x", 2), ("c", "y", 3), ("e", "z", 5)]
+    rows = [("a", "x", 9, False), ("d", None, 4, True), ("e", "z", 5, False), ("f", "y", 6, False), ("g", "y", 7, True)]
+    return frame(spark, f"{DDL}, deleted boolean", rows)
 
 
-def test_a_merge_applies_once_and_rewrites_only_its_partitions(spark, merged):
-    untouched = files_under(f"{merged.path}/part=y")
-    merged.merge("second", lambda: second_changes(spark))
-    merged.merge("second", lambda: pytest.fail("an applied merge was computed again"))
-    merged.merge("nothing", lambda: frame(spark, DDL, []))
-    assert sorted_rows(merged.read()) == AFTER_SECOND
-    assert files_under(f"{merged.path}/part=y") == untouched
+def data_files(store: FolderStore, part: str = "*") -> dict[Path, int]:
+    return {path: time for path, time in files_under(store.root).items() if path.match(f"partitioned/part={part}/*")}
 
 
-@pytest.mark.parametrize("resume", [lambda table: table.merge("second", pytest.fail), MergedTable.recover])
-def test_a_merge_that_lost_a_partition_halfway_is_finished_from_its_staged_copy(spark, merged, monkeypatch, resume):
+def crash_after_losing(store: FolderStore, part: str):
     def crash(*_):
-        for path in Path(merged.path, "part=x").iterdir():
+        for path in data_files(store, part):
             path.unlink()
         raise ConnectionError
 
+    return crash
+
+
+def test_a_merge_rewrites_only_partitions_that_lose_a_row_and_can_be_repeated(spark, store):
+    only_grown = data_files(store, "y")
+    upsert(store, PARTITIONED, second_changes(spark))
+    assert sorted_rows(store.read(PARTITIONED)) == AFTER_SECOND
+    assert only_grown and only_grown.items() < data_files(store, "y").items()
+    merged = data_files(store)
+    for changes in (second_changes(spark), frame(spark, DDL, [])):
+        upsert(store, PARTITIONED, changes)
+    assert data_files(store) == merged
+
+
+def test_a_merge_that_lost_a_partition_halfway_is_finished_from_its_staged_copy(spark, store, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr("marketlens.storage.stores.partition_writer", crash_after_losing(store, "x"))
+        upsert(store, PARTITIONED, second_changes(spark))
+    upsert(store, PARTITIONED, second_changes(spark))
+    assert sorted_rows(store.read(PARTITIONED)) == AFTER_SECOND
+
+
+def test_repeated_merges_leave_a_bounded_number_of_files(spark, store, monkeypatch):
+    monkeypatch.setattr(merges, "SPARE_FILES", 1)
+    for number in range(3):
+        upsert(store, PARTITIONED, frame(spark, DDL, [(str(number), "x", number)]))
+        assert len(data_files(store, "x")) <= 2
+    assert store.read(PARTITIONED).count() == len(FIRST) + 3
+
+
+def test_compaction_survives_an_interruption_and_spares_tidy_partitions(spark, store, monkeypatch):
+    more = [(str(number), part, number) for number, part in enumerate(["x"] * 7 + [None, "", ""])]
+    store.append(PARTITIONED, frame(spark, DDL, more).repartitionByRange(10, "n"))
+    tidy = data_files(store, "y")
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr("marketlens.storage.merged.partition_writer", crash)
-        merged.merge("second", lambda: second_changes(spark))
-    resume(merged)
-    assert sorted_rows(merged.read()) == AFTER_SECOND
+        patch.setattr("marketlens.storage.stores.partition_writer", crash_after_losing(store, "x"))
+        compact(store, PARTITIONED, rows_per_file=5)
+    layout = compact(store, PARTITIONED, rows_per_file=5)
+    assert sorted_rows(store.read(PARTITIONED)) == sorted(FIRST + more) and data_files(store, "y") == tidy
+    assert sorted_rows(layout.drop("partition")) == [(1, 1, False), (2, 1, False), (2, 1, False), (9, 2, False)]
+
+
+def test_a_rewrite_with_the_wrong_row_count_keeps_the_old_files(spark, store):
+    before, sizes = data_files(store), PARTITIONED.partition_sizes(store.read(PARTITIONED))
+    with pytest.raises(RowCountError):
+        store.rewrite(PARTITIONED, sizes, frame(spark, DDL, FIRST[1:]), expected_sizes=sizes)
+    store.recover(PARTITIONED)
+    assert data_files(store) == before
 
 
 def test_a_finished_step_is_not_done_again(spark, tmp_path):

@@ -5,9 +5,12 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
+from marketlens import catalog
+from marketlens.plans.cleaning import clean_facilities
+from marketlens.plans.tables import Tables
 from marketlens.streaming.jobs import STREAMS
 from tests.support.comparison import assert_matches_sql, sorted_rows
-from tests.support.rows import files_under, sale, write_rows
+from tests.support.rows import at, document, facility, files_under, sale, write_rows
 
 STATEMENTS = {
     "sales": "stream_sales_silver",
@@ -52,7 +55,26 @@ def test_new_sales_are_added_without_rewriting_the_stored_ones(lake, tmp_path):
     def data_files_after(id_mutation: str) -> dict:
         write_rows(tmp_path / "arrivals" / f"{id_mutation}.parquet", "mutations", [sale(id_mutation)])
         STREAMS["sales"].catch_up(str(tmp_path / "arrivals"), lake)
-        return files_under(f"{lake.maintained}/sales/year=2024")
+        return files_under(f"{lake.silver.path(catalog.SALES)}/year=2024")
 
     first = data_files_after("a")
     assert first and first.items() < data_files_after("b").items()
+
+
+def test_what_a_stream_takes_in_is_served(source, lake, tmp_path):
+    write_rows(tmp_path / "arrivals" / "0.parquet", "mutations", [sale("a"), sale("b", date_mutation="2024-04-01")])
+    for stream in ("price_trend", "sales"):
+        STREAMS[stream].catch_up(str(tmp_path / "arrivals"), lake)
+    city = Tables(source(), lake).detail("01053").first()
+    assert city.nb_transactions == 2 and [point.month for point in city.trend] == [3, 4]
+
+
+def test_a_stream_continues_the_facility_table_and_rewrites_only_its_departments(source, lake, tmp_path):
+    cells = [facility(code, "D265", 1) for code in ("01053", "01054", "02001")]
+    clean_facilities(source(facility_docs=[document(1, *cells)]), lake)
+    elsewhere = files_under(f"{lake.silver.path(catalog.FACILITIES)}/year=2022/area=02")
+    older = document(3, facility("01054", "D265", 9), ingested_at=at("2024-01-01"))
+    write_rows(tmp_path / "arrivals" / "0.parquet", "facility_docs", [document(2, facility("01053", "D265", 5)), older])
+    STREAMS["facilities"].catch_up(str(tmp_path / "arrivals"), lake)
+    assert [row[-1] for row in sorted_rows(lake.read(catalog.FACILITIES))] == [5, 1, 1]
+    assert elsewhere and elsewhere.items() < files_under(lake.root).items()
