@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from marketlens.functions.sql import exprs, named, struct
 from marketlens.operators.medians import lower_medians
 from marketlens.operators.ordered import OrderedScan, running_max
-from marketlens.silver.sales import IS_HOUSE
 
-# A house is known by its parcel; a flat, which shares that with others, by its surface too.
-DWELLING = ("id_parcelle", "flat_surface")
+# No deed names a dwelling, so it is known by its place and by all that would make it a different home.
+TRAITS = ("id_parcelle", "type_local", "surface_reelle_bati", "nombre_pieces_principales")
+ADDRESS = ("adresse_numero", "adresse_nom_voie")
 SALE_ORDER = ("date_mutation", "id_mutation")
-SALE_COLUMNS = ("id_parcelle", "type_local", "surface_reelle_bati", *SALE_ORDER, "code_departement", "year", "prix_m2")
+SALE_COLUMNS = (*TRAITS, *ADDRESS, *SALE_ORDER, "code_departement", "year", "prix_m2")
 # A quicker resale says more about the deal than about the market.
 MIN_DAYS_HELD = 180
 
@@ -21,14 +21,14 @@ MIN_DAYS_HELD = 180
 def resale_growth(sales: DataFrame, min_days_held: int = MIN_DAYS_HELD) -> DataFrame:
     """Per department and year of resale, the median yearly growth in percent and the median days held.
 
-    Each sale is compared with the one just before it only, so a dwelling sold n times gives n - 1 pairs.
+    Two sales are of one dwelling if parcel, type, surface, rooms and address all agree; so an extended home
+    is left out. Each sale is compared with the one just before it only: n sales of a dwelling give n - 1 pairs.
     """
-    identified = sales.where("id_parcelle IS NOT NULL AND date_mutation IS NOT NULL").select(
-        *SALE_COLUMNS, *named(flat_surface=f"if({IS_HOUSE}, 0, surface_reelle_bati)")
-    )
+    spelling = exprs(**{name: f"upper(trim(coalesce({name}, '')))" for name in ADDRESS})
+    identified = sales.where("id_parcelle IS NOT NULL AND date_mutation IS NOT NULL").withColumns(spelling)
     previous = running_max(struct(*SALE_ORDER, "prix_m2")).before_row()
     resales = (
-        OrderedScan.of(identified, DWELLING, SALE_ORDER)
+        OrderedScan.of(identified, (*TRAITS, *ADDRESS), SALE_ORDER)
         .add(previous=previous)
         .rows()
         .withColumns(exprs(days_held="datediff(date_mutation, previous.date_mutation)"))

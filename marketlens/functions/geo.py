@@ -9,6 +9,10 @@ TILE_PIXELS = 256
 MERCATOR_MAX_LATITUDE = 85.0511287798
 
 HAS_POSITION = "(longitude IS NOT NULL AND latitude IS NOT NULL)"
+# West, east, south and north of the mainland with Corsica, the Antilles, Guiana, Réunion and Mayotte.
+TERRITORIES = ((-6, 10, 41, 52), (-64, -60, 14, 19), (-55, -51, 2, 6), (55, 56, -22, -20), (44, 46, -14, -12))
+_IN_BOX = "longitude BETWEEN {} AND {} AND latitude BETWEEN {} AND {}"
+IN_FRANCE = f"({' OR '.join(_IN_BOX.format(*box) for box in TERRITORIES)})"
 
 
 def haversine_km(lon_a: str, lat_a: str, lon_b: str, lat_b: str) -> str:
@@ -20,6 +24,12 @@ def haversine_km(lon_a: str, lat_a: str, lon_b: str, lat_b: str) -> str:
     return only_if(" AND ".join(f"{degrees} IS NOT NULL" for degrees in (lon_a, lat_a, lon_b, lat_b)), distance)
 
 
+def unit_vector(longitude: str, latitude: str) -> dict[str, str]:
+    """The x, y and z of a point on the unit sphere. Space has no seam at the poles or the antimeridian."""
+    lam, phi = f"radians({longitude})", f"radians({latitude})"
+    return {"x": f"cos({phi}) * cos({lam})", "y": f"cos({phi}) * sin({lam})", "z": f"sin({phi})"}
+
+
 def mercator_pixel(longitude: str, latitude: str, zoom: str) -> tuple[str, str]:
     """The x and y of a point on the world map of a zoom level, from its top left corner."""
     world = f"{TILE_PIXELS} * pow(2, {zoom})"

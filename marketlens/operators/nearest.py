@@ -9,7 +9,7 @@ import math
 
 from pyspark.sql import DataFrame
 
-from marketlens.functions.geo import EARTH_RADIUS_KM, HAS_POSITION, haversine_km
+from marketlens.functions.geo import EARTH_RADIUS_KM, HAS_POSITION, haversine_km, unit_vector
 from marketlens.functions.sql import exprs, literal, named, only_if, struct
 from marketlens.operators.joins import lookup_join
 from marketlens.storage.scratch import materialize
@@ -41,7 +41,7 @@ def with_nearest_site(points: DataFrame, sites: DataFrame, max_km: float, crowde
     index = index.select(*named(_cell=_cell_id("north", "east", per_degree), _sites="sites"))
 
     cell = _cell_id(_north(GLOBE_LATITUDE, per_degree), _east(GLOBE_LONGITUDE, per_degree), per_degree)
-    placed = points.withColumns(exprs(_cell=only_if(HAS_POSITION, cell), _point=struct(**_unit_vector(*POSITION))))
+    placed = points.withColumns(exprs(_cell=only_if(HAS_POSITION, cell), _point=struct(**unit_vector(*POSITION))))
     if crowded:
         offered = lookup_join(placed, materialize(index), ["_cell"], "left")
     else:
@@ -79,11 +79,6 @@ def _cell_id(north: str, east: str, per_degree: int) -> str:
     return f"{north} * {360 * per_degree} + {east}"
 
 
-def _unit_vector(longitude: str, latitude: str) -> dict[str, str]:
-    lam, phi = f"radians({longitude})", f"radians({latitude})"
-    return {"x": f"cos({phi}) * cos({lam})", "y": f"cos({phi}) * sin({lam})", "z": f"sin({phi})"}
-
-
 def _closeness(a: str, b: str) -> str:
     """The cosine of the angle between two unit vectors."""
     return f"({a}.x * {b}.x + {a}.y * {b}.y + {a}.z * {b}.z)"
@@ -104,7 +99,7 @@ def _degree_cells(sites: DataFrame, reach: float) -> DataFrame:
     sideways = f"if(abs(lat) + {span} < 90, degrees(asin({literal(math.sin(reach))} / cos(radians(lat)))), 180)"
     meridians = f"transform(sequence(floor(lon - {sideways}), floor(lon + {sideways})), m -> pmod(m, 360))"
     return (
-        spots.withColumns(exprs(entry=struct(**_unit_vector("lon", "lat"), place=struct(*POSITION, "site"))))
+        spots.withColumns(exprs(entry=struct(**unit_vector("lon", "lat"), place=struct(*POSITION, "site"))))
         .withColumns(exprs(east=f"explode(array_distinct({meridians}))"))
         .withColumns(exprs(north=f"explode(sequence({_north(f'lat - {span}', 1)}, {_north(f'lat + {span}', 1)}))"))
         .groupBy("north", "east")
@@ -133,7 +128,7 @@ def _prune(cells: DataFrame, per_degree: int, reach: float) -> DataFrame:
     separation = f"sqrt(abs(2 - 2 * {_closeness('favourite', 's')})) + {safety}"
     can_win = f"{closeness} >= greatest(within_reach, favourite.closeness - radius * ({separation}))"
     return (
-        cells.withColumns(exprs(centre=struct(**_unit_vector(longitude, latitude)), radius=radius))
+        cells.withColumns(exprs(centre=struct(**unit_vector(longitude, latitude)), radius=radius))
         .withColumns(exprs(favourite=favourite, within_reach=f"cos(radius + {literal(reach)})"))
         # As the output of a generator these are computed once per cell, not once per site.
         .selectExpr("north", "east", "sites", "inline(array(struct(centre, radius, favourite, within_reach)))")

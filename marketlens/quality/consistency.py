@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from marketlens.functions.geo import HAS_POSITION, haversine_km
-from marketlens.functions.sql import exprs, literal, named, only_if
+from marketlens.functions.aggregates import sum_where
+from marketlens.functions.codes import DIVIDED_CITIES, city_code, is_district
+from marketlens.functions.geo import HAS_POSITION, IN_FRANCE, haversine_km
+from marketlens.functions.sql import exprs, literal, named, one_of, only_if
 from marketlens.operators.joins import salted_join
-from marketlens.operators.medians import lower_medians
+from marketlens.operators.ranking import first_per_key
 from marketlens.silver.cubes import AGE_BANDS, TOTAL, age_sex
 
 # Further from the middle of its commune than this, a sale can't be in that commune.
@@ -36,17 +38,52 @@ def census_mismatches(documents: DataFrame) -> DataFrame:
     )
 
 
+def amenity_double_counts(facilities: DataFrame) -> DataFrame:
+    """Per divided city, vintage and domain, how much of the published count is in both its own and a district's cell.
+
+    Facilities have no identity, so the overlap of a facility type is the smaller of the two sides.
+    """
+    in_district, domain = is_district("code_insee"), ("code_commune", "year", "facility_dom")
+    types = (
+        facilities.withColumns(exprs(code_commune=city_code("code_insee")))
+        .where(one_of("code_commune", (city.code for city in DIVIDED_CITIES)))
+        .groupBy(*domain, "facility_type")
+        .agg(*named(city=sum_where("nb", f"NOT {in_district}"), districts=sum_where("nb", in_district)))
+    )
+    sums = types.groupBy(*domain).agg(
+        *named(
+            nb_city="sum(city)",
+            nb_districts="sum(districts)",
+            nb_counted="sum(city + districts)",
+            nb_double="sum(greatest(0, least(city, districts)))",
+        )
+    )
+    return sums.withColumns(exprs(pct_double=only_if("nb_counted > 0", "100D * nb_double / nb_counted")))
+
+
+def _middles(located: DataFrame) -> DataFrame:
+    """Each commune's `middle`: the position of a real sale in the tenth of a degree where most of its sales lie.
+
+    A place in France goes before any other. Ties go to the degree where most of the department's sales lie.
+    """
+    tenths = named(east="floor(longitude * 10)", north="floor(latitude * 10)")
+    summary = named(nb="count(*)", middle="min(struct(longitude, latitude))")
+    spots = located.groupBy("code_commune", *tenths).agg(*summary)
+    nearby = "sum(nb) OVER (PARTITION BY left(code_commune, 2), floor(east / 10), floor(north / 10))"
+    rated = spots.select("*", "middle.*").withColumns(exprs(in_france=IN_FRANCE, nb_nearby=nearby))
+    best = first_per_key(rated, ["code_commune"], ["in_france DESC", "nb DESC", "nb_nearby DESC", "east", "north"])
+    return best.select("code_commune", "middle")
+
+
 def misplaced_sales(sales: DataFrame, max_km: float = MAX_COMMUNE_RADIUS_KM) -> DataFrame:
     """The sales lying far from the middle of their commune, and whether swapped coordinates explain it.
 
-    Such sales drag the commune's mean position, and with it its marker and its nearest station. The
-    middle is therefore a median here, taken over hundredths of a degree.
+    Such sales drag the commune's mean position, and with it its marker and its nearest station.
     """
     located = sales.where(f"code_commune IS NOT NULL AND {HAS_POSITION}")
-    coarse = {f"middle_{axis}": f"rint({axis} * 100) / 100" for axis in ("longitude", "latitude")}
-    middles = lower_medians(located, ["code_commune"], coarse, "nb_sales")
-    distance = haversine_km("longitude", "latitude", *coarse)
-    if_swapped = haversine_km("latitude", "longitude", *coarse)
+    middles, middle = _middles(located), ("middle.longitude", "middle.latitude")
+    distance = haversine_km("longitude", "latitude", *middle)
+    if_swapped = haversine_km("latitude", "longitude", *middle)
     return (
         salted_join(located, middles, ["code_commune"])
         .withColumns(exprs(distance_km=distance, swapped=f"{if_swapped} <= {literal(max_km)}"))

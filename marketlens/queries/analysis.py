@@ -5,15 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens import catalog
 from marketlens.analytics import (
     buyers,
+    comparables,
     comparisons,
     distributions,
     narrative,
+    price_index,
     resales,
     scoring,
     segments,
+    surroundings,
     trends,
     valuation,
 )
+from marketlens.gold import market
 from marketlens.plans.tables import Tables
 from marketlens.silver.sales import clean_sales
 from marketlens.storage.scratch import scratch_folder
@@ -92,6 +96,23 @@ def resale_price_growth(spark: SparkSession, folder: str) -> DataFrame:
     return resales.resale_growth(clean_sales(Tables.at(spark, folder).raw.transactions(), resales.SALE_COLUMNS))
 
 
+def constant_mix_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """A chained yearly price index per department and for the country, unmoved by shifts in what is sold."""
+    return price_index.constant_mix_index(Tables.at(spark, folder).sales(price_index.SALE_COLUMNS))
+
+
+def radius_market_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The market within 10 km of every city, by year, dwelling type and surface band."""
+    tables = Tables.at(spark, folder)
+    sales = tables.sales([*market.SALE_COLUMNS, "type_local"])
+    return surroundings.radius_prices(tables.cities(), sales)
+
+
+def comparable_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sale's five nearest comparable sales of the preceding year, and its price against theirs."""
+    return comparables.comparable_sales(Tables.at(spark, folder).sales(comparables.SALE_COLUMNS))
+
+
 def affordability_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Cities and inhabitants moving between affordability classes from one year to the next."""
     return trends.affordability_transitions(Tables.at(spark, folder)[catalog.CITY_METRICS])

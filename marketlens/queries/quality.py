@@ -72,6 +72,11 @@ def census_total_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     return consistency.census_mismatches(RawSource(spark, folder).documents(CENSUS_CUBE.slim))
 
 
+def amenity_double_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of the three divided cities' amenity counts is counted in both the city and a district."""
+    return consistency.amenity_double_counts(Tables.at(spark, folder)[catalog.FACILITIES])
+
+
 def misplaced_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The sales whose coordinates lie far outside their commune, and whether they are merely swapped."""
     sales = Tables.at(spark, folder).sales(["id_mutation", "code_commune", "longitude", "latitude"])

@@ -13,6 +13,8 @@ SELECT
     nullif(code_departement, '') AS code_departement,
     nullif(nom_commune, '') AS nom_commune,
     nullif(id_parcelle, '') AS id_parcelle,
+    adresse_numero,
+    adresse_nom_voie,
     type_local,
     try_cast(surface_text AS DOUBLE) AS surface_reelle_bati,
     try_cast(regexp_extract(nombre_pieces_principales, '^ *([0-9]{1,9}) *$', 1) AS INTEGER) AS nombre_pieces_principales,

@@ -8,7 +8,8 @@ FROM (
     FROM single_dwelling_sales
     WHERE id_parcelle IS NOT NULL AND date_mutation IS NOT NULL
     WINDOW dwelling AS (
-        PARTITION BY id_parcelle, CASE WHEN type_local = 'Appartement' THEN surface_reelle_bati END
+        PARTITION BY id_parcelle, type_local, surface_reelle_bati, nombre_pieces_principales,
+            upper(trim(coalesce(adresse_numero, ''), ' ')), upper(trim(coalesce(adresse_nom_voie, ''), ' '))
         ORDER BY date_mutation, id_mutation NULLS FIRST
     )
 )
