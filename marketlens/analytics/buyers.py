@@ -108,14 +108,12 @@ def _city_traits(profiles: DataFrame) -> DataFrame:
 
 
 def _answer_searches(
-    buyers: DataFrame, profiles: DataFrame, reducer: Callable, schema: str, combine: Callable[[DataFrame], DataFrame]
+    buyers: DataFrame, traits: DataFrame, reducer: Callable, schema: str, combine: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Reduce the scores of each distinct search tile by tile, `combine` its tiles and hand that to its buyers."""
     members = _with_search(buyers).withColumns(exprs(search_id="unhex(sha2(to_json(search), 256))"))
     distinct = members.select("search_id", "search.*").dropDuplicates(["search_id"])
-    searches, cities = side_by_side(
-        buyers.sparkSession, [partial(materialize, distinct), partial(materialize, _city_traits(profiles))]
-    )
+    searches, cities = side_by_side(buyers.sparkSession, [partial(materialize, distinct), partial(materialize, traits)])
     summaries = reduce_tiles(searches, cities, reducer, f"search_id binary, {schema}")
     return salted_join(members.drop("search"), combine(summaries), ["search_id"])
 
@@ -126,8 +124,10 @@ def recommendations(buyers: DataFrame, profiles: DataFrame, size: int = 12) -> D
     def best(contenders: DataFrame) -> DataFrame:
         return top_per_key(contenders, ["search_id"], ["score DESC", "code_commune"], size, "match_rank")
 
+    traits, unbeaten = _city_traits(profiles), partial(score_matrix.contenders, size=size)
+    cities = traits.hint("rebalance").mapInArrow(lambda batches: map(unbeaten, batches), traits.schema)
     reducer = partial(score_matrix.best_cities, size=size)
-    matches = _answer_searches(buyers, profiles, reducer, "code_commune string, price double, score bigint", best)
+    matches = _answer_searches(buyers, cities, reducer, "code_commune string, price double, score bigint", best)
     return matches.select(
         "buyer_id",
         "match_rank",
@@ -144,7 +144,7 @@ def department_scores(buyers: DataFrame, profiles: DataFrame) -> DataFrame:
         return totals.groupBy("search_id", "code_departement").agg(*named(score=score, nb_matching="sum(nb_matching)"))
 
     schema = "code_departement string, nb_cities bigint, total_score bigint, nb_matching bigint"
-    placed = profiles.where("code_departement IS NOT NULL")
+    placed = _city_traits(profiles.where("code_departement IS NOT NULL"))
     scores = _answer_searches(buyers, placed, score_matrix.department_totals, schema, means)
     return scores.select("buyer_id", "code_departement", "score", "nb_matching")
 

@@ -9,6 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -21,9 +22,9 @@ BLOCK_CITIES = 64
 ALL = slice(None)
 
 
-def _matrix(table: pa.Table, name: str) -> np.ndarray:
+def _matrix(table: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
     """A column of equally long lists, with one row per table row. Null becomes NaN."""
-    return table[name].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(table), -1)
+    return pc.list_flatten(table[name]).to_numpy(zero_copy_only=False).reshape(len(table), -1)
 
 
 class Scorer:
@@ -67,6 +68,23 @@ def _passes(offers: np.ndarray, needs: np.ndarray) -> np.ndarray:
     return np.logical_and.reduce([np.greater_equal.outer(*pair) for pair in zip(offers.T, needs.T, strict=True)])
 
 
+def contenders(cities: pa.RecordBatch, size: int) -> pa.RecordBatch:
+    """The cities that can be among anybody's `size` best: those that fewer others beat in every respect.
+
+    A city beats one with the same known sub-scores and a later code if it is nowhere worse in price, scores or offers.
+    """
+    cities = cities.sort_by("code_commune")
+    sub_scores = _matrix(cities, "sub_scores")
+    merits = np.column_stack([-cities["price"].to_numpy(), np.nan_to_num(sub_scores), _matrix(cities, "offers")])
+    kept = np.ones(len(cities), bool)
+    for alike in _groups(np.isnan(sub_scores), np.arange(len(cities))):
+        for start in range(0, len(alike), BLOCK_CITIES):
+            block, so_far = alike[start : start + BLOCK_CITIES], alike[: start + BLOCK_CITIES]
+            rivals = so_far[kept[so_far]]
+            kept[block] = (_passes(merits[rivals], merits[block]) & np.less.outer(rivals, block)).sum(axis=0) < size
+    return cities.filter(kept)
+
+
 def best_cities(searches: pa.Table, cities: pa.Table, size: int) -> pa.Table:
     """The `size` best passing cities of every search, by score and then code.
 
@@ -110,13 +128,16 @@ def department_totals(searches: pa.Table, cities: pa.Table) -> pa.Table:
     prices, sub_scores, offers = cities["price"].to_numpy(), _matrix(cities, "sub_scores"), _matrix(cities, "offers")
     codes = cities["code_departement"].combine_chunks().dictionary_encode()
     departments = codes.indices.to_numpy()
-    distinct_needs, needs_of_search = np.unique(_matrix(searches, "needs"), axis=0, return_inverse=True)
+    needs = _matrix(searches, "needs")
 
     total_score = np.zeros((len(codes.dictionary), len(searches)))
-    nb_matching = np.zeros((len(codes.dictionary), len(distinct_needs)), np.int64)
     for scorer, block in _blocks(searches, cities, departments):
         total_score[departments[block[0]]] += scorer.scores(prices[block], sub_scores[block]).sum(axis=0)
-        nb_matching[departments[block[0]]] += _passes(offers[block], distinct_needs).sum(axis=0)
+    # Of a department's cities with equal levels, those near enough to a station are the end of a sorted list.
+    nb_matching = np.zeros(total_score.shape, np.int64)
+    for group in _groups(np.column_stack([departments, offers[:, :2]]), np.argsort(offers[:, 2])):
+        nb_near = len(group) - np.searchsorted(offers[group, 2], needs[:, 2])
+        nb_matching[departments[group[0]]] += nb_near * _passes(offers[group[:1], :2], needs[:, :2])[0]
 
     department, search = np.indices(total_score.shape).reshape(2, -1)
     return pa.table(
@@ -125,6 +146,6 @@ def department_totals(searches: pa.Table, cities: pa.Table) -> pa.Table:
             "code_departement": codes.dictionary.take(department),
             "nb_cities": np.bincount(departments)[department],
             "total_score": total_score.astype(np.int64).ravel(),
-            "nb_matching": nb_matching[:, needs_of_search.ravel()].ravel(),
+            "nb_matching": nb_matching.ravel(),
         }
     )

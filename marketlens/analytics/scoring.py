@@ -1,5 +1,6 @@
 """How well a city suits one buyer, from 0 to 100."""
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -42,6 +43,7 @@ class Buyer:
     """A buyer's means, priorities and hard criteria, each of them optional.
 
     Without both budget and surface, the city's own affordability class counts instead.
+    A number that isn't finite counts as not given.
     """
 
     budget_total: float | None = None
@@ -51,6 +53,11 @@ class Buyer:
     equipement_min: str | None = None
     distance_gare_max: float | None = None
 
+    def __post_init__(self) -> None:
+        for name in ("budget_total", "surface", "distance_gare_max"):
+            if not math.isfinite(getattr(self, name) or 0):
+                object.__setattr__(self, name, None)
+
 
 ANY_BUYER = Buyer()
 

@@ -2,6 +2,8 @@
 
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from marketlens.analytics import buyers, score_matrix
@@ -26,3 +28,18 @@ def test_many_small_tiles_and_slices(spark, awkward_folder, as_on_a_cluster, mon
     searches = RawSource(spark, str(awkward_folder)).table("buyer_profiles").repartition(6, "buyer_id")
     offers = spark.createDataFrame(expected_table(market, awkward_folder))
     assert_matches_sql(job(searches, offers), statement, awkward_folder)
+
+
+def test_exactly_the_cities_that_enough_others_beat_are_dropped():
+    random = np.random.default_rng(0)
+    prices, offers = random.integers(1, 9, 500), random.random((500, 1))
+    sub_scores = random.choice([0, 0.5, 1, np.nan], (500, 2))
+    codes = [f"{number:05}" for number in range(500)]
+    cities = pa.record_batch({"code_commune": codes, "price": prices, "sub_scores": [*sub_scores], "offers": [*offers]})
+
+    def beats(one: int, other: int) -> bool:
+        scores = (sub_scores[one] >= sub_scores[other]) | (np.isnan(sub_scores[one]) & np.isnan(sub_scores[other]))
+        return prices[one] <= prices[other] and offers[one, 0] >= offers[other, 0] and scores.all()
+
+    expected = [codes[other] for other in range(500) if sum(beats(one, other) for one in range(other)) < 3]
+    assert score_matrix.contenders(cities[::-1], 3)["code_commune"].to_pylist() == expected and len(expected) < 250
