@@ -14,6 +14,7 @@ from marketlens.silver import cubes, sales, stations
 from marketlens.sources.raw import RawSource
 from marketlens.sources.schemas import CENSUS_CUBE, FACILITY_CUBE, INCOME_CUBE
 from marketlens.storage.lake import Lake
+from marketlens.storage.scratch import materialize
 from marketlens.storage.stores import Table
 
 
@@ -87,7 +88,9 @@ class Tables:
     def detail(self, code: str) -> DataFrame:
         """The detail document of the country, a district or a city; no row for an unknown code."""
         if code == national.COUNTRY_CODE:
-            return national.detail(self.city_details())
+            metrics = materialize(self[catalog.CITY_METRICS])
+            cities = profiles.city_profiles(metrics, *self.surroundings())
+            return national.detail(cities, metrics, self[catalog.PRICE_TREND])
         if any(code.startswith(city.district_prefix) for city in DIVIDED_CITIES):
             return profiles.district_details(self[catalog.DISTRICT_METRICS].where(F.col("code_arrondissement") == code))
         return self.city_details().where(F.col("code_commune") == code)

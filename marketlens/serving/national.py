@@ -12,7 +12,7 @@ from marketlens.operators.frames import labelled_union
 from marketlens.serving.profiles import AMENITY_COUNTS, MONTHLY_POINT, YEARLY_POINT, series
 from marketlens.storage.scratch import materialize
 
-COUNTRY_CODE = "FR"
+COUNTRY_CODE, COUNTRY_NAME = "FR", "France entière"
 SALES, PEOPLE = "nb_transactions", "population"
 MARKET_FIGURES = ("prix_m2_median", "prix_m2_mean", "surface_median")
 
@@ -60,15 +60,15 @@ def by_type(prices: DataFrame) -> DataFrame:
     return types.select(*named(code_commune=literal(COUNTRY_CODE)), "*")
 
 
-def detail(city_details: DataFrame) -> DataFrame:
-    """The country's detail document from those of its cities: the headline with the yearly and monthly series."""
-    cities = materialize(city_details)
-    years, months = by_year(cities.selectExpr("inline(metrics_by_year)")), by_month(cities.selectExpr("inline(trend)"))
-    return headline(cities).withColumns(
-        {
-            "metrics_by_year": years.selectExpr(series(YEARLY_POINT)).scalar(),
-            "trend": months.selectExpr(series(MONTHLY_POINT)).scalar(),
-        }
+def detail(profiles: DataFrame, metrics: DataFrame, trend: DataFrame) -> DataFrame:
+    """The country's detail document, shaped like a city's: its name, headline, and yearly and monthly series."""
+    country = headline(profiles)
+    return country.select(
+        "code_commune",
+        *named(nom_commune=literal(COUNTRY_NAME)),
+        *country.columns[1:],
+        by_year(metrics).selectExpr(series(YEARLY_POINT)).scalar().alias("metrics_by_year"),
+        by_month(trend).selectExpr(series(MONTHLY_POINT)).scalar().alias("trend"),
     )
 
 

@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame
 from marketlens.queries import sql
 
 
-def expected_table(name: str, folder: Path | str) -> pa.Table:
+def run_sql(statement: str, folder: Path | str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in Path(folder).glob("*.parquet"):
             connection.read_parquet(str(table)).create_view(table.stem)
-        return connection.sql(sql.statement(name)).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
+
+
+def expected_table(name: str, folder: Path | str) -> pa.Table:
+    return run_sql(sql.statement(name), folder)
 
 
 def _plain(value):
@@ -65,9 +69,13 @@ def _shape(data_type: pa.DataType):
     return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type)
 
 
-def assert_matches_sql(actual: DataFrame | pa.Table, name: str, folder: Path | str) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same columns, in the same order and of the same types, and the same rows."""
-    table, expected = actual.toArrow() if isinstance(actual, DataFrame) else actual, expected_table(name, folder)
+    table = actual.toArrow() if isinstance(actual, DataFrame) else actual
     found, wanted = _shape(pa.struct(table.schema)), _shape(pa.struct(expected.schema))
     assert found == wanted, f"\n   found {found}\nexpected {wanted}"
     assert_same_rows(table, expected)
+
+
+def assert_matches_sql(actual: DataFrame | pa.Table, name: str, folder: Path | str) -> None:
+    assert_same_table(actual, expected_table(name, folder))

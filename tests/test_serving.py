@@ -3,18 +3,12 @@ import csv
 import json
 
 from marketlens.analytics import narrative, scoring, trends
-from marketlens.catalog import CITY_METRICS
 from marketlens.gold.market import with_affordability
 from marketlens.serving import exports, listings
 from tests.support.awkward import ODD_TEXTS
 from tests.support.comparison import sorted_rows
-from tests.support.rows import frame
+from tests.support.rows import PROFILE, frame
 
-PROFILE = (
-    f"{CITY_METRICS.ddl}, nb_gares bigint, distance_gare_km double, gare_proche_nom string, desserte_class string, "
-    "niveau_equipement string, nb_total_equipements bigint, nb_sante bigint, nb_commerces bigint, "
-    "nb_enseignement bigint, nb_supermarche bigint, pct_moins25 double, pct_25_64 double, pct_65plus double"
-)
 UNKNOWN = {
     "code_commune": "02000",
     "nom_commune": "Inconnue",
