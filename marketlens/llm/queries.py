@@ -63,10 +63,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return spans.remove_repeated_spans(table(spark, folder))
 
 
-def shard_index(docs: DataFrame) -> DataFrame:
+def shard_index(docs: DataFrame, target: str | None = None) -> DataFrame:
     """Write documents as token shards in training order, and list every slot with the shards' folder."""
     spark = docs.sparkSession
-    written = shards.write_shards(docs, Vocabulary.read(TRAINING_VOCABULARY), scratch_folder(spark, "shards"))
+    written = shards.write_shards(docs, Vocabulary.read(TRAINING_VOCABULARY), target or scratch_folder(spark, "shards"))
     return written.index(spark).withColumn("folder", F.lit(written.folder))
 
 

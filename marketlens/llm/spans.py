@@ -69,7 +69,7 @@ def _repeated_stretches(texts: DataFrame, spans: Spans) -> DataFrame:
 
 
 def remove_repeated_spans(docs: DataFrame, spans: Spans = Spans()) -> DataFrame:
-    """Per document: `doc_id`, the remaining `text`, `n_removed_words`, `n_removed_sentences` and the `removed` passages.
+    """Per document: `doc_id`, the remaining `text`, `n_removed_words`, `n_removed_sentences`, `removed` passages.
 
     What remains is unchanged to the character; a null text stays null, and a later copy of a text becomes empty.
     """

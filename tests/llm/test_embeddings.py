@@ -13,7 +13,8 @@ VECTORS = "vec_id bigint, embedding array<float>, label int"
 def clustered(size: int, dimensions: int, noise: float) -> np.ndarray:
     """Vectors around a few centres, one of which has a third of them, with exact copies and of many lengths."""
     random = np.random.default_rng(size)
-    centres = random.standard_normal((size // 6, dimensions))[np.maximum(0, random.integers(-size // 12, size // 6, size))]
+    chosen = np.maximum(0, random.integers(-size // 12, size // 6, size))
+    centres = random.standard_normal((size // 6, dimensions))[chosen]
     vectors = (centres + noise * random.standard_normal(centres.shape)) * random.uniform(0.1, 9, (size, 1))
     return np.vstack([vectors, vectors[:10], vectors[:5]]).astype(np.float32)
 

@@ -66,7 +66,8 @@ def test_scores_follow_the_definition(spark, tmp_path, monkeypatch, smoothing):
     docs = list(enumerate(seen))
     katz.train(frame(spark, [*docs, docs[0], (None, "no id")]), str(tmp_path), smoothing)
     model, plain = katz.KatzModel.load(spark, str(tmp_path)), PlainKatz(seen, smoothing)
-    found = by_id(katz.score(frame(spark, enumerate(texts)), model), "n_tokens", "n_known", "unigram_log_prob", "log_prob")
+    scores = katz.score(frame(spark, enumerate(texts)), model)
+    found = by_id(scores, "n_tokens", "n_known", "unigram_log_prob", "log_prob")
     assert found == {number: pytest.approx(plain.scores(text), rel=1e-6) for number, text in enumerate(texts)}
     assert (model.n_tokens, model.n_types) == (plain.totals[()], len(plain.masses[()]))
 

@@ -15,7 +15,8 @@ WEIGHTS = "source string, weight double"
 def test_the_flight_keeps_both_totals_and_on_average_every_probability():
     sizes, probabilities = [0, 1, 5, 5, 5, 5, 40, 90, 700], [0.5, 0.1, 0.3, 0.3, 1, 0.9, 0.6, 0, 0.2]
     flights = np.array([fly(probabilities, sizes, Random(seed)) for seed in range(4000)])
-    assert np.allclose(flights @ sizes, np.dot(probabilities, sizes)) and np.allclose(flights.sum(1), sum(probabilities))
+    assert np.allclose(flights @ sizes, np.dot(probabilities, sizes))
+    assert np.allclose(flights.sum(1), sum(probabilities))
     assert ((flights > 0) & (flights < 1)).sum(axis=1).max() <= 2 and flights.min() == 0 and flights.max() == 1
     assert flights.mean(axis=0) == pytest.approx(probabilities, abs=0.03)
     assert sum(fly([0.5] * 10, [7] * 10, Random(0))) == 5
@@ -29,7 +30,8 @@ def test_strata_of_many_cells_are_balanced_whatever_the_partitioning(spark):
     random = Random(0)
     units = [(n, random.choice(["hot", "hot", None, "b"]), int(random.lognormvariate(4, 1)), 0.3) for n in range(1500)]
     ddl = "unit bigint, stratum string, words bigint, probability double"
-    tables = (frame(spark, units, ddl, n).selectExpr("unit AS id", "stratum", "words AS size", "probability") for n in (1, 4))
+    columns = "unit AS id", "stratum", "words AS size", "probability"
+    tables = (frame(spark, units, ddl, partitions).selectExpr(*columns) for partitions in (1, 4))
     drawn, again = ({row.id for row in balanced_sample(each, cell_size=16).collect()} for each in tables)
     assert drawn == again
     for stratum in ("hot", None, "b"):

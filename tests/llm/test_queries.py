@@ -6,7 +6,6 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -18,7 +17,7 @@ from marketlens.llm.licences import scan_licences
 from marketlens.llm.vocabulary import Vocabulary
 from marketlens.llm.workspace import stored
 from tests.llm.support import frame, spaced_words
-from tests.support.comparison import assert_same_rows
+from tests.support.comparison import assert_same_table, run_sql
 
 REPORTS = (
     corpus_pipeline.run,
@@ -61,12 +60,7 @@ def keyed(table: pa.Table) -> dict[int, dict]:
 
 @pytest.mark.parametrize("report", STATED)
 def test_report_matches_its_statement(report, results, sample_folder):
-    with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.read_parquet(str(sample_folder / f"{name}.parquet")).create_view(name)
-        expected = connection.sql(STATED[report]).to_arrow_table()
-    assert (results[report].column_names, results[report].schema.types) == (expected.column_names, expected.schema.types)
-    assert_same_rows(results[report], expected)
+    assert_same_table(results[report], run_sql(STATED[report], sample_folder))
 
 
 def test_held_out_languages_are_right_and_hardly_a_document_is_rejected(results, documents):
@@ -111,7 +105,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, results, documents, samp
     clean = [tuple(documents[doc_id].values()) for doc_id in sorted(originals - contaminated)]
     long = max((row[1] for row in clean if row[2] == "en"), key=len)
     item = pq.read_table(sample_folder / "benchmark.parquet")["text"][0].as_py()
-    planted = [None, "12345", "Это не один из изученных языков. " * 9, long, f"{long} and more", f"{long[:3000]} {item}"]
+    planted = [None, "12345", "Это не один из изученных языков. " * 9]
+    planted += [long, f"{long} and more", f"{long[:3000]} {item}"]
     odd = [(5000 + number, text, None, None, None) for number, text in enumerate(planted)]
     ddl = "doc_id bigint, text string, lang string, source string, n_chars bigint"
     docs, kept = frame(spark, [*clean, *odd, clean[0], (None, long, "en", "src0", 1)], ddl), []
