@@ -5,11 +5,14 @@ All but the last return documents with their columns unchanged, whatever those a
 a `doc_id`, count rows that share one once, and turn an empty table into an empty table.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.llm import decontamination, language, minhash, mixing
 from marketlens.llm.queries import SOURCE_WEIGHTS, shard_index, table
-from marketlens.llm.workspace import Workspace, stored
+from marketlens.llm.workspace import Workspace
+from marketlens.session import build_session
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,9 +35,9 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return mixing.mix(docs, mixing.cycling_weights(docs, SOURCE_WEIGHTS))
 
 
-def token_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def token_shards(spark: SparkSession, docs: DataFrame, sf_dir: str, target: str | None = None) -> DataFrame:
     """Write every row's tokens, repeats included, and return the index of the shards."""
-    return shard_index(docs)
+    return shard_index(docs, target)
 
 
 STAGES = [
@@ -46,12 +49,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`, each reading what the one before it wrote as Parquet."""
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's `documents`, each reading what the one before it wrote as Parquet.
+
+    The shards go to `target`, by default to a scratch folder that lasts as long as the application.
+    """
     *filters, (_, output) = STAGES
     docs = table(spark, sf_dir)
     with Workspace() as work:
         for _, stage in filters:
             previous, docs = docs, work.store(stage(spark, docs, sf_dir))
             work.release(previous)
-        return stored(output(spark, docs, sf_dir))
+        return output(spark, docs, sf_dir, target)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("target", help="new folder for the shards")
+    arguments = parser.parse_args()
+    print(run(build_session("corpus pipeline"), arguments.tables, arguments.target).count(), "sequences")
