@@ -32,6 +32,7 @@ from marketlens.storage import files
 from marketlens.storage.scratch import OwnFolder
 
 DOCUMENTS_PER_RUN = 256
+SWEEPS = 64
 # Every task gets the runs' first sequence numbers: 8 MB at most.
 MAX_RUNS = 2**20
 # Shards are written in passes, so that only a part of the tokens lies in shuffle files at any time.
@@ -105,20 +106,36 @@ def _cut(docs: Iterable[dict], encoder: Encoder, length: int) -> Iterator[tuple[
         yield len(pending) // encoder.width, doc_ids, bytes(pending + end * length)[:stride]
 
 
-def _sequences(docs: DataFrame, vocabulary: Vocabulary, length: int, nb_runs: int) -> DataFrame:
-    """Each run's sequences by `position`. Repeats of a row come in separate sweeps of its run, not side by side."""
+def _in_runs(docs: DataFrame) -> tuple[DataFrame, int]:
+    """The texts partitioned by `run` and in its order, and the number of runs.
+
+    Repeats of a row come in separate sweeps of a run, not side by side. A row with more repeats than a run has
+    sweeps continues in other runs; that takes a shuffle of its own, which is spared if there is no such row.
+    """
+    nb_rows, most_repeats = docs.groupBy("doc_id").count().selectExpr("sum(count)", "max(count)").first()
+    nb_runs = min(MAX_RUNS, 1 + (nb_rows or 0) // DOCUMENTS_PER_RUN)
+    texts = with_utf8_text(docs.selectExpr("bigint(doc_id) AS doc_id", "text")).where("length(text) > 0")
+    mark, run = exprs(mark="xxhash64(doc_id, text, lot)"), exprs(run=f"int(pmod(mark, {nb_runs}))")
+    if (most_repeats or 0) <= SWEEPS:
+        lots, sweep = texts.withColumns(exprs(lot="0L")), "row_number() OVER (PARTITION BY run, mark ORDER BY doc_id)"
+    else:
+        counted = texts.groupBy("doc_id", "text").count()
+        lots = counted.withColumns(exprs(lot=f"explode(sequence(0L, (count - 1) div {SWEEPS}))"))
+        sweep = f"explode(sequence(1, least({SWEEPS}, count - lot * {SWEEPS})))"
+    dealt = lots.withColumns(mark).withColumns(run).repartition("run").withColumns(exprs(sweep=sweep))
+    return dealt.sortWithinPartitions("run", "sweep", "mark").select("run", "doc_id", "text"), nb_runs
+
+
+def _sequences(runs: DataFrame, vocabulary: Vocabulary, length: int) -> DataFrame:
+    """Each run's sequences by `position`."""
 
     def sequences(rows: Iterator[dict]) -> Iterator[tuple]:
         encoder = cache(vocabulary.encoder)
         for run, members in groupby(rows, itemgetter("run")):
             yield from ((run, position, *each) for position, each in enumerate(_cut(members, encoder(), length)))
 
-    texts = with_utf8_text(docs.selectExpr("bigint(doc_id) AS doc_id", "text")).where("length(text) > 0")
-    runs = texts.withColumns(exprs(mark="xxhash64(doc_id, text)")).withColumns(exprs(run=f"int(pmod(mark, {nb_runs}))"))
-    sweep = exprs(sweep="row_number() OVER (PARTITION BY run, mark ORDER BY doc_id)")
-    ordered = runs.repartition("run").withColumns(sweep).sortWithinPartitions("run", "sweep", "mark")
     ddl = "run int, position bigint, n_tokens int, doc_ids array<bigint>, ids binary"
-    return map_rows(ordered, sequences, ddl)
+    return map_rows(runs, sequences, ddl)
 
 
 def _with_slots(sequences: DataFrame, nb_runs: int, layout: Layout) -> tuple[DataFrame, int]:
@@ -161,16 +178,17 @@ def write_shards(docs: DataFrame, vocabulary: Vocabulary, folder: str, layout: L
     """Write all tokens of all rows to a folder that executors share and that holds no finished shards yet.
 
     Here every row counts, also one that repeats another or has no id: a mixture repeats documents on purpose.
-    Null and empty texts add nothing. The manifest is written last, so a failed run can simply be started again.
+    Null and empty texts add nothing, a long one spans sequences, other columns are ignored and an empty table
+    gives no shard. The manifest is written last, so a failed run can simply be started again.
     """
     spark = docs.sparkSession
     folder = files.qualified(spark, folder)
     if files.exists(spark, f"{folder}/{MANIFEST}"):
         raise FileExistsError(f"{folder} already holds shards")
-    nb_runs = min(MAX_RUNS, 1 + docs.count() // DOCUMENTS_PER_RUN)
+    runs, nb_runs = _in_runs(docs)
     index = OwnFolder(spark, folder, "index")
     with Workspace() as work:
-        sequences = work.store(_sequences(docs, vocabulary, layout.sequence_length, nb_runs))
+        sequences = work.store(_sequences(runs, vocabulary, layout.sequence_length))
         slotted, n_sequences = _with_slots(sequences, nb_runs, layout)
         shards = range(max(1, math.ceil(n_sequences / layout.sequences_per_shard)))
         at_once = max(spark.sparkContext.defaultParallelism, math.ceil(len(shards) / MAX_PASSES))

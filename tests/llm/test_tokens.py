@@ -106,3 +106,9 @@ def test_the_same_rows_in_another_order_give_the_same_bytes_also_after_a_failure
     assert np.array_equal(list(write_shards(docs, RANKS, str(tmp_path), LAYOUT).read()), list(written.read()))
     with pytest.raises(FileExistsError):
         write_shards(docs, RANKS, str(tmp_path), LAYOUT)
+
+
+def test_a_row_repeated_very_often_is_spread_over_the_runs(spark):
+    runs, nb_runs = shards._in_runs(frame(spark, [(1, "hot")] * 2000 + [(2, "cold")]))
+    assert Counter(row.doc_id for row in runs.collect()) == {1: 2000, 2: 1}
+    assert max(by_id(runs.groupBy("run").count(), "count").values()) < 3 * 2000 / nb_runs
