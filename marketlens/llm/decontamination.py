@@ -152,8 +152,10 @@ def find_passages(docs: DataFrame, items: DataFrame, overlap: Overlap = Overlap(
     """Every passage of a document that matches a window of an item (`item_id`, `text`).
 
     Returns `doc_id`, `item_id`, the `window`, the passage's words from `start` up to `end`, and `containment`.
-    Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased. An item without words
-    matches nothing; items that share an id, or have none, all count.
+    Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased. A null or wordless item
+    or text matches nothing. Items that share an id, or have none, all count.
+    Documents that share an id count once and those without one not at all; other columns are ignored,
+    and an empty table gives no rows.
     """
     return _find_passages(texts_by_id(docs), items, overlap)
 
@@ -170,7 +172,10 @@ def _find_passages(texts: DataFrame, items: DataFrame, overlap: Overlap) -> Data
 
 
 def contamination(docs: DataFrame, items: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """Per document: `doc_id`, `n_words`, `n_hit` (its words inside a passage) and the sorted `item_ids` found."""
+    """Per document: `doc_id`, `n_words`, `n_hit` (its words inside a passage) and the sorted `item_ids` found.
+
+    Rows are treated as in `find_passages`. An item without an id adds hits but isn't listed.
+    """
     texts = texts_by_id(docs)
     passages = _find_passages(texts, items, overlap)
     spans = passages.groupBy("doc_id", "start").agg(*named(end="max(end)"))

@@ -152,7 +152,9 @@ def embedding_duplicates(
 
     Only equally long vectors with the same non-null value in the `group` column are compared; with None, all are.
     A vector that is null, empty or zero, or has a null or non-finite component, is linked with nothing.
-    Identical vectors are compared once and count as linked with each other. Ids are treated as those of documents.
+    Identical vectors are compared once and count as linked with each other.
+    Rows that share an id count once and those without one not at all; other columns are ignored, and an
+    empty table gives no rows.
     """
     label = identifier(group) if group else "0"
     rows = one_row_per_id(vectors, "vec_id", "embedding").select(

@@ -183,8 +183,10 @@ def fit(docs: DataFrame, training: Training = Training()) -> LanguageClassifier:
 def identify(docs: DataFrame, classifier: LanguageClassifier) -> DataFrame:
     """Per document: `doc_id`, `lang_pred`, `score` (the cosine, from 0 to 1) and `rejected`.
 
-    Only the text enters a prediction, and equal cosines go to the first language by code point. A text without
-    a letter is 'und' with score 0 and is rejected, as is every text if the classifier has learnt no language.
+    Only the text enters a prediction, and equal cosines go to the first language by code point. A null text or
+    one without a letter is 'und' with score 0 and is rejected, as is every text if no language was learnt.
+    Rows that share an id count once and those without one not at all; other columns are ignored, and an
+    empty table gives no rows.
     """
     ddl = "doc_id bigint, lang_pred string, score double, rejected boolean"
     return map_texts(texts_by_id(docs), classifier.verdicts, ddl)

@@ -144,7 +144,9 @@ def scan_licences(files: DataFrame, catalogue: Catalogue = Catalogue()) -> DataF
     Paths are separated by '/' and should start with their repository. Of a file's notices, that which shares the
     most terms with its template decides; of a folder's licence files, that with the best score. A licence file
     that matches no template is passed over. Without a licence, the first three are null; without a path, a file
-    neither inherits nor passes on.
+    neither inherits nor passes on, and without a text it only inherits.
+    Rows that share an id count once and those without one not at all; other columns are ignored, and an
+    empty table gives no rows.
     """
     parts = "filter(split(path, '/'), part -> part NOT IN ('', '.'))"
     placed = texts_by_id(files, "string(path) AS path").withColumns(

@@ -130,7 +130,9 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """Per document: `doc_id`, `n_shingles`, `component_id` (the smallest id its links reach) and `kept`.
 
     Words are separated by ASCII white space, with A-Z lower-cased. A text with fewer words than a shingle
-    is one shingle; one without words is linked with nothing. `kept` marks the document that names its component.
+    is one shingle; a null or wordless one is linked with nothing. `kept` marks each component's smallest id.
+    Rows that share an id count once and those without one not at all; other columns are ignored, and an
+    empty table gives no rows.
     """
     texts = texts_by_id(docs).withColumnRenamed("doc_id", "id")
     with Workspace() as work:

@@ -49,7 +49,9 @@ def plan_mixture(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mixture
     A source that is to be used 1.3 times gives each document one copy, and a second with probability 0.3 in a
     sample balanced on words and documents. So its words `taken` miss the target by at most half a document.
     Null is a source like any other. One without a positive `weight` gets nothing, and a repeated weight counts
-    once. A document without words is drawn like the others, unless its whole source has none.
+    once. A null or wordless text has size 0 and is drawn like the others, unless its whole source is so.
+    Rows that share an id count once and those without one not at all; other columns are ignored, and an
+    empty table gives no rows.
     """
     # As a struct, the null source matches itself.
     key = "struct(string(source) AS source) AS key"

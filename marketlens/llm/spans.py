@@ -72,6 +72,8 @@ def remove_repeated_spans(docs: DataFrame, spans: Spans = Spans()) -> DataFrame:
     """Per document: `doc_id`, the remaining `text`, `n_removed_words`, `n_removed_sentences`, `removed` passages.
 
     What remains is unchanged to the character; a null text stays null, and a later copy of a text becomes empty.
+    Rows that share an id count once and those without one not at all; other columns are ignored, and an
+    empty table gives no rows.
     """
     texts = texts_by_id(docs)
     joined = texts.join(_repeated_stretches(texts, spans), "doc_id", "left")

@@ -53,6 +53,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, cache_folder: str, nor
     Each distinct content that the cache lacks is encoded once, whole, and appended to it. The content is the
     SQL expression `normalised`, with null as empty text and invalid UTF-8 replaced; by default that changes
     no count. A run that fails leaves the cache valid.
+    Rows that share an id count once and those without one not at all; other columns are ignored, and an
+    empty table gives no rows.
     """
     content = f"make_valid_utf8(coalesce({normalised}, ''))"
     texts = texts_by_id(docs).select("doc_id", *named(n_bytes="bigint(coalesce(octet_length(text), 0))", text=content))
