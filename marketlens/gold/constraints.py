@@ -29,13 +29,16 @@ class DuplicateKeyError(ValueError):
 
 @dataclass(frozen=True)
 class Constraints:
-    """The columns of a table that are narrower in the database, the ranges some must lie in, and whether
-    its rows are `stamped` there with their load time."""
+    """The columns of a table that are narrower in the database, and the ranges some must lie in.
+
+    Rows are `stamped` there with their load time, and a load is controlled by the sum of the `control` column.
+    """
 
     table: Table
     narrow_columns: str
     ranges: Mapping[str, tuple[int, int]] = field(default_factory=dict)
     stamped: bool = True
+    control: str = "nb_transactions"
 
     def published_as(self, name: str | None) -> Self:
         """The same for a target that has its own name for the table."""
@@ -95,27 +98,23 @@ DECLARED = (
         catalog.AGE_PROFILE,
         f"{_COMMUNE}, year smallint not null, population_total int, pct_moins25 decimal(5,2), "
         "pct_25_64 decimal(5,2), pct_65plus decimal(5,2), part_femmes decimal(5,2)",
+        control="population_total",
     ),
     Constraints(
         catalog.CITY_STATIONS,
         "code_uic varchar(10) not null, nom_gare string not null, code_commune varchar(5), segment_drg varchar(2), "
         "frequentation int, frequentation_year smallint",
+        control="frequentation",
     ),
     Constraints(
         catalog.TRANSPORT,
         f"{_COMMUNE}, nb_gares int not null, frequentation_year smallint, best_segment_drg varchar(2), "
         "distance_gare_km decimal(7,2), gare_proche_uic varchar(10)",
+        control="nb_gares",
     ),
-    Constraints(catalog.SERVICES, f"{_COMMUNE}, year smallint, {_AMENITY_COUNTS}"),
+    Constraints(catalog.SERVICES, f"{_COMMUNE}, year smallint, {_AMENITY_COUNTS}", control="nb_total"),
 )
 CONSTRAINTS = {constraints.table.name: constraints for constraints in DECLARED}
-# What is summed to control a load, where that isn't the number of sales.
-CONTROL_COLUMNS = {
-    catalog.AGE_PROFILE: "population_total",
-    catalog.CITY_STATIONS: "frequentation",
-    catalog.TRANSPORT: "nb_gares",
-    catalog.SERVICES: "nb_total",
-}
 
 
 @dataclass(frozen=True)
@@ -179,12 +178,8 @@ def rejects(constraints: Constraints, quarantine: FolderStore) -> DataFrame:
 
 def control_totals(constraints: Constraints, target: Store, quarantine: FolderStore) -> DataFrame:
     """One row on a loaded table as it is read back: its rows, its rejected rows and the sum of its control column."""
-    control = CONTROL_COLUMNS.get(constraints.table, "nb_transactions")
+    figures = named(nb_loaded="count(*)", control_total=f"coalesce(sum({constraints.control}), 0)")
     rejected = quarantine.read(constraints.quarantine).selectExpr("count(*)").scalar()
-    totals = target.read(constraints.loaded).agg(*named(nb_loaded="count(*)", total=f"coalesce(sum({control}), 0)"))
-    return totals.select(
-        *named(target_table=literal(constraints.loaded.name), source_table=literal(constraints.table.name)),
-        "nb_loaded",
-        rejected.alias("nb_rejected"),
-        *named(control_total="total"),
-    )
+    names = named(target_table=literal(constraints.loaded.name), source_table=literal(constraints.table.name))
+    totals = target.read(constraints.loaded).agg(*figures)
+    return totals.select(*names, "nb_loaded", rejected.alias("nb_rejected"), "control_total")
