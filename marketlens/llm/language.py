@@ -161,7 +161,8 @@ def _floors(labelled: DataFrame, classifier: LanguageClassifier, tolerance: floa
     bands = scored.where("lang = lang_pred").groupBy("lang", "band")
     spread = bands.agg(*named(texts="count(*)", quartiles="percentile(round(score, 3), array(0.25, 0.5, 0.75))"))
     floors = {language: np.zeros(SIZE_BANDS) for language in classifier.languages}
-    for language, band, _, (lower, median, upper) in spread.where(f"texts >= {MIN_TEXTS_PER_BAND}").collect():
+    # A band with too few texts keeps the floor of the one below it.
+    for language, band, _, (lower, median, upper) in sorted(spread.where(f"texts >= {MIN_TEXTS_PER_BAND}").collect()):
         if language in floors:
             floors[language][band:] = min(tolerance * median, lower - 3 * (upper - lower))
     return floors
