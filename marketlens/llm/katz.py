@@ -8,37 +8,40 @@ What the single words free belongs to the unknown word.
 
 An n-gram is known by a 64-bit hash, and the model is a table sharded by ranges of that key. Nothing is
 broadcast. Documents travel in blocks, and a block sends each of its n-grams once, so that a frequent one
-weighs no more on its shard than a rare one. Keys travel as arrays, at a third of the size of rows.
+weighs no more on its shard than a rare one. Numbers travel packed, at a third of the size of rows.
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass
 from itertools import pairwise
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.sql import exprs, literal, named
 from marketlens.llm.documents import texts_by_id
-from marketlens.llm.tasks import Columns, arrow_schema, as_lists, flat, map_batches, map_groups, map_texts
+from marketlens.llm.tasks import Columns, arrow_schema, map_batches, map_groups, map_texts, packed, unpacked
 from marketlens.llm.words import Words, combine, offsets_within
 from marketlens.llm.workspace import Workspace, stored, write_table
-from marketlens.operators.frames import union_all
+from marketlens.operators.frames import estimated_bytes, union_all
 from marketlens.storage import files
 
-# Stand-ins for the hashes of the tokens that begin and end a text.
-BEGIN, END = 1, 2
+# Stand-ins for the hashes of no n-gram, and of the tokens that begin and end a text.
+NO_KEY, BEGIN, END = 0, 1, 2
 BLOCK_BYTES = 4 * 2**20
 TOKENS_PER_SHARD = 1_000_000
 # A large corpus is exchanged in several passes, each of which frees its shuffle files before the next.
-MIN_BYTES_PER_PASS, MAX_PASSES = 2**26, 4
+MIN_BYTES_PER_PASS, MAX_PASSES = 40 * 2**20, 4
 VALUES = ("count", "log_prob", "log_backoff")
-VALUE_ARRAYS = "count array<bigint>, log_prob array<float>, log_backoff array<float>"
-ENTRY, ENTRY_ARRAYS = ("key", *VALUES), f"key array<bigint>, {VALUE_ARRAYS}"
+ENTRY = ("key", *VALUES)
+BLOCK = ("doc_ids", "lengths", "vocabulary", "tokens")
+# How the numbers of a binary column are packed, where not as little-endian 64-bit integers.
+PACKING = {"tokens": "<i4", "times": "<i4", "log_prob": "<f4", "log_backoff": "<f4", "found": "?"}
 
 
 @dataclass(frozen=True)
@@ -67,8 +70,8 @@ class KatzModel:
         return cls(**{**files.read_json(spark, f"{folder}/model.json"), "folder": folder})
 
     def ngrams(self, spark: SparkSession) -> DataFrame:
-        """A row per `order` and `shard`, with the entries as arrays in the order of their keys. Logs are base 10."""
-        return spark.read.schema(f"shard int, {ENTRY_ARRAYS}, order int").parquet(f"{self.folder}/ngrams")
+        """A row per `order` and `shard`, with the entries packed in the order of their keys. Logs are base 10."""
+        return spark.read.schema(f"shard int, {_binary(ENTRY)}, order int").parquet(f"{self.folder}/ngrams")
 
 
 def good_turing_discounts(counts_of_counts: Mapping[int, int], max_discounted: int) -> dict[int, float]:
@@ -81,6 +84,18 @@ def good_turing_discounts(counts_of_counts: Mapping[int, int], max_discounted: i
     return {count: ratio for count, ratio in ratios.items() if 0 < ratio < 1}
 
 
+def _binary(names: Iterable[str]) -> str:
+    return ", ".join(f"{name} binary" for name in names)
+
+
+def _packed(columns: Mapping[str, np.ndarray], bounds: np.ndarray | None = None) -> dict[str, list[bytes]]:
+    return {name: packed(np.asarray(values, PACKING.get(name, "<i8")), bounds) for name, values in columns.items()}
+
+
+def _numbers(rows: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
+    return unpacked(rows[name], PACKING.get(name, "<i8"))
+
+
 def _blocks(texts: DataFrame) -> DataFrame:
     """Documents as runs of `tokens`, each from BEGIN to END, which index the hashes in the block's `vocabulary`."""
 
@@ -88,80 +103,94 @@ def _blocks(texts: DataFrame) -> DataFrame:
         words, ids = Words(chunk["text"].to_pylist()), chunk["doc_id"].to_numpy()
         marked = np.insert(words.hashes, np.repeat(words.bounds, 2)[1:-1], [BEGIN, END] * len(chunk))
         encoded = pa.array(marked).dictionary_encode()
-        return {
-            "block": ids[:1],
-            "doc_ids": as_lists(ids),
-            "lengths": as_lists(words.counts + 2),
-            "vocabulary": as_lists(encoded.dictionary),
-            "tokens": as_lists(encoded.indices),
-        }
+        content = dict(zip(BLOCK, (ids, words.counts + 2, encoded.dictionary, encoded.indices)))
+        return {"block": ids[:1], "n_tokens": [len(marked) - len(ids)], **_packed(content)}
 
-    ddl = "block bigint, doc_ids array<bigint>, lengths array<bigint>, vocabulary array<bigint>, tokens array<int>"
-    return map_texts(texts, block, ddl, BLOCK_BYTES)
+    return map_texts(texts, block, f"block bigint, n_tokens bigint, {_binary(BLOCK)}", BLOCK_BYTES)
 
 
 def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
 
 
-def _ngram_keys(block: pa.RecordBatch | pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """For n = 1 .. order, the key of the n-gram that ends at each token, and whether it lies within its text."""
-    keys = [flat(block["vocabulary"])[flat(block["tokens"])]]
+def _ngram_keys(block: pa.RecordBatch | pa.Table, order: int) -> list[np.ndarray]:
+    """For n = 1 .. order, and at least for 1, the key of the n-gram that ends at each token."""
+    keys = [_numbers(block, "vocabulary").take(_numbers(block, "tokens"))]
     for _ in range(1, order):
         keys.append(combine(np.roll(keys[-1], 1), keys[-1]))
-    return np.array(keys), offsets_within(flat(block["lengths"])) >= np.arange(order)[:, None]
+    return keys
 
 
-def _shard_bounds(sorted_keys: np.ndarray, shards: int) -> np.ndarray:
-    return np.searchsorted(((sorted_keys >> 33) + 2**30) * shards >> 31, np.arange(shards + 1))
+def _keys_to_score(block: pa.RecordBatch | pa.Table, order: int) -> np.ndarray:
+    """The same as a matrix, with NO_KEY where an n-gram would start before its text."""
+    keys, lengths = np.array(_ngram_keys(block, order)), _numbers(block, "lengths")
+    for position in range(order - 1):
+        keys[position + 1 :, (np.cumsum(lengths) - lengths + position)[lengths > position]] = NO_KEY
+    return keys
+
+
+def _shards(keys: np.ndarray, shards: int) -> np.ndarray:
+    return ((keys >> 33) + 2**30) * shards >> 31
 
 
 def _shard_of_key(shards: int) -> str:
     return f"int(shiftright((shiftright(key, 33) + {2**30}) * {shards}, 31))"
 
 
-def _passes(texts: DataFrame) -> int:
-    nb_bytes = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
-    return min(MAX_PASSES, 1 + nb_bytes // MIN_BYTES_PER_PASS)
+def _run_starts(ordered: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])
+
+
+def _by_shard(ordered_keys: np.ndarray, shards: int, columns: Mapping[str, np.ndarray]) -> dict:
+    """A row for each `shard` that some keys fall in, with its part of the columns."""
+    shard = _shards(ordered_keys, shards)
+    starts = _run_starts(shard)
+    return {"shard": shard[starts], **_packed(columns, np.append(starts, len(shard)))}
+
+
+def _passes(docs: DataFrame) -> int:
+    return min(MAX_PASSES, 1 + estimated_bytes(docs) // MIN_BYTES_PER_PASS)
 
 
 def _nb_tokens(blocks: DataFrame) -> int:
-    return blocks.selectExpr("explode(lengths) AS length").selectExpr("coalesce(sum(length - 1), 0)").first()[0]
+    return blocks.selectExpr("coalesce(sum(n_tokens), 0)").first()[0]
 
 
 def _counts(blocks: DataFrame, order: int, min_count: int, shards: int, wanted: range) -> DataFrame:
-    """The n-grams of some shards with `count` and the keys of their `context` and `suffix`.
+    """The n-grams of a range of shards with `count` and the keys of their `context` and `suffix`.
 
     Those under `min_count` are summed up in rows without a key; `grams` says how many n-grams a row stands for.
     """
 
-    def summed(context: np.ndarray, suffix: np.ndarray, count: np.ndarray) -> dict[str, np.ndarray]:
-        keys = combine(context, suffix) if order > 1 else suffix
-        by_key = np.argsort(keys)
-        starts = np.flatnonzero(np.diff(keys[by_key], prepend=~keys[by_key[:1]]))
-        first, count = by_key[starts], np.add.reduceat(count[by_key], starts, dtype=count.dtype)
-        return {"key": keys[first], "context": context[first], "suffix": suffix[first], "count": count}
+    def key_of(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+        return combine(context, suffix) if order > 1 else suffix
 
     def per_block(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in _each_row(batches):
-            shorter = _ngram_keys(block, max(1, order - 1))[0][-1]
-            at = np.flatnonzero(offsets_within(flat(block["lengths"])) >= order - 1)
-            grams = summed(shorter[at - 1] * (order > 1), shorter[at], np.ones(len(at), np.int32))
-            bounds = _shard_bounds(grams.pop("key"), shards)
-            filled = np.intersect1d(wanted, np.flatnonzero(np.diff(bounds)))
-            yield {"shard": filled, **{name: as_lists(values, bounds).take(filled) for name, values in grams.items()}}
+            suffix = _ngram_keys(block, order - 1)[-1]
+            context = np.roll(suffix, 1) * (order > 1)
+            keys = key_of(context, suffix)
+            shard, has_context = _shards(keys, shards), offsets_within(_numbers(block, "lengths")) >= order - 1
+            at = np.flatnonzero(has_context & (shard >= wanted.start) & (shard < wanted.stop))
+            at = at[np.argsort(keys[at])]
+            starts = _run_starts(keys[at])
+            first, times = at[starts], np.diff(starts, append=len(at))
+            yield _by_shard(keys[first], shards, {"context": context[first], "suffix": suffix[first], "times": times})
 
     def per_shard(cells: pa.Table) -> Columns:
-        grams = summed(flat(cells["context"]), flat(cells["suffix"]), flat(cells["count"]).astype(np.int64))
-        kept = grams["count"] >= min_count
-        rare = pa.table(np.unique(grams["count"][~kept], return_counts=True), ["count", "grams"])
-        listed = pa.table({**grams, "grams": np.ones_like(grams["count"])}).filter(kept)
-        both = pa.concat_tables([listed, rare], promote_options="default")
-        return dict(zip(both.column_names, both.columns))
+        context, suffix = _numbers(cells, "context"), _numbers(cells, "suffix")
+        by_key = np.argsort(keys := key_of(context, suffix))
+        starts = _run_starts(keys[by_key])
+        counts = np.add.reduceat(_numbers(cells, "times")[by_key], starts, dtype=np.int64)
+        first = by_key[starts[counts >= min_count]]
+        listed = keys[first], context[first], suffix[first], counts[counts >= min_count], np.ones_like(first)
+        rare = np.unique_counts(counts[counts < min_count])
+        both = pa.concat_tables([pa.table(listed, names), pa.table(rare, names[-2:])], promote_options="default")
+        return dict(zip(names, both.columns))
 
-    cells = map_batches(blocks, per_block, "shard int, context array<bigint>, suffix array<bigint>, count array<int>")
-    ddl = "key bigint, context bigint, suffix bigint, count bigint, grams bigint"
-    return map_groups(cells, ["shard"], per_shard, ddl)
+    names = ["key", "context", "suffix", "count", "grams"]
+    cells = map_batches(blocks, per_block, "shard int, context binary, suffix binary, times binary")
+    return map_groups(cells, ["shard"], per_shard, ", ".join(f"{name} bigint" for name in names))
 
 
 def _discounted(counts: DataFrame, max_discounted: int) -> DataFrame:
@@ -189,13 +218,13 @@ def _with_backoff(grams: DataFrame, longer: DataFrame, work: Workspace) -> DataF
 
 
 def _write_order(grams: DataFrame, folder: str, order: int, shards: int) -> None:
-    def as_arrays(entries: pa.Table) -> Columns:
+    def pack(entries: pa.Table) -> Columns:
         by_key = np.argsort(entries["key"].to_numpy())
-        return {"shard": entries["shard"][:1], **{name: as_lists(entries[name].to_numpy()[by_key]) for name in ENTRY}}
+        return {"shard": entries["shard"][:1], **_packed({name: entries[name].to_numpy()[by_key] for name in ENTRY})}
 
     logs = named(log_prob="float(coalesce(log10(prob), 0))", log_backoff="float(log10(backoff))")
     entries = grams.select("key", "count", *logs, *named(shard=_shard_of_key(shards)))
-    sharded = map_groups(entries, ["shard"], as_arrays, f"shard int, {ENTRY_ARRAYS}")
+    sharded = map_groups(entries, ["shard"], pack, f"shard int, {_binary(ENTRY)}")
     write_table(sharded, f"{folder}/ngrams/order={order}")
 
 
@@ -208,11 +237,11 @@ def train(docs: DataFrame, folder: str, smoothing: Smoothing = Smoothing()) -> K
     spark, texts = docs.sparkSession, texts_by_id(docs)
     with Workspace() as work:
         blocks = work.store(_blocks(texts))
-        n_tokens, passes = _nb_tokens(blocks), _passes(texts)
+        n_tokens, passes = _nb_tokens(blocks), _passes(docs)
         shards = max(passes * spark.sparkContext.defaultParallelism, math.ceil(n_tokens / TOKENS_PER_SHARD))
         counts = [[work.store(_counts(blocks, 1, 1, shards, range(shards)))]]
         for order in range(2, smoothing.order + 1):
-            ranges = (range(number, shards, passes) for number in range(passes))
+            ranges = (range(number * shards // passes, (number + 1) * shards // passes) for number in range(passes))
             counts.append([work.store(_counts(blocks, order, smoothing.min_count, shards, each)) for each in ranges])
         work.release(blocks)
 
@@ -240,31 +269,24 @@ def _look_up(blocks: DataFrame, model: KatzModel) -> DataFrame:
     """
     order, shards = model.order, model.shards
     lanes = max(1, math.ceil(_nb_tokens(blocks) / (shards * TOKENS_PER_SHARD)))
-    ddl = f"block bigint, shard int, found array<boolean>, {VALUE_ARRAYS}"
+    ddl = f"block bigint, shard int, found binary, {_binary(VALUES)}"
     schema = arrow_schema(ddl)
 
     def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in _each_row(batches):
-            keys, within_text = _ngram_keys(block, order)
-            distinct = np.unique_counts(keys[within_text]).values
-            bounds = _shard_bounds(distinct, shards)
-            asked = np.flatnonzero(np.diff(bounds))
-            sender = np.repeat(block["block"].to_numpy(), len(asked))
-            yield {"block": sender, "shard": asked, "key": as_lists(distinct, bounds).take(asked)}
+            keys = np.sort(_keys_to_score(block, order), axis=None)
+            cells = _by_shard(distinct := keys[_run_starts(keys)], shards, {"key": distinct})
+            yield {"block": np.repeat(block["block"].to_numpy(), len(cells["shard"])), **cells}
 
     def answers(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        by_key = np.argsort(flat(shard["key"]), kind="stable")
-        entries = {name: flat(shard[name])[by_key] for name in ENTRY}
-        known, rows = entries.pop("key"), []
-        for keys in asked["key"].to_numpy():
-            at = np.searchsorted(known, keys)
-            found = at < len(known)
-            found[found] = known[at[found]] == keys[found]
-            rows.append({"found": found, **{name: values[at[found]] for name, values in entries.items()}})
-        columns = {name: [row[name] for row in rows] for name in ("found", *entries)}
+        keys, bounds = _numbers(asked, "key"), np.cumsum([0, *pc.binary_length(asked["key"]).to_numpy() // 8])
+        entry = pc.index_in(keys, pa.array(_numbers(shard, "key")))
+        found, entry = entry.is_valid().to_numpy(zero_copy_only=False), entry.drop_null().to_numpy()
+        values = {name: _numbers(shard, name).take(entry) for name in VALUES}
+        columns = _packed({"found": found}, bounds) | _packed(values, np.searchsorted(np.flatnonzero(found), bounds))
         return pa.Table.from_pydict({"block": asked["block"], "shard": asked["shard"], **columns}, schema)
 
-    asked = map_batches(blocks, requests, "block bigint, shard int, key array<bigint>")
+    asked = map_batches(blocks, requests, "block bigint, shard int, key binary")
     by_lane = asked.withColumns(exprs(lane=f"pmod(hash(block), {lanes})")).groupBy("shard", "lane")
     served = model.ngrams(blocks.sparkSession).selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
     return by_lane.cogroup(served.groupBy("shard", "lane")).applyInArrow(answers, ddl)
@@ -278,25 +300,25 @@ def _evaluate(blocks: DataFrame, answers: DataFrame, model: KatzModel, additive:
     schema = arrow_schema(ddl)
 
     def evaluate(block: pa.Table, cells: pa.Table) -> pa.Table:
-        cells = cells.sort_by("shard")
-        keys, within_text = _ngram_keys(block, order)
-        found, entry = flat(cells["found"]), np.zeros(keys.shape, np.int32)
+        cells, keys = cells.sort_by("shard"), _keys_to_score(block, order)
+        ordered = np.sort(keys, axis=None)
         # Entry 0 stands for an n-gram that isn't stored; as a context it has backoff weight 1.
-        entry[within_text] = (np.cumsum(found) * found)[np.unique_inverse(keys[within_text]).inverse_indices]
-        count, log_prob, log_backoff = (np.append(0.0, flat(cells[name])) for name in VALUES)
+        stored_keys = np.append(NO_KEY, ordered[_run_starts(ordered)][_numbers(cells, "found")])
+        entry = pc.index_in(keys.ravel(), pa.array(stored_keys)).fill_null(0).to_numpy().reshape(keys.shape)
+        count, log_prob, log_backoff = (np.append(0.0, _numbers(cells, name)) for name in VALUES)
         token_log_prob = np.where(entry[0], log_prob[entry[0]], unknown_log_prob)
         for shorter, longer in pairwise(entry):
             token_log_prob = np.where(longer, log_prob[longer], log_backoff[np.roll(shorter, 1)] + token_log_prob)
 
-        lengths = flat(block["lengths"])
+        lengths = _numbers(block, "lengths")
         starts, is_predicted = np.cumsum(lengths) - lengths, offsets_within(lengths) > 0
         per_token = {
             "n_known": np.sign(entry[0]),
-            "unigram_log_prob": np.log10((count[entry[0]] + additive) / additive_total),
+            "unigram_log_prob": np.log10((count + additive) / additive_total)[entry[0]],
             "log_prob": token_log_prob,
         }
         sums = {name: np.add.reduceat(values * is_predicted, starts) for name, values in per_token.items()}
-        return pa.Table.from_pydict({"doc_id": flat(block["doc_ids"]), "n_tokens": lengths - 1, **sums}, schema)
+        return pa.Table.from_pydict({"doc_id": _numbers(block, "doc_ids"), "n_tokens": lengths - 1, **sums}, schema)
 
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(evaluate, ddl)
 
@@ -305,10 +327,11 @@ def score(docs: DataFrame, model: KatzModel, additive: float = 0.1) -> DataFrame
     """Per document: `doc_id`, `n_tokens`, `n_known` (those seen in training), `log_prob` (base 10) and `perplexity`.
 
     `unigram_log_prob` is a yardstick for it: the same under plain word counts, each raised by `additive`.
-    An empty text is just its end token.
+    A null or empty text is just its end token. Rows that share an id count once and those without one not
+    at all; other columns are ignored, and an empty table gives no rows.
     """
     texts, scored = texts_by_id(docs), []
-    passes = _passes(texts)
+    passes = _passes(docs)
     for number in range(passes):
         with Workspace() as work:
             blocks = work.store(_blocks(texts.where(f"pmod(xxhash64(doc_id), {passes}) = {number}")))

@@ -69,9 +69,17 @@ def decoded_texts(chunk: pa.RecordBatch) -> list[str]:
     return [text.decode(errors="replace") for text in chunk["text"].to_pylist()]
 
 
-def as_lists(values: np.ndarray, bounds: Sequence[int] | None = None) -> pa.Array:
-    """An array column whose rows lie between consecutive `bounds`; without them, a single row."""
-    return pa.ListArray.from_arrays(np.asarray([0, len(values)] if bounds is None else bounds, np.int32), values)
+def packed(values: np.ndarray, bounds: Sequence[int] | None = None) -> list[bytes]:
+    """A binary column of the numbers between consecutive `bounds`; without them, a single row.
+
+    Spark copies a binary value whole, but converts an array element by element.
+    """
+    return [values[first:end].tobytes() for first, end in pairwise([0, len(values)] if bounds is None else bounds)]
+
+
+def unpacked(column: pa.Array | pa.ChunkedArray, dtype: str) -> np.ndarray:
+    """The numbers of a binary column, row after row."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype)
 
 
 def flat(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -94,5 +102,4 @@ def packed_bits(bits: np.ndarray) -> list[bytes]:
 
 
 def unpacked_bits(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    packed = np.frombuffer(b"".join(column.to_pylist()), np.uint8)
-    return np.unpackbits(packed.reshape(len(column), -1), axis=1).view(bool)
+    return np.unpackbits(unpacked(column, "u1").reshape(len(column), -1), axis=1).view(bool)
