@@ -19,24 +19,27 @@ MIN_DAYS_HELD = 180
 
 
 def resale_growth(sales: DataFrame, min_days_held: int = MIN_DAYS_HELD) -> DataFrame:
-    """Per department and year of resale, the median yearly growth in percent and the median days held.
+    """Per department and year: its sales, how many are resales, and their median yearly growth and days held.
 
+    Only dated sales with a parcel count, and without a resale the two medians are null.
     Two sales are of one dwelling if parcel, type, surface, rooms and address all agree; so an extended home
     is left out. Each sale is compared with the one just before it only: n sales of a dwelling give n - 1 pairs.
     """
     spelling = exprs(**{name: f"upper(trim(coalesce({name}, '')))" for name in ADDRESS})
     identified = sales.where("id_parcelle IS NOT NULL AND date_mutation IS NOT NULL").withColumns(spelling)
     previous = running_max(struct(*SALE_ORDER, "prix_m2")).before_row()
-    resales = (
-        OrderedScan.of(identified, (*TRAITS, *ADDRESS), SALE_ORDER)
-        .add(previous=previous)
-        .rows()
-        .withColumns(exprs(days_held="datediff(date_mutation, previous.date_mutation)"))
-        .where(f"days_held >= {max(min_days_held, 1):d}")
-    )
+    scan = OrderedScan.of(identified, (*TRAITS, *ADDRESS), SALE_ORDER)
+    held = scan.add(previous=previous).rows().withColumns(exprs(days="datediff(date_mutation, previous.date_mutation)"))
+    resales = held.where(f"days >= {max(min_days_held, 1):d}")
     measures = {
-        "yearly_growth_pct": "rint(1000 * (pow(prix_m2 / previous.prix_m2, 365.25D / days_held) - 1)) / 10",
-        "days_held": "double(days_held)",
+        "yearly_growth_pct": "rint(1000 * (pow(prix_m2 / previous.prix_m2, 365.25D / days) - 1)) / 10",
+        "days_held": "double(days)",
     }
-    medians = lower_medians(resales, ["code_departement", "year"], measures, "nb_resales")
-    return medians.withColumns(exprs(days_held="int(days_held)"))
+    period = exprs(period=struct("code_departement", "year"))
+    medians = lower_medians(resales.withColumns(period), ["period"], measures, "nb_resales")
+    volumes = scan.rows().withColumns(period).groupBy("period").agg(*named(nb_sales="count(*)"))
+    return volumes.join(medians, "period", "left").select(
+        "period.*",
+        "nb_sales",
+        *named(nb_resales="coalesce(nb_resales, 0)", yearly_growth_pct="yearly_growth_pct", days_held="int(days_held)"),
+    )

@@ -1,8 +1,7 @@
 -- uses: single_dwelling_sales
-SELECT code_departement, year,
-    quantile_disc(round_even(1000 * (ratio ^ (365.25::DOUBLE / days) - 1), 0) / 10, 0.5) AS yearly_growth_pct,
-    quantile_disc(days, 0.5)::INTEGER AS days_held,
-    count(*) AS nb_resales
+SELECT code_departement, year, count(*) AS nb_sales, count(*) FILTER (days >= 180) AS nb_resales,
+    quantile_disc(round_even(1000 * (ratio ^ (365.25::DOUBLE / days) - 1), 0) / 10, 0.5) FILTER (days >= 180) AS yearly_growth_pct,
+    (quantile_disc(days, 0.5) FILTER (days >= 180))::INTEGER AS days_held
 FROM (
     SELECT *, prix_m2 / lag(prix_m2) OVER dwelling AS ratio, date_mutation - lag(date_mutation) OVER dwelling AS days
     FROM single_dwelling_sales
@@ -13,5 +12,4 @@ FROM (
         ORDER BY date_mutation, id_mutation NULLS FIRST
     )
 )
-WHERE days >= 180
 GROUP BY code_departement, year

@@ -41,7 +41,10 @@ def test_only_the_same_home_counts_as_resold(cleaned):
         *twice("two entrances", "Appartement", adresse_numero="3"),
         *twice("flipped", date_mutation="2020-03-01"),
     ]
-    assert sorted_rows(resales.resale_growth(cleaned(rows, resales.SALE_COLUMNS))) == [("01", 2024, 10, 1461, 1)]
+    assert sorted_rows(resales.resale_growth(cleaned(rows, resales.SALE_COLUMNS))) == [
+        ("01", 2020, 6, 0, None, None),
+        ("01", 2024, 4, 1, 10, 1461),
+    ]
 
 
 def test_only_the_wrong_position_is_blamed_even_in_a_village(cleaned):
