@@ -13,7 +13,7 @@ from marketlens.plans.tables import Tables
 from marketlens.session import side_by_side
 from marketlens.storage.database import DatabaseStore, Store
 from marketlens.storage.lake import Lake
-from marketlens.storage.merges import matching, surviving
+from marketlens.storage.merges import matching, surviving, upsert
 from marketlens.storage.stores import Table
 
 log = logging.getLogger(__name__)
@@ -29,16 +29,13 @@ def replace_served(table: Table, rows: DataFrame, lake: Lake) -> int:
 def merge_served(table: Table, changes: DataFrame, lake: Lake) -> None:
     """Apply one stored change per key to a serving table; a true `deleted` column deletes the key.
 
-    Such a table has a row per city and period however many sales there are, so it is swapped whole.
+    In the lake only the years concerned are touched. A database table is reloaded, which is atomic.
     """
-    if changes.isEmpty():
-        return
-    lake.recover(table)
-    merged = matching(lake.read(table), changes, table.key, "left_anti").unionByName(table.conform(surviving(changes)))
-    if isinstance(lake.gold, DatabaseStore):
-        replace_served(table, merged, lake)
-    else:
-        lake.gold.rewrite(table, table.partition_sizes(changes), merged)
+    if not isinstance(lake.gold, DatabaseStore):
+        upsert(lake.gold, table, changes)
+    elif not changes.isEmpty():
+        unchanged = matching(lake.read(table), changes, table.key, "left_anti")
+        replace_served(table, unchanged.unionByName(table.conform(surviving(changes))), lake)
 
 
 def publish(table: Table, tables: Tables, lake: Lake) -> int:

@@ -90,11 +90,6 @@ def _per_transaction(
     )
 
 
-def judged_transactions(transactions: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per transaction with a dwelling, whether it `is_clean`, with the `columns` of any of its dwellings."""
-    return _per_transaction(transactions, columns, "first(dwelling)")
-
-
 def delivered_transactions(transactions: DataFrame) -> DataFrame:
     """Per transaction with a dwelling, whether it `is_clean`.
 

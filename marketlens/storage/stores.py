@@ -183,13 +183,13 @@ class FolderStore:
         return rows.groupBy(*table.partition_by, "file").agg(*named(nb_rows="count(*)"))
 
     def write(self, table: Table, rows: DataFrame, replacing: Partitions | None = None) -> int:
-        """Replace the partitions that the rows fall in, or the whole table if it has none.
+        """Replace the partitions that the rows fall in, or the whole table if it has none or is served.
 
         Of the partitions in `replacing`, those that get no rows are emptied. Returns the number of rows
         written. A failed write leaves the earlier rows readable.
         """
         self.recover(table)
-        return self._overwrite(table, table.arranged(table.for_storage(rows)), replacing)
+        return self._overwrite(table, table.arranged(table.for_storage(rows)), "true" if table.served else replacing)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add files to a partitioned table. Each appears whole, but an interruption can leave some of them out.

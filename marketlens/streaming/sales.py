@@ -11,13 +11,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.catalog import BY_YEAR, PRICE_TREND, SALES, SOURCED_SALES
+from marketlens.catalog import BY_YEAR, PRICE_TREND, SALES
 from marketlens.functions.sql import exprs
 from marketlens.gold.market import city_sales, dated, price_trend
 from marketlens.plans.publishing import merge_served, replace_served
 from marketlens.plans.sales_updates import of_transactions, stored_sales_of, update_sales
 from marketlens.session import side_by_side
-from marketlens.silver.sales import judged_transactions
+from marketlens.silver.sales import delivered_transactions
 from marketlens.storage.compaction import compact
 from marketlens.storage.lake import Lake
 from marketlens.storage.merges import DELETED, SPARE_FILES, matching
@@ -40,16 +40,16 @@ def _take_in(batch: DataFrame, number: int, lake: Lake, stream: str) -> DataFram
     A batch that is repeated ignores what it has itself put in the ledger, and so comes to the same changes.
     """
     ledger = replace(LEDGER, name=f"{stream}_ledger")
-    arrived = materialize(judged_transactions(batch, SOURCED_SALES.columns))
-    if number == 0:
-        new, changes = arrived, arrived.where("is_clean")
-    else:
+    new = arrived = materialize(delivered_transactions(batch))
+    # A new transaction that isn't clean is withdrawn too, since a batch job may have published its first dwelling.
+    changes = new.where("prix_m2 IS NOT NULL")
+    if number > 0:
         lake.maintained.recover(ledger)
         earlier = lake.maintained.read(ledger).where(F.col("first_batch") < number)
         known = materialize(of_transactions(earlier, arrived).distinct())
         new = materialize(matching(arrived, known, ledger.key, "left_anti"))
         withdrawn = known.where("is_clean").withColumns(exprs(is_clean="false"))
-        changes = new.where("is_clean").unionByName(withdrawn, allowMissingColumns=True)
+        changes = new.where("prix_m2 IS NOT NULL").unionByName(withdrawn, allowMissingColumns=True)
 
     def remember() -> None:
         lake.maintained.append(ledger, new.withColumn("first_batch", F.lit(number)).hint("rebalance", *BY_YEAR))

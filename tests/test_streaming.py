@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from marketlens import catalog
-from marketlens.plans.cleaning import clean_facilities
+from marketlens.plans.cleaning import clean_facilities, clean_sales
+from marketlens.plans.publishing import publish
 from marketlens.plans.tables import Tables
 from marketlens.streaming.jobs import STREAMS
 from tests.support.comparison import assert_matches_sql, sorted_rows
@@ -61,8 +62,13 @@ def test_new_sales_are_added_without_rewriting_the_stored_ones(lake, tmp_path):
     assert first and first.items() < data_files_after("b").items()
 
 
-def test_what_a_stream_takes_in_is_served(source, lake, tmp_path):
-    write_rows(tmp_path / "arrivals" / "0.parquet", "mutations", [sale("a"), sale("b", date_mutation="2024-04-01")])
+def test_streams_correct_what_a_batch_job_published_and_the_result_is_served(source, lake, tmp_path):
+    early = source(mutations=[sale("a"), sale("doubled", date_mutation="2024-05-01")])
+    clean_sales(early, lake)
+    publish(catalog.PRICE_TREND, Tables(early, lake), lake)
+    late = sale("b", date_mutation="2024-04-01"), sale("doubled", ingested_at=at("2025-01-01"))
+    rows = [sale("a"), *late, sale("doubled", date_mutation="2024-05-01")]
+    write_rows(tmp_path / "arrivals" / "0.parquet", "mutations", rows)
     for stream in ("price_trend", "sales"):
         STREAMS[stream].catch_up(str(tmp_path / "arrivals"), lake)
     city = Tables(source(), lake).detail("01053").first()
