@@ -1,3 +1,3 @@
 """Property-market analytics on Spark, from raw open-data deliveries to per-city indicators."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
