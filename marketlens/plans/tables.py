@@ -58,6 +58,12 @@ class Tables:
         self._cleanings.append(cleaned)
         return cleaned
 
+    def cleaned_once(self) -> Self:
+        """For several jobs in a row, which would each clean the sales again unless they are stored."""
+        if not self.lake.holds(catalog.SALES):
+            self._cleanings.insert(0, materialize(self.build(catalog.SALES)))
+        return self
+
     def yearly_prices(self) -> DataFrame:
         """Median price and sales per city and year: a part of the market table that is much cheaper to derive."""
         if self.lake.holds(catalog.CITY_METRICS):

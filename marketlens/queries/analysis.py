@@ -17,7 +17,6 @@ from marketlens.analytics import (
     trends,
     valuation,
 )
-from marketlens.gold import market
 from marketlens.plans.tables import Tables
 from marketlens.silver.sales import clean_sales
 from marketlens.storage.scratch import scratch_folder
@@ -103,9 +102,8 @@ def constant_mix_price_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def radius_market_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The market within 10 km of every city, by year, dwelling type and surface band."""
-    tables = Tables.at(spark, folder)
-    sales = tables.sales([*market.SALE_COLUMNS, "type_local"])
-    return surroundings.radius_prices(tables.cities(), sales)
+    tables = Tables.at(spark, folder).cleaned_once()
+    return surroundings.radius_prices(tables.cities(), tables.sales(surroundings.SALE_COLUMNS))
 
 
 def comparable_sales(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,7 +75,7 @@ def gold_load_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def serving_tables_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Load all serving tables under the application's names and constraints; control totals of each, read back."""
     lake = Lake.scratch(spark)
-    return publishing.load_for_application(Tables.at(spark, folder), lake.gold, lake)
+    return publishing.load_for_application(Tables.at(spark, folder).cleaned_once(), lake.gold, lake)
 
 
 def city_metrics_merge(spark: SparkSession, folder: str) -> DataFrame:
