@@ -160,12 +160,12 @@ def _floors(labelled: DataFrame, classifier: LanguageClassifier, tolerance: floa
     scored = map_texts(labelled, classifier.verdicts, "lang string, lang_pred string, score double, band int")
     bands = scored.where("lang = lang_pred").groupBy("lang", "band")
     spread = bands.agg(*named(texts="count(*)", quartiles="percentile(round(score, 3), array(0.25, 0.5, 0.75))"))
-    floors = {language: np.zeros(SIZE_BANDS) for language in classifier.languages}
-    # A band with too few texts keeps the floor of the one below it.
+    floors = {}
+    # A band with too few texts keeps the floor of the one below it. Below them all, floors shrink with the size.
     for language, band, _, (lower, median, upper) in sorted(spread.where(f"texts >= {MIN_TEXTS_PER_BAND}").collect()):
-        if language in floors:
-            floors[language][band:] = min(tolerance * median, lower - 3 * (upper - lower))
-    return floors
+        floor = min(tolerance * median, lower - 3 * (upper - lower))
+        floors.setdefault(language, floor * 2 ** ((np.arange(SIZE_BANDS) - band) / 2))[band:] = floor
+    return classifier.floors | floors
 
 
 def fit(docs: DataFrame, training: Training = Training()) -> LanguageClassifier:

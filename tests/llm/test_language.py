@@ -57,7 +57,7 @@ def test_each_size_of_text_gets_its_own_floor(spark, classifier):
     random = Random(4)
     rows = [(number, prose(random, "two", size), "two") for number, size in enumerate([1, 2, 4, 8, 200] * 60)]
     floors = language._floors(frame(spark, rows, LABELLED).select("text", "lang"), classifier, 0.7)["two"]
-    assert floors[0] == 0 and len(set(floors)) >= 6 and floors[-1] == floors.max() > 0.6
+    assert 0 < floors[0] < 0.05 and len(set(floors[8:])) >= 5 and floors[-1] == floors.max() > 0.6
 
 
 def test_a_long_text_is_counted_as_if_in_one_piece(monkeypatch):
