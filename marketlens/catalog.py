@@ -124,5 +124,3 @@ SERVICES = Table(
 CLEANED = (SALES, POPULATION, INCOME, AGE_SEX, FACILITIES, STATIONS)
 SERVED = (CITY_METRICS, DISTRICT_METRICS, PRICE_TREND, PRICE_BY_TYPE, AGE_PROFILE, CITY_STATIONS, TRANSPORT, SERVICES)
 BY_NAME = {table.name: table for table in CLEANED + SERVED}
-# The partitioned tables with every column that their files have.
-PARTITIONED = {table.name: table for table in (SOURCED_SALES, POPULATION, INCOME, AGE_SEX, SOURCED_FACILITIES)}

@@ -104,12 +104,12 @@ def rerun(args: Namespace, raw: RawSource, lake: Lake) -> None:
 
 @COMMANDS.add(
     "compact",
-    argument("table", choices=list(catalog.PARTITIONED)),
+    argument("table", choices=[table.name for table in catalog.CLEANED if table.partition_by]),
     argument("--rows-per-file", type=int, default=ROWS_PER_FILE),
 )
 def compact_table(args: Namespace, raw: RawSource, lake: Lake) -> None:
     """Merge the small files of a cleaned table, and list the partitions that had too many."""
-    print_rows(compact(lake.silver, catalog.PARTITIONED[args.table], args.rows_per_file).where("compacted"))
+    print_rows(compact(lake.silver, catalog.BY_NAME[args.table], args.rows_per_file).where("compacted"))
 
 
 @COMMANDS.add("publish", SERVED_TABLES)

@@ -27,6 +27,7 @@ def compact(
     """
     if rows_per_file < 1:
         raise ValueError("a file needs room for a row")
+    table = store.as_stored(table)
     store.recover(table)
     is_crowded = exprs(compacted=f"nb_files > ceil(nb_rows / {rows_per_file:d}) + {spare_files:d}")
     before = materialize(layout(store, table, partitions).withColumns(is_crowded))

@@ -170,6 +170,11 @@ class FolderStore:
         """Whether a write of the table has ever completed."""
         return files.exists(self.spark, self._description(table))
 
+    def as_stored(self, table: Table) -> Table:
+        """The table with any further columns that its files were written with."""
+        stored = replace(table, ddl=files.read_json(self.spark, self._description(table))["columns"])
+        return stored if set(stored.columns) > set(table.columns) else table
+
     def read(self, table: Table, partitions: Partitions = "true") -> DataFrame:
         """Read with the declared types, so that department '01' stays text."""
         return self._scan(table, partitions).selectExpr(*table.columns)

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -115,6 +116,12 @@ def test_compaction_survives_an_interruption_and_spares_tidy_partitions(spark, s
     assert sorted_rows(layout.drop("partition")) == [(1, 1, False), (2, 1, False), (2, 1, False), (9, 2, False)]
 
 
+def test_compaction_keeps_columns_that_its_caller_does_not_know(spark, store):
+    store.append(PARTITIONED, frame(spark, DDL, [("e", "x", 5)]))
+    assert compact(store, replace(PARTITIONED, ddl="k string, part string")).where("compacted").count() == 1
+    assert sorted_rows(store.read(PARTITIONED)) == [*FIRST, ("e", "x", 5)]
+
+
 def test_a_rewrite_with_the_wrong_row_count_keeps_the_old_files(spark, store):
     before, sizes = data_files(store), PARTITIONED.partition_sizes(store.read(PARTITIONED))
     with pytest.raises(RowCountError):
