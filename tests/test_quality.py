@@ -119,7 +119,7 @@ def test_rows_are_either_loaded_or_quarantined(spark, lake):
     rows = [("01053", 2024, 1, 1234.56, 3), ("010530", 2024, 13, 1e8, 1), ("01053", None, 2, None, 1)]
     report = constraints.load(frame(spark, catalog.PRICE_TREND.ddl, rows), declared, lake.gold, lake.audit)
     assert (report.loaded, report.rejected) == (1, 2)
-    stored_types = dict(lake.gold.read_undeclared(catalog.PRICE_TREND.name).dtypes)
+    stored_types = dict(lake.gold.read_undeclared("market.city_price_trend").dtypes)
     assert (stored_types["month"], stored_types["prix_m2_median"]) == ("smallint", "decimal(10,2)")
     assert sorted_rows(constraints.rejects(declared, lake.audit).select("column_name", "reason")) == [
         ("code_commune", "too_long"),
