@@ -32,7 +32,7 @@ from marketlens.operators.frames import estimated_bytes, union_all
 from marketlens.storage import files
 
 # Stand-ins for the hashes of no n-gram, and of the tokens that begin and end a text.
-NO_KEY, BEGIN, END = 0, 1, 2
+NO_KEY, BEGIN, END = 0, 2**40, 2**41
 BLOCK_BYTES = 4 * 2**20
 TOKENS_PER_SHARD = 1_000_000
 # A large corpus is exchanged in several passes, each of which frees its shuffle files before the next.
@@ -96,14 +96,33 @@ def _numbers(rows: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
     return unpacked(rows[name], PACKING.get(name, "<i8"))
 
 
+def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order, the positions of all keys in that order, and where each key's positions start.
+
+    A plain sort that carries the positions in the low bits is several times faster than `argsort`, and leaves
+    so few hashes out of order that a stable sort mends them at once.
+    """
+    low_bits = (1 << len(keys).bit_length()) - 1
+    positions = np.sort(keys & ~low_bits | np.arange(len(keys))) & low_bits
+    mended = np.argsort(ordered := keys.take(positions), kind="stable")
+    starts = _run_starts(ordered := ordered.take(mended))
+    return ordered.take(starts), positions.take(mended), starts
+
+
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and each key's number among them."""
+    (distinct, positions, starts), numbers = _grouped(keys), np.empty(len(keys), np.int32)
+    numbers[positions] = np.repeat(np.arange(len(distinct), dtype=np.int32), np.diff(starts, append=len(keys)))
+    return distinct, numbers
+
+
 def _blocks(texts: DataFrame) -> DataFrame:
     """Documents as runs of `tokens`, each from BEGIN to END, which index the hashes in the block's `vocabulary`."""
 
     def block(chunk: pa.RecordBatch) -> Columns:
         words, ids = Words(chunk["text"].to_pylist()), chunk["doc_id"].to_numpy()
         marked = np.insert(words.hashes, np.repeat(words.bounds, 2)[1:-1], [BEGIN, END] * len(chunk))
-        encoded = pa.array(marked).dictionary_encode()
-        content = dict(zip(BLOCK, (ids, words.counts + 2, encoded.dictionary, encoded.indices)))
+        content = dict(zip(BLOCK, (ids, words.counts + 2, *_numbered(marked))))
         return {"block": ids[:1], "n_tokens": [len(marked) - len(ids)], **_packed(content)}
 
     return map_texts(texts, block, f"block bigint, n_tokens bigint, {_binary(BLOCK)}", BLOCK_BYTES)
@@ -172,19 +191,17 @@ def _counts(blocks: DataFrame, order: int, min_count: int, shards: int, wanted:
             keys = key_of(context, suffix)
             shard, has_context = _shards(keys, shards), offsets_within(_numbers(block, "lengths")) >= order - 1
             at = np.flatnonzero(has_context & (shard >= wanted.start) & (shard < wanted.stop))
-            at = at[np.argsort(keys[at])]
-            starts = _run_starts(keys[at])
-            first, times = at[starts], np.diff(starts, append=len(at))
-            yield _by_shard(keys[first], shards, {"context": context[first], "suffix": suffix[first], "times": times})
+            distinct, positions, starts = _grouped(keys[at])
+            first, times = at[positions[starts]], np.diff(starts, append=len(at))
+            yield _by_shard(distinct, shards, {"context": context[first], "suffix": suffix[first], "times": times})
 
     def per_shard(cells: pa.Table) -> Columns:
         context, suffix = _numbers(cells, "context"), _numbers(cells, "suffix")
-        by_key = np.argsort(keys := key_of(context, suffix))
-        starts = _run_starts(keys[by_key])
-        counts = np.add.reduceat(_numbers(cells, "times")[by_key], starts, dtype=np.int64)
-        first = by_key[starts[counts >= min_count]]
-        listed = keys[first], context[first], suffix[first], counts[counts >= min_count], np.ones_like(first)
-        rare = np.unique_counts(counts[counts < min_count])
+        distinct, positions, starts = _grouped(key_of(context, suffix))
+        counts = np.add.reduceat(_numbers(cells, "times")[positions], starts, dtype=np.int64)
+        first = positions[starts[kept := counts >= min_count]]
+        listed = distinct[kept], context[first], suffix[first], counts[kept], np.ones_like(first)
+        rare = np.unique_counts(counts[~kept])
         both = pa.concat_tables([pa.table(listed, names), pa.table(rare, names[-2:])], promote_options="default")
         return dict(zip(names, both.columns))
 
@@ -219,7 +236,7 @@ def _with_backoff(grams: DataFrame, longer: DataFrame, work: Workspace) -> DataF
 
 def _write_order(grams: DataFrame, folder: str, order: int, shards: int) -> None:
     def pack(entries: pa.Table) -> Columns:
-        by_key = np.argsort(entries["key"].to_numpy())
+        by_key = _grouped(entries["key"].to_numpy())[1]
         return {"shard": entries["shard"][:1], **_packed({name: entries[name].to_numpy()[by_key] for name in ENTRY})}
 
     logs = named(log_prob="float(coalesce(log10(prob), 0))", log_backoff="float(log10(backoff))")
@@ -239,10 +256,12 @@ def train(docs: DataFrame, folder: str, smoothing: Smoothing = Smoothing()) -> K
         blocks = work.store(_blocks(texts))
         n_tokens, passes = _nb_tokens(blocks), _passes(docs)
         shards = max(passes * spark.sparkContext.defaultParallelism, math.ceil(n_tokens / TOKENS_PER_SHARD))
-        counts = [[work.store(_counts(blocks, 1, 1, shards, range(shards)))]]
-        for order in range(2, smoothing.order + 1):
-            ranges = (range(number * shards // passes, (number + 1) * shards // passes) for number in range(passes))
-            counts.append([work.store(_counts(blocks, order, smoothing.min_count, shards, each)) for each in ranges])
+        counts = []
+        for order in range(1, smoothing.order + 1):
+            # The longer the n-grams, the fewer repeat within a block, and the more passes they take.
+            cuts = np.linspace(0, shards, min(passes, order) + 1, dtype=int)
+            least = smoothing.min_count if order > 1 else 1
+            counts.append([work.store(_counts(blocks, order, least, shards, range(*part))) for part in pairwise(cuts)])
         work.release(blocks)
 
         words = _discounted(union_all(counts[0]), smoothing.max_discounted)
@@ -301,10 +320,9 @@ def _evaluate(blocks: DataFrame, answers: DataFrame, model: KatzModel, additive:
 
     def evaluate(block: pa.Table, cells: pa.Table) -> pa.Table:
         cells, keys = cells.sort_by("shard"), _keys_to_score(block, order)
-        ordered = np.sort(keys, axis=None)
+        found = _numbers(cells, "found")
         # Entry 0 stands for an n-gram that isn't stored; as a context it has backoff weight 1.
-        stored_keys = np.append(NO_KEY, ordered[_run_starts(ordered)][_numbers(cells, "found")])
-        entry = pc.index_in(keys.ravel(), pa.array(stored_keys)).fill_null(0).to_numpy().reshape(keys.shape)
+        entry = (np.cumsum(found, dtype=np.int32) * found).take(_numbered(keys.ravel())[1]).reshape(keys.shape)
         count, log_prob, log_backoff = (np.append(0.0, _numbers(cells, name)) for name in VALUES)
         token_log_prob = np.where(entry[0], log_prob[entry[0]], unknown_log_prob)
         for shorter, longer in pairwise(entry):
