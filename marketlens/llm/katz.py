@@ -36,12 +36,14 @@ NO_KEY, BEGIN, END = 0, 2**40, 2**41
 BLOCK_BYTES = 4 * 2**20
 TOKENS_PER_SHARD = 1_000_000
 # A large corpus is exchanged in several passes, each of which frees its shuffle files before the next.
-MIN_BYTES_PER_PASS, MAX_PASSES = 40 * 2**20, 4
-VALUES = ("count", "log_prob", "log_backoff")
-ENTRY = ("key", *VALUES)
+MIN_BYTES_PER_PASS, MAX_PASSES = 50 * 2**20, 3
+# Most of what is stored are hashes, on which a thorough search for repeats is wasted.
+COMPRESSION_LEVEL = 1
+WEIGHTS = ("log_prob", "log_backoff")
+ENTRY = ("key", "count", *WEIGHTS)
 BLOCK = ("doc_ids", "lengths", "vocabulary", "tokens")
 # How the numbers of a binary column are packed, where not as little-endian 64-bit integers.
-PACKING = {"tokens": "<i4", "times": "<i4", "log_prob": "<f4", "log_backoff": "<f4", "found": "?"}
+PACKING = {"tokens": "<i4", "times": "<i4", "log_prob": "<f4", "log_backoff": "<f4", "found": "u1"}
 
 
 @dataclass(frozen=True)
@@ -70,7 +72,10 @@ class KatzModel:
         return cls(**{**files.read_json(spark, f"{folder}/model.json"), "folder": folder})
 
     def ngrams(self, spark: SparkSession) -> DataFrame:
-        """A row per `order` and `shard`, with the entries packed in the order of their keys. Logs are base 10."""
+        """A row per `order` and `shard`, with the entries packed in the order of their keys.
+
+        Logs are base 10. Only single words keep their `count`.
+        """
         return spark.read.schema(f"shard int, {_binary(ENTRY)}, order int").parquet(f"{self.folder}/ngrams")
 
 
@@ -117,7 +122,7 @@ def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _blocks(texts: DataFrame) -> DataFrame:
-    """Documents as runs of `tokens`, each from BEGIN to END, which index the hashes in the block's `vocabulary`."""
+    """Documents as runs of `tokens`, each from BEGIN to END, which index the hashes in a sorted `vocabulary`."""
 
     def block(chunk: pa.RecordBatch) -> Columns:
         words, ids = Words(chunk["text"].to_pylist()), chunk["doc_id"].to_numpy()
@@ -133,7 +138,7 @@ def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _ngram_keys(block: pa.RecordBatch | pa.Table, order: int) -> list[np.ndarray]:
-    """For n = 1 .. order, and at least for 1, the key of the n-gram that ends at each token."""
+    """For n = 1 .. order, the key of the n-gram that ends at each token."""
     keys = [_numbers(block, "vocabulary").take(_numbers(block, "tokens"))]
     for _ in range(1, order):
         keys.append(combine(np.roll(keys[-1], 1), keys[-1]))
@@ -176,19 +181,20 @@ def _nb_tokens(blocks: DataFrame) -> int:
 
 
 def _counts(blocks: DataFrame, order: int, min_count: int, shards: int, wanted: range) -> DataFrame:
-    """The n-grams of a range of shards with `count` and the keys of their `context` and `suffix`.
+    """All words, or the longer n-grams of a range of shards, with `count` and the keys of `context` and `suffix`.
 
     Those under `min_count` are summed up in rows without a key; `grams` says how many n-grams a row stands for.
     """
 
-    def key_of(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
-        return combine(context, suffix) if order > 1 else suffix
+    def words_per_block(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for block in _each_row(batches):
+            words, times = _numbers(block, "vocabulary"), np.bincount(_numbers(block, "tokens"))
+            yield _by_shard(words, shards, {"context": np.full_like(words, NO_KEY), "suffix": words, "times": times})
 
     def per_block(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in _each_row(batches):
             suffix = _ngram_keys(block, order - 1)[-1]
-            context = np.roll(suffix, 1) * (order > 1)
-            keys = key_of(context, suffix)
+            keys = combine(context := np.roll(suffix, 1), suffix)
             shard, has_context = _shards(keys, shards), offsets_within(_numbers(block, "lengths")) >= order - 1
             at = np.flatnonzero(has_context & (shard >= wanted.start) & (shard < wanted.stop))
             distinct, positions, starts = _grouped(keys[at])
@@ -197,7 +203,7 @@ def _counts(blocks: DataFrame, order: int, min_count: int, shards: int, wanted:
 
     def per_shard(cells: pa.Table) -> Columns:
         context, suffix = _numbers(cells, "context"), _numbers(cells, "suffix")
-        distinct, positions, starts = _grouped(key_of(context, suffix))
+        distinct, positions, starts = _grouped(combine(context, suffix) if order > 1 else suffix)
         counts = np.add.reduceat(_numbers(cells, "times")[positions], starts, dtype=np.int64)
         first = positions[starts[kept := counts >= min_count]]
         listed = distinct[kept], context[first], suffix[first], counts[kept], np.ones_like(first)
@@ -206,7 +212,8 @@ def _counts(blocks: DataFrame, order: int, min_count: int, shards: int, wanted:
         return dict(zip(names, both.columns))
 
     names = ["key", "context", "suffix", "count", "grams"]
-    cells = map_batches(blocks, per_block, "shard int, context binary, suffix binary, times binary")
+    ddl = f"shard int, {_binary(['context', 'suffix', 'times'])}"
+    cells = map_batches(blocks, per_block if order > 1 else words_per_block, ddl)
     return map_groups(cells, ["shard"], per_shard, ", ".join(f"{name} bigint" for name in names))
 
 
@@ -237,12 +244,13 @@ def _with_backoff(grams: DataFrame, longer: DataFrame, work: Workspace) -> DataF
 def _write_order(grams: DataFrame, folder: str, order: int, shards: int) -> None:
     def pack(entries: pa.Table) -> Columns:
         by_key = _grouped(entries["key"].to_numpy())[1]
-        return {"shard": entries["shard"][:1], **_packed({name: entries[name].to_numpy()[by_key] for name in ENTRY})}
+        content = {name: entries[name].to_numpy()[by_key] if name in entries.column_names else [] for name in ENTRY}
+        return {"shard": entries["shard"][:1], **_packed(content)}
 
     logs = named(log_prob="float(coalesce(log10(prob), 0))", log_backoff="float(log10(backoff))")
-    entries = grams.select("key", "count", *logs, *named(shard=_shard_of_key(shards)))
+    entries = grams.select("key", *(["count"] if order == 1 else []), *logs, *named(shard=_shard_of_key(shards)))
     sharded = map_groups(entries, ["shard"], pack, f"shard int, {_binary(ENTRY)}")
-    write_table(sharded, f"{folder}/ngrams/order={order}")
+    write_table(sharded, f"{folder}/ngrams/order={order}", COMPRESSION_LEVEL)
 
 
 def train(docs: DataFrame, folder: str, smoothing: Smoothing = Smoothing()) -> KatzModel:
@@ -252,7 +260,7 @@ def train(docs: DataFrame, folder: str, smoothing: Smoothing = Smoothing()) -> K
     Without documents, every token is unknown and has probability 1.
     """
     spark, texts = docs.sparkSession, texts_by_id(docs)
-    with Workspace() as work:
+    with Workspace(COMPRESSION_LEVEL) as work:
         blocks = work.store(_blocks(texts))
         n_tokens, passes = _nb_tokens(blocks), _passes(docs)
         shards = max(passes * spark.sparkContext.defaultParallelism, math.ceil(n_tokens / TOKENS_PER_SHARD))
@@ -273,8 +281,10 @@ def train(docs: DataFrame, folder: str, smoothing: Smoothing = Smoothing()) -> K
             contexts = _with_backoff(grams, longer, work)
             _write_order(contexts, folder, order, shards)
             in_context = longer.join(contexts.selectExpr("key AS context", "total"), "context")
-            grams = work.store(in_context.selectExpr("key", "count", "mass / total AS prob"))
-            work.release(contexts, *parts)
+            grams = in_context.selectExpr("key", "count", "mass / total AS prob")
+            if order + 1 < smoothing.order:
+                grams = work.store(grams)
+                work.release(contexts, *parts)
         _write_order(grams.withColumn("backoff", F.lit(1.0)), folder, smoothing.order, shards)
     model = KatzModel(folder, smoothing.order, shards, n_tokens, n_types, math.log10(1 - mass / total))
     files.write_json(spark, f"{folder}/model.json", asdict(model))
@@ -282,13 +292,13 @@ def train(docs: DataFrame, folder: str, smoothing: Smoothing = Smoothing()) -> K
 
 
 def _look_up(blocks: DataFrame, model: KatzModel) -> DataFrame:
-    """Per block and shard, which of the block's distinct keys are `found` in the model, and their entries.
+    """Per block and shard, the order in which each distinct key is `found`, or 0, and the entries found.
 
     A shard serves its requests in as many lanes as it takes to keep each lane small.
     """
     order, shards = model.order, model.shards
     lanes = max(1, math.ceil(_nb_tokens(blocks) / (shards * TOKENS_PER_SHARD)))
-    ddl = f"block bigint, shard int, found binary, {_binary(VALUES)}"
+    ddl = f"block bigint, shard int, found binary, count binary, {_binary(WEIGHTS)}"
     schema = arrow_schema(ddl)
 
     def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -299,10 +309,16 @@ def _look_up(blocks: DataFrame, model: KatzModel) -> DataFrame:
 
     def answers(asked: pa.Table, shard: pa.Table) -> pa.Table:
         keys, bounds = _numbers(asked, "key"), np.cumsum([0, *pc.binary_length(asked["key"]).to_numpy() // 8])
+        shard, found = shard.sort_by("order"), np.zeros(len(keys), np.uint8)
         entry = pc.index_in(keys, pa.array(_numbers(shard, "key")))
-        found, entry = entry.is_valid().to_numpy(zero_copy_only=False), entry.drop_null().to_numpy()
-        values = {name: _numbers(shard, name).take(entry) for name in VALUES}
-        columns = _packed({"found": found}, bounds) | _packed(values, np.searchsorted(np.flatnonzero(found), bounds))
+        at, entry = np.flatnonzero(entry.is_valid()), entry.drop_null().to_numpy()
+        found[at] = np.repeat(np.uint8(shard["order"]), pc.binary_length(shard["key"]).to_numpy() // 8).take(entry)
+        is_word = found[at] == 1
+        columns = {
+            **_packed({"found": found}, bounds),
+            **_packed({"count": _numbers(shard, "count").take(entry[is_word])}, np.searchsorted(at[is_word], bounds)),
+            **_packed({name: _numbers(shard, name).take(entry) for name in WEIGHTS}, np.searchsorted(at, bounds)),
+        }
         return pa.Table.from_pydict({"block": asked["block"], "shard": asked["shard"], **columns}, schema)
 
     asked = map_batches(blocks, requests, "block bigint, shard int, key binary")
@@ -322,8 +338,11 @@ def _evaluate(blocks: DataFrame, answers: DataFrame, model: KatzModel, additive:
         cells, keys = cells.sort_by("shard"), _keys_to_score(block, order)
         found = _numbers(cells, "found")
         # Entry 0 stands for an n-gram that isn't stored; as a context it has backoff weight 1.
-        entry = (np.cumsum(found, dtype=np.int32) * found).take(_numbered(keys.ravel())[1]).reshape(keys.shape)
-        count, log_prob, log_backoff = (np.append(0.0, _numbers(cells, name)) for name in VALUES)
+        numbers = np.cumsum(found > 0, dtype=np.int32) * (found > 0)
+        entry = numbers.take(_numbered(keys.ravel())[1]).reshape(keys.shape)
+        log_prob, log_backoff = (np.append(0.0, _numbers(cells, name)) for name in WEIGHTS)
+        count = np.zeros_like(log_prob)
+        count[numbers[found == 1]] = _numbers(cells, "count")
         token_log_prob = np.where(entry[0], log_prob[entry[0]], unknown_log_prob)
         for shorter, longer in pairwise(entry):
             token_log_prob = np.where(longer, log_prob[longer], log_backoff[np.roll(shorter, 1)] + token_log_prob)
@@ -351,7 +370,7 @@ def score(docs: DataFrame, model: KatzModel, additive: float = 0.1) -> DataFrame
     texts, scored = texts_by_id(docs), []
     passes = _passes(docs)
     for number in range(passes):
-        with Workspace() as work:
+        with Workspace(COMPRESSION_LEVEL) as work:
             blocks = work.store(_blocks(texts.where(f"pmod(xxhash64(doc_id), {passes}) = {number}")))
             scored.append(stored(_evaluate(blocks, work.store(_look_up(blocks, model)), model, additive)))
     return union_all(scored).withColumns(exprs(perplexity="pow(10, -log_prob / n_tokens)"))

@@ -17,10 +17,13 @@ MIX_FIRST, MIX_SECOND, CHAIN = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0x2545F49
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one."""
-    bits = values.view(np.uint64)
-    bits = (bits ^ (bits >> 30)) * MIX_FIRST
-    bits = (bits ^ (bits >> 27)) * MIX_SECOND
-    return (bits ^ (bits >> 31)).view(np.int64)
+    bits = values.astype(np.uint64)
+    shifted = np.empty_like(bits)
+    for shift, multiplier in ((30, MIX_FIRST), (27, MIX_SECOND)):
+        bits ^= np.right_shift(bits, shift, out=shifted)
+        bits *= multiplier
+    bits ^= np.right_shift(bits, 31, out=shifted)
+    return bits.view(np.int64)
 
 
 def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
