@@ -28,6 +28,7 @@ LICENCE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][^.]*|\.lesser)?(\.(txt|md|r
 COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;|%)[^\n]*+\n?)++"
 # A line that is empty but for comment marks.
 PARAGRAPH_BREAK = r"\n[ \t\r#/*;%-]*+\n"
+LONG_WORD = 6
 # The weights of all templates are broadcast.
 MAX_TEMPLATE_TERMS = 2_000_000
 
@@ -71,25 +72,28 @@ class Catalogue:
 
     @cached_property
     def anchors(self) -> list[str]:
-        """Words of which every matching passage has one: without them, too little of any template is left.
+        """Terms of which every matching passage has one: without them, too little of any template is left.
 
-        Long words are chosen first, as they are rare in ordinary text.
+        Long words are chosen first and then word pairs, since a short word is common in any text.
         """
         anchors = set()
+
+        def is_free(term: str) -> bool:
+            return anchors.isdisjoint([term, *term.split()])
+
         for _, vector in sorted(self.vectors, key=lambda each: len(each[1])):
-            for word in sorted((term for term in vector if " " not in term), key=len, reverse=True):
-                if math.hypot(*(w for term, w in vector.items() if anchors.isdisjoint(term.split()))) < self.cosine:
+            for term in sorted(vector, key=lambda term: (" " in term or len(term) < LONG_WORD, -len(term))):
+                if math.hypot(*(weight for each, weight in vector.items() if is_free(each))) < self.cosine:
                     break
-                anchors.add(word)
+                if is_free(term):
+                    anchors.add(term)
         return sorted(anchors)
 
 
 def _passages(files: DataFrame, catalogue: Catalogue) -> DataFrame:
     """The `words` of each sentence, paragraph, comment block and licence file that has an anchor."""
-
-    def anchored(words: str) -> str:
-        return f"exists({words}, word -> {one_of('word', catalogue.anchors)})"
-
+    is_anchor = (one_of(term, catalogue.anchors) for term in ("word", "concat(word, ' ', get(words, at + 1))"))
+    anchored = f"words -> exists(transform(words, (word, at) -> {' OR '.join(is_anchor)}), found -> found)"
     kinds = (
         sentences_of("text"),
         f"split(text, {literal(PARAGRAPH_BREAK)})",
@@ -97,8 +101,8 @@ def _passages(files: DataFrame, catalogue: Catalogue) -> DataFrame:
         "array(if(is_licence_file, text, ''))",
     )
     words = f"transform(array_distinct(concat({', '.join(kinds)})), passage -> {_words('passage')})"
-    passages = files.where(anchored(_words("text"))).selectExpr(
-        "doc_id", f"explode(filter({words}, words -> {anchored('words')})) AS words"
+    passages = files.where(f"exists(array({_words('text')}), {anchored})").selectExpr(
+        "doc_id", f"explode(filter({words}, {anchored})) AS words"
     )
     return passages.withColumns(exprs(passage="unhex(md5(array_join(words, ' ')))"))
 

@@ -74,3 +74,7 @@ def test_scores_equal_the_cosine_with_every_template(spark):
 
     found = by_id(scan_licences(frame(spark, [(n, None, text) for n, text in enumerate(texts)], FILES)), "score")
     assert found == dict(enumerate(map(best_cosine, texts))) and 30 < list(found.values()).count(None) < 150
+
+
+def test_no_short_word_makes_a_passage_worth_scoring():
+    assert [anchor for anchor in Catalogue().anchors if anchor.isalpha() and len(anchor) < licences.LONG_WORD] == []
