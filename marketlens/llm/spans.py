@@ -76,7 +76,8 @@ def remove_repeated_spans(docs: DataFrame, spans: Spans = Spans()) -> DataFrame:
     empty table gives no rows.
     """
     texts = texts_by_id(docs)
-    joined = texts.join(_repeated_stretches(texts, spans), "doc_id", "left")
+    # The stretches grow with the corpus and take many times their file's size in memory, so they are never broadcast.
+    joined = texts.join(_repeated_stretches(texts, spans).hint("merge"), "doc_id", "left")
     split = joined.withColumns(exprs(sentences=sentences_of("if(stretches IS NULL, '', text)")))
 
     def passage(start: str, end: str) -> str:
