@@ -99,11 +99,11 @@ def test_empty_tables_give_empty_reports_with_the_same_columns(spark, results, s
     assert scan_licences(frame(spark, [], "doc_id bigint, path string, text string")).isEmpty()
 
 
-def test_each_stage_of_the_pipeline_takes_effect(spark, results, documents, sample_folder):
-    contaminated = {key for key, row in keyed(results[queries.benchmark_contamination]).items() if row["contaminated"]}
-    originals = {key for key, row in keyed(results[queries.repeated_passages]).items() if not row["removed"]}
-    clean = [tuple(documents[doc_id].values()) for doc_id in sorted(originals - contaminated)]
-    long = max((row[1] for row in clean if row[2] == "en"), key=len)
+def test_each_stage_of_the_pipeline_takes_effect(spark, documents, sample_folder):
+    contaminated = keyed(run_sql(f"FROM ({statements.BENCHMARK_CONTAMINATION}) WHERE contaminated", sample_folder))
+    originals = keyed(queries.repeated_passages(spark, str(sample_folder)).where("n_removed_words = 0").toArrow())
+    clean = [tuple(documents[doc_id].values()) for doc_id in sorted(originals.keys() - contaminated)]
+    long = max((row[1] for row in clean if row[2] == "en"), key=lambda text: len(set(text.split())))
     item = pq.read_table(sample_folder / "benchmark.parquet")["text"][0].as_py()
     planted = [None, "12345", "Это не один из изученных языков. " * 9]
     planted += [long, f"{long} and more", f"{long[:3000]} {item}"]
