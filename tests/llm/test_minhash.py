@@ -18,7 +18,7 @@ def brute_force(docs, width: int, similarity: str) -> dict[int, tuple]:
     links = [
         (a, b)
         for a, b in combinations(sets, 2)
-        if sets[a] and Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) >= Fraction(similarity)
+        if (shared := len(sets[a] & sets[b])) and Fraction(shared, len(sets[a] | sets[b])) >= Fraction(similarity)
     ]
     return {doc_id: (len(sets[doc_id]), root, doc_id == root) for doc_id, root in components(sets, links).items()}
 

@@ -17,6 +17,7 @@ from marketlens.llm.licences import scan_licences
 from marketlens.llm.vocabulary import Vocabulary
 from marketlens.llm.workspace import stored
 from tests.llm.support import frame, spaced_words
+from tests.llm.test_minhash import brute_force
 from tests.support.comparison import assert_same_table, run_sql
 
 REPORTS = (
@@ -103,6 +104,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, documents, sample_folder
     contaminated = keyed(run_sql(f"FROM ({statements.BENCHMARK_CONTAMINATION}) WHERE contaminated", sample_folder))
     originals = keyed(queries.repeated_passages(spark, str(sample_folder)).where("n_removed_words = 0").toArrow())
     clean = [tuple(documents[doc_id].values()) for doc_id in sorted(originals.keys() - contaminated)]
+    # Texts too short or too monotonous to have a repeated passage can still be copies of each other.
+    groups = brute_force([row[:2] for row in clean], 5, "0.8")
+    clean = [row for row in clean if groups[row[0]][2]]
     long = max((row[1] for row in clean if row[2] == "en"), key=lambda text: len(set(text.split())))
     item = pq.read_table(sample_folder / "benchmark.parquet")["text"][0].as_py()
     planted = [None, "12345", "Это не один из изученных языков. " * 9]
