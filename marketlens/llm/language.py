@@ -6,17 +6,18 @@ the centroid with the greatest cosine. It is rejected if it lies much further fr
 labelled texts of its size do: a short text is always far from a centroid, and not foreign for that.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from marketlens.functions.sql import named
+from marketlens.functions.sql import lookup, named
 from marketlens.llm.documents import texts_by_id, without
 from marketlens.llm.tasks import Columns, decoded_texts, flat, list_sizes, map_groups, map_texts, matrix
 from marketlens.llm.workspace import stored
+from marketlens.operators.ranking import top_per_key
 
 UNDETERMINED = "und"
 FEATURE_BITS = 14
@@ -60,7 +61,7 @@ def _gram_counts(text: str) -> np.ndarray:
 def _unit_vector(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The features of a text and their weights. Taking the root of a count keeps frequent letters from dominating."""
     counts = _gram_counts(text)
-    features = np.flatnonzero(counts > 0)
+    features = np.flatnonzero(counts > 0).astype(np.int32)
     weights = np.sqrt(counts[features]) * idf[features]
     return features, (weights / np.linalg.norm(weights)).astype(np.float32)
 
@@ -102,18 +103,20 @@ def _inverse_document_frequencies(texts: DataFrame, nb_texts: int) -> np.ndarray
     return 1 + np.log((1 + nb_texts) / (1 + holding))
 
 
-def _sample_vectors(labelled: DataFrame, idf: np.ndarray, per_language: int) -> DataFrame:
-    """The vectors of each language's texts with the lowest hashes, among those that have a letter."""
+def _sample_vectors(labelled: DataFrame, sizes: Mapping[str, int], idf: np.ndarray, per_language: int) -> DataFrame:
+    """The vectors of each language's texts with the lowest hashes, among those that have a letter.
+
+    A bound on the hash first leaves about twice as many as are wanted, however large the language is.
+    """
 
     def vectors(chunk: pa.RecordBatch) -> Columns:
         features, weights = zip(*(_unit_vector(text, idf) for text in decoded_texts(chunk)))
         return {"doc_id": chunk["doc_id"], "lang": chunk["lang"], "features": features, "weights": weights}
 
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    ranked = labelled.where(F.col("text").rlike(r"\p{L}")).select("doc_id", rank.alias("rank"))
-    chosen = ranked.where(F.col("rank") <= per_language).select("doc_id")
-    sample = labelled.join(F.broadcast(chosen), "doc_id", "left_semi")
-    return map_texts(sample, vectors, "doc_id bigint, lang string, features array<bigint>, weights array<float>")
+    shares = lookup("lang", {language: 2 * per_language / size for language, size in sizes.items()})
+    drawn = labelled.where(f"xxhash64(doc_id) / pow(2, 64) + 0.5 <= {shares}") if sizes else labelled
+    sample = map_texts(drawn, vectors, "doc_id bigint, lang string, features array<int>, weights array<float>")
+    return top_per_key(sample.where("size(features) > 0"), ["lang"], ["xxhash64(doc_id)"], per_language, "rank")
 
 
 def _cluster(sample: pa.Table, nb_clusters: int) -> Columns:
@@ -171,11 +174,11 @@ def _floors(labelled: DataFrame, classifier: LanguageClassifier, tolerance: floa
 def fit(docs: DataFrame, training: Training = Training()) -> LanguageClassifier:
     """Learn from the `text` of the documents that have a `lang`."""
     labelled = texts_by_id(docs, "string(lang) AS lang").where("lang IS NOT NULL")
-    nb_texts, nb_languages = labelled.selectExpr("count(*)", "count(DISTINCT lang)").first()
-    if nb_languages > MAX_LANGUAGES:
-        raise ValueError(f"{nb_languages} languages are labelled; a classifier holds up to {MAX_LANGUAGES}")
-    idf = _inverse_document_frequencies(labelled, nb_texts)
-    sample = _sample_vectors(labelled, idf, training.sample_per_language).where("size(features) > 0")
+    sizes = dict(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"a classifier holds up to {MAX_LANGUAGES} languages, but more are labelled")
+    idf = _inverse_document_frequencies(labelled, sum(sizes.values()))
+    sample = _sample_vectors(labelled, sizes, idf, training.sample_per_language)
     centroids, languages = _centroids(sample, training.centroids_per_language)
     lenient = LanguageClassifier(idf, centroids, languages, dict.fromkeys(languages, np.zeros(SIZE_BANDS)))
     return replace(lenient, floors=_floors(labelled, lenient, training.tolerance))
