@@ -48,12 +48,12 @@ PACKING = {"tokens": "<i4", "times": "<i4", "log_prob": "<f4", "log_backoff": "<
 
 @dataclass(frozen=True)
 class Smoothing:
-    """Counts up to `max_discounted` are discounted. Below `min_count`, the whole count of a bigram or longer
-    n-gram goes to the backoff, as Katz proposes for those seen once; with 1, every n-gram is stored."""
+    """Counts up to `max_discounted` are discounted, and by default every n-gram is stored. A higher `min_count`
+    prunes the model: the whole count of a rarer bigram or longer n-gram goes to the backoff."""
 
     order: int = 3
     max_discounted: int = 5
-    min_count: int = 2
+    min_count: int = 1
 
 
 @dataclass(frozen=True)

@@ -55,10 +55,13 @@ def corpus(seed: int, size: int) -> list[str]:
     return [" ".join(random.choices(words, weights, k=random.randrange(60))) for _ in range(size)]
 
 
-@pytest.mark.parametrize("smoothing", [katz.Smoothing(), katz.Smoothing(order=2, min_count=1), katz.Smoothing(order=1)])
+@pytest.mark.parametrize(
+    "smoothing",
+    [katz.Smoothing(), katz.Smoothing(min_count=2), katz.Smoothing(order=2, min_count=1), katz.Smoothing(order=1)],
+)
 def test_scores_follow_the_definition(spark, tmp_path, monkeypatch, smoothing):
     monkeypatch.setattr(katz, "BLOCK_BYTES", 5000)
-    if smoothing == katz.Smoothing():
+    if smoothing.order == 3:
         monkeypatch.setattr(katz, "MIN_BYTES_PER_PASS", 1000)
         monkeypatch.setattr(katz, "MAX_PASSES", 2)
     seen = [*corpus(1, 300), None, "", *["Always THE same"] * 9]
@@ -72,6 +75,12 @@ def test_scores_follow_the_definition(spark, tmp_path, monkeypatch, smoothing):
     assert (model.n_tokens, model.n_types) == (plain.totals[()], len(plain.masses[()]))
 
 
+def test_ngrams_seen_once_are_stored(spark, tmp_path):
+    model = katz.train(frame(spark, [(1, "a b c"), (2, "a b d")]), str(tmp_path))
+    entries = model.ngrams(spark).selectExpr("order", "length(key) div 8 AS entries").groupBy("order").sum("entries")
+    assert dict(entries.collect()) == {1: 6, 2: 6, 3: 5}
+
+
 def test_the_definition_gives_every_context_a_distribution():
     plain = PlainKatz([*corpus(1, 200), *["always the same"] * 9], katz.Smoothing())
     for context in [(), (BEGIN,), ("always", "the"), (UNKNOWN, "the"), *Random(0).sample(list(plain.masses), 20)]:
