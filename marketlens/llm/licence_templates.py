@@ -1,9 +1,11 @@
 """The licences that a scan recognises by default, each with the texts by which files announce it."""
 
+from importlib.resources import files
+
 # SPDX identifiers with the names under which they are usually cited.
 NAMES = {
     "AGPL-3.0": ("GNU Affero General Public License, version 3",),
-    "Apache-2.0": ("Apache License, Version 2.0",),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache 2.0 License"),
     "BSD-2-Clause": ("BSD 2-Clause License",),
     "BSD-3-Clause": ("BSD 3-Clause License",),
     "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
@@ -43,7 +45,10 @@ _BSD_CLAUSES = (
     "in any way out of the use of this software, even if advised of the possibility of such damage."
 )
 NOTICES = {
-    "AGPL-3.0": (_GNU_NOTICE.format("Affero General Public", "3"),),
+    "AGPL-3.0": (
+        _GNU_NOTICE.format("Affero General Public", "3"),
+        "GNU Affero General Public License Version 3, 19 November 2007",
+    ),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance "
         "with the License.",
@@ -85,6 +90,7 @@ TEMPLATES = {
     **{
         licence: (
             f"SPDX-License-Identifier: {licence}",
+            f"License: {licence}",
             *(citation.format(name) for name in names for citation in CITATIONS),
             *NOTICES.get(licence, ()),
         )
@@ -92,3 +98,9 @@ TEMPLATES = {
     },
     RESERVED: ("All rights reserved",),
 }
+
+
+def whole_texts() -> dict[str, tuple[str, ...]]:
+    """The published texts of long licences, which cite other licences and so can't be told by their passages."""
+    texts = files(__package__).joinpath("licence_texts").iterdir()
+    return {text.name.removesuffix(".txt"): (text.read_text(encoding="utf-8"),) for text in texts}

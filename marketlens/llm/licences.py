@@ -2,28 +2,33 @@
 
 A passage and a template are sparse TF-IDF vectors of words and word pairs, and their cosine is a join on the
 terms. Passages are taken from the whole text, since a notice may be a header, a footer or the file itself.
+A notice amid other words is found by sliding a window of each template's length over the text.
 """
 
 import math
 import re
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from itertools import pairwise
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.sql import exprs, literal, named, one_of
 from marketlens.llm.documents import texts_by_id
-from marketlens.llm.licence_templates import RESERVED, TEMPLATES
+from marketlens.llm.licence_templates import RESERVED, TEMPLATES, whole_texts
 from marketlens.llm.spans import sentences_of
+from marketlens.llm.tasks import map_rows
 from marketlens.llm.workspace import Workspace, stored
 from marketlens.operators.frames import literal_rows
 from marketlens.operators.ranking import first_per_key
 
-WORD = r"[0-9]+(?:\.[0-9]+)?|[a-z\u00c0-\u1fff]+"
+# The word is the first group, in which 'version 3', 'v3' and '3.0' are all '3'.
+_VERSION, _POINT_ZERO = r"v(?:ersion|\.)?[ \t\r\n]*+(?=[0-9])", r"(?<=[0-9])\.0(?![0-9])"
+WORD = rf"(?:{_VERSION})?([0-9]+(?:(?!{_POINT_ZERO})\.[0-9]+)?|[a-z\u00c0-\u1fff]+)(?:{_POINT_ZERO})?"
 LICENCE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][^.]*|\.lesser)?(\.(txt|md|rst))?$"
 COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;|%)[^\n]*+\n?)++"
 # A line that is empty but for comment marks.
@@ -33,21 +38,36 @@ LONG_WORD = 6
 MAX_TEMPLATE_TERMS = 2_000_000
 
 
+def _split(text: str) -> list[str]:
+    return re.findall(WORD, text.lower().replace("licence", "license"))
+
+
 def _terms(text: str) -> Counter[str]:
-    words = re.findall(WORD, text.lower().replace("licence", "license"))
+    words = _split(text)
     return Counter([*words, *map(" ".join, pairwise(words))])
 
 
 def _words(text: str) -> str:
-    return f"regexp_extract_all(replace(lower({text}), 'licence', 'license'), {literal(WORD)}, 0)"
+    return f"regexp_extract_all(replace(lower({text}), 'licence', 'license'), {literal(WORD)}, 1)"
 
 
 @dataclass(frozen=True)
 class Catalogue:
-    """Template texts per licence, and the least `cosine` at which a passage is taken for one of them."""
+    """Template texts per licence, and the least `cosine` at which a passage is taken for one of them.
+
+    A licence file is also compared with `whole_texts`. Related licences share most of their wording, so that
+    takes the higher `whole_cosine`; below it, the file's passages decide.
+    """
 
     templates: Mapping[str, Sequence[str]] = field(default_factory=TEMPLATES.copy)
     cosine: float = 0.7
+    whole_texts: Mapping[str, Sequence[str]] = field(default_factory=whole_texts)
+    whole_cosine: float = 0.98
+
+    def of_whole_texts(self) -> "Catalogue":
+        """The whole texts of this catalogue's licences as templates, with rarities of their own."""
+        known = {licence: texts for licence, texts in self.whole_texts.items() if licence in self.templates}
+        return Catalogue(known, self.whole_cosine, {})
 
     def idf(self, term: str | None) -> float:
         """A term is rare if few licences use it; one that none uses is rarest."""
@@ -70,6 +90,21 @@ class Catalogue:
             raise ValueError(f"templates may have up to {MAX_TEMPLATE_TERMS} terms in all")
         return vectors
 
+    @cached_property
+    def shapes(self) -> list[tuple[int, set[str]]]:
+        """For each of `vectors`, its template's length in words and the numbers among them."""
+        split = (_split(text) for _, texts in sorted(self.templates.items()) for text in texts)
+        return [(len(words), {word for word in words if word[0].isdigit()}) for words in split]
+
+    @cached_property
+    def postings(self) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+        """For each term, the places in `vectors` of the templates that have it, and its weights in them."""
+        entries = {}
+        for number, (_, vector) in enumerate(self.vectors):
+            for term, weight in vector.items():
+                entries.setdefault(term, []).append((number, weight))
+        return {term: tuple(map(np.array, zip(*each))) for term, each in entries.items()}
+
     @cached_property
     def anchors(self) -> list[str]:
         """Terms of which every matching passage has one: without them, too little of any template is left.
@@ -90,8 +125,76 @@ class Catalogue:
         return sorted(anchors)
 
 
-def _passages(files: DataFrame, catalogue: Catalogue) -> DataFrame:
-    """The `words` of each sentence, paragraph, comment block and licence file that has an anchor."""
+class _Run:
+    """A text's words, or its word pairs, in their order."""
+
+    def __init__(self, terms: Sequence[str], catalogue: Catalogue) -> None:
+        self.distinct = {term: code for code, term in enumerate(dict.fromkeys(terms))}
+        self.codes = np.array([self.distinct[term] for term in terms], np.int64)
+        self.known = [term for term in self.distinct if term in catalogue.postings]
+        self.idf = self._per_place({term: catalogue.idf(term) for term in self.known}, catalogue.idf(None))
+
+    def _per_place(self, values: Mapping[str, float], otherwise: float) -> np.ndarray:
+        per_term = np.full(len(self.distinct), otherwise)
+        for term in values.keys() & self.distinct.keys():
+            per_term[self.distinct[term]] = values[term]
+        return per_term[self.codes]
+
+    def window_sums(self, width: int, vector: Mapping[str, float]) -> np.ndarray:
+        """Two rows over all windows of `width` terms: their products with the vector, and their squared norms.
+
+        Both are running sums of what a term adds on entering the window and takes away on leaving it.
+        """
+        size, products = len(self.codes), self.idf * self._per_place(vector, 0.0)
+        if not width:
+            return np.zeros((2, size + 1))
+        keys = self.codes * (size + width) + np.arange(size)
+        rank = (ordered := np.sort(keys)).searchsorted(keys)
+        frequency = np.append(0, 1 + np.log(np.arange(1, width + 1)))
+
+        def running(others: np.ndarray) -> np.ndarray:
+            steps = np.diff(frequency)[others] * products, np.diff(frequency**2)[others] * self.idf**2
+            return np.hstack([np.zeros((2, 1)), np.cumsum(steps, axis=1)])
+
+        entered = running(rank - ordered.searchsorted(keys - width + 1))
+        left = running(ordered.searchsorted(keys + width) - rank - 1)
+        return entered[:, width:] - left[:, :-width]
+
+
+def _nearest_windows(words: Sequence[str], catalogue: Catalogue) -> set[tuple[str, ...]]:
+    """For each template, the nearest of all runs of as many words, if it reaches the catalogue's cosine.
+
+    A window must hold its template's numbers, or it could end just before those of another version.
+    """
+    runs = _Run(words, catalogue), _Run(list(map(" ".join, pairwise(words))), catalogue)
+    # No window is nearer to a template than the part of it that the whole text has.
+    present, least = np.zeros(len(catalogue.vectors)), catalogue.cosine
+    for templates, weights in (catalogue.postings[term] for run in runs for term in run.known):
+        present[templates] += weights**2
+    windows = set()
+    for template in np.flatnonzero(np.sqrt(present).round(9) >= least):
+        (_, vector), (length, numbers) = catalogue.vectors[template], catalogue.shapes[template]
+        width = min(length, len(words))
+        products, squares = runs[0].window_sums(width, vector) + runs[1].window_sums(width - 1, vector)
+        cosines = (products / np.sqrt(squares)).round(9)
+        for number in numbers:
+            seen = np.append(0, np.cumsum(runs[0].codes == runs[0].distinct.get(number, -1)))
+            cosines *= seen[width:] > seen[:-width]
+        if cosines[start := cosines.argmax()] >= least:
+            windows.add(tuple(words[start : start + width]))
+    return windows
+
+
+def _with_digest(passages: DataFrame) -> DataFrame:
+    return passages.withColumns(exprs(passage="unhex(md5(array_join(words, ' ')))"))
+
+
+def _passages(files: DataFrame, catalogue: Catalogue, work: Workspace) -> DataFrame:
+    """The `words` of each sentence, paragraph, comment block, licence file and nearest window that has an anchor."""
+
+    def windows(rows: Iterator[dict]) -> Iterator[tuple]:
+        return ((row["doc_id"], words) for row in rows for words in _nearest_windows(_split(row["text"]), catalogue))
+
     is_anchor = (one_of(term, catalogue.anchors) for term in ("word", "concat(word, ' ', get(words, at + 1))"))
     anchored = f"words -> exists(transform(words, (word, at) -> {' OR '.join(is_anchor)}), found -> found)"
     kinds = (
@@ -101,10 +204,11 @@ def _passages(files: DataFrame, catalogue: Catalogue) -> DataFrame:
         "array(if(is_licence_file, text, ''))",
     )
     words = f"transform(array_distinct(concat({', '.join(kinds)})), passage -> {_words('passage')})"
-    passages = files.where(f"exists(array({_words('text')}), {anchored})").selectExpr(
-        "doc_id", f"explode(filter({words}, {anchored})) AS words"
-    )
-    return passages.withColumns(exprs(passage="unhex(md5(array_join(words, ' ')))"))
+    has_anchor = f"exists(array({_words('text')}), {anchored})"
+    candidates = work.store(files.where(has_anchor).select("doc_id", "text", "is_licence_file"))
+    delimited = candidates.selectExpr("doc_id", f"explode(filter({words}, {anchored})) AS words")
+    readable = candidates.selectExpr("doc_id", "make_valid_utf8(text) AS text")
+    return _with_digest(delimited.union(map_rows(readable, windows, "doc_id bigint, words array<string>")))
 
 
 def _best_templates(passages: DataFrame, catalogue: Catalogue) -> DataFrame:
@@ -131,6 +235,12 @@ def _best_templates(passages: DataFrame, catalogue: Catalogue) -> DataFrame:
     return first_per_key(near, ["passage"], ["score DESC", "template"]).drop("template")
 
 
+def _notices(passages: DataFrame, catalogue: Catalogue, work: Workspace) -> DataFrame:
+    """Each file's passages that are near a template, with the best of those."""
+    passages = work.store(passages)
+    return passages.select("doc_id", "passage").join(work.store(_best_templates(passages, catalogue)), "passage")
+
+
 def _inherited(located: DataFrame, work: Workspace) -> DataFrame:
     """Per `folder` that has one, the `notice` of the nearest licence file in or above it."""
     licence_files = located.where("is_licence_file AND notice IS NOT NULL")
@@ -160,8 +270,10 @@ def scan_licences(files: DataFrame, catalogue: Catalogue = Catalogue()) -> DataF
         )
     )
     with Workspace() as work:
-        passages = work.store(_passages(placed, catalogue))
-        notices = passages.select("doc_id", "passage").join(work.store(_best_templates(passages, catalogue)), "passage")
+        whole = _with_digest(placed.where("is_licence_file").selectExpr("doc_id", f"{_words('text')} AS words"))
+        notices = _notices(_passages(placed, catalogue, work), catalogue, work).union(
+            _notices(whole, catalogue.of_whole_texts(), work)
+        )
         strongest = [f"licence = {literal(RESERVED)}", "shared_terms DESC", "score DESC", "licence"]
         own = first_per_key(notices, ["doc_id"], strongest).selectExpr(
             "doc_id", "struct(licence, score, doc_id AS found_in) AS notice"

@@ -1,4 +1,7 @@
 import math
+from functools import cache
+from importlib.metadata import files as installed_files
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -9,6 +12,7 @@ from marketlens.llm.licences import Catalogue, scan_licences
 from tests.llm.support import by_id, frame
 
 FILES = "doc_id bigint, path string, text string"
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
 # Made-up files around the standard notices.
 MIT_FILE = f"Copyright (c) 2020 Somebody\n\n{NOTICES['MIT'][0]}\n\nThe above copyright notice shall be included."
 BSD_FILE = f"Copyright 1999 Somebody.\nAll rights reserved.\n\n{NOTICES['BSD-3-Clause'][0].replace('. ', '.\n\n')}"
@@ -66,11 +70,34 @@ def test_scores_equal_the_cosine_with_every_template(spark):
         words = template.replace(". ", " ").split()
         texts += [" ".join(word if random.random() < kept else "noise" for word in words) for kept in (0.7, 0.9)]
 
+    wordings = [licences._split(text) for _, each in sorted(TEMPLATES.items()) for text in each]
+
+    @cache
+    def unit(words: tuple) -> dict[str, float]:
+        terms = licences._terms(" ".join(words))
+        weights = {term: (1 + math.log(count)) * catalogue.idf(term) for term, count in terms.items()}
+        norm = math.hypot(*weights.values())
+        return {term: weight / norm for term, weight in weights.items()}
+
+    def cosine(words: tuple, vector: dict) -> float:
+        return round(sum(weight * vector.get(term, 0) for term, weight in unit(words).items()), 9)
+
+    def numbers(words) -> set[float]:
+        return {float(word) for word in words if word[0].isdigit()}
+
     def best_cosine(text: str) -> float | None:
-        weights = {term: (1 + math.log(count)) * catalogue.idf(term) for term, count in licences._terms(text).items()}
-        products = (sum(w * vector.get(term, 0) for term, w in weights.items()) for _, vector in catalogue.vectors)
-        cosine = max(products) / math.hypot(*weights.values())
-        return pytest.approx(cosine) if cosine >= catalogue.cosine else None
+        words, notices = tuple(licences._split(text)), []
+        passages = {words}
+        for wording, (_, vector) in zip(wordings, catalogue.vectors):
+            windows = (words[at : at + len(wording)] for at in range(max(1, len(words) - len(wording) + 1)))
+            near = [each for each in windows if cosine(each, vector) >= catalogue.cosine]
+            near = [each for each in near if numbers(each) >= numbers(wording)]
+            passages.add(max(near, key=lambda each: cosine(each, vector), default=words))
+        for passage in passages:
+            licence, vector = max(catalogue.vectors, key=lambda each: cosine(passage, each[1]))
+            if (score := cosine(passage, vector)) >= catalogue.cosine:
+                notices.append((licence != RESERVED, len(vector.keys() & unit(passage)), score))
+        return pytest.approx(max(notices)[2]) if notices else None
 
     found = by_id(scan_licences(frame(spark, [(n, None, text) for n, text in enumerate(texts)], FILES)), "score")
     assert found == dict(enumerate(map(best_cosine, texts))) and 30 < list(found.values()).count(None) < 150
@@ -78,3 +105,43 @@ def test_scores_equal_the_cosine_with_every_template(spark):
 
 def test_no_short_word_makes_a_passage_worth_scoring():
     assert [anchor for anchor in Catalogue().anchors if anchor.isalpha() and len(anchor) < licences.LONG_WORD] == []
+
+
+def own_licences(spark, texts, name: str) -> list[tuple]:
+    files = [(number, f"repo{number}/{name}", text) for number, text in enumerate(texts)]
+    return [each for _, each in sorted(by_id(scan_licences(frame(spark, files, FILES)), "licence", "score").items())]
+
+
+def test_a_notice_is_found_amid_other_words(spark):
+    # Common wordings, with holders made up for the test.
+    expected = {
+        "This project is licensed under the terms of the MIT license.": "MIT",
+        "This project is licensed under the MIT License - see the LICENSE file for details.": "MIT",
+        "/**\n * Copyright (c) Somebody. All rights reserved.\n *\n * This source code is licensed under the MIT "
+        "license found in the\n * LICENSE file in the root directory of this source tree.\n */\nlet a = 1;": "MIT",
+        "License: MIT": "MIT",
+        "Name: thing\nLicense: BSD-3-Clause\nAuthor: Somebody": "BSD-3-Clause",
+        "Thing is open source and available under the Apache 2.0 license, like its plugins.": "Apache-2.0",
+        "This project is licensed under the GNU General Public License v3.0 - see COPYING.": "GPL-3.0",
+        "The tools are released under the GNU General Public License, version 3.0, as is the manual.": "GPL-3.0",
+        "You may share it under the GNU Lesser General Public\nLicense, version 3, if you wish.": "LGPL-3.0",
+        "The photographs on this page are by Somebody and come under CC BY-SA 4.0 unless noted.": "CC-BY-SA-4.0",
+        "The photographs on this page are by Somebody and are licensed under the CC BY-SA 2.5 terms.": None,
+        "Somebody studied at MIT and holds a license to practise law.": None,
+    }
+    assert dict(zip(expected, (licence for licence, _ in own_licences(spark, expected, "README")))) == expected
+
+
+def test_licence_files_of_installed_packages(spark):
+    expected = {"pytest": "MIT", "py4j": "BSD-3-Clause", "hypothesis": "MPL-2.0"}
+    paths = (next(path for path in installed_files(name) if path.name.startswith("LICENSE")) for name in expected)
+    found = own_licences(spark, [path.read_text() for path in paths], "LICENSE")
+    assert [licence for licence, _ in found] == list(expected.values())
+
+
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="needs the licence files of a Debian system")
+def test_a_whole_licence_is_not_taken_for_one_that_it_cites(spark):
+    expected = {"GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-3": "LGPL-3.0", "BSD": "BSD-3-Clause"}
+    expected |= {name: name for name in ("Apache-2.0", "CC0-1.0", "LGPL-2.1", "MPL-2.0")}
+    found = own_licences(spark, [(SYSTEM_LICENCES / name).read_text() for name in expected], "COPYING")
+    assert [licence for licence, _ in found] == list(expected.values())
