@@ -23,8 +23,7 @@ SENTENCE = rf"(?!\z)(?:[^.!?。！？\n]++|[.!?](?!{_CLOSERS}\s))*+(?:(?:\n|[.!?
 class Spans:
     """A span is a run of `sentences` sentences, or of fewer that already have `min_words` words.
 
-    Spans are compared without regard to case and spacing. Where repeated spans together cover a stretch
-    of fewer than `min_words` words, it stays: short phrases recur by chance.
+    Spans are compared without regard to case and spacing. With `min_words` 0, only full runs are spans.
     """
 
     sentences: int = 3
@@ -71,7 +70,8 @@ def _repeated_stretches(texts: DataFrame, spans: Spans) -> DataFrame:
 def remove_repeated_spans(docs: DataFrame, spans: Spans = Spans()) -> DataFrame:
     """Per document: `doc_id`, the remaining `text`, `n_removed_words`, `n_removed_sentences`, `removed` passages.
 
-    What remains is unchanged to the character; a null text stays null, and a later copy of a text becomes empty.
+    What remains is unchanged to the character; a null text stays null, and a later copy of a text that holds a
+    span becomes empty.
     Rows that share an id count once and those without one not at all; other columns are ignored, and an
     empty table gives no rows.
     """
@@ -85,7 +85,7 @@ def remove_repeated_spans(docs: DataFrame, spans: Spans = Spans()) -> DataFrame:
 
     size = f"regexp_count({passage('cut.start', 'cut.end')}, {literal(SPACED_WORD)})"
     sized = f"transform(coalesce(stretches, array()), cut -> {struct(start='cut.start', end='cut.end', size=size)})"
-    cut = split.withColumns(exprs(cuts=f"filter({sized}, cut -> cut.size >= {spans.min_words})"))
+    cut = split.withColumns(exprs(cuts=sized))
     bounds = "array_prepend(cuts.end, 0), array_append(cuts.start, size(sentences))"
     remaining = f"array_join(zip_with({bounds}, (head, tail) -> {passage('head', 'tail')}), '')"
     return cut.select(

@@ -31,7 +31,7 @@ def brute_force(docs: dict[int, list[str]], spans: Spans) -> dict[int, tuple]:
         kept, removed = "", []
         for is_covered, places in groupby(range(len(words)), covered.__contains__):
             stretch = "".join(sentences[place] for place in places)
-            if is_covered and len(stretch.split()) >= spans.min_words:
+            if is_covered:
                 removed.append(stretch)
             else:
                 kept += stretch
@@ -65,5 +65,15 @@ def test_copies_odd_rows_and_a_very_long_text(spark):
         4: (None, 0),
         5: ("", 0),
         6: ("Yes. No. Maybe.", 0),
-        7: ("Yes. No. Maybe.", 0),
+        7: ("", 3),
+    }
+
+
+def test_a_repeated_run_goes_however_few_words_it_has(spark):
+    run = "It rained. We left. Nobody minded. "
+    docs = [(1, f"One start. {run}One end."), (2, f"Another start. {run}Another end."), (3, "It rained. We left. No.")]
+    assert by_id(remove_repeated_spans(frame(spark, docs)), "text", "removed") == {
+        1: (docs[0][1], []),
+        2: ("Another start. Another end.", [run]),
+        3: (docs[2][1], []),
     }
