@@ -18,7 +18,7 @@ from marketlens.operators.frames import literal_rows
 from marketlens.sources.landed import CSV_FORMAT, JSON_FORMAT
 from marketlens.sources.schemas import TRANSACTION_COLUMNS, Export
 from marketlens.storage import files
-from marketlens.storage.scratch import scratch_folder
+from marketlens.storage.scratch import OwnFolder, materialize
 from marketlens.storage.stores import clustered, partition_writer
 
 # Tells whether a folder, such as 'year=2024/departement=01', is to be written.
@@ -89,14 +89,22 @@ def _as_json_allows(value: str, data_type: DataType) -> str:
 
 
 def _write_document(rows: DataFrame, dataset: str, path: str) -> None:
-    """Write `{"dataset": ..., "records": [...]}` a record per line. One file takes one task, which streams it."""
+    """Write `{"dataset": ..., "records": [...]}` a record per line.
+
+    Records are serialised and sorted in parallel. One file takes one task, which only streams the sorted ranges
+    into a draft beside the target.
+    """
     spark, record = rows.sparkSession, _as_json_allows("record", rows.schema)
     records = rows.selectExpr("struct(*) AS record").select(
         *named(part="1", line=f"to_json({record}, map('ignoreNullFields', 'false'))")
     )
     envelope = [{"part": 0, "line": f'{{"dataset": "{dataset}", "records": ['}, {"part": 2, "line": "]}"}]
-    lines = literal_rows(spark, envelope, "part int, line string").union(records).repartition(1)
-    numbered = lines.sortWithinPartitions("part", "line").selectExpr("*", "monotonically_increasing_id() AS number")
-    draft = f"{scratch_folder(spark, 'export')}/lines"
-    numbered.selectExpr("if(part = 1 AND number > 1, ',', '') || line").write.option("maxRecordsPerFile", 0).text(draft)
-    files.copy(spark, files.first_match(spark, f"{draft}/part-*"), path)
+    lines = materialize(literal_rows(spark, envelope, "part int, line string").union(records).orderBy("part", "line"))
+    numbered = lines.coalesce(1).selectExpr("*", "monotonically_increasing_id() AS number")
+    document = numbered.selectExpr("if(part = 1 AND number > 1, ',', '') || line")
+    draft = OwnFolder(spark, path.rpartition("/")[0], ".draft")
+    try:
+        document.write.option("maxRecordsPerFile", 0).text(f"{draft.path}/lines")
+        files.replace(spark, files.first_match(spark, f"{draft.path}/lines/part-*"), path)
+    finally:
+        draft.remove()

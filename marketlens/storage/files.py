@@ -51,6 +51,15 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise FileExistsError(new_path) if system.exists(new_location) else OSError(f"could not create {new_path}")
 
 
+def replace(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rename a file within its file system, also onto an earlier version of it."""
+    (system, location), (_, new_location) = hadoop_path(spark, path), hadoop_path(spark, new_path)
+    option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(option, 1)
+    options[0] = option.OVERWRITE
+    getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").rename(system, location, new_location, options)
+
+
 def copy(spark: SparkSession, path: str, new_path: str) -> None:
     """Copy a file, also to another file system or onto an earlier copy."""
     utility = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")

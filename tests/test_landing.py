@@ -16,6 +16,7 @@ from marketlens.plans.scope import Scope
 from marketlens.plans.tables import Tables
 from marketlens.sources.raw import RawSource
 from marketlens.sources.schemas import CENSUS_CUBE, CUBES, NATIONAL_LISTS, TRANSACTION_COLUMNS
+from marketlens.storage import files
 from tests.support.comparison import assert_same_rows, sorted_rows
 from tests.support.rows import commune, evaluated, files_under, inhabitants, sale, station
 
@@ -176,6 +177,14 @@ def test_the_rail_lists_land_as_single_documents_once(source, lake):
     assert [row.code_uic for row in Tables.at(lake.spark, lake.root)[catalog.STATIONS].collect()] == ["1"]
 
 
+def test_a_rail_list_is_sorted_across_tasks_and_renamed_into_place(source, lake, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(files, "copy", lambda *_: pytest.fail("the document was copied"))
+    codes, path = [f"{number * 37 % 500:03}" for number in range(500)], Path(lake.bronze, "sncf/gares.json")
+    land("sncf", source(stations=[station(code) for code in codes]), lake)
+    assert [record["codes_uic"] for record in json.loads(path.read_bytes())["records"]] == sorted(codes)
+    assert not any(each.is_dir() for each in path.parent.iterdir())
+
+
 def test_damaged_folders_are_found_and_only_they_are_landed_again(source, lake):
     raw = source(mutations=[sale(code, file_departement=code) for code in "12345"])
     land("dvf", raw, lake)
