@@ -4,7 +4,7 @@ import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -17,6 +17,11 @@ def labelled_union(label: str, frames: Mapping[str | int, DataFrame]) -> DataFra
     return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 
 
+def cogroup_side(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """The rows by key, as new columns: Spark finds a cogroup ambiguous if its sides share one."""
+    return rows.toDF(*rows.columns).groupBy(*keys)
+
+
 def literal_rows(spark: SparkSession, records: Sequence[Mapping[str, object]], schema: str) -> DataFrame:
     """A handful of records as a DataFrame that needs no Python worker to be read."""
     parsed = F.from_json(F.lit(json.dumps(list(records))), f"array<struct<{schema}>>")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from marketlens.functions.sql import call, exprs, named, only_if, struct
 from marketlens.operators.frames import estimated_bytes
-from marketlens.operators.joins import join_in_place
+from marketlens.operators.joins import join_in_place, lookup_join
+from marketlens.storage.scratch import materialize
 
 # Up to this size of the whole input, a key's counts may be sorted in one task, which saves three shuffles.
 MAX_BYTES_SORTED_WHOLE = 256 * 2**20
@@ -15,7 +16,12 @@ BUCKET = "floor(signum(value) * log1p(abs(value)) * 128)"
 
 
 def lower_medians(
-    rows: DataFrame, keys: Sequence[str], measures: Mapping[str, str], count: str, mean: str | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    measures: Mapping[str, str],
+    count: str,
+    mean: str | None = None,
+    few_keys: bool = False,
 ) -> DataFrame:
     """Per key, the row count and each measure's value at ascending position ceil(n / 2).
 
@@ -23,10 +29,15 @@ def lower_medians(
     a huge group over the cluster. Totals per narrow bucket of values then show which bucket holds the
     median, and only that one is sorted. Measures must be doubles and hold no null. `mean` names a
     column for the mean of the first.
+
+    With `few_keys` of many rows each, the rows are read twice instead: the buckets are totalled straight from
+    them, and only the values in a median's bucket are counted and shuffled.
     """
     values = rows.selectExpr(*keys, f"posexplode({call('array', measures.values())}) AS (measure, value)")
     histogram = values.groupBy(*keys, "measure", "value").agg(*named(times="count(*)", amount="count(*) * value"))
-    if estimated_bytes(rows) <= MAX_BYTES_SORTED_WHOLE:
+    if few_keys:
+        middles = _middles_in_two_readings(values, keys)
+    elif estimated_bytes(rows) <= MAX_BYTES_SORTED_WHOLE:
         middles = _middles(histogram, keys, "value")
     else:
         middles = _middles_by_bucket(histogram, keys)
@@ -54,6 +65,17 @@ def _middles_by_bucket(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     bucketed = histogram.withColumns(exprs(place=struct(*keys, "measure", bucket=BUCKET)))
     totals = bucketed.groupBy("place").agg(*named(times="sum(times)", amount="sum(amount)")).select("*", "place.*")
     chosen = _middles(totals, keys, "bucket").select("place", "n", "total", "above")
+    return _within_bucket(join_in_place(bucketed, chosen, ["place"], "inner"))
+
+
+def _middles_in_two_readings(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    bucketed, place = values.withColumns(exprs(bucket=BUCKET)), exprs(place=struct(*keys, "measure", "bucket"))
+    totals = bucketed.groupBy(*keys, "measure", "bucket").agg(*named(times="count(*)", amount="sum(value)"))
+    chosen = materialize(_middles(totals, keys, "bucket").withColumns(place).select("place", "n", "total", "above"))
+    inside = lookup_join(bucketed.withColumns(place), chosen, ["place"])
+    return _within_bucket(inside.groupBy(*chosen.columns, "value").agg(*named(times="count(*)")).select("*", "place.*"))
+
+
+def _within_bucket(counts: DataFrame) -> DataFrame:
     greater = "sum(times) OVER (PARTITION BY place ORDER BY value DESC ROWS UNBOUNDED PRECEDING) - times"
-    inside = join_in_place(bucketed, chosen, ["place"], "inner").withColumns(exprs(greater=greater))
-    return inside.where("above - greater BETWEEN 0 AND times - 1")
+    return counts.withColumns(exprs(greater=greater)).where("above - greater BETWEEN 0 AND times - 1")
