@@ -6,13 +6,14 @@
 The backoff weight hands exactly the probability that the discounts freed to the words not stored after h.
 What the single words free belongs to the unknown word.
 
-An n-gram is known by a 64-bit hash, and the model is a table sharded by ranges of that key. Nothing is
-broadcast. Documents travel in blocks, and a block sends each of its n-grams once, so that a frequent one
-weighs no more on its shard than a rare one. Numbers travel packed, at a third of the size of rows.
+Words are numbered, the frequent ones low, and an n-gram is the numbers of its words, which also name its context and
+its suffix. The model is a table sharded by a 64-bit hash of them. Nothing is broadcast. Documents travel in blocks,
+and a block sends each of its n-grams once, so that a frequent one weighs no more on its shard than a rare one.
+N-grams stay packed throughout, at a few bytes each, and a task unpacks one block or shard at a time.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from itertools import pairwise
 from typing import Self
@@ -21,29 +22,34 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from marketlens.functions.sql import exprs, literal, named
+from marketlens.functions.sql import exprs
 from marketlens.llm.documents import texts_by_id
-from marketlens.llm.tasks import Columns, arrow_schema, map_batches, map_groups, map_texts, packed, unpacked
-from marketlens.llm.words import Words, combine, offsets_within
+from marketlens.llm.planes import from_planes, to_planes, with_bounds
+from marketlens.llm.tasks import Columns, map_batches, map_cogroups, map_groups, map_texts, packed, unpacked
+from marketlens.llm.words import Words, mix
 from marketlens.llm.workspace import Workspace, stored, write_table
 from marketlens.operators.frames import estimated_bytes, union_all
 from marketlens.storage import files
 
-# Stand-ins for the hashes of no n-gram, and of the tokens that begin and end a text.
-NO_KEY, BEGIN, END = 0, 2**40, 2**41
+# Stand-ins for the hashes of the tokens that begin and end a text, and the two numbers that no word is given.
+BEGIN, END = 2**40, 2**41
+UNKNOWN_NUMBER, BEGIN_NUMBER = 0, 1
 BLOCK_BYTES = 4 * 2**20
 TOKENS_PER_SHARD = 1_000_000
 # A large corpus is exchanged in several passes, each of which frees its shuffle files before the next.
 MIN_BYTES_PER_PASS, MAX_PASSES = 50 * 2**20, 3
 # Most of what is stored are hashes, on which a thorough search for repeats is wasted.
 COMPRESSION_LEVEL = 1
-WEIGHTS = ("log_prob", "log_backoff")
-ENTRY = ("key", "count", *WEIGHTS)
-BLOCK = ("doc_ids", "lengths", "vocabulary", "tokens")
-# How the numbers of a binary column are packed, where not as little-endian 64-bit integers.
-PACKING = {"tokens": "<i4", "times": "<i4", "log_prob": "<f4", "log_backoff": "<f4", "found": "u1"}
+BLOCK = "block bigint, n_tokens bigint, doc_ids binary, lengths binary, vocabulary binary, tokens binary"
+WORDS = "shard int, key binary, numbers binary"
+# `entries` is a matrix with a column per n-gram: the numbers of its words, then any counts.
+CELL = "shard int, entries binary"
+# Over the n-grams that continue a context: the sum of their discounted counts, and that of their suffixes'.
+SUMS = ("mass", "suffix_mass")
+SHARD = f"{CELL}, mass binary, suffix_mass binary"
+
+type Matrix = np.ndarray | Sequence[np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -58,7 +64,10 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A stored model. `n_tokens` and `n_types` count all and the distinct training tokens, text ends included."""
+    """A stored model. `n_tokens` and `n_types` count all and the distinct training tokens, text ends included.
+
+    `discounts` lists for each order the ratio of every count from 0 on; the last also holds for all higher counts.
+    """
 
     folder: str
     order: int
@@ -66,17 +75,30 @@ class KatzModel:
     n_tokens: int
     n_types: int
     unknown_log_prob: float
+    discounts: list[list[float]]
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         return cls(**{**files.read_json(spark, f"{folder}/model.json"), "folder": folder})
 
+    def vocabulary(self, spark: SparkSession) -> DataFrame:
+        """A row per `shard`, with its words' hashes as `key` and their `numbers`."""
+        return spark.read.schema(WORDS).parquet(f"{self.folder}/vocabulary")
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """A row per `order` and `shard`, as stored. The highest order is nobody's context and has no sums."""
+        return spark.read.schema(f"{SHARD}, order int, part int").parquet(f"{self.folder}/ngrams").drop("part")
+
     def ngrams(self, spark: SparkSession) -> DataFrame:
-        """A row per `order` and `shard`, with the entries packed in the order of their keys.
+        """The same rows with each entry's `key`, `words`, `count` and sums as little-endian 64-bit numbers."""
 
-        Logs are base 10. Only single words keep their `count`.
-        """
-        return spark.read.schema(f"shard int, {_binary(ENTRY)}, order int").parquet(f"{self.folder}/ngrams")
+        def plain(shard: pa.RecordBatch) -> Columns:
+            entries = from_planes(shard["entries"], shard["order"][0].as_py() + 1).astype("<i8")
+            columns = {"key": _keys(entries[:-1]), "words": entries[:-1].T, "count": entries[-1]}
+            return {**_columns(shard), **{name: packed(values) for name, values in columns.items()}}
+
+        ddl = "shard int, key binary, words binary, count binary, mass binary, suffix_mass binary, order int"
+        return _map_each(self.table(spark), plain, ddl)
 
 
 def good_turing_discounts(counts_of_counts: Mapping[int, int], max_discounted: int) -> dict[int, float]:
@@ -89,29 +111,50 @@ def good_turing_discounts(counts_of_counts: Mapping[int, int], max_discounted: i
     return {count: ratio for count, ratio in ratios.items() if 0 < ratio < 1}
 
 
-def _binary(names: Iterable[str]) -> str:
-    return ", ".join(f"{name} binary" for name in names)
+def _discounted(counts: np.ndarray, ratios: Sequence[float]) -> np.ndarray:
+    return counts * np.take(ratios, counts, mode="clip")
 
 
-def _packed(columns: Mapping[str, np.ndarray], bounds: np.ndarray | None = None) -> dict[str, list[bytes]]:
-    return {name: packed(np.asarray(values, PACKING.get(name, "<i8")), bounds) for name, values in columns.items()}
+def _word_total(n_tokens: int, ratios: Sequence[float]) -> int:
+    """Where no word was discounted, the total is raised by one so that the unknown word stays possible."""
+    return n_tokens + (min(ratios) == 1)
 
 
 def _numbers(rows: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
-    return unpacked(rows[name], PACKING.get(name, "<i8"))
+    return unpacked(rows[name], "<i8")
 
 
-def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct keys in order, the positions of all keys in that order, and where each key's positions start.
+def _columns(rows: pa.RecordBatch | pa.Table) -> dict:
+    return dict(zip(rows.column_names, rows.columns))
+
+
+def _map_each(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], ddl: str) -> DataFrame:
+    return map_batches(rows, lambda batches: (work(b.slice(row, 1)) for b in batches for row in range(len(b))), ddl)
+
+
+def _in_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys in order, and their positions in that order.
 
     A plain sort that carries the positions in the low bits is several times faster than `argsort`, and leaves
-    so few hashes out of order that a stable sort mends them at once.
+    so few hashes out of order, if any, that a stable sort mends them at once.
     """
     low_bits = (1 << len(keys).bit_length()) - 1
-    positions = np.sort(keys & ~low_bits | np.arange(len(keys))) & low_bits
-    mended = np.argsort(ordered := keys.take(positions), kind="stable")
-    starts = _run_starts(ordered := ordered.take(mended))
-    return ordered.take(starts), positions.take(mended), starts
+    positions = keys & ~low_bits
+    positions |= np.arange(len(keys), dtype=np.int32)
+    positions.sort()
+    positions &= low_bits
+    ordered = keys.take(positions)
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        return ordered.take(mended), positions.take(mended)
+    return ordered, positions
+
+
+def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order, the positions of all keys in that order, and where each key's positions start."""
+    ordered, positions = _in_order(keys)
+    starts = _run_starts(ordered)
+    return ordered.take(starts), positions, starts
 
 
 def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -121,55 +164,61 @@ def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct, numbers
 
 
-def _blocks(texts: DataFrame) -> DataFrame:
-    """Documents as runs of `tokens`, each from BEGIN to END, which index the hashes in a sorted `vocabulary`."""
+def _positions(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Each key's position among the `known` ones, or -1."""
+    (ordered, positions, starts), (distinct, numbers) = _grouped(known), _numbered(keys)
+    if not len(known):
+        return np.full(len(keys), -1)
+    at = np.searchsorted(ordered[:-1], distinct)
+    return np.where(ordered.take(at) == distinct, positions.take(starts.take(at)), -1).take(numbers)
 
-    def block(chunk: pa.RecordBatch) -> Columns:
-        words, ids = Words(chunk["text"].to_pylist()), chunk["doc_id"].to_numpy()
-        marked = np.insert(words.hashes, np.repeat(words.bounds, 2)[1:-1], [BEGIN, END] * len(chunk))
-        content = dict(zip(BLOCK, (ids, words.counts + 2, *_numbered(marked))))
-        return {"block": ids[:1], "n_tokens": [len(marked) - len(ids)], **_packed(content)}
 
-    return map_texts(texts, block, f"block bigint, n_tokens bigint, {_binary(BLOCK)}", BLOCK_BYTES)
+def _run_starts(ordered: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])
 
 
-def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, and the bounds between them."""
+    starts = _run_starts(ordered)
+    return ordered[starts], np.append(starts, len(ordered))
 
 
-def _ngram_keys(block: pa.RecordBatch | pa.Table, order: int) -> list[np.ndarray]:
-    """For n = 1 .. order, the key of the n-gram that ends at each token."""
-    keys = [_numbers(block, "vocabulary").take(_numbers(block, "tokens"))]
-    for _ in range(1, order):
-        keys.append(combine(np.roll(keys[-1], 1), keys[-1]))
+def _keys(grams: Matrix) -> np.ndarray:
+    factors = mix(np.arange(1, len(grams) + 1)) | 1
+    keys = grams[0] * factors[0]
+    for words, factor in zip(grams[1:], factors[1:]):
+        keys += words * factor
     return keys
 
 
-def _keys_to_score(block: pa.RecordBatch | pa.Table, order: int) -> np.ndarray:
-    """The same as a matrix, with NO_KEY where an n-gram would start before its text."""
-    keys, lengths = np.array(_ngram_keys(block, order)), _numbers(block, "lengths")
-    for position in range(order - 1):
-        keys[position + 1 :, (np.cumsum(lengths) - lengths + position)[lengths > position]] = NO_KEY
-    return keys
+def _taken(entries: Matrix, positions: np.ndarray) -> list[np.ndarray]:
+    return [row.take(positions) for row in entries]
 
 
 def _shards(keys: np.ndarray, shards: int) -> np.ndarray:
-    return ((keys >> 33) + 2**30) * shards >> 31
+    shard = keys >> 33
+    shard += 2**30
+    shard *= shards
+    shard >>= 31
+    return shard
 
 
-def _shard_of_key(shards: int) -> str:
-    return f"int(shiftright((shiftright(key, 33) + {2**30}) * {shards}, 31))"
+def _is_wanted(keys: np.ndarray, shards: int, wanted: range) -> np.ndarray:
+    shard = _shards(keys, shards)
+    return (shard >= wanted.start) & (shard < wanted.stop)
 
 
-def _run_starts(ordered: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])
+def _by_shard(ordered_shards: np.ndarray, entries: Matrix) -> dict:
+    """A row for each `shard` that some entries go to, with its part of them."""
+    shard, bounds = _runs(ordered_shards)
+    return {"shard": shard, "entries": to_planes(entries, bounds)}
 
 
-def _by_shard(ordered_keys: np.ndarray, shards: int, columns: Mapping[str, np.ndarray]) -> dict:
-    """A row for each `shard` that some keys fall in, with its part of the columns."""
-    shard = _shards(ordered_keys, shards)
-    starts = _run_starts(shard)
-    return {"shard": shard[starts], **_packed(columns, np.append(starts, len(shard)))}
+def _routed(keys: np.ndarray, shards: int, entries: Matrix) -> dict:
+    """The same for entries in any order, which go to the shards of their `keys`."""
+    shard = _shards(keys, shards).astype(np.min_scalar_type(shards))
+    order = np.argsort(shard, kind="stable")
+    return _by_shard(shard.take(order), _taken(entries, order))
 
 
 def _passes(docs: DataFrame) -> int:
@@ -180,77 +229,158 @@ def _nb_tokens(blocks: DataFrame) -> int:
     return blocks.selectExpr("coalesce(sum(n_tokens), 0)").first()[0]
 
 
-def _counts(blocks: DataFrame, order: int, min_count: int, shards: int, wanted: range) -> DataFrame:
-    """All words, or the longer n-grams of a range of shards, with `count` and the keys of `context` and `suffix`.
+def _blocks(texts: DataFrame) -> DataFrame:
+    """Documents as runs of `tokens`, each from BEGIN to END, which index the hashes in a sorted `vocabulary`."""
+
+    def block(chunk: pa.RecordBatch) -> Columns:
+        words, ids = Words(chunk["text"].to_pylist()), chunk["doc_id"].to_numpy()
+        marked = np.insert(words.hashes, np.repeat(words.bounds, 2)[1:-1], [BEGIN, END] * len(chunk))
+        vocabulary, tokens = _numbered(marked)
+        content = {"doc_ids": packed(ids), "lengths": packed(words.counts + 2), "vocabulary": packed(vocabulary)}
+        return {"block": ids[:1], "n_tokens": [len(marked) - len(ids)], **content, "tokens": to_planes([tokens])}
+
+    return map_texts(texts, block, BLOCK, BLOCK_BYTES)
+
+
+def _tokens(block: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return from_planes(block["tokens"], 1)[0]
+
+
+def _vocabulary(blocks: DataFrame, shards: int) -> DataFrame:
+    """A number for every word. The shards take turns, each from its most frequent word down."""
 
-    Those under `min_count` are summed up in rows without a key; `grams` says how many n-grams a row stands for.
+    def per_block(block: pa.RecordBatch) -> Columns:
+        words, times = _numbers(block, "vocabulary"), np.bincount(_tokens(block))
+        shard, bounds = _runs(_shards(words, shards))
+        return {"shard": shard, "key": packed(words, bounds), "times": to_planes([times], bounds)}
+
+    def per_shard(cells: pa.Table) -> Columns:
+        words, word = _numbered(_numbers(cells, "key"))
+        by_count = np.argsort(-np.bincount(word, from_planes(cells["times"], 1)[0]), kind="stable")
+        numbers = np.empty_like(by_count)
+        numbers[by_count] = BEGIN_NUMBER + 1 + cells["shard"][0].as_py() + shards * np.arange(len(words))
+        numbers[words == BEGIN] = BEGIN_NUMBER
+        return {"shard": cells["shard"][:1], "key": packed(words), "numbers": to_planes([numbers])}
+
+    return map_groups(_map_each(blocks, per_block, "shard int, key binary, times binary"), ["shard"], per_shard, WORDS)
+
+
+def _served(
+    blocks: DataFrame,
+    ask: Callable[[pa.RecordBatch], Columns],
+    table: DataFrame,
+    answer: Callable[[pa.Table, pa.Table], Columns],
+    ddl: str,
+    lanes: int,
+) -> DataFrame:
+    """Per `block` and `shard` of a table, the shard's answer to what the block asks of it.
+
+    A shard serves its requests in as many `lanes` as it takes to keep each lane small.
     """
 
-    def words_per_block(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for block in _each_row(batches):
-            words, times = _numbers(block, "vocabulary"), np.bincount(_numbers(block, "tokens"))
-            yield _by_shard(words, shards, {"context": np.full_like(words, NO_KEY), "suffix": words, "times": times})
-
-    def per_block(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for block in _each_row(batches):
-            suffix = _ngram_keys(block, order - 1)[-1]
-            keys = combine(context := np.roll(suffix, 1), suffix)
-            shard, has_context = _shards(keys, shards), offsets_within(_numbers(block, "lengths")) >= order - 1
-            at = np.flatnonzero(has_context & (shard >= wanted.start) & (shard < wanted.stop))
-            distinct, positions, starts = _grouped(keys[at])
-            first, times = at[positions[starts]], np.diff(starts, append=len(at))
-            yield _by_shard(distinct, shards, {"context": context[first], "suffix": suffix[first], "times": times})
+    def requests(block: pa.RecordBatch) -> Columns:
+        cells = ask(block)
+        return {"block": np.repeat(block["block"].to_numpy(), len(cells["shard"])), **cells}
+
+    def answers(asked: pa.Table, shard: pa.Table) -> Columns:
+        return {"block": asked["block"], "shard": asked["shard"], **answer(asked, shard)}
+
+    asked = _map_each(blocks, requests, f"block bigint, {CELL}").withColumns(exprs(lane=f"pmod(hash(block), {lanes})"))
+    served = table.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
+    return map_cogroups(asked, served, ["shard", "lane"], answers, f"block bigint, {ddl}")
+
+
+def _with_word_numbers(blocks: DataFrame, vocabulary: DataFrame, shards: int, lanes: int = 1) -> DataFrame:
+    """The blocks with each hash of their `vocabulary` replaced by the word's number."""
+
+    def ask(block: pa.RecordBatch) -> Columns:
+        shard, bounds = _runs(_shards(words := _numbers(block, "vocabulary"), shards))
+        return {"shard": shard, "entries": packed(words, bounds)}
+
+    def answer(asked: pa.Table, shard: pa.Table) -> Columns:
+        bounds = np.cumsum([0, *pc.binary_length(asked["entries"]).to_numpy() // 8])
+        at = _positions(_numbers(asked, "entries"), _numbers(shard, "key"))
+        return {"entries": to_planes([np.append(from_planes(shard["numbers"], 1), UNKNOWN_NUMBER).take(at)], bounds)}
+
+    def replaced(block: pa.Table, cells: pa.Table) -> Columns:
+        return {**_columns(block), "vocabulary": to_planes(from_planes(cells.sort_by("shard")["entries"], 1))}
+
+    answers = _served(blocks.select("block", "vocabulary"), ask, vocabulary, answer, CELL, lanes)
+    return map_cogroups(blocks, answers, ["block"], replaced, BLOCK)
+
+
+def _ngrams(block: pa.RecordBatch | pa.Table, order: int) -> Matrix:
+    """The n-gram that ends at each token, even where it starts in the text before; for order 1, the vocabulary."""
+    vocabulary = from_planes(block["vocabulary"], 1)
+    if order == 1:
+        return vocabulary
+    words = np.pad(vocabulary[0].take(_tokens(block)), (order - 1, 0), constant_values=UNKNOWN_NUMBER)
+    return [words[first : len(words) - order + 1 + first] for first in range(order)]
+
+
+def _counts(blocks: DataFrame, order: int, smoothing: Smoothing, shards: int, wanted: range) -> DataFrame:
+    """The n-grams to store in a range of shards, with their counts. `counts_of_counts` also covers pruned ones."""
+    min_count, beyond_discounts = smoothing.min_count if order > 1 else 1, smoothing.max_discounted + 2
+
+    def per_block(block: pa.RecordBatch) -> Columns:
+        keys = _keys(grams := _ngrams(block, order))
+        in_one_text = (words != BEGIN_NUMBER for words in grams[1:])
+        at = np.flatnonzero(np.all([_is_wanted(keys, shards, wanted), *in_one_text], axis=0))
+        distinct, positions, starts = _grouped(keys.take(at))
+        first = at.take(positions.take(starts))
+        times = np.diff(starts, append=len(at)) if order > 1 else np.bincount(_tokens(block)).take(first)
+        return _by_shard(_shards(distinct, shards), [*_taken(grams, first), times])
 
     def per_shard(cells: pa.Table) -> Columns:
-        context, suffix = _numbers(cells, "context"), _numbers(cells, "suffix")
-        distinct, positions, starts = _grouped(combine(context, suffix) if order > 1 else suffix)
-        counts = np.add.reduceat(_numbers(cells, "times")[positions], starts, dtype=np.int64)
-        first = positions[starts[kept := counts >= min_count]]
-        listed = distinct[kept], context[first], suffix[first], counts[kept], np.ones_like(first)
-        rare = np.unique_counts(counts[~kept])
-        both = pa.concat_tables([pa.table(listed, names), pa.table(rare, names[-2:])], promote_options="default")
-        return dict(zip(names, both.columns))
-
-    names = ["key", "context", "suffix", "count", "grams"]
-    ddl = f"shard int, {_binary(['context', 'suffix', 'times'])}"
-    cells = map_batches(blocks, per_block if order > 1 else words_per_block, ddl)
-    return map_groups(cells, ["shard"], per_shard, ", ".join(f"{name} bigint" for name in names))
-
-
-def _discounted(counts: DataFrame, max_discounted: int) -> DataFrame:
-    """The n-grams to store, each with the `mass` that the discount leaves of its count."""
-    predicted = counts.where(f"key IS DISTINCT FROM {BEGIN} AND count <= {max_discounted + 1}")
-    discounts = good_turing_discounts(dict(predicted.groupBy("count").sum("grams").collect()), max_discounted)
-    ratios = ", ".join(literal(discounts.get(count, 1.0)) for count in range(max_discounted + 2))
-    mass = f"if(key = {BEGIN}, 0, count * array({ratios})[int(least(count, {max_discounted + 1}))])"
-    return counts.where("key IS NOT NULL").selectExpr("key", "context", "suffix", "count", f"{mass} AS mass")
-
-
-def _with_backoff(grams: DataFrame, longer: DataFrame, work: Workspace) -> DataFrame:
-    """Give each n-gram, as a context, the `total` that divides its continuations' mass and its `backoff` weight.
-
-    Where no continuation was discounted, the total is raised by one so that other words stay possible.
+        *grams, times = from_planes(cells["entries"], order + 1)
+        _, positions, starts = _grouped(_keys(grams))
+        counts = np.add.reduceat(times.take(positions), starts, dtype=np.int64)
+        grams, kept = _taken(grams, positions.take(starts)), np.flatnonzero(counts >= min_count)
+        # In the order of their first words, these take next to no room.
+        kept = np.sort(grams[0].take(kept) * np.int64(len(counts)) + kept) % len(counts)
+        return {
+            "shard": cells["shard"][:1],
+            "entries": to_planes(_taken([*grams, counts], kept)),
+            "counts_of_counts": [np.bincount(np.minimum(counts[grams[-1] != BEGIN_NUMBER], beyond_discounts))],
+        }
+
+    cells = _map_each(blocks, per_block, CELL)
+    return map_groups(cells, ["shard"], per_shard, f"{CELL}, counts_of_counts array<bigint>")
+
+
+def _counts_of_counts(counts: DataFrame) -> dict[int, int]:
+    return dict(counts.selectExpr("posexplode(counts_of_counts)").groupBy("pos").sum("col").collect())
+
+
+def _with_sums(grams: DataFrame, longer: DataFrame, order: int, model: KatzModel, wanted: range) -> DataFrame:
+    """Give each n-gram of a range of shards the sums from which its total and backoff weight as a context follow.
+
+    Every longer n-gram fetches its suffix's count from one shard and takes it to its context in another.
     """
-    continuations = longer.join(grams.selectExpr("key AS suffix", "prob"), "suffix").groupBy("context")
-    sums = work.store(continuations.agg(*named(mass="sum(mass)", shorter="sum(prob)")))
-    contexts = grams.join(sums.withColumnRenamed("context", "key"), "key", "left")
-    totals = contexts.withColumns(exprs(total="if(mass >= count, count + 1, count)"))
-    backoff = "coalesce((1 - mass / total) / (1 - shorter), 1)"
-    weighted = work.store(totals.selectExpr("key", "count", "prob", "total", f"{backoff} AS backoff"))
-    work.release(sums, grams)
-    return weighted
+    shards, (ratios, longer_ratios) = model.shards, model.discounts[order - 1 : order + 1]
 
+    def to_suffixes(shard: pa.RecordBatch) -> Columns:
+        entries = from_planes(shard["entries"], order + 2)
+        entries = _taken(entries, np.flatnonzero(_is_wanted(_keys(entries[:order]), shards, wanted)))
+        return _routed(_keys(entries[1:-1]), shards, entries)
 
-def _write_order(grams: DataFrame, folder: str, order: int, shards: int) -> None:
-    def pack(entries: pa.Table) -> Columns:
-        by_key = _grouped(entries["key"].to_numpy())[1]
-        content = {name: entries[name].to_numpy()[by_key] if name in entries.column_names else [] for name in ENTRY}
-        return {"shard": entries["shard"][:1], **_packed(content)}
+    def to_contexts(cells: pa.Table, shard: pa.Table) -> Columns:
+        *words, counts = from_planes(cells["entries"], order + 2)
+        *known, known_counts = from_planes(shard["entries"], order + 1)
+        suffix_counts = known_counts.take(_positions(_keys(words[1:]), _keys(known)))
+        return _routed(_keys(words[:-1]), shards, [*words[:-1], counts, suffix_counts])
 
-    logs = named(log_prob="float(coalesce(log10(prob), 0))", log_backoff="float(log10(backoff))")
-    entries = grams.select("key", *(["count"] if order == 1 else []), *logs, *named(shard=_shard_of_key(shards)))
-    sharded = map_groups(entries, ["shard"], pack, f"shard int, {_binary(ENTRY)}")
-    write_table(sharded, f"{folder}/ngrams/order={order}", COMPRESSION_LEVEL)
+    def summed(cells: pa.Table, shard: pa.Table) -> Columns:
+        *words, counts, suffix_counts = from_planes(cells["entries"], order + 2)
+        context = _positions(_keys(words), known := _keys(from_planes(shard["entries"], order + 1)[:-1]))
+        masses = _discounted(counts, longer_ratios), _discounted(suffix_counts, ratios)
+        sums = {name: packed(np.bincount(context, mass, len(known)).astype("<f8")) for name, mass in zip(SUMS, masses)}
+        return {**_columns(shard), **sums}
+
+    grams, longer = grams.select("shard", "entries"), longer.select("shard", "entries")
+    continuations = map_cogroups(_map_each(longer, to_suffixes, CELL), grams, ["shard"], to_contexts, CELL)
+    contexts = grams.where(f"shard >= {wanted.start} AND shard < {wanted.stop}")
+    return map_cogroups(continuations, contexts, ["shard"], summed, SHARD)
 
 
 def train(docs: DataFrame, folder: str, smoothing: Smoothing = Smoothing()) -> KatzModel:
@@ -259,105 +389,111 @@ def train(docs: DataFrame, folder: str, smoothing: Smoothing = Smoothing()) -> K
     A text's tokens are its words, separated by ASCII white space and with A-Z lower-cased, and one end token.
     Without documents, every token is unknown and has probability 1.
     """
-    spark, texts = docs.sparkSession, texts_by_id(docs)
+    spark, texts, passes = docs.sparkSession, texts_by_id(docs), _passes(docs)
+
+    def parts(order: int) -> list[range]:
+        """The longer the n-grams, the fewer repeat within a block, and the more passes they take."""
+        return [range(*part) for part in pairwise(np.linspace(0, shards, min(passes, order) + 1, dtype=int))]
+
+    def written(grams: DataFrame, order: int, part: range) -> DataFrame:
+        return write_table(grams, f"{folder}/ngrams/order={order}/part={part.start}", COMPRESSION_LEVEL)
+
+    def counted(order: int, part: range) -> DataFrame:
+        grams = _counts(blocks, order, smoothing, shards, part)
+        return work.store(grams) if order < smoothing.order else written(grams, order, part)
+
     with Workspace(COMPRESSION_LEVEL) as work:
-        blocks = work.store(_blocks(texts))
-        n_tokens, passes = _nb_tokens(blocks), _passes(docs)
+        hashed = work.store(_blocks(texts))
+        n_tokens = _nb_tokens(hashed)
         shards = max(passes * spark.sparkContext.defaultParallelism, math.ceil(n_tokens / TOKENS_PER_SHARD))
-        counts = []
-        for order in range(1, smoothing.order + 1):
-            # The longer the n-grams, the fewer repeat within a block, and the more passes they take.
-            cuts = np.linspace(0, shards, min(passes, order) + 1, dtype=int)
-            least = smoothing.min_count if order > 1 else 1
-            counts.append([work.store(_counts(blocks, order, least, shards, range(*part))) for part in pairwise(cuts)])
+        vocabulary = write_table(_vocabulary(hashed, shards), f"{folder}/vocabulary", COMPRESSION_LEVEL)
+        blocks = work.store(_with_word_numbers(hashed, vocabulary, shards))
+        work.release(hashed)
+        counts = [[counted(order, part) for part in parts(order)] for order in range(1, smoothing.order + 1)]
         work.release(blocks)
 
-        words = _discounted(union_all(counts[0]), smoothing.max_discounted)
-        n_types, mass = words.selectExpr("count_if(mass > 0)", "coalesce(sum(mass), 0)").first()
-        total = n_tokens + (mass >= n_tokens)
-        grams = words.selectExpr("key", "count", f"mass / {total} AS prob")
-        for order, parts in enumerate(counts[1:], start=1):
-            longer = _discounted(union_all(parts), smoothing.max_discounted)
-            contexts = _with_backoff(grams, longer, work)
-            _write_order(contexts, folder, order, shards)
-            in_context = longer.join(contexts.selectExpr("key AS context", "total"), "context")
-            grams = in_context.selectExpr("key", "count", "mass / total AS prob")
-            if order + 1 < smoothing.order:
-                grams = work.store(grams)
-                work.release(contexts, *parts)
-        _write_order(grams.withColumn("backoff", F.lit(1.0)), folder, smoothing.order, shards)
-    model = KatzModel(folder, smoothing.order, shards, n_tokens, n_types, math.log10(1 - mass / total))
+        seen = [_counts_of_counts(union_all(grams)) for grams in counts]
+        discounts = [good_turing_discounts(each, smoothing.max_discounted) for each in seen]
+        ratios = [[each.get(count, 1.0) for count in range(smoothing.max_discounted + 2)] for each in discounts]
+        mass = n_tokens - sum((1 - ratio) * count * seen[0][count] for count, ratio in discounts[0].items())
+        unknown_log_prob = math.log10(1 - mass / _word_total(n_tokens, ratios[0]))
+        model = KatzModel(folder, smoothing.order, shards, n_tokens, sum(seen[0].values()), unknown_log_prob, ratios)
+        for order, (grams, longer) in enumerate(pairwise(counts), start=1):
+            for part in parts(order + 1):
+                written(_with_sums(union_all(grams), union_all(longer), order, model, part), order, part)
+            work.release(*grams)
     files.write_json(spark, f"{folder}/model.json", asdict(model))
     return model
 
 
-def _look_up(blocks: DataFrame, model: KatzModel) -> DataFrame:
-    """Per block and shard, the order in which each distinct key is `found`, or 0, and the entries found.
+def _look_up(blocks: DataFrame, model: KatzModel, order: int, lanes: int) -> DataFrame:
+    """Per block and shard, the count and sums of each distinct n-gram by its key; all 0 if it isn't stored."""
+    shards, has_sums = model.shards, order < model.order
 
-    A shard serves its requests in as many lanes as it takes to keep each lane small.
-    """
-    order, shards = model.order, model.shards
-    lanes = max(1, math.ceil(_nb_tokens(blocks) / (shards * TOKENS_PER_SHARD)))
-    ddl = f"block bigint, shard int, found binary, count binary, {_binary(WEIGHTS)}"
-    schema = arrow_schema(ddl)
-
-    def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for block in _each_row(batches):
-            keys = np.sort(_keys_to_score(block, order), axis=None)
-            cells = _by_shard(distinct := keys[_run_starts(keys)], shards, {"key": distinct})
-            yield {"block": np.repeat(block["block"].to_numpy(), len(cells["shard"])), **cells}
-
-    def answers(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        keys, bounds = _numbers(asked, "key"), np.cumsum([0, *pc.binary_length(asked["key"]).to_numpy() // 8])
-        shard, found = shard.sort_by("order"), np.zeros(len(keys), np.uint8)
-        entry = pc.index_in(keys, pa.array(_numbers(shard, "key")))
-        at, entry = np.flatnonzero(entry.is_valid()), entry.drop_null().to_numpy()
-        found[at] = np.repeat(np.uint8(shard["order"]), pc.binary_length(shard["key"]).to_numpy() // 8).take(entry)
-        is_word = found[at] == 1
-        columns = {
-            **_packed({"found": found}, bounds),
-            **_packed({"count": _numbers(shard, "count").take(entry[is_word])}, np.searchsorted(at[is_word], bounds)),
-            **_packed({name: _numbers(shard, name).take(entry) for name in WEIGHTS}, np.searchsorted(at, bounds)),
-        }
-        return pa.Table.from_pydict({"block": asked["block"], "shard": asked["shard"], **columns}, schema)
+    def ask(block: pa.RecordBatch) -> Columns:
+        distinct, positions, starts = _grouped(_keys(grams := _ngrams(block, order)))
+        return _by_shard(_shards(distinct, shards), _taken(grams, positions.take(starts)))
+
+    def answer(asked: pa.Table, shard: pa.Table) -> Columns:
+        grams, bounds = with_bounds(asked["entries"], order)
+        *known, counts = from_planes(shard["entries"], order + 1)
+        at = _positions(_keys(grams), _keys(known))
+        sums = dict.fromkeys(SUMS, [b""] * len(asked))
+        if has_sums:
+            sums = {name: packed(np.append(unpacked(shard[name], "<f8"), 0).take(at), bounds) for name in SUMS}
+        return {"entries": to_planes([np.pad(counts, (0, 1)).take(at)], bounds), **sums}
 
-    asked = map_batches(blocks, requests, "block bigint, shard int, key binary")
-    by_lane = asked.withColumns(exprs(lane=f"pmod(hash(block), {lanes})")).groupBy("shard", "lane")
-    served = model.ngrams(blocks.sparkSession).selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
-    return by_lane.cogroup(served.groupBy("shard", "lane")).applyInArrow(answers, ddl)
+    table = model.table(blocks.sparkSession).where(f"order = {order}")
+    return _served(blocks, ask, table, answer, SHARD, lanes).withColumns(exprs(order=str(order)))
 
 
 def _evaluate(blocks: DataFrame, answers: DataFrame, model: KatzModel, additive: float) -> DataFrame:
-    """Run the backoff recursion for every token, from single words up to the model's order, and sum per document."""
-    order, unknown_log_prob = model.order, model.unknown_log_prob
+    """Run the backoff recursion for every token, from the model's order down to single words, and sum per document."""
     additive_total = model.n_tokens + additive * (model.n_types + 1)
-    ddl = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_log_prob double, log_prob double"
-    schema = arrow_schema(ddl)
-
-    def evaluate(block: pa.Table, cells: pa.Table) -> pa.Table:
-        cells, keys = cells.sort_by("shard"), _keys_to_score(block, order)
-        found = _numbers(cells, "found")
-        # Entry 0 stands for an n-gram that isn't stored; as a context it has backoff weight 1.
-        numbers = np.cumsum(found > 0, dtype=np.int32) * (found > 0)
-        entry = numbers.take(_numbered(keys.ravel())[1]).reshape(keys.shape)
-        log_prob, log_backoff = (np.append(0.0, _numbers(cells, name)) for name in WEIGHTS)
-        count = np.zeros_like(log_prob)
-        count[numbers[found == 1]] = _numbers(cells, "count")
-        token_log_prob = np.where(entry[0], log_prob[entry[0]], unknown_log_prob)
-        for shorter, longer in pairwise(entry):
-            token_log_prob = np.where(longer, log_prob[longer], log_backoff[np.roll(shorter, 1)] + token_log_prob)
-
-        lengths = _numbers(block, "lengths")
-        starts, is_predicted = np.cumsum(lengths) - lengths, offsets_within(lengths) > 0
+
+    def evaluate(block: pa.Table, cells: pa.Table) -> Columns:
+        tokens, lengths = _tokens(block), _numbers(block, "lengths")
+        # By order: the entry of the n-gram that ends at each token, and the figures of the entries.
+        entry, count, mass, suffix_mass = {0: np.zeros_like(tokens)}, {}, {}, {}
+        total = {0: np.array([_word_total(model.n_tokens, model.discounts[0])])}
+        for order in range(1, model.order + 1):
+            own = cells.filter(pc.equal(cells["order"], order)).sort_by("shard")
+            numbers = _numbered(_keys(_ngrams(block, order)))[1]
+            entry[order] = numbers if order > 1 else numbers.take(tokens)
+            count[order] = from_planes(own["entries"], 1)[0]
+            if order < model.order:
+                mass[order], suffix_mass[order] = (unpacked(own[name], "<f8") for name in SUMS)
+                # Where no continuation was discounted, the total is raised by one so that other words stay possible.
+                total[order] = count[order] + (mass[order] >= count[order])
+
+        starts, log_prob = np.cumsum(lengths) - lengths, np.zeros(len(tokens))
+        pending = np.delete(np.arange(len(tokens)), starts)
+        for order in range(model.order, 0, -1):
+            context = entry[order - 1].take(pending - 1)
+            kept = _discounted(count[order], model.discounts[order - 1]).take(entry[order].take(pending))
+            weight, missing = kept / total[order - 1].take(context), np.flatnonzero(kept == 0)
+            if order > 1:
+                context, shorter = context[missing], entry[order - 2][pending[missing] - 1]
+                freed = 1 - mass[order - 1][context] / total[order - 1][context]
+                weight[missing] = freed / (1 - suffix_mass[order - 1][context] / total[order - 2][shorter])
+            else:
+                weight[missing] = 1
+            log_prob[pending] += np.log10(weight).astype(np.float32)
+            pending = pending[missing]
+        log_prob[pending] += model.unknown_log_prob
+
         per_token = {
-            "n_known": np.sign(entry[0]),
-            "unigram_log_prob": np.log10((count + additive) / additive_total)[entry[0]],
-            "log_prob": token_log_prob,
+            "n_known": np.sign(count[1], dtype=np.int64).take(entry[1]),
+            "unigram_log_prob": np.log10((count[1] + additive) / additive_total).take(entry[1]),
+            "log_prob": log_prob,
         }
-        sums = {name: np.add.reduceat(values * is_predicted, starts) for name, values in per_token.items()}
-        return pa.Table.from_pydict({"doc_id": _numbers(block, "doc_ids"), "n_tokens": lengths - 1, **sums}, schema)
+        for values in per_token.values():
+            values[starts] = 0
+        sums = {name: np.add.reduceat(values, starts) for name, values in per_token.items()}
+        return {"doc_id": _numbers(block, "doc_ids"), "n_tokens": lengths - 1, **sums}
 
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(evaluate, ddl)
+    ddl = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_log_prob double, log_prob double"
+    return map_cogroups(blocks, answers, ["block"], evaluate, ddl)
 
 
 def score(docs: DataFrame, model: KatzModel, additive: float = 0.1) -> DataFrame:
@@ -371,6 +507,10 @@ def score(docs: DataFrame, model: KatzModel, additive: float = 0.1) -> DataFrame
     passes = _passes(docs)
     for number in range(passes):
         with Workspace(COMPRESSION_LEVEL) as work:
-            blocks = work.store(_blocks(texts.where(f"pmod(xxhash64(doc_id), {passes}) = {number}")))
-            scored.append(stored(_evaluate(blocks, work.store(_look_up(blocks, model)), model, additive)))
+            hashed = work.store(_blocks(texts.where(f"pmod(xxhash64(doc_id), {passes}) = {number}")))
+            lanes = max(1, math.ceil(_nb_tokens(hashed) / (model.shards * TOKENS_PER_SHARD)))
+            blocks = work.store(_with_word_numbers(hashed, model.vocabulary(docs.sparkSession), model.shards, lanes))
+            work.release(hashed)
+            answers = [work.store(_look_up(blocks, model, order, lanes)) for order in range(model.order, 0, -1)]
+            scored.append(stored(_evaluate(blocks, union_all(answers), model, additive)))
     return union_all(scored).withColumns(exprs(perplexity="pow(10, -log_prob / n_tokens)"))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from marketlens.operators.frames import cogroup_side
+
 CHUNK_BYTES = 2**20
 ROWS_AT_ONCE = 256
 
@@ -45,6 +47,14 @@ def map_groups(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table],
     return rows.groupBy(*keys).applyInArrow(lambda group: pa.Table.from_pydict(work(group), schema), ddl)
 
 
+def map_cogroups(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], work: Callable[[pa.Table, pa.Table], Columns], ddl: str
+) -> DataFrame:
+    """The same for the groups of two tables, of which either may be empty."""
+    schema, groups = arrow_schema(ddl), cogroup_side(left, keys).cogroup(cogroup_side(right, keys))
+    return groups.applyInArrow(lambda first, second: pa.Table.from_pydict(work(first, second), schema), ddl)
+
+
 def with_utf8_text(rows: DataFrame) -> DataFrame:
     return rows.withColumn("text", F.expr("binary(coalesce(string(text), ''))"))
 

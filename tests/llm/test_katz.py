@@ -3,9 +3,11 @@ from collections import Counter, defaultdict
 from functools import cache
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from marketlens.llm import katz
+from marketlens.llm import katz, planes
 from tests.llm.support import by_id, frame, made_up_words, spaced_words
 
 BEGIN, END, UNKNOWN = " begin", " end", " unknown"
@@ -81,6 +83,28 @@ def test_ngrams_seen_once_are_stored(spark, tmp_path):
     assert dict(entries.collect()) == {1: 6, 2: 6, 3: 5}
 
 
+def test_training_keeps_ngrams_packed_in_a_few_bytes_each(spark, tmp_path, monkeypatch):
+    store, table_rows = katz.Workspace.store, []
+
+    def counted_store(work, rows):
+        table_rows.append((table := store(work, rows)).count())
+        return table
+
+    monkeypatch.setattr(katz.Workspace, "store", counted_store)
+    texts = corpus(1, 5000)
+    katz.train(frame(spark, enumerate(texts)).coalesce(2), str(tmp_path))
+    nb_ngrams = len(PlainKatz(texts, katz.Smoothing()).counts)
+    assert max(table_rows) < nb_ngrams / 100
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 7 * nb_ngrams
+
+
+def test_numbers_of_any_size_survive_packing():
+    small, large = np.array([[0, 255, 3], [1, 2, 0]]), np.array([[256, 2**31], [2**63 - 1, 2**24]])
+    numbers, bounds = planes.with_bounds(pa.array(planes.to_planes(small, [0, 0, 3]) + planes.to_planes(large)), 2)
+    assert (numbers.tolist(), bounds.tolist()) == (np.hstack([small, large]).tolist(), [0, 0, 3, 5])
+    assert planes.from_planes(pa.array(planes.to_planes(small)), 2).tolist() == small.tolist()
+
+
 def test_the_definition_gives_every_context_a_distribution():
     plain = PlainKatz([*corpus(1, 200), *["always the same"] * 9], katz.Smoothing())
     for context in [(), (BEGIN,), ("always", "the"), (UNKNOWN, "the"), *Random(0).sample(list(plain.masses), 20)]:
