@@ -1,27 +1,38 @@
 """Each sale's nearest comparable sales: those of the same dwelling type in the year before it.
 
-Looking 2 km around every sale would pair up a whole city centre. The search therefore starts with a radius
-that suits the density of the data and widens it only for the sales that still lack comparables. Sales on one
-spot and day share a search, and only the first few of them can be anyone's comparables.
+Searches and the sales in their reach are shuffled to large tiles, where they are paired and reduced in one task.
+A tile that holds too much is cut into smaller ones with a shorter reach, and only the searches that still lack
+comparables then face all of it. Sales on one spot and day share a search, and only the first few of them can be
+anyone's comparables.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 
-from marketlens.functions.geo import haversine_km
-from marketlens.functions.sql import exprs, named
+from marketlens.functions.sql import call, exprs, named
 from marketlens.operators.cells import CELL, in_own_cell, in_reached_cells
-from marketlens.operators.frames import union_all
-from marketlens.operators.joins import salted_join
+from marketlens.operators.frames import cogroup_side, union_all
+from marketlens.operators.joins import lookup_join, salted_join
+from marketlens.operators.neighbours import nearest_earlier
+from marketlens.operators.points import Points
 from marketlens.operators.ranking import top_per_key
 from marketlens.storage.scratch import materialize
 
 SEARCH = ["type_local", "date_mutation", "longitude", "latitude"]
 SALE_COLUMNS = ("id_mutation", *SEARCH, "prix_m2")
-# The first radius is small enough for the average sale to share its cell and year with at most this many.
-MAX_CROWDING = 100
-WIDENING = 3
+TILE = [*CELL, "type_local", "period"]
+ANSWER = (
+    "type_local string, date_mutation date, longitude double, latitude double, "
+    "nearest array<struct<rank int, metres int, id_mutation string, prix_m2 double>>"
+)
+# A tile is at least this many radii wide, so that few sales reach a second one.
+TILE_RADII = 32
+# A task is given about this many searches at most, and as many offers.
+MAX_TILE_SALES = 250_000
+NARROWING = 8
 
 
 @dataclass(frozen=True)
@@ -43,38 +54,65 @@ def _reach_km(metres: int) -> float:
     return (metres + 0.5) / 1000
 
 
-def _radii(offers: DataFrame, rule: Comparability) -> list[int]:
-    radii = [rule.max_metres]
-    while radii[0] >= WIDENING:
-        cells = in_own_cell(offers, 2 * _reach_km(radii[0])).groupBy(*CELL, "type_local", *named(period=rule.period))
-        crowding = cells.count().selectExpr("sum(pow(count, 2)) / sum(count)").first()[0] or 0
-        if crowding <= MAX_CROWDING:
-            break
-        radii.insert(0, radii[0] // WIDENING)
-    return radii
-
-
-def _nearest_within(searches: DataFrame, offers: DataFrame, metres: int, rule: Comparability) -> DataFrame:
-    """The `nearest` offers of each search that has any within a radius, in order."""
-    side_km = 2 * _reach_km(metres)
-    asking = in_reached_cells(searches, side_km, _reach_km(metres)).withColumns(exprs(period=rule.period))
-    offering = in_own_cell(offers, side_km).selectExpr(
-        *CELL,
-        "type_local",
-        f"explode(array({rule.period}, {rule.period} + 1)) AS period",
-        "id_mutation",
-        "prix_m2",
-        "date_mutation AS sold_on",
-        "longitude AS east",
-        "latitude AS north",
-    )
-    distance = f"int(floor({haversine_km('longitude', 'latitude', 'east', 'north')} * 1000 + 0.5D))"
-    pairs = asking.join(offering, [*CELL, "type_local", "period"]).withColumns(exprs(metres=distance))
-    candidates = pairs.where(f"datediff(date_mutation, sold_on) BETWEEN 1 AND {rule.max_days} AND metres <= {metres}")
-    narrow = candidates.select(*SEARCH, "metres", "id_mutation", "prix_m2")
-    first = top_per_key(narrow, SEARCH, ["metres", "id_mutation NULLS LAST"], rule.count, "rank")
+def _bands(asking: DataFrame, offering: DataFrame) -> DataFrame:
+    """The tiles that have both searches and offers, with the number of bands that each side must be cut into."""
+    needed = f"int(ceil(count(*) / {MAX_TILE_SALES}))"
+    searched = materialize(asking.groupBy(*TILE).agg(*named(search_bands=needed)))
+    offered = lookup_join(offering, searched, TILE).groupBy(*TILE, "search_bands")
+    return materialize(offered.agg(*named(offer_bands=needed)))
+
+
+def _nearest_per_band(
+    asking: DataFrame, offering: DataFrame, bands: DataFrame, metres: int, rule: Comparability
+) -> DataFrame:
+    """For the tiles in `bands`, each search's `nearest` in every band of offers that has any within the radius."""
+
+    def banded(side: DataFrame, own: str, other: str) -> GroupedData:
+        band, every_band = f"int(pmod({call('xxhash64', SEARCH)}, {own}s))", f"explode(sequence(0, {other}s - 1))"
+        cut = lookup_join(side, bands, TILE).select(*side.columns, *named(**{own: band, other: every_band}))
+        return cogroup_side(cut, [*TILE, "search_band", "offer_band"])
+
+    def dated(rows: pa.Table) -> tuple[Points, np.ndarray]:
+        return Points.of(rows), rows["date_mutation"].cast(pa.int32()).to_numpy()
+
+    def answer(searches: pa.Table, offers: pa.Table) -> pa.Table:
+        offers = offers.select(SALE_COLUMNS).sort_by("id_mutation")
+        nearest = distances = np.full((len(searches), 1), -1, np.int32)
+        if len(searches) and len(offers):
+            nearest, distances = nearest_earlier(*dated(searches), *dated(offers), rule.count, metres, rule.max_days)
+        search, rank = np.nonzero(nearest >= 0)
+        sold = offers.select(["id_mutation", "prix_m2"]).take(nearest[search, rank])
+        fields = [rank.astype(np.int32) + 1, distances[search, rank], *(each.combine_chunks() for each in sold.columns)]
+        entries = pa.StructArray.from_arrays(fields, ["rank", "metres", *sold.column_names])
+        found, starts = np.unique(search, return_index=True)
+        lists = pa.ListArray.from_arrays(np.append(starts, len(search)).astype(np.int32), entries)
+        return searches.select(SEARCH).take(found).append_column("nearest", lists)
+
+    by_band = banded(asking, "search_band", "offer_band").cogroup(banded(offering, "offer_band", "search_band"))
+    return by_band.applyInArrow(answer, ANSWER)
+
+
+def _nearest(searches: DataFrame, offers: DataFrame, side_metres: int, rule: Comparability) -> DataFrame:
+    """The `nearest` offers, in order, of each search that has any within the radius that suits a size of tile."""
+    metres, side_km = min(rule.max_metres, side_metres // TILE_RADII), side_metres / 1000
+    asking = in_own_cell(searches, side_km).withColumns(exprs(period=rule.period))
+    periods = exprs(period=f"explode(array({rule.period}, {rule.period} + 1))")
+    offering = in_reached_cells(offers, side_km, _reach_km(metres)).withColumns(periods)
+    bands, fits = _bands(asking, offering), "greatest(search_bands, offer_bands) = 1"
+    answers = [_nearest_per_band(asking, offering, bands.where(fits), metres, rule)]
+    if (crowded := bands.where(f"NOT {fits}")).isEmpty():
+        return answers[0]
+
+    lacking = lookup_join(asking, crowded, TILE, "left_semi")
+    if (narrower := side_metres // NARROWING) >= TILE_RADII:
+        close = _nearest(lacking.select(*SEARCH), offers, narrower, rule)
+        answers.append(complete := materialize(close.where(f"size(nearest) = {rule.count}")))
+        lacking = materialize(lacking.join(complete, SEARCH, "left_anti"))
+    per_band = _nearest_per_band(lacking, offering, _bands(lacking, offering), metres, rule)
+    candidates = per_band.selectExpr(*SEARCH, "inline(nearest)").drop("rank")
+    first = top_per_key(candidates, SEARCH, ["metres", "id_mutation NULLS LAST"], rule.count, "rank")
     in_order = named(nearest="sort_array(collect_list(struct(rank, metres, id_mutation, prix_m2)))")
-    return first.groupBy(*SEARCH).agg(*in_order)
+    return union_all([*answers, first.groupBy(*SEARCH).agg(*in_order)])
 
 
 def comparable_sales(sales: DataFrame, rule: Comparability = Comparability()) -> DataFrame:
@@ -82,21 +120,14 @@ def comparable_sales(sales: DataFrame, rule: Comparability = Comparability()) ->
     is_placed = "date_mutation IS NOT NULL AND abs(latitude) <= 90 AND abs(longitude) <= 180"
     placed = materialize(sales.where(is_placed).select(*SALE_COLUMNS))
     offers = materialize(top_per_key(placed, SEARCH, ["id_mutation NULLS LAST"], rule.count, "rank"))
-    searches, answers = offers.where("rank = 1").select(*SEARCH), []
-    *narrower, widest = _radii(offers, rule)
-    for metres in narrower:
-        complete = materialize(_nearest_within(searches, offers, metres, rule).where(f"size(nearest) = {rule.count}"))
-        searches = materialize(searches.join(complete, SEARCH, "left_anti"))
-        answers.append(complete)
-    answers.append(_nearest_within(searches, offers, widest, rule))
+    side_metres = TILE_RADII * max(rule.max_metres, Comparability.max_metres)
+    found = _nearest(offers.where("rank = 1").select(*SEARCH), offers.drop("rank"), side_metres, rule)
     median = "get(sort_array(nearest.prix_m2), int((size(nearest) - 1) div 2))"
-    return salted_join(placed, union_all(answers), SEARCH, "left").select(
+    summary = named(ids="nearest.id_mutation", farthest_m="array_max(nearest.metres)", comparable_prix_m2=median)
+    return salted_join(placed, found.select(*SEARCH, *summary), SEARCH, "left").select(
         "id_mutation",
-        *named(
-            comparable_ids="coalesce(nearest.id_mutation, array())",
-            nb_comparables="coalesce(array_size(nearest), 0)",
-            farthest_m="array_max(nearest.metres)",
-            comparable_prix_m2=median,
-            price_ratio=f"prix_m2 / {median}",
-        ),
+        *named(comparable_ids="coalesce(ids, array())", nb_comparables="coalesce(array_size(ids), 0)"),
+        "farthest_m",
+        "comparable_prix_m2",
+        *named(price_ratio="prix_m2 / comparable_prix_m2"),
     )
