@@ -27,7 +27,7 @@ type Wanted = Callable[[str], bool]
 FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "TWO"}
 # A file is hashed, and if compressed also read, by a single task, so a large folder gets several.
 TRANSACTION_FILES = {**CSV_FORMAT, **FAST_GZIP, "emptyValue": "", "maxRecordsPerFile": "250000"}
-DOCUMENT_FILES = {**JSON_FORMAT, "maxRecordsPerFile": "250"}
+DOCUMENT_FILES = {**JSON_FORMAT, **FAST_GZIP, "maxRecordsPerFile": "250"}
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ def land_transactions(transactions: DataFrame, target: LandedDataset, wanted: Wa
 
 
 def land_documents(documents: DataFrame, target: LandedDataset, wanted: Wanted) -> LandingReport:
-    """Land the documents of a cube as JSON lines, by vintage and department."""
+    """Land the documents of a cube as gzip JSON lines, by vintage and department."""
     return _land(documents, target, "json", DOCUMENT_FILES, wanted)
 
 

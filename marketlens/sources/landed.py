@@ -28,7 +28,8 @@ CSV_FORMAT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 JSON_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-CSV_FILES, JSON_LINES_FILES = "*.csv*", "part-*.json"
+CSV_FILES, JSON_FILES = "*.csv*", "*.{json,json.gz}"
+JSON_LINES_FILES = f"part-{JSON_FILES}"
 # The department a folder is named for. Spark reads the folder of an empty one as null.
 FOLDER_DEPARTMENT = "coalesce(departement, '')"
 
@@ -71,7 +72,7 @@ def read_transactions(spark: SparkSession, bronze: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, bronze: str, cube: Cube) -> DataFrame:
-    """All landed documents of a cube, whether landed as JSON lines or as the publisher's own files.
+    """All landed documents of a cube, whether as JSON lines, plain or gzipped, or as the publisher's own files.
 
     A document without a commune list, as older ones are, reads with a null list, and one for the whole
     country with an empty department.
@@ -89,7 +90,7 @@ def read_documents(spark: SparkSession, bronze: str, cube: Cube) -> DataFrame:
     if files.count_matches(spark, country_files := f"{root}/year=*/{cube.file_name}"):
         texts = reader("value string, year bigint", cube.file_name).text(country_files, wholetext=True)
         country = _parse_published(texts.withColumn("departement", F.lit("")), cube)
-        parts.append(_other_departments(country, _has_own_files(spark, root, "*.json")))
+        parts.append(_other_departments(country, _has_own_files(spark, root, JSON_FILES)))
     columns = StructType.fromDDL(cube.ddl).fieldNames()
     documents = union_all(parts or [literal_rows(spark, [], cube.ddl)])
     return documents.withColumn("departement", F.expr(FOLDER_DEPARTMENT)).select(*columns)

@@ -18,7 +18,7 @@ from marketlens.sources.raw import RawSource
 from marketlens.sources.schemas import CENSUS_CUBE, CUBES, NATIONAL_LISTS, TRANSACTION_COLUMNS
 from marketlens.storage import files
 from tests.support.comparison import assert_same_rows, sorted_rows
-from tests.support.rows import commune, evaluated, files_under, inhabitants, sale, station
+from tests.support.rows import commune, document, evaluated, files_under, inhabitants, sale, station
 
 TWO_FOLDERS = [sale("a"), sale("a"), sale("b", file_departement="2A")]
 
@@ -52,6 +52,24 @@ def test_documents_survive_landing(spark, awkward_folder, lake, cube):
     assert_same_rows(RawSource(spark, lake.root).documents(cube), raw.documents(cube))
 
 
+def test_documents_land_compressed_and_are_read_beside_plain_and_country_files(spark, source, lake):
+    cells = [inhabitants(f"01{number:03}", number) for number in range(500)]
+    raw = source(population_docs=[document(1, *cells, year=2022, departement="01")])
+    land("insee", raw, lake)
+    [path] = Path(lake.bronze, "insee").rglob("part-*")
+    content = gzip.decompress(path.read_bytes())
+    assert len(json.loads(content.decode())["observations"]) == 500
+    assert path.stat().st_size < len(content) / 5
+
+    put(Path(lake.bronze, "insee/year=2016/departement=01/part-00000.json"), content)
+    country = {"observations": [inhabitants("01053", 1), inhabitants("02001", 1)]}
+    put(Path(lake.bronze, "insee/year=2022/population.json"), json.dumps(country).encode())
+    landed = RawSource(spark, lake.root)
+    found = landed.documents(CENSUS_CUBE).selectExpr("year", "departement", "size(observations)")
+    assert sorted_rows(found) == [(2016, "01", 500), (2022, "", 1), (2022, "01", 500)]
+    assert ["doc_id" in schema.names for schema in landed.found_schemas(CENSUS_CUBE)] == [True, False]
+
+
 @pytest.mark.parametrize("name", NATIONAL_LISTS)
 def test_national_lists_survive_landing(spark, awkward_folder, lake, name):
     raw = RawSource(spark, str(awkward_folder))
