@@ -7,21 +7,25 @@ The backoff weight hands exactly the probability that the discounts freed to the
 What the single words free belongs to the unknown word.
 
 Words are numbered, the frequent ones low, and an n-gram is the numbers of its words, which also name its context and
-its suffix. The model is a table sharded by a 64-bit hash of them. Nothing is broadcast. Documents travel in blocks,
-and a block sends each of its n-grams once, so that a frequent one weighs no more on its shard than a rare one.
-N-grams stay packed throughout, at a few bytes each, and a task unpacks one block or shard at a time.
+its suffix. Only the longest n-grams are counted in the texts; each shorter order is summed from the one above it.
+The model is a table sharded by a hash of the context, so one request gives either an n-gram's probability or its
+context's backoff, and only the tokens not found go on to the next order. A busy shard is served by several tasks.
+Nothing is broadcast. Documents travel in blocks, n-grams stay packed throughout, at a few bytes each, and a task
+unpacks one block or shard at a time.
 """
 
+import json
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from itertools import pairwise
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.functions.sql import exprs
 from marketlens.llm.documents import texts_by_id
@@ -35,19 +39,29 @@ from marketlens.storage import files
 # Stand-ins for the hashes of the tokens that begin and end a text, and the two numbers that no word is given.
 BEGIN, END = 2**40, 2**41
 UNKNOWN_NUMBER, BEGIN_NUMBER = 0, 1
+# Two word numbers share a 64-bit key.
+MAX_WORD_NUMBER = 2**32 - 1
 BLOCK_BYTES = 4 * 2**20
 TOKENS_PER_SHARD = 1_000_000
+# A shard is busy if it gets this many times as much, as it does with a very frequent word or phrase.
+BUSY_FACTOR = 1.5
 # A large corpus is exchanged in several passes, each of which frees its shuffle files before the next.
 MIN_BYTES_PER_PASS, MAX_PASSES = 50 * 2**20, 3
 # Most of what is stored are hashes, on which a thorough search for repeats is wasted.
 COMPRESSION_LEVEL = 1
+# An odd factor, which scrambles 32-bit numbers one to one.
+SCRAMBLE = np.uint32(0x9E3779B1)
 BLOCK = "block bigint, n_tokens bigint, doc_ids binary, lengths binary, vocabulary binary, tokens binary"
-WORDS = "shard int, key binary, numbers binary"
 # `entries` is a matrix with a column per n-gram: the numbers of its words, then any counts.
 CELL = "shard int, entries binary"
-# Over the n-grams that continue a context: the sum of their discounted counts, and that of their suffixes'.
-SUMS = ("mass", "suffix_mass")
-SHARD = f"{CELL}, mass binary, suffix_mass binary"
+WORDS = f"{CELL}, key binary"
+SHARD = f"{CELL}, contexts binary, suffix_mass binary"
+COUNTS_OF_COUNTS = "counts_of_counts array<bigint>"
+# How many n-grams a block is about to send to each shard.
+LOAD = "load array<bigint>"
+PROGRESS = f"block bigint, docs binary, log_probs binary, grams binary, pending binary, backoff binary, {LOAD}"
+SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_log_prob double, log_prob double"
+CONTEXT, SUFFIX = slice(None, -1), slice(1, None)
 
 type Matrix = np.ndarray | Sequence[np.ndarray]
 
@@ -82,23 +96,39 @@ class KatzModel:
         return cls(**{**files.read_json(spark, f"{folder}/model.json"), "folder": folder})
 
     def vocabulary(self, spark: SparkSession) -> DataFrame:
-        """A row per `shard`, with its words' hashes as `key` and their `numbers`."""
-        return spark.read.schema(WORDS).parquet(f"{self.folder}/vocabulary")
+        """A row per `shard`, with its words' sorted hashes as `key` and their numbers and counts as `entries`."""
+        return spark.read.schema(WORDS).parquet(f"{self.folder}/words")
 
-    def table(self, spark: SparkSession) -> DataFrame:
-        """A row per `order` and `shard`, as stored. The highest order is nobody's context and has no sums."""
-        return spark.read.schema(f"{SHARD}, order int, part int").parquet(f"{self.folder}/ngrams").drop("part")
+    def table(self, spark: SparkSession, order: int) -> DataFrame:
+        """A row per `shard` of an order from 2 on, as stored.
+
+        `contexts` has each context's words, number of continuations and total, and `entries` the last word and count
+        of those continuations. `suffix_mass` sums the discounted counts of their suffixes, per context.
+        """
+        return spark.read.schema(f"{SHARD}, part int").parquet(f"{self.folder}/ngrams/order={order}").drop("part")
 
     def ngrams(self, spark: SparkSession) -> DataFrame:
-        """The same rows with each entry's `key`, `words`, `count` and sums as little-endian 64-bit numbers."""
+        """A row per `order` and `shard`, of little-endian 64-bit numbers.
+
+        Each n-gram has its `key`, `words` and `count`. Each of their `contexts` has its words, and the discounted
+        counts of its continuations and of their suffixes, summed as `mass` and `suffix_mass`.
+        """
+        per_gram, per_context = "key binary, words binary, count binary", "contexts binary, mass binary"
+        ddl = f"shard int, {per_gram}, {per_context}, suffix_mass binary, order int"
 
         def plain(shard: pa.RecordBatch) -> Columns:
-            entries = from_planes(shard["entries"], shard["order"][0].as_py() + 1).astype("<i8")
-            columns = {"key": _keys(entries[:-1]), "words": entries[:-1].T, "count": entries[-1]}
-            return {**_columns(shard), **{name: packed(values) for name, values in columns.items()}}
+            order, sums = shard["order"][0].as_py(), dict.fromkeys(("contexts", "mass", "suffix_mass"), [b""])
+            *words, counts = from_planes(shard["entries"], 2).astype("<i8")
+            if order > 1:
+                *contexts, sizes, _ = from_planes(shard["contexts"], order + 1).astype("<i8")
+                mass = _sums(owner := _owners(sizes), _discounted(counts, self.discounts[order - 1]))
+                words = [*_taken(contexts, owner), *words]
+                sums = {"contexts": packed(np.transpose(contexts)), "mass": packed(mass)}
+            grams = {"key": packed(_keys(words)), "words": packed(np.transpose(words)), "count": packed(counts)}
+            return {**_columns(shard), **grams, **sums}
 
-        ddl = "shard int, key binary, words binary, count binary, mass binary, suffix_mass binary, order int"
-        return _map_each(self.table(spark), plain, ddl)
+        tables = {order: self.table(spark, order) for order in range(2, self.order + 1)} | {1: self.vocabulary(spark)}
+        return union_all(_map_each(rows.withColumn("order", F.lit(n)), plain, ddl) for n, rows in tables.items())
 
 
 def good_turing_discounts(counts_of_counts: Mapping[int, int], max_discounted: int) -> dict[int, float]:
@@ -115,6 +145,15 @@ def _discounted(counts: np.ndarray, ratios: Sequence[float]) -> np.ndarray:
     return counts * np.take(ratios, counts, mode="clip")
 
 
+def _owners(sizes: np.ndarray) -> np.ndarray:
+    """For runs of these sizes, the number of each element's run."""
+    return np.repeat(np.arange(len(sizes)), sizes)
+
+
+def _sums(owner: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return np.bincount(owner, values).astype("<f8", copy=False)
+
+
 def _word_total(n_tokens: int, ratios: Sequence[float]) -> int:
     """Where no word was discounted, the total is raised by one so that the unknown word stays possible."""
     return n_tokens + (min(ratios) == 1)
@@ -159,22 +198,32 @@ def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in order, and each key's number among them."""
-    (distinct, positions, starts), numbers = _grouped(keys), np.empty(len(keys), np.int32)
-    numbers[positions] = np.repeat(np.arange(len(distinct), dtype=np.int32), np.diff(starts, append=len(keys)))
-    return distinct, numbers
+    ordered, positions = _in_order(keys)
+    is_first = _starts_run(ordered)
+    return ordered.take(np.flatnonzero(is_first)), _placed(np.cumsum(is_first, dtype=np.int32) - 1, positions)
+
+
+def _placed(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Each value at its position, which undoes taking them from there."""
+    placed = np.empty_like(values)
+    placed[positions] = values
+    return placed
 
 
 def _positions(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Each key's position among the `known` ones, or -1."""
-    (ordered, positions, starts), (distinct, numbers) = _grouped(known), _numbered(keys)
+    """Each key's position among the sorted `known` ones, or -1. Fastest for keys that are roughly in order."""
     if not len(known):
         return np.full(len(keys), -1)
-    at = np.searchsorted(ordered[:-1], distinct)
-    return np.where(ordered.take(at) == distinct, positions.take(starts.take(at)), -1).take(numbers)
+    at = np.searchsorted(known[:-1], keys)
+    return np.where(known.take(at) == keys, at, -1)
+
+
+def _starts_run(ordered: np.ndarray) -> np.ndarray:
+    return np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)]
 
 
 def _run_starts(ordered: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])
+    return np.flatnonzero(_starts_run(ordered))
 
 
 def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -183,6 +232,11 @@ def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[starts], np.append(starts, len(ordered))
 
 
+def _run_sums(counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    running = np.cumsum(counts, dtype=np.int64)
+    return np.diff(running.take(starts[1:] - 1), prepend=0, append=running[-1])
+
+
 def _keys(grams: Matrix) -> np.ndarray:
     factors = mix(np.arange(1, len(grams) + 1)) | 1
     keys = grams[0] * factors[0]
@@ -191,6 +245,23 @@ def _keys(grams: Matrix) -> np.ndarray:
     return keys
 
 
+def _sort_keys(grams: Matrix) -> np.ndarray:
+    """Keys by which a shard is stored. Up to two 32-bit numbers sort by the first, which then takes next to no room."""
+    if len(grams) > 2:
+        return _keys(grams)
+    keys = np.left_shift(grams[0], 32, dtype=np.int64)
+    keys |= grams[-1].astype(np.uint32) * SCRAMBLE
+    return keys
+
+
+def _entry_keys(context: np.ndarray, last: np.ndarray, nb_contexts: int) -> np.ndarray:
+    """Keys by which continuations are stored: a context's position, then a 32-bit word, in the highest bits."""
+    keys = context << 32
+    keys |= last
+    keys <<= 31 - nb_contexts.bit_length()
+    return keys
+
+
 def _taken(entries: Matrix, positions: np.ndarray) -> list[np.ndarray]:
     return [row.take(positions) for row in entries]
 
@@ -203,28 +274,72 @@ def _shards(keys: np.ndarray, shards: int) -> np.ndarray:
     return shard
 
 
-def _is_wanted(keys: np.ndarray, shards: int, wanted: range) -> np.ndarray:
-    shard = _shards(keys, shards)
-    return (shard >= wanted.start) & (shard < wanted.stop)
-
-
 def _by_shard(ordered_shards: np.ndarray, entries: Matrix) -> dict:
     """A row for each `shard` that some entries go to, with its part of them."""
     shard, bounds = _runs(ordered_shards)
     return {"shard": shard, "entries": to_planes(entries, bounds)}
 
 
-def _routed(keys: np.ndarray, shards: int, entries: Matrix) -> dict:
-    """The same for entries in any order, which go to the shards of their `keys`."""
-    shard = _shards(keys, shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(shard, kind="stable")
-    return _by_shard(shard.take(order), _taken(entries, order))
+def _route(words: Matrix, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each entry's place once they are sorted by the shard of these words, and the bounds between all shards.
+
+    Writing entries to their places runs through memory once, where fetching them does so for every shard.
+    """
+    shard = _shards(_keys(words), shards)
+    order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
+    places = _placed(np.arange(len(order), dtype=np.int32), order).astype(np.intp)
+    return places, np.append(0, np.cumsum(np.bincount(shard, minlength=shards)))
+
+
+def _cells(words: Matrix, shards: int, entries: Matrix) -> list[bytes | None]:
+    """For every shard, the entries that go to it by these words, if any."""
+    places, bounds = _route(words, shards)
+    cells = to_planes([_placed(row, places) for row in entries], bounds)
+    return [cell if size else None for cell, size in zip(cells, np.diff(bounds))]
+
+
+def _routed(words: Matrix, shards: int, entries: Matrix) -> dict:
+    """The same as a row for each `shard` that gets some."""
+    cells = {shard: cell for shard, cell in enumerate(_cells(words, shards, entries)) if cell}
+    return {"shard": list(cells), "entries": list(cells.values())}
+
+
+def _selected(grams: Matrix, by: slice, wanted: np.ndarray) -> Matrix:
+    """The n-grams that go to a wanted shard by their context or suffix."""
+    return _taken(grams, np.flatnonzero(wanted.take(_shards(_keys(grams[by]), len(wanted)))))
+
+
+def _load(words: Matrix, shards: int) -> np.ndarray:
+    return np.bincount(_shards(_keys(words), shards), minlength=shards)
+
+
+def _summed(rows: DataFrame, array: str) -> dict[int, int]:
+    return dict(rows.selectExpr(f"posexplode({array})").groupBy("pos").sum("col").collect())
+
+
+def _total_load(blocks: DataFrame, shards: int) -> np.ndarray:
+    loads = _summed(blocks, "load")
+    return np.array([loads.get(shard, 0) for shard in range(shards)])
+
+
+def _lanes(load: np.ndarray) -> np.ndarray:
+    """For each shard, how many tasks it takes for none of them to be busy."""
+    return np.maximum(1, np.ceil(load / (BUSY_FACTOR * TOKENS_PER_SHARD))).astype(int)
 
 
 def _passes(docs: DataFrame) -> int:
     return min(MAX_PASSES, 1 + estimated_bytes(docs) // MIN_BYTES_PER_PASS)
 
 
+def _parts(shards: int, passes: int) -> list[range]:
+    """The shards of each pass."""
+    return [range(*part) for part in pairwise(np.linspace(0, shards, min(passes, shards) + 1, dtype=int))]
+
+
+def _is_in(part: range, shards: int) -> np.ndarray:
+    return np.isin(np.arange(shards), part)
+
+
 def _nb_tokens(blocks: DataFrame) -> int:
     return blocks.selectExpr("coalesce(sum(n_tokens), 0)").first()[0]
 
@@ -246,8 +361,18 @@ def _tokens(block: pa.RecordBatch | pa.Table) -> np.ndarray:
     return from_planes(block["tokens"], 1)[0]
 
 
-def _vocabulary(blocks: DataFrame, shards: int) -> DataFrame:
-    """A number for every word. The shards take turns, each from its most frequent word down."""
+def _tallied(counts: np.ndarray, smoothing: Smoothing) -> dict:
+    return {"counts_of_counts": [np.bincount(np.minimum(counts, smoothing.max_discounted + 2))]}
+
+
+def _ratios(counts_of_counts: Mapping[int, int], smoothing: Smoothing) -> list[float]:
+    discounts = good_turing_discounts(counts_of_counts, smoothing.max_discounted)
+    return [discounts.get(count, 1.0) for count in range(smoothing.max_discounted + 2)]
+
+
+def _vocabulary(blocks: DataFrame, smoothing: Smoothing, shards: int) -> DataFrame:
+    """A number and a count for every word. The shards take turns, each from its most frequent word down."""
+    max_number = MAX_WORD_NUMBER
 
     def per_block(block: pa.RecordBatch) -> Columns:
         words, times = _numbers(block, "vocabulary"), np.bincount(_tokens(block))
@@ -256,13 +381,17 @@ def _vocabulary(blocks: DataFrame, shards: int) -> DataFrame:
 
     def per_shard(cells: pa.Table) -> Columns:
         words, word = _numbered(_numbers(cells, "key"))
-        by_count = np.argsort(-np.bincount(word, from_planes(cells["times"], 1)[0]), kind="stable")
-        numbers = np.empty_like(by_count)
-        numbers[by_count] = BEGIN_NUMBER + 1 + cells["shard"][0].as_py() + shards * np.arange(len(words))
+        counts = np.bincount(word, from_planes(cells["times"], 1)[0]).astype(np.int64)
+        in_turn = BEGIN_NUMBER + 1 + cells["shard"][0].as_py() + shards * np.arange(len(words))
+        if in_turn[-1] > max_number:
+            raise OverflowError(f"the corpus has too many distinct words to number them up to {max_number}")
+        numbers = _placed(in_turn, np.argsort(-counts, kind="stable"))
         numbers[words == BEGIN] = BEGIN_NUMBER
-        return {"shard": cells["shard"][:1], "key": packed(words), "numbers": to_planes([numbers])}
+        content = {"key": packed(words), "entries": to_planes([numbers, counts])}
+        return {"shard": cells["shard"][:1], **content, **_tallied(counts[words != BEGIN], smoothing)}
 
-    return map_groups(_map_each(blocks, per_block, "shard int, key binary, times binary"), ["shard"], per_shard, WORDS)
+    cells = _map_each(blocks.select("vocabulary", "tokens"), per_block, "shard int, key binary, times binary")
+    return map_groups(cells, ["shard"], per_shard, f"{WORDS}, {COUNTS_OF_COUNTS}")
 
 
 def _served(
@@ -271,7 +400,7 @@ def _served(
     table: DataFrame,
     answer: Callable[[pa.Table, pa.Table], Columns],
     ddl: str,
-    lanes: int,
+    lanes: Column,
 ) -> DataFrame:
     """Per `block` and `shard` of a table, the shard's answer to what the block asks of it.
 
@@ -285,13 +414,19 @@ def _served(
     def answers(asked: pa.Table, shard: pa.Table) -> Columns:
         return {"block": asked["block"], "shard": asked["shard"], **answer(asked, shard)}
 
-    asked = _map_each(blocks, requests, f"block bigint, {CELL}").withColumns(exprs(lane=f"pmod(hash(block), {lanes})"))
-    served = table.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
+    asked = _map_each(blocks, requests, f"block bigint, {CELL}").withColumn("lane", F.pmod(F.hash("block"), lanes))
+    served = table.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return map_cogroups(asked, served, ["shard", "lane"], answers, f"block bigint, {ddl}")
 
 
-def _with_word_numbers(blocks: DataFrame, vocabulary: DataFrame, shards: int, lanes: int = 1) -> DataFrame:
-    """The blocks with each hash of their `vocabulary` replaced by the word's number."""
+def _with_word_numbers(
+    blocks: DataFrame, vocabulary: DataFrame, shards: int, order: int, scoring: bool = False, lanes: int = 1
+) -> DataFrame:
+    """The blocks with each hash of their `vocabulary` replaced by the word's number, and the `load` of their n-grams.
+
+    For scoring, they also get the words' `counts`, and their n-grams go by context rather than by suffix.
+    """
+    nb_figures, by = (2, CONTEXT) if scoring else (1, SUFFIX)
 
     def ask(block: pa.RecordBatch) -> Columns:
         shard, bounds = _runs(_shards(words := _numbers(block, "vocabulary"), shards))
@@ -299,88 +434,125 @@ def _with_word_numbers(blocks: DataFrame, vocabulary: DataFrame, shards: int, la
 
     def answer(asked: pa.Table, shard: pa.Table) -> Columns:
         bounds = np.cumsum([0, *pc.binary_length(asked["entries"]).to_numpy() // 8])
-        at = _positions(_numbers(asked, "entries"), _numbers(shard, "key"))
-        return {"entries": to_planes([np.append(from_planes(shard["numbers"], 1), UNKNOWN_NUMBER).take(at)], bounds)}
+        words, word = _numbered(_numbers(asked, "entries"))
+        figures = np.append(from_planes(shard["entries"], 2), np.int32([[UNKNOWN_NUMBER], [0]]), axis=1)
+        at = _positions(words, _numbers(shard, "key")).take(word)
+        return {"entries": to_planes(_taken(figures[:nb_figures], at), bounds)}
 
     def replaced(block: pa.Table, cells: pa.Table) -> Columns:
-        return {**_columns(block), "vocabulary": to_planes(from_planes(cells.sort_by("shard")["entries"], 1))}
+        numbers, *counts = from_planes(cells.sort_by("shard")["entries"], nb_figures)
+        block = block.append_column("vocabulary", [to_planes([numbers])])
+        load = _load(_ngrams(block, order)[by], shards) if order > 1 else None
+        return {**_columns(block), "counts": to_planes(counts) if counts else [None], "load": [load]}
 
-    answers = _served(blocks.select("block", "vocabulary"), ask, vocabulary, answer, CELL, lanes)
-    return map_cogroups(blocks, answers, ["block"], replaced, BLOCK)
+    answers = _served(blocks.select("block", "vocabulary"), ask, vocabulary, answer, CELL, F.lit(lanes))
+    return map_cogroups(blocks.drop("vocabulary"), answers, ["block"], replaced, f"{BLOCK}, counts binary, {LOAD}")
 
 
 def _ngrams(block: pa.RecordBatch | pa.Table, order: int) -> Matrix:
-    """The n-gram that ends at each token, even where it starts in the text before; for order 1, the vocabulary."""
-    vocabulary = from_planes(block["vocabulary"], 1)
-    if order == 1:
-        return vocabulary
-    words = np.pad(vocabulary[0].take(_tokens(block)), (order - 1, 0), constant_values=UNKNOWN_NUMBER)
+    """The n-gram that ends at each token, even where it starts in the text before."""
+    vocabulary = from_planes(block["vocabulary"], 1)[0]
+    words = np.pad(vocabulary.take(_tokens(block)), (order - 1, 0), constant_values=UNKNOWN_NUMBER)
     return [words[first : len(words) - order + 1 + first] for first in range(order)]
 
 
-def _counts(blocks: DataFrame, order: int, smoothing: Smoothing, shards: int, wanted: range) -> DataFrame:
-    """The n-grams to store in a range of shards, with their counts. `counts_of_counts` also covers pruned ones."""
-    min_count, beyond_discounts = smoothing.min_count if order > 1 else 1, smoothing.max_discounted + 2
+def _occurrences(blocks: DataFrame, order: int, wanted: np.ndarray) -> DataFrame:
+    """Every occurrence of an n-gram whose suffix lies in a wanted shard, as cells for those shards."""
+
+    def per_block(block: pa.RecordBatch) -> Columns:
+        grams = _selected(_ngrams(block, order), SUFFIX, wanted)
+        return _routed(grams[SUFFIX], len(wanted), grams)
+
+    return _map_each(blocks.select("vocabulary", "tokens"), per_block, CELL)
+
+
+def _counts(blocks: DataFrame, order: int, wanted: np.ndarray) -> DataFrame:
+    """The same with each n-gram only once, and its count. Counting by all its words spreads a frequent suffix."""
+    shards = len(wanted)
 
     def per_block(block: pa.RecordBatch) -> Columns:
-        keys = _keys(grams := _ngrams(block, order))
-        in_one_text = (words != BEGIN_NUMBER for words in grams[1:])
-        at = np.flatnonzero(np.all([_is_wanted(keys, shards, wanted), *in_one_text], axis=0))
-        distinct, positions, starts = _grouped(keys.take(at))
-        first = at.take(positions.take(starts))
-        times = np.diff(starts, append=len(at)) if order > 1 else np.bincount(_tokens(block)).take(first)
-        return _by_shard(_shards(distinct, shards), [*_taken(grams, first), times])
+        distinct, positions, starts = _grouped(_keys(grams := _selected(_ngrams(block, order), SUFFIX, wanted)))
+        times = np.diff(starts, append=len(positions))
+        return _by_shard(_shards(distinct, shards), [*_taken(grams, positions.take(starts)), times])
 
     def per_shard(cells: pa.Table) -> Columns:
         *grams, times = from_planes(cells["entries"], order + 1)
         _, positions, starts = _grouped(_keys(grams))
-        counts = np.add.reduceat(times.take(positions), starts, dtype=np.int64)
-        grams, kept = _taken(grams, positions.take(starts)), np.flatnonzero(counts >= min_count)
-        # In the order of their first words, these take next to no room.
-        kept = np.sort(grams[0].take(kept) * np.int64(len(counts)) + kept) % len(counts)
-        return {
-            "shard": cells["shard"][:1],
-            "entries": to_planes(_taken([*grams, counts], kept)),
-            "counts_of_counts": [np.bincount(np.minimum(counts[grams[-1] != BEGIN_NUMBER], beyond_discounts))],
-        }
+        grams, counts = _taken(grams, positions.take(starts)), _run_sums(times.take(positions), starts)
+        return _routed(grams[SUFFIX], shards, [*grams, counts])
 
-    cells = _map_each(blocks, per_block, CELL)
-    return map_groups(cells, ["shard"], per_shard, f"{CELL}, counts_of_counts array<bigint>")
+    return map_groups(_map_each(blocks.select("vocabulary", "tokens"), per_block, CELL), ["shard"], per_shard, CELL)
 
 
-def _counts_of_counts(counts: DataFrame) -> dict[int, int]:
-    return dict(counts.selectExpr("posexplode(counts_of_counts)").groupBy("pos").sum("col").collect())
+def _longest(blocks: DataFrame, order: int, parts: Sequence[range]) -> list[tuple[DataFrame, bool]]:
+    """The blocks' n-grams for each pass, and whether they come counted, as those for the busy shards do."""
+    busy = _lanes(_total_load(blocks, shards := parts[-1].stop)) > 1
+    passes = [(_occurrences(blocks, order, _is_in(part, shards) & ~busy), False) for part in parts]
+    return [(_counts(blocks, order, busy), True), *passes] if busy.any() else passes
 
 
-def _with_sums(grams: DataFrame, longer: DataFrame, order: int, model: KatzModel, wanted: range) -> DataFrame:
-    """Give each n-gram of a range of shards the sums from which its total and backoff weight as a context follow.
+def _by_suffix(cells: DataFrame, counted: bool, order: int, smoothing: Smoothing, parts: Sequence[range]) -> DataFrame:
+    """Sum n-grams by their suffixes, after counting them if they come as occurrences.
 
-    Every longer n-gram fetches its suffix's count from one shard and takes it to its context in another.
+    The n-grams of one text go on to their `context` with their suffixes' counts. Those suffixes are the next order's
+    n-grams, and go to their own `suffix`. The cells for each part are an array column, which can be read alone.
     """
-    shards, (ratios, longer_ratios) = model.shards, model.discounts[order - 1 : order + 1]
-
-    def to_suffixes(shard: pa.RecordBatch) -> Columns:
-        entries = from_planes(shard["entries"], order + 2)
-        entries = _taken(entries, np.flatnonzero(_is_wanted(_keys(entries[:order]), shards, wanted)))
-        return _routed(_keys(entries[1:-1]), shards, entries)
+    shards = parts[-1].stop
+    targets = ("context", "suffix") if order > 2 else ("context",)
+    columns = {f"{target}_{part.start}": (target, part) for target in targets for part in parts}
 
-    def to_contexts(cells: pa.Table, shard: pa.Table) -> Columns:
-        *words, counts = from_planes(cells["entries"], order + 2)
-        *known, known_counts = from_planes(shard["entries"], order + 1)
-        suffix_counts = known_counts.take(_positions(_keys(words[1:]), _keys(known)))
-        return _routed(_keys(words[:-1]), shards, [*words[:-1], counts, suffix_counts])
+    def per_shard(cells: pa.Table) -> Columns:
+        entries = from_planes(cells["entries"], order + counted)
+        _, positions, starts = _grouped(_keys(entries[1:order]))
+        shorter, sizes = _taken(entries[1:order], positions.take(starts)), np.diff(starts, append=len(positions))
+        suffix, first = _owners(sizes), entries[0].take(positions)
+        if counted:
+            shorter.append(_run_sums(counts := entries[-1].take(positions), starts))
+        else:
+            pairs, bounds = _runs(np.sort(suffix << 32 | first))
+            suffix, first, counts = pairs >> 32, pairs.astype(np.uint32), np.diff(bounds).astype(np.int32)
+            shorter.append(sizes.astype(np.int32))
+        # An n-gram with a BEGIN after its first word spans two texts.
+        whole = np.flatnonzero(np.all([words != BEGIN_NUMBER for words in shorter[:-1]], axis=0).take(suffix))
+        suffix, first, counts = _taken([suffix, first, counts], whole)
+        *grams, suffix_counts = first, *_taken(shorter, suffix)
+        sent = {"context": _cells(grams[CONTEXT], shards, [*grams, counts, suffix_counts])}
+        if order > 2:
+            sent["suffix"] = _cells(shorter[1:-1], shards, shorter)
+        arrays = {name: [sent[target][part.start : part.stop]] for name, (target, part) in columns.items()}
+        return {**arrays, **_tallied(counts, smoothing)}
+
+    ddl = ", ".join([*(f"{name} array<binary>" for name in columns), COUNTS_OF_COUNTS])
+    return map_groups(cells, ["shard"], per_shard, ddl)
+
+
+def _sent_to(target: str, part: range, summed: Sequence[DataFrame]) -> DataFrame:
+    cells = union_all(summed).selectExpr(f"posexplode({target}_{part.start})").where("col IS NOT NULL")
+    return cells.selectExpr(f"pos + {part.start} AS shard", "col AS entries")
+
+
+def _by_context(cells: DataFrame, order: int, min_count: int, ratios: Mapping[int, Sequence[float]]) -> DataFrame:
+    """The shards to store, sorted for searching. A context's total also covers its pruned continuations."""
 
-    def summed(cells: pa.Table, shard: pa.Table) -> Columns:
-        *words, counts, suffix_counts = from_planes(cells["entries"], order + 2)
-        context = _positions(_keys(words), known := _keys(from_planes(shard["entries"], order + 1)[:-1]))
-        masses = _discounted(counts, longer_ratios), _discounted(suffix_counts, ratios)
-        sums = {name: packed(np.bincount(context, mass, len(known)).astype("<f8")) for name, mass in zip(SUMS, masses)}
-        return {**_columns(shard), **sums}
+    def per_shard(cells: pa.Table) -> Columns:
+        *words, last, counts, suffix_counts = from_planes(cells["entries"], order + 2)
+        _, positions, starts = _grouped(_sort_keys(words))
+        owner, (last, counts) = _owners(np.diff(starts, append=len(last))), _taken([last, counts], positions)
+        kept = _in_order(_entry_keys(owner, last, len(starts)))[1]
+        kept = kept[counts.take(kept) >= min_count]
+        continued, bounds = _runs(owner := owner.take(kept))
+        seen, words = _run_sums(counts, starts).take(continued), _taken(words, positions.take(starts.take(continued)))
+        last, counts, suffix_counts = _taken([last, counts, suffix_counts.take(positions)], kept)
+        # Where no continuation was discounted, the total is raised by one so that other words stay possible.
+        totals = seen + (_sums(owner, _discounted(counts, ratios[order])).take(continued) >= seen)
+        return {
+            "shard": cells["shard"][:1],
+            "entries": to_planes([last, counts]),
+            "contexts": to_planes([*words, np.diff(bounds), totals]),
+            "suffix_mass": packed(_sums(owner, _discounted(suffix_counts, ratios[order - 1])).take(continued)),
+        }
 
-    grams, longer = grams.select("shard", "entries"), longer.select("shard", "entries")
-    continuations = map_cogroups(_map_each(longer, to_suffixes, CELL), grams, ["shard"], to_contexts, CELL)
-    contexts = grams.where(f"shard >= {wanted.start} AND shard < {wanted.stop}")
-    return map_cogroups(continuations, contexts, ["shard"], summed, SHARD)
+    return map_groups(cells, ["shard"], per_shard, SHARD)
 
 
 def train(docs: DataFrame, folder: str, smoothing: Smoothing = Smoothing()) -> KatzModel:
@@ -390,110 +562,185 @@ def train(docs: DataFrame, folder: str, smoothing: Smoothing = Smoothing()) -> K
     Without documents, every token is unknown and has probability 1.
     """
     spark, texts, passes = docs.sparkSession, texts_by_id(docs), _passes(docs)
-
-    def parts(order: int) -> list[range]:
-        """The longer the n-grams, the fewer repeat within a block, and the more passes they take."""
-        return [range(*part) for part in pairwise(np.linspace(0, shards, min(passes, order) + 1, dtype=int))]
-
-    def written(grams: DataFrame, order: int, part: range) -> DataFrame:
-        return write_table(grams, f"{folder}/ngrams/order={order}/part={part.start}", COMPRESSION_LEVEL)
-
-    def counted(order: int, part: range) -> DataFrame:
-        grams = _counts(blocks, order, smoothing, shards, part)
-        return work.store(grams) if order < smoothing.order else written(grams, order, part)
-
     with Workspace(COMPRESSION_LEVEL) as work:
         hashed = work.store(_blocks(texts))
         n_tokens = _nb_tokens(hashed)
         shards = max(passes * spark.sparkContext.defaultParallelism, math.ceil(n_tokens / TOKENS_PER_SHARD))
-        vocabulary = write_table(_vocabulary(hashed, shards), f"{folder}/vocabulary", COMPRESSION_LEVEL)
-        blocks = work.store(_with_word_numbers(hashed, vocabulary, shards))
+        vocabulary = write_table(_vocabulary(hashed, smoothing, shards), f"{folder}/words", COMPRESSION_LEVEL)
+        words, parts = _summed(vocabulary, "counts_of_counts"), _parts(shards, passes)
+        blocks = work.store(_with_word_numbers(hashed, vocabulary.drop("counts_of_counts"), shards, smoothing.order))
         work.release(hashed)
-        counts = [[counted(order, part) for part in parts(order)] for order in range(1, smoothing.order + 1)]
-        work.release(blocks)
-
-        seen = [_counts_of_counts(union_all(grams)) for grams in counts]
-        discounts = [good_turing_discounts(each, smoothing.max_discounted) for each in seen]
-        ratios = [[each.get(count, 1.0) for count in range(smoothing.max_discounted + 2)] for each in discounts]
-        mass = n_tokens - sum((1 - ratio) * count * seen[0][count] for count, ratio in discounts[0].items())
-        unknown_log_prob = math.log10(1 - mass / _word_total(n_tokens, ratios[0]))
-        model = KatzModel(folder, smoothing.order, shards, n_tokens, sum(seen[0].values()), unknown_log_prob, ratios)
-        for order, (grams, longer) in enumerate(pairwise(counts), start=1):
-            for part in parts(order + 1):
-                written(_with_sums(union_all(grams), union_all(longer), order, model, part), order, part)
-            work.release(*grams)
+
+        summed, ratios = {}, {1: _ratios(words, smoothing)}
+        for order in range(smoothing.order, 1, -1):
+            if order == smoothing.order:
+                sources = _longest(blocks, order, parts)
+            else:
+                sources = [(_sent_to("suffix", part, summed[order + 1]), True) for part in parts]
+            summed[order] = [work.store(_by_suffix(*source, order, smoothing, parts)) for source in sources]
+            ratios[order] = _ratios(_summed(union_all(summed[order]), "counts_of_counts"), smoothing)
+            work.release(blocks)
+        for order in sorted(summed):
+            for part in parts:
+                table = _by_context(_sent_to("context", part, summed[order]), order, smoothing.min_count, ratios)
+                write_table(table, f"{folder}/ngrams/order={order}/part={part.start}", COMPRESSION_LEVEL)
+            work.release(*summed[order])
+
+    mass = n_tokens - sum((1 - ratio) * count * words.get(count, 0) for count, ratio in enumerate(ratios[1]))
+    unknown_log_prob = math.log10(1 - mass / _word_total(n_tokens, ratios[1]))
+    discounts = [ratios[order] for order in sorted(ratios)]
+    model = KatzModel(folder, smoothing.order, shards, n_tokens, sum(words.values()), unknown_log_prob, discounts)
     files.write_json(spark, f"{folder}/model.json", asdict(model))
     return model
 
 
-def _look_up(blocks: DataFrame, model: KatzModel, order: int, lanes: int) -> DataFrame:
-    """Per block and shard, the count and sums of each distinct n-gram by its key; all 0 if it isn't stored."""
-    shards, has_sums = model.shards, order < model.order
+class _Progress(NamedTuple):
+    """A block's scores so far, and its pending tokens: those whose n-gram has not been found yet.
+
+    Per document, `docs` has its id and its numbers of all and of known tokens, and `log_probs` its score by plain word
+    counts and by the model. Per token, `grams` has the n-gram to try next, `pending` the token's document and word
+    count, and `backoff` the freed probability and suffix mass of the context last tried.
+    """
+
+    docs: Matrix
+    log_probs: Matrix
+    grams: Matrix
+    pending: Matrix
+    backoff: Matrix
+
+    @classmethod
+    def start(cls, block: pa.RecordBatch | pa.Table, model: KatzModel, additive: float) -> Self:
+        tokens, lengths, counts = _tokens(block), _numbers(block, "lengths"), from_planes(block["counts"], 1)[0]
+        starts, doc, word_count = np.cumsum(lengths) - lengths, _owners(lengths), counts.take(tokens)
+        plain = np.log10((counts + additive) / (model.n_tokens + additive * (model.n_types + 1))).take(tokens)
+        # A text's BEGIN isn't predicted, so it counts for no document.
+        doc[starts], word_count[starts], plain[starts] = len(lengths), 0, 0
+        docs = [_numbers(block, "doc_ids"), lengths - 1, np.add.reduceat(word_count > 0, starts, dtype=np.int64)]
+        log_probs = [np.add.reduceat(plain, starts), np.zeros(len(lengths))]
+        return cls(docs, log_probs, _ngrams(block, model.order), [doc, word_count], [])
+
+    @classmethod
+    def resume(cls, block: pa.Table, order: int) -> Self:
+        log_probs, backoff = (unpacked(block[name], "<f8").reshape(2, -1) for name in ("log_probs", "backoff"))
+        grams, pending = from_planes(block["grams"], order), from_planes(block["pending"], 2)
+        return cls(_numbers(block, "docs").reshape(3, -1), log_probs, grams, pending, backoff)
+
+    def as_row(self) -> dict:
+        figures = {name: packed(np.stack(getattr(self, name))) for name in ("docs", "log_probs", "backoff")}
+        return {**figures, "grams": to_planes(self.grams), "pending": to_planes(self.pending)}
+
+    def answered(self, cells: pa.Table, model: KatzModel) -> Self:
+        """Score the tokens whose n-grams were found, and shorten those of the others."""
+        places = _route(self.grams[CONTEXT], model.shards)[0]
+        count, total = _taken(from_planes(cells["entries"], 2), places)
+        weight, missing = _discounted(count, model.discounts[len(self.grams) - 1]) / total, np.flatnonzero(count == 0)
+        weight[missing] = 1
+        # The sums come in the order in which the n-grams were sent.
+        missing = missing.take(np.argsort(places.take(missing)))
+        mass, suffix_mass = (unpacked(cells[name], "<f8") for name in ("mass", "suffix_mass"))
+        return self._replace(
+            log_probs=self._weighted(weight, total),
+            grams=_taken(self.grams[SUFFIX], missing),
+            pending=_taken(self.pending, missing),
+            backoff=[1 - mass / total.take(missing), suffix_mass],
+        )
+
+    def finished(self, model: KatzModel) -> Columns:
+        """A row per document, after scoring the tokens that have backed off to single words."""
+        count, total = self.pending[1], _word_total(model.n_tokens, model.discounts[0])
+        plain, log_prob = self._weighted(np.where(count == 0, 1, _discounted(count, model.discounts[0]) / total), total)
+        log_prob = log_prob + self._per_doc(count == 0) * model.unknown_log_prob
+        counted = dict(zip(("doc_id", "n_tokens", "n_known"), self.docs))
+        return {**counted, "unigram_log_prob": plain, "log_prob": log_prob}
+
+    def _weighted(self, weight: np.ndarray, total: np.ndarray | int) -> Matrix:
+        """`log_probs` with each token's weight, and with the backoff that led to its context of this `total`."""
+        (plain, log_prob), weights = self.log_probs, [weight]
+        if len(self.backoff):
+            freed, suffix_mass = self.backoff
+            weights.append(freed / (1 - suffix_mass / total))
+        return [plain, log_prob + sum(self._per_doc(np.log10(each).astype(np.float32)) for each in weights)]
+
+    def _per_doc(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.pending[0], values, len(self.docs[0]) + 1)[:-1]
+
+
+def _look_up(blocks: DataFrame, model: KatzModel, order: int, part: range, lanes: np.ndarray) -> DataFrame:
+    """Per block and shard, each pending n-gram's count and its context's total; for a count of 0, the context's sums.
+
+    A context that isn't stored has a total of 1 and sums of 0, which makes its backoff weight 1.
+    """
+    is_longest, wanted = order == model.order, _is_in(part, model.shards)
 
     def ask(block: pa.RecordBatch) -> Columns:
-        distinct, positions, starts = _grouped(_keys(grams := _ngrams(block, order)))
-        return _by_shard(_shards(distinct, shards), _taken(grams, positions.take(starts)))
+        grams = _ngrams(block, order) if is_longest else from_planes(block["grams"], order)
+        grams = _selected(grams, CONTEXT, wanted)
+        return _routed(grams[CONTEXT], model.shards, grams)
 
     def answer(asked: pa.Table, shard: pa.Table) -> Columns:
         grams, bounds = with_bounds(asked["entries"], order)
-        *known, counts = from_planes(shard["entries"], order + 1)
-        at = _positions(_keys(grams), _keys(known))
-        sums = dict.fromkeys(SUMS, [b""] * len(asked))
-        if has_sums:
-            sums = {name: packed(np.append(unpacked(shard[name], "<f8"), 0).take(at), bounds) for name in SUMS}
-        return {"entries": to_planes([np.pad(counts, (0, 1)).take(at)], bounds), **sums}
-
-    table = model.table(blocks.sparkSession).where(f"order = {order}")
-    return _served(blocks, ask, table, answer, SHARD, lanes).withColumns(exprs(order=str(order)))
-
-
-def _evaluate(blocks: DataFrame, answers: DataFrame, model: KatzModel, additive: float) -> DataFrame:
-    """Run the backoff recursion for every token, from the model's order down to single words, and sum per document."""
-    additive_total = model.n_tokens + additive * (model.n_types + 1)
-
-    def evaluate(block: pa.Table, cells: pa.Table) -> Columns:
-        tokens, lengths = _tokens(block), _numbers(block, "lengths")
-        # By order: the entry of the n-gram that ends at each token, and the figures of the entries.
-        entry, count, mass, suffix_mass = {0: np.zeros_like(tokens)}, {}, {}, {}
-        total = {0: np.array([_word_total(model.n_tokens, model.discounts[0])])}
-        for order in range(1, model.order + 1):
-            own = cells.filter(pc.equal(cells["order"], order)).sort_by("shard")
-            numbers = _numbered(_keys(_ngrams(block, order)))[1]
-            entry[order] = numbers if order > 1 else numbers.take(tokens)
-            count[order] = from_planes(own["entries"], 1)[0]
-            if order < model.order:
-                mass[order], suffix_mass[order] = (unpacked(own[name], "<f8") for name in SUMS)
-                # Where no continuation was discounted, the total is raised by one so that other words stay possible.
-                total[order] = count[order] + (mass[order] >= count[order])
-
-        starts, log_prob = np.cumsum(lengths) - lengths, np.zeros(len(tokens))
-        pending = np.delete(np.arange(len(tokens)), starts)
-        for order in range(model.order, 0, -1):
-            context = entry[order - 1].take(pending - 1)
-            kept = _discounted(count[order], model.discounts[order - 1]).take(entry[order].take(pending))
-            weight, missing = kept / total[order - 1].take(context), np.flatnonzero(kept == 0)
-            if order > 1:
-                context, shorter = context[missing], entry[order - 2][pending[missing] - 1]
-                freed = 1 - mass[order - 1][context] / total[order - 1][context]
-                weight[missing] = freed / (1 - suffix_mass[order - 1][context] / total[order - 2][shorter])
-            else:
-                weight[missing] = 1
-            log_prob[pending] += np.log10(weight).astype(np.float32)
-            pending = pending[missing]
-        log_prob[pending] += model.unknown_log_prob
-
-        per_token = {
-            "n_known": np.sign(count[1], dtype=np.int64).take(entry[1]),
-            "unigram_log_prob": np.log10((count[1] + additive) / additive_total).take(entry[1]),
-            "log_prob": log_prob,
-        }
-        for values in per_token.values():
-            values[starts] = 0
-        sums = {name: np.add.reduceat(values, starts) for name, values in per_token.items()}
-        return {"doc_id": _numbers(block, "doc_ids"), "n_tokens": lengths - 1, **sums}
+        *contexts, sizes, totals = from_planes(shard["contexts"], order + 1)
+        (last, counts), owner = from_planes(shard["entries"], 2), _owners(sizes)
+        keys, positions = _in_order(_sort_keys(grams[CONTEXT]))
+        context = _positions(keys, _sort_keys(contexts))
+        keys = _entry_keys(context, grams[-1].take(positions), len(sizes))
+        entry = _positions(keys, _entry_keys(owner, last, len(sizes)))
+        count, context = _placed(np.pad(counts, (0, 1)).take(entry), positions), _placed(context, positions)
+        total, missing = np.pad(totals, (0, 1), constant_values=1).take(context), np.flatnonzero(count == 0)
+        mass = _sums(owner, _discounted(counts, model.discounts[order - 1]))
+        sums = {"mass": mass, "suffix_mass": unpacked(shard["suffix_mass"], "<f8")}
+        backing_off, cuts = context.take(missing), np.searchsorted(missing, bounds)
+        sums = {name: packed(np.append(values, 0).take(backing_off), cuts) for name, values in sums.items()}
+        return {"entries": to_planes([count, total], bounds), **sums}
+
+    own_lanes = F.from_json(F.lit(json.dumps(lanes.tolist())), "array<int>")[F.col("shard")]
+    asking = blocks.select("block", "vocabulary", "tokens") if is_longest else blocks.select("block", "grams")
+    table = model.table(blocks.sparkSession, order).where(f"shard >= {part.start} AND shard < {part.stop}")
+    return _served(asking, ask, table, answer, f"{CELL}, mass binary, suffix_mass binary", own_lanes)
 
-    ddl = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_log_prob double, log_prob double"
-    return map_cogroups(blocks, answers, ["block"], evaluate, ddl)
+
+def _advanced(blocks: DataFrame, answers: DataFrame, model: KatzModel, order: int, additive: float) -> DataFrame:
+    """One step of the backoff recursion. The last, from bigrams to single words, gives a row per document."""
+
+    def step(block: pa.Table, cells: pa.Table) -> Columns:
+        before = _Progress.start(block, model, additive) if order == model.order else _Progress.resume(block, order)
+        after = before.answered(cells.sort_by("shard"), model)
+        if order == 2:
+            return after.finished(model)
+        return {"block": block["block"], **after.as_row(), "load": [_load(after.grams, model.shards)]}
+
+    return map_cogroups(blocks.drop("load"), answers, ["block"], step, SCORES if order == 2 else PROGRESS)
+
+
+def _share(rows: DataFrame, id_column: str, number: int, passes: int) -> DataFrame:
+    """The rows of one pass. A block has the id of its first document, and so falls in the pass of its documents."""
+    return rows.where(f"pmod(xxhash64({id_column}), {passes}) = {number}")
+
+
+def _evaluate(shares: list[DataFrame], model: KatzModel, additive: float, work: Workspace) -> DataFrame:
+    """Run the backoff recursion for every token, from the model's order down to single words, and sum per document.
+
+    Each pass of a lookup takes a part of the shards, so the model is shuffled once however many passes there are.
+    """
+
+    def by_words(block: pa.RecordBatch) -> Columns:
+        return _Progress.start(block, model, additive).finished(model)
+
+    if model.order == 1:
+        return stored(_map_each(union_all(shares), by_words, SCORES))
+    passes, most_asked = len(shares), 1
+    for order in range(model.order, 1, -1):
+        load = _total_load(blocks := union_all(shares), model.shards)
+        most_asked = max(most_asked, load.sum())
+        parts = _parts(model.shards, max(1, math.ceil(passes * load.sum() / most_asked)))
+        answers = [work.store(_look_up(blocks, model, order, part, _lanes(load))) for part in parts]
+        asking, shares, keep = shares, [], work.store if order > 2 else stored
+        for number, share in enumerate(asking):
+            own = _share(union_all(answers), "block", number, passes)
+            shares.append(keep(_advanced(share, own, model, order, additive)))
+            work.release(share)
+        work.release(*answers)
+    return union_all(shares)
 
 
 def score(docs: DataFrame, model: KatzModel, additive: float = 0.1) -> DataFrame:
@@ -503,14 +750,12 @@ def score(docs: DataFrame, model: KatzModel, additive: float = 0.1) -> DataFrame
     A null or empty text is just its end token. Rows that share an id count once and those without one not
     at all; other columns are ignored, and an empty table gives no rows.
     """
-    texts, scored = texts_by_id(docs), []
-    passes = _passes(docs)
-    for number in range(passes):
-        with Workspace(COMPRESSION_LEVEL) as work:
-            hashed = work.store(_blocks(texts.where(f"pmod(xxhash64(doc_id), {passes}) = {number}")))
+    texts, passes, vocabulary, shares = texts_by_id(docs), _passes(docs), model.vocabulary(docs.sparkSession), []
+    with Workspace(COMPRESSION_LEVEL) as work:
+        for number in range(passes):
+            hashed = work.store(_blocks(_share(texts, "doc_id", number, passes)))
             lanes = max(1, math.ceil(_nb_tokens(hashed) / (model.shards * TOKENS_PER_SHARD)))
-            blocks = work.store(_with_word_numbers(hashed, model.vocabulary(docs.sparkSession), model.shards, lanes))
+            blocks = _with_word_numbers(hashed, vocabulary, model.shards, model.order, scoring=True, lanes=lanes)
+            shares.append(work.store(blocks))
             work.release(hashed)
-            answers = [work.store(_look_up(blocks, model, order, lanes)) for order in range(model.order, 0, -1)]
-            scored.append(stored(_evaluate(blocks, union_all(answers), model, additive)))
-    return union_all(scored).withColumns(exprs(perplexity="pow(10, -log_prob / n_tokens)"))
+        return _evaluate(shares, model, additive, work).withColumns(exprs(perplexity="pow(10, -log_prob / n_tokens)"))

@@ -25,14 +25,12 @@ def with_bounds(column: pa.Array | pa.ChunkedArray, nb_rows: int) -> tuple[np.nd
     """The matrices of a binary column side by side, and the bounds between them."""
     parts = [np.frombuffer(value, np.uint8)[1:].reshape(value[0], nb_rows, -1) for value in column.to_pylist()]
     width, bounds = max(map(len, parts), default=1), np.cumsum([0, *(part.shape[-1] for part in parts)])
-    planes = np.zeros((width, nb_rows, bounds[-1]), np.uint8)
-    for part, (first, end) in zip(parts, pairwise(bounds)):
-        planes[: len(part), :, first:end] = part
-    numbers = planes[-1].astype(np.int32 if width < 4 else np.int64)
-    for plane in reversed(planes[:-1]):
-        numbers <<= 8
-        numbers |= plane
-    return numbers, bounds
+    size = 4 if width < 4 else 8
+    numbers = np.zeros((nb_rows, bounds[-1], size), np.uint8)
+    for part, (first, end) in zip(parts, pairwise(bounds.tolist())):
+        for byte, plane in enumerate(part):
+            numbers[:, first:end, byte] = plane
+    return numbers.view(f"<i{size}")[..., 0], bounds
 
 
 def from_planes(column: pa.Array | pa.ChunkedArray, nb_rows: int) -> np.ndarray:

@@ -1,14 +1,17 @@
 import math
 from collections import Counter, defaultdict
+from contextlib import nullcontext
 from functools import cache
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from marketlens.llm import katz, planes
+from marketlens.llm import katz, planes, workspace
 from tests.llm.support import by_id, frame, made_up_words, spaced_words
+from tests.support.shuffles import with_shuffled_bytes
 
 BEGIN, END, UNKNOWN = " begin", " end", " unknown"
 
@@ -98,6 +101,46 @@ def test_training_keeps_ngrams_packed_in_a_few_bytes_each(spark, tmp_path, monke
     assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 7 * nb_ngrams
 
 
+def test_training_and_scoring_shuffle_few_bytes_per_token_in_several_passes(spark, tmp_path, monkeypatch):
+    write, shuffled = DataFrameWriter.parquet, []
+
+    def measured_write(writer, path):
+        shuffled.append(with_shuffled_bytes(spark, lambda: write(writer, path))[1])
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measured_write)
+    monkeypatch.setattr(workspace, "_releasing_shuffles", nullcontext)
+    monkeypatch.setattr(katz, "_passes", lambda docs: 3)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    docs = frame(spark, enumerate(corpus(1, 20_000)), partitions=2).localCheckpoint()
+    model = katz.train(docs, str(tmp_path))
+    assert katz.score(docs, model).count() == 20_000
+    assert 0 < sum(shuffled) / model.n_tokens < 27
+
+
+def test_a_very_frequent_phrase_is_spread_over_tasks_and_scored_by_the_definition(spark, tmp_path, monkeypatch):
+    lanes, chosen = katz._lanes, []
+
+    def recorded_lanes(load):
+        chosen.append(lanes(load))
+        return chosen[-1]
+
+    monkeypatch.setattr(katz, "_lanes", recorded_lanes)
+    monkeypatch.setattr(katz, "BLOCK_BYTES", 5000)
+    monkeypatch.setattr(katz, "TOKENS_PER_SHARD", 1000)
+    texts, smoothing = [text.replace(" ", " one of the ") for text in corpus(1, 150)], katz.Smoothing(order=4)
+    model = katz.train(frame(spark, enumerate(texts[:100])), str(tmp_path), smoothing)
+    scores, plain = katz.score(frame(spark, enumerate(texts)), model), PlainKatz(texts[:100], smoothing)
+    found = by_id(scores, "n_tokens", "n_known", "unigram_log_prob", "log_prob")
+    assert found == {number: pytest.approx(plain.scores(text), rel=1e-6) for number, text in enumerate(texts)}
+    assert all(each.min() == 1 < each.max() for each in chosen[:2])
+
+
+def test_more_words_than_numbers_are_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(katz, "MAX_WORD_NUMBER", 100)
+    with pytest.raises(Exception, match="too many distinct words"):
+        katz.train(frame(spark, enumerate(corpus(1, 100))), str(tmp_path))
+
+
 def test_numbers_of_any_size_survive_packing():
     small, large = np.array([[0, 255, 3], [1, 2, 0]]), np.array([[256, 2**31], [2**63 - 1, 2**24]])
     numbers, bounds = planes.with_bounds(pa.array(planes.to_planes(small, [0, 0, 3]) + planes.to_planes(large)), 2)
