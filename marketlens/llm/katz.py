@@ -31,7 +31,7 @@ from marketlens.functions.sql import exprs
 from marketlens.llm.documents import texts_by_id
 from marketlens.llm.planes import from_planes, to_planes, with_bounds
 from marketlens.llm.tasks import Columns, map_batches, map_cogroups, map_groups, map_texts, packed, unpacked
-from marketlens.llm.words import Words, mix
+from marketlens.llm.words import Words, mix, offsets_within
 from marketlens.llm.workspace import Workspace, stored, write_table
 from marketlens.operators.frames import estimated_bytes, union_all
 from marketlens.storage import files
@@ -42,13 +42,12 @@ UNKNOWN_NUMBER, BEGIN_NUMBER = 0, 1
 # Two word numbers share a 64-bit key.
 MAX_WORD_NUMBER = 2**32 - 1
 BLOCK_BYTES = 4 * 2**20
+KEYS_PER_SEARCH = 1024
 TOKENS_PER_SHARD = 1_000_000
 # A shard is busy if it gets this many times as much, as it does with a very frequent word or phrase.
 BUSY_FACTOR = 1.5
 # A large corpus is exchanged in several passes, each of which frees its shuffle files before the next.
 MIN_BYTES_PER_PASS, MAX_PASSES = 50 * 2**20, 3
-# Most of what is stored are hashes, on which a thorough search for repeats is wasted.
-COMPRESSION_LEVEL = 1
 # An odd factor, which scrambles 32-bit numbers one to one.
 SCRAMBLE = np.uint32(0x9E3779B1)
 BLOCK = "block bigint, n_tokens bigint, doc_ids binary, lengths binary, vocabulary binary, tokens binary"
@@ -59,12 +58,16 @@ SHARD = f"{CELL}, contexts binary, suffix_mass binary"
 COUNTS_OF_COUNTS = "counts_of_counts array<bigint>"
 # How many n-grams a block is about to send to each shard.
 LOAD = "load array<bigint>"
+NUMBERED_BLOCK = f"{BLOCK}, counts binary, {LOAD}"
 PROGRESS = f"block bigint, docs binary, log_probs binary, grams binary, pending binary, backoff binary, {LOAD}"
 SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_log_prob double, log_prob double"
 CONTEXT, SUFFIX = slice(None, -1), slice(1, None)
 
 type Matrix = np.ndarray | Sequence[np.ndarray]
 
+# Once it has freed an array this large, glibc reuses the memory of smaller ones instead of mapping it afresh.
+np.empty(31 * 2**20, np.uint8)
+
 
 @dataclass(frozen=True)
 class Smoothing:
@@ -90,6 +93,7 @@ class KatzModel:
     n_types: int
     unknown_log_prob: float
     discounts: list[list[float]]
+    has_documents: bool = False
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
@@ -99,6 +103,12 @@ class KatzModel:
         """A row per `shard`, with its words' sorted hashes as `key` and their numbers and counts as `entries`."""
         return spark.read.schema(WORDS).parquet(f"{self.folder}/words")
 
+    def documents(self, spark: SparkSession) -> DataFrame:
+        """The training documents, as blocks of word numbers."""
+        if not self.has_documents:
+            raise ValueError("the model was trained without keep_documents")
+        return spark.read.schema(NUMBERED_BLOCK).parquet(f"{self.folder}/documents")
+
     def table(self, spark: SparkSession, order: int) -> DataFrame:
         """A row per `shard` of an order from 2 on, as stored.
 
@@ -174,18 +184,25 @@ def _map_each(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], ddl: s
 def _in_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The keys in order, and their positions in that order.
 
-    A plain sort that carries the positions in the low bits is several times faster than `argsort`, and leaves
-    so few hashes out of order, if any, that a stable sort mends them at once.
+    A plain sort that carries the positions in the low bits is several times faster than `argsort`. Keys that leave
+    no room for those lose their own low bits, and the few runs that end up out of order are sorted again.
     """
     low_bits = (1 << len(keys).bit_length()) - 1
-    positions = keys & ~low_bits
-    positions |= np.arange(len(keys), dtype=np.int32)
-    positions.sort()
-    positions &= low_bits
+    room = 63 - max(int(keys.max(initial=0)), ~int(keys.min(initial=0))).bit_length()
+    carried = np.left_shift(keys, room, dtype=np.int64)
+    carried &= ~low_bits
+    carried |= np.arange(len(keys), dtype=np.int32)
+    carried.sort()
+    positions = carried & low_bits
+    if room >= low_bits.bit_length():
+        return np.right_shift(carried, room, out=carried), positions
     ordered = keys.take(positions)
-    if (ordered[1:] < ordered[:-1]).any():
-        mended = np.argsort(ordered, kind="stable")
-        return ordered.take(mended), positions.take(mended)
+    runs = np.unique(carried[1:][ordered[1:] < ordered[:-1]] & ~low_bits)
+    starts = np.searchsorted(carried, runs)
+    sizes = np.searchsorted(carried, runs | low_bits, side="right") - starts
+    unsorted = np.repeat(starts, sizes) + offsets_within(sizes)
+    mended = unsorted.take(np.argsort(ordered.take(unsorted), kind="stable"))
+    ordered[unsorted], positions[unsorted] = ordered.take(mended), positions.take(mended)
     return ordered, positions
 
 
@@ -211,11 +228,20 @@ def _placed(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
 
 
 def _positions(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Each key's position among the sorted `known` ones, or -1. Fastest for keys that are roughly in order."""
+    """Each key's position among the sorted `known` ones, or -1.
+
+    Keys are searched a few at a time, between their least and greatest, which is fast if they are roughly in order.
+    """
+    at = np.full(len(keys), -1)
     if not len(known):
-        return np.full(len(keys), -1)
-    at = np.searchsorted(known[:-1], keys)
-    return np.where(known.take(at) == keys, at, -1)
+        return at
+    firsts = np.arange(0, len(keys), KEYS_PER_SEARCH)
+    lows, highs = (np.searchsorted(known[:-1], end.reduceat(keys, firsts)).tolist() for end in (np.minimum, np.maximum))
+    for first, low, high in zip(firsts.tolist(), lows, highs):
+        some = slice(first, first + KEYS_PER_SEARCH)
+        np.add(known[low:high].searchsorted(keys[some]), low, out=at[some])
+    at[known.take(at) != keys] = -1
+    return at
 
 
 def _starts_run(ordered: np.ndarray) -> np.ndarray:
@@ -249,16 +275,17 @@ def _sort_keys(grams: Matrix) -> np.ndarray:
     """Keys by which a shard is stored. Up to two 32-bit numbers sort by the first, which then takes next to no room."""
     if len(grams) > 2:
         return _keys(grams)
+    if len(grams) == 1:
+        return grams[0].astype(np.int64)
     keys = np.left_shift(grams[0], 32, dtype=np.int64)
     keys |= grams[-1].astype(np.uint32) * SCRAMBLE
     return keys
 
 
-def _entry_keys(context: np.ndarray, last: np.ndarray, nb_contexts: int) -> np.ndarray:
-    """Keys by which continuations are stored: a context's position, then a 32-bit word, in the highest bits."""
-    keys = context << 32
+def _entry_keys(context: np.ndarray, last: np.ndarray, word_bits: int = 32) -> np.ndarray:
+    """Keys by which continuations are stored: a context's position, then a word."""
+    keys = context << word_bits
     keys |= last
-    keys <<= 31 - nb_contexts.bit_length()
     return keys
 
 
@@ -285,10 +312,10 @@ def _route(words: Matrix, shards: int) -> tuple[np.ndarray, np.ndarray]:
 
     Writing entries to their places runs through memory once, where fetching them does so for every shard.
     """
-    shard = _shards(_keys(words), shards)
-    order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
+    shard = _shards(_keys(words), shards).astype(np.min_scalar_type(shards))
+    order = np.argsort(shard, kind="stable")
     places = _placed(np.arange(len(order), dtype=np.int32), order).astype(np.intp)
-    return places, np.append(0, np.cumsum(np.bincount(shard, minlength=shards)))
+    return places, np.searchsorted(shard, np.arange(shards + 1).astype(shard.dtype), sorter=order)
 
 
 def _cells(words: Matrix, shards: int, entries: Matrix) -> list[bytes | None]:
@@ -424,9 +451,10 @@ def _with_word_numbers(
 ) -> DataFrame:
     """The blocks with each hash of their `vocabulary` replaced by the word's number, and the `load` of their n-grams.
 
-    For scoring, they also get the words' `counts`, and their n-grams go by context rather than by suffix.
+    Each n-gram's suffix is the next one's context, so that load holds whichever of the two they are sent by.
+    For scoring, the blocks also get the words' `counts`.
     """
-    nb_figures, by = (2, CONTEXT) if scoring else (1, SUFFIX)
+    nb_figures = 2 if scoring else 1
 
     def ask(block: pa.RecordBatch) -> Columns:
         shard, bounds = _runs(_shards(words := _numbers(block, "vocabulary"), shards))
@@ -442,11 +470,11 @@ def _with_word_numbers(
     def replaced(block: pa.Table, cells: pa.Table) -> Columns:
         numbers, *counts = from_planes(cells.sort_by("shard")["entries"], nb_figures)
         block = block.append_column("vocabulary", [to_planes([numbers])])
-        load = _load(_ngrams(block, order)[by], shards) if order > 1 else None
+        load = _load(_ngrams(block, order)[CONTEXT], shards) if order > 1 else None
         return {**_columns(block), "counts": to_planes(counts) if counts else [None], "load": [load]}
 
     answers = _served(blocks.select("block", "vocabulary"), ask, vocabulary, answer, CELL, F.lit(lanes))
-    return map_cogroups(blocks.drop("vocabulary"), answers, ["block"], replaced, f"{BLOCK}, counts binary, {LOAD}")
+    return map_cogroups(blocks.drop("vocabulary"), answers, ["block"], replaced, NUMBERED_BLOCK)
 
 
 def _ngrams(block: pa.RecordBatch | pa.Table, order: int) -> Matrix:
@@ -491,15 +519,17 @@ def _longest(blocks: DataFrame, order: int, parts: Sequence[range]) -> list[tupl
     return [(_counts(blocks, order, busy), True), *passes] if busy.any() else passes
 
 
-def _by_suffix(cells: DataFrame, counted: bool, order: int, smoothing: Smoothing, parts: Sequence[range]) -> DataFrame:
+def _by_suffix(
+    cells: DataFrame, counted: bool, order: int, smoothing: Smoothing, parts: Mapping[str, Sequence[range]]
+) -> DataFrame:
     """Sum n-grams by their suffixes, after counting them if they come as occurrences.
 
     The n-grams of one text go on to their `context` with their suffixes' counts. Those suffixes are the next order's
-    n-grams, and go to their own `suffix`. The cells for each part are an array column, which can be read alone.
+    n-grams, and go to their own `suffix`. Each of these targets' `parts` is an array column, which can be read alone.
     """
-    shards = parts[-1].stop
+    shards = parts["context"][-1].stop
     targets = ("context", "suffix") if order > 2 else ("context",)
-    columns = {f"{target}_{part.start}": (target, part) for target in targets for part in parts}
+    columns = {f"{target}_{part.start}": (target, part) for target in targets for part in parts[target]}
 
     def per_shard(cells: pa.Table) -> Columns:
         entries = from_planes(cells["entries"], order + counted)
@@ -538,7 +568,7 @@ def _by_context(cells: DataFrame, order: int, min_count: int, ratios: Mapping[in
         *words, last, counts, suffix_counts = from_planes(cells["entries"], order + 2)
         _, positions, starts = _grouped(_sort_keys(words))
         owner, (last, counts) = _owners(np.diff(starts, append=len(last))), _taken([last, counts], positions)
-        kept = _in_order(_entry_keys(owner, last, len(starts)))[1]
+        kept = _in_order(_entry_keys(owner, last, int(last.max()).bit_length()))[1]
         kept = kept[counts.take(kept) >= min_count]
         continued, bounds = _runs(owner := owner.take(kept))
         seen, words = _run_sums(counts, starts).take(continued), _taken(words, positions.take(starts.take(continued)))
@@ -555,41 +585,49 @@ def _by_context(cells: DataFrame, order: int, min_count: int, ratios: Mapping[in
     return map_groups(cells, ["shard"], per_shard, SHARD)
 
 
-def train(docs: DataFrame, folder: str, smoothing: Smoothing = Smoothing()) -> KatzModel:
+def train(docs: DataFrame, folder: str, smoothing: Smoothing = Smoothing(), keep_documents: bool = False) -> KatzModel:
     """Count all n-grams of all documents and store their model in a new folder.
 
     A text's tokens are its words, separated by ASCII white space and with A-Z lower-cased, and one end token.
     Without documents, every token is unknown and has probability 1.
+    With `keep_documents`, the model also holds the documents as word numbers, ready to be scored.
     """
     spark, texts, passes = docs.sparkSession, texts_by_id(docs), _passes(docs)
-    with Workspace(COMPRESSION_LEVEL) as work:
+    with Workspace(packed=True) as work:
         hashed = work.store(_blocks(texts))
         n_tokens = _nb_tokens(hashed)
         shards = max(passes * spark.sparkContext.defaultParallelism, math.ceil(n_tokens / TOKENS_PER_SHARD))
-        vocabulary = write_table(_vocabulary(hashed, smoothing, shards), f"{folder}/words", COMPRESSION_LEVEL)
+        vocabulary = write_table(_vocabulary(hashed, smoothing, shards), f"{folder}/words", packed=True)
         words, parts = _summed(vocabulary, "counts_of_counts"), _parts(shards, passes)
-        blocks = work.store(_with_word_numbers(hashed, vocabulary.drop("counts_of_counts"), shards, smoothing.order))
+        blocks = _with_word_numbers(
+            hashed, vocabulary.drop("counts_of_counts"), shards, smoothing.order, scoring=keep_documents
+        )
+        blocks = write_table(blocks, f"{folder}/documents", packed=True) if keep_documents else work.store(blocks)
         work.release(hashed)
 
+        # The disk is fullest while the longest n-grams are stored, so they go in smaller parts.
+        stored_parts = dict.fromkeys(range(2, smoothing.order), parts)
+        stored_parts[smoothing.order] = _parts(shards, 2 * passes - 1)
         summed, ratios = {}, {1: _ratios(words, smoothing)}
         for order in range(smoothing.order, 1, -1):
             if order == smoothing.order:
                 sources = _longest(blocks, order, parts)
             else:
                 sources = [(_sent_to("suffix", part, summed[order + 1]), True) for part in parts]
-            summed[order] = [work.store(_by_suffix(*source, order, smoothing, parts)) for source in sources]
+            targets = {"context": stored_parts[order], "suffix": parts}
+            summed[order] = [work.store(_by_suffix(*source, order, smoothing, targets)) for source in sources]
             ratios[order] = _ratios(_summed(union_all(summed[order]), "counts_of_counts"), smoothing)
             work.release(blocks)
         for order in sorted(summed):
-            for part in parts:
+            for part in stored_parts[order]:
                 table = _by_context(_sent_to("context", part, summed[order]), order, smoothing.min_count, ratios)
-                write_table(table, f"{folder}/ngrams/order={order}/part={part.start}", COMPRESSION_LEVEL)
+                write_table(table, f"{folder}/ngrams/order={order}/part={part.start}", packed=True)
             work.release(*summed[order])
 
     mass = n_tokens - sum((1 - ratio) * count * words.get(count, 0) for count, ratio in enumerate(ratios[1]))
     unknown_log_prob = math.log10(1 - mass / _word_total(n_tokens, ratios[1]))
-    discounts = [ratios[order] for order in sorted(ratios)]
-    model = KatzModel(folder, smoothing.order, shards, n_tokens, sum(words.values()), unknown_log_prob, discounts)
+    n_types, discounts = sum(words.values()), [ratios[order] for order in sorted(ratios)]
+    model = KatzModel(folder, smoothing.order, shards, n_tokens, n_types, unknown_log_prob, discounts, keep_documents)
     files.write_json(spark, f"{folder}/model.json", asdict(model))
     return model
 
@@ -636,7 +674,7 @@ class _Progress(NamedTuple):
         weight, missing = _discounted(count, model.discounts[len(self.grams) - 1]) / total, np.flatnonzero(count == 0)
         weight[missing] = 1
         # The sums come in the order in which the n-grams were sent.
-        missing = missing.take(np.argsort(places.take(missing)))
+        missing = missing.take(_in_order(places.take(missing))[1])
         mass, suffix_mass = (unpacked(cells[name], "<f8") for name in ("mass", "suffix_mass"))
         return self._replace(
             log_probs=self._weighted(weight, total),
@@ -683,13 +721,13 @@ def _look_up(blocks: DataFrame, model: KatzModel, order: int, part: range, lanes
         (last, counts), owner = from_planes(shard["entries"], 2), _owners(sizes)
         keys, positions = _in_order(_sort_keys(grams[CONTEXT]))
         context = _positions(keys, _sort_keys(contexts))
-        keys = _entry_keys(context, grams[-1].take(positions), len(sizes))
-        entry = _positions(keys, _entry_keys(owner, last, len(sizes)))
-        count, context = _placed(np.pad(counts, (0, 1)).take(entry), positions), _placed(context, positions)
-        total, missing = np.pad(totals, (0, 1), constant_values=1).take(context), np.flatnonzero(count == 0)
+        entry = _positions(_entry_keys(context, grams[-1].take(positions)), _entry_keys(owner, last))
+        count = _placed(np.pad(counts, (0, 1)).take(entry), positions)
+        total = _placed(np.pad(totals, (0, 1), constant_values=1).take(context), positions)
+        missing, as_sent = _in_order(positions.take(not_found := np.flatnonzero(entry < 0)))
         mass = _sums(owner, _discounted(counts, model.discounts[order - 1]))
         sums = {"mass": mass, "suffix_mass": unpacked(shard["suffix_mass"], "<f8")}
-        backing_off, cuts = context.take(missing), np.searchsorted(missing, bounds)
+        backing_off, cuts = context.take(not_found.take(as_sent)), np.searchsorted(missing, bounds)
         sums = {name: packed(np.append(values, 0).take(backing_off), cuts) for name, values in sums.items()}
         return {"entries": to_planes([count, total], bounds), **sums}
 
@@ -712,12 +750,12 @@ def _advanced(blocks: DataFrame, answers: DataFrame, model: KatzModel, order: in
     return map_cogroups(blocks.drop("load"), answers, ["block"], step, SCORES if order == 2 else PROGRESS)
 
 
-def _share(rows: DataFrame, id_column: str, number: int, passes: int) -> DataFrame:
-    """The rows of one pass. A block has the id of its first document, and so falls in the pass of its documents."""
-    return rows.where(f"pmod(xxhash64({id_column}), {passes}) = {number}")
+def _shares(rows: DataFrame, passes: int) -> list[DataFrame]:
+    """The rows of each pass, by their `block`."""
+    return [rows.where(f"pmod(xxhash64(block), {passes}) = {number}") for number in range(passes)]
 
 
-def _evaluate(shares: list[DataFrame], model: KatzModel, additive: float, work: Workspace) -> DataFrame:
+def _evaluate(tables: list[DataFrame], model: KatzModel, additive: float, passes: int, work: Workspace) -> DataFrame:
     """Run the backoff recursion for every token, from the model's order down to single words, and sum per document.
 
     Each pass of a lookup takes a part of the shards, so the model is shuffled once however many passes there are.
@@ -727,35 +765,41 @@ def _evaluate(shares: list[DataFrame], model: KatzModel, additive: float, work:
         return _Progress.start(block, model, additive).finished(model)
 
     if model.order == 1:
-        return stored(_map_each(union_all(shares), by_words, SCORES))
-    passes, most_asked = len(shares), 1
+        return stored(_map_each(union_all(tables), by_words, SCORES))
+    most_asked = 1
     for order in range(model.order, 1, -1):
-        load = _total_load(blocks := union_all(shares), model.shards)
+        load = _total_load(blocks := union_all(tables), model.shards)
         most_asked = max(most_asked, load.sum())
         parts = _parts(model.shards, max(1, math.ceil(passes * load.sum() / most_asked)))
         answers = [work.store(_look_up(blocks, model, order, part, _lanes(load))) for part in parts]
-        asking, shares, keep = shares, [], work.store if order > 2 else stored
-        for number, share in enumerate(asking):
-            own = _share(union_all(answers), "block", number, passes)
-            shares.append(keep(_advanced(share, own, model, order, additive)))
-            work.release(share)
-        work.release(*answers)
-    return union_all(shares)
+        asking, keep = tables, work.store if order > 2 else stored
+        shares = zip(_shares(blocks, len(parts)), _shares(union_all(answers), len(parts)))
+        tables = [keep(_advanced(share, own, model, order, additive)) for share, own in shares]
+        work.release(*asking, *answers)
+    return union_all(tables)
 
 
-def score(docs: DataFrame, model: KatzModel, additive: float = 0.1) -> DataFrame:
+def score(docs: DataFrame, model: KatzModel, additive: float = 0.1, with_training: bool = False) -> DataFrame:
     """Per document: `doc_id`, `n_tokens`, `n_known` (those seen in training), `log_prob` (base 10) and `perplexity`.
 
     `unigram_log_prob` is a yardstick for it: the same under plain word counts, each raised by `additive`.
     A null or empty text is just its end token. Rows that share an id count once and those without one not
     at all; other columns are ignored, and an empty table gives no rows.
+    `with_training` adds a row for each document that the model has kept, without splitting its text into words again.
     """
-    texts, passes, vocabulary, shares = texts_by_id(docs), _passes(docs), model.vocabulary(docs.sparkSession), []
-    with Workspace(COMPRESSION_LEVEL) as work:
-        for number in range(passes):
-            hashed = work.store(_blocks(_share(texts, "doc_id", number, passes)))
-            lanes = max(1, math.ceil(_nb_tokens(hashed) / (model.shards * TOKENS_PER_SHARD)))
-            blocks = _with_word_numbers(hashed, vocabulary, model.shards, model.order, scoring=True, lanes=lanes)
-            shares.append(work.store(blocks))
-            work.release(hashed)
-        return _evaluate(shares, model, additive, work).withColumns(exprs(perplexity="pow(10, -log_prob / n_tokens)"))
+    spark, passes, tables = docs.sparkSession, _passes(docs), []
+    if with_training:
+        # A block has the id of its first document, which one of `docs` may have too.
+        tables.append(model.documents(spark).withColumn("block", F.xxhash64("block", F.lit("training"))))
+        passes = max(passes, _passes(tables[0]))
+    with Workspace(packed=True) as work:
+        hashed, vocabulary = work.store(_blocks(texts_by_id(docs))), model.vocabulary(spark)
+        n_tokens = max(1, _nb_tokens(hashed))
+        own_passes = math.ceil(passes * n_tokens / (n_tokens + with_training * model.n_tokens))
+        lanes = math.ceil(n_tokens / (own_passes * model.shards * TOKENS_PER_SHARD))
+        for share in _shares(hashed, own_passes):
+            blocks = _with_word_numbers(share, vocabulary, model.shards, model.order, scoring=True, lanes=lanes)
+            tables.append(work.store(blocks))
+        work.release(hashed)
+        scores = _evaluate(tables, model, additive, passes, work)
+    return scores.withColumns(exprs(perplexity="pow(10, -log_prob / n_tokens)"))

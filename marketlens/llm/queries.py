@@ -47,8 +47,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log probability under a trigram model of nine tenths of them, beside a unigram yardstick."""
     docs = table(spark, folder)
-    model = katz.train(docs.where(f"NOT {MODEL_HELD_OUT}"), scratch_folder(spark, "katz"))
-    return katz.score(docs, model).select(
+    model = katz.train(docs.where(f"NOT {MODEL_HELD_OUT}"), scratch_folder(spark, "katz"), keep_documents=True)
+    return katz.score(docs.where(MODEL_HELD_OUT), model, with_training=True).select(
         "doc_id",
         *named(held_out=MODEL_HELD_OUT),
         "n_tokens",

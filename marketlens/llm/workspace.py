@@ -14,7 +14,15 @@ from marketlens.storage.scratch import OwnFolder, scratch_folder, shared_folder
 
 # Rows may hold megabytes each, so the writer checks the size of a row group from the first row on.
 PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 2**24, "parquet.page.size.row.check.min": 1}
-ZSTD_LEVEL = "parquet.compression.codec.zstd.level"
+# Packed numbers and hashes are large values that never repeat, so a dictionary, their least and greatest value and
+# a thorough search for repeats are all wasted on them. Only a `shard` column lets a reader skip rows.
+PACKED_OPTIONS = {
+    **PARQUET_OPTIONS,
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.enable.dictionary": False,
+    "parquet.column.statistics.enabled": False,
+    "parquet.column.statistics.enabled#shard": True,
+}
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -30,10 +38,10 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(SHUFFLE_CLEANUP, "false")
 
 
-def write_table(rows: DataFrame, path: str, compression_level: int = 3) -> DataFrame:
+def write_table(rows: DataFrame, path: str, packed: bool = False) -> DataFrame:
     """Write the rows to a new folder and read them back."""
     with _releasing_shuffles(rows.sparkSession):
-        rows.write.options(**PARQUET_OPTIONS).option(ZSTD_LEVEL, compression_level).parquet(path)
+        rows.write.options(**(PACKED_OPTIONS if packed else PARQUET_OPTIONS)).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -45,8 +53,8 @@ def stored(rows: DataFrame) -> DataFrame:
 class Workspace:
     """The tables of one `with` block, which are removed at its end."""
 
-    def __init__(self, compression_level: int = 3) -> None:
-        self._compression_level = compression_level
+    def __init__(self, packed: bool = False) -> None:
+        self._packed = packed
         self._tables: list[tuple[DataFrame, OwnFolder]] = []
 
     def __enter__(self) -> Self:
@@ -57,7 +65,7 @@ class Workspace:
 
     def store(self, rows: DataFrame) -> DataFrame:
         folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession), "step")
-        table = write_table(rows, f"{folder.until_exit()}/rows", self._compression_level)
+        table = write_table(rows, f"{folder.until_exit()}/rows", self._packed)
         self._tables.append((table, folder))
         return table
 

@@ -6,6 +6,7 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -135,12 +136,55 @@ def test_a_very_frequent_phrase_is_spread_over_tasks_and_scored_by_the_definitio
     assert all(each.min() == 1 < each.max() for each in chosen[:2])
 
 
+@pytest.mark.parametrize(("order", "passes"), [(1, 1), (3, 2)])
+def test_kept_training_documents_are_scored_beside_others_that_share_their_ids(
+    spark, tmp_path, monkeypatch, order, passes
+):
+    monkeypatch.setattr(katz, "_passes", lambda docs: passes)
+    monkeypatch.setattr(katz, "BLOCK_BYTES", 2000)
+    training, others, smoothing = [*corpus(1, 100), ""], corpus(2, 30), katz.Smoothing(order=order)
+    katz.train(frame(spark, enumerate(training)), str(tmp_path), smoothing, keep_documents=True)
+    model, plain = katz.KatzModel.load(spark, str(tmp_path)), PlainKatz(training, smoothing)
+    scores = katz.score(frame(spark, enumerate(others)), model, with_training=True)
+    expected = [(number, *plain.scores(text)) for texts in (training, others) for number, text in enumerate(texts)]
+    found = sorted(map(tuple, scores.drop("perplexity").collect()))
+    assert found == [pytest.approx(row, rel=1e-6) for row in sorted(expected)]
+
+
+def test_training_documents_that_were_not_kept_cannot_be_scored(spark, tmp_path):
+    docs = frame(spark, enumerate(corpus(1, 5)))
+    model = katz.train(docs, str(tmp_path), katz.Smoothing(order=1))
+    with pytest.raises(ValueError, match="keep_documents"):
+        katz.score(docs, model, with_training=True)
+
+
+def test_packed_tables_have_no_dictionaries_and_statistics_only_for_their_shards(spark, tmp_path):
+    rows = spark.range(0, 100, numPartitions=1).selectExpr("int(id) AS shard", "binary('abc') AS entries")
+    workspace.write_table(rows, str(tmp_path / "rows"), packed=True)
+    shard, entries = map(pq.read_metadata(next(tmp_path.rglob("*.parquet"))).row_group(0).column, range(2))
+    assert (shard.statistics.min, shard.statistics.max) == (0, 99)
+    assert not entries.has_dictionary_page and not entries.is_stats_set
+
+
 def test_more_words_than_numbers_are_refused(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(katz, "MAX_WORD_NUMBER", 100)
     with pytest.raises(Exception, match="too many distinct words"):
         katz.train(frame(spark, enumerate(corpus(1, 100))), str(tmp_path))
 
 
+@pytest.mark.parametrize("size", [0, 1, 5000])
+@pytest.mark.parametrize("high", [1, 2**30, 2**50 - 8, 2**50, 2**63 - 8])
+def test_keys_that_differ_only_in_their_low_bits_are_sorted_and_found(size, high):
+    random = np.random.default_rng(1)
+    keys = random.choice([-high, 0, high], size) + random.integers(-8, 8, size)
+    ordered, positions = katz._in_order(keys)
+    assert ordered.tolist() == sorted(keys) and positions.tolist() == np.argsort(keys, kind="stable").tolist()
+    known = np.unique(keys)[::2]
+    places = {key: place for place, key in enumerate(known)}
+    for wanted in (keys, ordered, keys[:0]):
+        assert katz._positions(wanted, known).tolist() == [places.get(key, -1) for key in wanted]
+
+
 def test_numbers_of_any_size_survive_packing():
     small, large = np.array([[0, 255, 3], [1, 2, 0]]), np.array([[256, 2**31], [2**63 - 1, 2**24]])
     numbers, bounds = planes.with_bounds(pa.array(planes.to_planes(small, [0, 0, 3]) + planes.to_planes(large)), 2)
