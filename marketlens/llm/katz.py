@@ -11,13 +11,15 @@ its suffix. Only the longest n-grams are counted in the texts; each shorter orde
 The model is a table sharded by a hash of the context, so one request gives either an n-gram's probability or its
 context's backoff, and only the tokens not found go on to the next order. A busy shard is served by several tasks.
 Nothing is broadcast. Documents travel in blocks, n-grams stay packed throughout, at a few bytes each, and a task
-unpacks one block or shard at a time.
+unpacks one block or shard at a time. Blocks and shards are stored in buckets and read where they are needed, so a
+lookup shuffles only its requests and answers.
 """
 
 import json
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple, Self
 
@@ -32,7 +34,7 @@ from marketlens.llm.documents import texts_by_id
 from marketlens.llm.planes import from_planes, to_planes, with_bounds
 from marketlens.llm.tasks import Columns, map_batches, map_cogroups, map_groups, map_texts, packed, unpacked
 from marketlens.llm.words import Words, mix, offsets_within
-from marketlens.llm.workspace import Workspace, stored, write_table
+from marketlens.llm.workspace import Buckets, Workspace, stored, write_table
 from marketlens.operators.frames import estimated_bytes, union_all
 from marketlens.storage import files
 
@@ -54,7 +56,7 @@ BLOCK = "block bigint, n_tokens bigint, doc_ids binary, lengths binary, vocabula
 # `entries` is a matrix with a column per n-gram: the numbers of its words, then any counts.
 CELL = "shard int, entries binary"
 WORDS = f"{CELL}, key binary"
-SHARD = f"{CELL}, contexts binary, suffix_mass binary"
+SHARD = f"{CELL}, contexts binary, suffix_mass binary, slot int"
 COUNTS_OF_COUNTS = "counts_of_counts array<bigint>"
 # How many n-grams a block is about to send to each shard.
 LOAD = "load array<bigint>"
@@ -84,6 +86,8 @@ class KatzModel:
     """A stored model. `n_tokens` and `n_types` count all and the distinct training tokens, text ends included.
 
     `discounts` lists for each order the ratio of every count from 0 on; the last also holds for all higher counts.
+    N-grams and documents are stored in this many `buckets`; without any, they are shuffled whenever they are used.
+    `slots` has the key by which each shard finds its bucket.
     """
 
     folder: str
@@ -94,11 +98,18 @@ class KatzModel:
     unknown_log_prob: float
     discounts: list[list[float]]
     has_documents: bool = False
+    buckets: int = 0
+    slots: Sequence[int] = ()
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         return cls(**{**files.read_json(spark, f"{folder}/model.json"), "folder": folder})
 
+    def _read(self, spark: SparkSession, name: str, ddl: str, key: str) -> DataFrame:
+        if self.buckets:
+            return Buckets(key, self.buckets).read(spark, f"{self.folder}/{name}", ddl)
+        return spark.read.schema(ddl).parquet(f"{self.folder}/{name}", recursiveFileLookup=True)
+
     def vocabulary(self, spark: SparkSession) -> DataFrame:
         """A row per `shard`, with its words' sorted hashes as `key` and their numbers and counts as `entries`."""
         return spark.read.schema(WORDS).parquet(f"{self.folder}/words")
@@ -107,7 +118,7 @@ class KatzModel:
         """The training documents, as blocks of word numbers."""
         if not self.has_documents:
             raise ValueError("the model was trained without keep_documents")
-        return spark.read.schema(NUMBERED_BLOCK).parquet(f"{self.folder}/documents")
+        return self._read(spark, "documents", NUMBERED_BLOCK, "block")
 
     def table(self, spark: SparkSession, order: int) -> DataFrame:
         """A row per `shard` of an order from 2 on, as stored.
@@ -115,7 +126,7 @@ class KatzModel:
         `contexts` has each context's words, number of continuations and total, and `entries` the last word and count
         of those continuations. `suffix_mass` sums the discounted counts of their suffixes, per context.
         """
-        return spark.read.schema(f"{SHARD}, part int").parquet(f"{self.folder}/ngrams/order={order}").drop("part")
+        return self._read(spark, f"ngrams/order={order}", SHARD, "slot")
 
     def ngrams(self, spark: SparkSession) -> DataFrame:
         """A row per `order` and `shard`, of little-endian 64-bit numbers.
@@ -354,6 +365,11 @@ def _lanes(load: np.ndarray) -> np.ndarray:
     return np.maximum(1, np.ceil(load / (BUSY_FACTOR * TOKENS_PER_SHARD))).astype(int)
 
 
+def _of_shard(values: Sequence[int]) -> Column:
+    """Of a value for every shard, that of a row's `shard`."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<int>")[F.col("shard")]
+
+
 def _passes(docs: DataFrame) -> int:
     return min(MAX_PASSES, 1 + estimated_bytes(docs) // MIN_BYTES_PER_PASS)
 
@@ -363,7 +379,7 @@ def _parts(shards: int, passes: int) -> list[range]:
     return [range(*part) for part in pairwise(np.linspace(0, shards, min(passes, shards) + 1, dtype=int))]
 
 
-def _is_in(part: range, shards: int) -> np.ndarray:
+def _is_in(part: range | np.ndarray, shards: int) -> np.ndarray:
     return np.isin(np.arange(shards), part)
 
 
@@ -428,10 +444,12 @@ def _served(
     answer: Callable[[pa.Table, pa.Table], Columns],
     ddl: str,
     lanes: Column,
+    slots: Sequence[int] = (),
 ) -> DataFrame:
     """Per `block` and `shard` of a table, the shard's answer to what the block asks of it.
 
     A shard serves its requests in as many `lanes` as it takes to keep each lane small.
+    Given their `slots`, the shards instead stay in their buckets, and the requests go there.
     """
 
     def requests(block: pa.RecordBatch) -> Columns:
@@ -441,9 +459,12 @@ def _served(
     def answers(asked: pa.Table, shard: pa.Table) -> Columns:
         return {"block": asked["block"], "shard": asked["shard"], **answer(asked, shard)}
 
-    asked = _map_each(blocks, requests, f"block bigint, {CELL}").withColumn("lane", F.pmod(F.hash("block"), lanes))
+    asked, ddl = _map_each(blocks, requests, f"block bigint, {CELL}"), f"block bigint, {ddl}"
+    if slots:
+        return map_cogroups(asked.withColumn("slot", _of_shard(slots)), table, ["slot"], answers, ddl)
+    asked = asked.withColumn("lane", F.pmod(F.hash("block"), lanes))
     served = table.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return map_cogroups(asked, served, ["shard", "lane"], answers, f"block bigint, {ddl}")
+    return map_cogroups(asked, served, ["shard", "lane"], answers, ddl)
 
 
 def _with_word_numbers(
@@ -561,7 +582,9 @@ def _sent_to(target: str, part: range, summed: Sequence[DataFrame]) -> DataFrame
     return cells.selectExpr(f"pos + {part.start} AS shard", "col AS entries")
 
 
-def _by_context(cells: DataFrame, order: int, min_count: int, ratios: Mapping[int, Sequence[float]]) -> DataFrame:
+def _by_context(
+    cells: DataFrame, order: int, min_count: int, ratios: Mapping[int, Sequence[float]], slots: Sequence[int]
+) -> DataFrame:
     """The shards to store, sorted for searching. A context's total also covers its pruned continuations."""
 
     def per_shard(cells: pa.Table) -> Columns:
@@ -580,9 +603,10 @@ def _by_context(cells: DataFrame, order: int, min_count: int, ratios: Mapping[in
             "entries": to_planes([last, counts]),
             "contexts": to_planes([*words, np.diff(bounds), totals]),
             "suffix_mass": packed(_sums(owner, _discounted(suffix_counts, ratios[order - 1])).take(continued)),
+            "slot": cells["slot"][:1],
         }
 
-    return map_groups(cells, ["shard"], per_shard, SHARD)
+    return map_groups(cells.withColumn("slot", _of_shard(slots)), ["slot"], per_shard, SHARD)
 
 
 def train(docs: DataFrame, folder: str, smoothing: Smoothing = Smoothing(), keep_documents: bool = False) -> KatzModel:
@@ -593,16 +617,22 @@ def train(docs: DataFrame, folder: str, smoothing: Smoothing = Smoothing(), keep
     With `keep_documents`, the model also holds the documents as word numbers, ready to be scored.
     """
     spark, texts, passes = docs.sparkSession, texts_by_id(docs), _passes(docs)
+    by_block, by_slot = (Buckets.like_shuffle(spark, key) for key in ("block", "slot"))
     with Workspace(packed=True) as work:
         hashed = work.store(_blocks(texts))
         n_tokens = _nb_tokens(hashed)
         shards = max(passes * spark.sparkContext.defaultParallelism, math.ceil(n_tokens / TOKENS_PER_SHARD))
+        slots = by_slot.keys_in_turn(spark, shards)
         vocabulary = write_table(_vocabulary(hashed, smoothing, shards), f"{folder}/words", packed=True)
         words, parts = _summed(vocabulary, "counts_of_counts"), _parts(shards, passes)
         blocks = _with_word_numbers(
             hashed, vocabulary.drop("counts_of_counts"), shards, smoothing.order, scoring=keep_documents
         )
-        blocks = write_table(blocks, f"{folder}/documents", packed=True) if keep_documents else work.store(blocks)
+        if keep_documents:
+            by_block.write(blocks, f"{folder}/documents")
+            blocks = by_block.read(spark, f"{folder}/documents", NUMBERED_BLOCK)
+        else:
+            blocks = work.store(blocks)
         work.release(hashed)
 
         # The disk is fullest while the longest n-grams are stored, so they go in smaller parts.
@@ -620,14 +650,15 @@ def train(docs: DataFrame, folder: str, smoothing: Smoothing = Smoothing(), keep
             work.release(blocks)
         for order in sorted(summed):
             for part in stored_parts[order]:
-                table = _by_context(_sent_to("context", part, summed[order]), order, smoothing.min_count, ratios)
-                write_table(table, f"{folder}/ngrams/order={order}/part={part.start}", packed=True)
+                table = _by_context(_sent_to("context", part, summed[order]), order, smoothing.min_count, ratios, slots)
+                by_slot.write(table, f"{folder}/ngrams/order={order}/part={part.start}")
             work.release(*summed[order])
 
     mass = n_tokens - sum((1 - ratio) * count * words.get(count, 0) for count, ratio in enumerate(ratios[1]))
     unknown_log_prob = math.log10(1 - mass / _word_total(n_tokens, ratios[1]))
     n_types, discounts = sum(words.values()), [ratios[order] for order in sorted(ratios)]
-    model = KatzModel(folder, smoothing.order, shards, n_tokens, n_types, unknown_log_prob, discounts, keep_documents)
+    layout = {"has_documents": keep_documents, "buckets": by_slot.count, "slots": slots}
+    model = KatzModel(folder, smoothing.order, shards, n_tokens, n_types, unknown_log_prob, discounts, **layout)
     files.write_json(spark, f"{folder}/model.json", asdict(model))
     return model
 
@@ -703,12 +734,13 @@ class _Progress(NamedTuple):
         return np.bincount(self.pending[0], values, len(self.docs[0]) + 1)[:-1]
 
 
-def _look_up(blocks: DataFrame, model: KatzModel, order: int, part: range, lanes: np.ndarray) -> DataFrame:
+def _look_up(blocks: DataFrame, table: DataFrame, model: KatzModel, order: int, lanes: np.ndarray) -> DataFrame:
     """Per block and shard, each pending n-gram's count and its context's total; for a count of 0, the context's sums.
 
     A context that isn't stored has a total of 1 and sums of 0, which makes its backoff weight 1.
+    Only the shards that are given `lanes` are asked.
     """
-    is_longest, wanted = order == model.order, _is_in(part, model.shards)
+    is_longest, wanted = order == model.order, lanes > 0
 
     def ask(block: pa.RecordBatch) -> Columns:
         grams = _ngrams(block, order) if is_longest else from_planes(block["grams"], order)
@@ -731,10 +763,21 @@ def _look_up(blocks: DataFrame, model: KatzModel, order: int, part: range, lanes
         sums = {name: packed(np.append(values, 0).take(backing_off), cuts) for name, values in sums.items()}
         return {"entries": to_planes([count, total], bounds), **sums}
 
-    own_lanes = F.from_json(F.lit(json.dumps(lanes.tolist())), "array<int>")[F.col("shard")]
+    own_lanes = _of_shard(lanes.tolist())
     asking = blocks.select("block", "vocabulary", "tokens") if is_longest else blocks.select("block", "grams")
-    table = model.table(blocks.sparkSession, order).where(f"shard >= {part.start} AND shard < {part.stop}")
-    return _served(asking, ask, table, answer, f"{CELL}, mass binary, suffix_mass binary", own_lanes)
+    first, last = np.flatnonzero(wanted)[[0, -1]]
+    table = table.where(f"shard BETWEEN {first} AND {last}").where(own_lanes > 0)
+    slots = model.slots if lanes.max() == 1 else ()
+    return _served(asking, ask, table, answer, f"{CELL}, mass binary, suffix_mass binary", own_lanes, slots)
+
+
+def _lanes_per_pass(load: np.ndarray, load_per_pass: int) -> list[np.ndarray]:
+    """Every shard's lanes in each pass of a lookup. Busy shards go apart, so that only they leave their buckets."""
+    lanes, passes = _lanes(load), []
+    for alike in (np.flatnonzero(lanes == 1), np.flatnonzero(lanes > 1)):
+        for part in _parts(len(alike), max(1, math.ceil(load[alike].sum() / load_per_pass))):
+            passes.append(lanes * _is_in(alike[part], len(lanes)))
+    return passes
 
 
 def _advanced(blocks: DataFrame, answers: DataFrame, model: KatzModel, order: int, additive: float) -> DataFrame:
@@ -758,7 +801,7 @@ def _shares(rows: DataFrame, passes: int) -> list[DataFrame]:
 def _evaluate(tables: list[DataFrame], model: KatzModel, additive: float, passes: int, work: Workspace) -> DataFrame:
     """Run the backoff recursion for every token, from the model's order down to single words, and sum per document.
 
-    Each pass of a lookup takes a part of the shards, so the model is shuffled once however many passes there are.
+    Each pass of a lookup takes a part of the shards, so the model is read once however many passes there are.
     """
 
     def by_words(block: pa.RecordBatch) -> Columns:
@@ -766,14 +809,15 @@ def _evaluate(tables: list[DataFrame], model: KatzModel, additive: float, passes
 
     if model.order == 1:
         return stored(_map_each(union_all(tables), by_words, SCORES))
-    most_asked = 1
+    spark, most_asked = tables[0].sparkSession, 1
     for order in range(model.order, 1, -1):
         load = _total_load(blocks := union_all(tables), model.shards)
         most_asked = max(most_asked, load.sum())
-        parts = _parts(model.shards, max(1, math.ceil(passes * load.sum() / most_asked)))
-        answers = [work.store(_look_up(blocks, model, order, part, _lanes(load))) for part in parts]
-        asking, keep = tables, work.store if order > 2 else stored
-        shares = zip(_shares(blocks, len(parts)), _shares(union_all(answers), len(parts)))
+        table, parts = model.table(spark, order), _lanes_per_pass(load, math.ceil(most_asked / passes))
+        answers = [work.store(_look_up(blocks, table, model, order, lanes)) for lanes in parts]
+        asking, keep = tables, partial(work.store_in, Buckets.like_shuffle(spark, "block")) if order > 2 else stored
+        nb_shares = max(1, math.ceil(passes * load.sum() / most_asked))
+        shares = zip(_shares(blocks, nb_shares), _shares(union_all(answers), nb_shares))
         tables = [keep(_advanced(share, own, model, order, additive)) for share, own in shares]
         work.release(*asking, *answers)
     return union_all(tables)
@@ -789,17 +833,19 @@ def score(docs: DataFrame, model: KatzModel, additive: float = 0.1, with_trainin
     """
     spark, passes, tables = docs.sparkSession, _passes(docs), []
     if with_training:
-        # A block has the id of its first document, which one of `docs` may have too.
-        tables.append(model.documents(spark).withColumn("block", F.xxhash64("block", F.lit("training"))))
+        tables.append(model.documents(spark))
         passes = max(passes, _passes(tables[0]))
+    by_block = Buckets.like_shuffle(spark, "block")
     with Workspace(packed=True) as work:
-        hashed, vocabulary = work.store(_blocks(texts_by_id(docs))), model.vocabulary(spark)
+        # A block has the id of its first document, which a training document may have too.
+        own_blocks = _blocks(texts_by_id(docs)).withColumn("block", F.xxhash64("block"))
+        hashed, vocabulary = work.store(own_blocks), model.vocabulary(spark)
         n_tokens = max(1, _nb_tokens(hashed))
         own_passes = math.ceil(passes * n_tokens / (n_tokens + with_training * model.n_tokens))
         lanes = math.ceil(n_tokens / (own_passes * model.shards * TOKENS_PER_SHARD))
         for share in _shares(hashed, own_passes):
             blocks = _with_word_numbers(share, vocabulary, model.shards, model.order, scoring=True, lanes=lanes)
-            tables.append(work.store(blocks))
+            tables.append(work.store_in(by_block, blocks))
         work.release(hashed)
         scores = _evaluate(tables, model, additive, passes, work)
     return scores.withColumns(exprs(perplexity="pow(10, -log_prob / n_tokens)"))

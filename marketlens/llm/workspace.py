@@ -4,12 +4,18 @@ Unlike a checkpoint, a table can be read by column and has a known size. Spark t
 it only if it is small, and can split a heavy key when two tables are joined.
 """
 
-from collections.abc import Iterator
+import math
+import uuid
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.functions.sql import literal
+from marketlens.operators.ranking import top_per_key
+from marketlens.storage import files
 from marketlens.storage.scratch import OwnFolder, scratch_folder, shared_folder
 
 # Rows may hold megabytes each, so the writer checks the size of a row group from the first row on.
@@ -24,6 +30,13 @@ PACKED_OPTIONS = {
     "parquet.column.statistics.enabled#shard": True,
 }
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A task that gets a single shuffle partition fills a single bucket, and so needn't sort its rows to write them.
+BUCKET_PER_TASK = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
+}
+# With this many more keys tried per bucket, none of the buckets is left short by chance.
+SPARE_KEYS = 32
 
 
 @contextmanager
@@ -45,6 +58,68 @@ def write_table(rows: DataFrame, path: str, packed: bool = False) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    earlier = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def _table_name(spark: SparkSession) -> Iterator[str]:
+    """A name in the catalog for the length of a block. Dropping an external table leaves its files and readers."""
+    name = f"marketlens_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """The layout of packed tables that are grouped by `key` without being shuffled.
+
+    Spark writes and recognises buckets only through its catalog, so a folder is named there while it is opened.
+    """
+
+    key: str
+    count: int
+
+    @classmethod
+    def like_shuffle(cls, spark: SparkSession, key: str) -> Self:
+        """A bucket per shuffle partition, so that a task holds no more keys than it would after a shuffle."""
+        limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+        return cls(key, min(int(spark.conf.get(name)) for name in limits))
+
+    def keys_in_turn(self, spark: SparkSession, nb_keys: int) -> list[int]:
+        """Distinct ints that Spark's hash deals to the buckets in turn. Consecutive ones would crowd some buckets."""
+        turns = math.ceil(nb_keys / self.count)
+        tried = spark.range(self.count * (2 * turns + SPARE_KEYS)).selectExpr("int(id) AS key")
+        hashed = tried.selectExpr("key", f"pmod(hash(key), {self.count}) AS bucket")
+        dealt = top_per_key(hashed, ["bucket"], ["key"], turns, "turn").select("turn", "bucket", "key")
+        return [row.key for row in sorted(dealt.collect())[:nb_keys]]
+
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Write rows that were just grouped by the key to a new folder."""
+        spark, writer = rows.sparkSession, rows.write.options(**PACKED_OPTIONS).bucketBy(self.count, self.key)
+        with _releasing_shuffles(spark), _configured(spark, BUCKET_PER_TASK), _table_name(spark) as name:
+            writer.saveAsTable(name, "parquet", path=files.qualified(spark, path))
+
+    def read(self, spark: SparkSession, path: str, ddl: str) -> DataFrame:
+        """The rows that were written in this layout to a folder or its subfolders."""
+        with _table_name(spark) as name:
+            spark.sql(
+                f"CREATE TABLE {name} ({ddl}) USING parquet OPTIONS (recursiveFileLookup true) "
+                f"CLUSTERED BY ({self.key}) INTO {self.count} BUCKETS LOCATION {literal(files.qualified(spark, path))}"
+            )
+            return spark.table(name)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """The rows as a table that lasts as long as the application."""
     return write_table(rows, f"{scratch_folder(rows.sparkSession, 'result')}/rows")
@@ -69,6 +144,13 @@ class Workspace:
         self._tables.append((table, folder))
         return table
 
+    def store_in(self, buckets: Buckets, rows: DataFrame) -> DataFrame:
+        folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession), "step")
+        buckets.write(rows, path := f"{folder.until_exit()}/rows")
+        table = buckets.read(rows.sparkSession, path, rows.schema.toDDL())
+        self._tables.append((table, folder))
+        return table
+
     def release(self, *finished: DataFrame) -> None:
         """Remove tables of this workspace that nothing will read again."""
         for table, folder in self._tables:

@@ -1,6 +1,7 @@
 import math
 from collections import Counter, defaultdict
 from contextlib import nullcontext
+from dataclasses import replace
 from functools import cache
 from random import Random
 
@@ -102,14 +103,21 @@ def test_training_keeps_ngrams_packed_in_a_few_bytes_each(spark, tmp_path, monke
     assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 7 * nb_ngrams
 
 
-def test_training_and_scoring_shuffle_few_bytes_per_token_in_several_passes(spark, tmp_path, monkeypatch):
-    write, shuffled = DataFrameWriter.parquet, []
+@pytest.fixture
+def shuffled(spark, monkeypatch) -> list[int]:
+    """The bytes shuffled for each table written."""
+    sizes = []
 
-    def measured_write(writer, path):
-        shuffled.append(with_shuffled_bytes(spark, lambda: write(writer, path))[1])
+    def measured(write):
+        return lambda *args, **options: sizes.append(with_shuffled_bytes(spark, lambda: write(*args, **options))[1])
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", measured_write)
+    for name in ("parquet", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, name, measured(getattr(DataFrameWriter, name)))
     monkeypatch.setattr(workspace, "_releasing_shuffles", nullcontext)
+    return sizes
+
+
+def test_training_and_scoring_shuffle_few_bytes_per_token_in_several_passes(spark, tmp_path, monkeypatch, shuffled):
     monkeypatch.setattr(katz, "_passes", lambda docs: 3)
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
     docs = frame(spark, enumerate(corpus(1, 20_000)), partitions=2).localCheckpoint()
@@ -118,6 +126,43 @@ def test_training_and_scoring_shuffle_few_bytes_per_token_in_several_passes(spar
     assert 0 < sum(shuffled) / model.n_tokens < 27
 
 
+def test_scoring_shuffles_neither_the_model_nor_its_documents(spark, tmp_path, monkeypatch):
+    cogroups, exchanges = katz.map_cogroups, []
+
+    def recorded_cogroups(*args):
+        rows = cogroups(*args)
+        exchanges.append(rows._jdf.queryExecution().executedPlan().toString().count("Exchange"))
+        return rows
+
+    model = katz.train(frame(spark, enumerate(corpus(1, 100))), str(tmp_path), keep_documents=True)
+    monkeypatch.setattr(katz, "map_cogroups", recorded_cogroups)
+    assert katz.score(frame(spark, enumerate(corpus(2, 10))), model, with_training=True).count() == 110
+    # Two steps number the words of the new documents. Then each order shuffles its requests, and its answers.
+    assert exchanges[2:] == [1, 1, 1, 1]
+    assert not spark.catalog.listTables(pattern="marketlens_*")
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+@pytest.mark.parametrize(("buckets", "shards"), [(1, 5), (7, 3), (50, 120)])
+def test_shards_are_dealt_to_buckets_in_turn(spark, buckets, shards):
+    slots = workspace.Buckets("slot", buckets).keys_in_turn(spark, shards)
+    dealt = spark.createDataFrame(enumerate(slots), "shard int, slot int").repartition(buckets, "slot")
+    assert len(set(slots)) == shards
+    assert dict(dealt.selectExpr("shard", "spark_partition_id()").collect()) == {n: n % buckets for n in range(shards)}
+
+
+@pytest.mark.parametrize("has_buckets", [True, False])
+def test_odd_documents_are_scored_alike_with_other_partitions_or_no_buckets(spark, tmp_path, configure, has_buckets):
+    training, folder = [*corpus(1, 50), None, ""], str(tmp_path / "a model")
+    docs = [*enumerate(training), (0, training[0]), (None, "no id")]
+    model, plain = katz.train(frame(spark, docs), folder, keep_documents=True), PlainKatz(training, katz.Smoothing())
+    configure({"spark.sql.shuffle.partitions": "5"})
+    others = frame(spark, [(52, None), (53, "a"), (53, "never seen"), (None, "no id")])
+    scores = katz.score(others, model if has_buckets else replace(model, buckets=0, slots=()), with_training=True)
+    expected = [(number, *plain.scores(text)) for number, text in enumerate([*training, None, "never seen"])]
+    assert sorted(map(tuple, scores.drop("perplexity").collect())) == [pytest.approx(row, rel=1e-6) for row in expected]
+
+
 def test_a_very_frequent_phrase_is_spread_over_tasks_and_scored_by_the_definition(spark, tmp_path, monkeypatch):
     lanes, chosen = katz._lanes, []
 
