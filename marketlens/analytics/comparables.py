comparable_sales: answer sales in their tile after one shuffle

Symptom: 3 million transaction rows (0.08 GB) caused 271 MB of shuffle.
Evidence: Cleaning took 34 MB. The rest moved the same sales again: ranking 26, searches 21, offers 88, and 101 to join the answers back.
Fix: Send each sale once to the tiles it reaches and answer it in its own tile. Only crowded tiles are still reduced to searches first and joined back.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 863 -> 756 s, shuffle 2.72 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 419 -> 235 MB; at 6 GB of input CPU 4139 -> 2931 s, shuffle 17.48 -> 9.88 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 2.49 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 419 -> 340 MB; with hot keys, at 1 GB of input CPU 929 -> 772 s, shuffle 2.72 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 419 -> 235 MB.

@@ -1,9 +1,11 @@
 """Each sale's nearest comparable sales: those of the same dwelling type in the year before it.
 
-Searches and the sales in their reach are shuffled to large tiles, where they are paired and reduced in one task.
-A tile that holds too much is cut into smaller ones with a shorter reach, and only the searches that still lack
-comparables then face all of it. Sales on one spot and day share a search, and only the first few of them can be
-anyone's comparables.
+Sales are shuffled once to the large tiles that they reach, and a tile's task answers those that lie in it. Sales on
+one spot and day share a search, and only the first few of them can be anyone's comparables.
+
+A tile that holds too much for one task is reduced to those searches and offers first, and its answers are joined back.
+If it still holds too much it is cut into smaller ones with a shorter reach, and only the searches that still lack
+comparables then face all of it.
 """
 
 from dataclasses import dataclass
@@ -12,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
-from marketlens.functions.sql import call, exprs, named
+from marketlens.functions.sql import call, exprs, named, struct
 from marketlens.operators.cells import CELL, in_own_cell, in_reached_cells
 from marketlens.operators.frames import cogroup_side, union_all
 from marketlens.operators.joins import lookup_join, salted_join
@@ -24,15 +26,15 @@ from marketlens.storage.scratch import materialize
 SEARCH = ["type_local", "date_mutation", "longitude", "latitude"]
 SALE_COLUMNS = ("id_mutation", *SEARCH, "prix_m2")
 TILE = [*CELL, "type_local", "period"]
-ANSWER = (
-    "type_local string, date_mutation date, longitude double, latitude double, "
-    "nearest array<struct<rank int, metres int, id_mutation string, prix_m2 double>>"
-)
+NEAREST = "nearest array<struct<rank int, metres int, id_mutation string, prix_m2 double>>"
+ANSWER = f"type_local string, date_mutation date, longitude double, latitude double, {NEAREST}"
 # A tile is at least this many radii wide, so that few sales reach a second one.
 TILE_RADII = 32
 # A task is given about this many searches at most, and as many offers.
 MAX_TILE_SALES = 250_000
 NARROWING = 8
+# A cell that fills at most this share of a task isn't cut into periods. Merging more would cost the task memory.
+SMALL_CELL_SHARE = 1 / 8
 
 
 @dataclass(frozen=True)
@@ -54,6 +56,69 @@ def _reach_km(metres: int) -> float:
     return (metres + 0.5) / 1000
 
 
+def _in_own_tile(rows: DataFrame, side_metres: int, rule: Comparability) -> DataFrame:
+    return in_own_cell(rows, side_metres / 1000).withColumns(exprs(period=rule.period))
+
+
+def _in_reached_tiles(rows: DataFrame, side_metres: int, metres: int, rule: Comparability) -> DataFrame:
+    periods = exprs(period=f"explode(array({rule.period}, {rule.period} + 1))")
+    return in_reached_cells(rows, side_metres / 1000, _reach_km(metres)).withColumns(periods)
+
+
+def _dated(rows: pa.Table) -> tuple[Points, np.ndarray]:
+    return Points.of(rows), rows["date_mutation"].cast(pa.int32()).to_numpy()
+
+
+def _nearest_lists(searches: pa.Table, offers: pa.Table, metres: int, rule: Comparability) -> pa.ListArray:
+    """Each search's nearest offers within the radius, in order."""
+    offers = offers.select(SALE_COLUMNS).sort_by("id_mutation")
+    nearest = distances = np.full((len(searches), 1), -1, np.int32)
+    if len(searches) and len(offers):
+        nearest, distances = nearest_earlier(*_dated(searches), *_dated(offers), rule.count, metres, rule.max_days)
+    search, rank = np.nonzero(nearest >= 0)
+    sold = offers.select(["id_mutation", "prix_m2"]).take(nearest[search, rank])
+    fields = [rank.astype(np.int32) + 1, distances[search, rank], *(each.combine_chunks() for each in sold.columns)]
+    entries = pa.StructArray.from_arrays(fields, ["rank", "metres", *sold.column_names])
+    return pa.ListArray.from_arrays(np.searchsorted(search, np.arange(len(searches) + 1)).astype(np.int32), entries)
+
+
+def _large_tiles(reaching: DataFrame) -> DataFrame:
+    """The tiles of all but the small cells, with whether each has sales of its own and is too crowded for a task."""
+    sizes = reaching.groupBy(*TILE).agg(*named(nb_sales="count(*)", is_searched="any(is_own)"))
+    in_cell = exprs(in_cell=f"sum(nb_sales) OVER (PARTITION BY {', '.join(CELL)}, type_local)")
+    large = sizes.withColumns(in_cell).where(f"in_cell > {SMALL_CELL_SHARE * MAX_TILE_SALES}")
+    return materialize(large.select(*TILE, "is_searched", *named(is_crowded=f"nb_sales > {MAX_TILE_SALES}")))
+
+
+def _nearest_in_tiles(reaching: DataFrame, large: DataFrame, rule: Comparability) -> DataFrame:
+    """The sales outside crowded tiles, with their `nearest`.
+
+    All periods of a small cell go to one task, which then needs no second copy of a sale for the period after its own.
+    """
+
+    def answer(sales: pa.Table) -> pa.Table:
+        sales = sales.sort_by([(name, "ascending") for name in (*SEARCH, "id_mutation")])
+        (points, days), is_own = _dated(sales), sales["is_own"].to_numpy()
+        starts_search = np.append(True, np.diff([days, *points]).any(axis=0))
+        rank = np.arange(len(sales)) - np.flatnonzero(starts_search)[np.cumsum(starts_search) - 1]
+        searches, offers = sales.filter(is_own & starts_search), sales.filter(rank < rule.count)
+        nearest = _nearest_lists(searches, offers, rule.max_metres, rule).take(np.cumsum(starts_search[is_own]) - 1)
+        return sales.select(["id_mutation", "prix_m2"]).filter(is_own).append_column("nearest", nearest)
+
+    is_small = "is_crowded IS NULL"
+    is_needed = f"if({is_small}, period = {rule.period}, is_searched AND NOT is_crowded)"
+    sent = lookup_join(reaching, large, TILE, "left").where(is_needed)
+    tiles = sent.select(*SALE_COLUMNS, "is_own", *CELL, *named(period=f"if({is_small}, 0, period)")).groupBy(*TILE)
+    return tiles.applyInArrow(answer, f"{sent.select('id_mutation', 'prix_m2').schema.toDDL()}, {NEAREST}")
+
+
+def _with_neighbours(tiles: DataFrame) -> DataFrame:
+    """The tiles from which a sale can reach one of these."""
+    for name in CELL:
+        tiles = tiles.withColumns(exprs(**{name: f"explode(sequence({name} - 1, {name} + 1))"}))
+    return materialize(tiles.withColumns(exprs(period="explode(array(period - 1, period))")).select(*TILE).distinct())
+
+
 def _bands(asking: DataFrame, offering: DataFrame) -> DataFrame:
     """The tiles that have both searches and offers, with the number of bands that each side must be cut into."""
     needed = f"int(ceil(count(*) / {MAX_TILE_SALES}))"
@@ -72,21 +137,9 @@ def _nearest_per_band(
         cut = lookup_join(side, bands, TILE).select(*side.columns, *named(**{own: band, other: every_band}))
         return cogroup_side(cut, [*TILE, "search_band", "offer_band"])
 
-    def dated(rows: pa.Table) -> tuple[Points, np.ndarray]:
-        return Points.of(rows), rows["date_mutation"].cast(pa.int32()).to_numpy()
-
     def answer(searches: pa.Table, offers: pa.Table) -> pa.Table:
-        offers = offers.select(SALE_COLUMNS).sort_by("id_mutation")
-        nearest = distances = np.full((len(searches), 1), -1, np.int32)
-        if len(searches) and len(offers):
-            nearest, distances = nearest_earlier(*dated(searches), *dated(offers), rule.count, metres, rule.max_days)
-        search, rank = np.nonzero(nearest >= 0)
-        sold = offers.select(["id_mutation", "prix_m2"]).take(nearest[search, rank])
-        fields = [rank.astype(np.int32) + 1, distances[search, rank], *(each.combine_chunks() for each in sold.columns)]
-        entries = pa.StructArray.from_arrays(fields, ["rank", "metres", *sold.column_names])
-        found, starts = np.unique(search, return_index=True)
-        lists = pa.ListArray.from_arrays(np.append(starts, len(search)).astype(np.int32), entries)
-        return searches.select(SEARCH).take(found).append_column("nearest", lists)
+        nearest = _nearest_lists(searches, offers, metres, rule)
+        return searches.select(SEARCH).append_column("nearest", nearest).filter(nearest.value_lengths().to_numpy() > 0)
 
     by_band = banded(asking, "search_band", "offer_band").cogroup(banded(offering, "offer_band", "search_band"))
     return by_band.applyInArrow(answer, ANSWER)
@@ -94,10 +147,8 @@ def _nearest_per_band(
 
 def _nearest(searches: DataFrame, offers: DataFrame, side_metres: int, rule: Comparability) -> DataFrame:
     """The `nearest` offers, in order, of each search that has any within the radius that suits a size of tile."""
-    metres, side_km = min(rule.max_metres, side_metres // TILE_RADII), side_metres / 1000
-    asking = in_own_cell(searches, side_km).withColumns(exprs(period=rule.period))
-    periods = exprs(period=f"explode(array({rule.period}, {rule.period} + 1))")
-    offering = in_reached_cells(offers, side_km, _reach_km(metres)).withColumns(periods)
+    metres = min(rule.max_metres, side_metres // TILE_RADII)
+    asking, offering = _in_own_tile(searches, side_metres, rule), _in_reached_tiles(offers, side_metres, metres, rule)
     bands, fits = _bands(asking, offering), "greatest(search_bands, offer_bands) = 1"
     answers = [_nearest_per_band(asking, offering, bands.where(fits), metres, rule)]
     if (crowded := bands.where(f"NOT {fits}")).isEmpty():
@@ -119,12 +170,28 @@ def comparable_sales(sales: DataFrame, rule: Comparability = Comparability()) ->
     """Per dated sale with a valid position: its comparables by distance and id, and its price against theirs."""
     is_placed = "date_mutation IS NOT NULL AND abs(latitude) <= 90 AND abs(longitude) <= 180"
     placed = materialize(sales.where(is_placed).select(*SALE_COLUMNS))
-    offers = materialize(top_per_key(placed, SEARCH, ["id_mutation NULLS LAST"], rule.count, "rank"))
     side_metres = TILE_RADII * max(rule.max_metres, Comparability.max_metres)
-    found = _nearest(offers.where("rank = 1").select(*SEARCH), offers.drop("rank"), side_metres, rule)
+
+    def within(rows: DataFrame, tiles: DataFrame) -> DataFrame:
+        return lookup_join(_in_own_tile(rows, side_metres, rule), tiles, TILE, "left_semi").select(*SALE_COLUMNS)
+
+    tiled = _in_own_tile(placed.where("type_local IS NOT NULL"), side_metres, rule)
+    reaching = _in_reached_tiles(tiled.withColumns(exprs(own_tile=struct(*TILE))), side_metres, rule.max_metres, rule)
+    reaching = reaching.withColumns(exprs(is_own=f"own_tile = {struct(*TILE)}")).drop("own_tile")
+    large = _large_tiles(reaching)
+
+    crowded = large.where("is_searched AND is_crowded")
+    around = within(placed, _with_neighbours(crowded))
+    offers = materialize(top_per_key(around, SEARCH, ["id_mutation NULLS LAST"], rule.count, "rank"))
+    found = _nearest(within(offers.where("rank = 1"), crowded).select(*SEARCH), offers.drop("rank"), side_metres, rule)
+
     median = "get(sort_array(nearest.prix_m2), int((size(nearest) - 1) div 2))"
     summary = named(ids="nearest.id_mutation", farthest_m="array_max(nearest.metres)", comparable_prix_m2=median)
-    return salted_join(placed, found.select(*SEARCH, *summary), SEARCH, "left").select(
+    in_tiles = _nearest_in_tiles(reaching, large, rule).select("id_mutation", "prix_m2", *summary)
+    in_crowded = salted_join(within(placed, crowded), found.select(*SEARCH, *summary), SEARCH, "left").drop(*SEARCH)
+    untyped = placed.where("type_local IS NULL").drop(*SEARCH)
+    answered = union_all([in_tiles, in_crowded]).unionByName(untyped, allowMissingColumns=True)
+    return answered.select(
         "id_mutation",
         *named(comparable_ids="coalesce(ids, array())", nb_comparables="coalesce(array_size(ids), 0)"),
         "farthest_m",

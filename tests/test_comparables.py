@@ -3,6 +3,8 @@
 from datetime import date, timedelta
 from random import Random
 
+import pytest
+
 from marketlens.analytics import comparables
 from marketlens.silver.sales import clean_sales
 from tests.support.comparison import assert_matches_sql
@@ -27,6 +29,38 @@ def test_a_sale_is_shuffled_only_a_few_times_however_dense_its_city(spark, sourc
     assert shuffled < 450 * 4000
 
 
+def test_sales_in_tiles_that_fit_a_task_are_shuffled_once(spark, source, as_on_a_cluster):
+    raw = source(mutations=city(4000))
+    sales = clean_sales(raw.transactions(), comparables.SALE_COLUMNS).localCheckpoint()
+    found, shuffled = with_shuffled_bytes(spark, lambda: comparables.comparable_sales(sales).toArrow())
+    assert len(found) == 4000 and shuffled < 80 * 4000
+
+
+def test_sales_find_comparables_across_the_borders_of_small_large_and_crowded_tiles(source, monkeypatch):
+    monkeypatch.setattr(comparables, "MAX_TILE_SALES", 600)
+    dice, rows = Random(7), city(900)
+    for number in range(2500):
+        day, east = date(2020, 1, 1) + timedelta(dice.randrange(2200)), dice.gauss(5.2, 0.7)
+        rows.append(sale(f"road {number}", date_mutation=str(day), longitude=f"{east:.6f}", latitude="46.2"))
+    raw = source(mutations=rows)
+    assert_matches_sql(comparables.comparable_sales(clean_sales(raw.transactions())), "comparable_sales", raw.folder)
+
+
+@pytest.mark.parametrize("max_tile_sales", [1000, 30, 15])
+def test_odd_sales_get_the_same_answers_however_crowded_their_tile(spark, monkeypatch, max_tile_sales):
+    monkeypatch.setattr(comparables, "MAX_TILE_SALES", max_tile_sales)
+    monday, tuesday = date(2024, 6, 3), date(2024, 6, 4)
+    earlier = [(f"{number:02}", "Maison", monday, 5.2, 46.2, 1000.0 + number) for number in range(20)]
+    later = [(name, "Maison", tuesday, 5.2, 46.2, 2004.0) for name in ("twice", "twice", None)]
+    untyped = [("untyped", None, day, 5.2, 46.2, 900.0) for day in (monday, tuesday)]
+    unplaced = [("undated", "Maison", None, 5.2, 46.2, 900.0), ("nowhere", "Maison", monday, None, 46.2, 900.0)]
+    ddl = "id_mutation string, type_local string, date_mutation date, longitude double, latitude double, prix_m2 double"
+    found = comparables.comparable_sales(spark.createDataFrame([*later, *untyped, *unplaced, *earlier[::-1]], ddl))
+    alone = [(row[0], [], 0, None, None, None) for row in (*earlier, *untyped)]
+    compared = [(row[0], ["00", "01", "02", "03", "04"], 5, 0, 1002.0, 2.0) for row in later]
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([*alone, *compared], key=str)
+
+
 def test_tiles_too_crowded_for_one_task_still_give_the_true_nearest(source, monkeypatch):
     monkeypatch.setattr(comparables, "MAX_TILE_SALES", 150)
     raw = source(mutations=city(1500))
