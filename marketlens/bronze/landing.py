@@ -5,7 +5,7 @@ interrupted landing thus leaves folders that the next run replaces whole. The on
 is a count per folder, and folders are bounded by years times departments.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Set
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,10 +19,7 @@ from marketlens.sources.landed import CSV_FORMAT, JSON_FORMAT
 from marketlens.sources.schemas import TRANSACTION_COLUMNS, Export
 from marketlens.storage import files
 from marketlens.storage.scratch import OwnFolder, materialize
-from marketlens.storage.stores import clustered, partition_writer
-
-# Tells whether a folder, such as 'year=2024/departement=01', is to be written.
-type Wanted = Callable[[str], bool]
+from marketlens.storage.stores import CountedPerFolder, clustered, partition_writer
 
 FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "TWO"}
 # A file is hashed, and if compressed also read, by a single task, so a large folder gets several.
@@ -30,6 +27,17 @@ TRANSACTION_FILES = {**CSV_FORMAT, **FAST_GZIP, "emptyValue": "", "maxRecordsPer
 DOCUMENT_FILES = {**JSON_FORMAT, **FAST_GZIP, "maxRecordsPerFile": "250"}
 
 
+@dataclass(frozen=True)
+class Wanted:
+    """The folders to write, such as 'year=2024/departement=01': `only` some, or else all that aren't `kept`."""
+
+    kept: Set[str] = frozenset()
+    only: Set[str] | None = None
+
+    def __call__(self, folder: str) -> bool:
+        return folder not in self.kept if self.only is None else folder in self.only
+
+
 @dataclass(frozen=True)
 class LandingReport:
     """How many folders a run was given, wrote and left alone."""
@@ -71,13 +79,20 @@ def land_exports(records: Mapping[Export, DataFrame], target: LandedDataset, wan
 def _land(
     rows: DataFrame, target: LandedDataset, file_format: str, options: Mapping[str, str], wanted: Wanted
 ) -> LandingReport:
-    requested = dict(rows.groupBy(*target.levels).count().selectExpr(target.folder, "count").collect())
-    pending = {folder: records for folder, records in requested.items() if wanted(folder)}
-    if pending:
-        chosen = rows if len(pending) == len(requested) else rows.where(one_of(target.folder, pending))
-        partition_writer(clustered(chosen, target.levels), target.levels).save(target.root, file_format, **options)
-        target.write_manifests(pending)
-    return LandingReport(target.name, len(requested), len(pending), len(requested) - len(pending))
+    pending, skipped, landed = wanted.only, wanted.kept, {}
+    if pending is None and skipped:
+        # A rerun often has nothing left to land, which the folder columns alone can tell.
+        requested = {row[0] for row in rows.select(*target.levels).distinct().selectExpr(target.folder).collect()}
+        pending, skipped = requested - skipped, requested & skipped
+    chosen = rows if pending is None else rows.where(one_of(target.folder, sorted(pending)))
+    # Even a write of no rows makes the dataset's folder, which would then pass for landed.
+    if (pending is None or pending) and (files.exists(target.spark, target.root) or not chosen.isEmpty()):
+        counted = CountedPerFolder(clustered(chosen, target.levels), target.folder)
+        partition_writer(counted.rows, target.levels).save(target.root, file_format, **options)
+        landed = counted.totals()
+    if landed:
+        target.write_manifests(landed)
+    return LandingReport(target.name, len(landed) + len(skipped), len(landed), len(skipped))
 
 
 def _as_json_allows(value: str, data_type: DataType) -> str:

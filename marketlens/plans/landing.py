@@ -1,5 +1,6 @@
 """The jobs that land a source's deliveries in the raw store of a lake, audit them, and track what is missing."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
 
@@ -40,7 +41,7 @@ def offered_datasets(raw: RawSource) -> list[str]:
 def land(dataset: str, raw: RawSource, lake: Lake, scope: Scope = EVERYTHING, overwrite: bool = False) -> LandingReport:
     """Land the deliveries in scope. Folders that are already landed are skipped unless `overwrite` is set."""
     present = set() if overwrite else landed_dataset(lake.spark, lake.bronze, dataset).whole_folders()
-    return _land(dataset, raw, lake, scope, lambda folder: folder not in present)
+    return _land(dataset, raw, lake, scope, Wanted(kept=present))
 
 
 def _land(dataset: str, raw: RawSource, lake: Lake, scope: Scope, wanted: Wanted) -> LandingReport:
@@ -70,14 +71,17 @@ def audit(lake: Lake, datasets: Sequence[str] = tuple(DATASETS)) -> DataFrame:
 
 
 def repair(found: DataFrame, raw: RawSource, lake: Lake) -> list[LandingReport]:
-    """Land the folders again that an audit `found` damaged, from a source's raw tables, and touch no others."""
-    damaged: dict[str, set[str]] = {}
-    for row in found.where(f"finding != {literal(INTACT)}").collect():
+    """Land the folders again that an audit `found` damaged, from a source's raw tables, and touch no others.
+
+    The reports count the folders found intact as skipped.
+    """
+    intact, damaged = defaultdict(set), defaultdict(set)
+    for row in found.collect():
         dataset, _, folder = row.folder.partition("/")
-        damaged.setdefault(dataset, set()).add(folder)
+        (intact if row.finding == INTACT else damaged)[dataset].add(folder)
     if lacking := sorted(DATASETS[dataset] for dataset in damaged if not raw.has_table(DATASETS[dataset])):
         raise FileNotFoundError(f"{raw.folder} lacks the tables to repair from: {', '.join(lacking)}")
-    jobs = (partial(_land, name, raw, lake, EVERYTHING, folders.__contains__) for name, folders in damaged.items())
+    jobs = (partial(_land, name, raw, lake, EVERYTHING, Wanted(intact[name], only=damaged[name])) for name in damaged)
     return side_by_side(lake.spark, jobs)
 
 

@@ -24,6 +24,7 @@ LOAD_TIME = "updated_at"
 # Spark files empty text under the null partition; this folder name keeps the two apart.
 EMPTY_TEXT_PARTITION = "__EMPTY_TEXT__"
 ROWS_PER_FILE = 1_000_000
+MAX_OBSERVED_FOLDERS = 100_000
 STAGING, PENDING_PLAN = "_staging", "pending.json"
 
 # A condition on partition columns.
@@ -106,6 +107,26 @@ class Counted:
             return self._unobserved.count()
 
 
+class CountedPerFolder:
+    """The same with a count for each value of the formula `folder`.
+
+    An observation can't group rows. `approx_top_k` keeps an exact counter per value as long as it has room for all
+    of them, so it is trusted only then.
+    """
+
+    def __init__(self, rows: DataFrame, folder: str) -> None:
+        self._folders, self._observation = rows.select(*named(folder=folder)), Observation()
+        counts = f"approx_top_k({folder}, {MAX_OBSERVED_FOLDERS}, {MAX_OBSERVED_FOLDERS})"
+        self.rows = rows.observe(self._observation, *named(nb_folders=f"size(collect_set({folder}))", counts=counts))
+
+    def totals(self) -> dict[str, int]:
+        """To be asked once the job has finished. Without exact observed counts, this reads the rows again."""
+        with suppress(Py4JJavaError, KeyError):
+            if (observed := self._observation.get)["nb_folders"] <= MAX_OBSERVED_FOLDERS:
+                return dict(observed["counts"])
+        return dict(self._folders.groupBy("folder").count().collect())
+
+
 def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Bring each folder's rows together to avoid small files; Spark splits an oversized folder."""
     return rows.hint("rebalance", *partition_by)

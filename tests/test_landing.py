@@ -16,7 +16,7 @@ from marketlens.plans.scope import Scope
 from marketlens.plans.tables import Tables
 from marketlens.sources.raw import RawSource
 from marketlens.sources.schemas import CENSUS_CUBE, CUBES, NATIONAL_LISTS, TRANSACTION_COLUMNS
-from marketlens.storage import files
+from marketlens.storage import files, stores
 from tests.support.comparison import assert_same_rows, sorted_rows
 from tests.support.rows import commune, document, evaluated, files_under, inhabitants, sale, station
 
@@ -221,6 +221,47 @@ def test_damaged_folders_are_found_and_only_they_are_landed_again(source, lake):
     assert landed_ids(lake) == list("12345") and files_under(lake.bronze)[intact] == before[intact]
 
 
+def folder_records(lake) -> dict:
+    entries = LandedDataset(lake.spark, lake.bronze, "dvf").manifests().collect()
+    return {entry.departement: entry.folder_records for entry in entries}
+
+
+def test_an_overwrite_and_a_repair_each_read_the_source_once(spark, source, lake, monkeypatch):
+    raw, nb_read = source(mutations=TWO_FOLDERS), spark.sparkContext.accumulator(0)
+    land("dvf", raw, lake)
+
+    def tallied(batches):
+        for batch in batches:
+            nb_read.add(len(batch))
+            yield batch
+
+    rows = raw.transactions()
+    monkeypatch.setattr(RawSource, "transactions", lambda _: rows.mapInArrow(tallied, rows.schema))
+    land("dvf", raw, lake, overwrite=True)
+    assert nb_read.value == 3
+    # This damage is made up for the test.
+    next(Path(lake.bronze, "dvf").rglob("departement=01/*.csv.gz")).unlink()
+    assert list(map(astuple, repair(audit(lake, ["dvf"]), raw, lake))) == [("dvf", 2, 1, 1)]
+    assert nb_read.value == 6 and folder_records(lake) == {"01": 2, "2A": 1}
+
+
+@pytest.mark.parametrize("room", [2, 13])
+def test_odd_rows_are_counted_exactly_in_any_number_of_folders(source, lake, as_on_a_cluster, monkeypatch, room):
+    monkeypatch.setattr(stores, "MAX_OBSERVED_FOLDERS", room)
+    sizes = {"": 2, **{f"{number:02}": number for number in range(1, 13)}}
+    rows = [sale("a", file_departement=code, type_local=None) for code, size in sizes.items() for _ in range(size)]
+    assert astuple(land("dvf", source(mutations=rows), lake)) == ("dvf", 13, 13, 0)
+    assert folder_records(lake) == {code or None: size for code, size in sizes.items()}
+
+
+def test_an_empty_source_lands_nothing_and_replaces_nothing(source, lake):
+    assert astuple(land("dvf", source(), lake)) == ("dvf", 0, 0, 0)
+    assert not Path(lake.bronze).exists()
+    land("dvf", source(mutations=TWO_FOLDERS), lake)
+    assert astuple(land("dvf", source(), lake, overwrite=True)) == ("dvf", 0, 0, 0)
+    assert landed_ids(lake) == ["a", "a", "b"] and folder_records(lake) == {"01": 2, "2A": 1}
+
+
 def test_object_keys(spark):
     key = object_key("dataset", "file", year="year", departement="department")
     inputs = [("dvf", "75.csv.gz", 2024, "75"), ("/dvf/", "full.csv.gz", 2024, None)]
